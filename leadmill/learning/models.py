@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.scratch import materialize
+
 # Tokens are hashed into this many features, so a model's size doesn't depend on the vocabulary.
 HASHED_FEATURES = 2**15
 
@@ -45,7 +47,10 @@ def fit_chance(
     """Learn the boolean ``label`` from the ``features`` of the rows whose ``data_split`` is train."""
     examples = rows.where("data_split = 'train'").selectExpr("double(label) AS label", "features")
     learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
-    return learner.fit(examples.unionByName(_blank_examples(rows, 2, width)))
+    # The model travels to the executors with the session that trained it, and a session in which
+    # anything has been observed cannot be serialized. So it is trained in a session of its own.
+    training = examples.unionByName(_blank_examples(rows, 2, width))
+    return learner.fit(materialize(training, "examples", rows.sparkSession.newSession()))
 
 
 def with_chance(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.operators.relational import union_all
-from leadmill.scratch import materialize, materialize_measured
+from leadmill.scratch import materialize
 
 EDGES_PER_TASK = 500_000
 
@@ -28,27 +28,23 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     not depend on an undecided node of another range. A whole chain inside a range thus falls in
     one pass, and the first range is always finished.
     """
-    live, remaining = materialize_measured(edges.select("earlier", "later"), "edges")
-    displaced = [live.selectExpr("later AS node").limit(0)]
-    while remaining:
-        swept = _sweep(_in_ranges(live, ceil(remaining / edges_per_task)))
-        fates, undecided = materialize_measured(swept, "fates", F.count_if("undecided"))
+    displaced = []
+    while True:
+        live = materialize(edges, "edges")
+        ranges = ceil(live.count() / edges_per_task)
+        fates = materialize(_sweep(_in_ranges(live, ranges)), "fates")
         displaced.append(fates.where("NOT undecided").select("node"))
-        if not undecided:
-            break
+        if ranges <= 1:
+            return union_all(displaced)
         waiting = fates.where("undecided").selectExpr("node AS later")
-        live, remaining = materialize_measured(
-            live.join(waiting, "later", "left_semi").join(
-                displaced[-1].toDF("earlier"), "earlier", "left_anti"
-            ),
-            "edges",
+        edges = live.join(waiting, "later", "left_semi").join(
+            displaced[-1].toDF("earlier"), "earlier", "left_anti"
         )
-    return union_all(displaced)
 
 
 def _in_ranges(edges: DataFrame, ranges: int) -> DataFrame:
     """Edges in ranges of ``later``, flagged where another range may have a say on ``earlier``."""
-    if ranges == 1:
+    if ranges <= 1:
         return edges.withColumn("contested", F.lit(False)).coalesce(1)
     contested = edges.selectExpr("later AS earlier", "true AS contested").distinct()
     flagged = edges.join(materialize(contested, "contested"), "earlier", "left")
@@ -85,8 +81,8 @@ def connected_components(
     the neighbour, or itself, with the lowest hash. That shrinks any graph, long chains included,
     by a constant share per pass (Boegeholz, Brand and Todor, ICDE 2020).
     """
-    live, count = materialize_measured(edges.toDF("a", "b").where("a <> b"), "edges")
-    if count <= edges_per_task:
+    live = materialize(edges.toDF("a", "b").where("a <> b"), "edges")
+    if live.count() <= edges_per_task:
         return materialize(_union_find(live.coalesce(1)), "components")
 
     lower_end = f"least({_ranked('a', seed)}, {_ranked('b', seed)})"

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.scratch import materialize_measured
+from leadmill.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -22,14 +22,14 @@ def number_rows(
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     range_no = f"int(shiftright(_slot, {_PLACE_BITS}))"
-    stored, last_range = materialize_measured(
-        ranged.withColumn("_slot", F.monotonically_increasing_id()),
-        "numbered",
-        F.expr(f"max({range_no})"),
-    )
-    sizes = dict(stored.groupBy(F.expr(range_no)).count().collect()) if last_range else {}
-    firsts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=start)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{range_no}]"
+    stored = materialize(ranged.selectExpr("*", "monotonically_increasing_id() AS _slot"), "numbered")
+    if len(stored.inputFiles()) > 1:
+        sizes = dict(stored.groupBy(F.expr(range_no)).count().collect())
+        earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+        firsts = ", ".join(f"{first}L" for first in accumulate(earlier, initial=start))
+        first = f"array({firsts})[{range_no}]"
+    else:
+        first = f"{start}L"
     place = f"(_slot & {2**_PLACE_BITS - 1})"
     return stored.selectExpr("* EXCEPT (_slot)", f"{first} + {place} AS `{name}`")
 

@@ -31,7 +31,7 @@ from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.rows import only_if
 from leadmill.functions.similarity import common_length, letter_mask, match_score
 from leadmill.parallel import task_count
-from leadmill.scratch import materialize, materialize_measured
+from leadmill.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -199,10 +199,8 @@ def _thin_out(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace each crowded bucket, on both sides, by smaller ones that find the same matches."""
     sizes = index.groupBy("bucket").agg(F.count("*").alias("members"))
-    crowded, found = materialize_measured(
-        sizes.where(F.col("members") > blocking.crowded_bucket), "crowded-buckets"
-    )
-    if not found:
+    crowded = materialize(sizes.where(F.col("members") > blocking.crowded_bucket), "crowded")
+    if crowded.isEmpty():
         return index, probes
 
     parts = [[side.join(crowded, "bucket", "left_anti") for side in (index, probes)]]

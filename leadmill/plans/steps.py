@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.config import Settings
@@ -53,10 +53,8 @@ def append_history(state: Transaction, part: str, resolved: DataFrame, run_time:
     The last id is noted in the state, which spares later runs a scan of the whole history.
     """
     last_id = state.marks.get("last_job_id") or highest_id(state.read(JOBS))
-    written = Observation()
-    rows = new_job_rows(resolved, last_id, run_time)
-    state.put(JOBS, part, rows.observe(written, F.count("*").alias("rows")))
-    state.marks["last_job_id"] = last_id + written.get["rows"]
+    written = state.put(JOBS, part, new_job_rows(resolved, last_id, run_time))
+    state.marks["last_job_id"] = last_id + written.count()
 
 
 def write_enrichment_requests(state: Transaction, lookups: DataFrame) -> None:

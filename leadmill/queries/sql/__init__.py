@@ -4,34 +4,29 @@ Each file is one statement over views named after the tables. A first line such
 ``-- uses: fuzzy_dedupe, company_qualify`` lets it read the results of other files by their names.
 """
 
-from graphlib import TopologicalSorter
 from importlib.resources import files
 
 _USES = "-- uses: "
 
 
 def names() -> list[str]:
-    """The results that have a statement: most queries, and a few steps that several share."""
+    """The results that have a file: most queries, and a few steps that several of them share."""
     entries = (entry.name for entry in files(__name__).iterdir())
     return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
-    """The statement for ``name``, with everything that it uses as common table expressions."""
-    *steps, _ = TopologicalSorter(_dependencies(name)).static_order()
-    if not steps:
-        return _text(name)
-    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in steps)
-    return f"WITH {tables}\nSELECT * FROM (\n{_text(name)})"
+def text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _text(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def prerequisites(name: str) -> list[str]:
+    """Everything that ``name`` reads, directly or not, each after its own prerequisites."""
+    header = text(name).splitlines()[0]
+    used = header.removeprefix(_USES).split(", ") if header.startswith(_USES) else []
+    return list(dict.fromkeys(step for direct in used for step in (*prerequisites(direct), direct)))
 
 
-def _dependencies(name: str) -> dict[str, list[str]]:
-    header = _text(name).splitlines()[0]
-    graph = {name: header.removeprefix(_USES).split(", ") if header.startswith(_USES) else []}
-    for used in graph[name]:
-        graph |= _dependencies(used)
-    return graph
+def statement(name: str) -> str:
+    """A statement for ``name`` that needs nothing but the tables."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text(step)})" for step in prerequisites(name))
+    return f"WITH {steps}\nSELECT * FROM (\n{text(name)})" if steps else text(name)

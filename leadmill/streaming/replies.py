@@ -59,7 +59,10 @@ CONFIRMED_CANDIDATES = Table(
 
 
 def merge_verdicts(
-    store: Store, responses: DataFrame, blocklist: Blocklist, settings: Settings = Settings()
+    store: Store,
+    enrichment_responses: DataFrame,
+    blocklist: Blocklist,
+    settings: Settings = Settings(),
 ) -> DataStreamWriter:
     """Give pending companies the verdict of their latest usable reply, in any order of arrival."""
 
@@ -85,7 +88,7 @@ def merge_verdicts(
         changed = companies.join(winners.selectExpr("company_id AS id"), "id", "left_semi")
         state.upsert(COMPANIES, registry.apply_verdicts(changed, winners))
 
-    return into_store(responses, store, "verdicts", merge)
+    return into_store(enrichment_responses, store, "verdicts", merge)
 
 
 def _latest_verdicts(verdicts: DataFrame, key: str) -> DataFrame:
