@@ -37,9 +37,8 @@ def json_members(text: Column | str) -> Column:
 
 def member(members: str, name: str) -> Column:
     """The value token of the last member called ``name`` in the column ``members``, or null."""
-    return F.expr(
-        f'try_element_at(filter(`{members}`, entry -> entry.key = "{_MARK}{name}"), -1).value'
-    )
+    place = f'array_position(reverse(`{members}`.key), "{_MARK}{name}")'
+    return F.expr(f"get(reverse(`{members}`.value), int({place}) - 1)")
 
 
 def is_string(token: Column) -> Column:

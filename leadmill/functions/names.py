@@ -19,9 +19,10 @@ def company_key(company: Column | str, suffixes: Sequence[str] = LEGAL_SUFFIXES)
 
     ``Brelvo Holdings, L.L.C.`` gives ``brelvo``. Null, or nothing but legal forms, gives ``''``.
     """
-    legal_form = "|".join(rf"\Q{suffix}\E" for suffix in suffixes)
-    spaced = F.concat(F.lit(" "), plain_words(or_empty(company)))
-    return F.ltrim(F.regexp_replace(spaced, rf"(?: (?:{legal_form})(?![^ ]))++\z", ""))
+    # Read backwards, the pattern is anchored at the start and is tried once, not at every word.
+    legal_form = "|".join(rf"\Q{suffix[::-1]}\E" for suffix in suffixes)
+    backwards = F.reverse(plain_words(or_empty(company)))
+    return F.reverse(F.regexp_replace(backwards, rf"\A(?:(?:{legal_form})(?: |\z))++", ""))
 
 
 def first_name(full_name: Column | str) -> Column:

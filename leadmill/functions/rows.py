@@ -1,14 +1,13 @@
-"""Expressions that decide whether a row exists."""
+"""Selecting costly values so that they are computed only once.
 
-from collections.abc import Callable
+The optimizer pushes a filter beneath a projection, and so computes the projected value again. It
+does not look into a generator. A ``select`` may hold one of these.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """Select ``value`` and drop the rows where it fails ``test``, computing it only once.
-
-    A filter after a projection is pushed beneath it, which computes a costly value again.
-    """
-    return F.explode(F.filter(F.array(value), test))
+def once(value: Column) -> Column:
+    """``value``, as a column on which later filters cost nothing extra."""
+    return F.explode(F.array(value))

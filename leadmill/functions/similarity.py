@@ -10,35 +10,53 @@ from pyspark.sql import functions as F
 _FILLER = chr(0xFFFF)
 _MAX_PADDING = 100
 
-# An upper bound on the characters of b that are not in the common subsequence.
-_UNMATCHED = "(length({b}) - greatest(length({a}), length({b})) + levenshtein({a}, {b}))"
+# The two texts by length, and an upper bound on the shorter one's characters that are not common.
+_PAIR = """
+    named_struct(
+        'longer', if(length({a}) < length({b}), {b}, {a}),
+        'shorter', if(length({a}) < length({b}), {a}, {b}),
+        'unmatched', levenshtein({a}, {b}) - abs(length({a}) - length({b})))
+"""
 
-_BY_PADDING = """
-    transform(
-        array(array_join(array('') || split({a}, '') || array(''), repeat('{filler}', {unmatched}))),
-        padded -> length(padded) - levenshtein(padded, {b}))[0]
+_BY_PADDING = f"""
+    length(pair.longer) + (length(pair.longer) + 1) * pair.unmatched - levenshtein(
+        array_join(
+            array('') || split(pair.longer, '') || array(''), repeat('{_FILLER}', pair.unmatched)),
+        pair.shorter)
 """
 
 # The textbook table of prefix results, filled one anti-diagonal at a time. A cell depends only on
 # the two diagonals before it, so each step is a single transform.
 _BY_TABLE = """
-    transform(array(named_struct('a', split({a}, ''), 'b', split({b}, ''))), chars -> aggregate(
-        sequence(2, size(chars.a) + size(chars.b)),
-        named_struct(
-            'older', array_repeat(0, size(chars.a) + 1),
-            'newer', array_repeat(0, size(chars.a) + 1)),
-        (done, diagonal) -> named_struct(
-            'older', done.newer,
-            'newer', transform(done.newer, (cell, i) -> CASE
-                WHEN i = 0 OR diagonal - i < 1 OR diagonal - i > size(chars.b) THEN cell
-                WHEN chars.a[i - 1] = chars.b[diagonal - i - 1] THEN done.older[i - 1] + 1
-                ELSE greatest(cell, done.newer[i - 1]) END)),
-        done -> element_at(done.newer, -1)))[0]
+    transform(
+        array(named_struct('a', split(pair.shorter, ''), 'b', split(pair.longer, ''))),
+        chars -> aggregate(
+            sequence(2, size(chars.a) + size(chars.b)),
+            named_struct(
+                'older', array_repeat(0, size(chars.a) + 1),
+                'newer', array_repeat(0, size(chars.a) + 1)),
+            (done, diagonal) -> named_struct(
+                'older', done.newer,
+                'newer', transform(done.newer, (cell, i) -> CASE
+                    WHEN i = 0 OR diagonal - i < 1 OR diagonal - i > size(chars.b) THEN cell
+                    WHEN chars.a[i - 1] = chars.b[diagonal - i - 1] THEN done.older[i - 1] + 1
+                    ELSE greatest(cell, done.newer[i - 1]) END)),
+            done -> element_at(done.newer, -1)))[0]
+"""
+
+_COMMON_LENGTH = f"""
+    CASE
+        WHEN pair.unmatched IS NULL THEN NULL
+        WHEN pair.unmatched <= 1 THEN length(pair.shorter) - pair.unmatched
+        WHEN pair.unmatched <= {_MAX_PADDING} AND NOT contains(pair.shorter, '{_FILLER}')
+            THEN {_BY_PADDING}
+        ELSE {_BY_TABLE}
+    END
 """
 
 _LETTER_MASK = """
     coalesce(aggregate(
-        transform(split({text}, ''), letter -> shiftleft(1L, ascii(letter) % 32)),
+        transform(array_remove(split({text}, ''), ''), letter -> shiftleft(1L, ascii(letter) % 32)),
         0L,
         (seen, bit) -> seen | bit | shiftleft(seen & bit, 32)), 0L)
 """
@@ -47,21 +65,14 @@ _LETTER_MASK = """
 def common_length(a: str, b: str) -> Column:
     """The length of the longest common subsequence of ``a`` and ``b``.
 
-    Spark only has ``levenshtein``, which also allows substitutions. But put enough filler around
-    every character of ``a`` and each character of ``b`` can be kept or substituted in place, so
-    the distance is the padded length less the characters kept. The plain distance bounds how much
-    filler that takes. Long texts with little in common fall back on the quadratic table.
+    Spark only has ``levenshtein``, which also allows substitutions. It settles the usual case, in
+    which it exceeds the difference in length by at most one. Otherwise, put enough filler around
+    every character of the longer text and each character of the shorter can be kept or substituted
+    in place, so the distance is the padded length less the characters kept. Long texts with little
+    in common, which would need much filler, fall back on the quadratic table.
     """
-    a, b = f"`{a}`", f"`{b}`"
-    unmatched = _UNMATCHED.format(a=a, b=b)
-    return F.expr(
-        f"""CASE
-            WHEN (length({b}) <= {_MAX_PADDING} OR {unmatched} <= {_MAX_PADDING})
-                AND NOT contains({b}, '{_FILLER}')
-            THEN {_BY_PADDING.format(a=a, b=b, filler=_FILLER, unmatched=unmatched)}
-            ELSE {_BY_TABLE.format(a=a, b=b)}
-        END"""
-    )
+    pair = _PAIR.format(a=f"`{a}`", b=f"`{b}`")
+    return F.expr(f"transform(array({pair}), pair -> {_COMMON_LENGTH})[0]")
 
 
 def match_score(common: Column, a: str, b: str) -> Column:

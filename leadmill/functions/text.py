@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four separator controls. Spark's own trim knows only U+0020.
-_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
+# Unicode white space and the separators U+001C to U+001F. Spark's own trim knows only U+0020.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(text: Column | str) -> Column:
     """``text`` without white space at either end."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def fold(text: Column | str) -> Column:
@@ -19,7 +19,7 @@ def fold(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """``text`` stripped, with each inner run of white space as one space."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " "))
 
 
 def plain_words(text: Column | str) -> Column:

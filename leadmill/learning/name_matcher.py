@@ -102,7 +102,9 @@ def _candidates(names: DataFrame, common_word: int) -> DataFrame:
         return sought.join(held.hint("merge"), "anchor").select("name_key", "registry_key")
 
     near = similarity_join(posted.select("name_key"), stored.select("registry_key")).drop("score")
-    return anchored_in(posted, stored).union(anchored_in(stored, posted)).union(near).distinct()
+    equal = names.where("postings > 0 AND companies > 0").select("name_key", "name_key")
+    anchored = anchored_in(posted, stored).union(anchored_in(stored, posted))
+    return anchored.union(near).union(equal).distinct()
 
 
 def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:

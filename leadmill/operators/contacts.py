@@ -14,35 +14,31 @@ from leadmill.operators.relational import attach
 from leadmill.schemas import CONTACTS
 
 
-def plan_inserts(contacts: DataFrame, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Decide, in ``order``, which ``incoming`` people are new to their company, and store that.
-
-    Adds ``insert_action`` and, where that is ``inserted``, the new ``contact_id``. An address
-    ``exists`` if the company had it before, and is a ``duplicate`` if an earlier row brings it.
-    Addresses are compared exactly, and null ones never conflict.
-    """
-    address = list(CONTACTS.unique)
+def mark_repeats(people: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``repeated``: whether an earlier row brings the same company the same address."""
     place = f"struct({', '.join(order)})"
-    claims = (
-        incoming.selectExpr(*address, f"{place} AS place", "false AS stored")
-        .union(contacts.selectExpr(*address, "NULL", "true"))
-        .groupBy(*address)
-        .agg(F.expr("min(place) AS first_place"), F.expr("bool_or(stored) AS stored"))
-        .where("first_place IS NOT NULL")
-    )
-    decided = attach(incoming, claims, address).selectExpr(
-        "* EXCEPT (first_place, stored)",
-        f"CASE WHEN stored THEN 'exists' WHEN {place} > first_place THEN 'duplicate'"
-        " ELSE 'inserted' END AS insert_action",
-    )
-    return assign_ids(
-        decided, order, highest_id(contacts), "contact_id", where="insert_action = 'inserted'"
+    firsts = people.groupBy(*CONTACTS.unique).agg(F.expr(f"min({place}) AS first_place"))
+    return attach(people, firsts, CONTACTS.unique).selectExpr(
+        "* EXCEPT (first_place)", f"coalesce({place} > first_place, false) AS repeated"
     )
 
 
+def plan_inserts(
+    contacts: DataFrame, people: DataFrame, order: Sequence[str], wanted: str
+) -> DataFrame:
+    """Store ``people`` with a new ``contact_id`` for each that is ``wanted`` and not ``stored``.
+
+    A person is stored if their company has exactly that address; null addresses never conflict.
+    The condition ``wanted`` must not hold for two rows of one company and address.
+    """
+    addresses = contacts.selectExpr(*CONTACTS.unique, "true AS stored").distinct()
+    checked = attach(people, addresses, CONTACTS.unique).fillna({"stored": False})
+    return assign_ids(checked, order, highest_id(contacts), "contact_id", f"({wanted}) AND NOT stored")
+
+
 def new_contact_rows(planned: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows to store for the verified people whom ``plan_inserts`` found to be new."""
-    people = planned.where("insert_action = 'inserted'").selectExpr(
+    """The rows to store for the verified people to whom ``plan_inserts`` gave an id."""
+    people = planned.where("contact_id IS NOT NULL").selectExpr(
         "contact_id AS id", "company_id", *PERSON
     )
     now = instant(run_time)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from leadmill.config import EXCLUDED_KINDS, MAX_EMPLOYEES
 from leadmill.functions import json_records as json
+from leadmill.functions.rows import once
 from leadmill.operators.domains import Blocklist, clean_domains
 from leadmill.operators.matching import NEEDS_LOOKUP
 from leadmill.operators.relational import attach, first_per, last_per
+from leadmill.parallel import spread_if_small
 
 FLAGS = tuple(f"is_{kind}" for kind in EXCLUDED_KINDS)
 VERDICT_COLUMNS = ("passed_lookup", "rejection_reason", "employee_count", "industry", "domain")
@@ -23,10 +25,10 @@ def enrichment_queue(resolved: DataFrame) -> DataFrame:
     return first_per(wanted, ["company_id"], ["first_seq"], survivors=F.count("*"))
 
 
-def reply_texts(responses: DataFrame) -> DataFrame:
-    """Reduce each reply to its first text block, or to the ``failure`` that left it without one."""
+def _with_members(responses: DataFrame) -> DataFrame:
+    """Each reply's ``status`` and the JSON ``members`` of its first text block."""
     first_text = "get(filter(content, block -> block.type = 'text'), 0).text"
-    return responses.selectExpr(
+    texts = spread_if_small(responses).selectExpr(
         *_REPLY,
         f"""CASE
             WHEN error IS NOT NULL THEN 'error'
@@ -36,25 +38,20 @@ def reply_texts(responses: DataFrame) -> DataFrame:
         END AS failure""",
         f"{first_text} AS text",
     )
-
-
-def _with_members(texts: DataFrame) -> DataFrame:
     members = json.json_members(F.expr("CASE WHEN failure IS NULL THEN text END"))
-    # A generator's output is opaque to the optimizer, so later filters don't parse the text again.
-    parsed = texts.select(*_REPLY, "failure", F.explode(F.array(members)).alias("members"))
-    return parsed.selectExpr(
+    return texts.select(*_REPLY, "failure", once(members).alias("members")).selectExpr(
         *_REPLY, "coalesce(failure, if(size(members) > 0, 'ok', 'no_record')) AS status", "members"
     )
 
 
-def parse_records(texts: DataFrame) -> DataFrame:
-    """The typed record in each of ``reply_texts``, or nulls and the ``status`` that says why."""
+def parse_records(responses: DataFrame) -> DataFrame:
+    """The typed record in each reply, or nulls and the ``status`` that says why. Repeats stay."""
     usable = F.expr("status = 'ok'")
 
     def token(name: str) -> Column:
         return json.member("members", name)
 
-    return _with_members(texts).select(
+    return _with_members(responses).select(
         *_REPLY,
         "status",
         json.as_integer(token("employee_count")).alias("employee_count"),
@@ -65,9 +62,8 @@ def parse_records(texts: DataFrame) -> DataFrame:
 
 
 def latest_records(responses: DataFrame) -> DataFrame:
-    """The record of each ``request_key``'s latest reply, even a failed one. No other is parsed."""
-    latest = last_per(reply_texts(responses), ["request_key"], ["received_at", "response_id"])
-    return parse_records(latest)
+    """The record of each ``request_key``'s latest reply, even if that one failed."""
+    return last_per(parse_records(responses), ["request_key"], ["received_at", "response_id"])
 
 
 def schema_problems(responses: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def schema_problems(responses: DataFrame) -> DataFrame:
     )
     checked = F.array(*(problem(name, fits) for name, fits in required.items()))
     return (
-        _with_members(reply_texts(responses))
+        _with_members(responses)
         .where("status = 'ok'")
         .withColumn("names", F.transform("members", lambda entry: json.as_string(entry["key"])))
         .select("response_id", "request_key", F.inline(F.concat(checked, unexpected)))

@@ -1,44 +1,88 @@
-"""The rules that a database would enforce, checked and applied as joins."""
+"""The rules that a database would enforce, checked and applied in bulk.
+
+Each rule is restated as *claims* that rows make on a subject. A row owns its id and its unique
+value, and relies on an owner of its company's id. A subject in dispute has several owners, or
+none. So a single aggregation checks every rule of every table.
+"""
 
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leadmill.operators.relational import attach, union_all
+from leadmill.operators.relational import union_all
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, Table
+from leadmill.scratch import materialize
 
 # The tables whose company_id refers to companies.id.
 OWNED_BY_COMPANIES = (JOBS, CONTACTS)
 
+_SUBJECT = ["kind", "number", "text"]
+
 
 def integrity_violations(state: Mapping[Table, DataFrame]) -> DataFrame:
     """Each ``table_name``, ``row_id`` and broken ``rule_name``. ``state`` must hold the registry."""
+    claims = _claims(state)
+    disputed = claims.groupBy(_SUBJECT).agg(F.count_if("owns").alias("owners")).where("owners <> 1")
+    return (
+        claims.join(materialize(disputed, "disputed"), _SUBJECT)
+        .where("owns OR owners = 0")
+        .select("table_name", "row_id", "rule_name")
+        .distinct()
+    )
+
+
+def added_violations(
+    before: Mapping[Table, DataFrame], after: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """The ids and unique values that more rows are in dispute about ``after`` than ``before``."""
+
+    def offenders(version: str) -> str:
+        owners = f"count_if(version = '{version}' AND owns)"
+        everyone = f"count_if(version = '{version}')"
+        return f"CASE {owners} WHEN 0 THEN {everyone} WHEN 1 THEN 0 ELSE {owners} END AS {version}"
+
+    versions = {"before": before, "after": after}
+    return (
+        union_all(
+            _claims(state).selectExpr("*", f"'{name}' AS version") for name, state in versions.items()
+        )
+        .groupBy(_SUBJECT)
+        .agg(*(F.expr(offenders(name)) for name in versions))
+        .where("after > before")
+    )
+
+
+def _claims(state: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(
-        offenders.selectExpr(f"'{table.name}' AS table_name", "id AS row_id", f"'{rule}' AS rule_name")
+        rows.selectExpr(
+            f"'{table.name}' AS table_name",
+            "id AS row_id",
+            f"inline(array({', '.join(_claims_of_a_row(table))}))",
+        ).where("made")
         for table, rows in state.items()
-        for rule, offenders in _offenders(table, rows, state[COMPANIES])
-    ).distinct()
+    )
+
 
+def _claims_of_a_row(table: Table) -> Iterator[str]:
+    def claim(rule: str, made: str, owns: bool, kind: str, number: str, text: str = "''") -> str:
+        return (
+            f"struct('{rule}' AS rule_name, {made} AS made, {owns} AS owns, '{kind}' AS kind,"
+            f" coalesce({number}, 0L) AS number, {text} AS text)"
+        )
 
-def _offenders(
-    table: Table, rows: DataFrame, companies: DataFrame
-) -> Iterator[tuple[str, DataFrame]]:
-    yield "primary_key", _repeated(rows, table.key)
-    yield "not_null", rows.where(" OR ".join(f"{column} IS NULL" for column in table.required))
+    yield claim("primary_key", "id IS NOT NULL", True, f"{table.name}.id", "id")
     if table.unique:
-        yield "unique", attach(rows, _repeated(rows, table.unique), table.unique, "left_semi")
-    if table is COMPANIES:
-        yield "check", rows.where("passed_lookup NOT IN ('yes', 'no')")
+        *scope, text = table.unique
+        filled = " AND ".join(f"{column} IS NOT NULL" for column in table.unique)
+        yield claim("unique", filled, True, f"{table.name}.{text}", scope[0] if scope else "0", text)
     if table in OWNED_BY_COMPANIES:
-        referring = rows.where("company_id IS NOT NULL")
-        known = companies.selectExpr("id AS company_id")
-        yield "foreign_key", referring.join(known, "company_id", "left_anti")
-
-
-def _repeated(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The values of ``columns`` that occur more than once. As in SQL, nulls never conflict."""
-    filled = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-    return filled.groupBy(*columns).count().where("count > 1")
+        yield claim("foreign_key", "company_id IS NOT NULL", False, "companies.id", "company_id")
+    # A row that is wrong in itself relies on a subject that nothing owns.
+    unfilled = " OR ".join(f"{column} IS NULL" for column in table.required)
+    yield claim("not_null", unfilled, False, f"null in {table.name}", "id")
+    if table is COMPANIES:
+        yield claim("check", "passed_lookup NOT IN ('yes', 'no')", False, "unknown verdict", "id")
 
 
 def cascade_delete(state: Mapping[Table, DataFrame], ids: DataFrame) -> dict[Table, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.similarity import common_length, match_score
-from leadmill.operators.dedupe import fuzzy_dedupe
+from leadmill.operators.dedupe import first_sightings, survivors_among
 from leadmill.operators.numbering import assign_ids, highest_id
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import first_per
@@ -27,16 +27,27 @@ def score_pairs(pairs: DataFrame, a: str, b: str, threshold: int = MATCH_THRESHO
     )
 
 
+def _matching_companies(
+    keys: DataFrame, near: DataFrame, companies: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``name_key`` with the companies whose key is equal or, by ``near``, similar to it."""
+    equal = keys.where("name_key <> ''").selectExpr(
+        "name_key", "name_key AS normalized_key", "100D AS score"
+    )
+    matches = equal.union(near).join(companies, "normalized_key")
+    return matches.selectExpr("name_key", "id AS company_id", "score", *carry)
+
+
+def _best_of(matches: DataFrame) -> DataFrame:
+    return first_per(matches, ["name_key"], [F.expr("-score"), "company_id"])
+
+
 def match_candidates(
     keys: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD
 ) -> DataFrame:
     """Every company that each distinct ``name_key`` could be, ranked by score and then id."""
-    registry = companies.selectExpr("normalized_key AS right_key", "id AS company_id")
-    matches = (
-        similarity_join(keys, registry.select("right_key").distinct(), threshold)
-        .join(registry, "right_key")
-        .selectExpr("left_key AS name_key", "company_id", "score")
-    )
+    near = similarity_join(keys, companies.select("normalized_key").distinct(), threshold)
+    matches = _matching_companies(keys, near, companies)
     of_key = Window.partitionBy("name_key")
     return matches.withColumns(
         {
@@ -57,17 +68,9 @@ def best_matches(
     ``keys`` must be distinct. ``carry`` names further columns to take from the company. An equal
     key cannot be beaten, so only the keys that the registry lacks enter the similarity join.
     """
-    stored = companies.selectExpr("normalized_key AS right_key", "id AS company_id", *carry)
-    registry = first_per(stored.where("right_key <> ''"), ["right_key"], ["company_id"])
-    unknown = keys.join(stored.selectExpr("right_key AS name_key"), "name_key", "left_anti")
-    near = similarity_join(unknown, registry.select("right_key"), threshold)
-    options = (
-        keys.selectExpr("name_key", "name_key AS right_key", "100D AS score")
-        .union(near)
-        .join(registry, "right_key")
-        .select("name_key", "company_id", "score", *carry)
-    )
-    return first_per(options, ["name_key"], [-F.col("score"), "company_id"])
+    stored = companies.selectExpr("normalized_key AS name_key")
+    near = similarity_join(keys.join(stored, "name_key", "left_anti"), stored.distinct(), threshold)
+    return _best_of(_matching_companies(keys, near, companies, carry))
 
 
 def link_to_registry(
@@ -99,18 +102,40 @@ def route_by_cache_status(matched: DataFrame) -> DataFrame:
     )
 
 
+def near_keys(keys: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+    """The ``similarity_join`` of distinct posted ``keys`` with each other and the registry, stored.
+
+    This one join serves both the dedupe and the registry match of any postings with these keys.
+    It also stays complete while only companies with such keys are added, as in a series of runs.
+    """
+    everyone = keys.union(companies.select("normalized_key")).distinct()
+    return materialize(similarity_join(keys, everyone, threshold), "near-keys")
+
+
 def classify_postings(
-    postings: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD
+    postings: DataFrame,
+    companies: DataFrame,
+    threshold: int = MATCH_THRESHOLD,
+    near: DataFrame | None = None,
 ) -> DataFrame:
-    """One posting per employer, with its best ``company_id``, ``score`` and cache ``status``."""
-    named = named_postings(postings).drop("company")
-    survivors = materialize(fuzzy_dedupe(named, threshold), "survivors")
-    best = best_matches(survivors.select("name_key"), companies, threshold, ["passed_lookup"])
-    return route_by_cache_status(survivors.join(best, "name_key", "left"))
+    """One posting per employer, with its best ``company_id``, ``score`` and cache ``status``.
+
+    ``near`` can supply ``near_keys`` that were found beforehand.
+    """
+    firsts = first_sightings(named_postings(postings).drop("company"))
+    keys = firsts.select("name_key")
+    if near is None:
+        near = near_keys(keys, companies, threshold)
+    pairs = near.where("left_key < right_key").toDF("key_a", "key_b", "score")
+    best = _best_of(_matching_companies(keys, near, companies, ["passed_lookup"]))
+    return route_by_cache_status(survivors_among(firsts, pairs).join(best, "name_key", "left"))
 
 
 def resolve_postings(
-    postings: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD
+    postings: DataFrame,
+    companies: DataFrame,
+    threshold: int = MATCH_THRESHOLD,
+    near: DataFrame | None = None,
 ) -> DataFrame:
     """``classify_postings``, stored, with the next free company ids given to new employers.
 
@@ -119,7 +144,7 @@ def resolve_postings(
     """
     classified, last_id = concurrently(
         postings.sparkSession,
-        lambda: classify_postings(postings, companies, threshold),
+        lambda: classify_postings(postings, companies, threshold, near),
         lambda: highest_id(companies),
     )
     numbered = assign_ids(classified, ["seq"], last_id, "new_id", where="status = 'new'")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from leadmill import config
 from leadmill.functions.names import company_key, display_name
-from leadmill.functions.rows import only_if
+from leadmill.functions.rows import once
 from leadmill.functions.text import or_empty
 from leadmill.functions.times import HOUR_MICROS, micros_between, utc_day
 from leadmill.operators.numbering import number_rows
+from leadmill.parallel import spread_if_small
 from leadmill.scratch import materialize
 
 SEARCH = ("scrape_day", "search_role", "site")
@@ -86,8 +87,19 @@ def normalize_company_names(rows: DataFrame, column: str = "company") -> DataFra
 
 def named_postings(postings: DataFrame) -> DataFrame:
     """The postings that name an employer, with its ``name`` and ``name_key``."""
-    key = only_if(company_key("company"), lambda value: value != "")
-    return postings.select("*", display_name("company").alias("name"), key.alias("name_key"))
+    name, key = display_name("company"), once(company_key("company"))
+    named = spread_if_small(postings).select("*", name.alias("name"), key.alias("name_key"))
+    return named.where("name_key <> ''")
+
+
+def names_an_employer(postings: DataFrame) -> bool:
+    """Whether ``named_postings`` has any row. The scan stops at the first."""
+    return not postings.where(company_key("company") != "").isEmpty()
+
+
+def posted_keys(postings: DataFrame) -> DataFrame:
+    """The distinct ``name_key`` values of ``named_postings``, stored."""
+    return materialize(named_postings(postings).select("name_key").distinct(), "keys")
 
 
 def nameless_postings(postings: DataFrame) -> DataFrame:

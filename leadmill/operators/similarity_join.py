@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
-from leadmill.functions.rows import only_if
+from leadmill.functions.rows import once
 from leadmill.functions.similarity import common_length, letter_mask, match_score
 from leadmill.parallel import task_count
 from leadmill.scratch import materialize
@@ -43,20 +43,25 @@ class Blocking:
             on edits coming together, as they do in a wrong letter, a swap or an added word.
         rare_length: Keys of a length that at most this many share are compared uncut.
         crowded_bucket: A bucket with more indexed keys than this is cut again or salted.
-        crowded_length: Buckets are only counted once this many indexed keys share a length.
+        tolerated_pairs: Crowded buckets are left alone while their squared sizes sum to less,
+            because so few comparisons are over before another stage could start.
+        sample_step: Bucket sizes are estimated from one in this many keys.
         recuts: How often a crowded bucket may be cut again before it is salted.
     """
 
     edits_per_piece: int = 1
     rare_length: int = 8
-    crowded_bucket: int = 512
-    crowded_length: int = 4096
+    crowded_bucket: int = 1024
+    tolerated_pairs: int = 300_000_000
+    sample_step: int = 32
     recuts: int = 3
 
 
 EXACT = Blocking()
 APPROXIMATE = Blocking(edits_per_piece=2)
 
+_BROADCAST_BUCKETS = 1_000_000
+
 
 def similar_pairs(
     keys: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = EXACT
@@ -75,7 +80,7 @@ def similar_pairs(
 def similarity_join(
     left: DataFrame, right: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = EXACT
 ) -> DataFrame:
-    """The distinct ``left_key`` and ``right_key`` that match, equal ones too, and their ``score``.
+    """Each ``left_key`` and different ``right_key`` that match, with their ``score``.
 
     Each side is one column of distinct values and is read more than once. A right key costs a
     fifth of a left one, so the larger table belongs on the right.
@@ -113,7 +118,7 @@ def _matches(
     rare = [length for length, count in right_lengths.items() if count <= blocking.rare_length]
     index = _take_piece(_cut_evenly(index, rare, blocking))
     probes = _take_piece(_shift(_cut_evenly(probes, rare, blocking), blocking))
-    if max(right_lengths.values(), default=0) > blocking.crowded_length:
+    if sum(count * count for count in right_lengths.values()) > blocking.tolerated_pairs:
         index, probes = _thin_out(index, probes, blocking, tasks)
     return _verify(_candidates(index, probes, one_way), threshold, tasks)
 
@@ -197,16 +202,24 @@ def _take_piece(entries: DataFrame) -> DataFrame:
 def _thin_out(
     index: DataFrame, probes: DataFrame, blocking: Blocking, tasks: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace each crowded bucket, on both sides, by smaller ones that find the same matches."""
-    sizes = index.groupBy("bucket").agg(F.count("*").alias("members"))
-    crowded = materialize(sizes.where(F.col("members") > blocking.crowded_bucket), "crowded")
-    if crowded.isEmpty():
+    """Replace each crowded bucket, on both sides, by smaller ones that find the same matches.
+
+    The sample only decides which buckets get this treatment, and has no effect on the result.
+    """
+    sizes = (
+        index.where(f"pmod(xxhash64(key, 'sample'), {blocking.sample_step}) = 0")
+        .groupBy("bucket")
+        .agg(F.expr(f"count(*) * {blocking.sample_step} AS members"))
+    )
+    crowded = materialize(sizes.where(f"members > {blocking.crowded_bucket}"), "crowded")
+    buckets, pairs = crowded.selectExpr("count(*)", "sum(pow(members, 2))").first()
+    if not buckets or pairs <= blocking.tolerated_pairs:
         return index, probes
 
+    crowded = crowded.hint("broadcast" if buckets <= _BROADCAST_BUCKETS else "merge")
     parts = [[side.join(crowded, "bucket", "left_anti") for side in (index, probes)]]
     index, probes = (
-        materialize(side.join(crowded.hint("shuffle_hash"), "bucket"), "crowd")
-        .repartition(tasks, "key")
+        materialize(side.join(crowded, "bucket"), "crowd").repartition(tasks, "key")
         for side in (index, probes)
     )
     if blocking.recuts:
@@ -273,7 +286,7 @@ def _candidates(index: DataFrame, probes: DataFrame, one_way: bool) -> DataFrame
         "shiftright(budget - growth, 1) AS right_spare",
     )
     index = index.selectExpr("bucket", "key AS right_key", "mask AS right_mask")
-    wanted = "left_spare < right_spare OR left_key < right_key" if one_way else "true"
+    wanted = "left_spare < right_spare OR left_key < right_key" if one_way else "left_key <> right_key"
     # Size estimates ignore the fan-out into pieces, so Spark must not choose to broadcast.
     return probes.join(index.hint("merge"), "bucket").where(
         f"""bit_count(left_mask & ~right_mask) <= left_spare
@@ -285,6 +298,6 @@ def _candidates(index: DataFrame, probes: DataFrame, one_way: bool) -> DataFrame
 
 def _verify(candidates: DataFrame, threshold: int, tasks: int) -> DataFrame:
     pair = ("left_key", "right_key")
-    score = only_if(match_score(common_length(*pair), *pair), lambda value: value >= threshold)
+    score = once(match_score(common_length(*pair), *pair))
     distinct = candidates.select(*pair).repartition(tasks, *pair).distinct()
-    return distinct.select(*pair, score.alias("score"))
+    return distinct.select(*pair, score.alias("score")).where(f"score >= {threshold}")

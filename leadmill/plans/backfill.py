@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from leadmill.config import Settings
 from leadmill.functions.times import utc_day
-from leadmill.operators.postings import filter_searches
+from leadmill.operators.matching import near_keys
+from leadmill.operators.postings import filter_searches, posted_keys
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
-from leadmill.plans.lead_run import run_leads
+from leadmill.plans.lead_run import Prepared, run_leads
 from leadmill.plans.replies import Replies
-from leadmill.schemas import EXPORT_MANIFEST, POSTINGS, RUN_COUNTERS, RUNS, Table
+from leadmill.schemas import COMPANIES, EXPORT_MANIFEST, RUN_COUNTERS, RUNS, Table
 from leadmill.scratch import scratch_path, scratch_scope
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Snapshot, Store, Transaction
@@ -46,16 +47,18 @@ def backfill(
     if not run_times:
         return []
 
+    wanted = filter_searches(postings).withColumn("scrape_day", utc_day("scraped_at"))
+    wanted = wanted.where(F.col("scrape_day").isin(list(run_times)))
     with scratch_scope(store.spark):
-        by_day, replies = concurrently(
+        (by_day, near), replies = concurrently(
             store.spark,
-            lambda: _split_by_day(store, filter_searches(postings), list(run_times)),
+            lambda: _split_and_match(done, wanted, settings),
             lambda: Replies.digest(inputs, settings),
         )
-        for day, run_time in run_times.items():
-            scrape = by_day.where(F.col("scrape_day") == day)
-            mark_done = partial(_record_day, day)
-            run_leads(store, inputs, scrape, run_time, settings, replies, [mark_done])
+        with store.exclusive(done.version):
+            for day, run_time in run_times.items():
+                scrape, mark_done = by_day.where(F.col("scrape_day") == day), partial(_record_day, day)
+                run_leads(store, inputs, scrape, run_time, settings, Prepared(replies, near), [mark_done])
     return list(run_times)
 
 
@@ -72,12 +75,17 @@ def _last_search_times(postings: DataFrame) -> list[tuple[date, datetime]]:
     return sorted((day, _EPOCH + timedelta(microseconds=micros)) for day, micros in days.collect())
 
 
-def _split_by_day(store: Store, postings: DataFrame, days: list[date]) -> DataFrame:
-    """A copy partitioned by ``scrape_day``, so that n days cost one scan of the input and not n."""
-    path = scratch_path(store.spark, "scrapes")
-    dated = postings.withColumn("scrape_day", utc_day("scraped_at"))
-    dated.where(F.col("scrape_day").isin(days)).write.partitionBy("scrape_day").parquet(path)
-    return store.spark.read.schema(f"{POSTINGS.ddl}, scrape_day date").parquet(path)
+def _split_and_match(
+    state: Snapshot, postings: DataFrame, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """A copy partitioned by ``scrape_day``, and the ``near_keys`` of all days together.
+
+    Any number of days thus costs one scan of the input and one similarity join.
+    """
+    path = scratch_path(state.spark, "scrapes")
+    postings.write.partitionBy("scrape_day").parquet(path)
+    by_day = state.spark.read.schema(postings.schema).parquet(path)
+    return by_day, near_keys(posted_keys(by_day), state.read(COMPANIES), settings.match_threshold)
 
 
 def _record_day(day: date, state: Transaction, run_id: int) -> None:

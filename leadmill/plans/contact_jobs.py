@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from leadmill.config import Settings
 from leadmill.functions.times import instant
-from leadmill.operators import acks, contacts, discovery, registry
+from leadmill.operators import acks, contacts, discovery
 from leadmill.operators.numbering import number_rows
-from leadmill.operators.relational import attach, union_all
-from leadmill.parallel import concurrently
+from leadmill.operators.relational import attach
 from leadmill.plans import steps
 from leadmill.plans.replies import current_people
 from leadmill.schemas import (
@@ -19,12 +18,11 @@ from leadmill.schemas import (
     EXPORT_MANIFEST,
     FINDER_REQUESTS,
     FINDER_RESPONSES,
-    KNOWN_EMAILS,
     VERIFICATIONS,
 )
 from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
-from leadmill.sources.store import Store, Transaction
+from leadmill.sources.store import Store
 
 
 def request_contacts(store: Store, inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
@@ -44,17 +42,9 @@ def discover_contacts(
     with store.transaction() as state:
         companies = state.read(COMPANIES)
         requests = steps.queued_requests(companies, inputs, settings)
-        outcomes = materialize(
-            discovery.discovery_outcomes(requests, current_people(inputs, settings)), "outcomes"
-        )
-        found = outcomes.where("outcome = 'verified'")
-        stamped = registry.mark_discovered(companies, outcomes.where("searched"), run_time)
-        concurrently(
-            store.spark,
-            lambda: _insert(state, found, discovery.QUEUE_ORDER, run_time),
-            lambda: state.replace(COMPANIES, stamped),
-            lambda: steps.write_contact_requests(state, outcomes),
-        )
+        people = current_people(inputs, settings)
+        outcomes = steps.plan_discovery(state.read(CONTACTS), requests, people)
+        steps.write_discovery(state, companies, outcomes, run_time)
 
 
 def insert_all_verified(store: Store, inputs: Inputs, run_time: datetime) -> DataFrame:
@@ -62,21 +52,21 @@ def insert_all_verified(store: Store, inputs: Inputs, run_time: datetime) -> Dat
 
     Returns each of them with the ``insert_action`` taken.
     """
+    order = (*discovery.QUEUE_ORDER, "response_id")
     people = discovery.candidates(inputs.read(FINDER_RESPONSES)).distinct()
     accepted = discovery.verified(people, inputs.read(VERIFICATIONS))
     with store.transaction() as state:
         requests = steps.queued_requests(state.read(COMPANIES), inputs)
-        found = attach(requests, accepted, discovery.REQUEST, "inner")
-        return _insert(state, found, (*discovery.QUEUE_ORDER, "response_id"), run_time)
-
-
-def _insert(
-    state: Transaction, found: DataFrame, order: tuple[str, ...], run_time: datetime
-) -> DataFrame:
-    stored = state.read(CONTACTS)
-    planned = contacts.plan_inserts(stored, found, order)
-    state.replace(CONTACTS, union_all([stored, contacts.new_contact_rows(planned, run_time)]))
-    return planned
+        found = materialize(attach(requests, accepted, discovery.REQUEST, "inner"), "found")
+        planned = contacts.plan_inserts(
+            state.read(CONTACTS), contacts.mark_repeats(found, order), order, wanted="NOT repeated"
+        )
+        state.append(CONTACTS, contacts.new_contact_rows(planned, run_time))
+    return planned.selectExpr(
+        "*",
+        "CASE WHEN stored THEN 'exists' WHEN repeated THEN 'duplicate' ELSE 'inserted' END"
+        " AS insert_action",
+    )
 
 
 def refresh_contact_statuses(store: Store, inputs: Inputs) -> DataFrame:
@@ -102,6 +92,5 @@ def export_leads(
     store: Store, inputs: Inputs, run_id: int, settings: Settings = Settings()
 ) -> DataFrame:
     """Export the unsent leads as run ``run_id``, in place of any earlier export of that run."""
-    known = inputs.read(KNOWN_EMAILS) if settings.skip_known_emails else None
     with store.transaction() as state:
-        return steps.write_export(state, run_id, settings, known)
+        return steps.write_export(state, inputs, run_id, settings)

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 
 from leadmill.config import Settings
 from leadmill.functions.times import instant
-from leadmill.operators import acks, contacts, discovery, export, matching, registry
+from leadmill.operators import acks, contacts, export, matching
 from leadmill.operators.history import HISTORY_COLUMNS
-from leadmill.operators.integrity import integrity_violations
-from leadmill.operators.postings import named_postings
-from leadmill.operators.relational import union_all
+from leadmill.operators.integrity import added_violations
+from leadmill.operators.postings import names_an_employer
 from leadmill.parallel import concurrently
 from leadmill.plans import audit, steps
 from leadmill.plans.install import create_state
@@ -28,12 +27,11 @@ from leadmill.plans.replies import Replies
 from leadmill.schemas import (
     APPLIED_ACKS,
     COMPANIES,
-    CONTACT_SEARCHES,
     CONTACTS,
     EXPORT_ACKS,
     EXPORT_MANIFEST,
     JOBS,
-    KNOWN_EMAILS,
+    Table,
 )
 from leadmill.scratch import materialize, scratch_scope
 from leadmill.sources.inputs import Inputs
@@ -46,13 +44,21 @@ class IntegrityError(RuntimeError):
     """A run would have broken a rule of the state tables."""
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """Work that a series of runs can share. A run does for itself whatever is left out."""
+
+    replies: Replies | None = None
+    near_keys: DataFrame | None = None
+
+
 def run_leads(
     store: Store,
     inputs: Inputs,
     postings: DataFrame,
     run_time: datetime,
     settings: Settings = Settings(),
-    replies: Replies | None = None,
+    prepared: Prepared = Prepared(),
     before_publish: Sequence[BeforePublish] = (),
 ) -> int:
     """Process ``postings`` as one run and return its id.
@@ -66,7 +72,7 @@ def run_leads(
     run_id = audit.open_run(store, run_time)
     try:
         with scratch_scope(store.spark), store.transaction() as state:
-            _Run(state, inputs, run_id, run_time, settings).process(postings, replies)
+            _Run(state, inputs, run_id, run_time, settings).process(postings, prepared)
             for step in before_publish:
                 step(state, run_id)
     except Exception:
@@ -99,81 +105,70 @@ class _Run:
     def part(self) -> str:
         return audit.run_part(self.run_id)
 
-    def process(self, postings: DataFrame, replies: Replies | None) -> None:
-        state, spark = self.state, self.state.spark
-        companies, people = state.read(COMPANIES), state.read(CONTACTS)
+    def process(self, postings: DataFrame, prepared: Prepared) -> None:
+        state, settings = self.state, self.settings
+        before = self._checked_tables()
         adverts = postings.select("seq", "company", *HISTORY_COLUMNS)
-        if named_postings(adverts).isEmpty():
-            audit.close_run(state, self.run_id, self.run_time, {"jobs_scraped": 0})
+        if not names_an_employer(adverts):
+            self._close({"jobs_scraped": 0})
             return
 
-        resolved, replies, entries, known_faults = concurrently(
-            spark,
-            lambda: matching.resolve_postings(adverts, companies, self.settings.match_threshold),
-            lambda: replies or Replies.digest(self.inputs, self.settings),
-            lambda: self._take_new_acks(people),
-            lambda: materialize(self._violations(), "known-violations"),
+        resolved, replies, synced_entries = concurrently(
+            state.spark,
+            lambda: matching.resolve_postings(
+                adverts, before[COMPANIES], settings.match_threshold, prepared.near_keys
+            ),
+            lambda: prepared.replies or Replies.digest(self.inputs, settings),
+            self._apply_new_acks,
         )
         lookups = steps.queued_lookups(resolved, replies.verdicts)
-        enriched = steps.enriched_registry(companies, resolved, lookups, self.run_time)
+        enriched = steps.enriched_registry(before[COMPANIES], resolved, lookups, self.run_time)
         outcomes, *_ = concurrently(
-            spark,
+            state.spark,
             lambda: self._discover(enriched, replies),
             lambda: steps.append_history(state, self.part, resolved, self.run_time),
             lambda: steps.write_enrichment_requests(state, lookups),
         )
+        totals = audit.run_totals(postings, resolved, outcomes, synced_entries)
         concurrently(
-            spark,
-            lambda: self._save_contacts(people, entries, outcomes),
-            lambda: self._save_companies(enriched, outcomes),
-            lambda: steps.write_contact_requests(state, outcomes),
-            lambda: self._close(audit.run_totals(postings, resolved, outcomes, entries)),
+            state.spark,
+            lambda: steps.write_export(state, self.inputs, self.run_id, settings),
+            lambda: self._validate(before),
+            lambda: self._close(totals.first().asDict()),
         )
-        concurrently(spark, self._export, lambda: self._validate(known_faults))
 
-    def _take_new_acks(self, people: DataFrame) -> DataFrame:
-        """The entries that sync a contact. Each reply is read by one run and never again."""
-        applied = self.state.read(APPLIED_ACKS)
-        new = self.inputs.read(EXPORT_ACKS).join(applied, list(acks.BATCH), "left_anti")
-        self.state.put(APPLIED_ACKS, self.part, new.select(*acks.BATCH).distinct())
-        entries = acks.reconcile(self.state.read(EXPORT_MANIFEST), new)
-        return materialize(acks.for_unsynced(entries, people), "ack-entries")
+    def _apply_new_acks(self) -> DataFrame:
+        """Stamp acknowledged contacts and return the entries. No later run reads these replies."""
+        state = self.state
+        new = self.inputs.read(EXPORT_ACKS).join(state.read(APPLIED_ACKS), list(acks.BATCH), "anti")
+        if new.isEmpty():
+            return new.limit(0)
+        state.append(APPLIED_ACKS, new)
+        stored = state.read(CONTACTS)
+        entries = acks.for_unsynced(acks.reconcile(state.read(EXPORT_MANIFEST), new), stored)
+        entries = materialize(entries, "ack-entries")
+        receipts = acks.last_entries(entries).withColumn("synced_at", instant(self.run_time))
+        state.replace(CONTACTS, contacts.mark_synced(stored, receipts))
+        return entries
 
     def _discover(self, companies: DataFrame, replies: Replies) -> DataFrame:
-        """Store how each search ended, which explains why a passed company has no contact."""
         requests = steps.queued_requests(companies, self.inputs, self.settings)
-        outcomes = discovery.discovery_outcomes(requests, replies.people)
-        return self.state.put(CONTACT_SEARCHES, self.part, outcomes)
-
-    def _save_companies(self, companies: DataFrame, outcomes: DataFrame) -> None:
-        stamped = registry.mark_discovered(companies, outcomes.where("searched"), self.run_time)
-        self.state.replace(COMPANIES, stamped)
-
-    def _save_contacts(self, people: DataFrame, entries: DataFrame, outcomes: DataFrame) -> None:
-        found = outcomes.where("outcome = 'verified'")
-        planned = contacts.plan_inserts(people, found, discovery.QUEUE_ORDER)
-        receipts = acks.last_entries(entries).withColumn("synced_at", instant(self.run_time))
-        rows = contacts.mark_synced(people, receipts), contacts.new_contact_rows(planned, self.run_time)
-        self.state.replace(CONTACTS, union_all(rows))
-
-    def _close(self, totals: DataFrame) -> None:
-        audit.close_run(self.state, self.run_id, self.run_time, totals.first().asDict())
-
-    def _export(self) -> None:
-        known = self.inputs.read(KNOWN_EMAILS) if self.settings.skip_known_emails else None
-        steps.write_export(self.state, self.run_id, self.settings, known)
-
-    def _violations(self) -> DataFrame:
-        """Broken rules in what a run can touch, which of the history is only its own part."""
-        return integrity_violations(
-            {
-                COMPANIES: self.state.read(COMPANIES),
-                CONTACTS: self.state.read(CONTACTS),
-                JOBS: self.state.read(JOBS, self.part),
-            }
-        )
-
-    def _validate(self, known_faults: DataFrame) -> None:
-        examples = self._violations().subtract(known_faults).take(10)
+        outcomes = steps.plan_discovery(self.state.read(CONTACTS), requests, replies.people)
+        steps.write_discovery(self.state, companies, outcomes, self.run_time)
+        return outcomes
+
+    def _close(self, counters: dict[str, int]) -> None:
+        audit.close_run(self.state, self.run_id, self.run_time, counters)
+
+    def _checked_tables(self) -> dict[Table, DataFrame]:
+        """What a run can touch, which of the history is only its own part."""
+        return {
+            COMPANIES: self.state.read(COMPANIES),
+            CONTACTS: self.state.read(CONTACTS),
+            JOBS: self.state.read(JOBS, self.part),
+        }
+
+    def _validate(self, before: dict[Table, DataFrame]) -> None:
+        examples = added_violations(before, self._checked_tables()).take(10)
         if examples:
             raise IntegrityError(f"run {self.run_id} would add violations such as {examples}")

@@ -52,10 +52,8 @@ def merge_duplicate_companies(store: Store, settings: Settings = Settings()) ->
     Returns this merge's map from old to kept ids, which is also added to ``COMPANY_MERGES``.
     """
     with store.transaction() as state:
-        companies, part = state.read(COMPANIES), f"version-{state.version}"
-        merges = state.put(
-            COMPANY_MERGES, part, identity.merge_map(companies, settings.match_threshold)
-        )
+        companies = state.read(COMPANIES)
+        merges = state.append(COMPANY_MERGES, identity.merge_map(companies, settings.match_threshold))
         merged_away = merges.where("company_id <> kept_id").selectExpr("company_id AS id")
         state.replace_all(
             {

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from leadmill.config import Settings
 from leadmill.functions.times import instant
-from leadmill.operators import discovery, enrichment, export, registry
+from leadmill.operators import contacts, discovery, enrichment, export, registry
 from leadmill.operators.history import new_job_rows
 from leadmill.operators.numbering import highest_id
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
 from leadmill.schemas import (
     COMPANIES,
+    CONTACT_SEARCHES,
     CONTACTS,
     ENRICHMENT_REQUESTS,
     EXPORT_MANIFEST,
     EXPORT_PAYLOADS,
     FINDER_REQUESTS,
     JOBS,
+    KNOWN_EMAILS,
     VERIFIER_REQUESTS,
 )
 from leadmill.sources.inputs import Inputs
@@ -47,6 +49,14 @@ def queued_requests(
     return discovery.finder_requests(queue, inputs.blocklist, settings.categories)
 
 
+def plan_discovery(stored_contacts: DataFrame, requests: DataFrame, people: DataFrame) -> DataFrame:
+    """How each search ends, stored, with a ``contact_id`` where it yields a new contact."""
+    outcomes = discovery.discovery_outcomes(requests, people)
+    return contacts.plan_inserts(
+        stored_contacts, outcomes, discovery.QUEUE_ORDER, wanted="outcome = 'verified'"
+    )
+
+
 def append_history(state: Transaction, part: str, resolved: DataFrame, run_time: datetime) -> None:
     """Add a run's postings as a part of their own, so that earlier rows are not even rewritten.
 
@@ -62,24 +72,35 @@ def write_enrichment_requests(state: Transaction, lookups: DataFrame) -> None:
     state.replace(ENRICHMENT_REQUESTS, lookups.selectExpr("*", "lookup_status = 'judged' AS answered"))
 
 
-def write_contact_requests(state: Transaction, outcomes: DataFrame) -> None:
-    """Publish the finder and verifier requests. Only those not ``answered`` need to be sent."""
+def write_discovery(
+    state: Transaction, companies: DataFrame, outcomes: DataFrame, run_time: datetime
+) -> None:
+    """Store ``companies`` with their stamps, the new contacts, and the outcomes that explain both.
+
+    Also publishes the finder and verifier requests. Only those not ``answered`` need to be sent.
+    """
     finder = outcomes.where("lookup_type IS NOT NULL").selectExpr(
         "*", "outcome <> 'awaiting_finder' AS answered"
     )
     verifier = outcomes.where("email IS NOT NULL").selectExpr(
         "email", "verifier_status IS NOT NULL AS answered"
     )
-    state.replace_all({FINDER_REQUESTS: finder, VERIFIER_REQUESTS: verifier.distinct()})
+    searched = outcomes.where("searched")
+    concurrently(
+        state.spark,
+        lambda: state.replace(COMPANIES, registry.mark_discovered(companies, searched, run_time)),
+        lambda: state.append(CONTACTS, contacts.new_contact_rows(outcomes, run_time)),
+        lambda: state.append(CONTACT_SEARCHES, outcomes.withColumn("tried_at", instant(run_time))),
+        lambda: state.replace(FINDER_REQUESTS, finder),
+        lambda: state.replace(VERIFIER_REQUESTS, verifier.distinct()),
+    )
 
 
-def write_export(
-    state: Transaction, run_id: int, settings: Settings, known_emails: DataFrame | None = None
-) -> DataFrame:
+def write_export(state: Transaction, inputs: Inputs, run_id: int, settings: Settings) -> DataFrame:
     """Publish one JSON line per batch of unsent leads and their manifest; return the leads."""
     leads = export.unsynced_leads(state.read(CONTACTS), state.read(COMPANIES))
-    if known_emails is not None:
-        leads = export.suppress_known(leads, known_emails)
+    if settings.skip_known_emails:
+        leads = export.suppress_known(leads, inputs.read(KNOWN_EMAILS))
     batched = export.batch_leads(leads, settings.batch_size)
     part = run_part(run_id)
     concurrently(

@@ -34,8 +34,8 @@ def enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup reply as a typed record, or the reason why it gives none."""
-    texts = enrichment.reply_texts(Inputs(spark, data_dir).read(ENRICHMENT_RESPONSES))
-    return enrichment.parse_records(texts.distinct()).drop("received_at")
+    records = enrichment.parse_records(Inputs(spark, data_dir).read(ENRICHMENT_RESPONSES))
+    return records.drop("received_at").distinct()
 
 
 def enrichment_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

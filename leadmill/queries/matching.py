@@ -6,15 +6,9 @@ from leadmill.operators import dedupe, history, identity, matching, postings
 from leadmill.operators.similarity_join import APPROXIMATE, similar_pairs
 from leadmill.reports import tuning
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS
-from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 
 
-def _posted_keys(inputs: Inputs) -> DataFrame:
-    keys = postings.named_postings(inputs.read(POSTINGS)).select("name_key").distinct()
-    return materialize(keys, "keys")
-
-
 def score_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the name on a reposted advert fits the company under which it is stored."""
     inputs = Inputs(spark, data_dir)
@@ -25,7 +19,7 @@ def score_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of near-identical employer keys among the postings."""
-    return similar_pairs(_posted_keys(Inputs(spark, data_dir)))
+    return similar_pairs(postings.posted_keys(Inputs(spark, data_dir).read(POSTINGS)))
 
 
 def approx_name_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +32,8 @@ def approx_name_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame
 def registry_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies that each posted name could be, ranked, for the review of ambiguous ones."""
     inputs = Inputs(spark, data_dir)
-    return matching.match_candidates(_posted_keys(inputs), inputs.read(COMPANIES))
+    keys = postings.posted_keys(inputs.read(POSTINGS))
+    return matching.match_candidates(keys, inputs.read(COMPANIES))
 
 
 def registry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:

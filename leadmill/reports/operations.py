@@ -55,7 +55,7 @@ def service_usage(
         firsts = rows.groupBy(*request).agg(F.min("received_at").alias("received_at"))
         return firsts.select(F.lit(service).alias("service"), day)
 
-    records = enrichment.parse_records(enrichment.reply_texts(enrichment_responses))
+    records = enrichment.parse_records(enrichment_responses)
     received = union_all(
         [
             replies("enrichment", records, F.expr("status = 'error'"), F.expr("status = 'ok'")),

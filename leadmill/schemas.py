@@ -236,16 +236,10 @@ CONTACT_SEARCHES = Table(
     "contact_searches",
     {
         "company_id": "bigint",
-        "first_seen_at": "timestamp",
-        "lookup_type": "string",
-        "lookup_value": "string",
-        "categories": "array<string>",
+        "tried_at": "timestamp",
+        "outcome": "string",
         "email": "string",
-        "first_name": "string",
-        "last_name": "string",
-        "title": "string",
         "verifier_status": "string",
-        "outcome": "string",
-        "searched": "boolean",
+        "contact_id": "bigint",
     },
 )

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadmill.functions.rows import once
 from leadmill.operators.postings import blank_to_null
 from leadmill.operators.relational import union_all
 from leadmill.schemas import POSTINGS, Table
@@ -20,6 +22,9 @@ REJECTED_LINES = Table(
 
 _LANDED = Table("landed", {**POSTINGS.types, **REJECTED_LINES.types})
 _TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+_LINES = "value string, search_role string, site string"
+_AS_JSON = "to_json(struct(*))"
+_FILE = "_metadata.file_path AS path"
 
 
 @dataclass(frozen=True)
@@ -44,8 +49,35 @@ def scan_search_folders(spark: SparkSession, folder: str, file_format: str = "js
     """
     if not Files(spark, folder).exists(folder):
         return _LANDED.empty(spark)
-    schema = f"{POSTINGS.ddl}, unparsed string"
-    return _screened(spark.read.load(folder, file_format, schema, **_TOLERANT))
+    if file_format == "json":
+        return _screened(_parse_lines(spark.read.load(folder, "text", _LINES)))
+    rows = spark.read.load(folder, file_format, POSTINGS.ddl)
+    return _screened(rows.selectExpr("*", "false AS malformed", f"{_AS_JSON} AS original", _FILE))
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse each line inside an outer object.
+
+    Spark's JSON source ignores whatever follows a line's first value, and would silently lose the
+    second of two postings that lack the line break between them.
+    """
+    members = [column for column in POSTINGS.columns if column not in lines.columns]
+    posting = ", ".join(f"{column} {POSTINGS.types[column]}" for column in members)
+    parsed = F.from_json(
+        F.concat(F.lit('{"posting":'), "value", F.lit(',"whole":true}')),
+        f"posting struct<{posting}>, whole boolean, unparsed string",
+        _TOLERANT,
+    )
+    return (
+        lines.where("trim(value) <> ''")
+        .select("*", F.expr(_FILE), once(parsed).alias("line"))
+        .selectExpr(
+            "* EXCEPT (value, line)",
+            "line.posting.*",
+            "line.whole IS NULL OR line.unparsed IS NOT NULL AS malformed",
+            "value AS original",
+        )
+    )
 
 
 def scan_csv_sets(spark: SparkSession, sets: Sequence[CsvSet]) -> DataFrame:
@@ -67,21 +99,21 @@ def scan_csv_sets(spark: SparkSession, sets: Sequence[CsvSet]) -> DataFrame:
             escape='"',
             lineSep=files.line_separator,
         )
-        frames.append(_screened(rows))
+        verdict = "unparsed IS NOT NULL AS malformed", f"coalesce(unparsed, {_AS_JSON}) AS original"
+        frames.append(_screened(rows.selectExpr("*", *verdict, _FILE)))
     texts = [column for column, kind in POSTINGS.types.items() if kind == "string"]
     return blank_to_null(union_all(frames), texts)
 
 
 def _screened(rows: DataFrame) -> DataFrame:
+    """Judge rows that come with ``malformed``, their ``original`` text and their file's ``path``."""
     incomplete = " OR ".join(f"{column} IS NULL" for column in POSTINGS.required)
-    bad = f"unparsed IS NOT NULL OR {incomplete}"
-    parsed = ", ".join(column for column in rows.columns if column != "unparsed")
     return _LANDED.conform(
         rows.selectExpr(
             "*",
-            f"CASE WHEN unparsed IS NOT NULL THEN 'malformed' WHEN {incomplete} THEN 'incomplete'"
-            " END AS problem",
-            f"CASE WHEN {bad} THEN coalesce(unparsed, to_json(struct({parsed}))) END AS raw_text",
-            f"CASE WHEN {bad} THEN _metadata.file_path END AS file",
+            f"CASE WHEN malformed THEN 'malformed' WHEN {incomplete} THEN 'incomplete' END"
+            " AS problem",
+            f"CASE WHEN malformed OR {incomplete} THEN original END AS raw_text",
+            f"CASE WHEN malformed OR {incomplete} THEN path END AS file",
         )
     )

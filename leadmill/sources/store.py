@@ -93,6 +93,10 @@ class Transaction(Snapshot):
         self.register(table, part, self._write(table, part, rows))
         return self.read(table, part)
 
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` as one more part. Return them as written."""
+        return self.put(table, f"version-{self.version}-{len(self.folders(table))}", rows)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         folder = self._write(table, _WHOLE, rows)
@@ -144,6 +148,7 @@ class Store:
         self.root = self._files.absolute(str(root))
         self.output_root = str(output_root or self.root)
         self._version = 0
+        self._expected_version: int | None = None
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state at ``version``, by default the latest."""
@@ -157,6 +162,8 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block together, or nothing if the block fails."""
         version = self._latest_version()
+        if self._expected_version not in (None, version):
+            raise ConcurrentUpdateError(f"{self.root} changed after version {self._expected_version}")
         before = self._record(version)
         record = deepcopy(before)
         pending = Transaction(self, version + 1, record)
@@ -172,6 +179,17 @@ class Store:
         except FileExistsError as error:
             pending.discard()
             raise ConcurrentUpdateError(f"{self.root} changed after version {version}") from error
+        if self._expected_version is not None:
+            self._expected_version = version + 1
+
+    @contextmanager
+    def exclusive(self, version: int) -> Iterator[None]:
+        """Let the block's transactions fail if any other writer has published since ``version``."""
+        self._expected_version = version
+        try:
+            yield
+        finally:
+            self._expected_version = None
 
     def _latest_version(self) -> int:
         """The highest of the consecutive versions, found in doubling steps."""

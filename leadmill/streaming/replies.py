@@ -68,7 +68,7 @@ def merge_verdicts(
 
     def merge(state: Transaction, batch: DataFrame, _batch_no: int) -> None:
         companies, decided = state.read(COMPANIES), state.read(STREAMED_VERDICTS)
-        records = enrichment.parse_records(enrichment.reply_texts(batch)).where("status = 'ok'")
+        records = enrichment.parse_records(batch).where("status = 'ok'")
         verdicts = enrichment.qualify(records, blocklist, settings.max_employees).selectExpr(
             "* EXCEPT (domain)",
             "CASE WHEN domain IS NOT NULL THEN struct(received_at, response_id, domain) END"

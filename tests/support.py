@@ -2,7 +2,9 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -103,3 +105,23 @@ def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC).isoformat()
     return f"{value:.9f}" if isinstance(value, float) else value
+
+
+@contextmanager
+def configured(spark, settings):
+    """Session settings that hold only inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(result):
+    """The physical plan as text; after an action on ``result``, the plan that actually ran."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
