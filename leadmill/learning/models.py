@@ -20,6 +20,9 @@ from leadmill.scratch import materialize
 # Tokens are hashed into this many features, so a model's size doesn't depend on the vocabulary.
 HASHED_FEATURES = 2**15
 
+# The prior on each weight. The penalty follows from it, and so fades as examples accumulate.
+_WEIGHT_VARIANCE = 4.0
+
 
 def hash_tokens(rows: DataFrame) -> DataFrame:
     """Add ``features``, which tells which of the strings in ``tokens`` a row has."""
@@ -41,16 +44,18 @@ def split_by_time(label: str, time: str, cutoff: Column) -> Column:
     )
 
 
-def fit_chance(
-    rows: DataFrame, width: int = HASHED_FEATURES, penalty: float = 0.002
-) -> LogisticRegressionModel:
+def fit_chance(rows: DataFrame, width: int = HASHED_FEATURES) -> LogisticRegressionModel:
     """Learn the boolean ``label`` from the ``features`` of the rows whose ``data_split`` is train."""
     examples = rows.where("data_split = 'train'").selectExpr("double(label) AS label", "features")
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
     # The model travels to the executors with the session that trained it, and a session in which
     # anything has been observed cannot be serialized. So it is trained in a session of its own.
-    training = examples.unionByName(_blank_examples(rows, 2, width))
-    return learner.fit(materialize(training, "examples", rows.sparkSession.newSession()))
+    training = materialize(
+        examples.union(_blank_examples(rows, 2, width)).hint("rebalance"),
+        "examples",
+        rows.sparkSession.newSession(),
+    )
+    penalty = 1 / (_WEIGHT_VARIANCE * training.count())
+    return LogisticRegression(regParam=penalty, standardization=False, maxIter=20).fit(training)
 
 
 def with_chance(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""When a posted name and a registry name are one company, although the fixed score says no.
+"""When two employer names are one company, even though the fixed score says no.
 
 The fixed score compares characters in order, so it misses "Seminary Brelvo" for "Brelvo Seminary"
 and "Brelvo AI.io US" for "Brelvo". This model also weighs whole words by how rare they are. Nobody
@@ -14,23 +14,23 @@ from leadmill.functions.similarity import common_length, match_score
 from leadmill.learning import models
 from leadmill.operators.domains import Blocklist, clean_domains
 from leadmill.operators.history import reposted_name_pairs
-from leadmill.operators.identity import spellings
 from leadmill.operators.postings import named_postings
-from leadmill.operators.relational import attach
-from leadmill.operators.similarity_join import similarity_join
+from leadmill.operators.relational import attach, union_all
+from leadmill.operators.similarity_join import similar_pairs
+from leadmill.parallel import concurrently, spread_if_small
 from leadmill.scratch import materialize
 
+_PAIR = ("key_a", "key_b")
+
+# A word weighs less the more names use it.
 _WEIGHT = "aggregate({}, 0D, (total, entry) -> total + 1 / ln(1 + entry.names))"
-_ONLY_IN = "filter({0}, entry -> NOT array_contains({1}.word, entry.word))"
 
+# How alike the names are and how far one contains the other, each by letters or by words, whichever
+# says more: a typo spoils the words and a reordering spoils the letters. Then the words that differ.
 _FEATURES = (
-    "score / 100",
-    "sorted_score / 100",
-    "posted_alone / posted_weight",
-    "stored_alone / stored_weight",
-    "least(posted_alone / posted_weight, stored_alone / stored_weight)",
-    "posted_weight - posted_alone",
-    "lcs / least(length(name_key), length(registry_key))",
+    "greatest(score / 100, 2 * shared_weight / (weight_a + weight_b))",
+    "greatest(lcs / least(length(key_a), length(key_b)), shared_weight / least(weight_a, weight_b))",
+    "least(weight_a, weight_b) - shared_weight",
 )
 
 
@@ -42,47 +42,74 @@ def learned_matches(
     common_word: int = 32,
     test_share: float = 0.2,
 ) -> DataFrame:
-    """The plausible pairs of posted ``name_key`` and company, with their ``match_probability``.
+    """The plausible pairs of posted or stored keys, with their ``match_probability``.
 
     A word that more than ``common_word`` names use is too weak to propose a pair alone. The labels
-    of ``test_share`` of the companies are held out, so that the result shows its own accuracy.
+    of ``test_share`` of the pairs are held out, so that the result shows its own accuracy.
     """
-    names = _words_by_rarity(spellings(postings, companies))
-    registry = clean_domains(companies, "domain", blocklist).selectExpr(
-        "id AS company_id", "normalized_key AS registry_key", "domain"
+    names, reposts = concurrently(
+        postings.sparkSession,
+        lambda: _describe_names(postings, companies, blocklist),
+        lambda: materialize(_in_order(reposted_name_pairs(postings, jobs, companies)), "reposts"),
+    )
+    proposals = union_all([_candidates(names, common_word), _contrasts(names)])
+    pairs = materialize(proposals.groupBy(*_PAIR).agg(F.max("plausible").alias("plausible")), "pairs")
+    held_out = f"pmod(xxhash64(key_a, key_b), 1000) < {test_share} * 1000"
+    labelled = (
+        _compare(spread_if_small(pairs), names)
+        .join(reposts.distinct().withColumn("reposted", F.lit(True)), list(_PAIR), "left")
+        .selectExpr("*", "coalesce(reposted, domain_a = domain_b) AS label")
+        .selectExpr(
+            *_PAIR,
+            "score",
+            f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END"
+            " AS data_split",
+            "label",
+            "plausible",
+            f"array({', '.join(_FEATURES)}) AS features",
+        )
     )
-    pairs = _compare(_candidates(names, common_word), names).join(registry, "registry_key")
-    held_out = f"pmod(xxhash64(company_id), 1000) < {test_share} * 1000"
-    labelled = _label(pairs, postings, companies, jobs, blocklist).selectExpr(
-        "name_key",
-        "company_id",
-        "registry_key",
-        "score",
-        f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END"
-        " AS data_split",
-        "label",
-        "features",
+    rows = materialize(labelled, "examples").withColumn("features", array_to_vector("features"))
+    model = models.fit_chance(rows, len(_FEATURES))
+    return models.with_chance(rows.where("plausible"), model, "match_probability").selectExpr(
+        "* EXCEPT (plausible, features)", "match_probability > 0.5 AS is_match"
     )
-    rows = materialize(labelled, "name-pairs").withColumn("features", array_to_vector(F.col("features")))
-    model = models.fit_chance(rows, len(_FEATURES), penalty=1e-4)
-    scored = models.with_chance(rows, model, "match_probability")
-    return scored.selectExpr("* EXCEPT (features)", "match_probability > 0.5 AS is_match")
 
 
-def _words_by_rarity(keys: DataFrame) -> DataFrame:
-    """Add each key's distinct ``words``, rarest first, with the number of ``names`` using each."""
-    uses = keys.selectExpr("*", "explode(array_distinct(split(name_key, ' '))) AS word")
+def _describe_names(postings: DataFrame, companies: DataFrame, blocklist: Blocklist) -> DataFrame:
+    """Each key's usual ``domain``, and its ``words``, rarest first, with the ``names`` using each."""
+    mentions = (
+        named_postings(postings)
+        .select("name_key", "company_site")
+        .union(companies.where("normalized_key <> ''").select("normalized_key", "domain"))
+        .groupBy("name_key", "company_site")
+        .count()
+    )
+    keys = (
+        clean_domains(mentions, "company_site", blocklist)
+        .groupBy("name_key")
+        .agg(F.expr("max(struct(domain IS NOT NULL, count, domain)).domain AS domain"))
+    )
+    uses = materialize(keys, "keys").selectExpr(
+        "*", "explode(array_distinct(split(name_key, ' '))) AS word"
+    )
     usage = uses.groupBy("word").agg(F.count("*").alias("names"))
     names = (
-        attach(uses, usage, ["word"], "inner")
-        .groupBy(*keys.columns)
+        attach(uses, usage, ["word"])
+        .groupBy("name_key", "domain")
         .agg(F.expr("sort_array(collect_list(struct(names, word))) AS words"))
     )
-    return materialize(names, "name-words")
+    return materialize(names, "names")
+
+
+def _in_order(pairs: DataFrame, one: str = "name_key", other: str = "registry_key") -> DataFrame:
+    return pairs.where(f"{one} <> {other}").selectExpr(
+        f"least({one}, {other}) AS key_a", f"greatest({one}, {other}) AS key_b"
+    )
 
 
 def _candidates(names: DataFrame, common_word: int) -> DataFrame:
-    """Pairs that the fixed score accepts, or in which one name has the other's anchor.
+    """Pairs that the fixed score accepts, or in which one name holds the other's anchor.
 
     A name's anchor is its rarest word or, if even that one is common, its two rarest together.
     """
@@ -93,57 +120,34 @@ def _candidates(names: DataFrame, common_word: int) -> DataFrame:
         f"flatten(transform({common}, (one, i) ->"
         f" transform(slice({common}, i + 2, size(words)), other -> one || ' ' || other)))"
     )
-    posted = names.where("postings > 0").select("name_key", "words")
-    stored = names.where("companies > 0").selectExpr("name_key AS registry_key", "words")
+    sought = names.selectExpr("name_key AS seeker", f"{anchor} AS anchor")
+    held = names.selectExpr("name_key AS holder", f"explode({rare} || {couples}) AS anchor")
+    anchored = _in_order(sought.join(held.hint("merge"), "anchor"), "seeker", "holder")
+    near = similar_pairs(names.select("name_key")).select(*_PAIR)
+    return anchored.union(near).withColumn("plausible", F.lit(True))
 
-    def anchored_in(seekers: DataFrame, holders: DataFrame) -> DataFrame:
-        held = holders.selectExpr("* EXCEPT (words)", f"explode({rare} || {couples}) AS anchor")
-        sought = seekers.selectExpr("* EXCEPT (words)", f"{anchor} AS anchor")
-        return sought.join(held.hint("merge"), "anchor").select("name_key", "registry_key")
 
-    near = similarity_join(posted.select("name_key"), stored.select("registry_key")).drop("score")
-    equal = names.where("postings > 0 AND companies > 0").select("name_key", "name_key")
-    anchored = anchored_in(posted, stored).union(anchored_in(stored, posted))
-    return anchored.union(near).union(equal).distinct()
+def _contrasts(names: DataFrame) -> DataFrame:
+    """Each name with one other that has its commonest word, for training only.
 
-
-def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """Add the fixed ``score`` and the array of ``features``."""
-    sides = names.selectExpr("name_key", "words", "array_join(sort_array(words.word), ' ')")
-    keys, sorted_keys = ("name_key", "registry_key"), ("posted_sorted", "stored_sorted")
-    return (
-        pairs.join(sides.toDF("name_key", "posted", "posted_sorted"), "name_key")
-        .join(sides.toDF("registry_key", "stored", "stored_sorted"), "registry_key")
-        .withColumns(
-            {
-                "lcs": common_length(*keys),
-                "sorted_score": match_score(common_length(*sorted_keys), *sorted_keys),
-                "posted_weight": F.expr(_WEIGHT.format("posted")),
-                "stored_weight": F.expr(_WEIGHT.format("stored")),
-                "posted_alone": F.expr(_WEIGHT.format(_ONLY_IN.format("posted", "stored"))),
-                "stored_alone": F.expr(_WEIGHT.format(_ONLY_IN.format("stored", "posted"))),
-            }
-        )
-        .withColumn("score", match_score(F.col("lcs"), *keys))
-        .selectExpr(*keys, "score", f"array({', '.join(_FEATURES)}) AS features")
-    )
+    Nearly all candidates are true matches, so on their own they would teach the model to say yes.
+    """
+    by_word = names.selectExpr("name_key", "element_at(words, -1).word AS word")
+    partners = by_word.groupBy("word").agg(F.expr("min_by(name_key, xxhash64(name_key)) AS partner"))
+    pairs = _in_order(attach(by_word, partners, ["word"]), other="partner")
+    return pairs.withColumn("plausible", F.lit(False))
 
 
-def _label(
-    pairs: DataFrame, postings: DataFrame, companies: DataFrame, jobs: DataFrame, blocklist: Blocklist
-) -> DataFrame:
-    """Add ``label``: true, false, or null where neither adverts nor domains tell."""
-    sited = named_postings(postings.where("company_site <> ''")).select("name_key", "company_site")
-    sites = materialize(
-        clean_domains(sited, "company_site", blocklist).select("name_key", "domain").distinct(),
-        "posted-domains",
-    ).where("domain IS NOT NULL")
-    reposts = reposted_name_pairs(postings, jobs, companies).drop("registry_key")
-    evidence = {"reposted": reposts, "same_domain": sites, "has_domain": sites.select("name_key").distinct()}
-    for flag, rows in evidence.items():
-        pairs = attach(pairs, rows.withColumn(flag, F.lit(True)), rows.columns)
-    return pairs.selectExpr(
-        "*",
-        "CASE WHEN reposted OR same_domain THEN true"
-        " WHEN has_domain AND domain IS NOT NULL THEN false END AS label",
-    )
+def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Add both names' domains, the fixed ``score``, and the terms of ``_FEATURES``."""
+    for side in "ab":
+        described = names.toDF(f"key_{side}", f"domain_{side}", f"words_{side}")
+        pairs = pairs.join(described, f"key_{side}", "left")
+    return pairs.withColumns(
+        {
+            "lcs": common_length(*_PAIR),
+            "weight_a": F.expr(_WEIGHT.format("words_a")),
+            "weight_b": F.expr(_WEIGHT.format("words_b")),
+            "shared_weight": F.expr(_WEIGHT.format("array_intersect(words_a, words_b)")),
+        }
+    ).withColumn("score", match_score(F.col("lcs"), *_PAIR))

@@ -38,7 +38,7 @@ def learned_title_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a posted name is a registry company, even reordered or extended."""
+    """The chance that two employer names are one company, even if reordered or extended."""
     inputs = Inputs(spark, data_dir)
     tables = map(inputs.read, (POSTINGS, COMPANIES, JOBS))
     return name_matcher.learned_matches(*tables, inputs.blocklist)

@@ -1,8 +1,16 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses. No result depends on any of these settings."""
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these. Whatever spark-submit or the caller sets takes precedence.
+# Settings that Spark reads only as it starts. A run has a few hundred generated classes, and with
+# room for all of them the later runs of a backfill or stream compile next to nothing.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that spark-submit may override.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -14,11 +22,11 @@ DEFAULTS = {
 
 
 def get_session() -> SparkSession:
-    """The running session, or else a new one with ``DEFAULTS`` and without a web page."""
+    """The running session as it is, or else a new one with these settings."""
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    spark = SparkSession.builder.appName("leadmill").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName("leadmill").config(map=AT_START).getOrCreate()
     given = spark.sparkContext.getConf()
     for setting, value in DEFAULTS.items():
         if not given.contains(setting):

@@ -3,6 +3,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from leadmill.learning.email_acceptance import acceptance_scores
+from leadmill.learning.name_matcher import learned_matches
 from leadmill.learning.pass_score import pass_scores
 from leadmill.learning.segments import industry_segments
 from leadmill.learning.title_role import fit_title_model, flag_off_role
@@ -80,13 +81,27 @@ def test_a_role_is_told_from_the_title_alone(spark):
 
 def test_the_learned_matcher_beats_the_fixed_score_on_held_out_pairs(spark, folder):
     pairs = learning.learned_name_matcher(spark, folder).toPandas()
-    assert not pairs.duplicated(["name_key", "company_id"]).any()
+    assert not pairs.duplicated(["key_a", "key_b"]).any()
     test = pairs[pairs.data_split == "test"]
     same = test.label.astype(bool)
     assert same[test.is_match].mean() >= 0.9
     assert test.is_match[same].mean() >= (test.score[same] >= 90).mean() + 0.1
 
 
+def test_the_learned_matcher_tells_variants_from_namesakes(spark, folder):
+    verdicts = {
+        ("ostrevak seminary", "seminary ostrevak"): True,
+        ("yulmiqua dravosk", "yulmiqua dravosk ai io us"): True,
+        ("ekwarnith bolzuvi", "ekwarnith tramqesh"): False,
+    }
+    inputs = Inputs(spark, folder)
+    names = [name for pair in verdicts for name in pair]
+    postings = inputs.read(POSTINGS).union(frame(spark, POSTINGS, [posting(-1, n) for n in names]))
+    pairs = learned_matches(postings, inputs.read(COMPANIES), inputs.read(JOBS), inputs.blocklist)
+    found = pairs.where(F.col("key_a").isin(names) & F.col("key_b").isin(names)).collect()
+    assert {(row.key_a, row.key_b): row.is_match for row in found} == verdicts
+
+
 def test_segments_ignore_qualifiers_and_audiences(spark):
     phrases = {
         "Online meal delivery for small farms": ("meal delivery", "small farms"),
