@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.operators.relational import union_all
+from leadmill.operators.relational import attach, union_all
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, Table
 from leadmill.scratch import materialize
 
@@ -92,7 +92,7 @@ def cascade_delete(state: Mapping[Table, DataFrame], ids: DataFrame) -> dict[Tab
     return {
         COMPANIES: companies.join(ids, "id", "left_anti"),
         **{
-            table: state[table].join(deleted, "company_id", "left_anti")
+            table: attach(state[table], deleted, ["company_id"], "left_anti")
             for table in OWNED_BY_COMPANIES
         },
     }

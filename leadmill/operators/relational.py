@@ -45,12 +45,10 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     the hot key in one task. Restating the key as an expression gives it a shuffle of its own,
     whose measured size also lets Spark broadcast it when it is small.
     """
-    restated = [
-        f"CASE WHEN `{column}` IS NOT NULL THEN `{column}` END AS `{column}`"
-        if column in on
-        else f"`{column}`"
-        for column in lookup.columns
-    ]
+    restated = (
+        f"greatest(`{name}`, `{name}`) AS `{name}`" if name in on else f"`{name}`"
+        for name in lookup.columns
+    )
     return rows.join(lookup.selectExpr(*restated), list(on), how)
 
 

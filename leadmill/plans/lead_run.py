@@ -169,6 +169,6 @@ class _Run:
         }
 
     def _validate(self, before: dict[Table, DataFrame]) -> None:
-        examples = added_violations(before, self._checked_tables()).take(10)
+        examples = added_violations(before, self._checked_tables()).orderBy("kind").take(10)
         if examples:
             raise IntegrityError(f"run {self.run_id} would add violations such as {examples}")

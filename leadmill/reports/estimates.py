@@ -49,7 +49,11 @@ def frequent_employers(
             F.expr("count(*) AS rows"),
             F.expr(f"approx_top_k_accumulate(name_key, {counters}) AS sketch"),
         )
-        .selectExpr("sum(rows) AS total", f"approx_top_k_combine(sketch, {counters}) AS sketch")
+        .groupBy(F.lit("all groups, if there are any"))
+        .agg(
+            F.expr("sum(rows) AS total"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
         .toDF("name_key", "posting_count", "total")
         .where(F.col("posting_count") >= F.col("total") * share)

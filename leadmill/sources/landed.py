@@ -22,7 +22,6 @@ REJECTED_LINES = Table(
 
 _LANDED = Table("landed", {**POSTINGS.types, **REJECTED_LINES.types})
 _TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-_LINES = "value string, search_role string, site string"
 _AS_JSON = "to_json(struct(*))"
 _FILE = "_metadata.file_path AS path"
 
@@ -50,11 +49,19 @@ def scan_search_folders(spark: SparkSession, folder: str, file_format: str = "js
     if not Files(spark, folder).exists(folder):
         return _LANDED.empty(spark)
     if file_format == "json":
-        return _screened(_parse_lines(spark.read.load(folder, "text", _LINES)))
+        return _screened(_parse_lines(_read_lines(spark, folder)))
     rows = spark.read.load(folder, file_format, POSTINGS.ddl)
     return _screened(rows.selectExpr("*", "false AS malformed", f"{_AS_JSON} AS original", _FILE))
 
 
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's ``value`` and its folders' values, which stay text even if they look numeric."""
+    lines = spark.read.text(folder)
+    if all(kind == "string" for _, kind in lines.dtypes):
+        return lines
+    return spark.read.schema(", ".join(f"{column} string" for column in lines.columns)).text(folder)
+
+
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each line inside an outer object.
 

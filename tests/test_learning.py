@@ -96,7 +96,9 @@ def test_the_learned_matcher_tells_variants_from_namesakes(spark, folder):
     }
     inputs = Inputs(spark, folder)
     names = [name for pair in verdicts for name in pair]
-    postings = inputs.read(POSTINGS).union(frame(spark, POSTINGS, [posting(-1, n) for n in names]))
+    # Further uses of its other word make the shared word a name's rarest, so that the pair is tried.
+    added = [posting(-1, name) for name in (*names, "bolzuvi east", "bolzuvi west")]
+    postings = inputs.read(POSTINGS).union(frame(spark, POSTINGS, added))
     pairs = learned_matches(postings, inputs.read(COMPANIES), inputs.read(JOBS), inputs.blocklist)
     found = pairs.where(F.col("key_a").isin(names) & F.col("key_b").isin(names)).collect()
     assert {(row.key_a, row.key_b): row.is_match for row in found} == verdicts

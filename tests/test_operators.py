@@ -38,7 +38,7 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
     )
-    lookup = spark.range(90_000).selectExpr("id div 2 AS key").groupBy("key").count()
+    lookup = spark.range(90_000).selectExpr("shiftright(id, 1) AS key").groupBy("key").count()
     large_cluster_in_small = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
