@@ -28,8 +28,7 @@ def fuzzy_dedupe(
     columns ``within`` are deduplicated on their own, but share one similarity join.
     """
     firsts = first_sightings(named, order, within)
-    keys = firsts.select("name_key")
-    pairs = similar_pairs(keys.distinct() if within else keys, threshold)
+    pairs = similar_pairs(distinct_keys(firsts, within), threshold)
     return survivors_among(firsts, pairs, order, within)
 
 
@@ -38,6 +37,12 @@ def first_sightings(named: DataFrame, order: str = "seq", within: Sequence[str]
     return materialize(first_per(named, [*within, "name_key"], [order]), "first-sightings")
 
 
+def distinct_keys(firsts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The keys of ``first_sightings``, which can only repeat from one group to another."""
+    keys = firsts.select("name_key")
+    return materialize(keys.distinct(), "keys") if within else keys
+
+
 def survivors_among(
     firsts: DataFrame, pairs: DataFrame, order: str = "seq", within: Sequence[str] = ()
 ) -> DataFrame:

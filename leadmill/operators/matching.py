@@ -1,18 +1,18 @@
 """Matching posted names to the company registry."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.similarity import common_length, match_score
-from leadmill.operators.dedupe import first_sightings, survivors_among
+from leadmill.operators.dedupe import distinct_keys, first_sightings, survivors_among
 from leadmill.operators.numbering import assign_ids, highest_id
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import first_per
 from leadmill.operators.similarity_join import similarity_join
-from leadmill.parallel import concurrently
 from leadmill.scratch import materialize
 
 NEEDS_LOOKUP = "status IN ('pending', 'new')"
@@ -102,57 +102,60 @@ def route_by_cache_status(matched: DataFrame) -> DataFrame:
     )
 
 
-def near_keys(keys: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
-    """The ``similarity_join`` of distinct posted ``keys`` with each other and the registry, stored.
+@dataclass(frozen=True)
+class Employers:
+    """One posting per employer, and the ``similarity_join`` of their keys with all other keys.
 
-    This one join serves both the dedupe and the registry match of any postings with these keys.
-    It also stays complete while only companies with such keys are added, as in a series of runs.
+    Those other keys are the posted ones and the registry's. ``near`` therefore stays complete as
+    long as only posted employers are added to the registry, as in a series of runs.
     """
-    everyone = keys.union(companies.select("normalized_key")).distinct()
-    return materialize(similarity_join(keys, everyone, threshold), "near-keys")
+
+    survivors: DataFrame
+    near: DataFrame
 
 
-def classify_postings(
+def find_employers(
     postings: DataFrame,
     companies: DataFrame,
     threshold: int = MATCH_THRESHOLD,
-    near: DataFrame | None = None,
-) -> DataFrame:
-    """One posting per employer, with its best ``company_id``, ``score`` and cache ``status``.
-
-    ``near`` can supply ``near_keys`` that were found beforehand.
-    """
-    firsts = first_sightings(named_postings(postings).drop("company"))
-    keys = firsts.select("name_key")
-    if near is None:
-        near = near_keys(keys, companies, threshold)
+    within: Sequence[str] = (),
+) -> Employers:
+    """Deduplicate ``postings``, with one similarity join that also serves the registry match."""
+    firsts = first_sightings(named_postings(postings).drop("company"), within=within)
+    keys = distinct_keys(firsts, within)
+    everyone = keys.union(companies.select("normalized_key")).distinct()
+    near = materialize(similarity_join(keys, everyone, threshold), "near-keys")
     pairs = near.where("left_key < right_key").toDF("key_a", "key_b", "score")
-    best = _best_of(_matching_companies(keys, near, companies, ["passed_lookup"]))
-    return route_by_cache_status(survivors_among(firsts, pairs).join(best, "name_key", "left"))
+    return Employers(survivors_among(firsts, pairs, within=within), near)
 
 
-def resolve_postings(
-    postings: DataFrame,
-    companies: DataFrame,
-    threshold: int = MATCH_THRESHOLD,
-    near: DataFrame | None = None,
-) -> DataFrame:
-    """``classify_postings``, stored, with the next free company ids given to new employers.
+def classify(employers: Employers, companies: DataFrame) -> DataFrame:
+    """The survivors with their best ``company_id``, its ``score`` and their cache ``status``."""
+    keys = employers.survivors.select("name_key")
+    best = _best_of(_matching_companies(keys, employers.near, companies, ["passed_lookup"]))
+    return route_by_cache_status(employers.survivors.join(best, "name_key", "left"))
+
+
+def resolve(employers: Employers, companies: DataFrame) -> DataFrame:
+    """``classify``, stored, with the next free company ids given to the new employers.
 
     Survivors never match each other, so a company added for one cannot be the match of another.
     One join against the registry as it stood is therefore as good as adding them one by one.
     """
-    classified, last_id = concurrently(
-        postings.sparkSession,
-        lambda: classify_postings(postings, companies, threshold, near),
-        lambda: highest_id(companies),
-    )
+    classified, last_id = classify(employers, companies), highest_id(companies)
     numbered = assign_ids(classified, ["seq"], last_id, "new_id", where="status = 'new'")
     return numbered.selectExpr(
         "* EXCEPT (company_id, new_id)", "coalesce(company_id, new_id) AS company_id"
     )
 
 
+def resolve_postings(
+    postings: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD
+) -> DataFrame:
+    """``find_employers`` and ``resolve`` in one."""
+    return resolve(find_employers(postings, companies, threshold), companies)
+
+
 def classification_summary(postings: DataFrame, classified: DataFrame) -> DataFrame:
     """One row that tells how many postings there were and how many lookups they will cost."""
     statuses = postings.selectExpr("string(NULL) AS status").union(classified.select("status"))

@@ -1,66 +1,32 @@
-"""Join keys on their match score without comparing all pairs.
+"""Joining keys on their match score without comparing all pairs.
 
-Two keys of given lengths match when at most ``budget`` insertions and deletions turn one into the
-other. Cut the *indexed* key into ``budget + 1`` pieces, and some piece ``i`` is untouched and has
-exactly ``i`` edits before it. The *probing* key therefore holds that piece at one of a few known
-places, and an equi-join on the piece finds every match. This adapts Pass-Join (Li, Deng, Wang and
-Feng, PVLDB 2011) to a distance without substitutions.
-
-A piece such as the end of "staffing" is shared by a fixed share of all names, so its bucket would
-grow quadratically. Such a crowded bucket is the same problem on what remains of its keys, and is
-cut again, this time where its keys differ. A bucket that cutting cannot thin out is salted. No
-candidate is ever dropped, and a probe meets a bounded number of keys in any bucket.
-
-Both sides are tables of entries with these columns:
-
-- ``key``, ``mask``: the whole key and its ``letter_mask``
-- ``size``, ``budget``: the indexed key's length and the edits that a match may need
-- ``growth`` (probes only): by how much the probing key is longer
-- ``bucket``: a hash of the length, the budget and the pieces taken so far
-- ``rest``: the key without those pieces
+``blocking`` proposes the candidates. Two cheap lower bounds on their distance discard nearly all
+of them inside the join, and the few that remain are scored exactly.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.rows import once
-from leadmill.functions.similarity import common_length, letter_mask, match_score
+from leadmill.functions.similarity import common_length, match_score
+from leadmill.operators.blocking import (
+    Blocking,
+    Buckets,
+    Keys,
+    first_buckets,
+    probe_bytes_at_most,
+    thin_out,
+)
 from leadmill.parallel import task_count
-from leadmill.scratch import materialize
-
-
-@dataclass(frozen=True)
-class Blocking:
-    """How candidates are found. Only ``edits_per_piece`` can change the result.
-
-    Attributes:
-        edits_per_piece: 1 finds every match. 2 cuts half as many pieces, twice as long, and relies
-            on edits coming together, as they do in a wrong letter, a swap or an added word.
-        rare_length: Keys of a length that at most this many share are compared uncut.
-        crowded_bucket: A bucket with more indexed keys than this is cut again or salted.
-        tolerated_pairs: Crowded buckets are left alone while their squared sizes sum to less,
-            because so few comparisons are over before another stage could start.
-        sample_step: Bucket sizes are estimated from one in this many keys.
-        recuts: How often a crowded bucket may be cut again before it is salted.
-    """
-
-    edits_per_piece: int = 1
-    rare_length: int = 8
-    crowded_bucket: int = 1024
-    tolerated_pairs: int = 300_000_000
-    sample_step: int = 32
-    recuts: int = 3
-
+from leadmill.scratch import materialize_only
 
 EXACT = Blocking()
 APPROXIMATE = Blocking(edits_per_piece=2)
 
-_BROADCAST_BUCKETS = 1_000_000
+_PAIR = ("left_key", "right_key")
 
 
 def similar_pairs(
@@ -70,10 +36,8 @@ def similar_pairs(
 
     ``keys`` is one column of distinct values. It is read more than once, so it should be cheap.
     """
-    return _matches(keys, keys, threshold, blocking, one_way=True).select(
-        F.least("left_key", "right_key").alias("key_a"),
-        F.greatest("left_key", "right_key").alias("key_b"),
-        "score",
+    return _matches(keys, keys, threshold, blocking, one_way=True).selectExpr(
+        "least(left_key, right_key) AS key_a", "greatest(left_key, right_key) AS key_b", "score"
     )
 
 
@@ -94,210 +58,68 @@ def _matches(
     """Let ``left`` probe ``right``. If ``one_way``, a pair is only sought from its shorter key."""
     if not 0 < threshold <= 100:
         raise ValueError(f"threshold must be 1 to 100, got {threshold}")
-    left, right = (keys.toDF("key").where("key <> ''") for keys in (left, right))
-    left_lengths, right_lengths = _length_counts(left, right)
-    keys = sum(left_lengths.values()) + sum(right_lengths.values())
-    tasks = task_count(left.sparkSession, keys, least_per_task=2_000, most_per_task=200_000)
-
-    shortest = f"int(ceil(own * {threshold} / {200 - threshold}))"
-    longest = f"int(floor(own * {200 - threshold} / {threshold}))"
-    probing_lengths = _present(left_lengths, shortest, "own" if one_way else longest)
-    indexed_lengths = _present(right_lengths, "own" if one_way else shortest, longest)
-    budgets = f"transform({probing_lengths}, other -> {_budget('own + other', threshold)})"
-    index = _masked(right, tasks).selectExpr(
-        "key", "mask", "own AS size", f"explode(array_distinct({budgets})) AS budget"
+    spark = left.sparkSession
+    sides = _measure(left, right)
+    total = sum(sum(side.lengths.values()) for side in sides)
+    if total < blocking.exact_below:
+        blocking = replace(blocking, edits_per_piece=1)
+    tasks = task_count(spark, total, least_per_task=2_000, most_per_task=200_000)
+    probing, indexed = (
+        Keys(side.rows.repartition(tasks, F.xxhash64("key")), side.lengths) for side in sides
     )
-    probes = (
-        _masked(left, tasks)
-        .selectExpr("*", f"explode({indexed_lengths}) AS size")
-        .selectExpr(
-            "* EXCEPT (own)", f"{_budget('own + size', threshold)} AS budget", "own - size AS growth"
-        )
-    )
-
-    rare = [length for length, count in right_lengths.items() if count <= blocking.rare_length]
-    index = _take_piece(_cut_evenly(index, rare, blocking))
-    probes = _take_piece(_shift(_cut_evenly(probes, rare, blocking), blocking))
-    if sum(count * count for count in right_lengths.values()) > blocking.tolerated_pairs:
-        index, probes = _thin_out(index, probes, blocking, tasks)
-    return _verify(_candidates(index, probes, one_way), threshold, tasks)
-
-
-def _length_counts(left: DataFrame, right: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
-    """The number of keys of each length on either side; n lengths take n * n / 2 characters."""
-    lengths = left.selectExpr("0 AS side", "length(key) AS own").union(
-        right.selectExpr("1", "length(key)")
+    buckets = first_buckets(indexed, probing, threshold, blocking, one_way)
+
+    def scored(chosen: Buckets, strategy: str) -> DataFrame:
+        return _verify(_candidates(chosen, one_way, strategy), threshold, tasks)
+
+    # Spark's size estimates ignore the fan-out into pieces, so the strategy is not left to it.
+    if probe_bytes_at_most(probing.lengths, threshold, blocking) <= blocking.broadcast_bytes:
+        return scored(buckets, "broadcast")
+    if sum(keys * keys for keys in indexed.lengths.values()) <= blocking.tolerated_pairs:
+        return scored(buckets, "merge")
+    return materialize_only(
+        spark, lambda: scored(thin_out(buckets, blocking, tasks), "merge"), "matches"
     )
-    counts: tuple[dict[int, int], dict[int, int]] = ({}, {})
-    for side, length, keys in lengths.groupBy("side", "own").count().collect():
-        counts[side][length] = keys
-    return counts
-
-
-def _int_array(values: Iterable[int]) -> str:
-    return f"CAST(array({', '.join(map(str, sorted(values)))}) AS array<int>)"
-
-
-def _present(lengths: Iterable[int], low: str, high: str) -> str:
-    """The ``lengths`` from ``low`` to ``high``, so that an outsize key seeks next to nothing."""
-    return f"array_intersect({_int_array(lengths)}, sequence({low}, {high}))"
-
-
-def _budget(summed_lengths: str, threshold: int) -> str:
-    """The characters of two keys that lie outside the shortest subsequence that makes a match."""
-    return f"int({summed_lengths} - 2 * ceil(({summed_lengths}) * {threshold} / 200))"
 
 
-def _piece_count(blocking: Blocking) -> str:
-    return f"int(ceil(budget / {blocking.edits_per_piece}) + 1)"
+def _measure(left: DataFrame, right: DataFrame) -> list[Keys]:
+    """The non-empty keys of either side. Few rows are collected: n lengths take n * n / 2 letters."""
+    sides = [Keys(keys.toDF("key").where("key <> ''"), {}) for keys in (left, right)]
+    lengths = sides[0].rows.selectExpr("0 AS side", "length(key) AS length")
+    lengths = lengths.union(sides[1].rows.selectExpr("1", "length(key)"))
+    for side, length, keys in lengths.groupBy("side", "length").count().collect():
+        sides[side].lengths[length] = keys
+    return sides
 
 
-def _masked(keys: DataFrame, tasks: int) -> DataFrame:
-    return keys.repartition(tasks, F.xxhash64("key")).select(
-        "key", letter_mask("key").alias("mask"), F.length("key").alias("own")
-    )
-
-
-def _cut_evenly(entries: DataFrame, rare_lengths: list[int], blocking: Blocking) -> DataFrame:
-    """One row per ``piece``, with its ``start`` and ``width``. Rare lengths get one empty piece."""
-    uncut = f"array_contains({_int_array(rare_lengths)}, size)"
-    return (
-        entries.selectExpr(
-            "*",
-            "xxhash64(size, budget) AS bucket",
-            "key AS rest",
-            f"if({uncut}, 1, {_piece_count(blocking)}) AS pieces",
-            f"if({uncut}, 0L, size) AS span",
-        )
-        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-        .selectExpr(
-            "* EXCEPT (pieces, span)",
-            "int(piece * span div pieces) AS start",
-            "int((piece + 1) * span div pieces - piece * span div pieces) AS width",
-        )
-    )
+def _candidates(buckets: Buckets, one_way: bool, strategy: str) -> DataFrame:
+    """The pairs that share a bucket and pass both bounds, the cheaper one first.
 
-
-def _shift(probes: DataFrame, blocking: Blocking) -> DataFrame:
-    """One row per ``start`` to which the edits before and after a piece can have moved it."""
-    before = f"least(piece * {blocking.edits_per_piece}, budget)"
-    first = f"start + greatest(-{before}, growth - (budget - {before}))"
-    last = f"start + least({before}, growth + (budget - {before}))"
-    # With the number of earlier edits known, one more insertion also means one deletion less.
-    step = 2 if blocking.edits_per_piece == 1 else 1
-    return probes.selectExpr(
-        "* EXCEPT (start)", f"explode(sequence({first}, {last}, {step})) AS start"
-    )
-
-
-def _take_piece(entries: DataFrame) -> DataFrame:
-    """Move the piece out of ``rest`` and into ``bucket``."""
-    return entries.selectExpr(
-        "* EXCEPT (bucket, rest, piece, start, width)",
-        "xxhash64(bucket, piece, substr(rest, start + 1, width)) AS bucket",
-        "substr(rest, 1, start) || substr(rest, start + width + 1) AS rest",
-    )
-
-
-def _thin_out(
-    index: DataFrame, probes: DataFrame, blocking: Blocking, tasks: int
-) -> tuple[DataFrame, DataFrame]:
-    """Replace each crowded bucket, on both sides, by smaller ones that find the same matches.
-
-    The sample only decides which buckets get this treatment, and has no effect on the result.
+    A key's ``spare`` is the number of its characters that may be missing from the other.
     """
-    sizes = (
-        index.where(f"pmod(xxhash64(key, 'sample'), {blocking.sample_step}) = 0")
-        .groupBy("bucket")
-        .agg(F.expr(f"count(*) * {blocking.sample_step} AS members"))
-    )
-    crowded = materialize(sizes.where(f"members > {blocking.crowded_bucket}"), "crowded")
-    buckets, pairs = crowded.selectExpr("count(*)", "sum(pow(members, 2))").first()
-    if not buckets or pairs <= blocking.tolerated_pairs:
-        return index, probes
-
-    crowded = crowded.hint("broadcast" if buckets <= _BROADCAST_BUCKETS else "merge")
-    parts = [[side.join(crowded, "bucket", "left_anti") for side in (index, probes)]]
-    index, probes = (
-        materialize(side.join(crowded, "bucket"), "crowd").repartition(tasks, "key")
-        for side in (index, probes)
-    )
-    if blocking.recuts:
-        cuts = materialize(_cut_where_keys_differ(index, blocking), "cuts")
-        finer_index = _take_piece(index.drop("members").join(cuts, "bucket"))
-        finer_probes = _take_piece(_shift(probes.drop("members").join(cuts, "bucket"), blocking))
-        remaining = replace(blocking, recuts=blocking.recuts - 1)
-        parts.append(_thin_out(finer_index, finer_probes, remaining, tasks))
-        index, probes = (side.join(cuts, "bucket", "left_anti") for side in (index, probes))
-    parts.append(_salt(index, probes, blocking))
-    index, probes = (reduce(DataFrame.unionByName, side) for side in zip(*parts))
-    return index, probes
-
-
-def _cut_where_keys_differ(index: DataFrame, blocking: Blocking) -> DataFrame:
-    """Pieces of equal information for each bucket in which they should halve the comparisons.
-
-    A position's information is minus the log of the chance that two of the keys agree on it.
-    """
-    positions = (
-        index.selectExpr("bucket", "budget", "posexplode(split(rest, '')) AS (place, letter)")
-        .groupBy("bucket", "budget", "place", "letter")
-        .agg(F.expr("double(count(*)) AS keys"))
-        .groupBy("bucket", "budget", "place")
-        .agg(F.expr("greatest(2 * ln(sum(keys)) - ln(sum(keys * keys)), 1e-6) AS information"))
-    )
-    bucket = Window.partitionBy("bucket")
-    return (
-        positions.withColumns(
-            {
-                "total": F.sum("information").over(bucket),
-                "running": F.sum("information").over(bucket.orderBy("place")),
-                "pieces": F.expr(_piece_count(blocking)),
-                "probes_per_key": F.expr("pow(budget / 2 + 1, 2)"),
-            }
-        )
-        .where("total / pieces > ln(2 * probes_per_key)")
-        .withColumn("piece", F.expr("int((running - information / 2) / total * pieces)"))
-        .groupBy("bucket", "pieces", "piece")
-        .agg(F.min("place").alias("start"), F.expr("int(count(*)) AS width"))
-        .withColumn("filled", F.count("*").over(bucket))
-        .where("filled = pieces")
-        .select("bucket", "piece", "start", "width")
-    )
-
-
-def _salt(index: DataFrame, probes: DataFrame, blocking: Blocking) -> tuple[DataFrame, DataFrame]:
-    """Deal a bucket's indexed keys into shares of bounded size, and send each probe to all."""
-    shares = f"ceil(members / {blocking.crowded_bucket})"
-    salted = ("* EXCEPT (bucket, members, share)", "xxhash64(bucket, share) AS bucket")
-    return (
-        index.selectExpr("*", f"pmod(xxhash64(key), {shares}) AS share").selectExpr(*salted),
-        probes.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share").selectExpr(*salted),
-    )
-
-
-def _candidates(index: DataFrame, probes: DataFrame, one_way: bool) -> DataFrame:
-    """The pairs that share a bucket and pass two lower bounds on their distance, cheapest first."""
-    probes = probes.selectExpr(
+    probes = buckets.probes.selectExpr(
         "bucket",
         "key AS left_key",
         "mask AS left_mask",
         "shiftright(budget + growth, 1) AS left_spare",
         "shiftright(budget - growth, 1) AS right_spare",
     )
-    index = index.selectExpr("bucket", "key AS right_key", "mask AS right_mask")
-    wanted = "left_spare < right_spare OR left_key < right_key" if one_way else "left_key <> right_key"
-    # Size estimates ignore the fan-out into pieces, so Spark must not choose to broadcast.
-    return probes.join(index.hint("merge"), "bucket").where(
-        f"""bit_count(left_mask & ~right_mask) <= left_spare
-        AND bit_count(right_mask & ~left_mask) <= right_spare
-        AND ({wanted})
-        AND levenshtein(left_key, right_key, left_spare + right_spare) >= 0"""
+    index = buckets.index.selectExpr("bucket", "key AS right_key", "mask AS right_mask")
+    once_only = "left_spare < right_spare OR left_key < right_key"
+    return (
+        probes.hint(strategy)
+        .join(index, "bucket")
+        .where(
+            f"""bit_count(left_mask & ~right_mask) <= left_spare
+            AND bit_count(right_mask & ~left_mask) <= right_spare
+            AND ({once_only if one_way else "left_key <> right_key"})
+            AND levenshtein(left_key, right_key, left_spare + right_spare) >= 0"""
+        )
+        .select(*_PAIR)
     )
 
 
 def _verify(candidates: DataFrame, threshold: int, tasks: int) -> DataFrame:
-    pair = ("left_key", "right_key")
-    score = once(match_score(common_length(*pair), *pair))
-    distinct = candidates.select(*pair).repartition(tasks, *pair).distinct()
-    return distinct.select(*pair, score.alias("score")).where(f"score >= {threshold}")
+    score = once(match_score(common_length(*_PAIR), *_PAIR))
+    distinct = candidates.repartition(tasks, *_PAIR).distinct()
+    return distinct.select(*_PAIR, score.alias("score")).where(f"score >= {threshold}")

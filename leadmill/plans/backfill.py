@@ -1,6 +1,7 @@
 """Catching up: one whole run for every scrape day that has not had one."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from leadmill.config import Settings
 from leadmill.functions.times import utc_day
-from leadmill.operators.matching import near_keys
-from leadmill.operators.postings import filter_searches, posted_keys
+from leadmill.operators.history import HISTORY_COLUMNS
+from leadmill.operators.matching import Employers, find_employers
+from leadmill.operators.postings import filter_searches
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
 from leadmill.plans.lead_run import Prepared, run_leads
 from leadmill.plans.replies import Replies
 from leadmill.schemas import COMPANIES, EXPORT_MANIFEST, RUN_COUNTERS, RUNS, Table
-from leadmill.scratch import scratch_path, scratch_scope
+from leadmill.scratch import materialize, scratch_scope
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Snapshot, Store, Transaction
 
@@ -50,15 +52,25 @@ def backfill(
     wanted = filter_searches(postings).withColumn("scrape_day", utc_day("scraped_at"))
     wanted = wanted.where(F.col("scrape_day").isin(list(run_times)))
     with scratch_scope(store.spark):
-        (by_day, near), replies = concurrently(
+        (scrapes, employers), replies = concurrently(
             store.spark,
-            lambda: _split_and_match(done, wanted, settings),
+            lambda: _prepare_days(done, wanted, settings),
             lambda: Replies.digest(inputs, settings),
         )
+        # A company that another job added meanwhile would be missing from the prepared matches.
         with store.exclusive(done.version):
             for day, run_time in run_times.items():
-                scrape, mark_done = by_day.where(F.col("scrape_day") == day), partial(_record_day, day)
-                run_leads(store, inputs, scrape, run_time, settings, Prepared(replies, near), [mark_done])
+                of_day = F.col("scrape_day") == day
+                todays = replace(employers, survivors=employers.survivors.where(of_day))
+                run_leads(
+                    store,
+                    inputs,
+                    scrapes.where(of_day),
+                    run_time,
+                    settings,
+                    Prepared(replies, todays),
+                    before_publish=[partial(_record_day, day)],
+                )
     return list(run_times)
 
 
@@ -75,17 +87,20 @@ def _last_search_times(postings: DataFrame) -> list[tuple[date, datetime]]:
     return sorted((day, _EPOCH + timedelta(microseconds=micros)) for day, micros in days.collect())
 
 
-def _split_and_match(
+def _prepare_days(
     state: Snapshot, postings: DataFrame, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """A copy partitioned by ``scrape_day``, and the ``near_keys`` of all days together.
+) -> tuple[DataFrame, Employers]:
+    """The postings and each day's employers, both stored by ``scrape_day``.
 
-    Any number of days thus costs one scan of the input and one similarity join.
+    A day's dedupe doesn't depend on the state. Any number of days can therefore share one scan of
+    the input, one similarity join and one walk over the matches.
     """
-    path = scratch_path(state.spark, "scrapes")
-    postings.write.partitionBy("scrape_day").parquet(path)
-    by_day = state.spark.read.schema(postings.schema).parquet(path)
-    return by_day, near_keys(posted_keys(by_day), state.read(COMPANIES), settings.match_threshold)
+    day = ["scrape_day"]
+    adverts = postings.select(*day, "seq", "company", *HISTORY_COLUMNS)
+    scrapes = materialize(adverts, "scrapes", partition_by=day)
+    employers = find_employers(scrapes, state.read(COMPANIES), settings.match_threshold, within=day)
+    survivors = materialize(employers.survivors, "survivors", partition_by=day)
+    return scrapes, replace(employers, survivors=survivors)
 
 
 def _record_day(day: date, state: Transaction, run_id: int) -> None:

@@ -43,8 +43,8 @@ def discover_contacts(
         companies = state.read(COMPANIES)
         requests = steps.queued_requests(companies, inputs, settings)
         people = current_people(inputs, settings)
-        outcomes = steps.plan_discovery(state.read(CONTACTS), requests, people)
-        steps.write_discovery(state, companies, outcomes, run_time)
+        outcomes = steps.save_discoveries(state, requests, people, run_time)
+        steps.close_searches(state, companies, outcomes, run_time)
 
 
 def insert_all_verified(store: Store, inputs: Inputs, run_time: datetime) -> DataFrame:
@@ -93,4 +93,4 @@ def export_leads(
 ) -> DataFrame:
     """Export the unsent leads as run ``run_id``, in place of any earlier export of that run."""
     with store.transaction() as state:
-        return steps.write_export(state, inputs, run_id, settings)
+        return steps.write_export(state, state.read(COMPANIES), inputs, run_id, settings)

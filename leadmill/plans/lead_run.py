@@ -49,7 +49,7 @@ class Prepared:
     """Work that a series of runs can share. A run does for itself whatever is left out."""
 
     replies: Replies | None = None
-    near_keys: DataFrame | None = None
+    employers: matching.Employers | None = None
 
 
 def run_leads(
@@ -106,37 +106,42 @@ class _Run:
         return audit.run_part(self.run_id)
 
     def process(self, postings: DataFrame, prepared: Prepared) -> None:
-        state, settings = self.state, self.settings
+        state, run_time = self.state, self.run_time
         before = self._checked_tables()
-        adverts = postings.select("seq", "company", *HISTORY_COLUMNS)
-        if not names_an_employer(adverts):
+        if not names_an_employer(postings):
             self._close({"jobs_scraped": 0})
             return
 
         resolved, replies, synced_entries = concurrently(
             state.spark,
-            lambda: matching.resolve_postings(
-                adverts, before[COMPANIES], settings.match_threshold, prepared.near_keys
-            ),
-            lambda: prepared.replies or Replies.digest(self.inputs, settings),
+            lambda: self._resolve(postings, before[COMPANIES], prepared.employers),
+            lambda: prepared.replies or Replies.digest(self.inputs, self.settings),
             self._apply_new_acks,
         )
         lookups = steps.queued_lookups(resolved, replies.verdicts)
-        enriched = steps.enriched_registry(before[COMPANIES], resolved, lookups, self.run_time)
-        outcomes, *_ = concurrently(
+        enriched = steps.enriched_registry(before[COMPANIES], resolved, lookups, run_time)
+        (companies, outcomes), *_ = concurrently(
             state.spark,
             lambda: self._discover(enriched, replies),
-            lambda: steps.append_history(state, self.part, resolved, self.run_time),
+            lambda: steps.append_history(state, self.part, resolved, run_time),
             lambda: steps.write_enrichment_requests(state, lookups),
         )
         totals = audit.run_totals(postings, resolved, outcomes, synced_entries)
         concurrently(
             state.spark,
-            lambda: steps.write_export(state, self.inputs, self.run_id, settings),
-            lambda: self._validate(before),
+            lambda: steps.write_export(state, companies, self.inputs, self.run_id, self.settings),
+            lambda: self._stamp_and_validate(companies, outcomes, before),
             lambda: self._close(totals.first().asDict()),
         )
 
+    def _resolve(
+        self, postings: DataFrame, companies: DataFrame, employers: matching.Employers | None
+    ) -> DataFrame:
+        if employers is None:
+            adverts = postings.select("seq", "company", *HISTORY_COLUMNS)
+            employers = matching.find_employers(adverts, companies, self.settings.match_threshold)
+        return matching.resolve(employers, companies)
+
     def _apply_new_acks(self) -> DataFrame:
         """Stamp acknowledged contacts and return the entries. No later run reads these replies."""
         state = self.state
@@ -151,11 +156,11 @@ class _Run:
         state.replace(CONTACTS, contacts.mark_synced(stored, receipts))
         return entries
 
-    def _discover(self, companies: DataFrame, replies: Replies) -> DataFrame:
+    def _discover(self, enriched: DataFrame, replies: Replies) -> tuple[DataFrame, DataFrame]:
+        """Save the new contacts. Return the enriched registry, stored, and the search outcomes."""
+        companies = materialize(enriched, "enriched")
         requests = steps.queued_requests(companies, self.inputs, self.settings)
-        outcomes = steps.plan_discovery(self.state.read(CONTACTS), requests, replies.people)
-        steps.write_discovery(self.state, companies, outcomes, self.run_time)
-        return outcomes
+        return companies, steps.save_discoveries(self.state, requests, replies.people, self.run_time)
 
     def _close(self, counters: dict[str, int]) -> None:
         audit.close_run(self.state, self.run_id, self.run_time, counters)
@@ -168,7 +173,10 @@ class _Run:
             JOBS: self.state.read(JOBS, self.part),
         }
 
-    def _validate(self, before: dict[Table, DataFrame]) -> None:
+    def _stamp_and_validate(
+        self, companies: DataFrame, outcomes: DataFrame, before: dict[Table, DataFrame]
+    ) -> None:
+        steps.close_searches(self.state, companies, outcomes, self.run_time)
         examples = added_violations(before, self._checked_tables()).orderBy("kind").take(10)
         if examples:
             raise IntegrityError(f"run {self.run_id} would add violations such as {examples}")

@@ -49,14 +49,6 @@ def queued_requests(
     return discovery.finder_requests(queue, inputs.blocklist, settings.categories)
 
 
-def plan_discovery(stored_contacts: DataFrame, requests: DataFrame, people: DataFrame) -> DataFrame:
-    """How each search ends, stored, with a ``contact_id`` where it yields a new contact."""
-    outcomes = discovery.discovery_outcomes(requests, people)
-    return contacts.plan_inserts(
-        stored_contacts, outcomes, discovery.QUEUE_ORDER, wanted="outcome = 'verified'"
-    )
-
-
 def append_history(state: Transaction, part: str, resolved: DataFrame, run_time: datetime) -> None:
     """Add a run's postings as a part of their own, so that earlier rows are not even rewritten.
 
@@ -72,10 +64,24 @@ def write_enrichment_requests(state: Transaction, lookups: DataFrame) -> None:
     state.replace(ENRICHMENT_REQUESTS, lookups.selectExpr("*", "lookup_status = 'judged' AS answered"))
 
 
-def write_discovery(
+def save_discoveries(
+    state: Transaction, requests: DataFrame, people: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Add the verified decision makers who are new to the contacts; return how each search ended."""
+    outcomes = contacts.plan_inserts(
+        state.read(CONTACTS),
+        discovery.discovery_outcomes(requests, people),
+        discovery.QUEUE_ORDER,
+        wanted="outcome = 'verified'",
+    )
+    state.append(CONTACTS, contacts.new_contact_rows(outcomes, run_time))
+    return outcomes
+
+
+def close_searches(
     state: Transaction, companies: DataFrame, outcomes: DataFrame, run_time: datetime
 ) -> None:
-    """Store ``companies`` with their stamps, the new contacts, and the outcomes that explain both.
+    """Store ``companies`` with the finished searches stamped, and log every search's outcome.
 
     Also publishes the finder and verifier requests. Only those not ``answered`` need to be sent.
     """
@@ -89,16 +95,17 @@ def write_discovery(
     concurrently(
         state.spark,
         lambda: state.replace(COMPANIES, registry.mark_discovered(companies, searched, run_time)),
-        lambda: state.append(CONTACTS, contacts.new_contact_rows(outcomes, run_time)),
         lambda: state.append(CONTACT_SEARCHES, outcomes.withColumn("tried_at", instant(run_time))),
         lambda: state.replace(FINDER_REQUESTS, finder),
         lambda: state.replace(VERIFIER_REQUESTS, verifier.distinct()),
     )
 
 
-def write_export(state: Transaction, inputs: Inputs, run_id: int, settings: Settings) -> DataFrame:
+def write_export(
+    state: Transaction, companies: DataFrame, inputs: Inputs, run_id: int, settings: Settings
+) -> DataFrame:
     """Publish one JSON line per batch of unsent leads and their manifest; return the leads."""
-    leads = export.unsynced_leads(state.read(CONTACTS), state.read(COMPANIES))
+    leads = export.unsynced_leads(state.read(CONTACTS), companies)
     if settings.skip_known_emails:
         leads = export.suppress_known(leads, inputs.read(KNOWN_EMAILS))
     batched = export.batch_leads(leads, settings.batch_size)

@@ -87,8 +87,9 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cache_status_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's first posting, with whether the registry has a verdict or needs a lookup."""
     inputs = Inputs(spark, data_dir)
-    employers = inputs.read(POSTINGS).select("seq", "company")
-    return matching.classify_postings(employers, inputs.read(COMPANIES)).selectExpr(
+    companies = inputs.read(COMPANIES)
+    employers = matching.find_employers(inputs.read(POSTINGS).select("seq", "company"), companies)
+    return matching.classify(employers, companies).selectExpr(
         "seq", "name_key", "company_id", "status", f"{matching.NEEDS_LOOKUP} AS needs_lookup"
     )
 

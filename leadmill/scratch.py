@@ -5,7 +5,7 @@ the optimizer the true size of what it is about to join.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -37,14 +37,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result.
-
-    Pass ``spark`` to move a micro-batch from its stream's private session to the ordinary one.
-    """
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result, in the session ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and free whatever it materialized on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

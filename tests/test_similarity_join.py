@@ -1,3 +1,5 @@
+from collections import Counter
+from dataclasses import replace
 from functools import cache
 from random import Random
 from string import ascii_lowercase
@@ -5,17 +7,25 @@ from string import ascii_lowercase
 import pytest
 
 from leadmill.operators import similarity_join as joins
-from leadmill.operators.similarity_join import APPROXIMATE, Blocking, similar_pairs, similarity_join
+from leadmill.operators.blocking import Blocking, probe_bytes_at_most
+from leadmill.operators.similarity_join import APPROXIMATE, similar_pairs, similarity_join
 from leadmill.queries.matching import approx_name_similarity_join
 from tests import brute_force
 from tests.expected import Expected
-from tests.support import columns
+from tests.support import columns, plan_of
 
 ALWAYS_CUT = Blocking(rare_length=0)
+SHUFFLED = replace(ALWAYS_CUT, broadcast_bytes=0)
+CROWDED = replace(SHUFFLED, crowded_bucket=8, tolerated_pairs=0, sample_step=1)
+ALWAYS_APPROXIMATE = replace(APPROXIMATE, exact_below=0)
 
 
-def crowded(**overrides):
-    return Blocking(rare_length=0, crowded_bucket=8, tolerated_pairs=0, sample_step=1, **overrides)
+@pytest.fixture
+def joined_buckets(monkeypatch):
+    """The buckets of every join that the test makes."""
+    seen, candidates = [], joins._candidates
+    monkeypatch.setattr(joins, "_candidates", lambda *args: seen.append(args[0]) or candidates(*args))
+    return seen
 
 
 @cache
@@ -49,7 +59,7 @@ def scores(pairs):
 
 @pytest.mark.parametrize(
     "threshold, blocking",
-    [(90, Blocking()), (90, ALWAYS_CUT), (85, ALWAYS_CUT), (70, ALWAYS_CUT), (100, ALWAYS_CUT)],
+    [(90, Blocking()), (90, SHUFFLED), (85, ALWAYS_CUT), (70, ALWAYS_CUT), (100, ALWAYS_CUT)],
 )
 def test_self_join_equals_comparing_all_pairs(spark, threshold, blocking):
     found = similar_pairs(columns(spark, key=[*families(), None]), threshold, blocking)
@@ -64,18 +74,28 @@ def test_two_sided_join_equals_comparing_all_pairs(spark):
 
 
 @pytest.mark.parametrize("recuts, share_of_comparisons", [(0, 1), (2, 1 / 4)])
-def test_crowded_buckets_are_split_and_lose_nothing(spark, monkeypatch, recuts, share_of_comparisons):
-    sides, candidates = [], joins._candidates
-    monkeypatch.setattr(joins, "_candidates", lambda *args: sides.append(args) or candidates(*args))
+def test_crowded_buckets_are_split_and_lose_nothing(
+    spark, joined_buckets, recuts, share_of_comparisons
+):
     keys = columns(spark, key=agencies())
     similar_pairs(keys, blocking=ALWAYS_CUT)
-    found = similar_pairs(keys, blocking=crowded(recuts=recuts))
+    found = similar_pairs(keys, blocking=replace(CROWDED, recuts=recuts))
     assert scores(found) == brute_force.matching_pairs(agencies())
 
-    unsplit, split = (index.join(probes, "bucket").count() for index, probes, _ in sides)
-    assert split <= unsplit * share_of_comparisons
-    largest_bucket = sides[1][0].groupBy("bucket").count().agg({"count": "max"}).first()[0]
-    assert largest_bucket <= 24
+    unsplit = joined_buckets[0]
+    split = joins.thin_out(unsplit, replace(CROWDED, recuts=recuts), tasks=2)
+    before, after = (index.join(probes, "bucket").count() for index, probes in (unsplit, split))
+    assert after <= before * share_of_comparisons
+    assert split.index.groupBy("bucket").count().agg({"count": "max"}).first()[0] <= 24
+
+
+@pytest.mark.parametrize("edits_per_piece", [1, 2])
+def test_the_bound_that_allows_a_broadcast_holds(spark, joined_buckets, edits_per_piece):
+    keys = ["𠮷" * length for length in range(1, 60)]
+    blocking = replace(ALWAYS_CUT, edits_per_piece=edits_per_piece, exact_below=0)
+    similarity_join(columns(spark, key=keys), columns(spark, key=keys), 85, blocking)
+    for key, rows in Counter(row.key for row in joined_buckets[0].probes.collect()).items():
+        assert rows * (64 + len(key.encode())) <= probe_bytes_at_most({len(key): 1}, 85, blocking)
 
 
 def test_outsize_keys_are_compared_whole(spark):
@@ -85,9 +105,8 @@ def test_outsize_keys_are_compared_whole(spark):
     assert scores(similar_pairs(keys)) == {(twin, text): 200 * 2997 / 6000}
 
 
-def test_the_plan_has_only_equi_joins_and_no_python(spark, capsys):
-    similar_pairs(spark.range(10_000).selectExpr("md5(string(id))")).explain()
-    plan = capsys.readouterr().out
+def test_the_plan_has_only_equi_joins_and_no_python(spark):
+    plan = plan_of(similar_pairs(spark.range(10_000).selectExpr("md5(string(id))")))
     assert "SortMergeJoin" in plan
     assert not any(word in plan for word in ("Cartesian", "Broadcast", "Python", "SinglePartition"))
 
@@ -98,13 +117,14 @@ def test_an_impossible_threshold_is_refused(spark):
 
 
 def test_the_approximate_join_copes_with_scattered_edits(spark):
-    found = scores(similar_pairs(columns(spark, key=agencies()), blocking=APPROXIMATE))
+    found = scores(similar_pairs(columns(spark, key=agencies()), blocking=ALWAYS_APPROXIMATE))
     exact = brute_force.matching_pairs(agencies())
     assert found.items() <= exact.items()
     assert len(found) >= 0.9 * len(exact)
 
 
-def test_the_approximate_join_finds_most_real_pairs(spark, data_root):
+def test_the_approximate_join_finds_most_real_pairs(spark, data_root, monkeypatch):
+    monkeypatch.setattr("leadmill.queries.matching.APPROXIMATE", ALWAYS_APPROXIMATE)
     folder = str(data_root / "sf0.01")
     rows = Expected(folder).query("key_scores").to_pydict().values()
     exact = {(a, b): score for a, b, score in zip(*rows) if a < b and score >= 90}
