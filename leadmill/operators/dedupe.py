@@ -5,14 +5,16 @@ Dropped rows block nothing: of A, B and C, where only neighbours match, both A a
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
+from leadmill.operators.floods import FLOOD_MATCHES, flood_witnesses
 from leadmill.operators.graphs import displaced_nodes
-from leadmill.operators.relational import first_per
-from leadmill.operators.similarity_join import similar_pairs
+from leadmill.operators.relational import attach, first_per, union_all
+from leadmill.operators.similarity_join import similar_pairs, similarity_join
 from leadmill.scratch import materialize
 
 
@@ -25,9 +27,9 @@ def fuzzy_dedupe(
     """The surviving rows of ``named``, whose keys must not be empty.
 
     ``order`` is a bigint column that is unique in the whole table. Groups that differ in the
-    columns ``within`` are deduplicated on their own, but share one similarity join.
+    columns ``within``, which must not be null, are deduplicated separately but in the same joins.
     """
-    firsts = first_sightings(named, order, within)
+    firsts = drain_floods(first_sightings(named, order, within), threshold, order, within)
     pairs = similar_pairs(distinct_keys(firsts, within), threshold)
     return survivors_among(firsts, pairs, order, within)
 
@@ -56,6 +58,52 @@ def survivors_among(
     return firsts.join(displaced_nodes(edges).toDF(order), order, "left_anti")
 
 
+def drain_floods(
+    firsts: DataFrame, threshold: int, order: str = "seq", within: Sequence[str] = ()
+) -> DataFrame:
+    """``first_sightings`` less enough losers to leave a linear number of matching pairs.
+
+    Where there is a flood, only its beginning is deduplicated pair by pair. The few survivors of
+    that then remove the rest of it in one join. Without a flood, this returns ``firsts`` itself.
+    """
+    settled = []
+    for reach in count(2, 2):
+        placed = _with_place(firsts, order, within)
+        earliest = placed.groupBy("name_key").agg(F.min("place").alias("place")) if within else placed
+        witnesses = flood_witnesses(earliest, threshold, max(reach, FLOOD_MATCHES))
+        if not witnesses:
+            break
+        early = F.col("place") <= witnesses[reach - 1].place
+        head, tail = placed.where(early).drop("place"), placed.where(~early).drop("place")
+        pairs = similar_pairs(distinct_keys(head, within), threshold)
+        kept = materialize(survivors_among(head, pairs, order, within), "survivors")
+        beaten = (
+            _with_equals(distinct_keys(kept, within), distinct_keys(tail, within), threshold)
+            .join(kept.selectExpr(*within, "name_key AS survivor_key"), "survivor_key")
+            .select(*within, "name_key")
+        )
+        firsts = materialize(tail.join(beaten, [*within, "name_key"], "left_anti"), "undecided")
+        settled.append(kept)
+    return union_all([*settled, firsts])
+
+
+def _with_place(firsts: DataFrame, order: str, within: Sequence[str]) -> DataFrame:
+    """Add a ``place`` that counts from the start of each group, so that all advance together."""
+    if not within:
+        return firsts.selectExpr("*", f"`{order}` AS place")
+    starts = firsts.groupBy(*within).agg(F.min(order).alias("start"))
+    return attach(firsts, starts, within).selectExpr("* EXCEPT (start)", f"`{order}` - start AS place")
+
+
+def _with_equals(survivor_keys: DataFrame, keys: DataFrame, threshold: int) -> DataFrame:
+    """Each ``survivor_key`` with itself and the ``name_key`` values it matches, and the score."""
+    return _equal_pairs(survivor_keys).union(similarity_join(survivor_keys, keys, threshold))
+
+
+def _equal_pairs(keys: DataFrame) -> DataFrame:
+    return keys.selectExpr("name_key AS survivor_key", "name_key", "100D AS score")
+
+
 def assign_to_survivors(
     named: DataFrame, threshold: int = MATCH_THRESHOLD, order: str = "seq"
 ) -> DataFrame:
@@ -65,15 +113,15 @@ def assign_to_survivors(
     choice is made per key, as a timeline, so the rows themselves are only joined and never ranked.
     """
     firsts = first_sightings(named.select("name_key", order), order)
-    pairs = materialize(similar_pairs(firsts.select("name_key"), threshold), "pairs")
-    survivors = survivors_among(firsts, pairs, order).selectExpr(
-        "name_key AS survivor_key", f"`{order}` AS survivor"
-    )
-    options = (
-        firsts.selectExpr("name_key", "name_key AS survivor_key", "100D AS score")
-        .union(pairs.select("key_a", "key_b", "score"))
-        .union(pairs.select("key_b", "key_a", "score"))
-        .join(survivors, "survivor_key")
+    keys, contenders = firsts.select("name_key"), drain_floods(firsts, threshold, order)
+    pairs = materialize(similar_pairs(contenders.select("name_key"), threshold), "pairs")
+    survivors = survivors_among(contenders, pairs, order)
+    if contenders is firsts:
+        matches = _equal_pairs(keys).union(pairs).union(pairs.select("key_b", "key_a", "score"))
+    else:
+        matches = _with_equals(survivors.select("name_key"), keys, threshold)
+    options = matches.join(
+        survivors.selectExpr("name_key AS survivor_key", f"`{order}` AS survivor"), "survivor_key"
     )
     over_time = Window.partitionBy("name_key").orderBy("survivor")
     best_so_far = F.expr("max_by(struct(survivor, survivor_key, score), struct(score, -survivor))")

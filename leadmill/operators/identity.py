@@ -7,10 +7,10 @@ from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.text import fold, or_null
 from leadmill.operators.dedupe import assign_to_survivors
 from leadmill.operators.domains import Blocklist, clean_domains
+from leadmill.operators.floods import connecting_pairs
 from leadmill.operators.graphs import connected_components
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import attach, first_per, union_all
-from leadmill.operators.similarity_join import similar_pairs
 from leadmill.scratch import materialize
 
 
@@ -28,11 +28,10 @@ def spellings(postings: DataFrame, companies: DataFrame) -> DataFrame:
 
 def name_clusters(keys: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Group ``spellings`` that are linked by chains of matches, and total each cluster."""
-    pairs = similar_pairs(keys.select("name_key"), threshold).select("key_a", "key_b")
     return _with_group_totals(
         keys,
         "name_key",
-        pairs,
+        connecting_pairs(keys.select("name_key"), threshold),
         F.min("name_key").alias("cluster_key"),
         F.count("*").alias("cluster_keys"),
         F.sum("postings").alias("cluster_postings"),
@@ -65,7 +64,7 @@ def identity_groups(
     hubs = materialize(traits.groupBy("kind", "trait").agg(F.min("company_id").alias("hub")), "hubs")
     names = hubs.where("kind = 'name'").select("trait", "hub")
     near_names = (
-        similar_pairs(names.select("trait"), threshold)
+        connecting_pairs(names.select("trait"), threshold)
         .join(names.toDF("key_a", "hub_a"), "key_a")
         .join(names.toDF("key_b", "hub_b"), "key_b")
         .select("hub_a", "hub_b")

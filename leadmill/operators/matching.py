@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.similarity import common_length, match_score
-from leadmill.operators.dedupe import distinct_keys, first_sightings, survivors_among
+from leadmill.operators.dedupe import distinct_keys, drain_floods, first_sightings, survivors_among
 from leadmill.operators.numbering import assign_ids, highest_id
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import first_per
@@ -121,7 +121,8 @@ def find_employers(
     within: Sequence[str] = (),
 ) -> Employers:
     """Deduplicate ``postings``, with one similarity join that also serves the registry match."""
-    firsts = first_sightings(named_postings(postings).drop("company"), within=within)
+    sightings = first_sightings(named_postings(postings).drop("company"), within=within)
+    firsts = drain_floods(sightings, threshold, within=within)
     keys = distinct_keys(firsts, within)
     everyone = keys.union(companies.select("normalized_key")).distinct()
     near = materialize(similarity_join(keys, everyone, threshold), "near-keys")

@@ -39,8 +39,8 @@ def payloads_on_disk(tmp_path):
 
 def test_three_runs(spark, store, inputs, tmp_path):
     run_leads(store, inputs, inputs.read(POSTINGS), june(2))
-    registry = tuples(store.read(COMPANIES), "id", "name", "passed_lookup", "domain", "contacts_discovered_at")
-    assert registry == [
+    shown = ("id", "name", "passed_lookup", "domain", "contacts_discovered_at")
+    assert tuples(store.read(COMPANIES), *shown) == [
         (1, "NorthwindAI", "yes", "northwind.example", june(2)),
         (2, "Globex", "yes", "globex.example", june(2)),
         (3, "Initech", "no", None, None),

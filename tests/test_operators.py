@@ -9,7 +9,7 @@ from leadmill.operators.domains import Blocklist, clean_domains
 from leadmill.operators.numbering import assign_ids, number_rows
 from leadmill.operators.postings import blank_to_null
 from leadmill.operators.relational import attach, union_all
-from leadmill.schemas import COMPANIES, CONTACTS, JOBS, RUNS
+from leadmill.schemas import CONTACTS, STATE_TABLES
 from leadmill.sources.inputs import Inputs
 from tests.scenario import company, contact
 from tests.support import columns, configured, frame, june, plan_of, tuples
@@ -99,7 +99,7 @@ def test_addresses_conflict_only_when_exactly_equal(spark):
 
 
 def state_of(spark, **rows):
-    return {table: frame(spark, table, rows.get(table.name, [])) for table in (COMPANIES, JOBS, CONTACTS, RUNS)}
+    return {table: frame(spark, table, rows.get(table.name, [])) for table in STATE_TABLES}
 
 
 def test_repeated_ids_and_missing_values_are_violations(spark):
