@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leadmill.config import ROLES
 from leadmill.functions.text import word_list
 from leadmill.learning import models
+from leadmill.scratch import materialize
 
 
 def fit_title_model(jobs: DataFrame, roles: Sequence[str] = ROLES) -> NaiveBayesModel:
@@ -21,11 +22,16 @@ def fit_title_model(jobs: DataFrame, roles: Sequence[str] = ROLES) -> NaiveBayes
 def flag_off_role(
     postings: DataFrame, model: NaiveBayesModel, roles: Sequence[str] = ROLES
 ) -> DataFrame:
-    """Each titled posting's ``predicted_role``, and whether that isn't the role searched for."""
-    predicted = model.transform(_with_features(_titled(postings, roles)))
+    """Each titled posting's ``predicted_role``, and whether that isn't the role searched for.
+
+    Titles repeat a great deal, so the model only sees each distinct one.
+    """
+    titled = _titled(postings, roles)
+    predicted = model.transform(_with_features(titled.select("title").distinct()))
     role = F.get(F.lit(list(roles)), F.col("prediction").cast("int"))
-    return predicted.select("seq", "search_role", role.alias("predicted_role")).selectExpr(
-        "*", "predicted_role <> search_role AS off_role"
+    by_title = materialize(predicted.select("title", role.alias("predicted_role")), "title-roles")
+    return titled.join(by_title, "title").selectExpr(
+        "seq", "search_role", "predicted_role", "predicted_role <> search_role AS off_role"
     )
 
 

@@ -28,7 +28,7 @@ def enrichment_queue(resolved: DataFrame) -> DataFrame:
 def _with_members(responses: DataFrame) -> DataFrame:
     """Each reply's ``status`` and the JSON ``members`` of its first text block."""
     first_text = "get(filter(content, block -> block.type = 'text'), 0).text"
-    texts = spread_if_small(responses).selectExpr(
+    texts = spread_if_small(responses, bytes_per_core=128 * 2**20).selectExpr(
         *_REPLY,
         f"""CASE
             WHEN error IS NOT NULL THEN 'error'

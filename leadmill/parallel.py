@@ -10,7 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _WORTH_A_TASK_BYTES = 2**17
-_SPLITS_ITSELF_BYTES = 2**24
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -36,11 +35,11 @@ def task_count(spark: SparkSession, rows: int, least_per_task: int, most_per_tas
     return max(1, min(cores, rows // least_per_task), ceil(rows / most_per_task))
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, bytes_per_core: int = 16 * 2**20) -> DataFrame:
     """Deal a small scan out to all cores, ahead of work that is costly per row.
 
     A file of a few megabytes is usually one row group, which a single task must read. An input
-    with enough bytes for every core is split by Spark as it is read, and is not shuffled here.
+    of ``bytes_per_core`` or more is split by Spark as it is read, and is not shuffled here.
     """
     if rows.isStreaming:
         return rows
@@ -48,4 +47,4 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = int(scans.head().stats().sizeInBytes()) if scans.size() == 1 else 0
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLITS_ITSELF_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * bytes_per_core else rows

@@ -40,12 +40,10 @@ def backfill(
     at the first day that is missing.
     """
     done = store.snapshot()
-    run_times = {}
-    for day, run_time in _last_search_times(postings):
-        if done.has(SCRAPE_DAYS, str(day)):
-            _log.info("Skipping the postings of %s, which has had its run", day)
-        else:
-            run_times[day] = run_time
+    landed = _last_search_times(postings)
+    run_times = {day: time for day, time in landed if not done.has(SCRAPE_DAYS, str(day))}
+    if skipped := [str(day) for day, _ in landed if day not in run_times]:
+        _log.warning("Ignoring the postings of days that have had their run: %s", ", ".join(skipped))
     if not run_times:
         return []
 
@@ -97,7 +95,7 @@ def _prepare_days(
     """
     day = ["scrape_day"]
     adverts = postings.select(*day, "seq", "company", *HISTORY_COLUMNS)
-    scrapes = materialize(adverts, "scrapes", partition_by=day)
+    scrapes = materialize(adverts, "scrapes", state.spark, partition_by=day)
     employers = find_employers(scrapes, state.read(COMPANIES), settings.match_threshold, within=day)
     survivors = materialize(employers.survivors, "survivors", partition_by=day)
     return scrapes, replace(employers, survivors=survivors)

@@ -30,7 +30,7 @@ def approx_name_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def registry_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All companies that each posted name could be, ranked, for the review of ambiguous ones."""
+    """All companies that each posted name could be, ranked, so that ambiguous ones stand out."""
     inputs = Inputs(spark, data_dir)
     keys = postings.posted_keys(inputs.read(POSTINGS))
     return matching.match_candidates(keys, inputs.read(COMPANIES))

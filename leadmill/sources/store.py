@@ -58,8 +58,10 @@ class Snapshot:
         )
         if len(upserts) > 1:
             latest = last_per(latest, table.key, ["upsert_no"])
-        changed_keys = self._scan(table, upserts).select(*table.key)
-        unchanged = rows.join(changed_keys, list(table.key), "left_anti")
+        # As a struct, a key with a null in it still equals itself.
+        whole_key = f"struct({', '.join(table.key)}) AS whole_key"
+        changed = self._scan(table, upserts).selectExpr(whole_key)
+        unchanged = rows.selectExpr("*", whole_key).join(changed, "whole_key", "left_anti")
         return union_all([unchanged, latest]).select(*table.columns)
 
     def live_folders(self) -> list[str]:

@@ -2,9 +2,8 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -122,6 +121,4 @@ def configured(spark, settings):
 
 def plan_of(result):
     """The physical plan as text; after an action on ``result``, the plan that actually ran."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -4,6 +4,7 @@ import pytest
 
 from leadmill import schemas
 from leadmill.config import Settings
+from leadmill.operators.integrity import added_violations
 from leadmill.plans import company_jobs, contact_jobs, maintenance
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, EXPORT_PAYLOADS, JOBS
@@ -68,12 +69,14 @@ def test_a_job_stores_its_result_and_can_be_repeated(spark, awkward_dir, job, qu
     expected = Expected(awkward_dir)
     expected.compute(query)
     store, inputs = trial(spark, awkward_dir)
+    given = {table: store.read(table) for table in (COMPANIES, JOBS, CONTACTS)}
     job(store, inputs, RUN_TIME)
     once = store.snapshot()
+    assert added_violations(given, {table: once.read(table) for table in given}).isEmpty()
     for table, select in effects.items():
         assert_same_rows(once.read(table), expected.table(select))
     job(store, inputs, RUN_TIME)
-    for table in (COMPANIES, JOBS, CONTACTS):
+    for table in given:
         assert_same_rows(store.read(table), once.read(table))
 
 

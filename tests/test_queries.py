@@ -1,30 +1,68 @@
 """Every query that SQL can state gives exactly what that SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
 from leadmill.queries import catalogue, sql
 from tests.expected import Expected
-from tests.support import FOLDER_TABLES, assert_same_rows
+from tests.support import FOLDER_TABLES, assert_same_rows, plan_of, write_folder
 
 QUERIES = catalogue()
+STATED = [name for name in sql.names() if name in QUERIES]
+
+# What the queries that always have something to say return for empty tables.
+ROWS_FROM_NOTHING = {
+    "classification_summary": 1,
+    "lead_funnel_by_search": 1,
+    "lead_run_restart": 4,
+    "match_threshold_sweep": 4,
+    "run_audit": 1,
+    "run_totals": 1,
+}
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, tmp_path_factory):
+    empty = write_folder(tmp_path_factory.mktemp("empty"), {})
+    return {"usual": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty}
 
 
-@pytest.fixture(scope="module", params=["usual", "awkward"])
-def folder(request, data_root, awkward_dir):
-    return str(data_root / "sf0.01") if request.param == "usual" else awkward_dir
+@pytest.fixture(scope="module")
+def expected(folders):
+    return {tables: Expected(folder) for tables, folder in folders.items()}
 
 
 @pytest.fixture(scope="module")
-def expected(folder):
-    return Expected(folder)
+def outcomes(request, spark, folders):
+    """The rows and plan of every selected case. Small queries mostly wait, so they run side by side."""
+
+    def run(tables, name):
+        result = QUERIES[name](spark, folders[tables])
+        return result.toArrow(), plan_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(case["tables"], case["name"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["usual", "awkward"])
+def test_query_equals_its_sql(outcomes, expected, tables, name):
+    rows, plan = outcomes[tables, name].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, expected[tables].query(name))
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
-@pytest.mark.parametrize("name", [name for name in sql.names() if name in QUERIES])
-def test_query_equals_its_sql(spark, folder, expected, name):
-    wanted = expected.query(name)
-    assert wanted.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), wanted)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_copes_with_empty_tables(outcomes, tables, name):
+    rows, _ = outcomes[tables, name].result()
+    assert rows.num_rows == ROWS_FROM_NOTHING.get(name, 0)
 
 
 def test_a_statement_brings_along_everything_that_it_uses(awkward_dir):
