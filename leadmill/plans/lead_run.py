@@ -63,18 +63,24 @@ def run_leads(
 ) -> int:
     """Process ``postings`` as one run and return its id.
 
-    ``run_time`` is the time written to every row, so that a repeated run gives the same tables.
+    ``run_time`` is the time written to every row. It also identifies the run: if the last completed
+    run had this time, nothing is done, so a scheduler can retry without knowing how far it got.
+
     Each ``before_publish`` step sees the finished but unpublished state and the run id, and can
     add to the state or stop the run by raising. A run that fails leaves only its error in the
     audit log, and raises it again.
     """
     create_state(store)
+    completed = store.snapshot().marks.get("last_completed_run")
+    if completed and datetime.fromisoformat(completed["time"]) == run_time:
+        return completed["id"]
     run_id = audit.open_run(store, run_time)
     try:
         with scratch_scope(store.spark), store.transaction() as state:
             _Run(state, inputs, run_id, run_time, settings).process(postings, prepared)
             for step in before_publish:
                 step(state, run_id)
+            state.marks["last_completed_run"] = {"id": run_id, "time": run_time.isoformat()}
     except Exception:
         with store.transaction() as state:
             audit.close_run(state, run_id, run_time, error=traceback.format_exc())

@@ -27,8 +27,10 @@ def get_session() -> SparkSession:
     if running is not None:
         return running
     spark = SparkSession.builder.appName("leadmill").config(map=AT_START).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for setting, value in DEFAULTS.items():
-        if not given.contains(setting):
+    context, defaults = spark.sparkContext, dict(DEFAULTS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for setting, value in defaults.items():
+        if not context.getConf().contains(setting):
             spark.conf.set(setting, value)
     return spark

@@ -99,7 +99,8 @@ def test_a_run_that_breaks_a_rule_leaves_only_its_error(spark, store, inputs, tm
     assert payloads_on_disk(tmp_path) == []
 
     reopened = Store(spark, tmp_path / "state", tmp_path / "out")
-    assert run_leads(reopened, inputs, inputs.read(POSTINGS), june(2)) == 2
+    retries = [run_leads(reopened, inputs, inputs.read(POSTINGS), june(2)) for _ in range(2)]
+    assert retries == [2, 2]
     assert [store.read(table).count() for table in (COMPANIES, JOBS, CONTACTS)] == [5, 6, 2]
     assert len(payloads_on_disk(tmp_path)) == 1
     assert len(list((tmp_path / "out" / "export_manifest").iterdir())) == 1
