@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from leadmill import schemas
 from leadmill.config import Settings
 from leadmill.operators.integrity import integrity_violations
-from leadmill.operators.postings import cap_results, filter_searches
+from leadmill.operators.postings import cap_results
 from leadmill.plans import audit, backfill, company_jobs, contact_jobs, ingest, maintenance
 from leadmill.plans.install import create_state
 from leadmill.plans.lead_run import run_leads
+from leadmill.plans.steps import wanted_postings
 from leadmill.queries import catalogue
 from leadmill.session import get_session
 from leadmill.sources.inputs import Inputs
@@ -87,9 +88,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do one whole run over all postings."""
     store, inputs = _open(spark, args)
     postings = (store if args.ingested else inputs).read(schemas.POSTINGS)
+    settings = _settings(args)
     if args.wanted_only:
-        postings = cap_results(filter_searches(postings))
-    run_id = run_leads(store, inputs, postings, args.run_time, _settings(args))
+        postings = cap_results(wanted_postings(postings, settings), settings.results_per_search)
+    run_id = run_leads(store, inputs, postings, args.run_time, settings)
     store.read(schemas.RUNS, audit.run_part(run_id)).show(vertical=True)
 
 
@@ -142,6 +144,12 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if counts else 0
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the state's version and the folders that it reads. All others are superseded."""
+    state = Store(spark, args.state).snapshot()
+    print(f"version {state.version}", *state.live_folders(), sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of tables, which stays unchanged, and show or write its result."""
     result = catalogue()[args.name](spark, args.input)
@@ -184,6 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[state])
     job.add_argument("--input", required=True, help="folder of postings and service replies")
     job.add_argument("--output", help="folder for requests and exports (default: the state's)")
+    job.add_argument("--roles", nargs="+", default=Settings.roles)
+    job.add_argument("--sites", nargs="+", default=Settings.sites)
+    job.add_argument("--country", default=Settings.country)
+    job.add_argument("--lookback-hours", type=int, default=Settings.lookback_hours)
+    job.add_argument("--results-per-search", type=int, default=Settings.results_per_search)
     job.add_argument("--match-threshold", type=int, default=Settings.match_threshold)
     job.add_argument("--max-employees", type=int, default=Settings.max_employees)
     job.add_argument("--categories", nargs="+", default=Settings.categories, help="best first")
@@ -237,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--since", type=int, required=True, help="version of the state")
     feed.add_argument("--output", help="folder for the change table (default: the state's)")
     add(_check, state)
+    add(_status, state)
     query = add(_query, menu=catalogue())
     query.add_argument("--input", required=True, help="folder of all tables")
     query.add_argument("--output", help="new folder for the result as Parquet")

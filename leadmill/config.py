@@ -54,6 +54,11 @@ class Settings:
     the addresses in the input's known_emails table.
     """
 
+    roles: tuple[str, ...] = ROLES
+    sites: tuple[str, ...] = SITES
+    country: str = COUNTRY
+    lookback_hours: int = LOOKBACK_HOURS
+    results_per_search: int = RESULTS_PER_SEARCH
     match_threshold: int = MATCH_THRESHOLD
     max_employees: int = MAX_EMPLOYEES
     categories: tuple[str, ...] = DECISION_MAKER_CATEGORIES

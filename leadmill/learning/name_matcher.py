@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from leadmill.functions.similarity import common_length, match_score
 from leadmill.learning import models
 from leadmill.operators.domains import Blocklist, clean_domains
+from leadmill.operators.floods import connecting_pairs
 from leadmill.operators.history import reposted_name_pairs
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import attach, union_all
-from leadmill.operators.similarity_join import similar_pairs
 from leadmill.parallel import concurrently, spread_if_small
 from leadmill.scratch import materialize
 
@@ -109,7 +109,7 @@ def _in_order(pairs: DataFrame, one: str = "name_key", other: str = "registry_ke
 
 
 def _candidates(names: DataFrame, common_word: int) -> DataFrame:
-    """Pairs that the fixed score accepts, or in which one name holds the other's anchor.
+    """The ``connecting_pairs`` of the fixed score, and those in which one name holds the other's anchor.
 
     A name's anchor is its rarest word or, if even that one is common, its two rarest together.
     """
@@ -123,7 +123,7 @@ def _candidates(names: DataFrame, common_word: int) -> DataFrame:
     sought = names.selectExpr("name_key AS seeker", f"{anchor} AS anchor")
     held = names.selectExpr("name_key AS holder", f"explode({rare} || {couples}) AS anchor")
     anchored = _in_order(sought.join(held.hint("merge"), "anchor"), "seeker", "holder")
-    near = similar_pairs(names.select("name_key")).select(*_PAIR)
+    near = connecting_pairs(names.select("name_key"))
     return anchored.union(near).withColumn("plausible", F.lit(True))
 
 

@@ -16,6 +16,7 @@ The index and the probes are tables with these columns:
 - ``key``, ``mask``: the whole key and its ``letter_mask``
 - ``size``, ``budget``: the indexed key's length and the edits that a match may need
 - ``growth`` (probes only): by how much the probing key is longer
+- ``first_piece`` (probes only): the number of the first piece that was taken
 - ``bucket``: a hash of the length, the budget and the pieces taken so far
 - ``rest``: the key without those pieces
 """
@@ -37,13 +38,10 @@ _KEYS_TO_CHOOSE_CUTS = 128
 
 @dataclass(frozen=True)
 class Blocking:
-    """How candidates are found. Only ``edits_per_piece`` can make the join miss a match.
+    """How candidates are found. Only ``probe_kinds`` can make the join miss a match.
 
     Attributes:
-        edits_per_piece: 1 finds every match. 2 cuts half as many pieces, twice as long, and relies
-            on edits coming together, as they do in a wrong letter, a swap or an added word.
-        exact_below: With fewer keys on both sides together, every match is found regardless,
-            because there is no time to be saved.
+        probe_kinds: If any are given, only these combinations of growth and piece are probed.
         rare_length: Keys of a length that at most this many share are compared uncut.
         broadcast_bytes: Probes that are certain to be no larger are sent to the index, which then
             needs neither a shuffle nor thinning out.
@@ -54,8 +52,7 @@ class Blocking:
         recuts: How often a crowded bucket may be cut again before it is salted.
     """
 
-    edits_per_piece: int = 1
-    exact_below: int = 20_000
+    probe_kinds: tuple[tuple[int, int], ...] = ()
     rare_length: int = 8
     broadcast_bytes: int = 64 * 2**20
     crowded_bucket: int = 1024
@@ -97,16 +94,20 @@ def first_buckets(
     )
 
     rare = [length for length, keys in indexed.lengths.items() if keys <= blocking.rare_length]
-    return _take_pieces(*(_cut_evenly(side, rare, blocking) for side in (index, probes)), blocking)
+    index, probes = (_cut_evenly(side, rare) for side in (index, probes))
+    if kinds := blocking.probe_kinds:
+        index = index.where(F.col("piece").isin([piece for _, piece in kinds]))
+        probes = probes.where(" OR ".join(f"growth = {g} AND piece = {p}" for g, p in kinds))
+    return _take_pieces(index, probes.selectExpr("*", "piece AS first_piece"))
 
 
-def probe_bytes_at_most(lengths: dict[int, int], threshold: int, blocking: Blocking) -> float:
+def probe_bytes_at_most(lengths: dict[int, int], threshold: int) -> float:
     """An upper bound on the size of the probes that keys of these ``lengths`` give."""
 
     def per_key(length: int) -> float:
         partner_lengths = length * ((200 - threshold) / threshold - threshold / (200 - threshold)) + 1
         budget = 2 * length * (100 - threshold) // threshold
-        places = (budget / 2 + blocking.edits_per_piece) ** 2
+        places = (budget / 2 + 1) ** 2
         return partner_lengths * places * (64 + 4 * length)
 
     return sum(keys * per_key(length) for length, keys in lengths.items())
@@ -134,8 +135,8 @@ def thin_out(buckets: Buckets, blocking: Blocking, tasks: int) -> Buckets:
         for side in buckets
     ]
     if blocking.recuts:
-        cuts = materialize(_cut_where_keys_differ(crowd[0], blocking), "cuts")
-        finer = _take_pieces(*(side.drop("members").join(cuts, "bucket") for side in crowd), blocking)
+        cuts = materialize(_cut_where_keys_differ(crowd[0]), "cuts")
+        finer = _take_pieces(*(side.drop("members").join(cuts, "bucket") for side in crowd))
         parts.append(thin_out(finer, replace(blocking, recuts=blocking.recuts - 1), tasks))
         crowd = [side.join(cuts, "bucket", "left_anti") for side in crowd]
     parts.append(_salt(*crowd, blocking))
@@ -156,15 +157,11 @@ def _budget(summed_lengths: str, threshold: int) -> str:
     return f"int({summed_lengths} - 2 * ceil(({summed_lengths}) * {threshold} / 200))"
 
 
-def _piece_count(blocking: Blocking) -> str:
-    return f"int(ceil(budget / {blocking.edits_per_piece}) + 1)"
-
-
 def _masked(keys: DataFrame) -> DataFrame:
     return keys.select("key", letter_mask("key").alias("mask"), F.expr("length(key) AS own"))
 
 
-def _cut_evenly(entries: DataFrame, rare_lengths: list[int], blocking: Blocking) -> DataFrame:
+def _cut_evenly(entries: DataFrame, rare_lengths: list[int]) -> DataFrame:
     """One row per ``piece`` with its ``start`` and ``width``. Rare lengths get one empty piece."""
     uncut = f"array_contains({_int_array(rare_lengths)}, size)"
     return (
@@ -172,7 +169,7 @@ def _cut_evenly(entries: DataFrame, rare_lengths: list[int], blocking: Blocking)
             "*",
             "xxhash64(size, budget) AS bucket",
             "key AS rest",
-            f"if({uncut}, 1, {_piece_count(blocking)}) AS pieces",
+            f"if({uncut}, 1, budget + 1) AS pieces",
             f"if({uncut}, 0L, size) AS span",
         )
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
@@ -184,7 +181,7 @@ def _cut_evenly(entries: DataFrame, rare_lengths: list[int], blocking: Blocking)
     )
 
 
-def _cut_where_keys_differ(index: DataFrame, blocking: Blocking) -> DataFrame:
+def _cut_where_keys_differ(index: DataFrame) -> DataFrame:
     """Pieces of equal information, for each bucket in which they should halve the comparisons.
 
     A place's information is minus the log of the chance that two of the keys agree on it. Any cuts
@@ -204,7 +201,7 @@ def _cut_where_keys_differ(index: DataFrame, blocking: Blocking) -> DataFrame:
             {
                 "total": F.sum("information").over(bucket),
                 "running": F.sum("information").over(bucket.orderBy("place")),
-                "pieces": F.expr(_piece_count(blocking)),
+                "pieces": F.expr("budget + 1"),
                 "probes_per_key": F.expr("pow(budget / 2 + 1, 2)"),
             }
         )
@@ -218,19 +215,15 @@ def _cut_where_keys_differ(index: DataFrame, blocking: Blocking) -> DataFrame:
     )
 
 
-def _take_pieces(index: DataFrame, probes: DataFrame, blocking: Blocking) -> Buckets:
+def _take_pieces(index: DataFrame, probes: DataFrame) -> Buckets:
     """Move each row's piece out of ``rest`` and into ``bucket``.
 
-    A probe does so at every ``start`` to which the edits around the piece can have shifted it.
+    A probe does so at every ``start`` to which the edits before and after the piece can have shifted
+    it. Their number is known, so one more insertion also means one deletion less: a step of two.
     """
-    before = f"least(piece * {blocking.edits_per_piece}, budget)"
-    first = f"start + greatest(-{before}, growth - (budget - {before}))"
-    last = f"start + least({before}, growth + (budget - {before}))"
-    # With the number of earlier edits known, one more insertion also means one deletion less.
-    step = 2 if blocking.edits_per_piece == 1 else 1
-    shifted = probes.selectExpr(
-        "* EXCEPT (start)", f"explode(sequence({first}, {last}, {step})) AS start"
-    )
+    first = "start + greatest(-piece, growth - (budget - piece))"
+    last = "start + least(piece, growth + (budget - piece))"
+    shifted = probes.selectExpr("* EXCEPT (start)", f"explode(sequence({first}, {last}, 2)) AS start")
     taken = (
         "* EXCEPT (bucket, rest, piece, start, width)",
         "xxhash64(bucket, piece, substr(rest, start + 1, width)) AS bucket",

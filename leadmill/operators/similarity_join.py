@@ -4,7 +4,9 @@
 of them inside the join, and the few that remain are scored exactly.
 """
 
-from dataclasses import replace
+from bisect import bisect_right
+from itertools import accumulate
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,14 @@ from leadmill.parallel import task_count
 from leadmill.scratch import materialize_only
 
 EXACT = Blocking()
-APPROXIMATE = Blocking(edits_per_piece=2)
 
 _PAIR = ("left_key", "right_key")
 
+# A sample of n keys holds a fixed number of pairs if it has this many times sqrt(n) of them. With
+# fewer pairs than the second number, it says too little to cut any corner.
+_SAMPLE_FACTOR = 60
+_LEAST_SAMPLED_PAIRS = 200
+
 
 def similar_pairs(
     keys: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = EXACT
@@ -49,7 +55,35 @@ def similarity_join(
     Each side is one column of distinct values and is read more than once. A right key costs a
     fifth of a left one, so the larger table belongs on the right.
     """
-    return _matches(left, right, threshold, blocking, one_way=False)
+    return _matches(left, right, threshold, blocking, one_way=False).drop("first_piece")
+
+
+def most_similar_pairs(
+    keys: DataFrame, threshold: int = MATCH_THRESHOLD, recall: float = 0.9
+) -> DataFrame:
+    """At least the share ``recall`` of the ``similar_pairs``, with high probability, for less work.
+
+    The exact join probes for every way in which edits could be scattered, but real variants differ
+    in few ways. So only the kinds of probe that pay off on a sample of these keys are sent.
+    """
+    kinds = productive_probes(keys, threshold, recall)
+    return similar_pairs(keys, threshold, Blocking(probe_kinds=kinds))
+
+
+def productive_probes(keys: DataFrame, threshold: int, recall: float) -> tuple[tuple[int, int], ...]:
+    """The kinds of probe that miss, on a sample, only a third of what ``recall`` allows; or none."""
+    rate = _SAMPLE_FACTOR / sqrt(keys.count() or 1)
+    if rate > 0.5:
+        return ()
+    sample = keys.toDF("key").where(f"pmod(xxhash64(key, 'recall'), 1000000) < {rate} * 1000000")
+    pairs = _matches(sample, sample, threshold, EXACT, one_way=True)
+    by_kind = pairs.groupBy(F.expr("length(left_key) - length(right_key)"), "first_piece").count()
+    yields = sorted((found, growth, piece) for growth, piece, found in by_kind.collect())
+    missed = list(accumulate(found for found, *_ in yields))
+    if not missed or missed[-1] < _LEAST_SAMPLED_PAIRS:
+        return ()
+    dispensable = bisect_right(missed, missed[-1] * (1 - recall) / 3)
+    return tuple((growth, piece) for _, growth, piece in yields[dispensable:])
 
 
 def _matches(
@@ -61,8 +95,6 @@ def _matches(
     spark = left.sparkSession
     sides = _measure(left, right)
     total = sum(sum(side.lengths.values()) for side in sides)
-    if total < blocking.exact_below:
-        blocking = replace(blocking, edits_per_piece=1)
     tasks = task_count(spark, total, least_per_task=2_000, most_per_task=200_000)
     probing, indexed = (
         Keys(side.rows.repartition(tasks, F.xxhash64("key")), side.lengths) for side in sides
@@ -73,7 +105,7 @@ def _matches(
         return _verify(_candidates(chosen, one_way, strategy), threshold, tasks)
 
     # Spark's size estimates ignore the fan-out into pieces, so the strategy is not left to it.
-    if probe_bytes_at_most(probing.lengths, threshold, blocking) <= blocking.broadcast_bytes:
+    if probe_bytes_at_most(probing.lengths, threshold) <= blocking.broadcast_bytes:
         return scored(buckets, "broadcast")
     if sum(keys * keys for keys in indexed.lengths.values()) <= blocking.tolerated_pairs:
         return scored(buckets, "merge")
@@ -99,6 +131,7 @@ def _candidates(buckets: Buckets, one_way: bool, strategy: str) -> DataFrame:
     """
     probes = buckets.probes.selectExpr(
         "bucket",
+        "first_piece",
         "key AS left_key",
         "mask AS left_mask",
         "shiftright(budget + growth, 1) AS left_spare",
@@ -115,11 +148,16 @@ def _candidates(buckets: Buckets, one_way: bool, strategy: str) -> DataFrame:
             AND ({once_only if one_way else "left_key <> right_key"})
             AND levenshtein(left_key, right_key, left_spare + right_spare) >= 0"""
         )
-        .select(*_PAIR)
+        .select(*_PAIR, "first_piece")
     )
 
 
 def _verify(candidates: DataFrame, threshold: int, tasks: int) -> DataFrame:
     score = once(match_score(common_length(*_PAIR), *_PAIR))
-    distinct = candidates.repartition(tasks, *_PAIR).distinct()
-    return distinct.select(*_PAIR, score.alias("score")).where(f"score >= {threshold}")
+    return (
+        candidates.repartition(tasks, *_PAIR)
+        .groupBy(*_PAIR)
+        .agg(F.min("first_piece").alias("first_piece"))
+        .select(*_PAIR, score.alias("score"), "first_piece")
+        .where(f"score >= {threshold}")
+    )

@@ -12,11 +12,11 @@ from leadmill.config import Settings
 from leadmill.functions.times import utc_day
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.matching import Employers, find_employers
-from leadmill.operators.postings import filter_searches
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
 from leadmill.plans.lead_run import Prepared, run_leads
 from leadmill.plans.replies import Replies
+from leadmill.plans.steps import wanted_postings
 from leadmill.schemas import COMPANIES, EXPORT_MANIFEST, RUN_COUNTERS, RUNS, Table
 from leadmill.scratch import materialize, scratch_scope
 from leadmill.sources.inputs import Inputs
@@ -47,7 +47,7 @@ def backfill(
     if not run_times:
         return []
 
-    wanted = filter_searches(postings).withColumn("scrape_day", utc_day("scraped_at"))
+    wanted = wanted_postings(postings, settings).withColumn("scrape_day", utc_day("scraped_at"))
     wanted = wanted.where(F.col("scrape_day").isin(list(run_times)))
     with scratch_scope(store.spark):
         (scrapes, employers), replies = concurrently(

@@ -10,6 +10,7 @@ from leadmill.functions.times import instant
 from leadmill.operators import contacts, discovery, enrichment, export, registry
 from leadmill.operators.history import new_job_rows
 from leadmill.operators.numbering import highest_id
+from leadmill.operators.postings import filter_searches
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
 from leadmill.schemas import (
@@ -28,6 +29,13 @@ from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Transaction
 
 
+def wanted_postings(postings: DataFrame, settings: Settings) -> DataFrame:
+    """The postings that the installation's searches ask for."""
+    return filter_searches(
+        postings, settings.roles, settings.sites, settings.country, settings.lookback_hours
+    )
+
+
 def enriched_registry(
     companies: DataFrame, resolved: DataFrame, lookups: DataFrame, run_time: datetime
 ) -> DataFrame:

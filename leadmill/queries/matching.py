@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.operators import dedupe, history, identity, matching, postings
-from leadmill.operators.similarity_join import APPROXIMATE, similar_pairs
+from leadmill.operators.similarity_join import most_similar_pairs, similar_pairs
 from leadmill.reports import tuning
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS
 from leadmill.sources.inputs import Inputs
@@ -26,7 +26,7 @@ def approx_name_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame
     """Most near-identical pairs among posted and registry keys, found with fewer comparisons."""
     inputs = Inputs(spark, data_dir)
     keys = identity.spellings(inputs.read(POSTINGS), inputs.read(COMPANIES)).select("name_key")
-    return similar_pairs(keys, blocking=APPROXIMATE)
+    return most_similar_pairs(keys)
 
 
 def registry_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

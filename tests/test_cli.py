@@ -48,6 +48,8 @@ def test_check_fails_on_a_broken_state(spark, tmp_path, awkward_dir, capsys):
     cli("init", "--state", tmp_path, "--seed", awkward_dir)
     assert cli("check", "--state", tmp_path) == 1
     assert "jobs foreign_key" in capsys.readouterr().out
+    cli("status", "--state", tmp_path)
+    assert f"{awkward_dir}/jobs.parquet" in capsys.readouterr().out
 
 
 def test_a_query_result_is_written_but_never_over_anything(spark, tmp_path):

@@ -8,16 +8,17 @@ import pytest
 
 from leadmill.operators import similarity_join as joins
 from leadmill.operators.blocking import Blocking, probe_bytes_at_most
-from leadmill.operators.similarity_join import APPROXIMATE, similar_pairs, similarity_join
+from leadmill.operators.identity import spellings
+from leadmill.operators.similarity_join import most_similar_pairs, similar_pairs, similarity_join
 from leadmill.queries.matching import approx_name_similarity_join
+from leadmill.schemas import COMPANIES, POSTINGS
+from leadmill.sources.inputs import Inputs
 from tests import brute_force
-from tests.expected import Expected
 from tests.support import columns, plan_of
 
 ALWAYS_CUT = Blocking(rare_length=0)
 SHUFFLED = replace(ALWAYS_CUT, broadcast_bytes=0)
 CROWDED = replace(SHUFFLED, crowded_bucket=8, tolerated_pairs=0, sample_step=1)
-ALWAYS_APPROXIMATE = replace(APPROXIMATE, exact_below=0)
 
 
 @pytest.fixture
@@ -89,13 +90,11 @@ def test_crowded_buckets_are_split_and_lose_nothing(
     assert split.index.groupBy("bucket").count().agg({"count": "max"}).first()[0] <= 24
 
 
-@pytest.mark.parametrize("edits_per_piece", [1, 2])
-def test_the_bound_that_allows_a_broadcast_holds(spark, joined_buckets, edits_per_piece):
-    keys = ["𠮷" * length for length in range(1, 60)]
-    blocking = replace(ALWAYS_CUT, edits_per_piece=edits_per_piece, exact_below=0)
-    similarity_join(columns(spark, key=keys), columns(spark, key=keys), 85, blocking)
+def test_the_bound_that_allows_a_broadcast_holds(spark, joined_buckets):
+    keys = columns(spark, key=["𠮷" * length for length in range(1, 60)])
+    similarity_join(keys, keys, 85, ALWAYS_CUT)
     for key, rows in Counter(row.key for row in joined_buckets[0].probes.collect()).items():
-        assert rows * (64 + len(key.encode())) <= probe_bytes_at_most({len(key): 1}, 85, blocking)
+        assert rows * (64 + len(key.encode())) <= probe_bytes_at_most({len(key): 1}, 85)
 
 
 def test_outsize_keys_are_compared_whole(spark):
@@ -116,18 +115,23 @@ def test_an_impossible_threshold_is_refused(spark):
         similar_pairs(columns(spark, key=["acme"]), threshold=0)
 
 
-def test_the_approximate_join_copes_with_scattered_edits(spark):
-    found = scores(similar_pairs(columns(spark, key=agencies()), blocking=ALWAYS_APPROXIMATE))
-    exact = brute_force.matching_pairs(agencies())
+@pytest.mark.parametrize("edits, kinds", [(1, range(1, 3)), (4, range(6, 16))], ids=["typos", "at the limit"])
+def test_the_approximate_join_works_as_hard_as_the_keys_require(spark, edits, kinds):
+    random = Random(edits)
+    names = ["".join(random.choices(ascii_lowercase, k=22)) for _ in range(8000)]
+    twins = [(name, brute_force.misspell(random, name, edits, ascii_lowercase)) for name in names]
+    exact = {pair: score for both in twins for pair, score in brute_force.matching_pairs(both).items()}
+    keys = columns(spark, key=sorted({key for both in twins for key in both}))
+    assert len(joins.productive_probes(keys, 90, recall=0.9)) in kinds
+    found = scores(most_similar_pairs(keys))
     assert found.items() <= exact.items()
     assert len(found) >= 0.9 * len(exact)
 
 
-def test_the_approximate_join_finds_most_real_pairs(spark, data_root, monkeypatch):
-    monkeypatch.setattr("leadmill.queries.matching.APPROXIMATE", ALWAYS_APPROXIMATE)
-    folder = str(data_root / "sf0.01")
-    rows = Expected(folder).query("key_scores").to_pydict().values()
-    exact = {(a, b): score for a, b, score in zip(*rows) if a < b and score >= 90}
-    found = scores(approx_name_similarity_join(spark, folder))
+def test_the_approximate_join_finds_most_real_pairs(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    inputs = Inputs(spark, folder)
+    keys = spellings(inputs.read(POSTINGS), inputs.read(COMPANIES)).select("name_key")
+    found, exact = scores(approx_name_similarity_join(spark, folder)), scores(similar_pairs(keys))
     assert found.items() <= exact.items()
-    assert len(found) >= 0.9 * len(exact)
+    assert 0.9 * len(exact) <= len(found) < len(exact)

@@ -1,4 +1,5 @@
 from pathlib import Path
+from tempfile import gettempdir
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -107,9 +108,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert lasting.is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert scratch._shared_root(session("local[2]")) == Path(gettempdir()).as_uri()
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.scratch_path(cluster, "anything")
+        scratch.scratch_path(session("yarn"), "anything")
