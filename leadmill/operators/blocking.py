@@ -32,7 +32,9 @@ from leadmill.functions.similarity import letter_mask
 from leadmill.operators.relational import union_all
 from leadmill.scratch import materialize
 
+# A crowded bucket is listed in 16 bytes, so a list of up to this many is safe to broadcast.
 _BROADCAST_BUCKETS = 1_000_000
+
 _KEYS_TO_CHOOSE_CUTS = 128
 
 

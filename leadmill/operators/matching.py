@@ -68,8 +68,8 @@ def best_matches(
     ``keys`` must be distinct. ``carry`` names further columns to take from the company. An equal
     key cannot be beaten, so only the keys that the registry lacks enter the similarity join.
     """
-    stored = companies.selectExpr("normalized_key AS name_key")
-    near = similarity_join(keys.join(stored, "name_key", "left_anti"), stored.distinct(), threshold)
+    stored = companies.selectExpr("normalized_key AS name_key").distinct()
+    near = similarity_join(keys.join(stored, "name_key", "left_anti"), stored, threshold)
     return _best_of(_matching_companies(keys, near, companies, carry))
 
 

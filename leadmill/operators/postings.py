@@ -73,8 +73,9 @@ def in_search_order(
     )
     order = ["scrape_day", "role_no", "site_no", "result_pos", "seq"]
     visits = number_rows(placed, order, "visit_no")
+    # One small row per calendar day, however many postings there are.
     day_starts = visits.groupBy("scrape_day").agg(F.min("visit_no").alias("day_start"))
-    return visits.join(materialize(day_starts, "day-starts"), "scrape_day").selectExpr(
+    return visits.join(F.broadcast(day_starts), "scrape_day").selectExpr(
         "* EXCEPT (role_no, site_no, day_start)", "visit_no - day_start AS run_pos"
     )
 

@@ -29,9 +29,10 @@ EXACT = Blocking()
 
 _PAIR = ("left_key", "right_key")
 
-# A sample of n keys holds a fixed number of pairs if it has this many times sqrt(n) of them. With
-# fewer pairs than the second number, it says too little to cut any corner.
+# Sampling this many times sqrt(n) of n keys yields about the same number of pairs for any n.
 _SAMPLE_FACTOR = 60
+
+# A sample with fewer pairs says too little to leave out any probe.
 _LEAST_SAMPLED_PAIRS = 200
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadmill.config import Settings
-from leadmill.functions.times import HOUR_MICROS, micros_between
+from leadmill.functions.times import DAY_MICROS, HOUR_MICROS, micros_between
 from leadmill.operators import acks, contacts, discovery, enrichment, registry
 from leadmill.operators.domains import Blocklist
 from leadmill.operators.relational import last_per, union_all
@@ -129,26 +129,29 @@ def confirm_candidates(
     """Add to ``CONFIRMED_CANDIDATES`` each address that the verifier accepts soon after its find.
 
     Either stream must arrive in order of UTC days, so a watermark of one day loses nothing. That
-    and the time bound of the join let Spark forget both sides after a few days.
+    and the time bound of the join let Spark forget both sides after a few days. The join is also on
+    the day of the confirmation, which splits a frequent address in a long backlog over many tasks.
     """
 
-    def once(replies: DataFrame) -> DataFrame:
-        timed = replies.withWatermark("received_at", "1 day")
-        return timed.dropDuplicates(["response_id", "received_at"])
+    def once(replies: DataFrame, id_name: str, time_name: str, *columns: str) -> DataFrame:
+        timed = replies.select("response_id", "received_at", *columns).withWatermark("received_at", "1 day")
+        return timed.dropDuplicates(["response_id", "received_at"]).toDF(id_name, time_name, *columns)
 
-    found = once(
-        discovery.candidates(finder_responses).select(
-            "response_id", "received_at", "email", *discovery.REQUEST
-        )
-    ).withColumnsRenamed({"response_id": "finder_id", "received_at": "found_at"})
+    def day_no(time_name: str, hours_later: int = 0) -> str:
+        return f"(unix_micros({time_name}) + {hours_later * HOUR_MICROS}) div {DAY_MICROS}"
+
+    people = discovery.candidates(finder_responses)
+    found = once(people, "finder_id", "found_at", "email", *discovery.REQUEST).selectExpr(
+        "*", f"explode(sequence({day_no('found_at')}, {day_no('found_at', within_hours)})) AS due_day"
+    )
     accepted = verifications.where(discovery.verifier_status() == "ok")
-    confirmed = once(accepted.select("response_id", "received_at", "email")).toDF(
-        "verification_id", "verified_at", "confirmed_email"
+    confirmed = once(accepted, "verification_id", "verified_at", "email").selectExpr(
+        "* EXCEPT (email)", "email AS confirmed_email", f"{day_no('verified_at')} AS confirmed_day"
     )
     # Spark bounds its state by the interval, which a daylight-saving change can shorten by an
     # hour. So the interval has an hour to spare, and elapsed time decides.
     nearby = F.expr(
-        "email = confirmed_email AND verified_at >= found_at"
+        "email = confirmed_email AND due_day = confirmed_day AND verified_at >= found_at"
         f" AND verified_at <= found_at + INTERVAL {within_hours + 1} HOURS"
     )
     in_time = micros_between("found_at", "verified_at") <= within_hours * HOUR_MICROS
