@@ -15,6 +15,8 @@ _ENVELOPE = "objects array<map<string,string>>, broken string"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from leadmill.operators import dedupe, domains, enrichment, matching
 from leadmill.operators.postings import named_postings
+from leadmill.parallel import concurrently
 from leadmill.plans import company_jobs, steps
 from leadmill.plans.replies import current_verdicts
 from leadmill.queries.trial import TRIAL_TIME, trial
 from leadmill.reports import tuning
 from leadmill.schemas import COMPANIES, ENRICHMENT_RESPONSES, POSTINGS
+from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 
 
@@ -65,8 +67,12 @@ def qualified_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which small companies are hiring for data roles, and why the others were rejected."""
     inputs = Inputs(spark, data_dir)
     columns = ("seq", "name", "name_key", "search_role", "title")
-    survivors = dedupe.fuzzy_dedupe(named_postings(inputs.read(POSTINGS)).select(*columns))
-    judged = enrichment.join_verdicts(survivors, current_verdicts(inputs), "name_key")
+    survivors, verdicts = concurrently(
+        spark,
+        lambda: dedupe.fuzzy_dedupe(named_postings(inputs.read(POSTINGS)).select(*columns)),
+        lambda: materialize(current_verdicts(inputs), "verdicts"),
+    )
+    judged = enrichment.join_verdicts(survivors, verdicts, "name_key")
     return judged.select(*columns, "lookup_status", *enrichment.VERDICT_COLUMNS)
 
 

@@ -125,6 +125,23 @@ def test_only_one_whole_strict_object_has_members(spark):
     assert list(map(len, apply(spark, json_records.json_members, valid))) == [0, 2, 1]
 
 
+def test_literals_at_the_edges_of_json(spark):
+    cases = [
+        ("9" * 5000, True, None, True),
+        ("-0", True, 0, False),
+        ("1e2", False, None, True),
+        ("0E+5", False, None, False),
+        ("1e400", False, None, True),
+        ("[ \n]", False, None, False),
+        ('"\\u0000"', False, None, True),
+    ]
+    texts = [f'{{"\\u0078": {literal}}}' for literal, *_ in cases]
+    parsed = columns(spark, text=texts).select(json_records.json_members("text").alias("members"))
+    token = json_records.member("members", "x")
+    readings = json_records.is_integer, json_records.as_integer, json_records.as_flag
+    assert parsed.select(*(read(token) for read in readings)).collect() == [case[1:] for case in cases]
+
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
     | st.text() | st.sampled_from(["12", "false", "'", "[]", 12.0, -0.0, 2**63 - 1, 2**63]),
