@@ -125,18 +125,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
     """Delete companies together with their jobs and contacts."""
-    maintenance.delete_companies(Store(spark, args.state), args.where)
+    maintenance.delete_companies(_existing(spark, args.state), args.where)
 
 
 def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish how the registry has changed since an earlier version of the state."""
-    store = Store(spark, args.state, args.output)
+    store = _existing(spark, args.state, args.output)
     maintenance.publish_registry_changes(store, args.since).groupBy("change_type").count().show()
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count the integrity violations in the state. The exit status is 1 if there are any."""
-    state = Store(spark, args.state).snapshot()
+    state = _existing(spark, args.state).snapshot()
     violations = integrity_violations({table: state.read(table) for table in schemas.STATE_TABLES})
     counts = sorted(violations.groupBy("table_name", "rule_name").count().collect())
     for table_name, rule_name, count in counts:
@@ -146,7 +146,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the state's version and the folders that it reads. All others are superseded."""
-    state = Store(spark, args.state).snapshot()
+    state = _existing(spark, args.state).snapshot()
     print(f"version {state.version}", *state.live_folders(), sep="\n")
 
 
@@ -166,6 +166,14 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Inputs]
     return store, inputs
 
 
+def _existing(spark: SparkSession, root: str, output_root: str | None = None) -> Store:
+    """A store that must be there, so that a mistyped folder isn't taken for a sound, empty state."""
+    store = Store(spark, root, output_root)
+    if store.snapshot().version == 0:
+        raise SystemExit(f"There is no state in {store.root}")
+    return store
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
 

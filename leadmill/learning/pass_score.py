@@ -38,7 +38,11 @@ def pass_scores(companies: DataFrame, jobs: DataFrame, train_before: datetime) -
 
 
 def _hiring_tokens(jobs: DataFrame) -> DataFrame:
-    """Title words are hashed before they are gathered, which bounds the set of any one company."""
+    """Each company's title words, and a token for every level that its number of adverts reaches.
+
+    Words are hashed before they are gathered, which bounds the set of any one company.
+    """
+    levels = "transform(sequence(0, int(2 * log2(adverts))), level -> 'adverts:' || level)"
     slots = F.transform(
         F.array_distinct(word_list("title")),
         lambda word: F.pmod(F.hash(word), F.lit(models.HASHED_FEATURES)),
@@ -50,6 +54,5 @@ def _hiring_tokens(jobs: DataFrame) -> DataFrame:
             F.expr("count_if(coalesce(place, 0) = 0) AS adverts"),
             F.expr("collect_set('title:' || slot) AS titles"),
         )
-        .selectExpr("company_id", "array_append(titles, 'adverts:' || int(2 * log2(adverts)))")
-        .toDF("company_id", "hiring_tokens")
+        .selectExpr("company_id", f"titles || {levels} AS hiring_tokens")
     )

@@ -133,7 +133,7 @@ def confirm_candidates(
     the day of the confirmation, which splits a frequent address in a long backlog over many tasks.
     """
 
-    def once(replies: DataFrame, id_name: str, time_name: str, *columns: str) -> DataFrame:
+    def unique(replies: DataFrame, id_name: str, time_name: str, *columns: str) -> DataFrame:
         timed = replies.select("response_id", "received_at", *columns).withWatermark("received_at", "1 day")
         return timed.dropDuplicates(["response_id", "received_at"]).toDF(id_name, time_name, *columns)
 
@@ -141,11 +141,11 @@ def confirm_candidates(
         return f"(unix_micros({time_name}) + {hours_later * HOUR_MICROS}) div {DAY_MICROS}"
 
     people = discovery.candidates(finder_responses)
-    found = once(people, "finder_id", "found_at", "email", *discovery.REQUEST).selectExpr(
+    found = unique(people, "finder_id", "found_at", "email", *discovery.REQUEST).selectExpr(
         "*", f"explode(sequence({day_no('found_at')}, {day_no('found_at', within_hours)})) AS due_day"
     )
     accepted = verifications.where(discovery.verifier_status() == "ok")
-    confirmed = once(accepted, "verification_id", "verified_at", "email").selectExpr(
+    confirmed = unique(accepted, "verification_id", "verified_at", "email").selectExpr(
         "* EXCEPT (email)", "email AS confirmed_email", f"{day_no('verified_at')} AS confirmed_day"
     )
     # Spark bounds its state by the interval, which a daylight-saving change can shorten by an

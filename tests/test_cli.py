@@ -44,7 +44,9 @@ def test_a_new_installation_needs_nothing_but_landed_postings(spark, tmp_path):
     assert tuples(Store(spark, tmp_path / "state").read(COMPANIES), "id", "name") == [(1, "Acme")]
 
 
-def test_check_fails_on_a_broken_state(spark, tmp_path, awkward_dir, capsys):
+def test_check_fails_on_a_missing_or_broken_state(spark, tmp_path, awkward_dir, capsys):
+    with pytest.raises(SystemExit, match="no state"):
+        cli("check", "--state", tmp_path)
     cli("init", "--state", tmp_path, "--seed", awkward_dir)
     assert cli("check", "--state", tmp_path) == 1
     assert "jobs foreign_key" in capsys.readouterr().out
