@@ -22,13 +22,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing scope, or else the application, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free everything materialized in the block when it ends, so long jobs don't fill the disk."""
-    folder = NewFolder(spark, _application_folder(spark), "scope")
+    folder = NewFolder(spark, application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
         yield
@@ -56,7 +56,8 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder in the shared one. It is removed when the application ends."""
     root = _shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _application_folders:

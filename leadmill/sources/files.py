@@ -25,12 +25,12 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create ``path`` whole or not at all. Raise ``FileExistsError`` if it is taken."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):

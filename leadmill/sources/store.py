@@ -177,7 +177,7 @@ class Store:
         if record == before:
             return
         try:
-            self._files.publish_text(self._commit_path(version + 1), json.dumps(record, indent=1))
+            self._files.publish(self._commit_path(version + 1), json.dumps(record, indent=1).encode())
         except FileExistsError as error:
             pending.discard()
             raise ConcurrentUpdateError(f"{self.root} changed after version {version}") from error
