@@ -30,6 +30,8 @@ from leadmill.scratch import materialize
 
 BLOCK_BYTES = 2**18
 
+# A window that is off by this many words may still have a near fingerprint.
+_SHIFT = 2
 _LEAK = pa.struct(
     {"row": "int64", "item": "int64", "first_word": "int64", "n_words": "int64", "similarity": "double"}
 )
@@ -132,10 +134,8 @@ class _Matcher:
     def leaks(self, words: Ragged) -> list[tuple[int, int, int, int, float]]:
         """Row, item, first word, length and similarity of the best window of each pair that passes."""
         best: dict[tuple[int, int], tuple] = {}
-        for row, item, start in sorted(set(self._candidates(words))):
-            wording = self._wording(item)
-            first, last = max(start, words.starts[row]), min(start + len(wording), words.ends[row])
-            similarity = self._similarity(wording, words.values[first:last])
+        for row, item, first, last in sorted(set(self._windows(words))):
+            similarity = self._similarity(self._wording(item), words.values[first:last])
             if similarity >= self._min_similarity and similarity > best.get((row, item), [-1])[-1]:
                 best[row, item] = (row, item, first - words.starts[row], last - first, similarity)
         return list(best.values())
@@ -163,6 +163,14 @@ class _Matcher:
             rows = words.owner_of(first + at + size // 2)
             yield from zip(rows.tolist(), items[entry].tolist(), (first + at - places[entry]).tolist())
 
+    def _windows(self, words: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item and both ends of the item-sized windows at and beside each candidate."""
+        for row, item, start in set(self._candidates(words)):
+            begin, end, size = int(words.starts[row]), int(words.ends[row]), len(self._wording(item))
+            for shift in range(-_SHIFT, _SHIFT + 1):
+                first = max(begin, min(start + shift, end - size))
+                yield row, item, first, min(first + size, end)
+
     def _similarity(self, wording: np.ndarray, window: np.ndarray) -> float:
         ours, theirs = (Counter(rolling(words, self._width).tolist()) for words in (wording, window))
         common = self._weight(ours & theirs)
