@@ -91,5 +91,6 @@ TEMPLATES = (
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *((spdx, f"Licensed under {spdx}") for spdx in NAMES),
     *((spdx, f"under the {name}") for spdx, names in NAMES.items() for name in names),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     (PROPRIETARY, "All rights reserved"),
 )
