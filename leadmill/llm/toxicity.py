@@ -73,9 +73,9 @@ class ToxicityModel:
 
 def train_toxicity(
     labelled: DataFrame,
-    max_features: int = 2048,
+    max_features: int = 4096,
     max_fit_rows: int = 10_000,
-    min_evidence: float = 15.0,
+    min_evidence: float = 10.0,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the columns ``text`` and ``label`` (1 for toxic, 0 for clean).
