@@ -98,7 +98,7 @@ def broadcast_encoder(
     docs: DataFrame,
     tokenizer_file: str,
     table_entries: int = 2**17,
-    cache_entries: int = 2**20,
+    cache_entries: int = 2**21,
     sample_rows: int = 4096,
 ) -> Broadcast[TwoTierEncoder]:
     """An encoder whose first tier suits ``docs``.

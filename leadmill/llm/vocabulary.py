@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -16,10 +17,14 @@ from leadmill.llm.hashing import SPACE, word_spans
 
 Spans = tuple[np.ndarray, np.ndarray]
 
+_MARKS = '!"#$%&)*,.:;?@'
+_IS_MARK, _IS_LETTER = (np.isin(range(256), list(kind.encode())) for kind in (_MARKS, ascii_letters))
+
 # Texts on which a way of cutting must give the library's own tokens before it is used.
 _PROBES = (
     "It's 12.5  o'clock,\nHE  said:\r\n\n\t\"naïve café\"   — 日本語 ́a ▁ b   c\x0b\x0cd. ",
     " one of the most",
+    "".join(f"a{mark}com it{mark * 3} " for mark in _MARKS),
     "  ",
     "",
 )
@@ -70,13 +75,15 @@ class Vocabulary:
         """Finest first. A vocabulary with a token that spans two words allows no cut at all."""
         if self._suffix == ".model":
             pieces = self._library.id_to_piece(list(range(self._library.vocab_size())))
-            spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
+            spans_words, spans_marks = any("▁" in piece.lstrip("▁") for piece in pieces), True
         else:
             layout = json.loads(self._content)
-            spans_words = not layout["pre_tokenizer"] or any(
-                " " in added["content"] or added["rstrip"] for added in layout["added_tokens"]
-            )
-        return [_uncut] if spans_words else [_words, _without_leading_space, _with_leading_space, _uncut]
+            added = set("".join(token["content"] + " " * token["rstrip"] for token in layout["added_tokens"]))
+            spans_words, spans_marks = not layout["pre_tokenizer"] or " " in added, bool(added & set(_MARKS))
+        if spans_words:
+            return [_uncut]
+        at_spaces = [_words, _without_leading_space, _with_leading_space, _uncut]
+        return at_spaces if spans_marks else [_words_and_marks, *at_spaces]
 
     def _keeps_tokens(self, pre_tokens: Callable[[Ragged], Spans]) -> bool:
         encoded = [probe.encode() for probe in _PROBES]
@@ -91,6 +98,18 @@ def _words(texts: Ragged) -> Spans:
     return word_spans(texts, (data != SPACE) & ((data < ord("\t")) | (data > ord("\r"))))
 
 
+def _words_and_marks(texts: Ragged) -> Spans:
+    """For those that also part punctuation from the word before it, which then has one entry for all."""
+    starts, lengths = _words(texts)
+    data, ends = texts.values, starts + lengths
+    marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
+    marks = marks[_IS_LETTER[data[marks - 1]]]
+    words = np.searchsorted(starts, marks, side="right") - 1
+    inner = starts[words] < marks
+    starts, ends = np.insert(starts, words[inner] + 1, marks[inner]), np.insert(ends, words[inner], marks[inner])
+    return starts, ends - starts
+
+
 def _with_leading_space(texts: Ragged) -> Spans:
     """For tokenizers that join a space to the word after it."""
     starts = np.flatnonzero(_cuts(texts))
