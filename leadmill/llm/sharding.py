@@ -82,8 +82,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: str =
         "row", "arriving_key", f"int({target} * {per_shard} + pmod(arriving_key, {per_shard})) AS segment"
     )
     firsts = list(accumulate(_counts(routed, "segment", shards * per_shard), initial=0))
-    rank = F.row_number().over(Window.partitionBy("segment").orderBy("arriving_key", F.xxhash64("row")))
-    placed = routed.select("row", (_literal(firsts, "array<bigint>")[F.col("segment")] + rank - 1).alias("at"))
+    arrival = Window.partitionBy("segment").orderBy("arriving_key", F.expr("xxhash64(string(row))"))
+    first = _literal(firsts, "array<bigint>")[F.col("segment")]
+    placed = routed.select("row", (first + F.row_number().over(arrival) - 1).alias("at"))
 
     small, larger = divmod(total, shards)
     shard = f"greatest(at div {small + 1}, (at - {larger}) div {max(small, 1)})"
