@@ -8,8 +8,10 @@ Feng, PVLDB 2011) to a distance without substitutions.
 
 A piece such as the end of "staffing" is shared by a fixed share of all names, so the work in its
 bucket would grow quadratically. Such a crowded bucket is the same problem on what remains of its
-keys, and is cut again, this time where those keys differ. A bucket that cutting cannot thin out is
-salted. No candidate is ever dropped.
+keys, and is cut again, this time where those keys differ. Keys such as "customer 000001234" differ
+in too few places for that. They are joined on every way of deleting the characters that a match
+may lack, so that two of them meet only if they do match. A bucket that is still crowded is salted.
+No candidate is ever dropped.
 
 The index and the probes are tables with these columns:
 
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.similarity import letter_mask
-from leadmill.operators.relational import union_all
+from leadmill.operators.relational import attach, union_all
 from leadmill.scratch import materialize
 
 # A crowded bucket is listed in 16 bytes, so a list of up to this many is safe to broadcast.
@@ -37,6 +39,11 @@ _BROADCAST_BUCKETS = 1_000_000
 
 _KEYS_TO_CHOOSE_CUTS = 128
 
+# Deletions take the place of a cut whose weakest piece has fewer distinct values than this. Their
+# number is a power of the budget, so they only serve up to a small one.
+_STRONG_PIECE = 64
+_MOST_DELETIONS = 3
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -46,10 +53,8 @@ class Blocking:
         probe_kinds: If any are given, only these combinations of growth and piece are probed.
         rare_length: Keys of a length that at most this many share are compared uncut.
         broadcast_bytes: Probes that are certain to be no larger are sent to the index, which then
-            needs neither a shuffle nor thinning out.
-        crowded_bucket: A bucket with more indexed keys than this is cut again or salted.
-        tolerated_pairs: Crowded buckets are left alone while their squared sizes sum to less,
-            because so few comparisons are over before another stage could start.
+            needs no shuffle.
+        crowded_bucket: A bucket with more indexed keys than this is thinned out.
         sample_step: Bucket sizes are estimated from one in this many keys.
         recuts: How often a crowded bucket may be cut again before it is salted.
     """
@@ -58,7 +63,6 @@ class Blocking:
     rare_length: int = 8
     broadcast_bytes: int = 64 * 2**20
     crowded_bucket: int = 1024
-    tolerated_pairs: int = 300_000_000
     sample_step: int = 32
     recuts: int = 3
 
@@ -115,19 +119,24 @@ def probe_bytes_at_most(lengths: dict[int, int], threshold: int) -> float:
     return sum(keys * per_key(length) for length, keys in lengths.items())
 
 
+def crowded_buckets(index: DataFrame, blocking: Blocking) -> DataFrame:
+    """Each crowded ``bucket`` with its ``members``, estimated from a sample of the keys."""
+    return (
+        index.where(f"pmod(xxhash64(key, 'sample'), {blocking.sample_step}) = 0")
+        .groupBy("bucket")
+        .agg(F.expr(f"count(*) * {blocking.sample_step} AS members"))
+        .where(f"members > {blocking.crowded_bucket}")
+    )
+
+
 def thin_out(buckets: Buckets, blocking: Blocking, tasks: int) -> Buckets:
     """Replace each crowded bucket by smaller ones that find the same matches.
 
     The sample only decides which buckets get this treatment, and has no effect on the result.
     """
-    sizes = (
-        buckets.index.where(f"pmod(xxhash64(key, 'sample'), {blocking.sample_step}) = 0")
-        .groupBy("bucket")
-        .agg(F.expr(f"count(*) * {blocking.sample_step} AS members"))
-    )
-    crowded = materialize(sizes.where(f"members > {blocking.crowded_bucket}"), "crowded")
-    found, pairs = crowded.selectExpr("count(*)", "sum(pow(members, 2))").first()
-    if not found or pairs <= blocking.tolerated_pairs:
+    crowded = materialize(crowded_buckets(buckets.index, blocking), "crowded")
+    found = crowded.count()
+    if not found:
         return buckets
 
     crowded = crowded.hint("broadcast" if found <= _BROADCAST_BUCKETS else "merge")
@@ -141,6 +150,10 @@ def thin_out(buckets: Buckets, blocking: Blocking, tasks: int) -> Buckets:
         finer = _take_pieces(*(side.drop("members").join(cuts, "bucket") for side in crowd))
         parts.append(thin_out(finer, replace(blocking, recuts=blocking.recuts - 1), tasks))
         crowd = [side.join(cuts, "bucket", "left_anti") for side in crowd]
+        few_edits = F.col("budget") <= _MOST_DELETIONS
+        shortened = _delete_characters(*(side.where(few_edits).drop("members") for side in crowd))
+        parts.append(thin_out(shortened, replace(blocking, recuts=0), tasks))
+        crowd = [side.where(~few_edits) for side in crowd]
     parts.append(_salt(*crowd, blocking))
     return Buckets(*map(union_all, zip(*parts)))
 
@@ -210,7 +223,12 @@ def _cut_where_keys_differ(index: DataFrame) -> DataFrame:
         .where("total / pieces > ln(2 * probes_per_key)")
         .withColumn("piece", F.expr("int((running - information / 2) / total * pieces)"))
         .groupBy("bucket", "pieces", "piece")
-        .agg(F.min("place").alias("start"), F.expr("int(count(*)) AS width"))
+        .agg(
+            F.min("place").alias("start"),
+            F.expr("int(count(*)) AS width"),
+            F.sum("information").alias("information"),
+        )
+        .where(f"pieces > {_MOST_DELETIONS + 1} OR information > ln({_STRONG_PIECE})")
         .withColumn("filled", F.count("*").over(bucket))
         .where("filled = pieces")
         .select("bucket", "piece", "start", "width")
@@ -234,6 +252,24 @@ def _take_pieces(index: DataFrame, probes: DataFrame) -> Buckets:
     return Buckets(index.selectExpr(*taken), shifted.selectExpr(*taken))
 
 
+def _delete_characters(index: DataFrame, probes: DataFrame) -> Buckets:
+    """Move into ``bucket`` each subsequence of ``rest`` that is just long enough for a match."""
+    growths = probes.select("bucket", "growth").distinct()
+
+    def shortened(side: DataFrame, deletions: str) -> DataFrame:
+        one_less = "transform(sequence(1, greatest(length(text), 1)), at -> overlay(text, '', at, 1))"
+        subsequences = f"""aggregate(array_repeat(0, int({deletions})), array(rest),
+            (texts, _) -> array_distinct(flatten(transform(texts, text -> {one_less}))))"""
+        return side.selectExpr("* EXCEPT (rest)", f"explode({subsequences}) AS rest").selectExpr(
+            "* EXCEPT (bucket, rest)", "xxhash64(bucket, rest) AS bucket", "'' AS rest"
+        )
+
+    return Buckets(
+        shortened(attach(index, growths, ["bucket"], "inner"), "(budget - growth) div 2").drop("growth"),
+        shortened(probes, "(budget + growth) div 2"),
+    )
+
+
 def _salt(index: DataFrame, probes: DataFrame, blocking: Blocking) -> Buckets:
     """Deal a bucket's indexed keys into shares of bounded size, and send each probe to all."""
     shares = f"ceil(members / {blocking.crowded_bucket})"

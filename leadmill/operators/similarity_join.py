@@ -5,6 +5,7 @@ of them inside the join, and the few that remain are scored exactly.
 """
 
 from bisect import bisect_right
+from dataclasses import replace
 from itertools import accumulate
 from math import sqrt
 
@@ -18,6 +19,7 @@ from leadmill.operators.blocking import (
     Blocking,
     Buckets,
     Keys,
+    crowded_buckets,
     first_buckets,
     probe_bytes_at_most,
     thin_out,
@@ -27,13 +29,16 @@ from leadmill.scratch import materialize_only
 
 EXACT = Blocking()
 
+# A piece must mean the same in a sample as in the whole, however rare its keys' length is there.
+_ALWAYS_CUT = Blocking(rare_length=0)
+
 _PAIR = ("left_key", "right_key")
 
 # Sampling this many times sqrt(n) of n keys yields about the same number of pairs for any n.
 _SAMPLE_FACTOR = 60
 
-# A sample with fewer pairs says too little to leave out any probe.
-_LEAST_SAMPLED_PAIRS = 200
+# Kinds of probe that a sample never shows stand for fewer sampled pairs than this, 999 times in 1,000.
+_UNSEEN_PAIRS = 7
 
 
 def similar_pairs(
@@ -68,23 +73,24 @@ def most_similar_pairs(
     in few ways. So only the kinds of probe that pay off on a sample of these keys are sent.
     """
     kinds = productive_probes(keys, threshold, recall)
-    return similar_pairs(keys, threshold, Blocking(probe_kinds=kinds))
+    return similar_pairs(keys, threshold, replace(_ALWAYS_CUT, probe_kinds=kinds))
 
 
 def productive_probes(keys: DataFrame, threshold: int, recall: float) -> tuple[tuple[int, int], ...]:
-    """The kinds of probe that miss, on a sample, only a third of what ``recall`` allows; or none."""
-    rate = _SAMPLE_FACTOR / sqrt(keys.count() or 1)
-    if rate > 0.5:
-        return ()
+    """The kinds of probe that miss, on a sample, only a third of what ``recall`` allows.
+
+    Part of that allowance is set aside for the pairs outside the sample. If it doesn't even cover
+    those, nothing can be left out, and the empty result stands for all kinds.
+    """
+    rate = min(1.0, _SAMPLE_FACTOR / sqrt(keys.count() or 1))
     sample = keys.toDF("key").where(f"pmod(xxhash64(key, 'recall'), 1000000) < {rate} * 1000000")
-    pairs = _matches(sample, sample, threshold, EXACT, one_way=True)
+    pairs = _matches(sample, sample, threshold, _ALWAYS_CUT, one_way=True)
     by_kind = pairs.groupBy(F.expr("length(left_key) - length(right_key)"), "first_piece").count()
     yields = sorted((found, growth, piece) for growth, piece, found in by_kind.collect())
     missed = list(accumulate(found for found, *_ in yields))
-    if not missed or missed[-1] < _LEAST_SAMPLED_PAIRS:
-        return ()
-    dispensable = bisect_right(missed, missed[-1] * (1 - recall) / 3)
-    return tuple((growth, piece) for _, growth, piece in yields[dispensable:])
+    allowance = sum(missed[-1:]) * (1 - recall) / 3 - _UNSEEN_PAIRS * (1 - rate**2)
+    kept = yields[bisect_right(missed, allowance) :] if allowance >= 0 else []
+    return tuple((growth, piece) for _, growth, piece in kept)
 
 
 def _matches(
@@ -105,14 +111,17 @@ def _matches(
     def scored(chosen: Buckets, strategy: str) -> DataFrame:
         return _verify(_candidates(chosen, one_way, strategy), threshold, tasks)
 
+    # With few keys on either side, no bucket can hold more than a linear number of comparisons.
+    crowd = min(sum(probing.lengths.values()), max(indexed.lengths.values(), default=0))
+    if crowd > blocking.crowded_bucket:
+        index = first_buckets(sides[1], sides[0], threshold, blocking, one_way).index
+        if not crowded_buckets(index, blocking).isEmpty():
+            return materialize_only(
+                spark, lambda: scored(thin_out(buckets, blocking, tasks), "merge"), "matches"
+            )
     # Spark's size estimates ignore the fan-out into pieces, so the strategy is not left to it.
-    if probe_bytes_at_most(probing.lengths, threshold) <= blocking.broadcast_bytes:
-        return scored(buckets, "broadcast")
-    if sum(keys * keys for keys in indexed.lengths.values()) <= blocking.tolerated_pairs:
-        return scored(buckets, "merge")
-    return materialize_only(
-        spark, lambda: scored(thin_out(buckets, blocking, tasks), "merge"), "matches"
-    )
+    small = probe_bytes_at_most(probing.lengths, threshold) <= blocking.broadcast_bytes
+    return scored(buckets, "broadcast" if small else "merge")
 
 
 def _measure(left: DataFrame, right: DataFrame) -> list[Keys]:

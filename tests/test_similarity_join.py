@@ -18,7 +18,7 @@ from tests.support import columns, plan_of
 
 ALWAYS_CUT = Blocking(rare_length=0)
 SHUFFLED = replace(ALWAYS_CUT, broadcast_bytes=0)
-CROWDED = replace(SHUFFLED, crowded_bucket=8, tolerated_pairs=0, sample_step=1)
+CROWDED = replace(SHUFFLED, crowded_bucket=8, sample_step=1)
 
 
 @pytest.fixture
@@ -90,6 +90,29 @@ def test_crowded_buckets_are_split_and_lose_nothing(
     assert split.index.groupBy("bucket").count().agg({"count": "max"}).first()[0] <= 24
 
 
+def numbered(count):
+    return [f"customer {number:09}" for number in range(count)]
+
+
+def test_numbered_keys_equal_comparing_all_pairs(spark):
+    keys = [*numbered(130), "customer 00000012", "customer 0000001", "customer 00000012345", "customers 000000012"]
+    found = similar_pairs(columns(spark, key=keys), blocking=replace(CROWDED, crowded_bucket=40))
+    assert scores(found) == brute_force.matching_pairs(keys)
+
+
+@pytest.mark.parametrize("count", [2000, 8000, 32_000])
+def test_candidates_for_numbered_keys_follow_the_true_pairs(spark, monkeypatch, count):
+    compared, candidates = [], joins._candidates
+
+    def counting(buckets, *args):
+        compared.append(buckets.index.join(buckets.probes, "bucket").count())
+        return candidates(buckets, *args)
+
+    monkeypatch.setattr(joins, "_candidates", counting)
+    pairs = similar_pairs(columns(spark, key=numbered(count))).count()
+    assert compared[0] <= 12 * pairs < count * 1000
+
+
 def test_the_bound_that_allows_a_broadcast_holds(spark, joined_buckets):
     keys = columns(spark, key=["𠮷" * length for length in range(1, 60)])
     similarity_join(keys, keys, 85, ALWAYS_CUT)
@@ -128,8 +151,9 @@ def test_the_approximate_join_works_as_hard_as_the_keys_require(spark, edits, ki
     assert len(found) >= 0.9 * len(exact)
 
 
-def test_the_approximate_join_finds_most_real_pairs(spark, data_root):
-    folder = str(data_root / "sf0.1")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_approximate_join_finds_most_real_pairs(spark, data_root, size):
+    folder = str(data_root / size)
     inputs = Inputs(spark, folder)
     keys = spellings(inputs.read(POSTINGS), inputs.read(COMPANIES)).select("name_key")
     found, exact = scores(approx_name_similarity_join(spark, folder)), scores(similar_pairs(keys))
