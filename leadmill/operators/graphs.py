@@ -24,16 +24,20 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     ``edges`` has the bigint columns ``earlier`` < ``later``. What is not returned is the
     lexicographically first maximal independent set (Blelloch, Fineman and Shun, SPAA 2012).
 
-    A pass splits the nodes into consecutive ranges and decides, within each, every node that does
-    not depend on an undecided node of another range. A whole chain inside a range thus falls in
-    one pass, and the first range is always finished.
+    A pass first displaces, by joins, the neighbours of all nodes that have no earlier one. That
+    settles every star and clique. It splits the nodes that are left into consecutive ranges and
+    decides, within each, every node that does not depend on an undecided node of another range. A
+    whole chain inside a range thus falls in one pass, and the first range is always finished.
     """
     displaced = []
     while True:
-        live = materialize(edges, "edges")
+        settled = materialize(_settle_roots(materialize(edges, "edges")), "settled")
+        displaced.append(settled.where("earlier IS NULL").selectExpr("later AS node"))
+        live = settled.where("earlier IS NOT NULL")
         ranges = ceil(live.count() / edges_per_task)
-        fates = materialize(_sweep(_in_ranges(live, ranges)), "fates")
-        displaced.append(fates.where("NOT undecided").select("node"))
+        if ranges:
+            fates = materialize(_sweep(_in_ranges(live, ranges)), "fates")
+            displaced.append(fates.where("NOT undecided").select("node"))
         if ranges <= 1:
             return union_all(displaced)
         waiting = fates.where("undecided").selectExpr("node AS later")
@@ -42,6 +46,14 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
         )
 
 
+def _settle_roots(edges: DataFrame) -> DataFrame:
+    """The ``later`` neighbours of the roots, with a null ``earlier``, and the edges that touch none."""
+    of_roots = edges.join(edges.selectExpr("later AS earlier"), "earlier", "left_anti")
+    beaten = of_roots.select("later").distinct()
+    leftover = edges.join(beaten, "later", "left_anti").join(beaten.toDF("earlier"), "earlier", "left_anti")
+    return union_all([leftover, beaten])
+
+
 def _in_ranges(edges: DataFrame, ranges: int) -> DataFrame:
     """Edges in ranges of ``later``, flagged where another range may have a say on ``earlier``."""
     if ranges <= 1:

@@ -1,8 +1,9 @@
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
 
+from leadmill.operators import graphs
 from leadmill.operators.dedupe import assign_to_survivors, fuzzy_dedupe
 from leadmill.operators.graphs import connected_components, displaced_nodes
 from tests import brute_force
@@ -32,6 +33,15 @@ def test_displaced_nodes_are_those_of_a_walk_in_order(spark, edges, edges_per_ta
     assert sorted(row.node for row in found.collect()) == sorted(set(nodes) - set(kept))
 
 
+def test_only_the_edges_that_joins_leave_open_reach_python(spark, monkeypatch):
+    swept, sweep = [], graphs._sweep
+    monkeypatch.setattr(graphs, "_sweep", lambda edges: swept.append(edges) or sweep(edges))
+    star, clique = {(10, leaf) for leaf in range(11, 60)}, set(combinations(range(60, 80), 2))
+    assert displaced_nodes(edge_frame(spark, star | clique)).count() == 49 + 19 and not swept
+    displaced_nodes(edge_frame(spark, star | clique | set(pairwise(range(5)))))
+    assert tuples(*swept, "earlier", "later") == [(2, 3), (3, 4)]
+
+
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])
 @pytest.mark.parametrize("edges", [CHAIN, HUB_AND_NOISE], ids=["chain", "hub"])
 def test_components_are_the_groups_that_edges_connect(spark, edges, edges_per_task):
