@@ -1,13 +1,14 @@
 """Market segments, mined from the free-text phrases that describe what companies do.
 
-A phrase such as "Low-cost meal delivery for farms" names an activity and perhaps an audience. An
-English activity ends in its subject and starts with qualifiers, so companies in one market share
-an *ending*. Endings are counted over the whole registry, and a company's segment is the shortest
-one that is a term in its own right: "meal delivery", but not "editing tools" if nearly everyone
-who says that says "video editing tools".
+A phrase such as "Provider of low-cost meal delivery for farms" is a row of noun phrases, parted by
+connectives. An English noun phrase ends in its subject and starts with qualifiers, so companies in
+one market share an *ending*, wherever it stands in their phrases. The endings of all parts are
+counted over the whole registry, without regard to plurals. A company's segment is the shortest of
+its endings that is a term in its own right: "meal delivery", but not "editing tools" if nearly
+everyone who says that says "video editing tools".
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.text import plain_words
@@ -17,14 +18,16 @@ from leadmill.scratch import materialize
 UNKNOWN = "unknown"
 OTHER = "other"
 
-# Words that end the naming of the main activity, and those of them that introduce its audience.
-_CONNECTIVES = "and|at|by|for|from|in|of|on|serving|that|through|to|using|via|with"
-_AUDIENCE_CONNECTIVES = "for|serving"
+# Connectives by what follows them: an audience, a circumstance, or more of the activity itself.
+_AUDIENCE = "for|serving"
+_CIRCUMSTANCE = "at|by|from|in|on|that|through|to|using|via|with"
+_CONNECTIVES = f"{_AUDIENCE}|{_CIRCUMSTANCE}|and|of"
 
+# A part that could be said of any business.
+_FILLER = "^(related|other|more)( |$)|(^| )(provider|maker|supplier|specialist|expert|leader)s?$"
 
-def industry_segments(
-    companies: DataFrame, min_companies: int = 2, dominance: float = 0.8, max_words: int = 4
-) -> DataFrame:
+
+def industry_segments(companies: DataFrame, min_companies: int = 2, dominance: float = 0.8) -> DataFrame:
     """Each company's ``segment`` and ``audience``, with the segment's size and passed companies.
 
     Args:
@@ -32,33 +35,28 @@ def industry_segments(
         min_companies: An ending shared by fewer is no segment. A company without a shared ending
             is in ``OTHER``, and one without a phrase in ``UNKNOWN``.
         dominance: An ending is only part of a term if this share of its uses has one longer ending.
-        max_words: The longest name that a segment may have.
     """
-    phrase = plain_words("industry")
-    described = materialize(
-        companies.select(
-            F.col("id").alias("company_id"),
-            "industry",
-            F.expr("lower(passed_lookup) = 'yes' AS passed"),
-            F.regexp_replace(phrase, f" (?:{_CONNECTIVES}) .*", "").alias("activity"),
-            F.regexp_extract(phrase, f" (?:{_AUDIENCE_CONNECTIVES}) (.+)", 1).alias("audience"),
-        ),
-        "activities",
+    described = companies.select(
+        F.col("id").alias("company_id"),
+        "industry",
+        F.expr("lower(passed_lookup) = 'yes' AS passed"),
+        plain_words("industry").alias("phrase"),
     )
-    activities = described.where("activity <> ''").groupBy("activity").count()
-    endings = activities.selectExpr(
-        "*", f"explode(sequence(1, least(size(split(activity, ' ')), {max_words}))) AS words"
-    ).selectExpr("*", "substring_index(activity, ' ', -words) AS ending")
+    described = materialize(described, "phrases")
+    endings = materialize(_endings(described.where("phrase <> ''").groupBy("phrase").count()), "endings")
     options = attach(endings, _terms(endings, min_companies, dominance), ["ending"], "inner")
     # A single word such as "services" is too broad, and only serves where nothing longer does.
-    preference = [F.expr("NOT stands_alone"), F.expr("words = 1"), "words"]
-    segments = first_per(options, ["activity"], preference).select("activity", "ending")
+    preference = ["aside", F.expr("NOT stands_alone"), F.expr("words = 1"), "part_no", "words"]
+    chosen = first_per(options, ["phrase"], preference)
+    spellings = chosen.groupBy("ending", "wording").agg(F.sum("count").alias("uses"))
+    labels = first_per(spellings, ["ending"], [F.expr("-uses"), "wording"]).select("ending", "wording")
+    segments = attach(chosen.select("phrase", "ending"), labels, ["ending"])
 
-    assigned = described.join(materialize(segments, "segments"), "activity", "left").selectExpr(
+    assigned = described.join(materialize(segments, "segments"), "phrase", "left").selectExpr(
         "company_id",
         "industry",
-        f"coalesce(ending, if(activity <> '', '{OTHER}', '{UNKNOWN}')) AS segment",
-        "nullif(audience, '') AS audience",
+        f"coalesce(wording, if(phrase <> '', '{OTHER}', '{UNKNOWN}')) AS segment",
+        f"nullif(regexp_extract(phrase, ' (?:{_AUDIENCE}) (.+)', 1), '') AS audience",
         "passed",
     )
     sizes = assigned.groupBy("segment").agg(
@@ -69,6 +67,36 @@ def industry_segments(
     )
 
 
+def _endings(phrases: DataFrame) -> DataFrame:
+    """Every ``ending`` of every part of each phrase, in the singular, and its ``wording`` there.
+
+    A part is an ``aside`` if it names an audience or a circumstance. The last word before "and" or
+    "of" means little alone, as in "oil and gas drilling", so that is no ending.
+    """
+    parts = phrases.selectExpr("*", f"split(phrase, ' (?=(?:{_CONNECTIVES}) )') AS parts").selectExpr(
+        "*", "posexplode(parts) AS (part_no, part)"
+    )
+    return (
+        parts.selectExpr(
+            "phrase",
+            "count",
+            "part_no",
+            f"part RLIKE '^(?:{_AUDIENCE}|{_CIRCUMSTANCE}) ' AS aside",
+            f"regexp_replace(part, '^(?:{_CONNECTIVES}) ', '') AS part",
+            "coalesce(get(parts, part_no + 1) RLIKE '^(?:and|of) (?!related |other |more)', false) AS open",
+        )
+        .where(~F.col("part").rlike(_FILLER))
+        .selectExpr("*", "explode(sequence(1, size(split(part, ' ')))) AS words")
+        .where("words > 1 OR NOT open")
+        .selectExpr("* EXCEPT (part, open)", "substring_index(part, ' ', -words) AS wording")
+        .withColumn("ending", _singular("wording"))
+    )
+
+
+def _singular(text: str) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, r"(?<=\w\w)ies\b", "y"), r"(?<=\w\w[^\Wsu])s\b", "")
+
+
 def _terms(endings: DataFrame, min_companies: int, dominance: float) -> DataFrame:
     """The shared endings, and whether each ``stands_alone`` or is mostly part of a longer one."""
     uses = endings.groupBy("ending", "words").agg(F.sum("count").alias("uses"))
