@@ -6,8 +6,9 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadmill import schemas
 from leadmill.config import Settings
@@ -15,7 +16,7 @@ from leadmill.operators.integrity import integrity_violations
 from leadmill.operators.postings import cap_results
 from leadmill.plans import audit, backfill, company_jobs, contact_jobs, ingest, maintenance
 from leadmill.plans.install import create_state
-from leadmill.plans.lead_run import run_leads
+from leadmill.plans.lead_run import run_leads, run_new_postings
 from leadmill.plans.steps import wanted_postings
 from leadmill.queries import catalogue
 from leadmill.session import get_session
@@ -26,31 +27,45 @@ from leadmill.streaming import postings as posting_streams
 from leadmill.streaming import replies as reply_streams
 from leadmill.streaming.sink import run_stream
 
-_STEPS: dict[str, Callable] = {
-    "resolve": company_jobs.resolve_companies,
-    "request-lookups": company_jobs.request_lookups,
-    "enrich": company_jobs.enrich_companies,
-    "retry-lookups": company_jobs.retry_pending_lookups,
-    "refresh-verdicts": company_jobs.refresh_verdicts,
-    "append-history": company_jobs.append_job_history,
-    "upsert-companies": company_jobs.upsert_posted_companies,
-    "request-contacts": contact_jobs.request_contacts,
-    "discover": contact_jobs.discover_contacts,
-    "insert-verified": contact_jobs.insert_all_verified,
-    "refresh-contacts": contact_jobs.refresh_contact_statuses,
-    "apply-acks": contact_jobs.apply_acks,
-    "merge-companies": maintenance.merge_duplicate_companies,
-    "compact-history": maintenance.compact_job_history,
+# The options that each kind of work heeds. Any other is refused rather than ignored.
+_SEARCH = ("roles", "sites", "country", "lookback_hours")
+_MATCH, _JUDGE, _FIND, _TIME = ("match_threshold",), ("max_employees",), ("categories",), ("run_time",)
+_EXPORT = ("batch_size", "campaign_id", "skip_known_emails")
+_WHOLE_RUN = _MATCH + _JUDGE + _FIND + _EXPORT
+
+
+class _Job(NamedTuple):
+    function: Callable
+    options: tuple[str, ...] = ()
+
+
+_STEPS = {
+    "resolve": _Job(company_jobs.resolve_companies, _TIME + _MATCH),
+    "request-lookups": _Job(company_jobs.request_lookups, _TIME + _MATCH),
+    "enrich": _Job(company_jobs.enrich_companies, _TIME + _MATCH + _JUDGE),
+    "settle-lookups": _Job(company_jobs.settle_late_replies, _TIME + _JUDGE),
+    "retry-lookups": _Job(company_jobs.retry_pending_lookups, _TIME + _JUDGE),
+    "list-requests": _Job(company_jobs.publish_outstanding_requests, _TIME + _MATCH + _JUDGE + _FIND),
+    "refresh-verdicts": _Job(company_jobs.refresh_verdicts, _JUDGE),
+    "append-history": _Job(company_jobs.append_job_history, _TIME + _MATCH),
+    "upsert-companies": _Job(company_jobs.upsert_posted_companies, _TIME),
+    "request-contacts": _Job(contact_jobs.request_contacts, _FIND),
+    "discover": _Job(contact_jobs.discover_contacts, _TIME + _FIND),
+    "insert-verified": _Job(contact_jobs.insert_all_verified, _TIME),
+    "refresh-contacts": _Job(contact_jobs.refresh_contact_statuses),
+    "apply-acks": _Job(contact_jobs.apply_acks, _TIME),
+    "merge-companies": _Job(maintenance.merge_duplicate_companies, _MATCH),
+    "compact-history": _Job(maintenance.compact_job_history),
 }
 
-_STREAMS: dict[str, Callable] = {
-    "runs": posting_streams.daily_lead_runs,
-    "adverts": posting_streams.track_adverts,
-    "counts": posting_streams.count_postings,
-    "alerts": posting_streams.raise_hiring_alerts,
-    "verdicts": reply_streams.merge_verdicts,
-    "confirmations": reply_streams.confirm_candidates,
-    "acks": reply_streams.sync_acknowledged,
+_STREAMS = {
+    "runs": _Job(posting_streams.daily_lead_runs, _SEARCH + _WHOLE_RUN),
+    "adverts": _Job(posting_streams.track_adverts),
+    "counts": _Job(posting_streams.count_postings),
+    "alerts": _Job(posting_streams.raise_hiring_alerts, _MATCH),
+    "verdicts": _Job(reply_streams.merge_verdicts, _JUDGE),
+    "confirmations": _Job(reply_streams.confirm_candidates),
+    "acks": _Job(reply_streams.sync_acknowledged),
 }
 
 _STREAMED_TABLES = (
@@ -64,7 +79,11 @@ _STREAMED_TABLES = (
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if idle := _idle_options(args):
+        parser.error(f"{', '.join(map(_flag, idle))} would have no effect here")
+    vars(args).setdefault("run_time", datetime.now(UTC))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leadmill").setLevel(logging.INFO)
     return args.command(get_session(), args) or 0
@@ -79,19 +98,27 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landed search results into the stored postings, setting broken lines aside."""
     store = Store(spark, args.state)
     if args.format == "csv":
-        ingest.ingest_csv_sets(store, [CsvSet(args.folder, args.columns.split(","))])
+        columns = args.columns.split(",") if args.columns else schemas.POSTINGS.columns
+        ingest.ingest_csv_sets(store, [CsvSet(args.folder, columns)])
     else:
         ingest.ingest_search_folders(store, args.folder, args.format)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Do one whole run over all postings."""
+    """Do one whole run over the postings that were scraped by its time and that no run has taken."""
     store, inputs = _open(spark, args)
     postings = (store if args.ingested else inputs).read(schemas.POSTINGS)
     settings = _settings(args)
-    if args.wanted_only:
-        postings = cap_results(wanted_postings(postings, settings), settings.results_per_search)
-    run_id = run_leads(store, inputs, postings, args.run_time, settings)
+
+    def choose(rows: DataFrame) -> DataFrame:
+        if not args.wanted_only:
+            return rows
+        return cap_results(wanted_postings(rows, settings), settings.results_per_search)
+
+    if args.all_postings:
+        run_id = run_leads(store, inputs, choose(postings), args.run_time, settings)
+    else:
+        run_id = run_new_postings(store, inputs, postings, args.run_time, settings, choose)
     store.read(schemas.RUNS, audit.run_part(run_id)).show(vertical=True)
 
 
@@ -106,7 +133,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _step(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do one stage of a run, or one housekeeping job, on its own."""
     store, inputs = _open(spark, args)
-    job = _STEPS[args.name]
+    job = _STEPS[args.name].function
     _call(job, store=store, inputs=inputs, run_time=args.run_time, settings=_settings(args))
 
 
@@ -115,12 +142,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     store, inputs = _open(spark, args)
     streams = {table.name: inputs.stream(table, args.files_per_batch) for table in _STREAMED_TABLES}
     context = {"inputs": inputs, "blocklist": inputs.blocklist, "settings": _settings(args)}
-    run_stream(_call(_STREAMS[args.name], store=store, **context, **streams), args.every)
+    run_stream(_call(_STREAMS[args.name].function, store=store, **context, **streams), args.every)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export the unsent leads under a run id, in place of what that run exported before."""
-    contact_jobs.export_leads(*_open(spark, args), args.run_id, _settings(args))
+    """Export the unsent leads under a run id. A run never has two documents for one batch."""
+    try:
+        if contact_jobs.export_leads(*_open(spark, args), args.run_id, _settings(args)) is None:
+            print(f"Run {args.run_id} has been answered, so its export stays as it is.")
+    except contact_jobs.AlreadyExportedError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,7 +206,21 @@ def _existing(spark: SparkSession, root: str, output_root: str | None = None) ->
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args})
+
+
+def _idle_options(args: argparse.Namespace) -> list[str]:
+    """The options that were given although the chosen job does not use them."""
+    given = vars(args).keys() & _OPTIONS.keys()
+    if args.command in (_step, _stream):
+        return sorted(given - set((_STEPS if args.command is _step else _STREAMS)[args.name].options))
+    if args.command is _run and not args.wanted_only:
+        return sorted(given - set(_TIME + _WHOLE_RUN))
+    return ["columns"] if args.command is _ingest and args.columns and args.format != "csv" else []
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
 
 
 def _call(job: Callable, **available: object) -> object:
@@ -193,6 +238,30 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+_OPTIONS = {
+    "run_time": {"type": _moment, "help": "ISO time, UTC (default: now)"},
+    "roles": {"nargs": "+"},
+    "sites": {"nargs": "+"},
+    "country": {},
+    "lookback_hours": {"type": int},
+    "results_per_search": {"type": int},
+    "match_threshold": {"type": int},
+    "max_employees": {"type": int},
+    "categories": {"nargs": "+", "help": "best first"},
+    "batch_size": {"type": int},
+    "campaign_id": {},
+    "skip_known_emails": {"action": "store_true"},
+}
+
+
+def _options(*names: str) -> argparse.ArgumentParser:
+    """A parent parser with these options, which are absent from the arguments unless given."""
+    parser = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    for name in names:
+        parser.add_argument(_flag(name), **_OPTIONS[name])
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     state = argparse.ArgumentParser(add_help=False)
     state.add_argument("--state", required=True, help="folder of the stored state")
@@ -200,22 +269,6 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[state])
     job.add_argument("--input", required=True, help="folder of postings and service replies")
     job.add_argument("--output", help="folder for requests and exports (default: the state's)")
-    job.add_argument("--roles", nargs="+", default=Settings.roles)
-    job.add_argument("--sites", nargs="+", default=Settings.sites)
-    job.add_argument("--country", default=Settings.country)
-    job.add_argument("--lookback-hours", type=int, default=Settings.lookback_hours)
-    job.add_argument("--results-per-search", type=int, default=Settings.results_per_search)
-    job.add_argument("--match-threshold", type=int, default=Settings.match_threshold)
-    job.add_argument("--max-employees", type=int, default=Settings.max_employees)
-    job.add_argument("--categories", nargs="+", default=Settings.categories, help="best first")
-    job.add_argument("--batch-size", type=int, default=Settings.batch_size)
-    job.add_argument("--campaign-id", default=Settings.campaign_id)
-    job.add_argument("--skip-known-emails", action="store_true")
-
-    timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument(
-        "--run-time", type=_moment, default=datetime.now(UTC), help="ISO time, UTC (default: now)"
-    )
 
     ingested = argparse.ArgumentParser(add_help=False)
     ingested.add_argument("--ingested", action="store_true", help="use the postings from ingest")
@@ -224,14 +277,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(
-        command: Callable, *parents: argparse.ArgumentParser, menu: dict[str, Callable] | None = None
+        command: Callable, *parents: argparse.ArgumentParser, menu: dict[str, _Job] | None = None
     ) -> argparse.ArgumentParser:
         sub = commands.add_parser(
             command.__name__.lstrip("_"),
             parents=parents,
             help=_summary(command),
             description=_summary(command),
-            epilog="\n".join(f"{name}: {_summary(item)}" for name, item in (menu or {}).items()),
+            epilog="\n".join(f"{name}: {_summary(item.function)}" for name, item in (menu or {}).items()),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         sub.set_defaults(command=command)
@@ -243,23 +296,23 @@ def _parser() -> argparse.ArgumentParser:
     loader = add(_ingest, state)
     loader.add_argument("folder")
     loader.add_argument("--format", choices=["json", "csv", "parquet"], default="json")
-    loader.add_argument("--columns", default=",".join(schemas.POSTINGS.columns), help="CSV header")
-    add(_run, job, timed, ingested).add_argument(
-        "--wanted-only", action="store_true", help="apply the search filter and result cap first"
-    )
-    add(_backfill, job, ingested)
-    add(_step, job, timed, menu=_STEPS)
-    streamer = add(_stream, job, menu=_STREAMS)
+    loader.add_argument("--columns", help="CSV header (default: all columns of the postings)")
+    runner = add(_run, job, ingested, _options(*_OPTIONS))
+    runner.add_argument("--wanted-only", action="store_true", help="apply the search filter and result cap")
+    runner.add_argument("--all-postings", action="store_true", help="take all, and mark none as taken")
+    add(_backfill, job, ingested, _options(*_SEARCH, *_WHOLE_RUN))
+    add(_step, job, _options(*_TIME, *_MATCH, *_JUDGE, *_FIND), menu=_STEPS)
+    streamer = add(_stream, job, _options(*_SEARCH, *_WHOLE_RUN), menu=_STREAMS)
     streamer.add_argument("--every", help="keep running, and poll at this interval: '5 minutes'")
     streamer.add_argument("--files-per-batch", type=int)
-    add(_export, job).add_argument("--run-id", type=int, required=True)
+    add(_export, job, _options(*_EXPORT)).add_argument("--run-id", type=int, required=True)
     add(_delete, state).add_argument("--where", required=True, help="SQL condition on companies")
     feed = add(_changes, state)
     feed.add_argument("--since", type=int, required=True, help="version of the state")
     feed.add_argument("--output", help="folder for the change table (default: the state's)")
     add(_check, state)
     add(_status, state)
-    query = add(_query, menu=catalogue())
+    query = add(_query, menu={name: _Job(function) for name, function in catalogue().items()})
     query.add_argument("--input", required=True, help="folder of all tables")
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser

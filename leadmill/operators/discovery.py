@@ -80,13 +80,17 @@ def current_verifications(verifications: DataFrame, **totals: Column) -> DataFra
     return last_per(replies, ["email"], ["received_at", "response_id"], **totals)
 
 
+def answered_requests(finder_responses: DataFrame) -> DataFrame:
+    """The requests that are ``answered``. A failed call counts, because it is never repeated."""
+    return finder_responses.selectExpr(*REQUEST, "true AS answered").distinct()
+
+
 def finder_answers(
     finder_responses: DataFrame, categories: Sequence[str] = DECISION_MAKER_CATEGORIES
 ) -> DataFrame:
     """One row per ``answered`` request, with its decision maker if the replies name one."""
-    answered = finder_responses.selectExpr(*REQUEST, "true AS answered").distinct()
     chosen = decision_makers(candidates(finder_responses), categories).select(*REQUEST, *PERSON)
-    return answered.join(chosen, list(REQUEST), "left")
+    return answered_requests(finder_responses).join(chosen, list(REQUEST), "left")
 
 
 def with_verifier_status(people: DataFrame, verifications: DataFrame) -> DataFrame:

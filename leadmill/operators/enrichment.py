@@ -15,6 +15,7 @@ FLAGS = tuple(f"is_{kind}" for kind in EXCLUDED_KINDS)
 VERDICT_COLUMNS = ("passed_lookup", "rejection_reason", "employee_count", "industry", "domain")
 
 _REPLY = ("response_id", "request_key", "received_at")
+_PARSED_BYTES_PER_CORE = 128 * 2**20
 
 
 def enrichment_queue(resolved: DataFrame) -> DataFrame:
@@ -25,10 +26,10 @@ def enrichment_queue(resolved: DataFrame) -> DataFrame:
     return first_per(wanted, ["company_id"], ["first_seq"], survivors=F.count("*"))
 
 
-def _with_members(responses: DataFrame) -> DataFrame:
-    """Each reply's ``status`` and the JSON ``members`` of its first text block."""
+def _first_texts(responses: DataFrame) -> DataFrame:
+    """Each reply's first ``text`` block, and the ``failure`` if it is not worth reading."""
     first_text = "get(filter(content, block -> block.type = 'text'), 0).text"
-    texts = spread_if_small(responses, bytes_per_core=128 * 2**20).selectExpr(
+    return responses.selectExpr(
         *_REPLY,
         f"""CASE
             WHEN error IS NOT NULL THEN 'error'
@@ -38,6 +39,14 @@ def _with_members(responses: DataFrame) -> DataFrame:
         END AS failure""",
         f"{first_text} AS text",
     )
+
+
+def _every_text(responses: DataFrame) -> DataFrame:
+    return _first_texts(spread_if_small(responses, _PARSED_BYTES_PER_CORE))
+
+
+def _with_members(texts: DataFrame) -> DataFrame:
+    """The ``status`` and the JSON ``members`` of ``_first_texts``."""
     members = json.json_members(F.expr("CASE WHEN failure IS NULL THEN text END"))
     return texts.select(*_REPLY, "failure", once(members).alias("members")).selectExpr(
         *_REPLY, "coalesce(failure, if(size(members) > 0, 'ok', 'no_record')) AS status", "members"
@@ -46,12 +55,16 @@ def _with_members(responses: DataFrame) -> DataFrame:
 
 def parse_records(responses: DataFrame) -> DataFrame:
     """The typed record in each reply, or nulls and the ``status`` that says why. Repeats stay."""
+    return _records(_every_text(responses))
+
+
+def _records(texts: DataFrame) -> DataFrame:
     usable = F.expr("status = 'ok'")
 
     def token(name: str) -> Column:
         return json.member("members", name)
 
-    return _with_members(responses).select(
+    return _with_members(texts).select(
         *_REPLY,
         "status",
         json.as_integer(token("employee_count")).alias("employee_count"),
@@ -62,8 +75,9 @@ def parse_records(responses: DataFrame) -> DataFrame:
 
 
 def latest_records(responses: DataFrame) -> DataFrame:
-    """The record of each ``request_key``'s latest reply, even if that one failed."""
-    return last_per(parse_records(responses), ["request_key"], ["received_at", "response_id"])
+    """The record of each ``request_key``'s latest reply, even if that one failed. No other is parsed."""
+    texts = spread_if_small(_first_texts(responses), _PARSED_BYTES_PER_CORE, by=["request_key"])
+    return _records(last_per(texts, ["request_key"], ["received_at", "response_id"]))
 
 
 def schema_problems(responses: DataFrame) -> DataFrame:
@@ -89,7 +103,7 @@ def schema_problems(responses: DataFrame) -> DataFrame:
     )
     checked = F.array(*(problem(name, fits) for name, fits in required.items()))
     return (
-        _with_members(responses)
+        _with_members(_every_text(responses))
         .where("status = 'ok'")
         .withColumn("names", F.transform("members", lambda entry: json.as_string(entry["key"])))
         .select("response_id", "request_key", F.inline(F.concat(checked, unexpected)))

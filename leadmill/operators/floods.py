@@ -37,6 +37,11 @@ def flood_witnesses(placed: DataFrame, threshold: int, matches_per_key: int) ->
     return witnesses if len(witnesses) == matches_per_key else []
 
 
+def is_flooded(keys: DataFrame, threshold: int) -> bool:
+    """Whether the distinct values of ``name_key`` have far more matching pairs than members."""
+    return bool(flood_witnesses(keys.selectExpr("name_key", "0L AS place"), threshold, FLOOD_MATCHES))
+
+
 def connecting_pairs(
     keys: DataFrame, threshold: int = MATCH_THRESHOLD, matches_per_key: int = FLOOD_MATCHES
 ) -> DataFrame:

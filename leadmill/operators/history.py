@@ -9,7 +9,6 @@ from leadmill.functions.times import instant
 from leadmill.operators.numbering import assign_ids
 from leadmill.operators.postings import blank_to_null, named_postings
 from leadmill.operators.relational import first_per
-from leadmill.schemas import JOBS
 
 # The posting columns that the history keeps, and what it calls them.
 HISTORY_COLUMNS = {
@@ -22,12 +21,15 @@ HISTORY_COLUMNS = {
 
 
 def new_job_rows(resolved: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
-    """A history row for each resolved posting, whatever its verdict, numbered after ``last_id``."""
-    renamed = resolved.select("seq", "company_id", *HISTORY_COLUMNS).withColumnsRenamed(
+    """A history row for each resolved posting, whatever its verdict, numbered after ``last_id``.
+
+    The posting's ``seq`` and ``status`` come along.
+    """
+    renamed = resolved.select("seq", "status", "company_id", *HISTORY_COLUMNS).withColumnsRenamed(
         HISTORY_COLUMNS
     )
     numbered = assign_ids(blank_to_null(renamed, list(HISTORY_COLUMNS.values())), ["seq"], last_id)
-    return JOBS.conform(numbered.withColumn("run_timestamp", instant(run_time)))
+    return numbered.withColumn("run_timestamp", instant(run_time))
 
 
 def _advert_url(url: str) -> Column:

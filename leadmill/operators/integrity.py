@@ -33,9 +33,15 @@ def integrity_violations(state: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def added_violations(
-    before: Mapping[Table, DataFrame], after: Mapping[Table, DataFrame]
+    before: Mapping[Table, DataFrame],
+    after: Mapping[Table, DataFrame],
+    written: Mapping[Table, DataFrame] | None = None,
 ) -> DataFrame:
-    """The ids and unique values that more rows are in dispute about ``after`` than ``before``."""
+    """The ids and unique values that more rows are in dispute about ``after`` than ``before``.
+
+    If nothing was deleted, pass the rows that were ``written``. Only claims on their subjects are
+    then shuffled.
+    """
 
     def offenders(version: str) -> str:
         owners = f"count_if(version = '{version}' AND owns)"
@@ -43,14 +49,14 @@ def added_violations(
         return f"CASE {owners} WHEN 0 THEN {everyone} WHEN 1 THEN 0 ELSE {owners} END AS {version}"
 
     versions = {"before": before, "after": after}
-    return (
-        union_all(
-            _claims(state).selectExpr("*", f"'{name}' AS version") for name, state in versions.items()
-        )
-        .groupBy(_SUBJECT)
-        .agg(*(F.expr(offenders(name)) for name in versions))
-        .where("after > before")
+    claims = union_all(
+        _claims(state).selectExpr("*", f"'{name}' AS version") for name, state in versions.items()
     )
+    if written is not None:
+        subject = F.xxhash64(*_SUBJECT).alias("subject")
+        claims = claims.select("*", subject).join(_claims(written).select(subject), "subject", "left_semi")
+    totals = (F.expr(offenders(name)) for name in versions)
+    return claims.groupBy(_SUBJECT).agg(*totals).where("after > before")
 
 
 def _claims(state: Mapping[Table, DataFrame]) -> DataFrame:

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.similarity import common_length, match_score
-from leadmill.operators.dedupe import distinct_keys, drain_floods, first_sightings, survivors_among
+from leadmill.operators.dedupe import distinct_keys, fuzzy_dedupe
+from leadmill.operators.floods import is_flooded
 from leadmill.operators.numbering import assign_ids, highest_id
 from leadmill.operators.postings import named_postings
-from leadmill.operators.relational import first_per
+from leadmill.operators.relational import first_per, union_all
 from leadmill.operators.similarity_join import similarity_join
 from leadmill.scratch import materialize
 
 NEEDS_LOOKUP = "status IN ('pending', 'new')"
 
+# About one more edit for keys of the usual length.
+_THRESHOLD_STEP = 3
+
 
 def score_pairs(pairs: DataFrame, a: str, b: str, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Add ``lcs``, ``score`` and ``is_match`` for the keys in columns ``a`` and ``b``."""
@@ -66,11 +70,19 @@ def best_matches(
     """The best ``company_id``, lowest on ties, and its ``score`` for each ``name_key`` with one.
 
     ``keys`` must be distinct. ``carry`` names further columns to take from the company. An equal
-    key cannot be beaten, so only the keys that the registry lacks enter the similarity join.
+    key cannot be beaten, so only the keys that the registry lacks enter the similarity join. A
+    flood of spellings is searched with a rising edit budget: a key retires at the first threshold
+    that gives it a match, since every better or tied one has then been found too.
     """
     stored = companies.selectExpr("normalized_key AS name_key").distinct()
-    near = similarity_join(keys.join(stored, "name_key", "left_anti"), stored, threshold)
-    return _best_of(_matching_companies(keys, near, companies, carry))
+    seeking, near = keys.join(stored, "name_key", "left_anti"), []
+    if is_flooded(keys, threshold):
+        for stricter in range(100 - _THRESHOLD_STEP, threshold, -_THRESHOLD_STEP):
+            near.append(materialize(similarity_join(seeking, stored, stricter), "near-keys"))
+            retired = near[-1].selectExpr("left_key AS name_key")
+            seeking = materialize(seeking.join(retired, "name_key", "left_anti"), "keys")
+    near.append(similarity_join(seeking, stored, threshold))
+    return _best_of(_matching_companies(keys, union_all(near), companies, carry))
 
 
 def link_to_registry(
@@ -80,6 +92,7 @@ def link_to_registry(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of ``best_matches`` and a ``match_type`` to rows whose keys may repeat."""
+    rows = materialize(rows, "keyed", companies.sparkSession)
     keys = materialize(rows.select("name_key").distinct(), "keys")
     best = materialize(best_matches(keys, companies, threshold, carry), "best-matches")
     return rows.join(best, "name_key", "left").selectExpr(
@@ -104,10 +117,10 @@ def route_by_cache_status(matched: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Employers:
-    """One posting per employer, and the ``similarity_join`` of their keys with all other keys.
+    """One posting per employer, and the keys that are ``near`` those that the registry lacks.
 
-    Those other keys are the posted ones and the registry's. ``near`` therefore stays complete as
-    long as only posted employers are added to the registry, as in a series of runs.
+    For a series of runs the near keys include the survivors of the other runs. They therefore stay
+    complete as long as only those are added to the registry.
     """
 
     survivors: DataFrame
@@ -120,14 +133,15 @@ def find_employers(
     threshold: int = MATCH_THRESHOLD,
     within: Sequence[str] = (),
 ) -> Employers:
-    """Deduplicate ``postings``, with one similarity join that also serves the registry match."""
-    sightings = first_sightings(named_postings(postings).drop("company"), within=within)
-    firsts = drain_floods(sightings, threshold, within=within)
-    keys = distinct_keys(firsts, within)
-    everyone = keys.union(companies.select("normalized_key")).distinct()
-    near = materialize(similarity_join(keys, everyone, threshold), "near-keys")
-    pairs = near.where("left_key < right_key").toDF("key_a", "key_b", "score")
-    return Employers(survivors_among(firsts, pairs, within=within), near)
+    """Deduplicate ``postings``. Only survivors without an equal key then probe the registry."""
+    named = named_postings(postings).drop("company")
+    stored = companies.selectExpr("normalized_key AS name_key").distinct()
+    survivors = fuzzy_dedupe(named, threshold, within=within)
+    flagged = survivors.join(stored.withColumn("stored", F.lit(True)), "name_key", "left")
+    survivors = materialize(flagged, "survivors", partition_by=within)
+    seeking = distinct_keys(survivors.where("stored IS NULL"), within)
+    sought = stored.union(seeking) if within else stored
+    return Employers(survivors.drop("stored"), similarity_join(seeking, sought, threshold))
 
 
 def classify(employers: Employers, companies: DataFrame) -> DataFrame:

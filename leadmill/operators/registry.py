@@ -1,4 +1,4 @@
-"""Changes to the company registry. Each returns the table as it is afterwards."""
+"""Changes to the company registry. Each works on the whole table or on any of its rows."""
 
 from datetime import datetime
 
@@ -13,12 +13,12 @@ from leadmill.schemas import COMPANIES
 from leadmill.scratch import materialize
 
 
-def add_new_companies(companies: DataFrame, resolved: DataFrame, run_time: datetime) -> DataFrame:
-    """Add a pending company for each of the resolved postings that matched none."""
+def new_companies(resolved: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows to add: a pending company for each of the resolved postings that matched none."""
     new = resolved.where("status = 'new'").selectExpr(
         "company_id AS id", "name", "name_key AS normalized_key"
     )
-    return union_all([companies, new.withColumn("first_seen_at", instant(run_time))])
+    return COMPANIES.conform(new.withColumn("first_seen_at", instant(run_time)))
 
 
 def apply_verdicts(companies: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeping the cluster busy: overlapping independent actions and spreading costly rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from math import ceil
@@ -35,16 +35,17 @@ def task_count(spark: SparkSession, rows: int, least_per_task: int, most_per_tas
     return max(1, min(cores, rows // least_per_task), ceil(rows / most_per_task))
 
 
-def spread_if_small(rows: DataFrame, bytes_per_core: int = 16 * 2**20) -> DataFrame:
+def spread_if_small(rows: DataFrame, bytes_per_core: int = 16 * 2**20, by: Sequence[str] = ()) -> DataFrame:
     """Deal a small scan out to all cores, ahead of work that is costly per row.
 
     A file of a few megabytes is usually one row group, which a single task must read. An input
     of ``bytes_per_core`` or more is split by Spark as it is read, and is not shuffled here.
+    Rows that are dealt ``by`` some columns can then be grouped by them without another shuffle.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = int(scans.head().stats().sizeInBytes()) if scans.size() == 1 else 0
+    size = int(scans.head().stats().sizeInBytes()) if by or scans.size() == 1 else 0
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * bytes_per_core else rows
+    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * bytes_per_core else rows

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.times import instant
@@ -12,6 +12,9 @@ from leadmill.operators.relational import union_all
 from leadmill.schemas import RUN_COUNTERS, RUNS
 from leadmill.sources.store import Snapshot, Store, Transaction
 
+# All that a run counts when none of its postings names an employer. It leaves the backlogs alone.
+NO_SURVIVORS = {"jobs_scraped": 0}
+
 
 def run_part(run_id: int) -> str:
     """The name of the part that a run adds to each table that it appends to."""
@@ -66,8 +69,12 @@ def close_run(
     _record(state, run_id, started_at=now, finished_at=now, error=error, **known)
 
 
-def _record(state: Transaction, run_id: int, **values: object) -> None:
-    row = state.spark.range(run_id, run_id + 1, numPartitions=1).withColumns(
+def run_row(spark: SparkSession, run_id: int, **values: object) -> DataFrame:
+    """One row with the ``id`` of a run and some of its other columns."""
+    return spark.range(run_id, run_id + 1, numPartitions=1).withColumns(
         {name: F.lit(value) for name, value in values.items()}
     )
-    state.put(RUNS, run_part(run_id), row)
+
+
+def _record(state: Transaction, run_id: int, **values: object) -> None:
+    state.put(RUNS, run_part(run_id), run_row(state.spark, run_id, **values))

@@ -12,12 +12,18 @@ from leadmill.config import Settings
 from leadmill.functions.times import utc_day
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.matching import Employers, find_employers
-from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
-from leadmill.plans.lead_run import Prepared, run_leads
-from leadmill.plans.replies import Replies
+from leadmill.plans.lead_run import run_leads
 from leadmill.plans.steps import wanted_postings
-from leadmill.schemas import COMPANIES, EXPORT_MANIFEST, RUN_COUNTERS, RUNS, Table
+from leadmill.schemas import (
+    COMPANIES,
+    EXPORT_MANIFEST,
+    LATE_POSTINGS,
+    RUN_COUNTERS,
+    RUNS,
+    TAKEN_POSTINGS,
+    Table,
+)
 from leadmill.scratch import materialize, scratch_scope
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Snapshot, Store, Transaction
@@ -37,38 +43,34 @@ def backfill(
 
     A day's run takes the postings that its searches asked for, at the time of its last search.
     The day is marked as done in the run's own transaction, so after any stop this resumes exactly
-    at the first day that is missing.
+    at the first day that is missing. Postings that a finished day's run did not see are set aside
+    in ``LATE_POSTINGS``.
     """
     done = store.snapshot()
     landed = _last_search_times(postings)
     run_times = {day: time for day, time in landed if not done.has(SCRAPE_DAYS, str(day))}
-    if skipped := [str(day) for day, _ in landed if day not in run_times]:
-        _log.warning("Ignoring the postings of days that have had their run: %s", ", ".join(skipped))
+    dated = postings.withColumn("scrape_day", utc_day("scraped_at"))
+    if finished := [day for day, _ in landed if day not in run_times]:
+        _quarantine_unseen(store, dated.where(F.col("scrape_day").isin(finished)))
     if not run_times:
         return []
 
-    wanted = wanted_postings(postings, settings).withColumn("scrape_day", utc_day("scraped_at"))
-    wanted = wanted.where(F.col("scrape_day").isin(list(run_times)))
-    with scratch_scope(store.spark):
-        (scrapes, employers), replies = concurrently(
-            store.spark,
-            lambda: _prepare_days(done, wanted, settings),
-            lambda: Replies.digest(inputs, settings),
-        )
-        # A company that another job added meanwhile would be missing from the prepared matches.
-        with store.exclusive(done.version):
-            for day, run_time in run_times.items():
-                of_day = F.col("scrape_day") == day
-                todays = replace(employers, survivors=employers.survivors.where(of_day))
-                run_leads(
-                    store,
-                    inputs,
-                    scrapes.where(of_day),
-                    run_time,
-                    settings,
-                    Prepared(replies, todays),
-                    before_publish=[partial(_record_day, day)],
-                )
+    start, due = store.snapshot(), dated.where(F.col("scrape_day").isin(list(run_times)))
+    # A company that another job added meanwhile would be missing from the prepared matches.
+    with scratch_scope(store.spark), store.exclusive(start.version):
+        scrapes, employers = _prepare_days(start, due, settings)
+        for day, run_time in run_times.items():
+            of_day = F.col("scrape_day") == day
+            run_leads(
+                store,
+                inputs,
+                wanted_postings(scrapes.where(of_day), settings),
+                run_time,
+                settings,
+                before_publish=[partial(_record_day, day)],
+                employers=replace(employers, survivors=employers.survivors.where(of_day)),
+                taken=scrapes.where(of_day),
+            )
     return list(run_times)
 
 
@@ -94,11 +96,20 @@ def _prepare_days(
     the input, one similarity join and one walk over the matches.
     """
     day = ["scrape_day"]
-    adverts = postings.select(*day, "seq", "company", *HISTORY_COLUMNS)
-    scrapes = materialize(adverts, "scrapes", state.spark, partition_by=day)
-    employers = find_employers(scrapes, state.read(COMPANIES), settings.match_threshold, within=day)
-    survivors = materialize(employers.survivors, "survivors", partition_by=day)
-    return scrapes, replace(employers, survivors=survivors)
+    scrapes = materialize(postings, "scrapes", state.spark, partition_by=day)
+    adverts = wanted_postings(scrapes, settings).select(*day, "seq", "company", *HISTORY_COLUMNS)
+    employers = find_employers(adverts, state.read(COMPANIES), settings.match_threshold, within=day)
+    return scrapes, replace(employers, near=materialize(employers.near, "near-keys"))
+
+
+def _quarantine_unseen(store: Store, postings: DataFrame) -> None:
+    """Keep the postings that no run has taken and that are not kept yet. A replay adds nothing."""
+    with store.transaction() as state:
+        seen = state.read(TAKEN_POSTINGS).select("seq").union(state.read(LATE_POSTINGS).select("seq"))
+        unseen = postings.join(seen, "seq", "left_anti").dropDuplicates(["seq"])
+        if not unseen.isEmpty():
+            count = state.append(LATE_POSTINGS, unseen).count()
+            _log.warning("%d postings came after their day's run; see %s", count, LATE_POSTINGS.name)
 
 
 def _record_day(day: date, state: Transaction, run_id: int) -> None:

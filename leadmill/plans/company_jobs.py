@@ -1,23 +1,26 @@
 """Jobs on the registry and the job history that can run outside a whole run."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadmill.config import Settings
 from leadmill.functions.times import instant
-from leadmill.operators import discovery, enrichment, matching, registry
+from leadmill.operators import enrichment, matching, registry
 from leadmill.operators.domains import clean_domains
 from leadmill.operators.history import HISTORY_COLUMNS
+from leadmill.operators.outstanding import outstanding_requests
 from leadmill.operators.postings import named_postings
-from leadmill.operators.relational import attach
+from leadmill.operators.relational import attach, first_per
 from leadmill.parallel import concurrently
 from leadmill.plans import steps
-from leadmill.plans.replies import Replies, current_verdicts
-from leadmill.schemas import COMPANIES, ENRICHMENT_REQUESTS, POSTINGS
+from leadmill.plans.replies import current_verdicts
+from leadmill.schemas import COMPANIES, ENRICHMENT_REQUESTS, OPEN_LOOKUPS, OUTSTANDING_REQUESTS, POSTINGS
 from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
-from leadmill.sources.store import Store
+from leadmill.sources.store import Store, Transaction
 
 
 def _resolve(inputs: Inputs, companies: DataFrame, settings: Settings, *columns: str) -> DataFrame:
@@ -30,9 +33,8 @@ def resolve_companies(
 ) -> DataFrame:
     """Add the postings' unknown employers to the registry, and return the resolved postings."""
     with store.transaction() as state:
-        companies = state.read(COMPANIES)
-        resolved = _resolve(inputs, companies, settings)
-        state.replace(COMPANIES, registry.add_new_companies(companies, resolved, run_time))
+        resolved = _resolve(inputs, state.read(COMPANIES), settings)
+        state.append(COMPANIES, registry.new_companies(resolved, run_time))
     return resolved
 
 
@@ -41,16 +43,26 @@ def request_lookups(
 ) -> DataFrame:
     """Resolve the postings, and publish and return the queue of companies to look up."""
     with store.transaction() as state:
-        companies = state.read(COMPANIES)
-        resolved = _resolve(inputs, companies, settings)
-        queue = enrichment.enrichment_queue(resolved)
-        state.replace_all(
-            {
-                COMPANIES: registry.add_new_companies(companies, resolved, run_time),
-                ENRICHMENT_REQUESTS: queue.selectExpr("*", "false AS answered"),
-            }
+        resolved = _resolve(inputs, state.read(COMPANIES), settings)
+        concurrently(
+            store.spark,
+            lambda: state.append(COMPANIES, registry.new_companies(resolved, run_time)),
+            lambda: steps.write_enrichment_requests(state, steps.queued_lookups(resolved, inputs, settings)),
         )
-    return queue
+    return enrichment.enrichment_queue(resolved)
+
+
+def _enrich(state: Transaction, inputs: Inputs, run_time: datetime, settings: Settings) -> DataFrame:
+    companies = state.read(COMPANIES)
+    resolved = _resolve(inputs, companies, settings)
+    lookups = steps.queued_lookups(resolved, inputs, settings)
+    changed = steps.active_companies(companies, resolved, lookups, run_time).where("changed")
+    concurrently(
+        state.spark,
+        lambda: state.upsert(COMPANIES, changed),
+        lambda: steps.write_enrichment_requests(state, lookups),
+    )
+    return lookups
 
 
 def enrich_companies(
@@ -58,19 +70,22 @@ def enrich_companies(
 ) -> None:
     """Resolve the postings, and merge the verdicts for their new and pending companies."""
     with store.transaction() as state:
-        companies = state.read(COMPANIES)
-        resolved, verdicts = concurrently(
-            store.spark,
-            lambda: _resolve(inputs, companies, settings),
-            lambda: materialize(current_verdicts(inputs, settings), "verdicts"),
-        )
-        lookups = steps.queued_lookups(resolved, verdicts)
-        enriched = steps.enriched_registry(companies, resolved, lookups, run_time)
-        concurrently(
-            store.spark,
-            lambda: state.replace(COMPANIES, enriched),
-            lambda: steps.write_enrichment_requests(state, lookups),
-        )
+        _enrich(state, inputs, run_time, settings)
+
+
+def publish_outstanding_requests(
+    store: Store, inputs: Inputs, run_time: datetime, settings: Settings = Settings()
+) -> DataFrame:
+    """Enrich the postings' companies, and list what each paid service must still be asked.
+
+    Each service has a part of ``OUTSTANDING_REQUESTS`` under its name, which replaces its last list.
+    """
+    with store.transaction() as state:
+        lookups = _enrich(state, inputs, run_time, settings)
+        outcomes = materialize(steps.search_outcomes(state.read(COMPANIES), inputs, settings), "outcomes")
+        lists = outstanding_requests(lookups, outcomes).items()
+        concurrently(store.spark, *(partial(state.put, OUTSTANDING_REQUESTS, *item) for item in lists))
+        return state.read(OUTSTANDING_REQUESTS)
 
 
 def advance_registry(
@@ -83,18 +98,12 @@ def advance_registry(
     """
     with store.transaction() as state:
         companies = state.read(COMPANIES)
-        resolved, replies = concurrently(
-            store.spark,
-            lambda: _resolve(inputs, companies, settings),
-            lambda: Replies.digest(inputs, settings),
-        )
+        resolved = _resolve(inputs, companies, settings)
         if resolved.isEmpty():
             return
-        lookups = steps.queued_lookups(resolved, replies.verdicts)
-        enriched = steps.enriched_registry(companies, resolved, lookups, run_time)
-        requests = steps.queued_requests(enriched, inputs, settings)
-        searched = discovery.discovery_outcomes(requests, replies.people).where("searched")
-        state.replace(COMPANIES, registry.mark_discovered(enriched, searched, run_time))
+        lookups = steps.queued_lookups(resolved, inputs, settings)
+        active = materialize(steps.active_companies(companies, resolved, lookups, run_time), "active")
+        steps.store_companies(state, active, steps.search_outcomes(active, inputs, settings), run_time)
 
 
 def refresh_verdicts(store: Store, inputs: Inputs, settings: Settings = Settings()) -> None:
@@ -112,31 +121,67 @@ def refresh_verdicts(store: Store, inputs: Inputs, settings: Settings = Settings
             .where("last_looked_up_at IS NULL OR received_at > last_looked_up_at")
             .withColumnRenamed("received_at", "looked_up_at")
         )
-        state.replace(COMPANIES, registry.apply_verdicts(companies, newer))
+        _merge_verdicts(state, materialize(newer, "verdicts"))
+
+
+def _merge_verdicts(state: Transaction, verdicts: DataFrame) -> None:
+    judged = verdicts.where("passed_lookup IS NOT NULL").selectExpr("company_id AS id")
+    state.upsert(COMPANIES, registry.apply_verdicts(state.read(COMPANIES).join(judged, "id"), verdicts))
+
+
+def _settle(state: Transaction, lookups: DataFrame, run_time: datetime) -> DataFrame:
+    """Merge the verdicts among ``lookups``, request the others again, and return them all, stored."""
+    lookups = materialize(lookups, "lookups")
+    unanswered = lookups.where("lookup_status <> 'judged'").withColumn("answered", F.lit(False))
+    concurrently(
+        state.spark,
+        lambda: _merge_verdicts(state, lookups.withColumn("looked_up_at", instant(run_time))),
+        lambda: state.replace(ENRICHMENT_REQUESTS, unanswered),
+    )
+    return lookups
 
 
 def retry_pending_lookups(
     store: Store, inputs: Inputs, run_time: datetime, settings: Settings = Settings()
 ) -> DataFrame:
-    """Apply late replies to every pending company, and request lookups for those still pending.
+    """Apply late replies to every pending company by its stored key, and request the rest again.
 
     A run only looks at a pending company when it posts again. This job doesn't wait for that.
     Returns the ``lookup_status`` of each ``company_id`` that was pending.
     """
     with store.transaction() as state:
-        companies = state.read(COMPANIES)
-        pending = companies.where("passed_lookup IS NULL").selectExpr(
+        pending = state.read(COMPANIES).where("passed_lookup IS NULL").selectExpr(
             "id AS company_id", "name", "normalized_key AS request_key"
         )
-        joined = enrichment.join_verdicts(pending, current_verdicts(inputs, settings))
-        lookups = materialize(joined, "lookups").withColumn("looked_up_at", instant(run_time))
-        open_lookups = lookups.where("lookup_status <> 'judged'")
-        concurrently(
-            store.spark,
-            lambda: state.replace(COMPANIES, registry.apply_verdicts(companies, lookups)),
-            lambda: steps.write_enrichment_requests(state, open_lookups),
+        lookups = enrichment.join_verdicts(pending, current_verdicts(inputs, settings, pending))
+        return _settle(state, lookups, run_time).select("company_id", "lookup_status")
+
+
+def settle_late_replies(
+    store: Store, inputs: Inputs, run_time: datetime, settings: Settings = Settings()
+) -> DataFrame:
+    """Apply late replies to the companies they were bought for, under whatever spelling.
+
+    A run asks under the posting's key, which may not be the company's. That key's verdict counts
+    first, then the stored key's. Only companies without either are requested again. Returns the
+    ``request_key`` and ``lookup_status`` of each ``company_id`` that had no verdict.
+    """
+    with store.transaction() as state:
+        requested = state.read(OPEN_LOOKUPS).toDF("id", "asked_name", "asked_key")
+        pending = (
+            state.read(COMPANIES)
+            .where("coalesce(lower(passed_lookup), '') NOT IN ('yes', 'no')")
+            .join(requested, "id", "left")
+            .where("passed_lookup IS NULL OR asked_key IS NOT NULL")
         )
-    return lookups.select("company_id", "lookup_status")
+        spellings = pending.selectExpr(
+            "id AS company_id",
+            "coalesce(asked_name, name) AS name",
+            "posexplode(array_compact(array(asked_key, normalized_key))) AS (choice, request_key)",
+        )
+        options = enrichment.join_verdicts(spellings, current_verdicts(inputs, settings, spellings))
+        lookups = first_per(options, ["company_id"], [F.expr("lookup_status <> 'judged'"), "choice"])
+        return _settle(state, lookups, run_time).select("company_id", "request_key", "lookup_status")
 
 
 def append_job_history(
@@ -151,13 +196,11 @@ def append_job_history(
         appended = state.marks.setdefault("appended_history", [])
         if part in appended:
             return
-        companies = state.read(COMPANIES)
-        resolved = _resolve(inputs, companies, settings, *HISTORY_COLUMNS)
-        grown = registry.add_new_companies(companies, resolved, run_time)
+        resolved = _resolve(inputs, state.read(COMPANIES), settings, *HISTORY_COLUMNS)
         concurrently(
             store.spark,
             lambda: steps.append_history(state, part, resolved, run_time),
-            lambda: state.replace(COMPANIES, grown),
+            lambda: state.append(COMPANIES, registry.new_companies(resolved, run_time)),
         )
         appended.append(part)
 
@@ -167,5 +210,5 @@ def upsert_posted_companies(store: Store, inputs: Inputs, run_time: datetime) ->
     incoming = clean_domains(named_postings(inputs.read(POSTINGS)), "company_site", inputs.blocklist)
     with store.transaction() as state:
         merged = registry.upsert_companies(state.read(COMPANIES), incoming, run_time)
-        state.replace(COMPANIES, merged)
+        state.upsert(COMPANIES, merged.where("upsert_action <> 'untouched'"))
     return merged

@@ -3,26 +3,34 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadmill.config import Settings
-from leadmill.functions.times import instant
 from leadmill.operators import acks, contacts, discovery
 from leadmill.operators.numbering import number_rows
-from leadmill.operators.relational import attach
+from leadmill.operators.relational import attach, union_all
+from leadmill.parallel import concurrently
 from leadmill.plans import steps
-from leadmill.plans.replies import current_people
+from leadmill.plans.audit import run_part
 from leadmill.schemas import (
+    APPLIED_ACKS,
     COMPANIES,
     CONTACTS,
     EXPORT_ACKS,
     EXPORT_MANIFEST,
+    EXPORT_PAYLOADS,
     FINDER_REQUESTS,
     FINDER_RESPONSES,
     VERIFICATIONS,
 )
 from leadmill.scratch import materialize
+from leadmill.sources.files import Files
 from leadmill.sources.inputs import Inputs
-from leadmill.sources.store import Store
+from leadmill.sources.store import OWN_OUTPUT, Store
+
+
+class AlreadyExportedError(RuntimeError):
+    """A second export of a run would stand beside documents that this process may not remove."""
 
 
 def request_contacts(store: Store, inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
@@ -31,7 +39,8 @@ def request_contacts(store: Store, inputs: Inputs, settings: Settings = Settings
         requests = steps.queued_requests(state.read(COMPANIES), inputs, settings)
         queue = number_rows(requests, discovery.QUEUE_ORDER, "queue_pos")
         possible = queue.where("lookup_type IS NOT NULL")
-        state.replace(FINDER_REQUESTS, possible.selectExpr("*", "false AS answered"))
+        answered = discovery.answered_requests(inputs.read(FINDER_RESPONSES))
+        state.replace(FINDER_REQUESTS, discovery.join_answers(possible, answered))
     return queue
 
 
@@ -40,11 +49,14 @@ def discover_contacts(
 ) -> None:
     """Save each queued company's verified decision maker, and stamp the searches that ended."""
     with store.transaction() as state:
-        companies = state.read(COMPANIES)
-        requests = steps.queued_requests(companies, inputs, settings)
-        people = current_people(inputs, settings)
-        outcomes = steps.save_discoveries(state, requests, people, run_time)
-        steps.close_searches(state, companies, outcomes, run_time)
+        queued = state.read(COMPANIES).where(discovery.AWAITS_CONTACTS).withColumn("changed", F.lit(False))
+        outcomes = steps.search_outcomes(queued, inputs, settings)
+        outcomes = steps.save_discoveries(state, state.read(CONTACTS), outcomes, run_time)
+        concurrently(
+            store.spark,
+            lambda: steps.store_companies(state, queued, outcomes, run_time),
+            lambda: steps.log_searches(state, outcomes, run_time),
+        )
 
 
 def insert_all_verified(store: Store, inputs: Inputs, run_time: datetime) -> DataFrame:
@@ -80,17 +92,35 @@ def refresh_contact_statuses(store: Store, inputs: Inputs) -> DataFrame:
 def apply_acks(store: Store, inputs: Inputs, run_time: datetime) -> DataFrame:
     """Stamp the contacts that the campaign service created. Return all, with ``stamped``."""
     with store.transaction() as state:
-        stored = state.read(CONTACTS)
         entries = acks.reconcile(state.read(EXPORT_MANIFEST), inputs.read(EXPORT_ACKS))
-        receipts = materialize(acks.last_entries(acks.for_unsynced(entries, stored)), "receipts")
-        marked = contacts.mark_synced(stored, receipts.withColumn("synced_at", instant(run_time)))
-        state.upsert(CONTACTS, marked.where("stamped"))
-    return marked
+        stamped = steps.stamp_acknowledged(state, acks.for_unsynced(entries, state.read(CONTACTS)), run_time)
+        flags = stamped.selectExpr("id", "true AS stamped")
+        return state.read(CONTACTS).join(flags, "id", "left").fillna({"stamped": False})
 
 
 def export_leads(
     store: Store, inputs: Inputs, run_id: int, settings: Settings = Settings()
-) -> DataFrame:
-    """Export the unsent leads as run ``run_id``, in place of any earlier export of that run."""
+) -> DataFrame | None:
+    """Export the unsent leads as run ``run_id``, and return them. One document per batch remains.
+
+    Acknowledgements name leads by their place, so once the service has answered any batch of the
+    run, its export stands for good and this returns None. Until then, a new export replaces one
+    that this process wrote. The files of another process are never removed: they may be on their
+    way to the service, so ``AlreadyExportedError`` is raised for as long as they exist.
+    """
+    part, of_run = run_part(run_id), F.col("run_id") == run_id
     with store.transaction() as state:
-        return steps.write_export(state, state.read(COMPANIES), inputs, run_id, settings)
+        payloads = state.folders(EXPORT_PAYLOADS, part)
+        earlier = payloads + state.folders(EXPORT_MANIFEST, part)
+        if not state.read(EXPORT_MANIFEST).where(of_run).isEmpty():
+            if not union_all([inputs.read(EXPORT_ACKS), state.read(APPLIED_ACKS)]).where(of_run).isEmpty():
+                return None
+            if not payloads:
+                raise AlreadyExportedError(f"Run {run_id} was exported before this state was created.")
+            for folder in payloads:
+                if folder not in OWN_OUTPUT and Files(store.spark, folder).exists(folder):
+                    raise AlreadyExportedError(f"Run {run_id} is exported. If unsent, remove {folder} first.")
+        batched = steps.write_export(state, state.read(COMPANIES), inputs, run_id, settings)
+    for folder in OWN_OUTPUT.keys() & earlier:
+        OWN_OUTPUT.pop(folder).discard()
+    return batched

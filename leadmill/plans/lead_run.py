@@ -5,6 +5,7 @@
     acknowledgements --------------------------------------------------------^
 
 Everything is published in one transaction. Stages that don't depend on each other run side by side.
+A run parses only the replies that it asked for, and writes and validates only the rows it changes.
 """
 
 import traceback
@@ -13,17 +14,17 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadmill.config import Settings
 from leadmill.functions.times import instant
-from leadmill.operators import acks, contacts, export, matching
+from leadmill.operators import acks, contacts, export, matching, registry
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.integrity import added_violations
 from leadmill.operators.postings import names_an_employer
 from leadmill.parallel import concurrently
 from leadmill.plans import audit, steps
 from leadmill.plans.install import create_state
-from leadmill.plans.replies import Replies
 from leadmill.schemas import (
     APPLIED_ACKS,
     COMPANIES,
@@ -31,6 +32,7 @@ from leadmill.schemas import (
     EXPORT_ACKS,
     EXPORT_MANIFEST,
     JOBS,
+    TAKEN_POSTINGS,
     Table,
 )
 from leadmill.scratch import materialize, scratch_scope
@@ -44,22 +46,15 @@ class IntegrityError(RuntimeError):
     """A run would have broken a rule of the state tables."""
 
 
-@dataclass(frozen=True)
-class Prepared:
-    """Work that a series of runs can share. A run does for itself whatever is left out."""
-
-    replies: Replies | None = None
-    employers: matching.Employers | None = None
-
-
 def run_leads(
     store: Store,
     inputs: Inputs,
     postings: DataFrame,
     run_time: datetime,
     settings: Settings = Settings(),
-    prepared: Prepared = Prepared(),
     before_publish: Sequence[BeforePublish] = (),
+    employers: matching.Employers | None = None,
+    taken: DataFrame | None = None,
 ) -> int:
     """Process ``postings`` as one run and return its id.
 
@@ -69,6 +64,9 @@ def run_leads(
     Each ``before_publish`` step sees the finished but unpublished state and the run id, and can
     add to the state or stop the run by raising. A run that fails leaves only its error in the
     audit log, and raises it again.
+
+    A series of runs may find its ``employers`` beforehand. Every ``seq`` in ``taken`` is recorded
+    in ``TAKEN_POSTINGS``, with what became of it.
     """
     create_state(store)
     completed = store.snapshot().marks.get("last_completed_run")
@@ -77,7 +75,7 @@ def run_leads(
     run_id = audit.open_run(store, run_time)
     try:
         with scratch_scope(store.spark), store.transaction() as state:
-            _Run(state, inputs, run_id, run_time, settings).process(postings, prepared)
+            _Run(state, inputs, run_id, run_time, settings).process(postings, employers, taken)
             for step in before_publish:
                 step(state, run_id)
             state.marks["last_completed_run"] = {"id": run_id, "time": run_time.isoformat()}
@@ -88,6 +86,25 @@ def run_leads(
     return run_id
 
 
+def run_new_postings(
+    store: Store,
+    inputs: Inputs,
+    postings: DataFrame,
+    run_time: datetime,
+    settings: Settings = Settings(),
+    choose: Callable[[DataFrame], DataFrame] = lambda new: new,
+) -> int:
+    """One run over the ``postings`` scraped by ``run_time`` that no earlier run has taken.
+
+    They are marked as taken in the run's own transaction, so a failed run leaves them to the next.
+    That includes any which ``choose`` leaves out of the run.
+    """
+    due = postings.where(F.col("scraped_at") <= instant(run_time))
+    with scratch_scope(store.spark):
+        new = materialize(due.join(store.read(TAKEN_POSTINGS), "seq", "left_anti"), "new-postings")
+        return run_leads(store, inputs, choose(new), run_time, settings, taken=new)
+
+
 def exported_leads(state: Snapshot, run_id: int) -> DataFrame:
     """The leads in a run's manifest that are still unconfirmed, in the form in which they are sent."""
     leads = export.unsynced_leads(state.read(CONTACTS), state.read(COMPANIES))
@@ -111,32 +128,34 @@ class _Run:
     def part(self) -> str:
         return audit.run_part(self.run_id)
 
-    def process(self, postings: DataFrame, prepared: Prepared) -> None:
-        state, run_time = self.state, self.run_time
-        before = self._checked_tables()
+    def process(
+        self, postings: DataFrame, employers: matching.Employers | None, taken: DataFrame | None
+    ) -> None:
+        state, before = self.state, self._checked_tables()
         if not names_an_employer(postings):
-            self._close({"jobs_scraped": 0})
+            self._record_taken(taken)
+            self._close(audit.NO_SURVIVORS)
             return
 
-        resolved, replies, synced_entries = concurrently(
+        resolved, synced_entries = concurrently(
             state.spark,
-            lambda: self._resolve(postings, before[COMPANIES], prepared.employers),
-            lambda: prepared.replies or Replies.digest(self.inputs, self.settings),
+            lambda: self._resolve(postings, before[COMPANIES], employers),
             self._apply_new_acks,
         )
-        lookups = steps.queued_lookups(resolved, replies.verdicts)
-        enriched = steps.enriched_registry(before[COMPANIES], resolved, lookups, run_time)
-        (companies, outcomes), *_ = concurrently(
+        (active, outcomes), _ = concurrently(
             state.spark,
-            lambda: self._discover(enriched, replies),
-            lambda: steps.append_history(state, self.part, resolved, run_time),
-            lambda: steps.write_enrichment_requests(state, lookups),
+            lambda: self._qualify_and_discover(resolved, before),
+            lambda: self._record_taken(
+                taken, steps.append_history(state, self.part, resolved, self.run_time)
+            ),
         )
+        named = before[COMPANIES].unionByName(registry.new_companies(resolved, self.run_time))
         totals = audit.run_totals(postings, resolved, outcomes, synced_entries)
         concurrently(
             state.spark,
-            lambda: steps.write_export(state, companies, self.inputs, self.run_id, self.settings),
-            lambda: self._stamp_and_validate(companies, outcomes, before),
+            lambda: steps.write_export(state, named, self.inputs, self.run_id, self.settings),
+            lambda: self._store_and_validate(active, outcomes, before),
+            lambda: steps.log_searches(state, outcomes, self.run_time),
             lambda: self._close(totals.first().asDict()),
         )
 
@@ -149,24 +168,40 @@ class _Run:
         return matching.resolve(employers, companies)
 
     def _apply_new_acks(self) -> DataFrame:
-        """Stamp acknowledged contacts and return the entries. No later run reads these replies."""
-        state = self.state
-        new = self.inputs.read(EXPORT_ACKS).join(state.read(APPLIED_ACKS), list(acks.BATCH), "anti")
+        """Stamp acknowledged contacts and return the entries. No later run applies these replies."""
+        state, landed = self.state, self.inputs.read(EXPORT_ACKS)
+        landed = landed.withColumn("digest", F.xxhash64(*EXPORT_ACKS.columns))
+        new = landed.join(state.read(APPLIED_ACKS), APPLIED_ACKS.columns, "left_anti")
         if new.isEmpty():
             return new.limit(0)
         state.append(APPLIED_ACKS, new)
-        stored = state.read(CONTACTS)
-        entries = acks.for_unsynced(acks.reconcile(state.read(EXPORT_MANIFEST), new), stored)
+        entries = acks.for_unsynced(acks.reconcile(state.read(EXPORT_MANIFEST), new), state.read(CONTACTS))
         entries = materialize(entries, "ack-entries")
-        receipts = acks.last_entries(entries).withColumn("synced_at", instant(self.run_time))
-        state.replace(CONTACTS, contacts.mark_synced(stored, receipts))
+        steps.stamp_acknowledged(state, entries, self.run_time)
         return entries
 
-    def _discover(self, enriched: DataFrame, replies: Replies) -> tuple[DataFrame, DataFrame]:
-        """Save the new contacts. Return the enriched registry, stored, and the search outcomes."""
-        companies = materialize(enriched, "enriched")
-        requests = steps.queued_requests(companies, self.inputs, self.settings)
-        return companies, steps.save_discoveries(self.state, requests, replies.people, self.run_time)
+    def _qualify_and_discover(
+        self, resolved: DataFrame, before: dict[Table, DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Save the new contacts. Return the ``active_companies`` and the search outcomes, both stored."""
+        state, run_time = self.state, self.run_time
+        lookups = steps.queued_lookups(resolved, self.inputs, self.settings)
+
+        def discover() -> tuple[DataFrame, DataFrame]:
+            active = steps.active_companies(before[COMPANIES], resolved, lookups, run_time)
+            active = materialize(active, "active")
+            outcomes = steps.search_outcomes(active, self.inputs, self.settings)
+            return active, steps.save_discoveries(state, before[CONTACTS], outcomes, run_time)
+
+        return concurrently(state.spark, discover, lambda: steps.write_enrichment_requests(state, lookups))[0]
+
+    def _record_taken(self, taken: DataFrame | None, history: DataFrame | None = None) -> None:
+        if taken is None:
+            return
+        rows = taken.select("seq", F.lit(self.run_id).alias("run_id"))
+        if history is not None:
+            rows = rows.join(history.selectExpr("seq", "company_id", "status", "id AS job_id"), "seq", "left")
+        self.state.put(TAKEN_POSTINGS, self.part, rows)
 
     def _close(self, counters: dict[str, int]) -> None:
         audit.close_run(self.state, self.run_id, self.run_time, counters)
@@ -179,10 +214,14 @@ class _Run:
             JOBS: self.state.read(JOBS, self.part),
         }
 
-    def _stamp_and_validate(
-        self, companies: DataFrame, outcomes: DataFrame, before: dict[Table, DataFrame]
+    def _store_and_validate(
+        self, active: DataFrame, outcomes: DataFrame, before: dict[Table, DataFrame]
     ) -> None:
-        steps.close_searches(self.state, companies, outcomes, self.run_time)
-        examples = added_violations(before, self._checked_tables()).orderBy("kind").take(10)
+        written = {
+            COMPANIES: steps.store_companies(self.state, active, outcomes, self.run_time),
+            CONTACTS: contacts.new_contact_rows(outcomes, self.run_time),
+            JOBS: self.state.read(JOBS, self.part),
+        }
+        examples = added_violations(before, self._checked_tables(), written).orderBy("kind").take(10)
         if examples:
             raise IntegrityError(f"run {self.run_id} would add violations such as {examples}")

@@ -1,42 +1,33 @@
-"""What the landed replies of the lookup services amount to, whichever run asks."""
+"""What the landed replies of the lookup services amount to.
 
-from dataclasses import dataclass
+Replies pile up for ever. A job names what it asked for, and the replies to anything else are
+dropped before they are shuffled or parsed.
+"""
 
 from pyspark.sql import DataFrame
 
 from leadmill.config import Settings
 from leadmill.operators import discovery, enrichment
-from leadmill.parallel import concurrently
 from leadmill.schemas import ENRICHMENT_RESPONSES, FINDER_RESPONSES, VERIFICATIONS
-from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 
 
-def current_verdicts(inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
-    """The judgement of the latest company lookup for each ``request_key``."""
-    records = enrichment.latest_records(inputs.read(ENRICHMENT_RESPONSES))
-    return enrichment.qualify(records, inputs.blocklist, settings.max_employees)
-
-
-def current_people(inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
-    """Each answered finder request, with its decision maker and what the verifier says of them."""
-    answers = discovery.finder_answers(inputs.read(FINDER_RESPONSES), settings.categories)
-    return discovery.with_verifier_status(answers, inputs.read(VERIFICATIONS))
-
-
-@dataclass(frozen=True)
-class Replies:
-    """Verdicts and people, stored once so that consecutive runs needn't parse the replies again."""
-
-    verdicts: DataFrame
-    people: DataFrame
-
-    @classmethod
-    def digest(cls, inputs: Inputs, settings: Settings) -> "Replies":
-        return cls(
-            *concurrently(
-                inputs.spark,
-                lambda: materialize(current_verdicts(inputs, settings), "verdicts"),
-                lambda: materialize(current_people(inputs, settings), "people"),
-            )
-        )
+def current_verdicts(
+    inputs: Inputs, settings: Settings = Settings(), asked: DataFrame | None = None
+) -> DataFrame:
+    """The judgement of the latest company lookup for each ``request_key``, or for those ``asked``."""
+    responses = inputs.read(ENRICHMENT_RESPONSES)
+    if asked is not None:
+        responses = responses.join(asked.select("request_key"), "request_key", "left_semi")
+    return enrichment.qualify(enrichment.latest_records(responses), inputs.blocklist, settings.max_employees)
+
+
+def current_people(
+    inputs: Inputs, settings: Settings = Settings(), asked: DataFrame | None = None
+) -> DataFrame:
+    """Each answered finder request, or those ``asked``, with its decision maker and their status."""
+    found, verified = inputs.read(FINDER_RESPONSES), inputs.read(VERIFICATIONS)
+    if asked is not None:
+        found = found.join(asked.select(*discovery.REQUEST), list(discovery.REQUEST), "left_semi")
+        verified = verified.join(found.selectExpr("valid_email AS email"), "email", "left_semi")
+    return discovery.with_verifier_status(discovery.finder_answers(found, settings.categories), verified)

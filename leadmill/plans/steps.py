@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from leadmill.config import Settings
 from leadmill.functions.times import instant
-from leadmill.operators import contacts, discovery, enrichment, export, registry
+from leadmill.operators import acks, contacts, discovery, enrichment, export, registry
 from leadmill.operators.history import new_job_rows
+from leadmill.operators.matching import NEEDS_LOOKUP
 from leadmill.operators.numbering import highest_id
 from leadmill.operators.postings import filter_searches
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
+from leadmill.plans.replies import current_people, current_verdicts
 from leadmill.schemas import (
     COMPANIES,
     CONTACT_SEARCHES,
@@ -23,8 +25,10 @@ from leadmill.schemas import (
     FINDER_REQUESTS,
     JOBS,
     KNOWN_EMAILS,
+    OPEN_LOOKUPS,
     VERIFIER_REQUESTS,
 )
+from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Transaction
 
@@ -36,17 +40,25 @@ def wanted_postings(postings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def enriched_registry(
+def queued_lookups(resolved: DataFrame, inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
+    """A run's enrichment queue, stored, with the verdicts that have landed for it."""
+    asked = resolved.where(NEEDS_LOOKUP).selectExpr("name_key AS request_key")
+    verdicts = current_verdicts(inputs, settings, asked)
+    return materialize(enrichment.join_verdicts(enrichment.enrichment_queue(resolved), verdicts), "lookups")
+
+
+def active_companies(
     companies: DataFrame, resolved: DataFrame, lookups: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """The registry with a run's new companies, and the verdicts of its ``lookups`` merged in."""
-    grown = registry.add_new_companies(companies, resolved, run_time)
-    return registry.apply_verdicts(grown, lookups.withColumn("looked_up_at", instant(run_time)))
-
+    """The rows that a run works on, with the verdicts of its ``lookups`` merged in.
 
-def queued_lookups(resolved: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A run's enrichment queue, with the verdicts that have landed for it."""
-    return enrichment.join_verdicts(enrichment.enrichment_queue(resolved), verdicts)
+    Those that are new or newly judged are ``changed``. The others await a contact search.
+    """
+    verdicts = lookups.withColumn("looked_up_at", instant(run_time))
+    changed = lookups.where("status = 'new' OR lookup_status = 'judged'")
+    grown = companies.unionByName(registry.new_companies(resolved, run_time))
+    flagged = grown.join(changed.selectExpr("company_id AS id", "true AS changed"), "id", "left")
+    return registry.apply_verdicts(flagged.where(f"changed OR {discovery.AWAITS_CONTACTS}"), verdicts)
 
 
 def queued_requests(
@@ -57,58 +69,75 @@ def queued_requests(
     return discovery.finder_requests(queue, inputs.blocklist, settings.categories)
 
 
-def append_history(state: Transaction, part: str, resolved: DataFrame, run_time: datetime) -> None:
-    """Add a run's postings as a part of their own, so that earlier rows are not even rewritten.
+def search_outcomes(companies: DataFrame, inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
+    """How far the replies take the search of every company in the contact queue."""
+    requests = queued_requests(companies, inputs, settings)
+    return discovery.discovery_outcomes(requests, current_people(inputs, settings, requests))
+
+
+def append_history(state: Transaction, part: str, resolved: DataFrame, run_time: datetime) -> DataFrame:
+    """Add a run's postings as a part of their own, and return them with their ids.
 
     The last id is noted in the state, which spares later runs a scan of the whole history.
     """
     last_id = state.marks.get("last_job_id") or highest_id(state.read(JOBS))
-    written = state.put(JOBS, part, new_job_rows(resolved, last_id, run_time))
-    state.marks["last_job_id"] = last_id + written.count()
+    rows = new_job_rows(resolved, last_id, run_time)
+    state.marks["last_job_id"] = last_id + state.put(JOBS, part, rows).count()
+    return rows
 
 
 def write_enrichment_requests(state: Transaction, lookups: DataFrame) -> None:
-    """Publish the lookups. One that failed is not ``answered``, and should be asked again."""
-    state.replace(ENRICHMENT_REQUESTS, lookups.selectExpr("*", "lookup_status = 'judged' AS answered"))
+    """Publish the lookups. One that failed is not ``answered``, and should be asked again.
+
+    Those are also remembered beyond the next run, so that a late reply finds its company.
+    """
+    requests = lookups.selectExpr("*", "lookup_status = 'judged' AS answered")
+    concurrently(
+        state.spark,
+        lambda: state.replace(ENRICHMENT_REQUESTS, requests),
+        lambda: state.upsert(OPEN_LOOKUPS, requests.where("NOT answered")),
+    )
 
 
 def save_discoveries(
-    state: Transaction, requests: DataFrame, people: DataFrame, run_time: datetime
+    state: Transaction, stored: DataFrame, outcomes: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Add the verified decision makers who are new to the contacts; return how each search ended."""
-    outcomes = contacts.plan_inserts(
-        state.read(CONTACTS),
-        discovery.discovery_outcomes(requests, people),
-        discovery.QUEUE_ORDER,
-        wanted="outcome = 'verified'",
-    )
-    state.append(CONTACTS, contacts.new_contact_rows(outcomes, run_time))
-    return outcomes
+    """Add the verified decision makers whom the ``stored`` contacts lack. Return the outcomes, stored."""
+    planned = contacts.plan_inserts(stored, outcomes, discovery.QUEUE_ORDER, wanted="outcome = 'verified'")
+    state.append(CONTACTS, contacts.new_contact_rows(planned, run_time))
+    return planned
+
 
+def store_companies(
+    state: Transaction, active: DataFrame, outcomes: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Stamp the finished searches. Write and return only those companies and the ``changed`` ones."""
+    stamped = registry.mark_discovered(active, outcomes.where("searched"), run_time)
+    return state.upsert(COMPANIES, stamped.where("changed OR contacts_discovered_at IS NOT NULL"))
 
-def close_searches(
-    state: Transaction, companies: DataFrame, outcomes: DataFrame, run_time: datetime
-) -> None:
-    """Store ``companies`` with the finished searches stamped, and log every search's outcome.
 
-    Also publishes the finder and verifier requests. Only those not ``answered`` need to be sent.
-    """
+def log_searches(state: Transaction, outcomes: DataFrame, run_time: datetime) -> None:
+    """Log the outcomes, and publish the finder and verifier requests. Send those not ``answered``."""
     finder = outcomes.where("lookup_type IS NOT NULL").selectExpr(
         "*", "outcome <> 'awaiting_finder' AS answered"
     )
     verifier = outcomes.where("email IS NOT NULL").selectExpr(
         "email", "verifier_status IS NOT NULL AS answered"
     )
-    searched = outcomes.where("searched")
     concurrently(
         state.spark,
-        lambda: state.replace(COMPANIES, registry.mark_discovered(companies, searched, run_time)),
         lambda: state.append(CONTACT_SEARCHES, outcomes.withColumn("tried_at", instant(run_time))),
         lambda: state.replace(FINDER_REQUESTS, finder),
         lambda: state.replace(VERIFIER_REQUESTS, verifier.distinct()),
     )
 
 
+def stamp_acknowledged(state: Transaction, entries: DataFrame, run_time: datetime) -> DataFrame:
+    """Write, and return, only the contacts that the reconciled ``entries`` show to be synced."""
+    receipts = acks.last_entries(entries).withColumn("synced_at", instant(run_time))
+    return state.upsert(CONTACTS, contacts.mark_synced(state.read(CONTACTS), receipts).where("stamped"))
+
+
 def write_export(
     state: Transaction, companies: DataFrame, inputs: Inputs, run_id: int, settings: Settings
 ) -> DataFrame:

@@ -10,15 +10,13 @@ from leadmill.operators import discovery, registry
 from leadmill.operators.discovery import PERSON, QUEUE_ORDER, REQUEST
 from leadmill.operators.numbering import number_rows
 from leadmill.plans import contact_jobs, steps
-from leadmill.plans.replies import current_people
 from leadmill.queries.trial import TRIAL_TIME, trial
 from leadmill.schemas import COMPANIES, CONTACTS, FINDER_RESPONSES, VERIFICATIONS
 from leadmill.sources.inputs import Inputs
 
 
 def _outcomes(inputs: Inputs) -> DataFrame:
-    requests = steps.queued_requests(inputs.read(COMPANIES), inputs)
-    return discovery.discovery_outcomes(requests, current_people(inputs))
+    return steps.search_outcomes(inputs.read(COMPANIES), inputs)
 
 
 def pending_contact_queue(spark: SparkSession, data_dir: str) -> DataFrame:

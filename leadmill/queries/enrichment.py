@@ -1,6 +1,6 @@
 """Queries on company lookups and their verdicts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     employers = inputs.read(POSTINGS).select("seq", "company")
     resolved = matching.resolve_postings(employers, inputs.read(COMPANIES))
-    return steps.queued_lookups(resolved, current_verdicts(inputs)).select(
+    return steps.queued_lookups(resolved, inputs).select(
         "company_id", "name", "request_key", "lookup_status", *enrichment.VERDICT_COLUMNS
     )
 
@@ -103,6 +103,26 @@ def pending_lookup_retry(
     )
 
 
+def late_reply_settlement(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_TIME
+) -> DataFrame:
+    """The companies that a run left without a verdict, once its replies are settled a day later."""
+    store, inputs = trial(spark, data_dir)
+    unanswered = inputs.replacing(ENRICHMENT_RESPONSES, ENRICHMENT_RESPONSES.empty(spark))
+    company_jobs.request_lookups(store, unanswered, run_time)
+    settled = company_jobs.settle_late_replies(store, inputs, run_time + timedelta(days=1))
+    verdict = (*enrichment.VERDICT_COLUMNS, "last_looked_up_at")
+    companies = store.read(COMPANIES).join(settled.withColumnRenamed("company_id", "id"), "id")
+    return companies.select("id", "normalized_key", "request_key", "lookup_status", *verdict)
+
+
+def outstanding_requests(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_TIME
+) -> DataFrame:
+    """What the three paid services must still be asked after a run, each request once."""
+    return company_jobs.publish_outstanding_requests(*trial(spark, data_dir), run_time)
+
+
 def verdict_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cached verdicts, which never expire, that a newer reply contradicts."""
     inputs = Inputs(spark, data_dir)

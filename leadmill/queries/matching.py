@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.operators import dedupe, history, identity, matching, postings
 from leadmill.operators.similarity_join import most_similar_pairs, similar_pairs
+from leadmill.parallel import spread_if_small
 from leadmill.reports import tuning
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS
 from leadmill.sources.inputs import Inputs
@@ -39,8 +40,8 @@ def registry_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with its single best registry company, if it has one."""
     inputs = Inputs(spark, data_dir)
-    keyed = postings.normalize_company_names(inputs.read(POSTINGS))
-    linked = matching.link_to_registry(keyed, inputs.read(COMPANIES))
+    keyed = postings.normalize_company_names(spread_if_small(inputs.read(POSTINGS)))
+    linked = matching.link_to_registry(keyed.select("seq", "name_key"), inputs.read(COMPANIES))
     return linked.select("seq", "name_key", "company_id", "score", "match_type")
 
 

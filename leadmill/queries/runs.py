@@ -1,15 +1,15 @@
 """Queries that do whole runs."""
 
+from collections.abc import Sequence
 from contextlib import suppress
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.config import Settings
-from leadmill.operators import acks, discovery, matching
+from leadmill.operators import acks, matching
+from leadmill.operators.postings import names_an_employer
 from leadmill.plans import audit, backfill, steps
-from leadmill.plans.lead_run import exported_leads, run_leads
-from leadmill.plans.replies import Replies
+from leadmill.plans.lead_run import exported_leads, run_leads, run_new_postings
 from leadmill.queries.trial import TRIAL_TIME, empty_store, trial
 from leadmill.reports.operations import state_difference
 from leadmill.schemas import (
@@ -19,11 +19,17 @@ from leadmill.schemas import (
     EXPORT_ACKS,
     EXPORT_MANIFEST,
     POSTINGS,
+    RUN_COUNTERS,
     RUNS,
+    TAKEN_POSTINGS,
 )
+from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store, Transaction
 
+# The default schedule of a trial: two nights running, and then after a gap of several scrapes.
+TRIAL_SCHEDULE = (datetime(2025, 6, 3, tzinfo=UTC), datetime(2025, 6, 4, tzinfo=UTC), TRIAL_TIME)
+
 
 class _DrillFailure(RuntimeError):
     """The failure that a recovery drill causes on purpose."""
@@ -47,11 +53,11 @@ def run_totals(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_TI
     """The seven counters of the work that awaits a run, found without writing any state."""
     inputs = Inputs(spark, data_dir)
     postings, companies = inputs.read(POSTINGS).select("seq", "company"), inputs.read(COMPANIES)
+    if not names_an_employer(postings):
+        return RUNS.conform(audit.run_row(spark, 0, **audit.NO_SURVIVORS)).select(*RUN_COUNTERS)
     resolved = matching.resolve_postings(postings, companies)
-    replies = Replies.digest(inputs, Settings())
-    lookups = steps.queued_lookups(resolved, replies.verdicts)
-    enriched = steps.enriched_registry(companies, resolved, lookups, run_time)
-    outcomes = discovery.discovery_outcomes(steps.queued_requests(enriched, inputs), replies.people)
+    active = steps.active_companies(companies, resolved, steps.queued_lookups(resolved, inputs), run_time)
+    outcomes = steps.search_outcomes(materialize(active, "active"), inputs)
     entries = acks.reconcile(inputs.read(EXPORT_MANIFEST), inputs.read(EXPORT_ACKS))
     synced = acks.for_unsynced(entries, inputs.read(CONTACTS))
     return audit.run_totals(postings, resolved, outcomes, synced)
@@ -97,3 +103,14 @@ def lead_run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store, inputs = trial(spark, data_dir)
     backfill.backfill(store, inputs, inputs.read(POSTINGS))
     return backfill.daily_runs(store.snapshot())
+
+
+def lead_run_incremental(
+    spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = TRIAL_SCHEDULE
+) -> DataFrame:
+    """What became of every posting under scheduled runs that each take only what is new."""
+    store, inputs = trial(spark, data_dir)
+    postings = inputs.read(POSTINGS)
+    for run_time in schedule:
+        run_new_postings(store, inputs, postings, run_time)
+    return postings.select("seq").join(store.read(TAKEN_POSTINGS), "seq", "left")

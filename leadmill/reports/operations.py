@@ -162,3 +162,13 @@ def state_difference(before: Snapshot, after: Snapshot) -> DataFrame:
         )
 
     return union_all(map(compare, STATE_TABLES))
+
+
+def leads_across_runs(first: DataFrame, second: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each contact in the manifest of either of two runs, with its place in both and its sync state."""
+    earlier, later = (
+        manifest.selectExpr("contact_id", f"batch_no AS {name}_batch_no", f"int(idx) AS {name}_idx")
+        for name, manifest in (("first", first), ("second", second))
+    )
+    states = contacts.selectExpr("id AS contact_id", "synced_at", "external_lead_id")
+    return earlier.join(later, "contact_id", "full").join(states, "contact_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.times import utc_day
 from leadmill.operators import dedupe, enrichment
+from leadmill.operators.floods import is_flooded
 from leadmill.operators.matching import best_matches
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import union_all
@@ -22,24 +23,33 @@ def match_threshold_sweep(
 ) -> DataFrame:
     """For each threshold, the matching pairs, the survivors and how many of them are new.
 
-    Both similarity joins run once, at the lowest threshold. The higher ones only filter them.
+    Both similarity joins run once, at the lowest threshold, and the higher ones only filter them.
+    The pairs of a flood are not stored: they are counted by score as they are found, and each
+    threshold drains the flood on its own.
     """
     spark, lowest = postings.sparkSession, min(thresholds)
     firsts = dedupe.first_sightings(named_postings(postings).select("name_key", "seq"))
     keys = firsts.select("name_key")
+    flooded = is_flooded(keys, lowest)
+
+    def find_pairs() -> DataFrame:
+        found = similar_pairs(keys, lowest)
+        counted = found.groupBy("score").count() if flooded else found.withColumn("count", F.lit(1))
+        return materialize(counted, "pairs")
+
     pairs, best = concurrently(
-        spark,
-        lambda: materialize(similar_pairs(keys, lowest), "pairs"),
-        lambda: materialize(best_matches(keys, companies, lowest), "best-matches"),
+        spark, find_pairs, lambda: materialize(best_matches(keys, companies, lowest), "best-matches")
     )
 
     def tally(threshold: int) -> DataFrame:
         matching = pairs.where(F.col("score") >= threshold)
-        survivors = dedupe.survivors_among(firsts, matching).join(best, "name_key", "left")
-        items = survivors.selectExpr(f"if(score >= {threshold}, 'known', 'new') AS item")
-        return items.union(matching.selectExpr("'pair'")).selectExpr(
+        kept = dedupe.fuzzy_dedupe(firsts, threshold) if flooded else dedupe.survivors_among(firsts, matching)
+        items = kept.join(best, "name_key", "left").selectExpr(
+            f"if(score >= {threshold}, 'known', 'new') AS item", "0L AS pairs"
+        )
+        return items.union(matching.selectExpr("'pair'", "count")).selectExpr(
             f"{threshold} AS threshold",
-            "count_if(item = 'pair') AS pairs",
+            "coalesce(sum(pairs), 0) AS pairs",
             "count_if(item <> 'pair') AS survivors",
             "count_if(item = 'known') AS known_survivors",
             "count_if(item = 'new') AS new_survivors",

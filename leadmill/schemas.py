@@ -203,6 +203,17 @@ EXPORT_ACKS = Table(
 
 KNOWN_EMAILS = Table("known_emails", {"email": "string"})
 
+NAME_REVIEWS = Table(
+    "name_reviews",
+    {
+        "review_id": "bigint",
+        "name_a": "string",
+        "name_b": "string",
+        "same_company": "boolean",
+        "reviewed_at": "timestamp",
+    },
+)
+
 BLOCKED_DOMAINS = Table("blocked_domains", {"domain": "string"})
 
 ENRICHMENT_REQUESTS = Table(
@@ -230,7 +241,39 @@ VERIFIER_REQUESTS = Table(
 
 EXPORT_PAYLOADS = Table("export_payloads", {"payload": "string"}, outbound=True, file_format="text")
 
-APPLIED_ACKS = Table("applied_acks", {"run_id": "bigint", "batch_no": "bigint"})
+OUTSTANDING_REQUESTS = Table(
+    "outstanding_requests",
+    {
+        "service": "string",
+        "request_type": "string",
+        "request_value": "string",
+        "name": "string",
+        "is_retry": "boolean",
+        "waiting_companies": "bigint",
+        "first_company_id": "bigint",
+    },
+    outbound=True,
+)
+
+# The spelling under which each company was last looked up without getting a verdict.
+OPEN_LOOKUPS = Table(
+    "open_lookups",
+    {"company_id": "bigint", "name": "string", "request_key": "string"},
+    key=("company_id",),
+)
+
+# The digest tells a batch's real reply from a stray one that came before the batch was sent.
+APPLIED_ACKS = Table("applied_acks", {"run_id": "bigint", "batch_no": "bigint", "digest": "bigint"})
+
+# Which scheduled run took each posting. The last three columns are null unless it survived.
+TAKEN_POSTINGS = Table(
+    "taken_postings",
+    {"seq": "bigint", "run_id": "bigint", "company_id": "bigint", "status": "string", "job_id": "bigint"},
+)
+
+STAGED_POSTINGS = Table("staged_postings", POSTINGS.types)
+
+LATE_POSTINGS = Table("late_postings", POSTINGS.types)
 
 CONTACT_SEARCHES = Table(
     "contact_searches",

@@ -26,7 +26,11 @@ class Files:
             stream.close()
 
     def publish(self, path: str, content: bytes) -> None:
-        """Create ``path`` whole or not at all. Raise ``FileExistsError`` if it is taken."""
+        """Create ``path`` whole or not at all. Raise ``FileExistsError`` if it is taken.
+
+        Of two writers at the very same moment, one is sure to fail only where a rename refuses an
+        existing target, as on HDFS.
+        """
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:

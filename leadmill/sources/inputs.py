@@ -1,6 +1,7 @@
 """The input folder: one Parquet file or folder per table, called ``<table>.parquet``."""
 
 import re
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,12 @@ _REPLY_TABLES = (
     schemas.VERIFICATIONS,
     schemas.EXPORT_ACKS,
     schemas.KNOWN_EMAILS,
+    schemas.NAME_REVIEWS,
 )
 
+# Spark would skip a file that is a week older than the newest, as a moved or restored one can be.
+_MAX_FILE_AGE = "100000d"
+
 
 class Inputs:
     """Reads the tables in ``folder``, always with their declared schemas."""
@@ -29,6 +34,13 @@ class Inputs:
         self.spark = spark
         self._files = Files(spark, str(folder))
         self._folder = self._files.absolute(str(folder))
+        self._given: dict[Table, DataFrame] = {}
+
+    def replacing(self, table: Table, rows: DataFrame) -> "Inputs":
+        """The same inputs, except that batch reads of ``table`` give ``rows``, which landed elsewhere."""
+        other = copy(self)
+        other._given = {**self._given, table: table.conform(rows)}
+        return other
 
     def path(self, table: Table) -> str:
         return f"{self._folder}/{table.name}.parquet"
@@ -38,13 +50,15 @@ class Inputs:
 
     def read(self, table: Table) -> DataFrame:
         """The table as a batch. Missing replies read as empty; any other missing table fails."""
+        if table in self._given:
+            return self._given[table]
         if table in _REPLY_TABLES and not self.has(table):
             return table.empty(self.spark)
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(table.ddl)
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path for a folder, whereas a pattern may also match one file.

@@ -24,6 +24,9 @@ MAX_UPSERTS = 16
 
 _WHOLE = "whole"
 
+# The outbound folders that this process has written, by path. It may withdraw no others.
+OWN_OUTPUT: dict[str, NewFolder] = {}
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published first. Nothing of this job was kept, so it can simply be run again."""
@@ -129,6 +132,8 @@ class Transaction(Snapshot):
         root = self._store.output_root if table.outbound else self._store.root
         folder = NewFolder(self.spark, f"{root}/{table.name}", label)
         self._written.append(folder)
+        if table.outbound:
+            OWN_OUTPUT[folder.path] = folder
         return folder.path
 
     def discard(self) -> None:

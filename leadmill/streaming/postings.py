@@ -1,20 +1,25 @@
 """Jobs over a stream of postings. Each returns a writer for ``run_stream``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadmill.config import LOOKBACK_HOURS, Settings
 from leadmill.functions.names import company_key
+from leadmill.functions.times import utc_day
 from leadmill.operators.matching import link_to_registry
 from leadmill.operators.postings import named_postings, within_lookback
 from leadmill.operators.relational import first_per, union_all
 from leadmill.plans.backfill import backfill
-from leadmill.schemas import COMPANIES, Table
-from leadmill.scratch import materialize
+from leadmill.schemas import COMPANIES, STAGED_POSTINGS, Table
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store, Transaction
-from leadmill.streaming.sink import checkpointed, into_store
+from leadmill.streaming.sink import HoldingWriter, into_store
+
+# The mark that lists the staged parts, each with the last day that it holds.
+_STAGED = "staged_postings"
 
 ADVERTS = Table(
     "adverts",
@@ -58,17 +63,35 @@ HIRING_ALERTS = Table(
 
 def daily_lead_runs(
     store: Store, inputs: Inputs, postings: DataFrame, settings: Settings = Settings()
-) -> DataStreamWriter:
-    """Do a whole run for each scrape day, which must arrive within one micro-batch.
+) -> HoldingWriter:
+    """Do a whole run for each scrape day, however many files and micro-batches bring it.
 
-    Fuzzy matches cross keys and verdicts never expire, so the state is the stored tables rather
-    than Spark's keyed state. A day that has had its run is skipped, however it comes again.
+    Batches are staged in the store. A day runs once a later day appears or, unless the stream keeps
+    polling, once the landed input ends. A replayed day adds nothing, and unseen postings of a
+    finished day go to ``LATE_POSTINGS``. Fuzzy matches cross keys and verdicts never expire, so the
+    state is the stored tables rather than Spark's keyed state.
     """
+    day = utc_day("scraped_at")
+
+    def stage(state: Transaction, batch: DataFrame, batch_no: int) -> None:
+        part = f"batch-{batch_no}"
+        last_day = state.put(STAGED_POSTINGS, part, batch).agg(F.max(day)).first()[0]
+        state.marks.setdefault(_STAGED, {})[part] = str(last_day or date.min)
+
+    def run_days_before(limit: str) -> None:
+        whole_days = store.read(STAGED_POSTINGS).where(day < date.fromisoformat(limit))
+        backfill(store, inputs, whole_days.dropDuplicates(["seq"]), settings)
+        with store.transaction() as state:
+            for part, last_day in list(state.marks.get(_STAGED, {}).items()):
+                if last_day < limit:
+                    state.remove_part(STAGED_POSTINGS, part)
+                    del state.marks[_STAGED][part]
 
-    def run_days(batch: DataFrame, _batch_no: int) -> None:
-        backfill(store, inputs, batch, settings)
+    def run_earlier_days() -> None:
+        run_days_before(max(store.snapshot().marks[_STAGED].values(), default=str(date.min)))
 
-    return checkpointed(postings, store, "lead_runs").foreachBatch(run_days)
+    writer = into_store(postings, store, "lead_runs", stage, afterwards=run_earlier_days)
+    return HoldingWriter(writer, lambda: run_days_before(str(date.max)))
 
 
 def track_adverts(store: Store, postings: DataFrame) -> DataStreamWriter:
@@ -132,7 +155,7 @@ def raise_hiring_alerts(
 
     def append(state: Transaction, batch: DataFrame, batch_no: int) -> None:
         linked = link_to_registry(
-            materialize(batch, "batch", state.spark),
+            batch,
             state.read(COMPANIES),
             settings.match_threshold,
             carry=["name", "passed_lookup"],

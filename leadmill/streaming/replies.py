@@ -124,13 +124,19 @@ def _open_rows(rows: DataFrame, unsettled: str, streamed_ids: DataFrame) -> Data
 
 
 def confirm_candidates(
-    store: Store, finder_responses: DataFrame, verifications: DataFrame, within_hours: int = 24
+    store: Store,
+    finder_responses: DataFrame,
+    verifications: DataFrame,
+    within_hours: int = 24,
+    lanes: int = 4,
 ) -> DataStreamWriter:
     """Add to ``CONFIRMED_CANDIDATES`` each address that the verifier accepts soon after its find.
 
     Either stream must arrive in order of UTC days, so a watermark of one day loses nothing. That
     and the time bound of the join let Spark forget both sides after a few days. The join is also on
     the day of the confirmation, which splits a frequent address in a long backlog over many tasks.
+    Within a day, finds are dealt into ``lanes`` by their id and each confirmation goes to all of
+    them. That number must not change while a stream's checkpoint is in use.
     """
 
     def unique(replies: DataFrame, id_name: str, time_name: str, *columns: str) -> DataFrame:
@@ -142,17 +148,22 @@ def confirm_candidates(
 
     people = discovery.candidates(finder_responses)
     found = unique(people, "finder_id", "found_at", "email", *discovery.REQUEST).selectExpr(
-        "*", f"explode(sequence({day_no('found_at')}, {day_no('found_at', within_hours)})) AS due_day"
+        "*",
+        f"explode(sequence({day_no('found_at')}, {day_no('found_at', within_hours)})) AS due_day",
+        f"pmod(hash(finder_id), {lanes}) AS lane",
     )
     accepted = verifications.where(discovery.verifier_status() == "ok")
     confirmed = unique(accepted, "verification_id", "verified_at", "email").selectExpr(
-        "* EXCEPT (email)", "email AS confirmed_email", f"{day_no('verified_at')} AS confirmed_day"
+        "* EXCEPT (email)",
+        "email AS confirmed_email",
+        f"{day_no('verified_at')} AS confirmed_day",
+        f"explode(sequence(0, {lanes - 1})) AS confirmed_lane",
     )
     # Spark bounds its state by the interval, which a daylight-saving change can shorten by an
     # hour. So the interval has an hour to spare, and elapsed time decides.
     nearby = F.expr(
-        "email = confirmed_email AND due_day = confirmed_day AND verified_at >= found_at"
-        f" AND verified_at <= found_at + INTERVAL {within_hours + 1} HOURS"
+        "email = confirmed_email AND due_day = confirmed_day AND lane = confirmed_lane"
+        f" AND verified_at >= found_at AND verified_at <= found_at + INTERVAL {within_hours + 1} HOURS"
     )
     in_time = micros_between("found_at", "verified_at") <= within_hours * HOUR_MICROS
 

@@ -1,6 +1,7 @@
 """Applying each micro-batch of a stream to the stored state exactly once."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,18 +12,26 @@ from leadmill.sources.store import Store, Transaction
 BatchStep = Callable[[Transaction, DataFrame, int], None]
 
 
-def checkpointed(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    """A writer whose progress lies inside the store, so that the two cannot get out of step."""
-    return rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
+class HoldingWriter(NamedTuple):
+    """A writer that holds some input back, and how to ``release`` that once no more is to come."""
+
+    writer: DataStreamWriter
+    release: Callable[[], None]
 
 
 def into_store(
-    rows: DataFrame, store: Store, name: str, step: BatchStep, output_mode: str = "append"
+    rows: DataFrame,
+    store: Store,
+    name: str,
+    step: BatchStep,
+    output_mode: str = "append",
+    afterwards: Callable[[], None] = lambda: None,
 ) -> DataStreamWriter:
     """A writer that calls ``step`` with a transaction, a micro-batch and its number.
 
     The number is published along with the changes. Spark delivers a batch again if it stopped
-    before noting it as done, and that second delivery is recognized and ignored.
+    before noting it as done, and that second delivery is recognized and ignored. ``afterwards``
+    follows every delivery. The progress lies inside the store, so the two cannot get out of step.
     """
     mark = f"{name}_last_batch"
 
@@ -31,15 +40,22 @@ def into_store(
             if batch_no <= state.marks.get(mark, -1):
                 # Stateful operators only commit their own state once the batch has been read.
                 batch.write.format("noop").mode("append").save()
-                return
-            step(state, batch, batch_no)
-            state.marks[mark] = batch_no
+            else:
+                step(state, batch, batch_no)
+                state.marks[mark] = batch_no
+        afterwards()
 
-    return checkpointed(rows, store, name).outputMode(output_mode).foreachBatch(publish)
+    writer = rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
+    return writer.outputMode(output_mode).foreachBatch(publish)
 
 
-def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:
+def run_stream(writer: DataStreamWriter | HoldingWriter, every: str | None = None) -> None:
     """Process all input that has landed and stop, or keep polling ``every`` such as '5 minutes'."""
+    if isinstance(writer, HoldingWriter):
+        run_stream(writer.writer, every)
+        if not every:
+            writer.release()
+        return
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     try:

@@ -20,7 +20,8 @@ def test_a_day_in_the_life(spark, tmp_path):
     job = ("--input", folder, *state, "--output", tmp_path / "out")
     store = Store(spark, tmp_path / "state")
 
-    assert cli("run", *job, "--run-time", "2025-06-02", "--max-employees", 20, "--campaign-id", "c9") == 0
+    run = ("run", "--all-postings", "--run-time", "2025-06-02")
+    assert cli(*run, *job, "--max-employees", 20, "--campaign-id", "c9") == 0
     assert tuples(store.read(RUNS), "id", "finished_at", "contacts_found") == [(1, june(2), 1)]
     assert json.loads(store.read(EXPORT_PAYLOADS).first().payload)["campaign_id"] == "c9"
 
@@ -44,6 +45,35 @@ def test_a_new_installation_needs_nothing_but_landed_postings(spark, tmp_path):
     assert tuples(Store(spark, tmp_path / "state").read(COMPANIES), "id", "name") == [(1, "Acme")]
 
 
+def test_daily_runs_store_no_posting_twice(spark, tmp_path):
+    search = tmp_path / "landed" / "search_role=data engineer" / "site=linkedin"
+    search.mkdir(parents=True)
+    state = ("--state", tmp_path / "state")
+    for day in (2, 3):
+        (search / f"{day}.json").write_text(json.dumps(scenario.posting(day, "Acme", day), default=str))
+        cli("ingest", tmp_path / "landed", *state)
+        cli("run", "--ingested", "--run-time", f"2025-06-0{day}T23:00", "--input", tmp_path / "in", *state)
+    urls = tuples(Store(spark, tmp_path / "state").read(JOBS), "url")
+    assert urls == [("https://board.example/2",), ("https://board.example/3",)]
+
+
+@pytest.mark.parametrize(
+    "words",
+    [
+        ("backfill", "--results-per-search", 5),
+        ("stream", "runs", "--results-per-search", 5),
+        ("stream", "acks", "--max-employees", 5),
+        ("run", "--results-per-search", 5),
+        ("step", "compact-history", "--run-time", "2025-06-02"),
+        ("export", "--run-id", 1, "--match-threshold", 80),
+    ],
+)
+def test_an_option_without_effect_is_refused(tmp_path, words):
+    with pytest.raises(SystemExit, match="2"):
+        cli(*words, "--input", tmp_path, "--state", tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_check_fails_on_a_missing_or_broken_state(spark, tmp_path, awkward_dir, capsys):
     with pytest.raises(SystemExit, match="no state"):
         cli("check", "--state", tmp_path)

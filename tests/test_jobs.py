@@ -1,5 +1,8 @@
 """What the single-stage jobs store, and that repeating one changes nothing."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from leadmill import schemas
@@ -7,10 +10,10 @@ from leadmill.config import Settings
 from leadmill.operators.integrity import added_violations
 from leadmill.plans import company_jobs, contact_jobs, maintenance
 from leadmill.queries.trial import trial
-from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, EXPORT_PAYLOADS, JOBS
+from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, EXPORT_PAYLOADS, JOBS, POSTINGS
 from tests import scenario
 from tests.expected import Expected
-from tests.support import RUN_TIME, assert_same_rows, tuples, write_folder
+from tests.support import RUN_TIME, assert_same_rows, frame, june, land, tuples, write_folder
 
 
 def updated(table, query, *changed):
@@ -50,6 +53,24 @@ JOBS_AND_EFFECTS = [
                 FROM contact_discovery_outcomes WHERE email IS NOT NULL""",
         },
     ),
+    (
+        company_jobs.request_lookups,
+        "enrichment_join",
+        {
+            schemas.ENRICHMENT_REQUESTS: """
+                SELECT company_id, name, request_key, lookup_status = 'judged' AS answered
+                FROM enrichment_join"""
+        },
+    ),
+    (
+        lambda store, inputs, _: contact_jobs.request_contacts(store, inputs),
+        "contact_lookup_join",
+        {
+            schemas.FINDER_REQUESTS: """
+                SELECT company_id, first_seen_at, lookup_type, lookup_value, categories, answered
+                FROM contact_lookup_join NATURAL JOIN contact_request_build JOIN companies ON id = company_id"""
+        },
+    ),
     (contact_jobs.insert_all_verified, "contact_insert_new", {}),
     (
         contact_jobs.apply_acks,
@@ -106,6 +127,11 @@ def test_merging_keeps_the_synced_one_of_two_equal_contacts(spark, tmp_path):
     assert tuples(store.read(maintenance.COMPANY_MERGES), "company_id", "kept_id") == [(1, 1), (2, 1)]
 
 
+def documents_on_disk(store):
+    files = Path(urlparse(store.output_root).path, EXPORT_PAYLOADS.name).rglob("part-*")
+    return sum(len(file.read_text().splitlines()) for file in files)
+
+
 def test_exporting_a_run_again_replaces_its_batches(spark, tmp_path):
     emails = [f"p{number}@x.example" for number in range(2001)]
     tables = {
@@ -118,9 +144,73 @@ def test_exporting_a_run_again_replaces_its_batches(spark, tmp_path):
     def export(**settings):
         contact_jobs.export_leads(store, inputs, 7, Settings(**settings))
         sizes = tuples(store.read(EXPORT_MANIFEST).groupBy("batch_no").count(), "batch_no", "count")
-        assert store.read(EXPORT_PAYLOADS).count() == len(sizes)
+        assert store.read(EXPORT_PAYLOADS).count() == documents_on_disk(store) == len(sizes)
         return sizes
 
     assert export() == [(0, 1000), (1, 1000), (2, 1)]
     assert export(batch_size=1500) == [(0, 1500), (1, 501)]
     assert export(skip_known_emails=True) == []
+
+
+TWO_LEADS = {
+    COMPANIES: [scenario.company(1, "Acme")],
+    CONTACTS: [scenario.contact(number, 1, f"p{number}@x.example") for number in (1, 2)],
+}
+
+
+def test_an_answered_export_never_changes(spark, tmp_path):
+    store, inputs = trial(spark, write_folder(tmp_path, TWO_LEADS))
+    contact_jobs.export_leads(store, inputs, 7)
+    land(tmp_path, schemas.EXPORT_ACKS, [scenario.ack(7, 0, (0, "L1"))])
+    for _ in range(2):
+        contact_jobs.apply_acks(store, inputs, RUN_TIME)
+        assert contact_jobs.export_leads(store, inputs, 7) is None
+    assert tuples(store.read(CONTACTS), "id", "external_lead_id") == [(1, "L1"), (2, None)]
+    assert tuples(store.read(EXPORT_MANIFEST), "idx", "contact_id") == [(0, 1), (1, 2)]
+    assert documents_on_disk(store) == 1
+
+
+def test_the_export_of_another_process_is_neither_removed_nor_doubled(spark, tmp_path, monkeypatch):
+    store, inputs = trial(spark, write_folder(tmp_path, TWO_LEADS))
+    contact_jobs.export_leads(store, inputs, 7)
+    monkeypatch.setattr(contact_jobs, "OWN_OUTPUT", {})
+    with pytest.raises(contact_jobs.AlreadyExportedError):
+        contact_jobs.export_leads(store, inputs, 7)
+    assert documents_on_disk(store) == 1
+
+
+def test_a_late_reply_judges_the_company_that_it_was_requested_for(spark, tmp_path):
+    tables = {COMPANIES: [scenario.company(1, "NorthwindAI")], POSTINGS: [scenario.posting(1, "Northwind")]}
+    store, inputs = trial(spark, write_folder(tmp_path, tables))
+    company_jobs.request_lookups(store, inputs, RUN_TIME)
+    next_scrape = inputs.replacing(POSTINGS, frame(spark, POSTINGS, [scenario.posting(2, "Acme")]))
+    company_jobs.request_lookups(store, next_scrape, RUN_TIME)
+    land(tmp_path, schemas.ENRICHMENT_RESPONSES, [scenario.lookup_reply(1, "northwind", {"employee_count": 9})])
+    for day in (10, 11):
+        company_jobs.settle_late_replies(store, inputs, june(day))
+        stored = tuples(store.read(COMPANIES), "id", "passed_lookup", "last_looked_up_at")
+        assert stored == [(1, "yes", june(10)), (2, None, None)]
+        assert tuples(store.read(schemas.ENRICHMENT_REQUESTS), "request_key") == [("acme",)]
+
+
+def test_outstanding_requests_come_once_and_go_when_answered(spark, tmp_path):
+    passed = {1: "a.example", 2: "a.example", 3: "b.example", 4: "failed.example"}
+    tables = {
+        COMPANIES: [scenario.company(key, f"Firm{key}", "yes", domain=host) for key, host in passed.items()],
+        POSTINGS: [scenario.posting(1, "Acme Inc"), scenario.posting(2, "Globex")],
+        schemas.ENRICHMENT_RESPONSES: [scenario.lookup_reply(1, "globex", "no record")] * 2,
+        schemas.FINDER_RESPONSES: [
+            scenario.finder_reply(1, "b.example", "bo@b.example"),
+            scenario.finder_reply(2, "failed.example", None, error="timeout"),
+        ],
+    }
+    store, inputs = trial(spark, write_folder(tmp_path, tables))
+    expected = [
+        ("enrichment", "company_key", "acme", "Acme Inc", False, 1, 5),
+        ("enrichment", "company_key", "globex", "Globex", True, 1, 6),
+        ("finder", "domain", "a.example", None, False, 2, 1),
+        ("verifier", "email", "bo@b.example", None, False, 1, 3),
+    ]
+    assert sorted(company_jobs.publish_outstanding_requests(store, inputs, RUN_TIME).collect()) == expected
+    land(tmp_path, schemas.VERIFICATIONS, [scenario.verification(1, "bo@b.example")])
+    assert sorted(company_jobs.publish_outstanding_requests(store, inputs, RUN_TIME).collect()) == expected[:3]

@@ -1,6 +1,7 @@
 """Runs over the hand-made scenario: one after another, failing, and resuming."""
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -9,7 +10,8 @@ from leadmill import schemas
 from leadmill.plans import backfill, steps
 from leadmill.plans.audit import run_part
 from leadmill.plans.install import create_state
-from leadmill.plans.lead_run import IntegrityError, run_leads
+from leadmill.plans.lead_run import IntegrityError, run_leads, run_new_postings
+from leadmill.queries import runs
 from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, JOBS, POSTINGS, RUN_COUNTERS, RUNS
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store
@@ -17,7 +19,7 @@ from leadmill.streaming.postings import daily_lead_runs
 from leadmill.streaming.sink import run_stream
 from tests import scenario
 from tests.scenario import posting
-from tests.support import frame, june, land, rows_of, tuples, write_folder
+from tests.support import assert_same_rows, frame, june, land, rows_of, tuples, write_folder
 
 
 @pytest.fixture
@@ -138,6 +140,51 @@ def test_a_stream_carries_state_over_restarts_and_ignores_a_replayed_day(store,
     assert store.read(JOBS).count() == 7
 
 
+def test_a_day_in_three_files_ends_like_a_backfill_even_across_a_crash(spark, tmp_path, monkeypatch):
+    scrapes = [*(scenario.TABLES[POSTINGS][start::3] for start in range(3)), [posting(11, "Acme", day=3)]]
+    inputs = Inputs(spark, write_folder(tmp_path / "split", {**scenario.TABLES, POSTINGS: scrapes[0]}))
+    for rows in scrapes[1:]:
+        land(tmp_path / "split", POSTINGS, rows)
+    for number, file in enumerate(sorted((tmp_path / "split" / "postings.parquet").iterdir())):
+        os.utime(file, (0, 10**9 + number))
+    streamed, batch = Store(spark, tmp_path / "streamed"), Store(spark, tmp_path / "batch")
+    for store in (streamed, batch):
+        create_state(store, seed=inputs)
+
+    def stream():
+        run_stream(daily_lead_runs(streamed, inputs, inputs.stream(POSTINGS, files_per_batch=1)))
+
+    with monkeypatch.context() as faulty, pytest.raises(Exception, match="ZeroDivisionError"):
+        faulty.setattr("leadmill.streaming.postings.backfill", lambda *_: 1 / 0)
+        stream()
+    stream()
+    backfill.backfill(batch, inputs, inputs.read(POSTINGS))
+    assert streamed.read(JOBS).count() == 7 and streamed.read(schemas.STAGED_POSTINGS).isEmpty()
+
+    for _ in range(2):
+        land(tmp_path / "split", POSTINGS, [*scrapes[0], posting(12, "Latecomer")])
+        stream()
+    assert tuples(streamed.read(schemas.LATE_POSTINGS), "seq", "company") == [(12, "Latecomer")]
+    for table in schemas.STATE_TABLES:
+        assert_same_rows(streamed.read(table), batch.read(table))
+
+
+def test_a_failed_run_leaves_its_postings_to_the_next(store, inputs, tmp_path, monkeypatch):
+    land(tmp_path / "in", POSTINGS, [posting(11, "Acme", day=9)])
+    with monkeypatch.context() as faulty, pytest.raises(ZeroDivisionError):
+        faulty.setattr(steps, "write_export", lambda *_: 1 / 0)
+        run_new_postings(store, inputs, inputs.read(POSTINGS), june(3))
+    for day in (4, 5):
+        run_new_postings(store, inputs, inputs.read(POSTINGS), june(day))
+    assert tuples(store.read(RUNS), "id", "jobs_scraped") == [(1, None), (2, 10), (3, 0)]
+    assert tuples(store.read(schemas.TAKEN_POSTINGS), "seq", "run_id") == [(seq, 2) for seq in range(1, 11)]
+
+
+def test_the_totals_equal_the_audit_row_when_nothing_survives(spark, tmp_path):
+    folder = write_folder(tmp_path, {**scenario.TABLES, POSTINGS: [posting(1, "Group Inc")]})
+    assert_same_rows(runs.run_totals(spark, folder), runs.run_audit(spark, folder).select(*RUN_COUNTERS))
+
+
 def test_creating_the_state_again_changes_nothing(spark, tmp_path, inputs):
     store = Store(spark, tmp_path / "new")
     create_state(store)

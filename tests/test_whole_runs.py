@@ -2,11 +2,13 @@
 
 import pytest
 
+from leadmill.operators import enrichment
 from leadmill.plans import backfill
 from leadmill.plans.lead_run import exported_leads, run_leads
 from leadmill.queries import registry, runs, streams
+from leadmill.queries.enrichment import outstanding_requests
 from leadmill.queries.trial import trial
-from leadmill.schemas import COMPANIES, POSTINGS, RUN_COUNTERS, STATE_TABLES
+from leadmill.schemas import COMPANIES, CONTACTS, ENRICHMENT_REQUESTS, POSTINGS, RUN_COUNTERS, STATE_TABLES
 from tests.expected import Expected
 from tests.support import RUN_TIME, assert_same_rows
 
@@ -126,3 +128,58 @@ def test_streamed_days_end_in_the_same_state(spark, data_root):
         FROM companies c"""
     )
     assert_same_rows(streams.lead_run_stream(spark, folder), counted)
+
+
+def test_scheduled_runs_take_each_posting_once(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    expected = Expected(folder)
+    nothing = "NULL::BIGINT AS run_id, NULL::BIGINT AS company_id, NULL::TEXT AS status, NULL::BIGINT AS job_id"
+    expected.replace(waiting="FROM postings", traced=f"SELECT seq, {nothing} FROM postings LIMIT 0")
+    for run_time in runs.TRIAL_SCHEDULE:
+        due = f"scraped_at <= TIMESTAMPTZ '{run_time}'"
+        expected.replace(postings=f"FROM waiting WHERE {due}", waiting=f"FROM waiting WHERE NOT {due}")
+        expected.compute("company_resolution")
+        expected.replace(
+            traced="""FROM traced UNION ALL
+            SELECT seq, (SELECT max(id) + 1 FROM runs), company_id, status, job_id FROM postings LEFT JOIN (
+                SELECT *, (SELECT max(id) FROM jobs) + row_number() OVER (ORDER BY seq) AS job_id
+                FROM company_resolution) USING (seq)"""
+        )
+        expected.run(run_time)
+    traced = expected.table(f"FROM traced UNION ALL SELECT seq, {nothing} FROM waiting")
+    assert_same_rows(runs.lead_run_incremental(spark, folder), traced)
+
+
+def test_outstanding_requests_are_those_that_a_run_leaves_open(spark, usual_dir):
+    expected = Expected(usual_dir)
+    expected.compute("company_enrichment")
+    expected.replace(asked="FROM enrichment_join", companies="FROM company_enrichment")
+    expected.compute("contact_discovery_outcomes")
+    still_open = expected.table(
+        """SELECT * EXCLUDE (company_id), count(*) AS waiting_companies, min(company_id) AS first_company_id
+        FROM (
+            SELECT 'enrichment' AS service, 'company_key' AS request_type, request_key AS request_value,
+                name, lookup_status = 'failed' AS is_retry, company_id
+            FROM asked WHERE lookup_status <> 'judged'
+            UNION ALL SELECT 'finder', lookup_type, lookup_value, NULL, false, company_id
+            FROM contact_discovery_outcomes NATURAL JOIN contact_request_build WHERE outcome = 'awaiting_finder'
+            UNION ALL SELECT 'verifier', 'email', email, NULL, false, company_id
+            FROM contact_discovery_outcomes WHERE outcome = 'awaiting_verifier')
+        GROUP BY ALL"""
+    )
+    assert_same_rows(outstanding_requests(spark, usual_dir), still_open)
+
+
+def test_a_small_run_parses_and_writes_only_what_it_touches(spark, data_root, monkeypatch):
+    store, inputs = trial(spark, str(data_root / "sf0.1"))
+    before, parsed, records = store.snapshot(), [], enrichment._records
+    monkeypatch.setattr(enrichment, "_records", lambda texts: parsed.extend(texts.collect()) or records(texts))
+    run_leads(store, inputs, inputs.read(POSTINGS).orderBy("seq").limit(10), RUN_TIME)
+    after = store.snapshot()
+
+    queued = {row.request_key for row in after.read(ENRICHMENT_REQUESTS).collect()}
+    assert 0 < len(parsed) == len({row.request_key for row in parsed} & queued)
+    for table in (COMPANIES, CONTACTS):
+        added = {*after.live_folders()} - {*before.live_folders()}
+        written = spark.read.parquet(*(folder for folder in added if f"/{table.name}/" in folder))
+        assert_same_rows(written, after.read(table).exceptAll(before.read(table)))
