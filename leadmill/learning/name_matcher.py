@@ -1,26 +1,32 @@
 """When two employer names are one company, even though the fixed score says no.
 
 The fixed score compares characters in order, so it misses "Seminary Brelvo" for "Brelvo Seminary"
-and "Brelvo AI.io US" for "Brelvo". This model also weighs whole words by how rare they are. Nobody
-labels pairs by hand: a reposted advert or an equal domain confirms a pair, and different domains
-refute it. Neither is a feature, so the model also judges the pairs that have no such evidence.
+and "Brelvo AI.io US" for "Brelvo". This model also weighs whole words by how rare they are, and
+learns which added words, such as "HQ" or "Fund", leave a company the same. A pair's label is the
+latest opinion of a person, if there is one. Otherwise a reposted advert or an equal domain confirms
+it, and different domains refute it. None of these is a feature, so the model also judges the pairs
+that have no such evidence.
 """
 
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.functions.names import company_key
 from leadmill.functions.similarity import common_length, match_score
 from leadmill.learning import models
 from leadmill.operators.domains import Blocklist, clean_domains
-from leadmill.operators.floods import connecting_pairs
 from leadmill.operators.history import reposted_name_pairs
 from leadmill.operators.postings import named_postings
-from leadmill.operators.relational import attach, union_all
+from leadmill.operators.relational import attach, last_per, union_all
+from leadmill.operators.similarity_join import similar_pairs
 from leadmill.parallel import concurrently, spread_if_small
+from leadmill.schemas import NAME_REVIEWS
 from leadmill.scratch import materialize
 
 _PAIR = ("key_a", "key_b")
+_SHORTEST_STEM = 4
 
 # A word weighs less the more names use it.
 _WEIGHT = "aggregate({}, 0D, (total, entry) -> total + 1 / ln(1 + entry.names))"
@@ -39,26 +45,37 @@ def learned_matches(
     companies: DataFrame,
     jobs: DataFrame,
     blocklist: Blocklist,
-    common_word: int = 32,
+    opinions: DataFrame | None = None,
+    min_containment: float = 2 / 3,
     test_share: float = 0.2,
 ) -> DataFrame:
     """The plausible pairs of posted or stored keys, with their ``match_probability``.
 
-    A word that more than ``common_word`` names use is too weak to propose a pair alone. The labels
-    of ``test_share`` of the pairs are held out, so that the result shows its own accuracy.
+    A pair is plausible if it reaches the fixed score or is among the ``contained_pairs``. All such
+    pairs come once, with ``key_a`` < ``key_b``. The labels of ``test_share`` of them are held out,
+    so that the result shows its own accuracy. ``opinions`` has the columns of ``NAME_REVIEWS``.
     """
+    spark = postings.sparkSession
+    judged = materialize(_latest_opinions(NAME_REVIEWS.empty(spark) if opinions is None else opinions), "judged")
     names, reposts = concurrently(
-        postings.sparkSession,
-        lambda: _describe_names(postings, companies, blocklist),
+        spark,
+        lambda: _describe_names(postings, companies, blocklist, judged),
         lambda: materialize(_in_order(reposted_name_pairs(postings, jobs, companies)), "reposts"),
     )
-    proposals = union_all([_candidates(names, common_word), _contrasts(names)])
-    pairs = materialize(proposals.groupBy(*_PAIR).agg(F.max("plausible").alias("plausible")), "pairs")
+    listed = names.where("listed")
+    contained, near = concurrently(
+        spark,
+        lambda: contained_pairs(listed, min_containment),
+        lambda: similar_pairs(listed.select("name_key")).drop("score"),
+    )
+    proposals = union_all([contained.union(near).withColumn("plausible", F.lit(True)), _contrasts(listed), judged])
+    pairs = proposals.groupBy(*_PAIR).agg(*(F.max(flag).alias(flag) for flag in ("plausible", "opinion")))
+    pairs = materialize(pairs, "pairs")
     held_out = f"pmod(xxhash64(key_a, key_b), 1000) < {test_share} * 1000"
     labelled = (
         _compare(spread_if_small(pairs), names)
         .join(reposts.distinct().withColumn("reposted", F.lit(True)), list(_PAIR), "left")
-        .selectExpr("*", "coalesce(reposted, domain_a = domain_b) AS label")
+        .selectExpr("*", "coalesce(opinion, reposted, domain_a = domain_b) AS label")
         .selectExpr(
             *_PAIR,
             "score",
@@ -66,37 +83,67 @@ def learned_matches(
             " AS data_split",
             "label",
             "plausible",
-            f"array({', '.join(_FEATURES)}) AS features",
+            f"array({', '.join(_FEATURES)}) AS measures",
+            "array_except(words_a.word || words_b.word, array_intersect(words_a, words_b).word) AS tokens",
         )
     )
-    rows = materialize(labelled, "examples").withColumn("features", array_to_vector("features"))
-    model = models.fit_chance(rows, len(_FEATURES))
+    rows = _with_features(materialize(labelled, "examples"))
+    model = models.fit_chance(rows, len(_FEATURES) + models.HASHED_FEATURES)
     return models.with_chance(rows.where("plausible"), model, "match_probability").selectExpr(
         "* EXCEPT (plausible, features)", "match_probability > 0.5 AS is_match"
     )
 
 
-def _describe_names(postings: DataFrame, companies: DataFrame, blocklist: Blocklist) -> DataFrame:
-    """Each key's usual ``domain``, and its ``words``, rarest first, with the ``names`` using each."""
+def _with_features(pairs: DataFrame) -> DataFrame:
+    """Replace the ``measures`` and the differing words in ``tokens`` by one sparse vector."""
+    hashed = models.hash_tokens(pairs).withColumnRenamed("features", "differing")
+    assembler = VectorAssembler(inputCols=["measures", "differing"], outputCol="features")
+    sized = VectorSizeHint(inputCol="measures", size=len(_FEATURES), handleInvalid="optimistic")
+    measured = sized.transform(hashed.withColumn("measures", array_to_vector("measures")))
+    return assembler.transform(measured).drop("measures", "differing", "tokens")
+
+
+def _latest_opinions(opinions: DataFrame) -> DataFrame:
+    """The last definite ``opinion`` on each pair of different, non-empty keys."""
+    keys = company_key("name_a"), company_key("name_b")
+    keyed = opinions.select(F.least(*keys).alias("key_a"), F.greatest(*keys).alias("key_b"), "*")
+    definite = keyed.where("same_company IS NOT NULL AND key_a NOT IN ('', key_b)")
+    return last_per(definite, _PAIR, ["reviewed_at", "review_id"]).selectExpr(*_PAIR, "same_company AS opinion")
+
+
+def _describe_names(
+    postings: DataFrame, companies: DataFrame, blocklist: Blocklist, judged: DataFrame
+) -> DataFrame:
+    """Each key's usual ``domain``, and its ``words``, rarest first, with the ``names`` using each.
+
+    A key is ``listed`` unless it is known only from the ``judged`` pairs.
+    """
     mentions = (
         named_postings(postings)
-        .select("name_key", "company_site")
-        .union(companies.where("normalized_key <> ''").select("normalized_key", "domain"))
-        .groupBy("name_key", "company_site")
+        .selectExpr("name_key", "company_site", "true AS listed")
+        .union(companies.where("normalized_key <> ''").selectExpr("normalized_key", "domain", "true"))
+        .union(judged.selectExpr("explode(array(key_a, key_b))", "string(NULL)", "false"))
+        .groupBy("name_key", "company_site", "listed")
         .count()
     )
+    usual_domain = F.expr("max(struct(domain IS NOT NULL, count, domain)).domain AS domain")
     keys = (
         clean_domains(mentions, "company_site", blocklist)
         .groupBy("name_key")
-        .agg(F.expr("max(struct(domain IS NOT NULL, count, domain)).domain AS domain"))
+        .agg(usual_domain, F.max("listed").alias("listed"))
     )
+    return with_word_counts(keys)
+
+
+def with_word_counts(keys: DataFrame) -> DataFrame:
+    """Add to each distinct ``name_key`` its ``words``, rarest first, and store the result."""
     uses = materialize(keys, "keys").selectExpr(
         "*", "explode(array_distinct(split(name_key, ' '))) AS word"
     )
     usage = uses.groupBy("word").agg(F.count("*").alias("names"))
     names = (
         attach(uses, usage, ["word"])
-        .groupBy("name_key", "domain")
+        .groupBy(*keys.columns)
         .agg(F.expr("sort_array(collect_list(struct(names, word))) AS words"))
     )
     return materialize(names, "names")
@@ -108,23 +155,35 @@ def _in_order(pairs: DataFrame, one: str = "name_key", other: str = "registry_ke
     )
 
 
-def _candidates(names: DataFrame, common_word: int) -> DataFrame:
-    """The ``connecting_pairs`` of the fixed score, and those in which one name holds the other's anchor.
+def contained_pairs(names: DataFrame, min_containment: float, holders_per_task: int = 1024) -> DataFrame:
+    """Every pair in which one name holds words that carry ``min_containment`` of the other's weight.
 
-    A name's anchor is its rarest word or, if even that one is common, its two rarest together.
+    A word is also held as the start of a longer one, as "tech" is in "technologies". A name seeks
+    partners by its rarest words, until those that remain could not reach the share on their own,
+    so no pair is missed. The holders of a frequent word are dealt out to several tasks.
     """
-    anchor = f"array_join(slice(words.word, 1, if(words[0].names <= {common_word}, 1, 2)), ' ')"
-    rare = f"filter(words, entry -> entry.names <= {common_word}).word"
-    common = f"filter(words, entry -> entry.names > {common_word}).word"
-    couples = (
-        f"flatten(transform({common}, (one, i) ->"
-        f" transform(slice({common}, i + 2, size(words)), other -> one || ' ' || other)))"
+    needed = f"{min_containment}D * {_WEIGHT.format('words')} - 1e-9"
+    leading = f"filter(words, (_, at) -> {_WEIGHT.format('slice(words, at + 1, size(words))')} >= needed)"
+    sought = names.selectExpr("name_key AS seeker", "words", f"{needed} AS needed").selectExpr(
+        "*", f"explode(transform({leading}, entry -> xxhash64(entry.word))) AS anchor"
+    )
+    sizes = f"sequence(least({_SHORTEST_STEM}, length(word)), length(word))"
+    stems = f"flatten(transform(words.word, word -> transform({sizes}, size -> xxhash64(left(word, size)))))"
+    held = names.selectExpr("name_key AS holder", f"explode(array_distinct({stems})) AS anchor")
+    held = materialize(held.join(sought.select("anchor").distinct(), "anchor", "left_semi"), "held")
+    shares = held.groupBy("anchor").agg(F.ceil(F.count("*") / holders_per_task).alias("shares"))
+    met = (
+        attach(held, shares, ["anchor"], "inner")
+        .withColumn("share", F.expr("pmod(xxhash64(holder), shares)"))
+        .hint("merge")
+        .join(
+            attach(sought, shares, ["anchor"], "inner").withColumn("share", F.expr("explode(sequence(0, shares - 1))")),
+            ["anchor", "share"],
+        )
     )
-    sought = names.selectExpr("name_key AS seeker", f"{anchor} AS anchor")
-    held = names.selectExpr("name_key AS holder", f"explode({rare} || {couples}) AS anchor")
-    anchored = _in_order(sought.join(held.hint("merge"), "anchor"), "seeker", "holder")
-    near = connecting_pairs(names.select("name_key"))
-    return anchored.union(near).withColumn("plausible", F.lit(True))
+    ending = f"if(length(entry.word) < {_SHORTEST_STEM}, ' ', '')"
+    shared = f"filter(words, entry -> contains(' ' || holder || ' ', ' ' || entry.word || {ending}))"
+    return _in_order(met.where(f"{_WEIGHT.format(shared)} >= needed"), "seeker", "holder")
 
 
 def _contrasts(names: DataFrame) -> DataFrame:
@@ -141,7 +200,7 @@ def _contrasts(names: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """Add both names' domains, the fixed ``score``, and the terms of ``_FEATURES``."""
     for side in "ab":
-        described = names.toDF(f"key_{side}", f"domain_{side}", f"words_{side}")
+        described = names.drop("listed").toDF(f"key_{side}", f"domain_{side}", f"words_{side}")
         pairs = pairs.join(described, f"key_{side}", "left")
     return pairs.withColumns(
         {

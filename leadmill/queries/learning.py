@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.learning import email_acceptance, name_matcher, pass_score, segments, title_role
-from leadmill.schemas import COMPANIES, FINDER_RESPONSES, JOBS, POSTINGS, VERIFICATIONS
+from leadmill.schemas import COMPANIES, FINDER_RESPONSES, JOBS, NAME_REVIEWS, POSTINGS, VERIFICATIONS
 from leadmill.sources.inputs import Inputs
 
 # The default ends of the training periods. Labels from then on are held out for testing.
@@ -41,7 +41,7 @@ def learned_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that two employer names are one company, even if reordered or extended."""
     inputs = Inputs(spark, data_dir)
     tables = map(inputs.read, (POSTINGS, COMPANIES, JOBS))
-    return name_matcher.learned_matches(*tables, inputs.blocklist)
+    return name_matcher.learned_matches(*tables, inputs.blocklist, inputs.read(NAME_REVIEWS))
 
 
 def industry_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,19 @@
 """One made-up agency under hundreds of spellings, most of which match each other."""
 
 from functools import cache
+from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
-from leadmill.operators import dedupe
+from leadmill.learning.name_matcher import learned_matches
+from leadmill.operators import dedupe, matching
+from leadmill.operators.domains import Blocklist
 from leadmill.operators.floods import connecting_pairs
+from leadmill.reports.tuning import match_threshold_sweep
+from leadmill.schemas import BLOCKED_DOMAINS, COMPANIES, JOBS, POSTINGS
 from tests import brute_force
-from tests.support import columns, tuples
+from tests.scenario import company
+from tests.support import columns, frame, tuples
 
 
 @cache
@@ -61,3 +67,37 @@ def test_far_fewer_pairs_connect_the_same_groups(spark):
     links = connecting_pairs(columns(spark, key=flooded_keys())).collect()
     assert brute_force.groups(links) == brute_force.groups(all_pairs())
     assert len(links) < len(all_pairs()) / 3
+
+
+def test_the_best_match_in_a_two_sided_flood_is_found_without_listing_all_pairs(spark, monkeypatch):
+    posted, stored = flooded_keys()[:250], flooded_keys()[200:] + ["umbrella staffing us"]
+    listed, join = [], matching.similarity_join
+    monkeypatch.setattr(matching, "similarity_join", lambda *args: listed.append(join(*args)) or listed[-1])
+    companies = columns(spark, id=range(len(stored)), normalized_key=stored)
+    found = tuples(matching.best_matches(columns(spark, name_key=posted), companies), "name_key", "company_id")
+    options = {key: [brute_force.score(key, other) for other in stored] for key in posted}
+    assert found == sorted((key, row.index(max(row))) for key, row in options.items() if max(row) >= 90)
+    matches = sum(90 <= score < 100 for row in options.values() for score in row)
+    assert sum(pairs.count() for pairs in listed) < matches / 4
+
+
+def test_the_threshold_sweep_counts_a_flood_exactly(spark):
+    keys = [key for key in flooded_keys() if key == " ".join(key.split())]
+    postings = columns(spark, seq=range(len(keys)), company=keys)
+    companies = columns(spark, id=[1], normalized_key=["nobody"])
+    found = tuples(match_threshold_sweep(postings, companies, (90, 95)), "threshold", "pairs", "survivors")
+    assert found == [
+        (
+            threshold,
+            sum(score_of(*pair) >= threshold for pair in combinations(keys, 2)),
+            len(brute_force.kept_in_order(keys, lambda a, b: score_of(a, b) >= threshold)),
+        )
+        for threshold in (90, 95)
+    ]
+
+
+def test_the_learned_matcher_gives_every_pair_of_a_flood_once_and_in_order(spark):
+    companies = frame(spark, COMPANIES, [company(number, key) for number, key in enumerate(flooded_keys())])
+    nothing = Blocklist(frame(spark, BLOCKED_DOMAINS, []))
+    pairs = learned_matches(frame(spark, POSTINGS, []), companies, frame(spark, JOBS, []), nothing)
+    assert sorted(tuples(pairs.where("score >= 90"), "key_a", "key_b")) == sorted(all_pairs())

@@ -1,7 +1,10 @@
+from hashlib import md5
+
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from leadmill.learning import name_matcher
 from leadmill.learning.email_acceptance import acceptance_scores
 from leadmill.learning.name_matcher import learned_matches
 from leadmill.learning.pass_score import pass_scores
@@ -11,7 +14,7 @@ from leadmill.queries import learning
 from leadmill.schemas import COMPANIES, FINDER_RESPONSES, JOBS, POSTINGS, VERIFICATIONS
 from leadmill.sources.inputs import Inputs
 from tests.scenario import company, posting
-from tests.support import frame, june, tuples
+from tests.support import columns, frame, june, tuples
 
 
 @pytest.fixture(scope="module")
@@ -96,14 +99,38 @@ def test_the_learned_matcher_tells_variants_from_namesakes(spark, folder):
     }
     inputs = Inputs(spark, folder)
     names = [name for pair in verdicts for name in pair]
-    # Further uses of its other word make the shared word a name's rarest, so that the pair is tried.
-    added = [posting(-1, name) for name in (*names, "bolzuvi east", "bolzuvi west")]
+    # Further uses of its other word give the shared word most of a name's weight, so that the pair is tried.
+    added = [posting(-1, name) for name in (*names, *(f"bolzuvi {number}" for number in range(8)))]
     postings = inputs.read(POSTINGS).union(frame(spark, POSTINGS, added))
     pairs = learned_matches(postings, inputs.read(COMPANIES), inputs.read(JOBS), inputs.blocklist)
     found = pairs.where(F.col("key_a").isin(names) & F.col("key_b").isin(names)).collect()
     assert {(row.key_a, row.key_b): row.is_match for row in found} == verdicts
 
 
+@pytest.mark.parametrize("users", [31, 32, 500])
+def test_a_pair_stays_however_many_names_use_its_words(spark, users):
+    names = ["brelvo tech", "brelvo technologies", *(f"brelvo {md5(bytes(n)).hexdigest()}" for n in range(users))]
+    described = name_matcher.with_word_counts(columns(spark, name_key=names))
+    pairs = name_matcher.contained_pairs(described, 2 / 3, holders_per_task=1)
+    assert tuples(pairs.distinct(), "key_a", "key_b") == [("brelvo tech", "brelvo technologies")]
+
+
+def test_segments_come_from_the_whole_phrase(spark):
+    phrases = {
+        "Provider of payroll software": "payroll software",
+        "Cloud payroll software": "payroll software",
+        "Provider of dental care": "dental care",
+        "Leading specialists in dental care": "dental care",
+        "Oil and gas drilling": "gas drilling",
+        "Offshore oil and gas drilling": "gas drilling",
+        "Oil and vinegar shop": "other",
+        "Dental clinic": "dental clinic",
+        "Dental clinics": "dental clinic",
+    }
+    rows = [company(number, "Acme", industry=phrase) for number, phrase in enumerate(phrases)]
+    assert dict(tuples(industry_segments(frame(spark, COMPANIES, rows)), "industry", "segment")) == phrases
+
+
 def test_segments_ignore_qualifiers_and_audiences(spark):
     phrases = {
         "Online meal delivery for small farms": ("meal delivery", "small farms"),
