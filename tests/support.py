@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadmill import schemas
 
@@ -122,3 +124,23 @@ def configured(spark, settings):
 def plan_of(result):
     """The physical plan as text; after an action on ``result``, the plan that actually ran."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_only_equi_joins(result):
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan, plan
+
+
+@contextmanager
+def checking_written_plans():
+    """Fail on a cross join in any table written in the block, not only in the final result."""
+
+    def checked(write):
+        return lambda writer, *args, **options: (
+            assert_only_equi_joins(writer._df) or write(writer, *args, **options)
+        )
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, method, checked(getattr(DataFrameWriter, method)))
+        yield

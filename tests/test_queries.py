@@ -6,8 +6,15 @@ import duckdb
 import pytest
 
 from leadmill.queries import catalogue, sql
+from leadmill.scratch import materialize
 from tests.expected import Expected
-from tests.support import FOLDER_TABLES, assert_same_rows, plan_of, write_folder
+from tests.support import (
+    FOLDER_TABLES,
+    assert_only_equi_joins,
+    assert_same_rows,
+    checking_written_plans,
+    write_folder,
+)
 
 QUERIES = catalogue()
 STATED = [name for name in sql.names() if name in QUERIES]
@@ -36,32 +43,33 @@ def expected(folders):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
-    """The rows and plan of every selected case. Small queries mostly wait, so they run side by side."""
+    """The rows of every selected case. Small queries mostly wait, so they run side by side."""
 
     def run(tables, name):
         result = QUERIES[name](spark, folders[tables])
-        return result.toArrow(), plan_of(result)
+        assert_only_equi_joins(result)
+        return result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(case["tables"], case["name"]) for case in selected]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with checking_written_plans():
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["usual", "awkward"])
 def test_query_equals_its_sql(outcomes, expected, tables, name):
-    rows, plan = outcomes[tables, name].result()
+    rows = outcomes[tables, name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, expected[tables].query(name))
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["empty"])
 def test_query_copes_with_empty_tables(outcomes, tables, name):
-    rows, _ = outcomes[tables, name].result()
+    rows = outcomes[tables, name].result()
     assert rows.num_rows == ROWS_FROM_NOTHING.get(name, 0)
 
 
@@ -71,3 +79,8 @@ def test_a_statement_brings_along_everything_that_it_uses(awkward_dir):
         db.execute(f"CREATE VIEW {table.name} AS FROM '{awkward_dir}/{table.name}.parquet/*.parquet'")
     alone = db.sql(sql.statement("company_enrichment")).to_arrow_table()
     assert_same_rows(alone, Expected(awkward_dir).query("company_enrichment"))
+
+
+def test_a_cross_join_is_noticed_behind_a_stored_step(spark):
+    with checking_written_plans(), pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
