@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.arrays import tally
 from leadmill.llm.tasks import Batches, fingerprints, map_groups, map_texts
-from leadmill.parallel import task_count
 from leadmill.scratch import materialize
 
 _RANGES = 2**10
@@ -65,7 +64,7 @@ def histogram(
         yield report(first, counts, total)
 
     tallies = map_texts(docs, send, "range bigint, total bigint, tally binary")
-    return map_groups(tallies, "range", add_up, schema, tasks=task_count(docs.sparkSession, _RANGES, 1, _RANGES))
+    return map_groups(tallies, "range", add_up, schema)
 
 
 def _byte_planes(places: np.ndarray, counts: np.ndarray) -> bytes:

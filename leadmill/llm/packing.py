@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.arrays import Ragged
-from leadmill.llm.tasks import Batches, gathered, map_groups, map_texts, stored_result
+from leadmill.llm.tasks import Batches, frugal, gathered, map_groups, map_texts, stored_result
 from leadmill.llm.tokens import TwoTierEncoder
 from leadmill.parallel import task_count
 from leadmill.scratch import materialize
@@ -67,7 +67,8 @@ def pack_pieces(
     numbered = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")
     )
-    stored = materialize(numbered, "pieces")
+    with frugal(pieces.sparkSession):
+        stored = materialize(numbered, "pieces")
     items = stored.selectExpr("item", "xxhash64(row.doc_id, row.piece) AS draw", "bigint(row.length) AS length")
     places = stored_result(
         pieces.sparkSession, lambda: _places(items, capacity, nearly_full, items_per_group), "places"

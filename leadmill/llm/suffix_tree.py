@@ -33,7 +33,7 @@ BROADCAST_ENTRIES = 2**20
 _START, _END = mix(np.arange(2, dtype=np.uint64))
 _IS_TOKEN = f"words = 1 AND gram <> {_START.view(np.int64)}L"
 _CELLS = 2**26
-_BUFFERED_TOKENS = 2**21
+_BUFFERED_TOKENS = 2**20
 
 
 @dataclass(frozen=True)

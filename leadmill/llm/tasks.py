@@ -20,7 +20,10 @@ from leadmill.sources.files import Files
 
 Batches = Iterable[pa.RecordBatch]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _supplied_applications: set[str] = set()
 
 
@@ -108,17 +111,19 @@ def fingerprints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Drop the shuffle files of each action in the block as it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Within the block, send Python small batches and drop each action's shuffle files as it ends."""
+    before = {setting: spark.conf.get(setting) for setting in _FRUGAL}
+    for setting, value in _FRUGAL.items():
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """Store what ``build`` returns in the shared folder, and free all the disk that it took."""
-    with freeing_shuffles(spark):
+    with frugal(spark):
         return materialize_only(spark, build, label)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from leadmill.llm.arrays import Ragged, tally
 from leadmill.llm.counting import histogram
 from leadmill.llm.hashing import AT_PUNCTUATION
-from leadmill.llm.tasks import Batches, freeing_shuffles, map_texts, text_function
+from leadmill.llm.tasks import Batches, frugal, map_texts, text_function
 from leadmill.parallel import spread_if_small
 from leadmill.scratch import materialize, scratch_scope
 
@@ -89,7 +89,7 @@ def train_toxicity(
     """
     spark = labelled.sparkSession
     usable = labelled.selectExpr("coalesce(text, '') AS text", "int(label) AS label").where("label IN (0, 1)")
-    with scratch_scope(spark), freeing_shuffles(spark):
+    with scratch_scope(spark), frugal(spark):
         examples = materialize(usable.distinct().withColumn("draw", F.xxhash64("text", "label")), "examples")
         total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         counts = _telling_buckets(examples, toxic, total - toxic, min_evidence).limit(max_features).toArrow()
