@@ -4,8 +4,9 @@ After Wang and Manning, "Baselines and Bigrams", ACL 2012.
 
 1. Count, over all labelled texts, the toxic and the clean ones that hold each hashed n-gram.
 2. Keep the n-grams whose two counts differ beyond chance, and take their log-count ratios.
-3. Fit a logistic regression to the features times those ratios. Its penalty then falls lightly on
-   the n-grams that naive Bayes trusts, and the fit undoes the double counting of overlapping ones.
+3. Fit a logistic regression to the features times those ratios, with both classes weighing the same.
+   The fit undoes the double counting of overlapping n-grams. Its penalty pulls all weights towards
+   one small value, so that naive Bayes decides where the labels say little.
 
 Scoring is one pass over the texts, without a shuffle.
 """
@@ -34,6 +35,7 @@ _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Texts shorter than this many characters are scaled as if they had as many.
 _SHORT_TEXT = 1000
+_PRIOR_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def train_toxicity(
     max_features: int = 4096,
     max_fit_rows: int = 10_000,
     min_evidence: float = 10.0,
-    penalty: float = 1.0,
+    penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from the columns ``text`` and ``label`` (1 for toxic, 0 for clean).
 
@@ -194,7 +196,9 @@ def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> np.ndarray:
     rows = np.concatenate([pc.list_parent_indices(sample["features"]).to_numpy(), np.arange(count)])
     columns = np.concatenate([pc.list_flatten(sample["features"]).to_numpy(), np.full(count, width)])
     values = np.concatenate([pc.list_flatten(sample["scaled"]).to_numpy(), np.ones(count)])
-    ridge = np.append(np.full(width, penalty), 0.01)
+    ridge, prior = np.append(np.full(width, penalty), 0.01), np.append(np.full(width, _PRIOR_WEIGHT), 0)
+    class_sizes = np.bincount(labels, minlength=2)
+    shares = class_sizes.max() / class_sizes[labels]
 
     def margins(weights: np.ndarray) -> np.ndarray:
         return np.bincount(rows, values * weights[columns], count)
@@ -203,7 +207,8 @@ def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> np.ndarray:
         return np.bincount(columns, values * per_row[rows], width + 1)
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * margins(weights)).sum() + ridge @ weights**2 / 2
+        errors = np.logaddexp(0, (1 - 2 * labels) * margins(weights))
+        return shares @ errors + ridge @ (weights - prior) ** 2 / 2
 
     def newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         step, residual, direction = np.zeros(width + 1), gradient, gradient
@@ -217,13 +222,13 @@ def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> np.ndarray:
             direction = residual + (residual @ residual) / before * direction
         return step
 
-    weights = np.zeros(width + 1)
+    weights = prior.copy()
     for _ in range(30):
         likely = _sigmoid(margins(weights))
-        gradient = by_feature(likely - labels) + ridge * weights
+        gradient = by_feature(shares * (likely - labels)) + ridge * (weights - prior)
         if np.abs(gradient).max() < 0.01:
             break
-        step, current = newton_step(gradient, likely * (1 - likely)), loss(weights)
+        step, current = newton_step(gradient, shares * likely * (1 - likely)), loss(weights)
         while loss(weights - step) > current:
             step /= 2
         weights -= step
