@@ -61,7 +61,9 @@ def find_leaks(
         raise ValueError("A shingle needs at least two words.")
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text <> ''").distinct()
     blocks = max(1, ceil((items.selectExpr("sum(octet_length(text))").first()[0] or 0) / block_bytes))
-    items = materialize(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), "items")
+    items = materialize(
+        items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), "items"
+    )
     shared = materialize(_shared_shingles(items, shingle_words), "shared")
     texts, scans = docs.select("doc_id", "text"), []
     for block in range(blocks):
@@ -102,12 +104,18 @@ def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
-            leaks = pa.RecordBatch.from_struct_array(pa.array(shared.value.leaks(_words(batch["text"])), _LEAK))
+            leaks = pa.RecordBatch.from_struct_array(
+                pa.array(shared.value.leaks(_words(batch["text"])), _LEAK)
+            )
             leaks = leaks.set_column(0, "doc_id", batch["doc_id"].take(leaks["row"]))
             yield leaks.set_column(1, "item_id", shared.value.item_ids.take(leaks["item"]))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_texts(docs, search, f"doc_id {id_type}, item_id bigint, first_word bigint, n_words bigint, similarity double")
+    return map_texts(
+        docs,
+        search,
+        f"doc_id {id_type}, item_id bigint, first_word bigint, n_words bigint, similarity double",
+    )
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -125,7 +133,9 @@ def _size_class(word_pairs: int) -> int:
 class _Matcher:
     """One block of items. Its indexes are built by each worker, so only the words are broadcast."""
 
-    def __init__(self, items: pa.Table, weights: pa.Table, width: int, min_similarity: float, radius: int) -> None:
+    def __init__(
+        self, items: pa.Table, weights: pa.Table, width: int, min_similarity: float, radius: int
+    ) -> None:
         self.item_ids = items["item_id"].combine_chunks()
         self._items = _words(items["text"].combine_chunks())
         self._weights = dict(zip(fingerprints(weights["shingle"]).tolist(), weights["weight"].to_pylist()))
@@ -153,7 +163,9 @@ class _Matcher:
                 entry = (prints, np.full(len(prints), item), first + np.arange(len(prints)))
                 windows.setdefault(size, []).append(entry)
         columns = {size: [*map(np.concatenate, zip(*entries))] for size, entries in windows.items()}
-        return {size: (HammingIndex(prints, self._radius), *rest) for size, (prints, *rest) in columns.items()}
+        return {
+            size: (HammingIndex(prints, self._radius), *rest) for size, (prints, *rest) in columns.items()
+        }
 
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
         """Row, item, and the position in ``words`` at which the item would start."""

@@ -40,11 +40,14 @@ class DimensionScan:
     def from_bytes(self, stored: bytes) -> np.ndarray:
         return np.frombuffer(stored).reshape(self._blocks, -1, self._width)
 
-    def survivors(self, queries: np.ndarray, vectors: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def survivors(
+        self, queries: np.ndarray, vectors: np.ndarray, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of column-block ``queries`` and ``vectors`` whose product may reach the query's floor."""
         query_norms, vector_norms = (np.einsum("bnw,bnw->bn", side, side) for side in (queries, vectors))
         # The margin keeps rounding from losing a candidate that ties with the floor.
-        radii = (query_norms.sum(axis=0)[:, None] + vector_norms.sum(axis=0)) * (1 + 1e-9) - 2 * floors[:, None]
+        both_norms = (query_norms.sum(axis=0)[:, None] + vector_norms.sum(axis=0)) * (1 + 1e-9)
+        radii = both_norms - 2 * floors[:, None]
         distances, alive = np.zeros(radii.shape), np.ones(radii.shape, bool)
         tests = enumerate(self._shares)
         for block, share in tests:
@@ -57,7 +60,9 @@ class DimensionScan:
         rows, columns = np.nonzero(alive)
         distances, radii = distances[rows, columns], radii[rows, columns]
         for block, share in tests:
-            distances += pairwise_sums(lambda a, b: (a - b) ** 2, queries[block], rows, vectors[block], columns)
+            distances += pairwise_sums(
+                lambda a, b: (a - b) ** 2, queries[block], rows, vectors[block], columns
+            )
             alive = ~(distances > share * radii)
             rows, columns, distances, radii = rows[alive], columns[alive], distances[alive], radii[alive]
         return rows, columns

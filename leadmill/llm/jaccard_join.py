@@ -36,7 +36,10 @@ _BUFFERED_SHINGLES = 2**22
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, members_per_task: int = MEMBERS_PER_TASK
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_similarity: float = 0.8,
+    members_per_task: int = MEMBERS_PER_TASK,
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``text_hash``.
 
@@ -82,9 +85,12 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """
     groups = near_duplicate_groups(docs, **options).where("n_links > 0")
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_hash").alias("identity")
-    fates = groups.groupBy(identity).agg(F.expr("bool_and(doc_id <=> component_id) AS stays"), F.count("*").alias("rows"))
+    fates = groups.groupBy(identity).agg(
+        F.expr("bool_and(doc_id <=> component_id) AS stays"), F.count("*").alias("rows")
+    )
     fates = materialize(fates.where("NOT stays OR rows > 1"), "fates")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).select("row", identity)
+    hashed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = hashed.select("row", identity)
     kept = rows.join(fates, "identity", "left_anti")
     repeated = fates.where("stays")
     if not repeated.isEmpty():
@@ -116,7 +122,8 @@ def _common_shingles(texts: DataFrame, width: int) -> CellSet:
     """The cells of the shingles that tasks see most often. They guide an order, not a result."""
 
     def count(batches: Batches) -> Batches:
-        for seen in buffered((_shingle_sets(batch["text"], width).values for batch in batches), _BUFFERED_SHINGLES):
+        sets = (_shingle_sets(batch["text"], width).values for batch in batches)
+        for seen in buffered(sets, _BUFFERED_SHINGLES):
             seen.sort()
             recurring, counts = tally(seen[2:][seen[2:] == seen[:-2]])
             yield pa.record_batch({"cell": _cells(recurring), "count": counts})

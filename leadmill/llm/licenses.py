@@ -61,7 +61,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     license_files = own.where("is_license_file").select(
         "directory", F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "cosine", "path"
     )
-    governing = first_per(license_files, ["directory"], [F.isnull("cosine"), -F.col("cosine"), "path", "license"])
+    governing = first_per(
+        license_files, ["directory"], [F.isnull("cosine"), -F.col("cosine"), "path", "license"]
+    )
     finding = """CASE
         WHEN is_license_file THEN struct(coalesce(license, '{unrecognised}') AS license, cosine,
                                          path AS found_in, 'license_file' AS origin)
@@ -97,7 +99,9 @@ def _with_notices(files: DataFrame) -> DataFrame:
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """Per key and ``term``, a word or two adjacent ones, the damped frequency ``tf``."""
-    words = texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
+    words = texts.select(
+        *keys, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
+    )
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat(word, ' ', next))"
     terms = words.select(*keys, F.explode(F.expr(f"concat(words, array_compact({pairs}))")).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -111,7 +115,9 @@ def _template_vectors(templates: DataFrame) -> DataFrame:
     """Unit vectors. A term's ``idf`` falls with the number of licences that use it, to 1 at least."""
     usable = templates.select("license", "text").dropna().distinct()
     licenses = usable.select("license").distinct().count()
-    terms = _term_frequencies(usable.withColumn("template", F.xxhash64("license", "text")), "template", "license")
+    terms = _term_frequencies(
+        usable.withColumn("template", F.xxhash64("license", "text")), "template", "license"
+    )
     rarity = terms.groupBy("term").agg((1 + F.log(licenses / F.count_distinct("license"))).alias("idf"))
     vectors = terms.join(rarity, "term").withColumn("weight", _unit(F.col("tf") * F.col("idf"), "template"))
     return materialize(vectors.drop("tf").hint("rebalance"), "templates")
@@ -135,7 +141,8 @@ def _best_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
 def _inherited(directories: DataFrame, governing: DataFrame) -> DataFrame:
     """For each directory, the finding of the nearest one at or above it that has a licence file."""
     ancestors = directories.selectExpr("directory", "split(directory, '/') AS names").selectExpr(
-        "directory", "explode(transform(names, (_, at) -> array_join(slice(names, 1, at + 1), '/'))) AS ancestor"
+        "directory",
+        "explode(transform(names, (_, at) -> array_join(slice(names, 1, at + 1), '/'))) AS ancestor",
     )
     above = attach(ancestors, governing.withColumnRenamed("directory", "ancestor"), ["ancestor"], "inner")
     return last_per(above, ["directory"], [F.length("ancestor")]).selectExpr(

@@ -76,7 +76,9 @@ def build_index(
     total, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     draw = F.xxhash64("id", F.lit(seed))
     draws = usable.select(draw.alias("draw")).orderBy("draw").limit(max(sample_values // dimensions, 2))
-    sample = usable.where(draw <= F.lit(draws.agg(F.max("draw")).first()[0])).select(draw.alias("draw"), "vector")
+    sample = usable.where(draw <= F.lit(draws.agg(F.max("draw")).first()[0])).select(
+        draw.alias("draw"), "vector"
+    )
     sample = _matrix(sample.toArrow().sort_by("draw")["vector"].combine_chunks(), dimensions)
     centroids = _k_means(sample[0::2], max(1, min(isqrt(total), len(sample) // 16)))
     scan = DimensionScan(dimensions, significance, np.random.default_rng(seed))
@@ -91,11 +93,17 @@ def build_index(
     def lay_out(batches: Batches) -> Batches:
         chunk = gathered(batches)
         matrix = quantizer.value.matrix(chunk["vector"])
-        arrays = {"ids": chunk["id"].to_numpy(), "originals": matrix, "blocks": quantizer.value.scan.column_blocks(matrix)}
+        arrays = {
+            "ids": chunk["id"].to_numpy(),
+            "originals": matrix,
+            "blocks": quantizer.value.scan.column_blocks(matrix),
+        }
         names = {"chunk": chunk["chunk"][:1], "list": chunk["list"][:1]}
         yield pa.record_batch(names | {name: [values.tobytes()] for name, values in arrays.items()})
 
-    listed = materialize(map_partitions(usable, assign, "id bigint, vector array<double>, list bigint"), "listed")
+    listed = materialize(
+        map_partitions(usable, assign, "id bigint, vector array<double>, list bigint"), "listed"
+    )
     sizes, rows = dict(listed.groupBy("list").count().collect()), max(1, chunk_values // dimensions)
     counts = [-(-sizes.get(number, 0) // rows) for number in range(len(centroids))]
     firsts = np.cumsum([0, *counts])
@@ -193,7 +201,9 @@ def _search(index: VectorIndex, queries: DataFrame, turns: slice, k: int, skip_o
     addressed = map_partitions(queries.select("id", "vector", "floor"), address, schema)
     both = union_all([index.chunks.withColumn("shard", F.expr(f"chunk div {_CHUNKS_PER_SHARD}")), addressed])
     tasks = int(firsts[-1]) // _CHUNKS_PER_SHARD + 1
-    return map_groups(both, "shard", search, "query_id bigint, vec_id bigint, score double", ["id", "chunk"], tasks)
+    return map_groups(
+        both, "shard", search, "query_id bigint, vec_id bigint, score double", ["id", "chunk"], tasks
+    )
 
 
 def _few_at_once(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -213,7 +223,9 @@ def _by_shard(queries: pa.RecordBatch, probed: np.ndarray, firsts: np.ndarray) -
     return copies.append_column("lists", Ragged(lists[order], np.append(opens, len(order))).to_lists())
 
 
-def _scan_shard(quantizer: Quantizer, chunks: list[dict], queries: pa.RecordBatch, k: int, skip_own_id: bool) -> pa.RecordBatch:
+def _scan_shard(
+    quantizer: Quantizer, chunks: list[dict], queries: pa.RecordBatch, k: int, skip_own_id: bool
+) -> pa.RecordBatch:
     query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy().copy()
     matrix = quantizer.matrix(queries["vector"])
     blocks = quantizer.scan.column_blocks(matrix)

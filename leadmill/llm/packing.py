@@ -3,7 +3,7 @@
 Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language
 Modeling", ICML 2024). The pieces are dealt into groups of bounded size, and each group is packed
 by best-fit decreasing. Its nearly full bins are final. The other bins become the items of the next
-level, which has fewer groups, until one group holds them all or a level saves nothing.
+level, which has fewer groups, until one group holds them all or a level saves next to nothing.
 """
 
 from bisect import bisect_left, insort
@@ -24,8 +24,13 @@ from leadmill.scratch import materialize
 
 ITEMS_PER_GROUP = 2**14
 
+# A level that saves a smaller share of its bins than this is the last.
+_LEAST_SAVING = 0.001
 
-def token_pieces(docs: DataFrame, encoder: Broadcast[TwoTierEncoder], capacity: int, end_id: int) -> DataFrame:
+
+def token_pieces(
+    docs: DataFrame, encoder: Broadcast[TwoTierEncoder], capacity: int, end_id: int
+) -> DataFrame:
     """Each ``text``'s token ids and then ``end_id``, in pieces of ``capacity`` and a last shorter one.
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
@@ -69,7 +74,9 @@ def pack_pieces(
     )
     with frugal(pieces.sparkSession):
         stored = materialize(numbered, "pieces")
-    items = stored.selectExpr("item", "xxhash64(row.doc_id, row.piece) AS draw", "bigint(row.length) AS length")
+    items = stored.selectExpr(
+        "item", "xxhash64(row.doc_id, row.piece) AS draw", "bigint(row.length) AS length"
+    )
     places = stored_result(
         pieces.sparkSession, lambda: _places(items, capacity, nearly_full, items_per_group), "places"
     )
@@ -122,9 +129,10 @@ def _places(items: DataFrame, capacity: int, nearly_full: float, items_per_group
             break
         bins, underfull = packed.where("offset = 0"), F.col("fill") < nearly_full * capacity
         made, left = bins.select(F.count("*"), F.count_if(underfull)).first()
-        if left < 2 or made >= 0.999 * waiting and level > 0:
+        if left < 2 or (level > 0 and made >= (1 - _LEAST_SAVING) * waiting):
             break
-        items, waiting = bins.where(underfull).selectExpr("bin AS item", "bin AS draw", "fill AS length"), left
+        items = bins.where(underfull).selectExpr("bin AS item", "bin AS draw", "fill AS length")
+        waiting = left
 
     places = levels.pop()
     for lower in reversed(levels):

@@ -105,7 +105,9 @@ def _cuts(keyed: DataFrame, matrix: np.ndarray) -> DataFrame:
     ends = _literal(matrix.cumsum(axis=1).tolist(), "array<array<int>>")[F.col("source")]
     ranked = keyed.select("source", F.col("sending_key").alias("last_key"), rank.alias("rank"))
     lasts = ranked.withColumn("target", F.array_position(ends, F.col("rank")) - 1).where("target >= 0")
-    return materialize(lasts.groupBy("source").agg(F.expr("collect_list(struct(target, last_key)) AS cuts")), "cuts")
+    return materialize(
+        lasts.groupBy("source").agg(F.expr("collect_list(struct(target, last_key)) AS cuts")), "cuts"
+    )
 
 
 def _counts(rows: DataFrame, column: str, values: int) -> list[int]:

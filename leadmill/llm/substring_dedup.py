@@ -61,7 +61,9 @@ def cut_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_BYT
     """
     boundary = "({0} + length(regexp_extract(hex(substring(bytes, {0} + 1, 3)), '^([89AB].)*', 0)) div 2)"
     shortened = F.expr(f"IF(size(removed) = 0, row.text, {_remainder(boundary)})")
-    rows = _with_removed(docs, length, shard_bytes).where("NOT exists(removed, span -> span.end - span.start = length(bytes))")
+    rows = _with_removed(docs, length, shard_bytes).where(
+        "NOT exists(removed, span -> span.end - span.start = length(bytes))"
+    )
     return rows.select(F.col("row").withField("text", shortened).alias("row")).select("row.*")
 
 
@@ -83,7 +85,9 @@ def _with_removed(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     )
     content = "binary(coalesce(row.text, ''))"
     passages = keyed.selectExpr(*_DOCUMENT, "0L AS start", f"{content} AS text")
-    spans = stored_result(docs.sparkSession, lambda: _merged(_repeats(passages, length, shard_bytes)), "spans")
+    spans = stored_result(
+        docs.sparkSession, lambda: _merged(_repeats(passages, length, shard_bytes)), "spans"
+    )
     return keyed.join(spans.hint("shuffle_hash"), _DOCUMENT, "left").selectExpr(
         "row", f"{content} AS bytes", "coalesce(removed, array()) AS removed"
     )
@@ -93,7 +97,9 @@ def _repeats(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Spans of documents, possibly overlapping, that together cover all repeated windows."""
     spark, found, anchor_bytes = passages.sparkSession, [], max(1, length * 8 // 25)
     while True:
-        routed = materialize_only(spark, lambda: _route(passages, length, anchor_bytes, shard_bytes), "routed")
+        routed = materialize_only(
+            spark, lambda: _route(passages, length, anchor_bytes, shard_bytes), "routed"
+        )
         loads = materialize(routed.groupBy("owner").agg((F.sum("size") / shard_bytes).alias("load")), "loads")
         total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
         shards = max(1, ceil(total))
@@ -124,14 +130,18 @@ def _route(passages: DataFrame, length: int, anchor_bytes: int, shard_bytes: int
     def cut_parts(batches: Batches) -> Batches:
         return (_owned_parts(batch, length, shard_bytes // 16) for batch in batches)
 
-    anchored = map_texts(passages, find_anchors, f"{_PASSAGE_COLUMNS}, anchors array<bigint>, spans array<bigint>")
+    anchored = map_texts(
+        passages, find_anchors, f"{_PASSAGE_COLUMNS}, anchors array<bigint>, spans array<bigint>"
+    )
     anchored = materialize(anchored.withColumn("row", F.monotonically_increasing_id()), "anchors")
     # An owner is so short that its distinct windows, even one by one, fill only part of a shard.
     place = f"(start + shiftright(span, 32)) div {shard_bytes // (4 * length)}"
     occurrences = anchored.selectExpr(
         "row", *_PASSAGE, "inline(arrays_zip(anchors, spans)) AS (fingerprint, span)"
     ).selectExpr("row", "span", "fingerprint", f"xxhash64(rank, text_hash, {place}) AS holder")
-    marks = with_least_holder(occurrences).groupBy("row").agg(F.expr("collect_list(struct(span, least)) AS marks"))
+    marks = with_least_holder(occurrences).groupBy("row").agg(
+        F.expr("collect_list(struct(span, least)) AS marks")
+    )
     marks = anchored.select("row", *_PASSAGE).join(marks, "row").drop("row").dropDuplicates(_PASSAGE)
     marked = passages.join(materialize(marks, "marks").hint("shuffle_hash"), _PASSAGE)
     return map_texts(marked, cut_parts, f"{_PASSAGE_COLUMNS}, owner bigint, size bigint, text binary")
@@ -215,7 +225,9 @@ def _earliest_and_repeated(texts: Ragged, length: int) -> tuple[np.ndarray, np.n
     return earliest, is_window & ~earliest
 
 
-def _spans(shard: pa.RecordBatch, texts: Ragged, windows: np.ndarray, length: int, with_text: bool) -> pa.RecordBatch:
+def _spans(
+    shard: pa.RecordBatch, texts: Ragged, windows: np.ndarray, length: int, with_text: bool
+) -> pa.RecordBatch:
     at, counts = word_spans(texts, windows)
     rows, sizes = texts.owner_of(at), counts + length - 1
     starts = shard["start"].to_numpy()[rows] + at - texts.starts[rows]

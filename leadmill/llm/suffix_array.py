@@ -22,7 +22,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     sizes = np.bincount(text, minlength=256)
     ends, sorted_sizes = np.cumsum(sizes), np.bincount(text[smaller], minlength=256)
     suffixes, fronts = np.empty(len(text), np.int64), ends - sizes
-    suffixes[Ragged.ranges(ends - sorted_sizes, sorted_sizes).values] = _sort(text, np.flatnonzero(smaller), depth)
+    bucket_ends = Ragged.ranges(ends - sorted_sizes, sorted_sizes).values
+    suffixes[bucket_ends] = _sort(text, np.flatnonzero(smaller), depth)
     follows_larger = np.append(False, ~smaller)
 
     def induce(successors: np.ndarray) -> None:

@@ -73,7 +73,9 @@ def train_suffix_tree(
         counts = materialize(_gram_counts(texts, depth, promising), "counts")
         tokens, vocabulary = _totals(counts)
         frequent = counts.where(F.col("count") >= max(min_count, min_share * tokens))
-        level = frequent.where("words = 1").withColumn("rate", (F.col("count") + 1) / (tokens + vocabulary + 1))
+        level = frequent.where("words = 1").withColumn(
+            "rate", (F.col("count") + 1) / (tokens + vocabulary + 1)
+        )
         changes = []
         for words in range(2, depth + 2):
             level = _next_level(frequent.where(F.col("words") == words), level, min_divergence, smoothing)
@@ -85,7 +87,8 @@ def train_suffix_tree(
                 .withColumn("words", F.lit(words - 1)),
             ]
         root = counts.where("words = 1").selectExpr("gram", "words", "count", "0D AS change")
-        return union_all([root, *changes]).groupBy("gram", "words", "count").agg(F.sum("change").alias("change"))
+        by_gram = union_all([root, *changes]).groupBy("gram", "words", "count")
+        return by_gram.agg(F.sum("change").alias("change"))
 
     grams = stored_result(docs.sparkSession, grow, "tree")
     return SuffixTree(grams, depth, *_totals(grams))
@@ -104,7 +107,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_entries: int = BROA
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], **head.value.sums(_tokens(batch["text"]))})
 
-    schema = "doc_id bigint, n_tokens bigint, known bigint, log_counts double, change double, others array<bigint>"
+    sums = "n_tokens bigint, known bigint, log_counts double, change double"
+    schema = f"doc_id bigint, {sums}, others array<bigint>"
     in_part = map_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), score, schema)
     in_part = materialize(in_part.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = (
@@ -160,7 +164,8 @@ def _promising_cells(texts: DataFrame, depth: int, min_count: int, min_share: fl
         return np.concatenate([_cells(grams[whole]) for grams, whole in levels])
 
     def report(first: int, counts: np.ndarray, total: int) -> pa.RecordBatch:
-        return pa.record_batch({"cell": first + np.flatnonzero(counts >= max(min_count, min_share * total / depth))})
+        least = max(min_count, min_share * total / depth)
+        return pa.record_batch({"cell": first + np.flatnonzero(counts >= least)})
 
     return CellSet.gather(histogram(texts, cells_of, _CELLS, report, "cell bigint"), _CELLS)
 
@@ -223,8 +228,12 @@ class _Head:
         above = (sum(size for digits, size in sizes.items() if digits > power) for power in range(64))
         self.least_count = next(2**power for power, size in enumerate(above) if size <= most_entries)
         entries = tree.grams.where(F.col("count") >= self.least_count)
-        entries = entries.selectExpr("gram", f"IF({_IS_TOKEN}, log10(count + 1), 0) AS log_count", "change").toArrow()
-        self._entries = HashTable.of(fingerprints(entries["gram"]), np.arange(1, len(entries) + 1, dtype=np.int32))
+        entries = entries.selectExpr(
+            "gram", f"IF({_IS_TOKEN}, log10(count + 1), 0) AS log_count", "change"
+        ).toArrow()
+        self._entries = HashTable.of(
+            fingerprints(entries["gram"]), np.arange(1, len(entries) + 1, dtype=np.int32)
+        )
         self._log_counts, self._changes = (np.append(0.0, entries[name]) for name in ("log_count", "change"))
         cells = tree.grams.where("words > 1").selectExpr(f"gram & {_CELLS - 1} AS cell")
         self._occupied, self._depth = CellSet.gather(cells, _CELLS), tree.depth
@@ -241,10 +250,11 @@ class _Head:
             missed.append((at[~found], grams[at[~found]]))
         at, others = map(np.concatenate, zip(*missed))
         order = np.argsort(at, kind="stable")
+        by_text = Ragged(others[order].view(np.int64), np.searchsorted(at[order], tokens.offsets))
         return {
             "n_tokens": tokens.lengths - 1,
             "known": tokens.holding(log_counts > 0).sums(),
             "log_counts": tokens.holding(log_counts).sums(),
             "change": tokens.holding(changes).sums(),
-            "others": Ragged(others[order].view(np.int64), np.searchsorted(at[order], tokens.offsets)).to_lists(),
+            "others": by_text.to_lists(),
         }

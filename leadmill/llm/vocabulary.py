@@ -106,8 +106,9 @@ def _words_and_marks(texts: Ragged) -> Spans:
     marks = marks[_IS_LETTER[data[marks - 1]]]
     words = np.searchsorted(starts, marks, side="right") - 1
     inner = starts[words] < marks
-    starts, ends = np.insert(starts, words[inner] + 1, marks[inner]), np.insert(ends, words[inner], marks[inner])
-    return starts, ends - starts
+    words, marks = words[inner], marks[inner]
+    starts = np.insert(starts, words + 1, marks)
+    return starts, np.insert(ends, words, marks) - starts
 
 
 def _with_leading_space(texts: Ragged) -> Spans:

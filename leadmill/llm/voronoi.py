@@ -41,7 +41,9 @@ _DENSE_COLUMNS = 2**10
 _MEMBER = "region bigint, side int, node bigint, copies bigint, size bigint, elements binary"
 
 
-def metric_join(members: DataFrame, threshold: Fraction, members_per_task: int = MEMBERS_PER_TASK) -> DataFrame:
+def metric_join(
+    members: DataFrame, threshold: Fraction, members_per_task: int = MEMBERS_PER_TASK
+) -> DataFrame:
     """Link the sets of each region whose Jaccard similarity is ``threshold`` or more.
 
     ``members`` has ``region``, a unique ``node``, the ``copies`` it stands for, and its set as
@@ -100,7 +102,9 @@ def _split(members: DataFrame, threshold: Fraction, slack: float, parts: int) ->
             yield from _route(own, Ragged.from_binary(rows["elements"], np.uint64), threshold, slack)
 
     tasks = task_count(members.sparkSession, parts, 1, 4)
-    return map_groups(dealt.withColumn("task", F.xxhash64("region", "part")), "task", route, _MEMBER, ["pivot"], tasks)
+    return map_groups(
+        dealt.withColumn("task", F.xxhash64("region", "part")), "task", route, _MEMBER, ["pivot"], tasks
+    )
 
 
 def _route(members: pa.RecordBatch, sets: Ragged, threshold: Fraction, slack: float) -> Batches:
@@ -118,7 +122,9 @@ def _route(members: pa.RecordBatch, sets: Ragged, threshold: Fraction, slack: fl
 
     beyond_nearest = distances - distances[:, :-1].min(axis=1, keepdims=True)
     regions = fingerprints(members["region"])
-    draws = mix(mix(fingerprints(members["node"]) ^ regions)[:, None] + np.arange(len(pivots), dtype=np.uint64))
+    draws = mix(
+        mix(fingerprints(members["node"]) ^ regions)[:, None] + np.arange(len(pivots), dtype=np.uint64)
+    )
     homes = np.where(beyond_nearest <= slack, draws | 1, 0)[:, :-1].argmax(axis=1)
     homes[in_core] = len(pivots) - 1
     windows = _within(beyond_nearest, 2 * (1 - threshold) + slack)
@@ -131,7 +137,9 @@ def _route(members: pa.RecordBatch, sets: Ragged, threshold: Fraction, slack: fl
         yield routed.add_column(0, "region", pa.array(mix(regions[rows] * GOLDEN + child).view(np.int64)))
 
 
-def _children(homes: np.ndarray, windows: np.ndarray, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _children(
+    homes: np.ndarray, windows: np.ndarray, sides: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Number, members and their sides for each child. ``windows`` includes each member's home."""
     rows, facing = np.nonzero(windows)
     home, side = homes[rows], sides[rows]
@@ -151,12 +159,15 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction, load: int) -> DataFr
         pairs = list(_close_pairs(space, np.arange(len(region)), region["side"].to_numpy(), threshold))
         if pairs:
             left, right = map(np.concatenate, zip(*pairs))
-            links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+            links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(nodes))
             roots = nodes[_least_connected(len(nodes), left, right)]
-            yield pa.record_batch({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+            found = pa.record_batch({"node": nodes, "root": roots, "links": links.astype(np.int64)})
+            yield found.filter(links > 0)
 
     tasks = task_count(members.sparkSession, 8 * load, 1, 64)
-    return map_groups(members.drop("parts", "size"), "region", join, "node bigint, root bigint, links bigint", tasks=tasks)
+    return map_groups(
+        members.drop("parts", "size"), "region", join, "node bigint, root bigint, links bigint", tasks=tasks
+    )
 
 
 def _close_pairs(

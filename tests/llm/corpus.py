@@ -30,7 +30,9 @@ class Prose:
 
     def __init__(self, seed: int = 0) -> None:
         self.random = random.Random(seed)
-        self.vocabulary = ["".join(self.random.choices(_SYLLABLES, k=self.random.randint(1, 4))) for _ in range(3000)]
+        self.vocabulary = [
+            "".join(self.random.choices(_SYLLABLES, k=self.random.randint(1, 4))) for _ in range(3000)
+        ]
         self._weights = [1 / (rank + 3) for rank in range(len(self.vocabulary))]
 
     def text(self, words: int) -> str:
@@ -48,7 +50,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0d]+", (text or "").translate(_LOWER))
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id bigint, text string"
+) -> DataFrame:
     return spark.createDataFrame(list(rows), schema).coalesce(3)
 
 

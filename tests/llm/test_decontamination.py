@@ -19,7 +19,9 @@ def test_a_windows_fingerprint_is_the_majority_of_its_features():
         found = list(window_simhashes(features, sizes))
         for size in sizes:
             expected = np.packbits(2 * (running[size:] - running[:-size]) > size).view(np.uint64)
-            assert np.array_equal(np.concatenate([prints for own, _, prints in found if own == size]), expected)
+            assert np.array_equal(
+                np.concatenate([prints for own, _, prints in found if own == size]), expected
+            )
 
 
 @pytest.mark.parametrize("radius", [0, 3, 8, 11])
@@ -36,11 +38,17 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_items_of_every_length_are_found_where_they_are(spark, block_bytes):
     prose = Prose()
     items = [prose.text(words) for words in [*range(5, 70), 400]]
-    texts = [f"{prose.text(number)} {item} {prose.text(number % 3 * 40)}" for number, item in enumerate(items)]
+    texts = [
+        f"{prose.text(number)} {item} {prose.text(number % 3 * 40)}" for number, item in enumerate(items)
+    ]
     texts += [f"{prose.text(60_000)}\n" + items[20].replace("ka", "KA").replace(" ", ", ")]
-    clean = [*ODD_TEXTS, prose.text(5000), items[50][:120], items[50][120:], " ".join(reversed(items[40].split()))]
+    clean = [
+        *ODD_TEXTS, prose.text(5000), items[50][:120], items[50][120:], " ".join(reversed(items[40].split()))
+    ]
     benchmark = table(spark, [*enumerate(items + ODD_TEXTS), (0, items[0])], ITEMS)
-    found = find_leaks(documents(spark, texts + clean), with_clashing_columns(benchmark, "block"), block_bytes=block_bytes)
+    found = find_leaks(
+        documents(spark, texts + clean), with_clashing_columns(benchmark, "block"), block_bytes=block_bytes
+    )
     expected = [(number, number, number, len(item.split()), 1.0) for number, item in enumerate(items)]
     assert tuples(found) == [*expected, (len(items), 20, 60_000, 25, 1.0)]
 
@@ -48,7 +56,9 @@ def test_items_of_every_length_are_found_where_they_are(spark, block_bytes):
 def test_most_copies_with_a_changed_word_are_found_and_scored_exactly(spark):
     prose = Prose(1)
     items = [prose.text(60).split() for _ in range(100)]
-    texts = [" ".join([prose.text(20), *words[:30], "changed", *words[31:], prose.text(20)]) for words in items]
+    texts = [
+        " ".join([prose.text(20), *words[:30], "changed", *words[31:], prose.text(20)]) for words in items
+    ]
     found = tuples(find_leaks(documents(spark, texts), table(spark, enumerate(map(" ".join, items)), ITEMS)))
     assert len(found) >= 90
     assert found == [(row[0], row[0], 20, 60, pytest.approx(51 / 61)) for row in found]
@@ -57,7 +67,9 @@ def test_most_copies_with_a_changed_word_are_found_and_scored_exactly(spark):
 def test_instructions_that_all_items_share_weigh_little(spark):
     prose = Prose(2)
     instructions = prose.text(104)
-    benchmark = table(spark, [(number, f"{instructions} q{number} {prose.text(7)}") for number in range(20)], ITEMS)
+    benchmark = table(
+        spark, [(number, f"{instructions} q{number} {prose.text(7)}") for number in range(20)], ITEMS
+    )
     docs = documents(spark, [f"{instructions} other {prose.text(30)}"])
     shared = 100 / (1 + log(20))
     found = tuples(find_leaks(docs, benchmark, min_similarity=0.5), "similarity")
@@ -68,7 +80,10 @@ def test_instructions_that_all_items_share_weigh_little(spark):
 def test_dropping_keeps_the_other_rows_as_they_were(spark):
     item = Prose(3).text(30)
     kept = [(1, "clean"), (1, "clean"), (2, None), (None, "")]
-    docs, expected = (with_clashing_columns(table(spark, rows), "item_id") for rows in ([*kept, (1, item), (None, item)], kept))
+    docs, expected = (
+        with_clashing_columns(table(spark, rows), "item_id")
+        for rows in ([*kept, (1, item), (None, item)], kept)
+    )
     assert tuples(drop_contaminated(docs, table(spark, [(None, item)], ITEMS))) == tuples(expected)
 
 

@@ -14,7 +14,7 @@ TEXTS = st.lists(st.none() | st.text("aAbé \n\x00", max_size=40), max_size=6)
 
 
 def same_classes(hashes, things) -> bool:
-    return len(hashes) == len(things) and len(set(hashes)) == len(set(things)) == len(set(zip(hashes, things)))
+    return len(set(hashes)) == len(set(things)) == len(set(zip(hashes, things, strict=True)))
 
 
 @given(TEXTS, st.integers(1, 4))
@@ -57,7 +57,9 @@ def test_the_histogram_adds_up_all_tasks(spark):
         at = np.flatnonzero(counts)
         return pa.record_batch({"cell": first + at, "count": counts[at], "total": np.full(len(at), total)})
 
-    counted = histogram(documents(spark, [""] * 3000), cells_of, 4096, report, "cell long, count long, total long")
+    counted = histogram(
+        documents(spark, [""] * 3000), cells_of, 4096, report, "cell long, count long, total long"
+    )
     expected = Counter(number**2 % 4096 for number in range(3000))
     assert sorted(map(tuple, counted.collect())) == sorted((*entry, 3000) for entry in expected.items())
     assert np.flatnonzero(CellSet.gather(counted, 4096).holds(np.arange(4096))).tolist() == sorted(expected)

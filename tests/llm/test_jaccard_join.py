@@ -44,7 +44,9 @@ def mixed_corpus():
     return texts
 
 
-@pytest.mark.parametrize(("width", "percent", "members_per_task"), [(4, 85, 1024), (5, 80, 30), (1, 50, 1024), (2, 100, 1024)])
+@pytest.mark.parametrize(
+    ("width", "percent", "members_per_task"), [(4, 85, 1024), (5, 80, 30), (1, 50, 1024), (2, 100, 1024)]
+)
 def test_groups_and_link_counts_equal_brute_force(spark, width, percent, members_per_task):
     texts = mixed_corpus()
     found = near_duplicate_groups(documents(spark, texts), width, percent / 100, members_per_task)
@@ -69,7 +71,8 @@ def test_a_flood_of_near_copies_is_split_into_bounded_regions(spark, monkeypatch
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
-    assert tuples(near_duplicate_groups(documents(spark, texts), 1, 0.85), "component_id") == [(0,), (0,), (2,)]
+    found = near_duplicate_groups(documents(spark, texts), 1, 0.85)
+    assert tuples(found, "component_id") == [(0,), (0,), (2,)]
 
 
 @given(st.integers(1, 300), st.integers(30, 100), st.floats(0, 1), st.integers(0, 2**32))
@@ -90,7 +93,9 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     first, second, third = (prose.text(200) for _ in range(3))
     kept = [(1, first), (2, second), (3, None), (4, ""), (4, ""), (None, third)]
     dropped = [(1, first), (2, prose.edited(first, 1)), (9, second), (None, second)]
-    docs, expected = (with_clashing_columns(table(spark, rows), "text_hash", "identity") for rows in (dropped + kept, kept))
+    docs, expected = (
+        with_clashing_columns(table(spark, rows), "text_hash", "identity") for rows in (dropped + kept, kept)
+    )
     assert tuples(drop_near_duplicates(docs)) == tuples(expected)
 
 

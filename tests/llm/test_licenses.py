@@ -91,7 +91,10 @@ def test_the_cosine_equals_a_dense_computation(spark):
 
     def vector(text):
         users = Counter(term for wording in templates.values() for term in counts(wording))
-        weights = {term: (1 + math.log(n)) * (1 + math.log(2 / users.get(term, 2))) for term, n in counts(text).items()}
+        weights = {
+            term: (1 + math.log(n)) * (1 + math.log(2 / users.get(term, 2)))
+            for term, n in counts(text).items()
+        }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(weight * vector(templates["A"]).get(term, 0) for term, weight in vector(text).items())

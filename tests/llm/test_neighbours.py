@@ -24,9 +24,13 @@ def test_recall_is_at_least_nine_tenths_and_scores_are_exact(spark, clusters):
     index = build_index(rows, sample_values=48 * 2000)
     found = tuples(nearest_neighbours(index, rows.where("vec_id % 30 = 0"), k=20))
     expected = {(query, other) for query in range(0, 3000, 30) for other in brute_force(vectors, query, 20)}
-    assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3000, 30) for rank in range(1, 21)]
+    assert [row[:2] for row in found] == [
+        (query, rank) for query in range(0, 3000, 30) for rank in range(1, 21)
+    ]
     assert len(expected & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(expected)
-    assert [row[3] for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found], rel=1e-12)
+    assert [row[3] for row in found] == pytest.approx(
+        [vectors[row[0]] @ vectors[row[2]] for row in found], rel=1e-12
+    )
     assert index.quantizer.value.probes < len(index.quantizer.value.centroids)
     assert index.chunks.selectExpr("sum(length(ids)) / 8").first()[0] == 3000
 
@@ -38,14 +42,25 @@ def test_copies_of_one_vector_are_spread_over_chunks_and_tie_to_the_smaller_id(s
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
     index = build_index(rows, chunk_values=16 * 10)
     assert index.chunks.selectExpr("max(length(ids)) / 8").first()[0] <= 30
-    found = tuples(nearest_neighbours(index, rows.where("vec_id IN (3, 600)"), k=4), "query_id", "rank", "vec_id")
+    found = tuples(
+        nearest_neighbours(index, rows.where("vec_id IN (3, 600)"), k=4), "query_id", "rank", "vec_id"
+    )
     assert [other for *_, other in found] == [0, 6, 9, 12, 0, 3, 6, 9]
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (10, [5.0, 5.0]), (11, [2.0]), (12, [-1.0, 3.0]), (None, [9.0, 9.0])]
-    rows = with_clashing_columns(table(spark, [*enumerate(unusable), *usable], VECTORS), "id", "vector", "score")
+    usable = [
+        (10, [1.0, 0.0]),
+        (10, [1.0, 0.0]),
+        (10, [5.0, 5.0]),
+        (11, [2.0]),
+        (12, [-1.0, 3.0]),
+        (None, [9.0, 9.0]),
+    ]
+    rows = with_clashing_columns(
+        table(spark, [*enumerate(unusable), *usable], VECTORS), "id", "vector", "score"
+    )
     assert tuples(nearest_neighbours(build_index(rows), rows.where("vec_id <= 10"), k=20)) == [
         (10, 1, 11, 2.0),
         (10, 2, 12, -1.0),
@@ -66,7 +81,9 @@ def test_the_scan_abandons_far_candidates_and_rarely_a_near_one():
 
     def survivors(significance):
         scan = DimensionScan(64, significance, random)
-        return set(zip(*scan.survivors(scan.column_blocks(vectors[:50]), scan.column_blocks(vectors), floors)))
+        return set(
+            zip(*scan.survivors(scan.column_blocks(vectors[:50]), scan.column_blocks(vectors), floors))
+        )
 
     assert survivors(0) == wanted
     assert len(survivors(0.3)) < 0.98 * len(wanted) <= len(survivors(0.001) & wanted)

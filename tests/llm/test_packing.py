@@ -64,7 +64,9 @@ def test_bins_that_can_never_merge_end_the_levels(spark):
 
 
 def test_repeated_rows_and_null_ids_are_each_placed(spark):
-    pieces = with_clashing_columns(table(spark, [(1, 0, 5), (1, 0, 5), (None, 0, 10)], PIECES), "offset", "item", "bin")
+    pieces = with_clashing_columns(
+        table(spark, [(1, 0, 5), (1, 0, 5), (None, 0, 10)], PIECES), "offset", "item", "bin"
+    )
     packed = pack_pieces(pieces, 10)
     assert fills(packed) == [10, 10] and tuples(packed, "item") == [("mine",)] * 3
 

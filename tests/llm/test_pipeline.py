@@ -16,7 +16,9 @@ from tests.llm.test_toxicity import examples
 from tests.support import checking_written_plans
 
 SCHEMAS = {
-    "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
+    "documents": {
+        "doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"
+    },
     "labels": {"doc_id": "int64", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
 }
@@ -57,7 +59,9 @@ def folder(tmp_path_factory):
 def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, folder):
     given = queries.read_table(spark, folder, "documents")
     nameless = given.where(f"doc_id = {IDS['copy']}").selectExpr("bigint(NULL)", "* EXCEPT (doc_id)")
-    docs = with_clashing_columns(given.union(given.where("doc_id = 1")).union(nameless), "toxicity", "removed", "rank")
+    docs = with_clashing_columns(
+        given.union(given.where("doc_id = 1")).union(nameless), "toxicity", "removed", "rank"
+    )
     columns, texts, losses = docs.dtypes, dict(tuples(docs, "doc_id", "text")), []
     with checking_written_plans():
         for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -91,7 +95,13 @@ def test_held_out_labels_are_never_learned_from(spark, folder, tmp_path):
 
 def test_the_digests_describe_what_is_left_of_each_text(spark, folder):
     assert tuples(queries.repeated_substrings(spark, folder)) == [
-        (number, size := len((text or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            number,
+            size := len((text or "").encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for text, (number, spans, kept) in zip(TEXTS, brute_force(TEXTS, 100))
     ]
 

@@ -20,7 +20,9 @@ def all_places(rows, shards):
 def test_the_matrix_follows_the_hypergeometric_law():
     drawn = Counter(communication_matrix([5, 3, 4], [4, 6, 2], seed)[0, 1] for seed in range(4000))
     for count in range(6):
-        assert drawn[count] / 4000 == pytest.approx(comb(5, count) * comb(7, 6 - count) / comb(12, 6), abs=0.025)
+        assert drawn[count] / 4000 == pytest.approx(
+            comb(5, count) * comb(7, 6 - count) / comb(12, 6), abs=0.025
+        )
 
 
 def test_the_matrix_has_exact_sums_for_trillions_of_rows():

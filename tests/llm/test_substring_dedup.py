@@ -27,7 +27,10 @@ def brute_force(texts, length):
     return results
 
 
-@given(PERIODIC.map(lambda parts: "".join(unit * times for unit, times in parts).encode()) | st.binary(), st.integers(1, 40))
+@given(
+    PERIODIC.map(lambda parts: "".join(unit * times for unit, times in parts).encode()) | st.binary(),
+    st.integers(1, 40),
+)
 @settings(deadline=None, max_examples=400)
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(data, depth):
     text = np.frombuffer(data, np.uint8)
@@ -71,7 +74,9 @@ def test_a_flood_of_copies_is_split_into_bounded_shards(spark, monkeypatch):
 
 def test_null_ids_come_last_and_equal_rows_are_one_document(spark):
     text = Prose(3).text(50)
-    docs = with_clashing_columns(table(spark, [(None, text), (5, text), (5, text), (7, text)]), "kept", "rank", "start")
+    docs = with_clashing_columns(
+        table(spark, [(None, text), (5, text), (5, text), (7, text)]), "kept", "rank", "start"
+    )
     assert tuples(mark_repeats(docs), "doc_id", "kept", "rank") == [
         *[(5, text.encode(), "mine")] * 2,
         (7, b"", "mine"),

@@ -17,13 +17,17 @@ class PlainTree:
     def __init__(self, texts, depth=3, min_count=4, min_share=0.0):
         sequences = [(START, *words_of(text), END) for text in texts]
         self.counts = Counter(
-            tokens[at : at + n] for tokens in sequences for n in range(1, depth + 2) for at in range(len(tokens) - n + 1)
+            tokens[at : at + n]
+            for tokens in sequences
+            for n in range(1, depth + 2)
+            for at in range(len(tokens) - n + 1)
         )
         self.words = {gram[0]: n for gram, n in self.counts.items() if len(gram) == 1 and gram != (START,)}
         self.depth, self.nodes = depth, defaultdict(dict)
         self.total = sum(self.words.values()) + len(self.words) + 1
         least = max(min_count, min_share * sum(self.words.values()))
-        for gram in sorted((gram for gram, n in self.counts.items() if len(gram) > 1 and n >= least), key=len):
+        frequent = [gram for gram, n in self.counts.items() if len(gram) > 1 and n >= least]
+        for gram in sorted(frequent, key=len):
             n, seen, parent = self.counts[gram], self.counts[gram[:-1]], self.rate(gram[1:-1], gram[-1])
             others = (seen - n) * log((1 - n / seen) / (1 - parent)) if n < seen else 0
             if n * log(n / seen / parent) + others >= 10:
@@ -40,7 +44,9 @@ class PlainTree:
         tokens = (START, *words_of(text), END)
         steps = [(tokens[max(at - self.depth, 0) : at], tokens[at]) for at in range(1, len(tokens))]
         base = sum(log10(self.rate((), word)) for _, word in steps)
-        return len(steps), sum(word in self.words for _, word in steps), base, sum(log10(self.rate(*step)) for step in steps)
+        return len(steps), sum(word in self.words for _, word in steps), base, sum(
+            log10(self.rate(*step)) for step in steps
+        )
 
 
 @cache
@@ -60,7 +66,9 @@ def test_scores_equal_the_longest_suffix_model_however_much_is_broadcast(spark,
     assert {*map(len, plain.nodes)} == {1, 2, 3}
     scored = [*texts()[180:], *ODD_TEXTS, "never seen words", " ".join(texts())]
     found = tuples(score_texts(documents(spark, scored), tree, broadcast_entries))
-    assert found == [pytest.approx((number, *plain.scores(text)), rel=1e-9) for number, text in enumerate(scored)]
+    assert found == [
+        pytest.approx((number, *plain.scores(text)), rel=1e-9) for number, text in enumerate(scored)
+    ]
     assert (tree.train_tokens, tree.vocabulary) == (sum(plain.words.values()), len(plain.words))
 
 

@@ -33,7 +33,11 @@ def tiny_encoder(name: str) -> TwoTierEncoder:
 
 
 @pytest.mark.parametrize("name", FILES)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20), max_size=5))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20), max_size=5
+    )
+)
 @settings(deadline=None, max_examples=400)
 def test_both_tiers_give_the_librarys_own_tokens(name, texts):
     encoded, expected = Ragged.from_binary(pa.array(texts, pa.string())), [*map(library(name), texts)]
@@ -44,7 +48,9 @@ def test_both_tiers_give_the_librarys_own_tokens(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_only_new_rare_pre_tokens_reach_the_library(name, monkeypatch):
     vocabulary, asked = Vocabulary(tokenizer_path(name)), []
-    encoder, encode = TwoTierEncoder(vocabulary, pa.array(["the", " the"]), cache_entries=64), vocabulary.encode
+    encoder, encode = TwoTierEncoder(
+        vocabulary, pa.array(["the", " the"]), cache_entries=64
+    ), vocabulary.encode
     monkeypatch.setattr(vocabulary, "encode", lambda texts: asked.append(len(texts)) or encode(texts))
     for _ in range(2):
         encoder.counts(Ragged.from_binary(pa.array(["the cat the dog the cat"])))
@@ -55,7 +61,9 @@ def test_every_row_is_counted_whole_without_a_shuffle(spark):
     texts = [*ODD_TEXTS, Prose().text(100_000), "x" * 20_000, "again", "again"]
     docs = with_clashing_columns(documents(spark, texts), "n_tokens")
     counted = count_tokens(docs, broadcast_encoder(docs, tokenizer_path(FILES[0]), table_entries=50))
-    assert tuples(counted, "doc_id", "n_tokens") == [*enumerate(len(library(FILES[0])(text or "")) for text in texts)]
+    assert tuples(counted, "doc_id", "n_tokens") == [
+        *enumerate(len(library(FILES[0])(text or "")) for text in texts)
+    ]
     assert counted.columns == docs.columns
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
