@@ -206,7 +206,9 @@ def _existing(spark: SparkSession, root: str, output_root: str | None = None) ->
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args})
+    return Settings(
+        **{field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args}
+    )
 
 
 def _idle_options(args: argparse.Namespace) -> list[str]:

@@ -56,7 +56,9 @@ def learned_matches(
     so that the result shows its own accuracy. ``opinions`` has the columns of ``NAME_REVIEWS``.
     """
     spark = postings.sparkSession
-    judged = materialize(_latest_opinions(NAME_REVIEWS.empty(spark) if opinions is None else opinions), "judged")
+    judged = materialize(
+        _latest_opinions(NAME_REVIEWS.empty(spark) if opinions is None else opinions), "judged"
+    )
     names, reposts = concurrently(
         spark,
         lambda: _describe_names(postings, companies, blocklist, judged),
@@ -68,7 +70,9 @@ def learned_matches(
         lambda: contained_pairs(listed, min_containment),
         lambda: similar_pairs(listed.select("name_key")).drop("score"),
     )
-    proposals = union_all([contained.union(near).withColumn("plausible", F.lit(True)), _contrasts(listed), judged])
+    proposals = union_all(
+        [contained.union(near).withColumn("plausible", F.lit(True)), _contrasts(listed), judged]
+    )
     pairs = proposals.groupBy(*_PAIR).agg(*(F.max(flag).alias(flag) for flag in ("plausible", "opinion")))
     pairs = materialize(pairs, "pairs")
     held_out = f"pmod(xxhash64(key_a, key_b), 1000) < {test_share} * 1000"
@@ -108,7 +112,9 @@ def _latest_opinions(opinions: DataFrame) -> DataFrame:
     keys = company_key("name_a"), company_key("name_b")
     keyed = opinions.select(F.least(*keys).alias("key_a"), F.greatest(*keys).alias("key_b"), "*")
     definite = keyed.where("same_company IS NOT NULL AND key_a NOT IN ('', key_b)")
-    return last_per(definite, _PAIR, ["reviewed_at", "review_id"]).selectExpr(*_PAIR, "same_company AS opinion")
+    return last_per(definite, _PAIR, ["reviewed_at", "review_id"]).selectExpr(
+        *_PAIR, "same_company AS opinion"
+    )
 
 
 def _describe_names(
@@ -177,7 +183,9 @@ def contained_pairs(names: DataFrame, min_containment: float, holders_per_task:
         .withColumn("share", F.expr("pmod(xxhash64(holder), shares)"))
         .hint("merge")
         .join(
-            attach(sought, shares, ["anchor"], "inner").withColumn("share", F.expr("explode(sequence(0, shares - 1))")),
+            attach(sought, shares, ["anchor"], "inner").withColumn(
+                "share", F.expr("explode(sequence(0, shares - 1))")
+            ),
             ["anchor", "share"],
         )
     )

@@ -74,7 +74,9 @@ def test_the_best_match_in_a_two_sided_flood_is_found_without_listing_all_pairs(
     listed, join = [], matching.similarity_join
     monkeypatch.setattr(matching, "similarity_join", lambda *args: listed.append(join(*args)) or listed[-1])
     companies = columns(spark, id=range(len(stored)), normalized_key=stored)
-    found = tuples(matching.best_matches(columns(spark, name_key=posted), companies), "name_key", "company_id")
+    found = tuples(
+        matching.best_matches(columns(spark, name_key=posted), companies), "name_key", "company_id"
+    )
     options = {key: [brute_force.score(key, other) for other in stored] for key in posted}
     assert found == sorted((key, row.index(max(row))) for key, row in options.items() if max(row) >= 90)
     matches = sum(90 <= score < 100 for row in options.values() for score in row)

@@ -68,7 +68,8 @@ JOBS_AND_EFFECTS = [
         {
             schemas.FINDER_REQUESTS: """
                 SELECT company_id, first_seen_at, lookup_type, lookup_value, categories, answered
-                FROM contact_lookup_join NATURAL JOIN contact_request_build JOIN companies ON id = company_id"""
+                FROM contact_lookup_join NATURAL JOIN contact_request_build
+                JOIN companies ON id = company_id"""
         },
     ),
     (contact_jobs.insert_all_verified, "contact_insert_new", {}),
@@ -185,7 +186,9 @@ def test_a_late_reply_judges_the_company_that_it_was_requested_for(spark, tmp_pa
     company_jobs.request_lookups(store, inputs, RUN_TIME)
     next_scrape = inputs.replacing(POSTINGS, frame(spark, POSTINGS, [scenario.posting(2, "Acme")]))
     company_jobs.request_lookups(store, next_scrape, RUN_TIME)
-    land(tmp_path, schemas.ENRICHMENT_RESPONSES, [scenario.lookup_reply(1, "northwind", {"employee_count": 9})])
+    land(
+        tmp_path, schemas.ENRICHMENT_RESPONSES, [scenario.lookup_reply(1, "northwind", {"employee_count": 9})]
+    )
     for day in (10, 11):
         company_jobs.settle_late_replies(store, inputs, june(day))
         stored = tuples(store.read(COMPANIES), "id", "passed_lookup", "last_looked_up_at")
@@ -213,4 +216,5 @@ def test_outstanding_requests_come_once_and_go_when_answered(spark, tmp_path):
     ]
     assert sorted(company_jobs.publish_outstanding_requests(store, inputs, RUN_TIME).collect()) == expected
     land(tmp_path, schemas.VERIFICATIONS, [scenario.verification(1, "bo@b.example")])
-    assert sorted(company_jobs.publish_outstanding_requests(store, inputs, RUN_TIME).collect()) == expected[:3]
+    company_jobs.publish_outstanding_requests(store, inputs, RUN_TIME)
+    assert sorted(store.read(schemas.OUTSTANDING_REQUESTS).collect()) == expected[:3]

@@ -109,7 +109,9 @@ def test_the_learned_matcher_tells_variants_from_namesakes(spark, folder):
 
 @pytest.mark.parametrize("users", [31, 32, 500])
 def test_a_pair_stays_however_many_names_use_its_words(spark, users):
-    names = ["brelvo tech", "brelvo technologies", *(f"brelvo {md5(bytes(n)).hexdigest()}" for n in range(users))]
+    names = [
+        "brelvo tech", "brelvo technologies", *(f"brelvo {md5(bytes(n)).hexdigest()}" for n in range(users))
+    ]
     described = name_matcher.with_word_counts(columns(spark, name_key=names))
     pairs = name_matcher.contained_pairs(described, 2 / 3, holders_per_task=1)
     assert tuples(pairs.distinct(), "key_a", "key_b") == [("brelvo tech", "brelvo technologies")]

@@ -95,7 +95,9 @@ def numbered(count):
 
 
 def test_numbered_keys_equal_comparing_all_pairs(spark):
-    keys = [*numbered(130), "customer 00000012", "customer 0000001", "customer 00000012345", "customers 000000012"]
+    keys = [
+        *numbered(130), "customer 00000012", "customer 0000001", "customer 00000012345", "customers 000000012"
+    ]
     found = similar_pairs(columns(spark, key=keys), blocking=replace(CROWDED, crowded_bucket=40))
     assert scores(found) == brute_force.matching_pairs(keys)
 

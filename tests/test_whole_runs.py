@@ -133,7 +133,7 @@ def test_streamed_days_end_in_the_same_state(spark, data_root):
 def test_scheduled_runs_take_each_posting_once(spark, data_root):
     folder = str(data_root / "sf0.001")
     expected = Expected(folder)
-    nothing = "NULL::BIGINT AS run_id, NULL::BIGINT AS company_id, NULL::TEXT AS status, NULL::BIGINT AS job_id"
+    nothing = "NULL::INT8 AS run_id, NULL::INT8 AS company_id, NULL::TEXT AS status, NULL::INT8 AS job_id"
     expected.replace(waiting="FROM postings", traced=f"SELECT seq, {nothing} FROM postings LIMIT 0")
     for run_time in runs.TRIAL_SCHEDULE:
         due = f"scraped_at <= TIMESTAMPTZ '{run_time}'"
@@ -162,7 +162,8 @@ def test_outstanding_requests_are_those_that_a_run_leaves_open(spark, usual_dir)
                 name, lookup_status = 'failed' AS is_retry, company_id
             FROM asked WHERE lookup_status <> 'judged'
             UNION ALL SELECT 'finder', lookup_type, lookup_value, NULL, false, company_id
-            FROM contact_discovery_outcomes NATURAL JOIN contact_request_build WHERE outcome = 'awaiting_finder'
+            FROM contact_discovery_outcomes NATURAL JOIN contact_request_build
+            WHERE outcome = 'awaiting_finder'
             UNION ALL SELECT 'verifier', 'email', email, NULL, false, company_id
             FROM contact_discovery_outcomes WHERE outcome = 'awaiting_verifier')
         GROUP BY ALL"""
@@ -173,7 +174,9 @@ def test_outstanding_requests_are_those_that_a_run_leaves_open(spark, usual_dir)
 def test_a_small_run_parses_and_writes_only_what_it_touches(spark, data_root, monkeypatch):
     store, inputs = trial(spark, str(data_root / "sf0.1"))
     before, parsed, records = store.snapshot(), [], enrichment._records
-    monkeypatch.setattr(enrichment, "_records", lambda texts: parsed.extend(texts.collect()) or records(texts))
+    monkeypatch.setattr(
+        enrichment, "_records", lambda texts: parsed.extend(texts.collect()) or records(texts)
+    )
     run_leads(store, inputs, inputs.read(POSTINGS).orderBy("seq").limit(10), RUN_TIME)
     after = store.snapshot()
 
