@@ -55,7 +55,7 @@ def find_leaks(
 
     Null and empty texts match nothing, and neither do items shorter than one shingle. Repeated
     items count once. Each row of ``docs`` has its own results, also if its id is null or repeated.
-    Other columns are ignored.
+    Other columns are ignored. If either table is empty, there are no rows.
     """
     if shingle_words < 2:
         raise ValueError("A shingle needs at least two words.")

@@ -50,7 +50,7 @@ def near_duplicate_groups(
 
     A null or wordless text has an empty set and no link. Every row has a result, and a repeated
     row links with its twin. A null id is passed over in choosing the smallest. ``text_hash`` tells
-    apart rows that share an id. Other columns are ignored.
+    apart rows that share an id. Other columns are ignored. An empty table gives no rows.
     """
     threshold = Fraction(min_similarity).limit_denominator(10**6)
     if shingle_words < 1 or not 0 < threshold <= 1:

@@ -47,7 +47,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     from the templates alone, so a file's result does not change as the corpus grows.
 
     A null or empty text has no notice. A null path inherits nothing. Every row has a result, also
-    if it or its id is repeated or null. Other columns are ignored.
+    if it or its id is repeated or null. Other columns are ignored. An empty table gives no rows.
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)

@@ -70,7 +70,7 @@ def build_index(
 
     Rows with a null id take no part, nor do vectors that are null, zero, or hold a null or
     non-finite component. Of rows with one id, the least vector counts. Shorter vectors are filled
-    up with zeros. Other columns are ignored.
+    up with zeros. Other columns are ignored. An empty table gives an index that finds nothing.
     """
     spark, usable = vectors.sparkSession, materialize(_usable(vectors), "vectors")
     total, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()

@@ -67,7 +67,7 @@ def pack_pieces(
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     raises an error. Further columns are carried along, except those two, which are replaced. Only
     lengths travel through the levels. Repeated rows are each placed, and the layout depends on the
-    rows alone, not on their order or partitions.
+    rows alone, not on their order or partitions. An empty table gives no rows.
     """
     numbered = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")

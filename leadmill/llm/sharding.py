@@ -55,17 +55,21 @@ def communication_matrix(sources: Sequence[int], targets: Sequence[int], seed: i
     return matrix
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 0, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Add to every row a ``shard`` and a ``slot`` there, gapless from 0. Sizes are at most one apart.
 
-    The order depends only on ``seed`` and the values of the column ``key``. Columns already called
-    ``shard`` or ``slot`` are replaced. Rows whose key is repeated or null each get a place of
-    their own, and the sizes stay exact, but those with one key end up next to each other.
+    The order depends only on ``seed`` and the values of the columns ``keys``. Columns already called
+    ``shard`` or ``slot`` are replaced, and texts of any kind pass unchanged. Rows whose keys are
+    repeated or null each get a place of their own, and the sizes stay exact. But rows with equal
+    keys end up next to each other, so where many share an id, add a column that tells them apart.
+    An empty table gives no rows.
     """
     if not 0 < shards <= _MOST_CELLS:
         raise ValueError(f"shards must be from 1 to {_MOST_CELLS}, not {shards}.")
     partitions = min(_MOST_PARTITIONS, _MOST_CELLS // shards)
-    draws = [F.xxhash64(F.lit(seed), F.lit(purpose), key) for purpose in ("source", "sending", "arriving")]
+    draws = [F.xxhash64(F.lit(seed), F.lit(purpose), *keys) for purpose in ("source", "sending", "arriving")]
     keyed = rows.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         F.pmod(draws[0], F.lit(partitions)).cast("int").alias("source"),

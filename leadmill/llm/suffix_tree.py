@@ -57,7 +57,8 @@ def train_suffix_tree(
     """Learn contexts of up to ``depth`` words from exact counts over every ``text`` of ``docs``.
 
     Words are parted by ASCII white space, with A to Z lowered. A text ends with an end token, which
-    is all that a null or empty one has. Repeated rows count each time.
+    is all that a null or empty one has. Repeated rows count each time. Without any row, the
+    tree knows no token and scores every text 0.
 
     A word is tested after a context if the two occur together ``min_count`` times, and for
     ``min_share`` of all tokens. It passes if the context's count times the Kullback-Leibler
@@ -99,7 +100,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_entries: int = BROA
 
     ``base_score`` is the root's alone and ``score`` the tree's. A null or empty text is one end
     token. Every row has a result, also if it or its id is repeated or null. Other columns are
-    ignored. At most ``broadcast_entries`` n-grams are broadcast, which changes no result.
+    ignored. At most ``broadcast_entries`` n-grams are broadcast, which changes no result. An empty
+    table gives no rows.
     """
     head = docs.sparkSession.sparkContext.broadcast(_Head(tree, broadcast_entries))
 

@@ -124,6 +124,7 @@ def count_tokens(docs: DataFrame, encoder: Broadcast[TwoTierEncoder], name: str
 
     Every row is kept, repeated ones too, and a column already called ``name`` is replaced. A null
     or empty text has no tokens. Special strings in a text count as the library's default has it.
+    An empty table gives no rows.
     """
 
     def count(texts: pa.Array) -> pa.Array:

@@ -109,7 +109,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
     """Add the column ``name``: how likely the whole ``text`` is to be toxic, from 0 to 1.
 
     Every row is kept, repeated ones too, and a column already called ``name`` is replaced. A null
-    text scores as an empty one does, by the intercept alone.
+    text scores as an empty one does, by the intercept alone. An empty table gives no rows.
     """
     score = text_function(docs.sparkSession, lambda texts: pa.array(model.scores(texts)), "double")
     return spread_if_small(docs).withColumn(name, score(F.col("text")))

@@ -56,6 +56,12 @@ def test_null_and_repeated_keys_keep_the_sizes_exact(spark):
     assert tuples(sharded.drop("shard", "slot")) == tuples(docs.drop("shard"))
 
 
+def test_a_second_key_spreads_rows_that_share_an_id(spark):
+    rows = spark.range(2000).selectExpr("7 AS doc_id", "id AS line", "map('a', id) AS notes")
+    found = np.array(tuples(shuffle_into_shards(rows, 2, keys=["doc_id", "line"]), "line", "shard", "slot"))
+    assert np.abs(np.corrcoef(found.T) - np.eye(3)).max() < 0.08
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(ids(spark, 1001), 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
