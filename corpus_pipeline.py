@@ -6,6 +6,7 @@ A null or empty text passes the deduplication and decontamination stages, and is
 token. An empty table gives an empty table. The operators' own docstrings cover the other odd rows.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from leadmill.llm.queries import packed_pieces, read_table, toxicity_model
 from leadmill.llm.substring_dedup import cut_repeats
 from leadmill.llm.tasks import stored_result
 from leadmill.llm.toxicity import drop_toxic
+from leadmill.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("--input", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
