@@ -79,7 +79,7 @@ def daily_lead_runs(
         state.marks.setdefault(_STAGED, {})[part] = str(last_day or date.min)
 
     def run_days_before(limit: str) -> None:
-        whole_days = store.read(STAGED_POSTINGS).where(day < date.fromisoformat(limit))
+        whole_days = store.read(STAGED_POSTINGS).where(day < F.lit(limit).cast("date"))
         backfill(store, inputs, whole_days.dropDuplicates(["seq"]), settings)
         with store.transaction() as state:
             for part, last_day in list(state.marks.get(_STAGED, {}).items()):
