@@ -13,7 +13,7 @@ Everything is a Spark SQL expression.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill.llm.license_texts import TEMPLATES
+from leadmill.llm.license_texts import PROPRIETARY, TEMPLATES
 from leadmill.operators.relational import attach, first_per, last_per
 from leadmill.parallel import spread_if_small
 from leadmill.scratch import materialize
@@ -23,8 +23,11 @@ UNRECOGNISED = "NOASSERTION"
 # Stems that legal wording has every few lines, and other text rarely.
 _CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "warrant")
 _CUE = f"(?:{'|'.join(_CUES)})"
-# From the start of a sentence with a cue, over any further cues nearby, to the end of a sentence.
-_NOTICE = rf"(?<![^\n.!?])[^\n.!?]*?{_CUE}(?:(?s:.{{0,400}}?){_CUE}){{0,60}}[^\n]*?(?=(?<!\bv)[.!?]\s|\n|$)"
+# A notice is a sentence with a cue, or a block from one such sentence over all further cues nearby.
+_UP_TO_CUE = rf"(?<![^\n.!?])[^\n.!?]*?{_CUE}"
+_REST_OF_SENTENCE = r"[^\n]*?(?=(?<!\bv)[.!?]\s|\n|$)"
+_SENTENCE = _UP_TO_CUE + _REST_OF_SENTENCE
+_BLOCK = rf"{_UP_TO_CUE}(?:(?s:.{{0,400}}?){_CUE}){{1,60}}{_REST_OF_SENTENCE}"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
 
 
@@ -40,8 +43,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     The result has ``doc_id``, ``path``, ``license``, ``cosine``, ``found_in`` (the path of the file
     that states the licence) and ``origin``: ``header``, ``license_file``, ``inherited``, or null
     like the other three where nothing applies. Of a file's notices with at least ``min_cosine``,
-    the one with the most terms in common with its template wins; ties go to the first name. A
-    licence file that matches nothing gives ``NOASSERTION``, which hides the licences above it.
+    the one with the most terms in common with its template wins; ties go to the first name, and
+    any licence beats a bare "all rights reserved". A licence file that matches nothing gives
+    ``NOASSERTION``, which hides the licences above it.
 
     ``templates`` has ``license`` and ``text``, any number of wordings per licence. Term weights come
     from the templates alone, so a file's result does not change as the corpus grows.
@@ -54,7 +58,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     scanned = materialize(_with_notices(files), "notices")
     notices = scanned.select("file", F.explode("notices").alias("text")).withColumn("notice", F.md5("text"))
     matches = _best_templates(notices.select("notice", "text").distinct(), templates, min_cosine)
-    most_evidence = [-F.col("shared_terms"), -F.col("cosine"), "license"]
+    most_evidence = [F.col("license") == PROPRIETARY, -F.col("shared_terms"), -F.col("cosine"), "license"]
     stated = first_per(attach(notices.drop("text"), matches, ["notice"], "inner"), ["file"], most_evidence)
     own = materialize(scanned.drop("notices").join(stated, "file", "left"), "stated")
 
@@ -84,7 +88,8 @@ def _with_notices(files: DataFrame) -> DataFrame:
         F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     )
     has_cue = F.expr(" OR ".join(f"contains(text, '{cue}')" for cue in _CUES))
-    found = F.when(has_cue, F.regexp_extract_all("text", F.lit(_NOTICE), 0)).otherwise(F.array())
+    extracts = (F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (_SENTENCE, _BLOCK))
+    found = F.when(has_cue, F.concat(*extracts)).otherwise(F.array())
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)+", "/")
     return lowered.select(
