@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from leadmill.llm.arrays import Ragged
 from leadmill.llm.tasks import Batches, frugal, gathered, map_groups, map_texts, stored_result
 from leadmill.llm.tokens import TwoTierEncoder
+from leadmill.operators.numbering import number_rows
 from leadmill.parallel import task_count
 from leadmill.scratch import materialize
 
@@ -73,10 +74,8 @@ def pack_pieces(
         F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")
     )
     with frugal(pieces.sparkSession):
-        stored = materialize(numbered, "pieces")
-    items = stored.selectExpr(
-        "item", "xxhash64(row.doc_id, row.piece) AS draw", "bigint(row.length) AS length"
-    )
+        stored = materialize(numbered.selectExpr("*", "xxhash64(string(row)) AS draw"), "pieces")
+    items = stored.selectExpr("item", "draw", "bigint(row.length) AS length")
     places = stored_result(
         pieces.sparkSession, lambda: _places(items, capacity, nearly_full, items_per_group), "places"
     )
@@ -131,7 +130,7 @@ def _places(items: DataFrame, capacity: int, nearly_full: float, items_per_group
         made, left = bins.select(F.count("*"), F.count_if(underfull)).first()
         if left < 2 or (level > 0 and made >= (1 - _LEAST_SAVING) * waiting):
             break
-        items = bins.where(underfull).selectExpr("bin AS item", "bin AS draw", "fill AS length")
+        items = bins.where(underfull).selectExpr("bin AS item", "xxhash64(bin) AS draw", "fill AS length")
         waiting = left
 
     places = levels.pop()
@@ -149,8 +148,12 @@ def _pack_groups(items: DataFrame, groups: int, level: int, capacity: int) -> Da
         names = level << 48 | bins * groups + group["group"].to_numpy()
         yield pa.record_batch({"item": group["item"], "bin": names, "offset": offsets, "fill": fills[bins]})
 
+    # Dealing by rank, not by hash, bounds a group even if a third of the rows are identical.
+    group = F.lit(0)
+    if groups > 1:
+        items, group = number_rows(items, ["draw", "item"], "rank"), F.col("rank") % groups
     return map_groups(
-        items.withColumn("group", F.pmod(F.xxhash64("draw", F.lit(level)), F.lit(groups))),
+        items.select("item", "draw", "length", group.alias("group")),
         "group",
         pack,
         "item bigint, bin bigint, offset bigint, fill bigint",

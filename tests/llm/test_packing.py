@@ -63,6 +63,11 @@ def test_bins_that_can_never_merge_end_the_levels(spark):
     assert fills(pack_pieces(pieces, 100, items_per_group=20)) == [51] * 300
 
 
+def test_identical_rows_are_dealt_into_bounded_groups(spark):
+    pieces = table(spark, [(None, 0, 1)] * 200, PIECES)
+    assert fills(pack_pieces(pieces, 100, nearly_full=0, items_per_group=20)) == [20] * 10
+
+
 def test_repeated_rows_and_null_ids_are_each_placed(spark):
     pieces = with_clashing_columns(
         table(spark, [(1, 0, 5), (1, 0, 5), (None, 0, 10)], PIECES), "offset", "item", "bin"
