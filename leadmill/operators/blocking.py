@@ -119,14 +119,22 @@ def probe_bytes_at_most(lengths: dict[int, int], threshold: int) -> float:
     return sum(keys * per_key(length) for length, keys in lengths.items())
 
 
-def crowded_buckets(index: DataFrame, blocking: Blocking) -> DataFrame:
-    """Each crowded ``bucket`` with its ``members``, estimated from a sample of the keys."""
-    return (
-        index.where(f"pmod(xxhash64(key, 'sample'), {blocking.sample_step}) = 0")
-        .groupBy("bucket")
-        .agg(F.expr(f"count(*) * {blocking.sample_step} AS members"))
-        .where(f"members > {blocking.crowded_bucket}")
-    )
+def looks_crowded(keys: DataFrame, threshold: int, blocking: Blocking) -> bool:
+    """Whether a piece is crowded when ``keys`` are cut to meet others of their own length."""
+    sampled = _sampled(keys, blocking).selectExpr("key", "length(key) AS size")
+    pieces = _cut_evenly(sampled.withColumn("budget", F.expr(_budget("2 * size", threshold))), [])
+    buckets = pieces.selectExpr("xxhash64(bucket, piece, substr(key, start + 1, width)) AS bucket")
+    return not _crowded(buckets, blocking).isEmpty()
+
+
+def _sampled(keys: DataFrame, blocking: Blocking) -> DataFrame:
+    return keys.where(f"pmod(xxhash64(key, 'sample'), {blocking.sample_step}) = 0")
+
+
+def _crowded(sample: DataFrame, blocking: Blocking) -> DataFrame:
+    """Each crowded ``bucket`` with an estimate of its ``members``."""
+    sizes = sample.groupBy("bucket").agg(F.expr(f"count(*) * {blocking.sample_step} AS members"))
+    return sizes.where(f"members > {blocking.crowded_bucket}")
 
 
 def thin_out(buckets: Buckets, blocking: Blocking, tasks: int) -> Buckets:
@@ -134,7 +142,7 @@ def thin_out(buckets: Buckets, blocking: Blocking, tasks: int) -> Buckets:
 
     The sample only decides which buckets get this treatment, and has no effect on the result.
     """
-    crowded = materialize(crowded_buckets(buckets.index, blocking), "crowded")
+    crowded = materialize(_crowded(_sampled(buckets.index, blocking), blocking), "crowded")
     found = crowded.count()
     if not found:
         return buckets

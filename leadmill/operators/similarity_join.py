@@ -19,12 +19,12 @@ from leadmill.operators.blocking import (
     Blocking,
     Buckets,
     Keys,
-    crowded_buckets,
     first_buckets,
+    looks_crowded,
     probe_bytes_at_most,
     thin_out,
 )
-from leadmill.parallel import task_count
+from leadmill.parallel import concurrently, task_count
 from leadmill.scratch import materialize_only
 
 EXACT = Blocking()
@@ -100,7 +100,9 @@ def _matches(
     if not 0 < threshold <= 100:
         raise ValueError(f"threshold must be 1 to 100, got {threshold}")
     spark = left.sparkSession
-    sides = _measure(left, right)
+    sides, crowded = concurrently(
+        spark, lambda: _measure(left, right), lambda: looks_crowded(right.toDF("key"), threshold, blocking)
+    )
     total = sum(sum(side.lengths.values()) for side in sides)
     tasks = task_count(spark, total, least_per_task=2_000, most_per_task=200_000)
     probing, indexed = (
@@ -111,14 +113,11 @@ def _matches(
     def scored(chosen: Buckets, strategy: str) -> DataFrame:
         return _verify(_candidates(chosen, one_way, strategy), threshold, tasks)
 
-    # With few keys on either side, no bucket can hold more than a linear number of comparisons.
-    crowd = min(sum(probing.lengths.values()), max(indexed.lengths.values(), default=0))
-    if crowd > blocking.crowded_bucket:
-        index = first_buckets(sides[1], sides[0], threshold, blocking, one_way).index
-        if not crowded_buckets(index, blocking).isEmpty():
-            return materialize_only(
-                spark, lambda: scored(thin_out(buckets, blocking, tasks), "merge"), "matches"
-            )
+    # A few probing keys make only a linear number of comparisons, even in a crowded bucket.
+    if crowded and sum(probing.lengths.values()) > blocking.crowded_bucket:
+        return materialize_only(
+            spark, lambda: scored(thin_out(buckets, blocking, tasks), "merge"), "matches"
+        )
     # Spark's size estimates ignore the fan-out into pieces, so the strategy is not left to it.
     small = probe_bytes_at_most(probing.lengths, threshold) <= blocking.broadcast_bytes
     return scored(buckets, "broadcast" if small else "merge")
