@@ -21,7 +21,6 @@ from leadmill.llm.arrays import Ragged, opens_run
 from leadmill.llm.dimension_scan import DimensionScan, pairwise_sums
 from leadmill.llm.tasks import Batches, gathered, map_groups, map_partitions
 from leadmill.operators.relational import union_all
-from leadmill.parallel import task_count
 from leadmill.scratch import materialize
 
 SAMPLE_VALUES = 2**21
@@ -109,8 +108,7 @@ def build_index(
     firsts = np.cumsum([0, *counts])
     chunk = F.lit(firsts)[F.col("list")] + F.pmod(F.xxhash64("id"), F.lit(np.array(counts))[F.col("list")])
     schema = "chunk bigint, list bigint, ids binary, originals binary, blocks binary"
-    tasks = task_count(spark, sum(counts), _CHUNKS_PER_SHARD, 4 * _CHUNKS_PER_SHARD)
-    chunks = map_groups(listed.withColumn("chunk", chunk), "chunk", lay_out, schema, ["id"], tasks)
+    chunks = map_groups(listed.withColumn("chunk", chunk), "chunk", lay_out, schema, ["id"])
     return VectorIndex(materialize(chunks, "index"), quantizer, firsts)
 
 
@@ -200,9 +198,9 @@ def _search(index: VectorIndex, queries: DataFrame, turns: slice, k: int, skip_o
     schema = "id bigint, vector array<double>, floor double, shard bigint, lists array<bigint>"
     addressed = map_partitions(queries.select("id", "vector", "floor"), address, schema)
     both = union_all([index.chunks.withColumn("shard", F.expr(f"chunk div {_CHUNKS_PER_SHARD}")), addressed])
-    tasks = int(firsts[-1]) // _CHUNKS_PER_SHARD + 1
+    shards = int(firsts[-1]) // _CHUNKS_PER_SHARD + 1
     return map_groups(
-        both, "shard", search, "query_id bigint, vec_id bigint, score double", ["id", "chunk"], tasks
+        both, "shard", search, "query_id bigint, vec_id bigint, score double", ["id", "chunk"], shards
     )
 
 

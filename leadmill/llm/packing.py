@@ -20,7 +20,6 @@ from leadmill.llm.arrays import Ragged
 from leadmill.llm.tasks import Batches, frugal, gathered, map_groups, map_texts, stored_result
 from leadmill.llm.tokens import TwoTierEncoder
 from leadmill.operators.numbering import number_rows
-from leadmill.parallel import task_count
 from leadmill.scratch import materialize
 
 ITEMS_PER_GROUP = 2**14
@@ -158,5 +157,5 @@ def _pack_groups(items: DataFrame, groups: int, level: int, capacity: int) -> Da
         pack,
         "item bigint, bin bigint, offset bigint, fill bigint",
         order=[F.desc("length"), "draw", "item"],
-        tasks=task_count(items.sparkSession, groups, 1, 64),
+        most_tasks=groups,
     )

@@ -28,7 +28,6 @@ from leadmill.llm.hashing import sliding_hashes, word_spans
 from leadmill.llm.suffix_array import common_prefixes, suffix_array
 from leadmill.llm.tasks import Batches, gathered, map_groups, map_texts, stored_result
 from leadmill.operators.relational import union_all
-from leadmill.parallel import task_count
 from leadmill.scratch import materialize, materialize_only
 
 SHARD_BYTES = 2**20
@@ -205,8 +204,7 @@ def _judge_shards(dealt: DataFrame, length: int, shards: int) -> DataFrame:
         if shard["in_part"][0].as_py():
             yield _spans(shard, texts, earliest, length, with_text=True)
 
-    tasks = task_count(dealt.sparkSession, shards, 1, 16)
-    return map_groups(dealt, "shard", judge, f"{_PASSAGE_COLUMNS}, end bigint, text binary", _PASSAGE, tasks)
+    return map_groups(dealt, "shard", judge, f"{_PASSAGE_COLUMNS}, end bigint, text binary", _PASSAGE, shards)
 
 
 def _first_rows(passages: pa.RecordBatch) -> np.ndarray:

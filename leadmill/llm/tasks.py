@@ -23,6 +23,7 @@ Batches = Iterable[pa.RecordBatch]
 _FRUGAL = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _supplied_applications: set[str] = set()
 
@@ -79,11 +80,12 @@ def map_groups(
     function: Callable[[Iterator[pa.RecordBatch]], Batches],
     schema: str,
     order: Sequence[str | Column] = (),
-    tasks: int | None = None,
+    most_tasks: int | None = None,
 ) -> DataFrame:
     """Stream each group of the integer column ``key`` through ``function``, sorted by ``order``.
 
-    Unlike ``applyInArrow``, this sends many small groups to Python in one batch.
+    Unlike ``applyInArrow``, this sends many small groups to Python in one batch. Pass ``most_tasks``
+    where groups are costly for their bytes, so that adaptive execution does not merge them.
     """
 
     def stretches(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -96,7 +98,8 @@ def map_groups(
         for _, group in groupby(stretches(batches), itemgetter(0)):
             yield from function(batch for _, batch in group)
 
-    dealt = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(min(most_tasks, partitions), key) if most_tasks else rows.repartition(key)
     return map_partitions(dealt.sortWithinPartitions(key, *order), by_group, schema)
 
 
@@ -112,7 +115,7 @@ def fingerprints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 @contextmanager
 def frugal(spark: SparkSession) -> Iterator[None]:
-    """Within the block, send Python small batches and drop each action's shuffle files as it ends."""
+    """Within the block, send Python small batches, free shuffle files early and split hot join keys."""
     before = {setting: spark.conf.get(setting) for setting in _FRUGAL}
     for setting, value in _FRUGAL.items():
         spark.conf.set(setting, value)

@@ -25,7 +25,6 @@ from leadmill.llm.arrays import Ragged, opens_run, tally
 from leadmill.llm.hashing import GOLDEN, mix
 from leadmill.llm.tasks import Batches, fingerprints, gathered, map_groups
 from leadmill.operators.relational import attach, union_all
-from leadmill.parallel import task_count
 from leadmill.scratch import materialize
 
 MEMBERS_PER_TASK = 2**10
@@ -101,9 +100,8 @@ def _split(members: DataFrame, threshold: Fraction, slack: float, parts: int) ->
         if len(own):
             yield from _route(own, Ragged.from_binary(rows["elements"], np.uint64), threshold, slack)
 
-    tasks = task_count(members.sparkSession, parts, 1, 4)
     return map_groups(
-        dealt.withColumn("task", F.xxhash64("region", "part")), "task", route, _MEMBER, ["pivot"], tasks
+        dealt.withColumn("task", F.xxhash64("region", "part")), "task", route, _MEMBER, ["pivot"], parts
     )
 
 
@@ -164,10 +162,8 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction, load: int) -> DataFr
             found = pa.record_batch({"node": nodes, "root": roots, "links": links.astype(np.int64)})
             yield found.filter(links > 0)
 
-    tasks = task_count(members.sparkSession, 8 * load, 1, 64)
-    return map_groups(
-        members.drop("parts", "size"), "region", join, "node bigint, root bigint, links bigint", tasks=tasks
-    )
+    schema = "node bigint, root bigint, links bigint"
+    return map_groups(members.drop("parts", "size"), "region", join, schema, most_tasks=8 * load)
 
 
 def _close_pairs(
