@@ -31,12 +31,17 @@ def apply_verdicts(companies: DataFrame, verdicts: DataFrame) -> DataFrame:
         "company_id AS id",
         f"struct({', '.join(VERDICT_COLUMNS)}, looked_up_at AS last_looked_up_at) AS verdict",
     )
+    return take_over(companies.join(judged, "id", "left"), "verdict").drop("verdict")
+
+
+def take_over(companies: DataFrame, verdict: str) -> DataFrame:
+    """``apply_verdicts`` for companies that already carry theirs in the struct column ``verdict``."""
     values = {
-        column: F.expr(f"if(verdict IS NULL, {column}, verdict.{column})")
+        column: f"if({verdict}.passed_lookup IS NULL, {column}, {verdict}.{column})"
         for column in (*VERDICT_COLUMNS, "last_looked_up_at")
     }
-    values["domain"] = F.expr("coalesce(verdict.domain, domain)")
-    return companies.join(judged, "id", "left").withColumns(values).drop("verdict")
+    values["domain"] = f"coalesce({verdict}.domain, domain)"
+    return companies.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in companies.columns))
 
 
 def mark_discovered(companies: DataFrame, searched: DataFrame, run_time: datetime) -> DataFrame:

@@ -54,15 +54,15 @@ def request_lookups(
 
 def _enrich(state: Transaction, inputs: Inputs, run_time: datetime, settings: Settings) -> DataFrame:
     companies = state.read(COMPANIES)
-    resolved = _resolve(inputs, companies, settings)
-    lookups = steps.queued_lookups(resolved, inputs, settings)
-    changed = steps.active_companies(companies, resolved, lookups, run_time).where("changed")
+    active = steps.active_companies(
+        companies, _resolve(inputs, companies, settings), inputs, run_time, settings
+    )
     concurrently(
         state.spark,
-        lambda: state.upsert(COMPANIES, changed),
-        lambda: steps.write_enrichment_requests(state, lookups),
+        lambda: state.upsert(COMPANIES, active.where("changed")),
+        lambda: steps.write_enrichment_requests(state, steps.lookups_of(active)),
     )
-    return lookups
+    return active
 
 
 def enrich_companies(
@@ -81,9 +81,9 @@ def publish_outstanding_requests(
     Each service has a part of ``OUTSTANDING_REQUESTS`` under its name, which replaces its last list.
     """
     with store.transaction() as state:
-        lookups = _enrich(state, inputs, run_time, settings)
-        outcomes = materialize(steps.search_outcomes(state.read(COMPANIES), inputs, settings), "outcomes")
-        lists = outstanding_requests(lookups, outcomes).items()
+        active = _enrich(state, inputs, run_time, settings)
+        outcomes = materialize(steps.search_outcomes(active, inputs, settings), "outcomes")
+        lists = outstanding_requests(steps.lookups_of(active), outcomes).items()
         concurrently(store.spark, *(partial(state.put, OUTSTANDING_REQUESTS, *item) for item in lists))
         return state.read(OUTSTANDING_REQUESTS)
 
@@ -101,8 +101,7 @@ def advance_registry(
         resolved = _resolve(inputs, companies, settings)
         if resolved.isEmpty():
             return
-        lookups = steps.queued_lookups(resolved, inputs, settings)
-        active = materialize(steps.active_companies(companies, resolved, lookups, run_time), "active")
+        active = steps.active_companies(companies, resolved, inputs, run_time, settings)
         steps.store_companies(state, active, steps.search_outcomes(active, inputs, settings), run_time)
 
 

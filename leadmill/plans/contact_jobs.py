@@ -50,10 +50,10 @@ def discover_contacts(
     """Save each queued company's verified decision maker, and stamp the searches that ended."""
     with store.transaction() as state:
         queued = state.read(COMPANIES).where(discovery.AWAITS_CONTACTS).withColumn("changed", F.lit(False))
-        outcomes = steps.search_outcomes(queued, inputs, settings)
-        outcomes = steps.save_discoveries(state, state.read(CONTACTS), outcomes, run_time)
+        outcomes = steps.plan_discoveries(queued, state.read(CONTACTS), inputs, settings)
         concurrently(
             store.spark,
+            lambda: state.append(CONTACTS, contacts.new_contact_rows(outcomes, run_time)),
             lambda: steps.store_companies(state, queued, outcomes, run_time),
             lambda: steps.log_searches(state, outcomes, run_time),
         )

@@ -137,7 +137,7 @@ class _Run:
             self._close(audit.NO_SURVIVORS)
             return
 
-        resolved, synced_entries = concurrently(
+        resolved, synced = concurrently(
             state.spark,
             lambda: self._resolve(postings, before[COMPANIES], employers),
             self._apply_new_acks,
@@ -149,14 +149,12 @@ class _Run:
                 taken, steps.append_history(state, self.part, resolved, self.run_time)
             ),
         )
-        named = before[COMPANIES].unionByName(registry.new_companies(resolved, self.run_time))
-        totals = audit.run_totals(postings, resolved, outcomes, synced_entries)
         concurrently(
             state.spark,
-            lambda: steps.write_export(state, named, self.inputs, self.run_id, self.settings),
+            lambda: self._save_and_export(resolved, outcomes, before[COMPANIES]),
             lambda: self._store_and_validate(active, outcomes, before),
             lambda: steps.log_searches(state, outcomes, self.run_time),
-            lambda: self._close(totals.first().asDict()),
+            lambda: self._close(audit.run_totals(postings, resolved, outcomes, synced).first().asDict()),
         )
 
     def _resolve(
@@ -183,17 +181,21 @@ class _Run:
     def _qualify_and_discover(
         self, resolved: DataFrame, before: dict[Table, DataFrame]
     ) -> tuple[DataFrame, DataFrame]:
-        """Save the new contacts. Return the ``active_companies`` and the search outcomes, both stored."""
-        state, run_time = self.state, self.run_time
-        lookups = steps.queued_lookups(resolved, self.inputs, self.settings)
-
-        def discover() -> tuple[DataFrame, DataFrame]:
-            active = steps.active_companies(before[COMPANIES], resolved, lookups, run_time)
-            active = materialize(active, "active")
-            outcomes = steps.search_outcomes(active, self.inputs, self.settings)
-            return active, steps.save_discoveries(state, before[CONTACTS], outcomes, run_time)
+        """The ``active_companies`` and the search outcomes, both stored."""
+        active = steps.active_companies(
+            before[COMPANIES], resolved, self.inputs, self.run_time, self.settings
+        )
+        outcomes, _ = concurrently(
+            self.state.spark,
+            lambda: steps.plan_discoveries(active, before[CONTACTS], self.inputs, self.settings),
+            lambda: steps.write_enrichment_requests(self.state, steps.lookups_of(active)),
+        )
+        return active, outcomes
 
-        return concurrently(state.spark, discover, lambda: steps.write_enrichment_requests(state, lookups))[0]
+    def _save_and_export(self, resolved: DataFrame, outcomes: DataFrame, companies: DataFrame) -> None:
+        self.state.append(CONTACTS, contacts.new_contact_rows(outcomes, self.run_time))
+        named = companies.unionByName(registry.new_companies(resolved, self.run_time))
+        steps.write_export(self.state, named, self.inputs, self.run_id, self.settings)
 
     def _record_taken(self, taken: DataFrame | None, history: DataFrame | None = None) -> None:
         if taken is None:
@@ -222,6 +224,11 @@ class _Run:
             CONTACTS: contacts.new_contact_rows(outcomes, self.run_time),
             JOBS: self.state.read(JOBS, self.part),
         }
-        examples = added_violations(before, self._checked_tables(), written).orderBy("kind").take(10)
+        after = {
+            **written,
+            COMPANIES: self.state.read(COMPANIES),
+            CONTACTS: before[CONTACTS].union(written[CONTACTS]),
+        }
+        examples = added_violations(before, after, written).orderBy("kind").take(10)
         if examples:
             raise IntegrityError(f"run {self.run_id} would add violations such as {examples}")

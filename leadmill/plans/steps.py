@@ -41,24 +41,36 @@ def wanted_postings(postings: DataFrame, settings: Settings) -> DataFrame:
 
 
 def queued_lookups(resolved: DataFrame, inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
-    """A run's enrichment queue, stored, with the verdicts that have landed for it."""
+    """A run's enrichment queue, with the verdicts that have landed for it."""
     asked = resolved.where(NEEDS_LOOKUP).selectExpr("name_key AS request_key")
     verdicts = current_verdicts(inputs, settings, asked)
-    return materialize(enrichment.join_verdicts(enrichment.enrichment_queue(resolved), verdicts), "lookups")
+    return enrichment.join_verdicts(enrichment.enrichment_queue(resolved), verdicts)
 
 
 def active_companies(
-    companies: DataFrame, resolved: DataFrame, lookups: DataFrame, run_time: datetime
+    companies: DataFrame,
+    resolved: DataFrame,
+    inputs: Inputs,
+    run_time: datetime,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """The rows that a run works on, with the verdicts of its ``lookups`` merged in.
+    """The rows that a run works on, stored: those it looks up, and those that await a contact search.
 
-    Those that are new or newly judged are ``changed``. The others await a contact search.
+    The former carry their ``queued_lookups`` row as ``lookup``, with its verdict merged in. Those
+    that are new or newly judged are ``changed``.
     """
-    verdicts = lookups.withColumn("looked_up_at", instant(run_time))
-    changed = lookups.where("status = 'new' OR lookup_status = 'judged'")
+    lookups = queued_lookups(resolved, inputs, settings).select(
+        F.col("company_id").alias("id"),
+        F.struct("*", instant(run_time).alias("last_looked_up_at")).alias("lookup"),
+        F.expr("status = 'new' OR lookup_status = 'judged' AS changed"),
+    )
     grown = companies.unionByName(registry.new_companies(resolved, run_time))
-    flagged = grown.join(changed.selectExpr("company_id AS id", "true AS changed"), "id", "left")
-    return registry.apply_verdicts(flagged.where(f"changed OR {discovery.AWAITS_CONTACTS}"), verdicts)
+    active = grown.join(lookups, "id", "left").where(f"lookup IS NOT NULL OR {discovery.AWAITS_CONTACTS}")
+    return materialize(registry.take_over(active, "lookup"), "active")
+
+
+def lookups_of(active: DataFrame) -> DataFrame:
+    return active.where("lookup IS NOT NULL").select("lookup.*")
 
 
 def queued_requests(
@@ -99,13 +111,12 @@ def write_enrichment_requests(state: Transaction, lookups: DataFrame) -> None:
     )
 
 
-def save_discoveries(
-    state: Transaction, stored: DataFrame, outcomes: DataFrame, run_time: datetime
+def plan_discoveries(
+    companies: DataFrame, stored: DataFrame, inputs: Inputs, settings: Settings
 ) -> DataFrame:
-    """Add the verified decision makers whom the ``stored`` contacts lack. Return the outcomes, stored."""
-    planned = contacts.plan_inserts(stored, outcomes, discovery.QUEUE_ORDER, wanted="outcome = 'verified'")
-    state.append(CONTACTS, contacts.new_contact_rows(planned, run_time))
-    return planned
+    """``search_outcomes``, stored, with an id for each verified person whom the ``stored`` contacts lack."""
+    outcomes = search_outcomes(companies, inputs, settings)
+    return contacts.plan_inserts(stored, outcomes, discovery.QUEUE_ORDER, wanted="outcome = 'verified'")
 
 
 def store_companies(

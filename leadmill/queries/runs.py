@@ -23,7 +23,6 @@ from leadmill.schemas import (
     RUNS,
     TAKEN_POSTINGS,
 )
-from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store, Transaction
 
@@ -56,8 +55,7 @@ def run_totals(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_TI
     if not names_an_employer(postings):
         return RUNS.conform(audit.run_row(spark, 0, **audit.NO_SURVIVORS)).select(*RUN_COUNTERS)
     resolved = matching.resolve_postings(postings, companies)
-    active = steps.active_companies(companies, resolved, steps.queued_lookups(resolved, inputs), run_time)
-    outcomes = steps.search_outcomes(materialize(active, "active"), inputs)
+    outcomes = steps.search_outcomes(steps.active_companies(companies, resolved, inputs, run_time), inputs)
     entries = acks.reconcile(inputs.read(EXPORT_MANIFEST), inputs.read(EXPORT_ACKS))
     synced = acks.for_unsynced(entries, inputs.read(CONTACTS))
     return audit.run_totals(postings, resolved, outcomes, synced)
