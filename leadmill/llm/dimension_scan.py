@@ -37,8 +37,12 @@ class DimensionScan:
         rotated = (vectors @ self._rotation).reshape(len(vectors), self._blocks, self._width)
         return np.ascontiguousarray(rotated.swapaxes(0, 1))
 
+    def to_bytes(self, vectors: np.ndarray) -> bytes:
+        """``column_blocks`` for storage. Single precision is enough to choose candidates."""
+        return self.column_blocks(vectors).astype(np.float32).tobytes()
+
     def from_bytes(self, stored: bytes) -> np.ndarray:
-        return np.frombuffer(stored).reshape(self._blocks, -1, self._width)
+        return np.frombuffer(stored, np.float32).astype(np.float64).reshape(self._blocks, -1, self._width)
 
     def survivors(
         self, queries: np.ndarray, vectors: np.ndarray, floors: np.ndarray
@@ -46,7 +50,7 @@ class DimensionScan:
         """The pairs of column-block ``queries`` and ``vectors`` whose product may reach the query's floor."""
         query_norms, vector_norms = (np.einsum("bnw,bnw->bn", side, side) for side in (queries, vectors))
         # The margin keeps rounding from losing a candidate that ties with the floor.
-        both_norms = (query_norms.sum(axis=0)[:, None] + vector_norms.sum(axis=0)) * (1 + 1e-9)
+        both_norms = (query_norms.sum(axis=0)[:, None] + vector_norms.sum(axis=0)) * (1 + 1e-6)
         radii = both_norms - 2 * floors[:, None]
         distances, alive = np.zeros(radii.shape), np.ones(radii.shape, bool)
         tests = enumerate(self._shares)

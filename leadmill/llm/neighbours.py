@@ -8,7 +8,7 @@ first, which gives the scan of the others a floor against which to abandon candi
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.arrays import Ragged, opens_run
 from leadmill.llm.dimension_scan import DimensionScan, pairwise_sums
-from leadmill.llm.tasks import Batches, gathered, map_groups, map_partitions
+from leadmill.llm.tasks import Batches, frugal, gathered, lowest_draws, map_groups, map_partitions
 from leadmill.operators.relational import union_all
-from leadmill.scratch import materialize
+from leadmill.scratch import materialize, scratch_path, scratch_scope
 
 SAMPLE_VALUES = 2**21
-CHUNK_VALUES = 2**17
+CHUNK_ROWS = 256
 
-_CHUNKS_PER_SHARD = 16
+_CHUNKS_PER_SHARD = 32
 _QUERIES_AT_ONCE = 256
 _TRIAL_QUERIES = 200
 _TRIAL_NEIGHBOURS = 20
+_CHUNK = "chunk bigint, list bigint, ids binary, originals binary, blocks binary"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def build_index(
     target_recall: float = 0.97,
     significance: float = 0.001,
     sample_values: int = SAMPLE_VALUES,
-    chunk_values: int = CHUNK_VALUES,
+    chunk_rows: int = CHUNK_ROWS,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable row of ``vectors``, which has ``vec_id`` and ``embedding``.
@@ -71,45 +72,19 @@ def build_index(
     non-finite component. Of rows with one id, the least vector counts. Shorter vectors are filled
     up with zeros. Other columns are ignored. An empty table gives an index that finds nothing.
     """
-    spark, usable = vectors.sparkSession, materialize(_usable(vectors), "vectors")
-    total, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    draw = F.xxhash64("id", F.lit(seed))
-    draws = usable.select(draw.alias("draw")).orderBy("draw").limit(max(sample_values // dimensions, 2))
-    sample = usable.where(draw <= F.lit(draws.agg(F.max("draw")).first()[0])).select(
-        draw.alias("draw"), "vector"
-    )
-    sample = _matrix(sample.toArrow().sort_by("draw")["vector"].combine_chunks(), dimensions)
-    centroids = _k_means(sample[0::2], max(1, min(isqrt(total), len(sample) // 16)))
-    scan = DimensionScan(dimensions, significance, np.random.default_rng(seed))
-    probes = _probes_needed(sample[1::2], centroids, target_recall)
-    quantizer = spark.sparkContext.broadcast(Quantizer(centroids, probes, scan))
-
-    def assign(batches: Batches) -> Batches:
-        for batch in batches:
-            lists = _nearest_centroids(quantizer.value.matrix(batch["vector"]), quantizer.value.centroids)
-            yield batch.append_column("list", pa.array(lists))
-
-    def lay_out(batches: Batches) -> Batches:
-        chunk = gathered(batches)
-        matrix = quantizer.value.matrix(chunk["vector"])
-        arrays = {
-            "ids": chunk["id"].to_numpy(),
-            "originals": matrix,
-            "blocks": quantizer.value.scan.column_blocks(matrix),
-        }
-        names = {"chunk": chunk["chunk"][:1], "list": chunk["list"][:1]}
-        yield pa.record_batch(names | {name: [values.tobytes()] for name, values in arrays.items()})
-
-    listed = materialize(
-        map_partitions(usable, assign, "id bigint, vector array<double>, list bigint"), "listed"
-    )
-    sizes, rows = dict(listed.groupBy("list").count().collect()), max(1, chunk_values // dimensions)
-    counts = [-(-sizes.get(number, 0) // rows) for number in range(len(centroids))]
-    firsts = np.cumsum([0, *counts])
-    chunk = F.lit(firsts)[F.col("list")] + F.pmod(F.xxhash64("id"), F.lit(np.array(counts))[F.col("list")])
-    schema = "chunk bigint, list bigint, ids binary, originals binary, blocks binary"
-    chunks = map_groups(listed.withColumn("chunk", chunk), "chunk", lay_out, schema, ["id"])
-    return VectorIndex(materialize(chunks, "index"), quantizer, firsts)
+    spark = vectors.sparkSession
+    path = scratch_path(spark, "index")
+    with scratch_scope(spark), frugal(spark):
+        usable = materialize(_usable(vectors), "vectors")
+        quantizer = spark.sparkContext.broadcast(
+            _fit(usable, target_recall, significance, sample_values, seed)
+        )
+        listed = materialize(_with_lists(usable, quantizer), "listed")
+        sizes = dict(listed.groupBy("list").count().collect())
+        lists = range(len(quantizer.value.centroids))
+        firsts = np.cumsum([0, *(ceil(sizes.get(number, 0) / chunk_rows) for number in lists)])
+        _chunks(listed, quantizer, firsts).write.parquet(path)
+    return VectorIndex(spark.read.schema(_CHUNK).parquet(path), quantizer, firsts)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
@@ -131,16 +106,59 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, skip_own_
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    rows = vectors.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS array<{kind}>) AS vector")
     sound = "forall(vector, x -> abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)"
     return rows.where(f"id IS NOT NULL AND {sound}").groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _fit(
+    usable: DataFrame, target_recall: float, significance: float, sample_values: int, seed: int
+) -> Quantizer:
+    total, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    drawn = usable.select(F.xxhash64("id", F.lit(seed)).alias("draw"), "vector")
+    sample = lowest_draws(drawn, max(sample_values // dimensions, 2)).toArrow().sort_by("draw")
+    matrix = _matrix(sample["vector"].combine_chunks(), dimensions)
+    centroids = _k_means(matrix[0::2], max(1, min(isqrt(total), len(matrix) // 16)))
+    scan = DimensionScan(dimensions, significance, np.random.default_rng(seed))
+    return Quantizer(centroids, _probes_needed(matrix[1::2], centroids, target_recall), scan)
+
+
+def _with_lists(usable: DataFrame, quantizer: Broadcast[Quantizer]) -> DataFrame:
+    def assign(batches: Batches) -> Batches:
+        for batch in batches:
+            lists = _nearest_centroids(quantizer.value.matrix(batch["vector"]), quantizer.value.centroids)
+            yield batch.append_column("list", pa.array(lists))
+
+    return map_partitions(usable, assign, f"{usable.schema.toDDL()}, list bigint")
+
+
+def _chunks(listed: DataFrame, quantizer: Broadcast[Quantizer], firsts: np.ndarray) -> DataFrame:
+    """A row per chunk: its ids, its original vectors and their column blocks."""
+
+    def lay_out(batches: Batches) -> Batches:
+        chunk = gathered(batches)
+        matrix = quantizer.value.matrix(chunk["vector"])
+        yield pa.record_batch(
+            {
+                "chunk": chunk["chunk"][:1],
+                "list": chunk["list"][:1],
+                "ids": [chunk["id"].to_numpy().tobytes()],
+                "originals": [matrix.astype(chunk["vector"].type.value_type.to_pandas_dtype()).tobytes()],
+                "blocks": [quantizer.value.scan.to_bytes(matrix)],
+            }
+        )
+
+    first, count = (F.lit(values)[F.col("list")] for values in (firsts, np.diff(firsts)))
+    numbered = listed.withColumn("chunk", first + F.pmod(F.xxhash64("id"), count))
+    return map_groups(numbered, "chunk", lay_out, _CHUNK, ["id"])
+
+
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Components beyond ``dimensions`` only ever meet zeros, and are left out."""
     rows = Ragged.of(vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy())
     if (rows.lengths == dimensions).all():
-        return rows.values.reshape(-1, dimensions)
+        return rows.values.reshape(-1, dimensions).astype(np.float64)
     matrix = np.zeros((len(rows), dimensions))
     matrix[np.arange(dimensions) < rows.lengths[:, None]] = rows.values[rows.places() < dimensions]
     return matrix
@@ -195,8 +213,10 @@ def _search(index: VectorIndex, queries: DataFrame, turns: slice, k: int, skip_o
             for asked in _few_at_once([batch[stored:]]):
                 yield _scan_shard(quantizer.value, chunks, asked, k, skip_own_id)
 
-    schema = "id bigint, vector array<double>, floor double, shard bigint, lists array<bigint>"
-    addressed = map_partitions(queries.select("id", "vector", "floor"), address, schema)
+    queries = queries.select("id", "vector", "floor")
+    addressed = map_partitions(
+        queries, address, f"{queries.schema.toDDL()}, shard bigint, lists array<bigint>"
+    )
     both = union_all([index.chunks.withColumn("shard", F.expr(f"chunk div {_CHUNKS_PER_SHARD}")), addressed])
     shards = int(firsts[-1]) // _CHUNKS_PER_SHARD + 1
     return map_groups(
@@ -237,7 +257,8 @@ def _scan_shard(
         if skip_own_id:
             others = query_ids[rows] != ids[columns]
             rows, columns = rows[others], columns[others]
-        originals = np.frombuffer(chunk["originals"]).reshape(len(ids), -1)
+        precision = len(chunk["originals"]) // (len(ids) * matrix.shape[1])
+        originals = np.frombuffer(chunk["originals"], f"f{precision}").reshape(len(ids), -1)
         found = (rows, ids[columns], pairwise_sums(np.multiply, matrix, rows, originals, columns))
         rows, ids, scores = map(np.concatenate, zip(best, found))
         order, ranks = np.lexsort((ids, -scores, rows)), Ragged.ranges(1, np.bincount(rows)).values

@@ -108,6 +108,12 @@ def gathered(batches: Batches) -> pa.RecordBatch:
     return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
 
 
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """A sample: the ``count`` rows with the least hash ``draw``. Only the draws are ranked."""
+    last = rows.select("draw").orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
+    return rows.where(F.col("draw") <= F.lit(last))
+
+
 def fingerprints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A bigint column as unsigned integers."""
     return column.to_numpy().view(np.uint64)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from leadmill.llm.arrays import Ragged, tally
 from leadmill.llm.counting import histogram
 from leadmill.llm.hashing import AT_PUNCTUATION
-from leadmill.llm.tasks import Batches, frugal, map_texts, text_function
+from leadmill.llm.tasks import Batches, frugal, lowest_draws, map_texts, text_function
 from leadmill.parallel import spread_if_small
 from leadmill.scratch import materialize, scratch_scope
 
@@ -99,8 +99,7 @@ def train_toxicity(
         in_toxic = (counts["toxic"].to_numpy() + 1) / (toxic + 2)
         in_clean = (counts["clean"].to_numpy() + 1) / (total - toxic + 2)
         naive_bayes = ToxicityModel(counts["bucket"].to_numpy(), np.log(in_toxic / in_clean))
-        last_draw = examples.select("draw").orderBy("draw").limit(max_fit_rows).agg(F.max("draw")).first()[0]
-        sample = _scaled_features(examples.where(F.col("draw") <= F.lit(last_draw)), naive_bayes)
+        sample = _scaled_features(lowest_draws(examples, max_fit_rows), naive_bayes)
     weights = _fit_logistic(sample, len(naive_bayes.buckets), penalty)
     return ToxicityModel(naive_bayes.buckets, naive_bayes.weights * weights[:-1], float(weights[-1]))
 

@@ -13,14 +13,16 @@ def brute_force(vectors: np.ndarray, query: int, k: int) -> list[int]:
     return [other for other in np.argsort(-scores, kind="stable").tolist() if other != query][:k]
 
 
-@pytest.mark.parametrize("clusters", [0, 30])
-def test_recall_is_at_least_nine_tenths_and_scores_are_exact(spark, clusters):
+@pytest.mark.parametrize(("clusters", "kind"), [(0, "float"), (30, "double")])
+def test_recall_is_at_least_nine_tenths_and_scores_are_exact(spark, clusters, kind):
     random = np.random.default_rng(clusters)
     vectors = random.standard_normal((3000, 48))
     if clusters:
         vectors += 2 * random.standard_normal((clusters, 48))[random.integers(clusters, size=3000)]
         vectors *= random.lognormal(0, 0.3, (3000, 1))
-    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    if kind == "float":
+        vectors = vectors.astype(np.float32).astype(np.float64)
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS.replace("double", kind))
     index = build_index(rows, sample_values=48 * 2000)
     found = tuples(nearest_neighbours(index, rows.where("vec_id % 30 = 0"), k=20))
     expected = {(query, other) for query in range(0, 3000, 30) for other in brute_force(vectors, query, 20)}
@@ -40,7 +42,7 @@ def test_copies_of_one_vector_are_spread_over_chunks_and_tie_to_the_smaller_id(s
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[::3] = vectors[0]
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
-    index = build_index(rows, chunk_values=16 * 10)
+    index = build_index(rows, chunk_rows=10)
     assert index.chunks.selectExpr("max(length(ids)) / 8").first()[0] <= 30
     found = tuples(
         nearest_neighbours(index, rows.where("vec_id IN (3, 600)"), k=4), "query_id", "rank", "vec_id"
