@@ -48,22 +48,24 @@ def added_violations(
         everyone = f"count_if(version = '{version}')"
         return f"CASE {owners} WHEN 0 THEN {everyone} WHEN 1 THEN 0 ELSE {owners} END AS {version}"
 
-    versions = {"before": before, "after": after}
-    claims = union_all(
-        _claims(state).selectExpr("*", f"'{name}' AS version") for name, state in versions.items()
-    )
+    def both_versions(table: Table) -> DataFrame:
+        old = before[table].selectExpr("*", "'before' AS version")
+        return old.unionByName(after[table].selectExpr("*", "'after' AS version"))
+
+    claims = _claims({table: both_versions(table) for table in after}, "version")
     if written is not None:
         subject = F.xxhash64(*_SUBJECT).alias("subject")
         claims = claims.select("*", subject).join(_claims(written).select(subject), "subject", "left_semi")
-    totals = (F.expr(offenders(name)) for name in versions)
+    totals = (F.expr(offenders(name)) for name in ("before", "after"))
     return claims.groupBy(_SUBJECT).agg(*totals).where("after > before")
 
 
-def _claims(state: Mapping[Table, DataFrame]) -> DataFrame:
+def _claims(state: Mapping[Table, DataFrame], *carried: str) -> DataFrame:
     return union_all(
         rows.selectExpr(
             f"'{table.name}' AS table_name",
             "id AS row_id",
+            *carried,
             f"inline(array({', '.join(_claims_of_a_row(table))}))",
         ).where("made")
         for table, rows in state.items()

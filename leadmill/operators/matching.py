@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from leadmill.config import MATCH_THRESHOLD
 from leadmill.functions.similarity import common_length, match_score
-from leadmill.operators.dedupe import distinct_keys, fuzzy_dedupe
+from leadmill.operators.dedupe import distinct_keys, drain_floods, first_sightings, survivors_among
 from leadmill.operators.floods import is_flooded
 from leadmill.operators.numbering import assign_ids, highest_id
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import first_per, union_all
-from leadmill.operators.similarity_join import similarity_join
+from leadmill.operators.similarity_join import similar_pairs, similarity_join
+from leadmill.parallel import concurrently, leaves_cores_idle
 from leadmill.scratch import materialize
 
 NEEDS_LOOKUP = "status IN ('pending', 'new')"
@@ -133,15 +134,26 @@ def find_employers(
     threshold: int = MATCH_THRESHOLD,
     within: Sequence[str] = (),
 ) -> Employers:
-    """Deduplicate ``postings``. Only survivors without an equal key then probe the registry."""
-    named = named_postings(postings).drop("company")
+    """Deduplicate ``postings``. Only survivors without an equal key then probe the registry.
+
+    While cores would be idle, the probing does not wait to learn who survives. The result is the same.
+    """
+    sightings = first_sightings(named_postings(postings).drop("company"), within=within)
+    firsts = drain_floods(sightings, threshold, within=within)
     stored = companies.selectExpr("normalized_key AS name_key").distinct()
-    survivors = fuzzy_dedupe(named, threshold, within=within)
-    flagged = survivors.join(stored.withColumn("stored", F.lit(True)), "name_key", "left")
-    survivors = materialize(flagged, "survivors", partition_by=within)
-    seeking = distinct_keys(survivors.where("stored IS NULL"), within)
-    sought = stored.union(seeking) if within else stored
-    return Employers(survivors.drop("stored"), similarity_join(seeking, sought, threshold))
+
+    def dedupe() -> DataFrame:
+        return survivors_among(firsts, similar_pairs(distinct_keys(firsts, within), threshold), within=within)
+
+    def probe(rows: DataFrame) -> DataFrame:
+        seeking = materialize(distinct_keys(rows, within).join(stored, "name_key", "left_anti"), "keys")
+        sought = stored.union(seeking) if within else stored
+        return materialize(similarity_join(seeking, sought, threshold), "near-keys")
+
+    if leaves_cores_idle(firsts):
+        return Employers(*concurrently(postings.sparkSession, dedupe, lambda: probe(firsts)))
+    survivors = dedupe()
+    return Employers(survivors, probe(survivors))
 
 
 def classify(employers: Employers, companies: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _WORTH_A_TASK_BYTES = 2**17
+_BUSY_CORE_BYTES = 2**20
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -45,7 +46,17 @@ def spread_if_small(rows: DataFrame, bytes_per_core: int = 16 * 2**20, by: Seque
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = int(scans.head().stats().sizeInBytes()) if by or scans.size() == 1 else 0
+    sizes = _scan_sizes(rows)
+    size = sizes[0] if by or len(sizes) == 1 else 0
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks, *by) if tasks > 1 and size < cores * bytes_per_core else rows
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether there is so little to read that a stage's time is mostly spent waiting."""
+    return sum(_scan_sizes(rows)) < rows.sparkSession.sparkContext.defaultParallelism * _BUSY_CORE_BYTES
+
+
+def _scan_sizes(rows: DataFrame) -> list[int]:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size())]

@@ -102,7 +102,8 @@ def advance_registry(
         if resolved.isEmpty():
             return
         active = steps.active_companies(companies, resolved, inputs, run_time, settings)
-        steps.store_companies(state, active, steps.search_outcomes(active, inputs, settings), run_time)
+        outcomes = steps.search_outcomes(active, inputs, settings)
+        state.upsert(COMPANIES, steps.changed_companies(active, outcomes, run_time))
 
 
 def refresh_verdicts(store: Store, inputs: Inputs, settings: Settings = Settings()) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.config import Settings
-from leadmill.operators import acks, contacts, discovery
+from leadmill.operators import acks, contacts, discovery, export
 from leadmill.operators.numbering import number_rows
 from leadmill.operators.relational import attach, union_all
 from leadmill.parallel import concurrently
@@ -50,11 +50,12 @@ def discover_contacts(
     """Save each queued company's verified decision maker, and stamp the searches that ended."""
     with store.transaction() as state:
         queued = state.read(COMPANIES).where(discovery.AWAITS_CONTACTS).withColumn("changed", F.lit(False))
-        outcomes = steps.plan_discoveries(queued, state.read(CONTACTS), inputs, settings)
+        outcomes = steps.search_outcomes(queued, inputs, settings)
+        outcomes = steps.plan_discoveries(outcomes, state.read(CONTACTS))
         concurrently(
             store.spark,
             lambda: state.append(CONTACTS, contacts.new_contact_rows(outcomes, run_time)),
-            lambda: steps.store_companies(state, queued, outcomes, run_time),
+            lambda: state.upsert(COMPANIES, steps.changed_companies(queued, outcomes, run_time)),
             lambda: steps.log_searches(state, outcomes, run_time),
         )
 
@@ -120,7 +121,8 @@ def export_leads(
             for folder in payloads:
                 if folder not in OWN_OUTPUT and Files(store.spark, folder).exists(folder):
                     raise AlreadyExportedError(f"Run {run_id} is exported. If unsent, remove {folder} first.")
-        batched = steps.write_export(state, state.read(COMPANIES), inputs, run_id, settings)
+        leads = export.unsynced_leads(state.read(CONTACTS), state.read(COMPANIES))
+        batched = steps.write_export(state, leads, inputs, run_id, settings)
     for folder in OWN_OUTPUT.keys() & earlier:
         OWN_OUTPUT.pop(folder).discard()
     return batched

@@ -22,9 +22,10 @@ from leadmill.operators import acks, contacts, export, matching, registry
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.integrity import added_violations
 from leadmill.operators.postings import names_an_employer
-from leadmill.parallel import concurrently
+from leadmill.parallel import concurrently, leaves_cores_idle
 from leadmill.plans import audit, steps
 from leadmill.plans.install import create_state
+from leadmill.plans.replies import current_people
 from leadmill.schemas import (
     APPLIED_ACKS,
     COMPANIES,
@@ -131,28 +132,33 @@ class _Run:
     def process(
         self, postings: DataFrame, employers: matching.Employers | None, taken: DataFrame | None
     ) -> None:
-        state, before = self.state, self._checked_tables()
+        state = self.state
+        before = {table: state.read(table) for table in (COMPANIES, CONTACTS)}
         if not names_an_employer(postings):
             self._record_taken(taken)
             self._close(audit.NO_SURVIVORS)
             return
 
-        resolved, synced = concurrently(
+        resolved, synced, people = concurrently(
             state.spark,
             lambda: self._resolve(postings, before[COMPANIES], employers),
             self._apply_new_acks,
+            self._people_in_advance,
         )
-        (active, outcomes), _ = concurrently(
+        named = before[COMPANIES].unionByName(registry.new_companies(resolved, self.run_time))
+        (active, outcomes), backlog, _ = concurrently(
             state.spark,
-            lambda: self._qualify_and_discover(resolved, before),
-            lambda: self._record_taken(
-                taken, steps.append_history(state, self.part, resolved, self.run_time)
-            ),
+            lambda: self._qualify_and_discover(resolved, before, people),
+            lambda: materialize(export.unsynced_leads(state.read(CONTACTS), named), "backlog"),
+            lambda: self._append_history(resolved, named, taken),
         )
+        found = contacts.new_contact_rows(outcomes, self.run_time)
         concurrently(
             state.spark,
-            lambda: self._save_and_export(resolved, outcomes, before[COMPANIES]),
-            lambda: self._store_and_validate(active, outcomes, before),
+            lambda: self._export(backlog.unionByName(export.unsynced_leads(found, active))),
+            lambda: self._validate(CONTACTS, before[CONTACTS], found, named),
+            lambda: state.upsert(COMPANIES, steps.changed_companies(active, outcomes, self.run_time)),
+            lambda: state.append(CONTACTS, found),
             lambda: steps.log_searches(state, outcomes, self.run_time),
             lambda: self._close(audit.run_totals(postings, resolved, outcomes, synced).first().asDict()),
         )
@@ -178,24 +184,32 @@ class _Run:
         steps.stamp_acknowledged(state, entries, self.run_time)
         return entries
 
+    def _people_in_advance(self) -> DataFrame | None:
+        """All finder replies digested, if they are so few that it costs less than waiting to choose."""
+        people = current_people(self.inputs, self.settings)
+        return materialize(people, "people") if leaves_cores_idle(people) else None
+
     def _qualify_and_discover(
-        self, resolved: DataFrame, before: dict[Table, DataFrame]
+        self, resolved: DataFrame, before: dict[Table, DataFrame], people: DataFrame | None
     ) -> tuple[DataFrame, DataFrame]:
         """The ``active_companies`` and the search outcomes, both stored."""
-        active = steps.active_companies(
-            before[COMPANIES], resolved, self.inputs, self.run_time, self.settings
-        )
-        outcomes, _ = concurrently(
+        inputs, settings = self.inputs, self.settings
+        active = steps.active_companies(before[COMPANIES], resolved, inputs, self.run_time, settings)
+        searches = steps.search_outcomes(active, inputs, settings, people)
+        outcomes, *_ = concurrently(
             self.state.spark,
-            lambda: steps.plan_discoveries(active, before[CONTACTS], self.inputs, self.settings),
+            lambda: steps.plan_discoveries(searches, before[CONTACTS]),
             lambda: steps.write_enrichment_requests(self.state, steps.lookups_of(active)),
+            lambda: self._validate(COMPANIES, before[COMPANIES], COMPANIES.conform(active.where("changed"))),
         )
         return active, outcomes
 
-    def _save_and_export(self, resolved: DataFrame, outcomes: DataFrame, companies: DataFrame) -> None:
-        self.state.append(CONTACTS, contacts.new_contact_rows(outcomes, self.run_time))
-        named = companies.unionByName(registry.new_companies(resolved, self.run_time))
-        steps.write_export(self.state, named, self.inputs, self.run_id, self.settings)
+    def _append_history(self, resolved: DataFrame, companies: DataFrame, taken: DataFrame | None) -> None:
+        self._record_taken(taken, steps.append_history(self.state, self.part, resolved, self.run_time))
+        self._validate(JOBS, JOBS.empty(self.state.spark), self.state.read(JOBS, self.part), companies)
+
+    def _export(self, leads: DataFrame) -> None:
+        steps.write_export(self.state, leads, self.inputs, self.run_id, self.settings)
 
     def _record_taken(self, taken: DataFrame | None, history: DataFrame | None = None) -> None:
         if taken is None:
@@ -208,27 +222,13 @@ class _Run:
     def _close(self, counters: dict[str, int]) -> None:
         audit.close_run(self.state, self.run_id, self.run_time, counters)
 
-    def _checked_tables(self) -> dict[Table, DataFrame]:
-        """What a run can touch, which of the history is only its own part."""
-        return {
-            COMPANIES: self.state.read(COMPANIES),
-            CONTACTS: self.state.read(CONTACTS),
-            JOBS: self.state.read(JOBS, self.part),
-        }
-
-    def _store_and_validate(
-        self, active: DataFrame, outcomes: DataFrame, before: dict[Table, DataFrame]
+    def _validate(
+        self, table: Table, stored: DataFrame, written: DataFrame, companies: DataFrame | None = None
     ) -> None:
-        written = {
-            COMPANIES: steps.store_companies(self.state, active, outcomes, self.run_time),
-            CONTACTS: contacts.new_contact_rows(outcomes, self.run_time),
-            JOBS: self.state.read(JOBS, self.part),
-        }
-        after = {
-            **written,
-            COMPANIES: self.state.read(COMPANIES),
-            CONTACTS: before[CONTACTS].union(written[CONTACTS]),
-        }
-        examples = added_violations(before, after, written).orderBy("kind").take(10)
+        """Fail if the ``written`` rows break a rule. Only companies take the place of ``stored`` rows."""
+        owners = {} if companies is None else {COMPANIES: companies}
+        kept = stored.join(written, "id", "left_anti") if table is COMPANIES else stored
+        before, after = {**owners, table: stored}, {**owners, table: kept.unionByName(written)}
+        examples = added_violations(before, after, {table: written}).orderBy("kind").take(10)
         if examples:
             raise IntegrityError(f"run {self.run_id} would add violations such as {examples}")

@@ -81,10 +81,14 @@ def queued_requests(
     return discovery.finder_requests(queue, inputs.blocklist, settings.categories)
 
 
-def search_outcomes(companies: DataFrame, inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
-    """How far the replies take the search of every company in the contact queue."""
+def search_outcomes(
+    companies: DataFrame, inputs: Inputs, settings: Settings = Settings(), people: DataFrame | None = None
+) -> DataFrame:
+    """How far the replies, or their ``current_people``, take the search of each queued company."""
     requests = queued_requests(companies, inputs, settings)
-    return discovery.discovery_outcomes(requests, current_people(inputs, settings, requests))
+    if people is None:
+        people = current_people(inputs, settings, requests)
+    return discovery.discovery_outcomes(requests, people)
 
 
 def append_history(state: Transaction, part: str, resolved: DataFrame, run_time: datetime) -> DataFrame:
@@ -111,20 +115,15 @@ def write_enrichment_requests(state: Transaction, lookups: DataFrame) -> None:
     )
 
 
-def plan_discoveries(
-    companies: DataFrame, stored: DataFrame, inputs: Inputs, settings: Settings
-) -> DataFrame:
+def plan_discoveries(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     """``search_outcomes``, stored, with an id for each verified person whom the ``stored`` contacts lack."""
-    outcomes = search_outcomes(companies, inputs, settings)
     return contacts.plan_inserts(stored, outcomes, discovery.QUEUE_ORDER, wanted="outcome = 'verified'")
 
 
-def store_companies(
-    state: Transaction, active: DataFrame, outcomes: DataFrame, run_time: datetime
-) -> DataFrame:
-    """Stamp the finished searches. Write and return only those companies and the ``changed`` ones."""
+def changed_companies(active: DataFrame, outcomes: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows to write: the ``changed`` ones and, stamped, those whose search has finished."""
     stamped = registry.mark_discovered(active, outcomes.where("searched"), run_time)
-    return state.upsert(COMPANIES, stamped.where("changed OR contacts_discovered_at IS NOT NULL"))
+    return COMPANIES.conform(stamped.where("changed OR contacts_discovered_at IS NOT NULL"))
 
 
 def log_searches(state: Transaction, outcomes: DataFrame, run_time: datetime) -> None:
@@ -150,10 +149,9 @@ def stamp_acknowledged(state: Transaction, entries: DataFrame, run_time: datetim
 
 
 def write_export(
-    state: Transaction, companies: DataFrame, inputs: Inputs, run_id: int, settings: Settings
+    state: Transaction, leads: DataFrame, inputs: Inputs, run_id: int, settings: Settings
 ) -> DataFrame:
-    """Publish one JSON line per batch of unsent leads and their manifest; return the leads."""
-    leads = export.unsynced_leads(state.read(CONTACTS), companies)
+    """Publish one JSON line per batch of ``unsynced_leads`` and their manifest; return the batches."""
     if settings.skip_known_emails:
         leads = export.suppress_known(leads, inputs.read(KNOWN_EMAILS))
     batched = export.batch_leads(leads, settings.batch_size)

@@ -3,9 +3,11 @@
 from pyspark.sql import SparkSession
 
 # Settings that Spark reads only as it starts. A run has a few hundred generated classes, and with
-# room for all of them the later runs of a backfill or stream compile next to nothing.
+# room for all of them the later runs of a backfill or stream compile next to nothing. Spark also
+# describes the whole plan anew after every stage, which the short form makes cheap.
 AT_START = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,8 +7,10 @@ import pytest
 
 from leadmill import schemas
 from leadmill.config import Settings
+from leadmill.operators import matching
 from leadmill.operators.integrity import added_violations
 from leadmill.plans import company_jobs, contact_jobs, maintenance
+from leadmill.queries.registry import company_resolution
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, EXPORT_PAYLOADS, JOBS, POSTINGS
 from tests import scenario
@@ -110,6 +112,15 @@ def test_resolving_again_finds_the_same_companies_and_no_new_one(spark, awkward_
     assert second.where("status = 'new'").isEmpty()
 
 
+def test_on_a_busy_cluster_only_unknown_survivors_probe_the_registry(spark, awkward_dir, monkeypatch):
+    probing, join = [], matching.similarity_join
+    monkeypatch.setattr(matching, "leaves_cores_idle", lambda rows: False)
+    monkeypatch.setattr(matching, "similarity_join", lambda *args: probing.append(args[0]) or join(*args))
+    resolved = company_resolution(spark, awkward_dir)
+    assert_same_rows(resolved, Expected(awkward_dir).query("company_resolution"))
+    assert_same_rows(*probing, resolved.where("NOT score <=> 100").select("name_key"))
+
+
 def test_merging_keeps_the_synced_one_of_two_equal_contacts(spark, tmp_path):
     tables = {
         COMPANIES: [scenario.company(1, "Northwind"), scenario.company(2, "Northwinds")],
