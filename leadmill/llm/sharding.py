@@ -9,9 +9,10 @@ multivariate hypergeometric law. So:
 3. Exchange the rows, and permute each shard by a second random key.
 
 The source partitions are defined by a hash of the id, so they are the same on any cluster and after
-any loss of executors. Step 2 sorts only the keys, and whole rows cross the network once. A shard is
-received in many segments, so that no task has to hold or sort a whole one. All work on rows is done
-by Spark's own functions.
+any loss of executors. Rows that share an id are numbered first, so that each draws keys of its own.
+Step 2 sorts only the keys, and step 3 moves each whole row once. A shard is received in many
+segments, so that no task has to hold or sort a whole one. All work on rows is done by Spark's own
+functions.
 """
 
 import json
@@ -23,6 +24,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.operators.numbering import number_rows
 from leadmill.scratch import materialize
 
 ROWS_PER_SEGMENT = 2**16
@@ -32,6 +34,8 @@ _MOST_PARTITIONS = 2**12
 _MOST_CELLS = 2**20
 _LEAST_SEGMENTS = 2**11
 
+_IDENTITY = ["key", "copy"]
+
 
 def shard_sizes(rows: int, shards: int) -> list[int]:
     """Sizes at most one apart, the larger ones first."""
@@ -60,18 +64,18 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add to every row a ``shard`` and a ``slot`` there, gapless from 0. Sizes are at most one apart.
 
-    The order depends only on ``seed`` and the values of the columns ``keys``. Columns already called
-    ``shard`` or ``slot`` are replaced, and texts of any kind pass unchanged. Rows whose keys are
-    repeated or null each get a place of their own, and the sizes stay exact. But rows with equal
-    keys end up next to each other, so where many share an id, add a column that tells them apart.
-    An empty table gives no rows.
+    The order depends only on ``seed`` and the rows, not on their order or partitions. Columns already
+    called ``shard`` or ``slot`` are replaced, and texts of any kind pass unchanged. Rows whose
+    ``keys`` are null or repeated, identical rows too, are spread as evenly as all others. Those with
+    repeated keys are stored and sorted once more, so unique keys are cheaper. An empty table gives
+    no rows.
     """
     if not 0 < shards <= _MOST_CELLS:
         raise ValueError(f"shards must be from 1 to {_MOST_CELLS}, not {shards}.")
     partitions = min(_MOST_PARTITIONS, _MOST_CELLS // shards)
-    draws = [F.xxhash64(F.lit(seed), F.lit(purpose), *keys) for purpose in ("source", "sending", "arriving")]
-    keyed = rows.drop("shard", "slot").select(
-        F.struct("*").alias("row"),
+    draws = [F.xxhash64(F.lit(seed), F.lit(use), *_IDENTITY) for use in ("source", "sending", "arriving")]
+    keyed = _told_apart(rows.drop("shard", "slot"), keys).select(
+        "*",
         F.pmod(draws[0], F.lit(partitions)).cast("int").alias("source"),
         draws[1].alias("sending_key"),
         draws[2].alias("arriving_key"),
@@ -82,11 +86,10 @@ def shuffle_into_shards(
 
     per_shard = min(ceil(max(total / ROWS_PER_SEGMENT, _LEAST_SEGMENTS) / shards), _MOST_CELLS // shards)
     target = "array_min(filter(cuts, cut -> sending_key <= cut.last_key)).target"
-    routed = keyed.join(F.broadcast(cuts), "source").selectExpr(
-        "row", "arriving_key", f"int({target} * {per_shard} + pmod(arriving_key, {per_shard})) AS segment"
-    )
+    segment = f"int({target} * {per_shard} + pmod(arriving_key, {per_shard})) AS segment"
+    routed = keyed.join(F.broadcast(cuts), "source").selectExpr("row", *_IDENTITY, "arriving_key", segment)
     firsts = list(accumulate(_counts(routed, "segment", shards * per_shard), initial=0))
-    arrival = Window.partitionBy("segment").orderBy("arriving_key", F.expr("xxhash64(string(row))"))
+    arrival = Window.partitionBy("segment").orderBy("arriving_key", *_IDENTITY)
     first = _literal(firsts, "array<bigint>")[F.col("segment")]
     placed = routed.select("row", (first + F.row_number().over(arrival) - 1).alias("at"))
 
@@ -103,6 +106,25 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _told_apart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``row`` with the hash ``key`` and a number ``copy``, which no two rows have both alike.
+
+    Repeated keys are known by their cells, whose number is bounded, so finding their rows shuffles
+    none. Those rows are numbered in sorted ranges, which also split a crowd of identical ones.
+    """
+    hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(*keys).alias("key"))
+    cell, only_copy = F.pmod("key", F.lit(_MOST_CELLS)), F.lit(0).cast("bigint").alias("copy")
+    repeated = hashed.groupBy("key").count().where("count > 1")
+    cells = materialize(repeated.select(cell.alias("cell")).distinct(), "cells")
+    if cells.isEmpty():
+        return hashed.select("*", only_copy)
+    single, crowded = (hashed.join(F.broadcast(cells), cell == F.col("cell"), how) for how in ("anti", "semi"))
+    content, place = F.expr("xxhash64(string(row)) AS content"), F.monotonically_increasing_id()
+    stored = materialize(crowded.select("*", content, place.alias("place")), "crowded")
+    numbered = number_rows(stored, ["key", "content", "place"], "copy")
+    return single.select("*", only_copy).unionByName(numbered.select("row", *_IDENTITY))
+
+
 def _cuts(keyed: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Per source, the last key that goes to each target: at most one entry per cell of the matrix."""
     rank = F.row_number().over(Window.partitionBy("source").orderBy("sending_key"))

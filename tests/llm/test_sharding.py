@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from leadmill.llm import sharding
 from leadmill.llm.sharding import communication_matrix, shard_sizes, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, table, tuples, with_clashing_columns
 
@@ -62,6 +63,27 @@ def test_a_second_key_spreads_rows_that_share_an_id(spark):
     assert np.abs(np.corrcoef(found.T) - np.eye(3)).max() < 0.08
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_third_of_identical_rows_crowds_no_partition_and_no_shard(spark, monkeypatch, hot_id):
+    def rows(partitions, order):
+        return spark.range(12_000, numPartitions=partitions).selectExpr(f"{order} AS id").selectExpr(
+            f"IF(id % 3 = 0, {hot_id}, IF(id < 600, id div 3, id)) AS doc_id",
+            "IF(id % 3 = 0, 'same', string(id)) AS text",
+        )
+
+    def watched_matrix(sources, targets, seed):
+        assert max(sources) < 20
+        return communication_matrix(sources, targets, seed)
+
+    monkeypatch.setattr(sharding, "communication_matrix", watched_matrix)
+    found = tuples(shuffle_into_shards(rows(3, "id"), 4))
+    assert [row[:2] for row in found] == tuples(rows(3, "id"))
+    assert sorted(row[2:] for row in found) == all_places(12_000, 4)
+    per_stretch = Counter((shard, slot // 1000) for _, text, shard, slot in found if text == "same")
+    assert len(per_stretch) == 12 and all(abs(count - 333) < 60 for count in per_stretch.values())
+    assert found == tuples(shuffle_into_shards(rows(7, "11999 - id"), 4))
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(ids(spark, 1001), 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
