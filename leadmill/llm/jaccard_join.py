@@ -40,13 +40,16 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     min_similarity: float = 0.8,
     members_per_task: int = MEMBERS_PER_TASK,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``text_hash``.
 
     Words are parted by ASCII white space, with A to Z lowered. A text's set holds its distinct
     shingles, or its whole sequence if it has fewer words. Two rows link if their sets have a
     Jaccard similarity of ``min_similarity`` or more, decided in integers. ``component_id`` is the
-    smallest id reachable by links, and ``n_links`` the number of rows linked directly.
+    smallest id reachable by links, and ``n_links`` the number of rows linked directly. Without
+    ``count_links`` it is 1 for any number. The groups stay the same, and the many near copies of
+    one original then need not be compared with each other.
 
     A null or wordless text has an empty set and no link. Every row has a result, and a repeated
     row links with its twin. A null id is passed over in choosing the smallest. ``text_hash`` tells
@@ -66,12 +69,13 @@ def near_duplicate_groups(
         sets = materialize(sets, "sets")
         members = materialize(sets.join(_starting_regions(described), "set_key"), "members")
         members = members.join(_sets_of(members, texts, shingle_words), _SET).drop("first_id", *_SET)
-        linked = _components(materialize(metric_join(members, threshold, members_per_task), "links"), sets)
+        links = materialize(metric_join(members, threshold, members_per_task, count_links), "links")
+        linked, partners = _components(links, sets), "coalesce(links, 0) + coalesce(copies - 1, 0)"
         return attach(described, sets.join(linked, "node", "left"), _SET).selectExpr(
             "doc_id",
             "n_shingles",
             "coalesce(component_id, first_id, doc_id) AS component_id",
-            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
+            f"{partners} AS n_links" if count_links else f"least({partners}, 1) AS n_links",
             "text_hash",
         )
 
@@ -83,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
     Of a repeated row with words one stays. A row with a null id goes if its group has another id.
     """
-    groups = near_duplicate_groups(docs, **options).where("n_links > 0")
+    groups = near_duplicate_groups(docs, count_links=False, **options).where("n_links > 0")
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_hash").alias("identity")
     fates = groups.groupBy(identity).agg(
         F.expr("bool_and(doc_id <=> component_id) AS stays"), F.count("*").alias("rows")

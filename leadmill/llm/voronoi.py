@@ -10,10 +10,15 @@ pairs of facing windows, and every close pair meets in exactly one of them.
 
 Regions too large for a task are split by Spark, and the others inside their task. The slack grows
 with Spark's levels, so that even members at equal distances end up spread over bounded regions.
+
+Pivots cannot part a flood of near copies. So a large cell first gives up its *core*: the members so
+close to one centre that they are connected without being compared. The core enters a single window,
+which faces the other members near it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -30,7 +35,7 @@ from leadmill.scratch import materialize
 MEMBERS_PER_TASK = 2**10
 
 # In a cell all members meet. In a pair of windows the left ones meet the right ones. The members of
-# a core lie within half the distance of one centre, so they all link without being compared.
+# a core do not meet.
 _CELL, _LEFT, _RIGHT, _CORE = range(4)
 _ELEMENTS_PER_TASK = 2**20
 _MOST_PIVOTS = 24
@@ -41,14 +46,15 @@ _MEMBER = "region bigint, side int, node bigint, copies bigint, size bigint, ele
 
 
 def metric_join(
-    members: DataFrame, threshold: Fraction, members_per_task: int = MEMBERS_PER_TASK
+    members: DataFrame, threshold: Fraction, members_per_task: int = MEMBERS_PER_TASK, count_links: bool = True
 ) -> DataFrame:
     """Link the sets of each region whose Jaccard similarity is ``threshold`` or more.
 
     ``members`` has ``region``, a unique ``node``, the ``copies`` it stands for, and its set as
     ``elements`` (distinct 64-bit integers) with their number ``size``. Pairs are never listed. A
     linked node has one or more rows: their ``links`` add up to the copies of all its partners,
-    and the edges from ``node`` to ``root`` connect exactly what the links connect.
+    and the edges from ``node`` to ``root`` connect exactly what the links connect. Without
+    ``count_links`` the edges do so too, but the sum only tells whether there is a partner.
     """
     found, regions = [], members.withColumn("side", F.lit(_CELL))
     for level in count():
@@ -63,7 +69,7 @@ def metric_join(
         if not large:
             return union_all(found)
         slack = max(float(1 - threshold), 0.1) * 2**level
-        regions = _split(sized.where("parts > 1"), threshold, slack, large)
+        regions = _split(sized.where("parts > 1"), threshold, slack, large, count_links)
 
 
 def _region_sizes(members: DataFrame, members_per_task: int) -> DataFrame:
@@ -73,6 +79,7 @@ def _region_sizes(members: DataFrame, members_per_task: int) -> DataFrame:
     sizes = members.groupBy("region").agg(
         F.expr(f"{load} AS load"),
         F.expr(f"IF(count(*) > {_FEW_MEMBERS}, ceil({load}), 1) AS parts"),
+        F.expr(f"IF(max(side) = {_CELL}, 0.5, avg(int(side = {_LEFT}))) AS left_share"),
         F.expr(f"{has_pair} AS has_pair"),
     )
     return sizes.where("has_pair").drop("has_pair")
@@ -83,69 +90,128 @@ def _link_cores(members: DataFrame) -> DataFrame:
     return attach(members, cores, ["region"], "inner").selectExpr("node", "root", "total - copies AS links")
 
 
-def _split(members: DataFrame, threshold: Fraction, slack: float, parts: int) -> DataFrame:
-    """The children of large regions. Each part of a region is routed with a copy of its pivots."""
+def _split(members: DataFrame, threshold: Fraction, slack: float, parts: int, count_links: bool) -> DataFrame:
+    """The children of large regions."""
     draw = F.xxhash64("node", "region")
-    pivot = F.pmod(draw, F.least(3 * F.col("parts"), F.lit(_MOST_PIVOTS)))
-    pivots = (
-        members.groupBy("region", "parts", pivot.alias("pivot"))
-        .agg(F.min_by("elements", draw).alias("elements"))
-        .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    )
-    dealt = union_all([members.withColumn("part", F.pmod(draw, "parts")), pivots])
+    pivot = F.pmod(draw, F.least(3 * F.col("parts"), F.lit(_MOST_PIVOTS))).alias("pivot")
+    pivots = members.groupBy("region", "parts", pivot).agg(F.min_by("elements", draw).alias("elements"))
+    members = members.withColumn("part", F.pmod(draw, "parts"))
+    if not count_links:
+        pivots = materialize(pivots, "pivots")
+        pivots = union_all([pivots, _hubs(members.where(F.col("side") == _CELL), pivots, parts)])
+    route = partial(_route, threshold=threshold, slack=slack, count_links=count_links)
+    return _map_parts(members, pivots, route, _MEMBER, parts)
+
+
+def _map_parts(
+    members: DataFrame,
+    pivots: DataFrame,
+    function: Callable[[pa.RecordBatch, Ragged], Batches],
+    schema: str,
+    parts: int,
+) -> DataFrame:
+    """Give ``function`` each part of a region, with the sets of its members and then of the pivots."""
 
-    def route(batches: Batches) -> Batches:
+    def apply(batches: Batches) -> Batches:
         rows = gathered(batches)
         own = rows[: rows["pivot"].null_count]
         if len(own):
-            yield from _route(own, Ragged.from_binary(rows["elements"], np.uint64), threshold, slack)
+            yield from function(own, Ragged.from_binary(rows["elements"], np.uint64))
 
-    return map_groups(
-        dealt.withColumn("task", F.xxhash64("region", "part")), "task", route, _MEMBER, ["pivot"], parts
-    )
+    dealt = union_all([members, pivots.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))])
+    dealt = dealt.withColumn("task", F.xxhash64("region", "part"))
+    return map_groups(dealt, "task", apply, schema, ["pivot"], parts)
 
 
-def _route(members: pa.RecordBatch, sets: Ragged, threshold: Fraction, slack: float) -> Batches:
-    """``members`` in their child regions. ``sets`` holds theirs, and then those of the pivots.
+def _hubs(members: DataFrame, pivots: DataFrame, parts: int) -> DataFrame:
+    """The member of each region that is nearest to its centre, as a last pivot.
 
-    What most pivots have in common serves as one more pivot, whose cell is the core.
+    The hubs are stored, so that a repeated task cannot break a tie another way.
     """
-    pivots = np.arange(len(members), len(sets) + 1)
-    elements, holders = tally(sets.values[sets.offsets[len(members)] :])
-    centre = elements[2 * holders > len(pivots) - 1]
-    space = _Space(Ragged.of(np.append(sets.values, centre), np.append(sets.lengths, len(centre))))
-    common, union = space.compare(np.arange(len(members)), pivots)
-    distances, sides = 1 - common / union, members["side"].to_numpy()
-    in_core = _reaches(common[:, -1], union[:, -1], (1 + threshold) / 2) & (sides == _CELL)
-
-    beyond_nearest = distances - distances[:, :-1].min(axis=1, keepdims=True)
-    regions = fingerprints(members["region"])
-    draws = mix(
-        mix(fingerprints(members["node"]) ^ regions)[:, None] + np.arange(len(pivots), dtype=np.uint64)
+
+    def most_central(own: pa.RecordBatch, sets: Ragged) -> Batches:
+        common, union = _to_pivots(len(own), _with_centre(len(own), sets))
+        scored = own.append_column("distance", pa.array(1 - common[:, -1] / union[:, -1]))
+        yield scored.select(["region", "parts", "distance", "elements"]).sort_by("distance")[:1]
+
+    schema = "region bigint, parts bigint, distance double, elements binary"
+    hubs = _map_parts(members, pivots, most_central, schema, parts).groupBy("region", "parts").agg(
+        F.min_by("elements", "distance").alias("elements"), F.lit(_MOST_PIVOTS).alias("pivot")
     )
-    homes = np.where(beyond_nearest <= slack, draws | 1, 0)[:, :-1].argmax(axis=1)
-    homes[in_core] = len(pivots) - 1
-    windows = _within(beyond_nearest, 2 * (1 - threshold) + slack)
-    windows[:, -1] = _within(distances[:, -1], 1.5 * (1 - threshold)) & (sides == _CELL)
+    return materialize(hubs, "hubs")
+
+
+def _with_centre(members: int, sets: Ragged) -> Ragged:
+    """``sets`` and one more, which holds what most of the pivots have in common."""
+    elements, holders = tally(sets.values[sets.offsets[members] :])
+    centre = elements[2 * holders > len(sets) - members]
+    return Ragged.of(np.append(sets.values, centre), np.append(sets.lengths, len(centre)))
+
+
+def _to_pivots(members: int, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    return _Space(sets).compare(np.arange(members), np.arange(members, len(sets)))
 
-    for child, rows, child_sides in _children(homes, windows, sides):
+
+def _route(
+    members: pa.RecordBatch, sets: Ragged, threshold: Fraction, slack: float, count_links: bool
+) -> Batches:
+    """``members`` in their child regions.
+
+    A core that is within half the linking distance of the centre has a link between any two members.
+    Where links are not counted, it takes all that link with the hub, which is itself a member.
+    """
+    sides, reach = members["side"].to_numpy(), 1 - threshold
+    has_hub = not count_links and sides[0] == _CELL
+    common, union = _to_pivots(len(members), sets if has_hub else _with_centre(len(members), sets))
+    distances, radius = 1 - common / union, reach if has_hub else reach / 2
+    in_core = _reaches(common[:, -1], union[:, -1], 1 - radius) & (sides == _CELL)
+    near_core = np.flatnonzero(_within(distances[:, -1], radius + reach) & (sides == _CELL))
+
+    homes, windows = _homes_and_windows(members, distances[:, :-1], reach, slack)
+    children = [
+        (_MOST_PIVOTS**2, np.flatnonzero(in_core), np.full(in_core.sum(), _CORE)),
+        (_MOST_PIVOTS**2 + 1, near_core, np.where(in_core[near_core], _LEFT, _RIGHT)),
+        *_children(homes, windows & ~in_core[:, None], sides),
+    ]
+    regions = fingerprints(members["region"])
+    for child, rows, child_sides in children:
         routed = members.select(["node", "copies", "size", "elements"]).take(rows)
-        child_sides = np.where(in_core[rows] & (child_sides == _CELL), _CORE, child_sides)
         routed = routed.add_column(0, "side", pa.array(child_sides, pa.int32()))
         yield routed.add_column(0, "region", pa.array(mix(regions[rows] * GOLDEN + child).view(np.int64)))
 
 
+def _homes_and_windows(
+    members: pa.RecordBatch, distances: np.ndarray, reach: Fraction, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pivot at which each member is at home, and those at which a partner may be.
+
+    The smaller of two facing windows is parted by proportionally fewer pivots, so that a crowd
+    facing a few members is dealt out without being copied.
+    """
+    pivots, left_share = np.arange(distances.shape[1], dtype=np.uint64), members["left_share"].to_numpy()
+    is_right, larger = members["side"].to_numpy() == _RIGHT, np.maximum(left_share, 1 - left_share)
+    left, right = (np.ceil(share / larger * len(pivots)) for share in (left_share, 1 - left_share))
+
+    def beyond_nearest(in_use: np.ndarray) -> np.ndarray:
+        usable = np.where(pivots < in_use[:, None], distances, np.inf)
+        return usable - usable.min(axis=1, keepdims=True)
+
+    draws = mix(mix(fingerprints(members["node"]) ^ fingerprints(members["region"]))[:, None] + pivots)
+    homes = np.where(beyond_nearest(np.where(is_right, right, left)) <= slack, draws | 1, 0).argmax(axis=1)
+    return homes, _within(beyond_nearest(np.where(is_right, left, right)), 2 * reach + slack)
+
+
 def _children(
     homes: np.ndarray, windows: np.ndarray, sides: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Number, members and their sides for each child. ``windows`` includes each member's home."""
+    """Number, members and their sides for each child. In a cell, ``windows`` includes the homes."""
     rows, facing = np.nonzero(windows)
     home, side = homes[rows], sides[rows]
     side = np.select([side != _CELL, home < facing, home > facing], [side, _LEFT, _RIGHT], _CELL)
     pivots = windows.shape[1]
     children = np.where(side == _RIGHT, facing * pivots + home, home * pivots + facing)
     order = np.argsort(children, kind="stable")
-    for part in np.split(order, np.flatnonzero(opens_run(children[order]))[1:]):
+    for part in np.split(order, np.flatnonzero(opens_run(children[order])))[1:]:
         yield int(children[part[0]]), rows[part], side[part]
 
 
@@ -163,7 +229,7 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction, load: int) -> DataFr
             yield found.filter(links > 0)
 
     schema = "node bigint, root bigint, links bigint"
-    return map_groups(members.drop("parts", "size"), "region", join, schema, most_tasks=8 * load)
+    return map_groups(members.drop("parts", "size", "left_share"), "region", join, schema, most_tasks=8 * load)
 
 
 def _close_pairs(

@@ -1,7 +1,9 @@
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,65 @@ def test_a_flood_of_near_copies_is_split_into_bounded_regions(spark, monkeypatch
     assert len(sizes) > 10 and max(sizes) <= 64
 
 
+@pytest.fixture
+def routed_rows(monkeypatch):
+    """The number of rows that each level of the join stores."""
+    counts, store = [], voronoi.materialize
+
+    def watched(rows, label):
+        stored = store(rows, label)
+        if label == "regions":
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(voronoi, "materialize", watched)
+    return counts
+
+
+def test_a_tight_flood_is_not_copied_for_every_pivot(spark, routed_rows):
+    prose = Prose(4)
+    original = prose.text(150)
+    texts = [prose.edited(original, edits) for edits in [1] * 600 + [2, 2, 3, 3, 4]]
+    found = near_duplicate_groups(documents(spark, texts), 4, 0.85, members_per_task=64)
+    assert tuples(found, *COLUMNS) == brute_force(texts, 4, 85)
+    assert len(routed_rows) > 1 and max(routed_rows) < 3 * len(texts)
+
+
+def test_loose_copies_of_one_original_are_grouped_without_meeting(spark, routed_rows):
+    prose = Prose(5)
+    original = prose.text(150)
+    texts = [prose.edited(original, 3) for _ in range(600)] + [original]
+    texts += [prose.edited(texts[0], 2), prose.edited(texts[1], 2), prose.edited(original, 6)]
+    found = near_duplicate_groups(documents(spark, texts), members_per_task=64, count_links=False)
+    assert tuples(found, *COLUMNS) == [(*row, min(links, 1)) for *row, links in brute_force(texts, 5, 80)]
+    assert len(routed_rows) > 1 and max(routed_rows) < 3 * len(texts)
+
+
+@given(st.integers(50, 100), st.floats(0, 1), st.floats(0, 0.5), st.booleans(), st.integers(0, 2**32))
+@settings(deadline=None, max_examples=150)
+def test_a_split_lets_every_close_pair_meet_exactly_once(percent, left_share, slack, count_links, seed):
+    random, size = np.random.default_rng(seed), 40
+    changed = random.random((size, 120)) < random.random((size, 1)) / 5
+    held = changed ^ (random.random((2, 120)) < 0.6)[random.integers(2, size=size)]
+    sets = Ragged.of(np.nonzero(held)[1].astype(np.uint64), held.sum(axis=1))
+    sides = np.where(np.arange(size) < left_share * size, voronoi._LEFT, voronoi._RIGHT)
+    if seed % 2 or len(set(sides)) == 1:
+        sides, left_share = np.full(size, voronoi._CELL), 0.5
+    members = pa.record_batch(
+        {"node": np.arange(size), "side": sides, "size": sets.lengths, "elements": sets.to_binary()}
+        | {"region": [1] * size, "copies": [1] * size, "left_share": [left_share] * size}
+    )
+    with_pivots = sets.take(np.append(np.arange(size), random.choice(size, 7)))
+    meetings = Counter()
+    for child in voronoi._route(members, with_pivots, Fraction(percent, 100), slack, count_links):
+        placed = zip(child["node"].to_pylist(), child["side"].to_pylist())
+        for (a, side), (b, other) in combinations(sorted(placed), 2):
+            meetings[a, b] += side != other or side in (voronoi._CELL, voronoi._CORE)
+    for a, b in combinations(range(size), 2):
+        if 100 * (held[a] & held[b]).sum() >= percent * (held[a] | held[b]).sum():
+            assert meetings[a, b] == (sides[a] != sides[b] or sides[a] == voronoi._CELL)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
