@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -105,6 +106,16 @@ class CellSet:
     def holds(self, cells: np.ndarray) -> np.ndarray:
         return ((self.bits[cells >> 3] >> (cells.astype(np.uint8) & 7)) & 1).view(bool)
 
+    def ranks(self, cells: np.ndarray) -> np.ndarray:
+        """How many smaller numbers the set holds. Its size must be a multiple of 64."""
+        words, below = cells >> 6, (1 << (cells & 63).astype(np.uint64)) - 1
+        return self._before_word[words] + np.bitwise_count(self.bits.view("<u8")[words] & below)
+
+    @cached_property
+    def _before_word(self) -> np.ndarray:
+        counts = np.bitwise_count(self.bits.view("<u8"))
+        return np.cumsum(counts, dtype=np.int64) - counts
+
 
 def with_least_holder(occurrences: DataFrame) -> DataFrame:
     """The rows whose ``fingerprint`` occurs more than once, with its ``least`` ``holder`` added.

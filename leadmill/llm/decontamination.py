@@ -28,7 +28,7 @@ from leadmill.llm.tasks import Batches, fingerprints, map_texts
 from leadmill.operators.relational import union_all
 from leadmill.scratch import materialize
 
-BLOCK_BYTES = 2**18
+BLOCK_BYTES = 2**20
 
 # A window that is off by this many words may still have a near fingerprint.
 _SHIFT = 2

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from leadmill.llm.arrays import cut
+from leadmill.llm.arrays import cut, opens_run
 from leadmill.llm.counting import CellSet
 
 _BLOCKS = 3
@@ -38,7 +38,8 @@ class HammingIndex:
 
     Fingerprints within ``radius`` bits of each other differ by at most a third of that in one of
     three blocks. Each block's table lists the stored fingerprints under all values that near, so
-    three lookups are sure to find them all.
+    three lookups are sure to find them all. A table stores no values, only a bitmap of those in use,
+    in which a value's rank is the number of its list.
     """
 
     def __init__(self, stored: np.ndarray, radius: int) -> None:
@@ -48,21 +49,23 @@ class HammingIndex:
                 sum(1 << bit for bit in flipped)
                 for count in range(radius // _BLOCKS + 1)
                 for flipped in combinations(range(_BLOCK_BITS), count)
-            ]
+            ],
+            np.int32,
         )
         for block in _blocks(stored):
-            near = (block[:, None] ^ flips).ravel()
+            near = (block.astype(np.int32)[:, None] ^ flips).ravel()
             order = np.argsort(near)
-            listed = (order // len(flips)).astype(np.int32)
-            self._tables.append((CellSet.of(near, 2**_BLOCK_BITS), near[order], listed))
+            listed = (order // len(flips)).astype(np.min_scalar_type(len(stored)))
+            offsets = np.append(np.flatnonzero(opens_run(near[order])), len(near)).astype(np.int32)
+            self._tables.append((CellSet.of(near, 2**_BLOCK_BITS), offsets, listed))
 
     def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``probes`` and in ``stored`` of all near pairs, each up to three times."""
         found = []
-        for block, (occupied, values, listed) in zip(_blocks(probes), self._tables):
+        for block, (occupied, offsets, listed) in zip(_blocks(probes), self._tables):
             hits = np.flatnonzero(occupied.holds(block))
-            starts = np.searchsorted(values, block[hits])
-            entries = cut(listed, starts, np.searchsorted(values, block[hits], "right") - starts)
+            lists = occupied.ranks(block[hits])
+            entries = cut(listed, offsets[lists], offsets[lists + 1] - offsets[lists])
             found.append((np.repeat(hits, entries.lengths), entries.values))
         probe, entry = map(np.concatenate, zip(*found))
         near = np.bitwise_count(probes[probe] ^ self._stored[entry]) <= self._radius
