@@ -32,7 +32,9 @@ BROADCAST_ENTRIES = 2**20
 
 _START, _END = mix(np.arange(2, dtype=np.uint64))
 _IS_TOKEN = f"words = 1 AND gram <> {_START.view(np.int64)}L"
-_CELLS = 2**26
+# Bounds on the bits of a broadcast filter. A crowded one lets more n-grams through and loses none.
+_FEWEST_CELLS, _MOST_CELLS = 2**16, 2**29
+_CELLS_PER_ENTRY = 64
 _BUFFERED_TOKENS = 2**20
 
 
@@ -50,7 +52,7 @@ def train_suffix_tree(
     docs: DataFrame,
     depth: int = 3,
     min_count: int = 4,
-    min_share: float = 2**-22,
+    min_share: float = 0.0,
     min_divergence: float = 10.0,
     smoothing: float = 8.0,
 ) -> SuffixTree:
@@ -60,18 +62,19 @@ def train_suffix_tree(
     is all that a null or empty one has. Repeated rows count each time. Without any row, the
     tree knows no token and scores every text 0.
 
-    A word is tested after a context if the two occur together ``min_count`` times, and for
-    ``min_share`` of all tokens. It passes if the context's count times the Kullback-Leibler
-    divergence of its rate from the parent's is ``min_divergence`` nats or more. ``smoothing`` is
-    the number of observations that the parent's prediction counts for.
+    A word is tested after a context if the two occur together ``min_count`` times, however large
+    the corpus, unless the caller also asks for a ``min_share`` of all tokens. It passes if the
+    context's count times the Kullback-Leibler divergence of its rate from the parent's is
+    ``min_divergence`` nats or more. ``smoothing`` is the number of observations that the parent's
+    prediction counts for.
     """
     if depth < 1 or smoothing <= 0:
         raise ValueError("depth and smoothing must be positive.")
 
     def grow() -> DataFrame:
         texts = docs.select("text")
-        promising = _promising_cells(texts, depth, min_count, min_share)
-        counts = materialize(_gram_counts(texts, depth, promising), "counts")
+        counts = _gram_counts(texts, depth, _promising_cells(texts, depth, min_count))
+        counts = materialize(counts.where(f"words = 1 OR count >= {min_count}"), "counts")
         tokens, vocabulary = _totals(counts)
         frequent = counts.where(F.col("count") >= max(min_count, min_share * tokens))
         level = frequent.where("words = 1").withColumn(
@@ -151,25 +154,42 @@ def _longer_grams(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray,
         yield grams, whole
 
 
-def _cells(grams: np.ndarray) -> np.ndarray:
-    return grams.view(np.int64) & _CELLS - 1
+def _filter_size(wanted: int) -> int:
+    """The first power of two that gives the ``wanted`` cells, within the bounds."""
+    return min(2 ** (max(wanted, _FEWEST_CELLS) - 1).bit_length(), _MOST_CELLS)
 
 
-def _promising_cells(texts: DataFrame, depth: int, min_count: int, min_share: float) -> CellSet:
+def _cells(grams: np.ndarray, size: int) -> np.ndarray:
+    return grams.view(np.int64) & size - 1
+
+
+def _may_hold(cells: CellSet, grams: np.ndarray) -> np.ndarray:
+    return cells.holds(_cells(grams, 8 * len(cells.bits)))
+
+
+def _token_count(texts: DataFrame) -> int:
+    def count(batches: Batches) -> Batches:
+        yield pa.record_batch({"tokens": [sum(len(_tokens(batch["text"]).values) for batch in batches)]})
+
+    return map_texts(texts, count, "tokens bigint").agg(F.sum("tokens")).first()[0] or 0
+
+
+def _promising_cells(texts: DataFrame, depth: int, min_count: int) -> CellSet:
     """The hash cells that are hit often enough to hold a frequent n-gram.
 
     Most n-grams occur once, and this spares shuffling them (Park, Chen and Yu, SIGMOD 1995).
+    With a cell for each occurrence, few cells reach ``min_count`` by chance.
     """
+    size = _filter_size(depth * _token_count(texts))
 
     def cells_of(batch: pa.RecordBatch) -> np.ndarray:
         levels = _longer_grams(_tokens(batch["text"]).values, depth)
-        return np.concatenate([_cells(grams[whole]) for grams, whole in levels])
+        return np.concatenate([_cells(grams[whole], size) for grams, whole in levels])
 
     def report(first: int, counts: np.ndarray, total: int) -> pa.RecordBatch:
-        least = max(min_count, min_share * total / depth)
-        return pa.record_batch({"cell": first + np.flatnonzero(counts >= least)})
+        return pa.record_batch({"cell": first + np.flatnonzero(counts >= min_count)})
 
-    return CellSet.gather(histogram(texts, cells_of, _CELLS, report, "cell bigint"), _CELLS)
+    return CellSet.gather(histogram(texts, cells_of, size, report, "cell bigint"), size)
 
 
 def _gram_counts(texts: DataFrame, depth: int, promising: CellSet) -> DataFrame:
@@ -187,7 +207,7 @@ def _gram_counts(texts: DataFrame, depth: int, promising: CellSet) -> DataFrame:
             shorter, kept = tokens, np.ones(len(tokens), bool)
             for words, (grams, whole) in enumerate(_longer_grams(tokens, depth), 2):
                 kept = kept & np.roll(kept, 1) & whole
-                kept[kept] = shared.value.holds(_cells(grams[kept]))
+                kept[kept] = _may_hold(shared.value, grams[kept])
                 at = np.flatnonzero(kept)
                 distinct, firsts, counts = np.unique(grams[at], return_index=True, return_counts=True)
                 yield rows(words, counts, distinct, shorter[at[firsts] - 1], shorter[at[firsts]])
@@ -237,8 +257,9 @@ class _Head:
             fingerprints(entries["gram"]), np.arange(1, len(entries) + 1, dtype=np.int32)
         )
         self._log_counts, self._changes = (np.append(0.0, entries[name]) for name in ("log_count", "change"))
-        cells = tree.grams.where("words > 1").selectExpr(f"gram & {_CELLS - 1} AS cell")
-        self._occupied, self._depth = CellSet.gather(cells, _CELLS), tree.depth
+        size = _filter_size(_CELLS_PER_ENTRY * sum(sizes.values()))
+        cells = tree.grams.where("words > 1").selectExpr(f"gram & {size - 1} AS cell")
+        self._occupied, self._depth = CellSet.gather(cells, size), tree.depth
 
     def sums(self, tokens: Ragged) -> dict[str, np.ndarray | pa.Array]:
         """Each text's totals over the n-grams held here, and the ``others`` that the tree may have."""
@@ -246,7 +267,7 @@ class _Head:
         log_counts, changes = self._log_counts[entries], self._changes[entries]
         missed = [(np.flatnonzero(~found), tokens.values[~found])]
         for grams, whole in _longer_grams(tokens.values, self._depth):
-            at = np.flatnonzero(self._occupied.holds(_cells(grams)) & whole)
+            at = np.flatnonzero(_may_hold(self._occupied, grams) & whole)
             entries, found = self._entries.get(grams[at])
             changes[at] += self._changes[entries]
             missed.append((at[~found], grams[at[~found]]))

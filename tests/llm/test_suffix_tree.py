@@ -72,6 +72,26 @@ def test_scores_equal_the_longest_suffix_model_however_much_is_broadcast(spark,
     assert (tree.train_tokens, tree.vocabulary) == (sum(plain.words.values()), len(plain.words))
 
 
+def test_a_phrase_seen_four_times_is_learned_in_a_large_corpus(spark):
+    filler = spark.range(1800, numPartitions=4).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    tree = train_suffix_tree(filler.union(documents(spark, ["salt pepper"] * 4 + ["oil vinegar"] * 3)))
+    assert tree.train_tokens > 18_000_000
+    total = tree.train_tokens + tree.vocabulary + 1
+    found = score_texts(documents(spark, ["x salt pepper x", "x oil vinegar x"]), tree)
+    gains = [score - base for _, base, score in tuples(found, "doc_id", "base_score", "score")]
+    own_rate, parent_rate = (4 + 8 * 5 / total) / (4 + 8), 5 / total
+    assert gains[0] - gains[1] == pytest.approx(log10(own_rate / parent_rate * 8 / (4 + 8)))
+
+
+def test_a_crowded_filter_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr("leadmill.llm.suffix_tree._MOST_CELLS", 2**10)
+    docs, plain = documents(spark, texts()), PlainTree(texts())
+    found = tuples(score_texts(docs, train_suffix_tree(docs), broadcast_entries=40))
+    assert found == [
+        pytest.approx((number, *plain.scores(text)), rel=1e-9) for number, text in enumerate(texts())
+    ]
+
+
 def test_every_state_is_a_probability_distribution():
     plain = PlainTree(texts()[:100])
     for context in list(plain.nodes):
