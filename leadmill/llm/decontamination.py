@@ -1,13 +1,10 @@
-"""Finding benchmark items inside documents, by SimHash over item-sized windows.
+"""Finding benchmark items inside documents, by weighted Jaccard similarity of item-sized windows.
 
-1. Items are put into size classes a fifth apart. Every window of its class's size within an item
-   is fingerprinted, so a verbatim copy always has a window at Hamming distance 0.
-2. Windows of those sizes slide over each document, a word at a time, and a multi-index finds all
-   item fingerprints within the radius.
-3. Each candidate is widened to the item's own length and verified by exact weighted Jaccard
-   similarity of shingles.
+1. An item's anchors are its heaviest shingles, together more weight than a similar window can lack
+   (the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). Each such window holds the excess.
+2. Every shingle of every document is looked up among the anchors.
+3. All windows of the item's length that hold that much anchor weight are compared with the item.
 
-The fingerprints are made from word pairs, which an edit disturbs less than it does the shingles.
 Documents are never shuffled. The benchmark is broadcast in blocks of bounded size, a scan for each.
 """
 
@@ -22,16 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.arrays import Ragged
-from leadmill.llm.hashing import AT_PUNCTUATION, rolling, shingles, word_hashes
-from leadmill.llm.simhash import HammingIndex, window_simhashes
+from leadmill.llm.hashing import AT_PUNCTUATION, HashTable, rolling, shingles, word_hashes
 from leadmill.llm.tasks import Batches, fingerprints, map_texts
 from leadmill.operators.relational import union_all
 from leadmill.scratch import materialize
 
 BLOCK_BYTES = 2**20
 
-# A window that is off by this many words may still have a near fingerprint.
-_SHIFT = 2
+# Sums of weights that are this close may differ only by rounding.
+_ROUNDING = 1e-9
 _LEAK = pa.struct(
     {"row": "int64", "item": "int64", "first_word": "int64", "n_words": "int64", "similarity": "double"}
 )
@@ -42,16 +38,15 @@ def find_leaks(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 8,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """A row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) found in it.
 
     The columns are ``doc_id``, ``item_id`` and, of the most similar window (the first on ties),
-    ``first_word``, ``n_words`` and ``similarity``. Case of A to Z and ASCII punctuation are
+    ``first_word``, ``n_words`` and ``similarity``. Case (by Unicode) and ASCII punctuation are
     ignored. A shingle weighs ``1 / (1 + ln k)`` if k different item texts have it, so instructions
-    that all items share count for little. Every verbatim copy is found, and an edited one if any
-    of its windows is within ``radius`` bits.
+    that all items share count for little. Every pair is found in which a window of the item's
+    length, or the whole of a shorter text, reaches ``min_similarity``.
 
     Null and empty texts match nothing, and neither do items shorter than one shingle. Repeated
     items count once. Each row of ``docs`` has its own results, also if its id is null or repeated.
@@ -68,7 +63,7 @@ def find_leaks(
     texts, scans = docs.select("doc_id", "text"), []
     for block in range(blocks):
         own_items, own_weights = (rows.where(F.col("block") == block).toArrow() for rows in (items, shared))
-        scans.append(_scan(texts, _Matcher(own_items, own_weights, shingle_words, min_similarity, radius)))
+        scans.append(_scan(texts, _Matcher(own_items, own_weights, shingle_words, min_similarity)))
     return union_all(scans)
 
 
@@ -119,27 +114,22 @@ def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(Ragged.from_binary(texts), AT_PUNCTUATION)
-
-
-def _size_class(word_pairs: int) -> int:
-    """The largest window size that fits. Sizes are odd, so that no bit is ever a tie."""
-    size = 1
-    while (larger := max(size + 2, int(size * 1.2) | 1)) <= word_pairs:
-        size = larger
-    return size
+    """Each text's words after full case folding. Bytes that are not UTF-8 stay as they are."""
+    folded = [
+        text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+        for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    ]
+    return word_hashes(Ragged.from_binary(pa.array(folded, pa.large_binary())), AT_PUNCTUATION)
 
 
 class _Matcher:
-    """One block of items. Its indexes are built by each worker, so only the words are broadcast."""
+    """One block of items. Its index is built by each worker, so only the words are broadcast."""
 
-    def __init__(
-        self, items: pa.Table, weights: pa.Table, width: int, min_similarity: float, radius: int
-    ) -> None:
+    def __init__(self, items: pa.Table, weights: pa.Table, width: int, min_similarity: float) -> None:
         self.item_ids = items["item_id"].combine_chunks()
         self._items = _words(items["text"].combine_chunks())
         self._weights = dict(zip(fingerprints(weights["shingle"]).tolist(), weights["weight"].to_pylist()))
-        self._width, self._min_similarity, self._radius = width, min_similarity, radius
+        self._width, self._min_similarity = width, min_similarity
 
     def leaks(self, words: Ragged) -> list[tuple[int, int, int, int, float]]:
         """Row, item, first word, length and similarity of the best window of each pair that passes."""
@@ -154,34 +144,77 @@ class _Matcher:
         return self._items.values[self._items.starts[item] : self._items.ends[item]]
 
     @cached_property
-    def _classes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """Per window size the index, and each of its fingerprints' item and place in the item."""
-        windows: dict[int, list] = {}
-        for item in np.flatnonzero(self._items.lengths >= self._width):
-            pairs = rolling(self._wording(item), 2)
-            for size, first, prints in window_simhashes(pairs, [_size_class(len(pairs))]):
-                entry = (prints, np.full(len(prints), item), first + np.arange(len(prints)))
-                windows.setdefault(size, []).append(entry)
-        columns = {size: [*map(np.concatenate, zip(*entries))] for size, entries in windows.items()}
-        return {
-            size: (HammingIndex(prints, self._radius), *rest) for size, (prints, *rest) in columns.items()
-        }
+    def _anchors(self) -> tuple[HashTable, Ragged, np.ndarray, np.ndarray]:
+        """Each anchor's number, items and weight, and per item the anchor weight that a window needs."""
+        holders: dict[int, list[int]] = {}
+        needed = np.zeros(len(self._items))
+        for item in np.flatnonzero(self._items.lengths >= self._width).tolist():
+            own = np.sort(rolling(self._wording(item), self._width))
+            own = own[np.argsort(self._weights_of(own), kind="stable")]
+            running = np.append(0, np.cumsum(self._weights_of(own)))
+            common = self._min_similarity * running[-1]
+            left_out = np.count_nonzero(running[1:] < common / 2)
+            needed[item] = common - running[left_out]
+            for anchor in set(own[left_out:].tolist()):
+                holders.setdefault(anchor, []).append(item)
+        anchors = np.array([*holders], np.uint64)
+        items = np.array([item for own in holders.values() for item in own], np.int64)
+        lists = Ragged.of(items, [*map(len, holders.values())])
+        return HashTable.of(anchors, np.arange(len(anchors))), lists, self._weights_of(anchors), needed
 
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Row, item, and the position in ``words`` at which the item would start."""
-        for size, first, prints in window_simhashes(rolling(words.values, 2), self._classes):
-            index, items, places = self._classes[size]
-            at, entry = index.within_radius(prints)
-            rows = words.owner_of(first + at + size // 2)
-            yield from zip(rows.tolist(), items[entry].tolist(), (first + at - places[entry]).tolist())
+        """Row, item and position in ``words`` of each anchor that may be a similar window's first."""
+        anchors, holders, weights, needed = self._anchors
+        numbers, found = anchors.get(rolling(words.values, self._width))
+        hits = np.flatnonzero(found)
+        hits = hits[hits + self._width <= words.ends[words.owner_of(hits)]]
+        held = holders.take(numbers[hits])
+        keys = np.sort(held.values << 32 | np.repeat(hits, held.lengths))
+        items, at = np.divmod(keys, 2**32)
+        running = np.append(0, np.cumsum(weights[numbers[at]]))
+        beyond = np.searchsorted(keys, keys + self._items.lengths[items] - self._width, side="right")
+        enough = running[beyond] - running[:-1] >= needed[items] - _ROUNDING * running[-1]
+        return zip(words.owner_of(at[enough]).tolist(), items[enough].tolist(), at[enough].tolist())
+
+    def _stretches(self, words: Ragged) -> dict[tuple[int, int], list[list[int]]]:
+        """Per row and item, both ends of the stretches that the windows around its candidates cover."""
+        stretches: dict[tuple[int, int], list[list[int]]] = {}
+        for row, item, at in self._candidates(words):
+            begin, end, size = int(words.starts[row]), int(words.ends[row]), len(self._wording(item))
+            first, last = max(begin, at + self._width - size), min(end, at + size)
+            own = stretches.setdefault((row, item), [])
+            if own and first <= own[-1][1]:
+                own[-1][1] = last
+            else:
+                own.append([first, last])
+        return stretches
 
     def _windows(self, words: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """Row, item and both ends of the item-sized windows at and beside each candidate."""
-        for row, item, start in set(self._candidates(words)):
-            begin, end, size = int(words.starts[row]), int(words.ends[row]), len(self._wording(item))
-            for shift in range(-_SHIFT, _SHIFT + 1):
-                first = max(begin, min(start + shift, end - size))
-                yield row, item, first, min(first + size, end)
+        """Row, item and both ends of each stretch's best window. A short text is one window."""
+        for (row, item), stretches in self._stretches(words).items():
+            wording = self._wording(item)
+            for begin, end in stretches:
+                similarities = self._sliding_similarities(wording, words.values[begin:end])
+                first = begin + int(np.argmax(similarities >= similarities.max() - _ROUNDING))
+                yield row, item, first, min(first + len(wording), end)
+
+    def _sliding_similarities(self, wording: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+        """The similarity of every window of ``stretch``, up to the rounding of running sums."""
+        ours, theirs = np.sort(rolling(wording, self._width)), rolling(stretch, self._width)
+        span, weights = min(len(ours), len(theirs)), self._weights_of(theirs)
+        order = np.argsort(theirs, kind="stable")
+        ranked = theirs[order]
+        # A shingle that the item has k times is common to both unless the window has it k times before.
+        times = np.searchsorted(ours, ranked, side="right") - np.searchsorted(ours, ranked)
+        earlier = np.arange(len(ranked)) - times
+        used_up = np.where(earlier >= np.searchsorted(ranked, ranked), order[np.maximum(earlier, 0)], -1)
+        entering = np.bincount(np.maximum(used_up, order - span) + 1, weights[order], len(theirs))
+        running = np.append(0, np.cumsum(weights))
+        common = np.cumsum(entering)[: len(running) - span] - running[:-span]
+        return common / (self._weights_of(ours).sum() + running[span:] - running[:-span] - common)
+
+    def _weights_of(self, found: np.ndarray) -> np.ndarray:
+        return np.array([self._weights.get(shingle, 1.0) for shingle in found.tolist()])
 
     def _similarity(self, wording: np.ndarray, window: np.ndarray) -> float:
         ours, theirs = (Counter(rolling(words, self._width).tolist()) for words in (wording, window))

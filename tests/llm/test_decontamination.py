@@ -1,3 +1,4 @@
+from collections import Counter
 from math import log
 
 import numpy as np
@@ -64,6 +65,57 @@ def test_most_copies_with_a_changed_word_are_found_and_scored_exactly(spark):
     assert found == [(row[0], row[0], 20, 60, pytest.approx(51 / 61)) for row in found]
 
 
+def test_case_is_ignored_in_every_script(spark):
+    items = ["où est né le célèbre élève", "wie groß ist die straße dort", "ποιος είναι ο δρόμος προς εμάς"]
+    docs = documents(spark, [f"İlk ﬁnal {item.upper()} end" for item in items])
+    found = find_leaks(docs, table(spark, enumerate(map(str.title, items)), ITEMS))
+    assert tuples(found) == [(number, number, 2, 6, 1.0) for number in range(3)]
+
+
+def test_a_copy_beside_invalid_bytes_is_found(spark):
+    # The corrupted text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, concat(string(X'FFC3'), ' A B C D E F') AS text")
+    assert tuples(find_leaks(docs, table(spark, [(2, "a b c d e f")], ITEMS))) == [(1, 2, 1, 6, 1.0)]
+
+
+def test_short_items_are_found_with_as_much_of_their_end_replaced_as_the_similarity_allows(spark):
+    prose = Prose(4)
+    items = [prose.text(words).split() for words in [*range(15, 60)] * 5]
+    texts = []
+    for words in items:
+        lost = (len(words) - 4) // 9
+        texts.append(" ".join([prose.text(20), *words[:-lost], prose.text(20)]))
+    found = find_leaks(documents(spark, texts), table(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert tuples(found, "doc_id", "item_id") == [(number, number) for number in range(len(items))]
+
+
+@pytest.mark.parametrize("min_similarity", [0.45, 0.79])
+def test_leaks_equal_a_comparison_of_all_windows(spark, min_similarity):
+    random = Prose(5).random
+    items = [random.choices("abc", k=random.randint(4, 14)) for _ in range(15)]
+    texts = [random.choices("abcd", k=random.randint(1, 70)) for _ in range(60)] + [["a"] * 40]
+
+    def shingles_of(words):
+        return Counter(zip(words, words[1:], words[2:]))
+
+    holders = Counter(shingle for item in set(map(tuple, items)) for shingle in shingles_of(item))
+
+    def weight(counts):
+        return sum(count / (1 + log(holders[shingle] or 1)) for shingle, count in counts.items())
+
+    expected = []
+    for row, text in enumerate(texts):
+        for number, item in enumerate(items):
+            ours, size = shingles_of(item), min(len(item), len(text))
+            windows = (shingles_of(text[at : at + size]) for at in range(len(text) - size + 1))
+            scores = [round(weight(ours & theirs) / weight(ours | theirs), 10) for theirs in windows]
+            if (best := max(scores)) >= min_similarity:
+                expected.append((row, number, scores.index(best), size, pytest.approx(best)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = find_leaks(documents(spark, map(" ".join, texts)), benchmark, 3, min_similarity)
+    assert expected and tuples(found) == expected
+
+
 def test_instructions_that_all_items_share_weigh_little(spark):
     prose = Prose(2)
     instructions = prose.text(104)
