@@ -7,6 +7,7 @@ from leadmill.llm.decontamination import find_leaks
 from leadmill.llm.jaccard_join import near_duplicate_groups
 from leadmill.llm.neighbours import build_index, nearest_neighbours
 from leadmill.llm.packing import pack_pieces, token_pieces
+from leadmill.llm.pii import UNMISTAKABLE, find_pii
 from leadmill.llm.sharding import shuffle_into_shards
 from leadmill.llm.substring_dedup import mark_repeats
 from leadmill.llm.suffix_tree import score_texts, train_suffix_tree
@@ -111,6 +112,25 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the unmistakable kinds."""
+    kinds = [recognizer.kind for recognizer in UNMISTAKABLE]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("pii", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return find_pii(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Folds go by a checksum of the id. A null id is in none."""
     return F.expr(f"crc32(binary(string(doc_id))) % {folds} <=> {fold}")
