@@ -6,6 +6,7 @@ by value and need no installed package there.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import ceil
 
 import pyarrow as pa
@@ -17,6 +18,11 @@ from leadmill.scratch import materialize
 
 EDGES_PER_TASK = 500_000
 
+# A rule tells a node's fate from those of up to this many others, its ``inputs``. Its ``outcomes`` are
+# a truth table: the character at the place whose bit i is set if input i is kept, 1 meaning kept.
+_MOST_INPUTS = 8
+_DECIDED = "size(inputs) = 0"
+
 
 def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The ``node`` values lost when nodes are kept, in ascending order, unless a kept one is near.
@@ -25,9 +31,11 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     lexicographically first maximal independent set (Blelloch, Fineman and Shun, SPAA 2012).
 
     A pass first displaces, by joins, the neighbours of all nodes that have no earlier one. That
-    settles every star and clique. It splits the nodes that are left into consecutive ranges and
-    decides, within each, every node that does not depend on an undecided node of another range. A
-    whole chain inside a range thus falls in one pass, and the first range is always finished.
+    settles every star and clique. It splits the nodes that are left into consecutive ranges, and
+    each range restates its nodes as rules about the few nodes of earlier ranges on which they depend.
+    Composing the rules of those boundary nodes decides a chain through any number of ranges in that
+    same pass. Only nodes that depend on many undecided ones wait for another, and the first range
+    is always finished.
     """
     displaced = []
     while True:
@@ -35,12 +43,15 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
         displaced.append(settled.where("earlier IS NULL").selectExpr("later AS node"))
         live = settled.where("earlier IS NOT NULL")
         ranges = ceil(live.count() / edges_per_task)
-        if ranges:
-            fates = materialize(_sweep(_in_ranges(live, ranges)), "fates")
-            displaced.append(fates.where("NOT undecided").select("node"))
-        if ranges <= 1:
+        if not ranges:
+            return union_all(displaced)
+        rules = materialize(_sweep(_in_ranges(live, ranges)), "rules")
+        if ranges > 1:
+            rules = materialize(_substituted(rules, _boundary_rules(rules)), "rules")
+        displaced.append(rules.where("outcomes = '0'").select("node"))
+        waiting = rules.where(f"NOT {_DECIDED}").selectExpr("node AS later")
+        if ranges == 1 or waiting.isEmpty():
             return union_all(displaced)
-        waiting = fates.where("undecided").selectExpr("node AS later")
         edges = live.join(waiting, "later", "left_semi").join(
             displaced[-1].toDF("earlier"), "earlier", "left_anti"
         )
@@ -64,24 +75,94 @@ def _in_ranges(edges: DataFrame, ranges: int) -> DataFrame:
 
 
 def _sweep(ranged_edges: DataFrame) -> DataFrame:
-    """Each range's nodes that are not kept: displaced for certain, or still ``undecided``."""
+    """The rule of each ``later`` node. One that would need too many inputs has only itself as one."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, undecided, displaced = range(3)
-        effect = {kept: displaced, undecided: undecided, displaced: kept}
-        fates: dict[int, int] = {}
+        kept, displaced = ((), 1), ((), 0)
+
+        def itself(node: int) -> tuple:
+            return (node,), 0b10
+
+        @lru_cache(2**16)
+        def widened(table: int, places: tuple[int, ...], inputs: int) -> int:
+            """The same truth table, with its inputs at ``places`` among more."""
+            cases = range(2**inputs)
+            rows = (sum((case >> place & 1) << bit for bit, place in enumerate(places)) for case in cases)
+            return sum((table >> row & 1) << case for case, row in enumerate(rows))
+
+        @lru_cache(2**16)
+        def unless(rule: tuple | None, neighbour: tuple) -> tuple | None:
+            if rule == displaced or neighbour == kept:
+                return displaced
+            if rule is None or len(inputs := tuple(dict.fromkeys(rule[0] + neighbour[0]))) > _MOST_INPUTS:
+                return None
+            own, other = (
+                widened(table, tuple(map(inputs.index, nodes)), len(inputs))
+                for nodes, table in (rule, neighbour)
+            )
+            return (inputs, own & ~other) if own & ~other else displaced
+
+        rules: dict[int, tuple | None] = {}
         for batch in batches:
             for earlier, later, contested in zip(*batch.to_pydict().values()):
-                neighbour = fates.get(earlier, undecided if contested else kept)
-                fates[later] = max(fates.get(later, kept), effect[neighbour])
-        nodes = [node for node, fate in fates.items() if fate != kept]
-        flags = [fates[node] == undecided for node in nodes]
-        yield pa.record_batch(
-            {"node": pa.array(nodes, pa.int64()), "undecided": pa.array(flags, pa.bool_())}
-        )
+                neighbour = rules.get(earlier, None if contested else kept) or itself(earlier)
+                rules[later] = unless(rules.get(later, kept), neighbour)
+        if rules:
+            final = [rule or itself(node) for node, rule in rules.items()]
+            yield pa.record_batch(
+                {
+                    "node": pa.array(list(rules), pa.int64()),
+                    "inputs": pa.array([nodes for nodes, _ in final], pa.list_(pa.int64())),
+                    "outcomes": [f"{table:0{2 ** len(nodes)}b}"[::-1] for nodes, table in final],
+                }
+            )
 
     in_order = ranged_edges.select("earlier", "later", "contested").sortWithinPartitions("later")
-    return in_order.mapInArrow(decide, "node bigint, undecided boolean")
+    return in_order.mapInArrow(decide, "node bigint, inputs array<bigint>, outcomes string")
+
+
+def _boundary_rules(rules: DataFrame) -> DataFrame:
+    """The rules of all inputs, composed with each other. Each step doubles the ranges that one spans."""
+    inputs = rules.selectExpr("explode(inputs) AS node").distinct()
+    boundary = materialize(rules.join(inputs, "node", "left_semi"), "boundary")
+    while True:
+        boundary = materialize(_substituted(boundary, boundary), "boundary")
+        if boundary.where(f"moved AND NOT {_DECIDED}").isEmpty():
+            return boundary
+
+
+def _substituted(rules: DataFrame, known: DataFrame) -> DataFrame:
+    """``rules`` with each input replaced by its ``known`` rule, and whether that ``moved`` them.
+
+    A rule that would get too many inputs takes in only those that are decided.
+    """
+    merged = "array_distinct(flatten(parts.inputs))"
+    only_decided = """transform(parts, (part, at) -> IF(size(part.inputs) = 0, part,
+        named_struct('place', at, 'inputs', array(inputs[at]), 'outcomes', '01')))"""
+    row_of_part = """aggregate(reverse(part.inputs), 0,
+        (high, source) -> 2 * high + getbit(fates, int(array_position(sources, source)) - 1))"""
+    own_row = f"""aggregate(reverse(parts), 0,
+        (higher, part) -> 2 * higher + int(substr(part.outcomes, 1 + {row_of_part}, 1)))"""
+    composed = f"""array_join(transform(sequence(0, shiftleft(1, size(sources)) - 1),
+        fates -> substr(outcomes, 1 + {own_row}, 1)), '')"""
+    rules = rules.select("node", "inputs", "outcomes")
+    restated = (
+        rules.selectExpr("*", "posexplode(inputs) AS (place, input)")
+        .join(known.selectExpr("node AS input", "struct(inputs, outcomes) AS rule"), "input")
+        .groupBy(rules.columns)
+        .agg(F.expr("sort_array(collect_list(struct(place, rule.inputs, rule.outcomes))) AS parts"))
+        .withColumn("parts", F.expr(f"IF(size({merged}) <= {_MOST_INPUTS}, parts, {only_decided})"))
+        .withColumn("sources", F.expr(merged))
+        .withColumn("outcomes", F.expr(composed))
+        .withColumn("open", F.expr("contains(outcomes, '0') AND contains(outcomes, '1')"))
+        .selectExpr(
+            "node",
+            "IF(open, sources, array()) AS inputs",
+            "IF(open, outcomes, left(outcomes, 1)) AS outcomes",
+            "sources <> inputs AS moved",
+        )
+    )
+    return union_all([rules.where(_DECIDED), restated])
 
 
 def connected_components(

@@ -42,6 +42,38 @@ def test_only_the_edges_that_joins_leave_open_reach_python(spark, monkeypatch):
     assert tuples(*swept, "earlier", "later") == [(2, 3), (3, 4)]
 
 
+def band(nodes, *steps):
+    return {(node, node + step) for node in range(nodes) for step in steps}
+
+
+@pytest.mark.parametrize(
+    "edges, ranges, most_passes",
+    [
+        (band(1600, 1), 16, 1),
+        (band(500, 1, 2, 3), 16, 1),
+        (band(1600, 50), 16, 1),
+        (random_edges(300, 900), 16, 2),
+    ],
+    ids=["a chain", "a wide chain", "fifty chains abreast", "a tangle"],
+)
+def test_passes_do_not_grow_with_the_ranges(spark, monkeypatch, edges, ranges, most_passes):
+    swept, sweep = [], graphs._sweep
+    monkeypatch.setattr(graphs, "_sweep", lambda ranged: swept.append(ranged) or sweep(ranged))
+    nodes = sorted({node for edge in edges for node in edge})
+    kept = brute_force.kept_in_order(nodes, lambda a, b: (a, b) in edges)
+    found = displaced_nodes(edge_frame(spark, edges), len(edges) // ranges)
+    assert sorted(row.node for row in found.collect()) == sorted(set(nodes) - set(kept))
+    assert len(swept) <= most_passes
+
+
+def test_nodes_that_depend_on_too_many_others_wait_for_a_later_pass(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_MOST_INPUTS", 2)
+    edges = band(90, 1, 4) | random_edges(90, 30)
+    kept = brute_force.kept_in_order(range(94), lambda a, b: (a, b) in edges)
+    found = displaced_nodes(edge_frame(spark, edges), edges_per_task=55)
+    assert sorted(row.node for row in found.collect()) == sorted(set(range(94)) - set(kept))
+
+
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])
 @pytest.mark.parametrize("edges", [CHAIN, HUB_AND_NOISE], ids=["chain", "hub"])
 def test_components_are_the_groups_that_edges_connect(spark, edges, edges_per_task):
