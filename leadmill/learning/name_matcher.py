@@ -1,220 +1,159 @@
-"""When two employer names are one company, even though the fixed score says no.
-
-The fixed score compares characters in order, so it misses "Seminary Brelvo" for "Brelvo Seminary"
-and "Brelvo AI.io US" for "Brelvo". This model also weighs whole words by how rare they are, and
-learns which added words, such as "HQ" or "Fund", leave a company the same. A pair's label is the
-latest opinion of a person, if there is one. Otherwise a reposted advert or an equal domain confirms
-it, and different domains refute it. None of these is a feature, so the model also judges the pairs
-that have no such evidence.
+"""When two employer names are one company, learned from the pairs that people have judged.
+
+The fixed score compares characters in order. It misses "Seminary Brelvo" for "Brelvo Seminary" and
+"Brelvo AI.io US" for "Brelvo", and it accepts "Brelvo Airlines 3" for "Brelvo Airlines". This model
+aligns the words of the two names, allowing for typing errors, and describes what is left over: which
+words, how rare they are, and whether one name has them or both. A logistic regression then learns
+which differences, such as an added "HQ" or "Foundation", leave a company the same.
 """
 
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
+from datetime import datetime
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.names import company_key
-from leadmill.functions.similarity import common_length, match_score
+from leadmill.functions.times import instant
 from leadmill.learning import models
-from leadmill.operators.domains import Blocklist, clean_domains
-from leadmill.operators.history import reposted_name_pairs
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import attach, last_per, union_all
 from leadmill.operators.similarity_join import similar_pairs
 from leadmill.parallel import concurrently, spread_if_small
-from leadmill.schemas import NAME_REVIEWS
 from leadmill.scratch import materialize
 
+# Just over the even odds of a model that has seen no labels, which therefore matches nothing.
+CUT_OFF = 0.51
+
 _PAIR = ("key_a", "key_b")
-_SHORTEST_STEM = 4
 
-# A word weighs less the more names use it.
-_WEIGHT = "aggregate({}, 0D, (total, entry) -> total + 1 / ln(1 + entry.names))"
+# A name is sought by up to this many words at once, among the names that have few enough such subsets.
+_ANCHOR_WORDS, _FEW_WORDS = 3, 8
+
+# Whether the words ``entry`` and ``other`` are spellings of one: a slip apart, or one cut short.
+_SHORTER = "least(length(entry.word), length(other.word))"
+_AKIN = f"""(levenshtein(entry.word, other.word, int(least({_SHORTER} div 3, 2))) >= 0
+    OR {_SHORTER} > 3 AND (startswith(entry.word, other.word) OR startswith(other.word, entry.word)))"""
 
-# How alike the names are and how far one contains the other, each by letters or by words, whichever
-# says more: a typo spoils the words and a reordering spoils the letters. Then the words that differ.
-_FEATURES = (
-    "greatest(score / 100, 2 * shared_weight / (weight_a + weight_b))",
-    "greatest(lcs / least(length(key_a), length(key_b)), shared_weight / least(weight_a, weight_b))",
-    "least(weight_a, weight_b) - shared_weight",
-)
+_RARITY = "int(log2(entry.names))"
 
 
 def learned_matches(
-    postings: DataFrame,
-    companies: DataFrame,
-    jobs: DataFrame,
-    blocklist: Blocklist,
-    opinions: DataFrame | None = None,
-    min_containment: float = 2 / 3,
-    test_share: float = 0.2,
+    postings: DataFrame, companies: DataFrame, opinions: DataFrame, train_before: datetime
 ) -> DataFrame:
-    """The plausible pairs of posted or stored keys, with their ``match_probability``.
+    """Every candidate pair of keys, ``key_a`` < ``key_b``, with the ``probability`` that it is one company.
 
-    A pair is plausible if it reaches the fixed score or is among the ``contained_pairs``. All such
-    pairs come once, with ``key_a`` < ``key_b``. The labels of ``test_share`` of them are held out,
-    so that the result shows its own accuracy. ``opinions`` has the columns of ``NAME_REVIEWS``.
+    Candidates are the pairs in ``opinions``, which has the columns of ``NAME_REVIEWS``, and any two
+    posted or stored keys that reach the fixed score or of which one has all the other's words. A pair's
+    ``label`` is the last definite opinion on it. Only labels given before ``train_before`` are learned
+    from, so the later ones show how well the model does.
     """
     spark = postings.sparkSession
-    judged = materialize(
-        _latest_opinions(NAME_REVIEWS.empty(spark) if opinions is None else opinions), "judged"
-    )
-    names, reposts = concurrently(
-        spark,
-        lambda: _describe_names(postings, companies, blocklist, judged),
-        lambda: materialize(_in_order(reposted_name_pairs(postings, jobs, companies)), "reposts"),
-    )
-    listed = names.where("listed")
-    contained, near = concurrently(
-        spark,
-        lambda: contained_pairs(listed, min_containment),
-        lambda: similar_pairs(listed.select("name_key")).drop("score"),
-    )
-    proposals = union_all(
-        [contained.union(near).withColumn("plausible", F.lit(True)), _contrasts(listed), judged]
-    )
-    pairs = proposals.groupBy(*_PAIR).agg(*(F.max(flag).alias(flag) for flag in ("plausible", "opinion")))
-    pairs = materialize(pairs, "pairs")
-    held_out = f"pmod(xxhash64(key_a, key_b), 1000) < {test_share} * 1000"
-    labelled = (
-        _compare(spread_if_small(pairs), names)
-        .join(reposts.distinct().withColumn("reposted", F.lit(True)), list(_PAIR), "left")
-        .selectExpr("*", "coalesce(opinion, reposted, domain_a = domain_b) AS label")
-        .selectExpr(
-            *_PAIR,
-            "score",
-            f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END"
-            " AS data_split",
-            "label",
-            "plausible",
-            f"array({', '.join(_FEATURES)}) AS measures",
-            "array_except(words_a.word || words_b.word, array_intersect(words_a, words_b).word) AS tokens",
-        )
-    )
-    rows = _with_features(materialize(labelled, "examples"))
-    model = models.fit_chance(rows, len(_FEATURES) + models.HASHED_FEATURES)
-    return models.with_chance(rows.where("plausible"), model, "match_probability").selectExpr(
-        "* EXCEPT (plausible, features)", "match_probability > 0.5 AS is_match"
-    )
-
-
-def _with_features(pairs: DataFrame) -> DataFrame:
-    """Replace the ``measures`` and the differing words in ``tokens`` by one sparse vector."""
-    hashed = models.hash_tokens(pairs).withColumnRenamed("features", "differing")
-    assembler = VectorAssembler(inputCols=["measures", "differing"], outputCol="features")
-    sized = VectorSizeHint(inputCol="measures", size=len(_FEATURES), handleInvalid="optimistic")
-    measured = sized.transform(hashed.withColumn("measures", array_to_vector("measures")))
-    return assembler.transform(measured).drop("measures", "differing", "tokens")
-
-
-def _latest_opinions(opinions: DataFrame) -> DataFrame:
-    """The last definite ``opinion`` on each pair of different, non-empty keys."""
-    keys = company_key("name_a"), company_key("name_b")
-    keyed = opinions.select(F.least(*keys).alias("key_a"), F.greatest(*keys).alias("key_b"), "*")
-    definite = keyed.where("same_company IS NOT NULL AND key_a NOT IN ('', key_b)")
-    return last_per(definite, _PAIR, ["reviewed_at", "review_id"]).selectExpr(
-        *_PAIR, "same_company AS opinion"
+    posted = named_postings(postings).select("name_key")
+    listed = posted.union(companies.select("normalized_key")).where("name_key <> ''").distinct()
+    judged, listed = concurrently(
+        spark, lambda: materialize(_latest_opinions(opinions), "judged"), lambda: materialize(listed, "keys")
     )
 
+    def by_words() -> tuple[DataFrame, DataFrame]:
+        names = with_word_counts(listed.union(judged.selectExpr("explode(array(key_a, key_b))")).distinct())
+        return names, contained_pairs(names.join(listed, "name_key", "left_semi"))
 
-def _describe_names(
-    postings: DataFrame, companies: DataFrame, blocklist: Blocklist, judged: DataFrame
-) -> DataFrame:
-    """Each key's usual ``domain``, and its ``words``, rarest first, with the ``names`` using each.
-
-    A key is ``listed`` unless it is known only from the ``judged`` pairs.
-    """
-    mentions = (
-        named_postings(postings)
-        .selectExpr("name_key", "company_site", "true AS listed")
-        .union(companies.where("normalized_key <> ''").selectExpr("normalized_key", "domain", "true"))
-        .union(judged.selectExpr("explode(array(key_a, key_b))", "string(NULL)", "false"))
-        .groupBy("name_key", "company_site", "listed")
-        .count()
-    )
-    usual_domain = F.expr("max(struct(domain IS NOT NULL, count, domain)).domain AS domain")
-    keys = (
-        clean_domains(mentions, "company_site", blocklist)
-        .groupBy("name_key")
-        .agg(usual_domain, F.max("listed").alias("listed"))
-    )
-    return with_word_counts(keys)
+    (names, contained), near = concurrently(spark, by_words, lambda: similar_pairs(listed))
+    candidates = union_all(found.select(*_PAIR) for found in (contained, near, judged)).distinct()
+    pairs = spread_if_small(materialize(candidates.join(judged, list(_PAIR), "left"), "pairs"))
+    split = models.split_by_time("label", "reviewed_at", instant(train_before))
+    examples = _with_differences(pairs, names).select(*_PAIR, "label", split.alias("data_split"), "tokens")
+    rows = models.hash_tokens(materialize(examples, "examples"))
+    scored = models.with_chance(rows, models.fit_chance(rows), "probability")
+    return scored.drop("tokens", "features").withColumn("is_match", F.col("probability") >= CUT_OFF)
 
 
 def with_word_counts(keys: DataFrame) -> DataFrame:
-    """Add to each distinct ``name_key`` its ``words``, rarest first, and store the result."""
-    uses = materialize(keys, "keys").selectExpr(
-        "*", "explode(array_distinct(split(name_key, ' '))) AS word"
-    )
+    """Each distinct ``name_key``, stored with its ``words``, rarest first, and the ``names`` using each."""
+    uses = keys.selectExpr("name_key", "explode(array_distinct(split(trim(name_key), ' +'))) AS word")
     usage = uses.groupBy("word").agg(F.count("*").alias("names"))
-    names = (
-        attach(uses, usage, ["word"])
-        .groupBy(*keys.columns)
-        .agg(F.expr("sort_array(collect_list(struct(names, word))) AS words"))
-    )
-    return materialize(names, "names")
+    words = F.expr("sort_array(collect_list(struct(names, word))) AS words")
+    return materialize(attach(uses, usage, ["word"]).groupBy("name_key").agg(words), "names")
 
 
-def _in_order(pairs: DataFrame, one: str = "name_key", other: str = "registry_key") -> DataFrame:
-    return pairs.where(f"{one} <> {other}").selectExpr(
-        f"least({one}, {other}) AS key_a", f"greatest({one}, {other}) AS key_b"
+def contained_pairs(names: DataFrame) -> DataFrame:
+    """The pairs of ``with_word_counts`` in which one has all the other's words; twice if both have."""
+    return (
+        _meetings(names)
+        .where("seeker <> holder AND size(array_except(sought, held)) = 0")
+        .selectExpr("least(seeker, holder) AS key_a", "greatest(seeker, holder) AS key_b")
     )
 
 
-def contained_pairs(names: DataFrame, min_containment: float, holders_per_task: int = 1024) -> DataFrame:
-    """Every pair in which one name holds words that carry ``min_containment`` of the other's weight.
+def _meetings(names: DataFrame) -> DataFrame:
+    """Each ``seeker`` with every ``holder`` of its rarest words.
 
-    A word is also held as the start of a longer one, as "tech" is in "technologies". A name seeks
-    partners by its rarest words, until those that remain could not reach the share on their own,
-    so no pair is missed. The holders of a frequent word are dealt out to several tasks.
+    Those are joined on together, so that even names made of common words meet few others. The odd
+    holder with very many words is found by the rarest word alone.
     """
-    needed = f"{min_containment}D * {_WEIGHT.format('words')} - 1e-9"
-    leading = f"filter(words, (_, at) -> {_WEIGHT.format('slice(words, at + 1, size(words))')} >= needed)"
-    sought = names.selectExpr("name_key AS seeker", "words", f"{needed} AS needed").selectExpr(
-        "*", f"explode(transform({leading}, entry -> xxhash64(entry.word))) AS anchor"
+    subsets = (
+        f"CASE WHEN size(held) > {places[-1]} THEN xxhash64({', '.join(f'held[{at}]' for at in places)}) END"
+        for count in range(1, _ANCHOR_WORDS + 1)
+        for places in combinations(range(_FEW_WORDS), count)
     )
-    sizes = f"sequence(least({_SHORTEST_STEM}, length(word)), length(word))"
-    stems = f"flatten(transform(words.word, word -> transform({sizes}, size -> xxhash64(left(word, size)))))"
-    held = names.selectExpr("name_key AS holder", f"explode(array_distinct({stems})) AS anchor")
-    held = materialize(held.join(sought.select("anchor").distinct(), "anchor", "left_semi"), "held")
-    shares = held.groupBy("anchor").agg(F.ceil(F.count("*") / holders_per_task).alias("shares"))
-    met = (
-        attach(held, shares, ["anchor"], "inner")
-        .withColumn("share", F.expr("pmod(xxhash64(holder), shares)"))
-        .hint("merge")
-        .join(
-            attach(sought, shares, ["anchor"], "inner").withColumn(
-                "share", F.expr("explode(sequence(0, shares - 1))")
-            ),
-            ["anchor", "share"],
-        )
+    anchors = f"""IF(size(held) <= {_FEW_WORDS},
+        array_compact(array({", ".join(subsets)})), transform(held, word -> xxhash64(word, 0)))"""
+    holders = names.selectExpr("name_key AS holder", "words.word AS held")
+    seekers = names.selectExpr("name_key AS seeker", "words.word AS sought")
+    rarest = f"array(xxhash64(slice(sought, 1, {_ANCHOR_WORDS})), xxhash64(sought[0], 0))"
+    # Spark's size estimates ignore the fan-out into anchors, so the strategy is not left to it.
+    return seekers.withColumn("anchor", F.explode(F.expr(rarest))).join(
+        holders.withColumn("anchor", F.explode(F.expr(anchors))).hint("merge"), "anchor"
     )
-    ending = f"if(length(entry.word) < {_SHORTEST_STEM}, ' ', '')"
-    shared = f"filter(words, entry -> contains(' ' || holder || ' ', ' ' || entry.word || {ending}))"
-    return _in_order(met.where(f"{_WEIGHT.format(shared)} >= needed"), "seeker", "holder")
 
 
-def _contrasts(names: DataFrame) -> DataFrame:
-    """Each name with one other that has its commonest word, for training only.
+def _latest_opinions(opinions: DataFrame) -> DataFrame:
+    """Each judged pair of different, non-empty keys, with its last definite ``label`` if it has one."""
+    keyed = spread_if_small(opinions).withColumns({name: company_key(name) for name in ("name_a", "name_b")})
+    pairs = keyed.selectExpr("least(name_a, name_b) AS key_a", "greatest(name_a, name_b) AS key_b", "*")
+    order = [F.expr("same_company IS NOT NULL"), "reviewed_at", "review_id"]
+    latest = last_per(pairs.where("key_a NOT IN ('', key_b)"), _PAIR, order)
+    return latest.selectExpr(*_PAIR, "same_company AS label", "reviewed_at")
 
-    Nearly all candidates are true matches, so on their own they would teach the model to say yes.
-    """
-    by_word = names.selectExpr("name_key", "element_at(words, -1).word AS word")
-    partners = by_word.groupBy("word").agg(F.expr("min_by(name_key, xxhash64(name_key)) AS partner"))
-    pairs = _in_order(attach(by_word, partners, ["word"]), other="partner")
-    return pairs.withColumn("plausible", F.lit(False))
 
+def _with_differences(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the ``tokens`` that describe how the two names differ.
 
-def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """Add both names' domains, the fixed ``score``, and the terms of ``_FEATURES``."""
+    A word that only one name has is *respelt* if the other has one akin to it, or has the same
+    letters without the same spaces. Otherwise it is *extra*.
+    """
     for side in "ab":
-        described = names.drop("listed").toDF(f"key_{side}", f"domain_{side}", f"words_{side}")
-        pairs = pairs.join(described, f"key_{side}", "left")
-    return pairs.withColumns(
-        {
-            "lcs": common_length(*_PAIR),
-            "weight_a": F.expr(_WEIGHT.format("words_a")),
-            "weight_b": F.expr(_WEIGHT.format("words_b")),
-            "shared_weight": F.expr(_WEIGHT.format("array_intersect(words_a, words_b)")),
-        }
-    ).withColumn("score", match_score(F.col("lcs"), *_PAIR))
+        pairs = pairs.join(names.toDF(f"key_{side}", f"words_{side}"), f"key_{side}")
+    sides = ("ab", "ba")
+    own = {f"own_{this}": f"array_except(words_{this}, words_{that})" for this, that in sides}
+    extra = {
+        f"extra_{this}": f"""filter(own_{this}, entry -> NOT exists(own_{that}, other -> {_AKIN})
+            AND NOT (length(entry.word) > 3 AND contains(replace(key_{that}, ' '), entry.word)))"""
+        for this, that in sides
+    }
+    overall = {
+        "extras": "int(size(extra_a) > 0) + int(size(extra_b) > 0)",
+        "shared": "array_intersect(words_a, words_b)",
+    }
+    for step in (own, extra, overall):
+        pairs = pairs.withColumns({name: F.expr(value) for name, value in step.items()})
+
+    respellings = f"""transform(filter(own_b, other -> {_AKIN}), other -> concat_ws(':', 'respelt',
+        levenshtein(entry.word, other.word),
+        abs(length(entry.word) - length(other.word)),
+        int(log(8, greatest(entry.names, other.names)))))"""
+    rarest_extra = (f"coalesce(int(log(4, get(extra_{side}, 0).names)), -1)" for side in "ab")
+    tokens = (
+        "transform(extra_a || extra_b, entry -> 'extra:' || entry.word)",
+        "transform(extra_a || extra_b, entry -> concat_ws(':', 'extra', extras, entry.word))",
+        f"transform(extra_a || extra_b, entry -> concat_ws(':', 'extra rarity', extras, {_RARITY}))",
+        f"flatten(transform(own_a, entry -> {respellings}))",
+        f"transform(slice(shared, 1, 2), (entry, at) -> concat_ws(':', 'shared', extras, at, {_RARITY}))",
+        f"""array(
+            'sides:' || extras,
+            'edits:' || levenshtein(replace(key_a, ' '), replace(key_b, ' '), 4),
+            'rarest:' || string(sort_array(array({", ".join(rarest_extra)}))),
+            'sizes:' || string(sort_array(array(size(extra_a), size(extra_b)))))""",
+    )
+    return pairs.withColumn("tokens", F.expr(" || ".join(tokens)))

@@ -10,6 +10,7 @@ from leadmill.sources.inputs import Inputs
 
 # The default ends of the training periods. Labels from then on are held out for testing.
 VERDICT_CUTOFF = datetime(2025, 4, 15, tzinfo=UTC)
+OPINION_CUTOFF = datetime(2025, 4, 15, tzinfo=UTC)
 VERIFICATION_CUTOFF = datetime(2025, 6, 5, tzinfo=UTC)
 
 
@@ -37,11 +38,12 @@ def learned_title_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_role.flag_off_role(inputs.read(POSTINGS), model)
 
 
-def learned_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_name_matcher(
+    spark: SparkSession, data_dir: str, train_before: datetime = OPINION_CUTOFF
+) -> DataFrame:
     """The chance that two employer names are one company, even if reordered or extended."""
-    inputs = Inputs(spark, data_dir)
-    tables = map(inputs.read, (POSTINGS, COMPANIES, JOBS))
-    return name_matcher.learned_matches(*tables, inputs.blocklist, inputs.read(NAME_REVIEWS))
+    tables = map(Inputs(spark, data_dir).read, (POSTINGS, COMPANIES, NAME_REVIEWS))
+    return name_matcher.learned_matches(*tables, train_before)
 
 
 def industry_segments(spark: SparkSession, data_dir: str) -> DataFrame:

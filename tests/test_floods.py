@@ -7,13 +7,12 @@ from string import ascii_lowercase
 
 from leadmill.learning.name_matcher import learned_matches
 from leadmill.operators import dedupe, matching
-from leadmill.operators.domains import Blocklist
 from leadmill.operators.floods import connecting_pairs
 from leadmill.reports.tuning import match_threshold_sweep
-from leadmill.schemas import BLOCKED_DOMAINS, COMPANIES, JOBS, POSTINGS
+from leadmill.schemas import COMPANIES, NAME_REVIEWS, POSTINGS
 from tests import brute_force
 from tests.scenario import company
-from tests.support import columns, frame, tuples
+from tests.support import RUN_TIME, columns, frame, tuples
 
 
 @cache
@@ -100,6 +99,6 @@ def test_the_threshold_sweep_counts_a_flood_exactly(spark):
 
 def test_the_learned_matcher_gives_every_pair_of_a_flood_once_and_in_order(spark):
     companies = frame(spark, COMPANIES, [company(number, key) for number, key in enumerate(flooded_keys())])
-    nothing = Blocklist(frame(spark, BLOCKED_DOMAINS, []))
-    pairs = learned_matches(frame(spark, POSTINGS, []), companies, frame(spark, JOBS, []), nothing)
-    assert sorted(tuples(pairs.where("score >= 90"), "key_a", "key_b")) == sorted(all_pairs())
+    pairs = learned_matches(POSTINGS.empty(spark), companies, NAME_REVIEWS.empty(spark), RUN_TIME)
+    found = [(row.key_a, row.key_b) for row in pairs.where("NOT is_match").collect()]
+    assert sorted(pair for pair in found if brute_force.matches(*pair)) == sorted(all_pairs())

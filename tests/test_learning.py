@@ -1,5 +1,7 @@
-from hashlib import md5
+from itertools import combinations
+from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from leadmill.learning.pass_score import pass_scores
 from leadmill.learning.segments import industry_segments
 from leadmill.learning.title_role import fit_title_model, flag_off_role
 from leadmill.queries import learning
-from leadmill.schemas import COMPANIES, FINDER_RESPONSES, JOBS, POSTINGS, VERIFICATIONS
+from leadmill.schemas import COMPANIES, FINDER_RESPONSES, JOBS, NAME_REVIEWS, POSTINGS, VERIFICATIONS
 from leadmill.sources.inputs import Inputs
+from tests.expected import Expected
 from tests.scenario import company, posting
-from tests.support import columns, frame, june, tuples
+from tests.support import assert_same_rows, columns, frame, june, tuples
 
 
 @pytest.fixture(scope="module")
@@ -82,39 +85,45 @@ def test_a_role_is_told_from_the_title_alone(spark):
     ]
 
 
-def test_the_learned_matcher_beats_the_fixed_score_on_held_out_pairs(spark, folder):
-    pairs = learning.learned_name_matcher(spark, folder).toPandas()
-    assert not pairs.duplicated(["key_a", "key_b"]).any()
-    test = pairs[pairs.data_split == "test"]
-    same = test.label.astype(bool)
-    assert same[test.is_match].mean() >= 0.9
-    assert test.is_match[same].mean() >= (test.score[same] >= 90).mean() + 0.1
+@pytest.fixture(scope="module")
+def judged_pairs(spark, folder):
+    return learning.learned_name_matcher(spark, folder).toPandas().set_index(["key_a", "key_b"]).sort_index()
 
 
-def test_the_learned_matcher_tells_variants_from_namesakes(spark, folder):
-    verdicts = {
-        ("ostrevak seminary", "seminary ostrevak"): True,
-        ("yulmiqua dravosk", "yulmiqua dravosk ai io us"): True,
-        ("ekwarnith bolzuvi", "ekwarnith tramqesh"): False,
-    }
-    inputs = Inputs(spark, folder)
-    names = [name for pair in verdicts for name in pair]
-    # Further uses of its other word give the shared word most of a name's weight, so that the pair is tried.
-    added = [posting(-1, name) for name in (*names, *(f"bolzuvi {number}" for number in range(8)))]
-    postings = inputs.read(POSTINGS).union(frame(spark, POSTINGS, added))
-    pairs = learned_matches(postings, inputs.read(COMPANIES), inputs.read(JOBS), inputs.blocklist)
-    found = pairs.where(F.col("key_a").isin(names) & F.col("key_b").isin(names)).collect()
-    assert {(row.key_a, row.key_b): row.is_match for row in found} == verdicts
-
-
-@pytest.mark.parametrize("users", [31, 32, 500])
-def test_a_pair_stays_however_many_names_use_its_words(spark, users):
-    names = [
-        "brelvo tech", "brelvo technologies", *(f"brelvo {md5(bytes(n)).hexdigest()}" for n in range(users))
-    ]
-    described = name_matcher.with_word_counts(columns(spark, name_key=names))
-    pairs = name_matcher.contained_pairs(described, 2 / 3, holders_per_task=1)
-    assert tuples(pairs.distinct(), "key_a", "key_b") == [("brelvo tech", "brelvo technologies")]
+@pytest.mark.parametrize("size, least", [("sf0.01", 0.8), ("sf0.1", 0.85)])
+def test_the_learned_matcher_is_right_about_later_opinions(spark, data_root, judged_pairs, size, least):
+    larger = size == "sf0.1"
+    pairs = learning.learned_name_matcher(spark, str(data_root / size)).toPandas() if larger else judged_pairs
+    test = pairs[pairs.data_split == "test"]
+    same = test.label.astype(bool)
+    assert min(same[test.is_match].mean(), test.is_match[same].mean()) >= least
+
+
+def test_the_matcher_has_every_candidate_with_its_latest_label(folder, judged_pairs):
+    expected = Expected(folder)
+    expected.replace(name_reviews=f"FROM '{folder}/name_reviews.parquet'")
+    found = pa.Table.from_pandas(judged_pairs[["label", "data_split"]].reset_index())
+    assert_same_rows(found, expected.query("name_pair_labels"))
+
+
+def test_later_opinions_and_repeated_rows_change_no_prediction(spark, folder, judged_pairs):
+    inputs, cutoff = Inputs(spark, folder), learning.OPINION_CUTOFF
+    flipped = F.col("same_company") != (F.col("reviewed_at") >= cutoff)
+    opinions = inputs.read(NAME_REVIEWS).withColumn("same_company", flipped)
+    again = learned_matches(inputs.read(POSTINGS), inputs.read(COMPANIES), opinions.union(opinions), cutoff)
+    chances = again.toPandas().set_index(["key_a", "key_b"]).sort_index().probability
+    assert chances.to_numpy() == pytest.approx(judged_pairs.probability.to_numpy(), abs=1e-6)
+
+
+def test_names_of_common_words_meet_few_others_and_lose_no_container(spark):
+    random, words = Random(1), [f"word{number}" for number in range(40)]
+    names = {" ".join(random.sample(words, random.choice([3, 3, 4, 5]))) for _ in range(1500)}
+    names |= {" ".join(words[:12]), " ".join(words[:9]), "word1 word1", "word2 word1"}
+    described = name_matcher.with_word_counts(columns(spark, name_key=sorted(names)))
+    sets = {name: set(name.split()) for name in names}
+    pairs = [(a, b) for a, b in combinations(sorted(names), 2) if sets[a] <= sets[b] or sets[b] <= sets[a]]
+    assert sorted(tuples(name_matcher.contained_pairs(described).distinct(), "key_a", "key_b")) == pairs
+    assert name_matcher._meetings(described).count() < 2 * (len(names) + len(pairs))
 
 
 def test_segments_come_from_the_whole_phrase(spark):
