@@ -9,29 +9,30 @@ Feng, PVLDB 2011) to a distance without substitutions.
 A piece such as the end of "staffing" is shared by a fixed share of all names, so the work in its
 bucket would grow quadratically. Such a crowded bucket is the same problem on what remains of its
 keys, and is cut again, this time where those keys differ. Keys such as "customer 000001234" differ
-in too few places for that. They are joined on every way of deleting the characters that a match
-may lack, so that two of them meet only if they do match. A bucket that is still crowded is salted.
-No candidate is ever dropped.
+in too few places for that, and are joined on the signatures of ``templates``. Each bucket takes the
+way that should cost it less, and one that is still crowded is salted. No candidate is ever dropped.
 
 The index and the probes are tables with these columns:
 
 - ``key``, ``mask``: the whole key and its ``letter_mask``
 - ``size``, ``budget``: the indexed key's length and the edits that a match may need
 - ``growth`` (probes only): by how much the probing key is longer
-- ``first_piece`` (probes only): the number of the first piece that was taken
 - ``bucket``: a hash of the length, the budget and the pieces taken so far
-- ``rest``: the key without those pieces
+- ``rest``: what may be cut again: on both sides the key without those pieces, or on both all of it
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.similarity import letter_mask
-from leadmill.operators.relational import attach, union_all
+from leadmill.operators import templates
+from leadmill.operators.relational import union_all
+from leadmill.parallel import concurrently
 from leadmill.scratch import materialize
 
 # A crowded bucket is listed in 16 bytes, so a list of up to this many is safe to broadcast.
@@ -39,18 +40,17 @@ _BROADCAST_BUCKETS = 1_000_000
 
 _KEYS_TO_CHOOSE_CUTS = 128
 
-# Deletions take the place of a cut whose weakest piece has fewer distinct values than this. Their
-# number is a power of the budget, so they only serve up to a small one.
-_STRONG_PIECE = 64
-_MOST_DELETIONS = 3
+# A key's stored signatures grow with the square of its budget, so outsize keys are cut only on demand.
+_MOST_SIGNED_BUDGET = 24
+
+_PROBES_PER_KEY = "pow(budget / 2 + 1, 2)"
 
 
 @dataclass(frozen=True)
 class Blocking:
-    """How candidates are found. Only ``probe_kinds`` can make the join miss a match.
+    """How candidates are found. No setting changes the result.
 
     Attributes:
-        probe_kinds: If any are given, only these combinations of growth and piece are probed.
         rare_length: Keys of a length that at most this many share are compared uncut.
         broadcast_bytes: Probes that are certain to be no larger are sent to the index, which then
             needs no shuffle.
@@ -59,7 +59,6 @@ class Blocking:
         recuts: How often a crowded bucket may be cut again before it is salted.
     """
 
-    probe_kinds: tuple[tuple[int, int], ...] = ()
     rare_length: int = 8
     broadcast_bytes: int = 64 * 2**20
     crowded_bucket: int = 1024
@@ -83,8 +82,7 @@ def first_buckets(
     indexed: Keys, probing: Keys, threshold: int, blocking: Blocking, one_way: bool
 ) -> Buckets:
     """Cut all keys evenly. If ``one_way``, a key only probes those that are at least as long."""
-    shortest = f"int(ceil(own * {threshold} / {200 - threshold}))"
-    longest = f"int(floor(own * {200 - threshold} / {threshold}))"
+    shortest, longest = _partner_lengths(threshold)
     probing_lengths = _present(probing.lengths, shortest, "own" if one_way else longest)
     indexed_lengths = _present(indexed.lengths, "own" if one_way else shortest, longest)
 
@@ -92,19 +90,34 @@ def first_buckets(
     index = _masked(indexed.rows).selectExpr(
         "key", "mask", "own AS size", f"explode(array_distinct({budgets})) AS budget"
     )
-    budget = _budget("own + size", threshold)
-    probes = (
-        _masked(probing.rows)
-        .selectExpr("*", f"explode({indexed_lengths}) AS size")
-        .selectExpr("key", "mask", "size", f"{budget} AS budget", "own - size AS growth")
+    probes = _probes(probing.rows, indexed_lengths, threshold)
+    rare = [length for length, keys in indexed.lengths.items() if keys <= blocking.rare_length]
+    return Buckets(_take_pieces(_cut_evenly(index, rare)), _take_pieces(_shifted(_cut_evenly(probes, rare))))
+
+
+def sign_keys(keys: DataFrame, threshold: int) -> DataFrame:
+    """Add to each non-empty ``key`` its ``size``, ``mask`` and ``signatures``, in a form fit to be stored.
+
+    The signatures are its buckets for every budget that a partner of any length may need, at this
+    ``threshold`` or a stricter one. They are null for an outsize key.
+    """
+    start, end = "piece * size div (budget + 1)", "(piece + 1) * size div (budget + 1)"
+    bucket = f"xxhash64(xxhash64(size, budget), piece, substr(key, int({start}) + 1, int({end} - {start})))"
+    pieces = f"transform(sequence(0, budget), piece -> named_struct('budget', budget, 'bucket', {bucket}))"
+    most = f"int(greatest(2 * size * {100 - threshold}L div {threshold}, 1))"
+    signatures = f"flatten(transform(sequence(1, {most}), budget -> {pieces}))"
+    return (
+        keys.where("key <> ''")
+        .withColumns({"size": F.length("key"), "mask": letter_mask("key")})
+        .withColumn("signatures", F.expr(f"CASE WHEN {most} <= {_MOST_SIGNED_BUDGET} THEN {signatures} END"))
     )
 
-    rare = [length for length, keys in indexed.lengths.items() if keys <= blocking.rare_length]
-    index, probes = (_cut_evenly(side, rare) for side in (index, probes))
-    if kinds := blocking.probe_kinds:
-        index = index.where(F.col("piece").isin([piece for _, piece in kinds]))
-        probes = probes.where(" OR ".join(f"growth = {g} AND piece = {p}" for g, p in kinds))
-    return _take_pieces(index, probes.selectExpr("*", "piece AS first_piece"))
+
+def signed_buckets(signed: DataFrame, probing: DataFrame, threshold: int) -> Buckets:
+    """The buckets that ``sign_keys`` stored, and the probes for partners of every possible length."""
+    index = signed.selectExpr("key", "mask", "size", "key AS rest", "inline(signatures)")
+    probes = _probes(probing, f"sequence({', '.join(_partner_lengths(threshold))})", threshold)
+    return Buckets(index, _take_pieces(_shifted(_cut_evenly(probes, []))).withColumn("rest", F.col("key")))
 
 
 def probe_bytes_at_most(lengths: dict[int, int], threshold: int) -> float:
@@ -149,23 +162,69 @@ def thin_out(buckets: Buckets, blocking: Blocking, tasks: int) -> Buckets:
 
     crowded = crowded.hint("broadcast" if found <= _BROADCAST_BUCKETS else "merge")
     parts = [Buckets(*(side.join(crowded, "bucket", "left_anti") for side in buckets))]
-    crowd = [
-        materialize(side.join(crowded, "bucket"), "crowd").repartition(tasks, "key")
-        for side in buckets
-    ]
+    spark = crowded.sparkSession
+    sides = (partial(materialize, side.join(crowded, "bucket"), "crowd") for side in buckets)
+    crowd = Buckets(*concurrently(spark, *sides))
     if blocking.recuts:
-        cuts = materialize(_cut_where_keys_differ(crowd[0]), "cuts")
-        finer = _take_pieces(*(side.drop("members").join(cuts, "bucket") for side in crowd))
-        parts.append(thin_out(finer, replace(blocking, recuts=blocking.recuts - 1), tasks))
-        crowd = [side.join(cuts, "bucket", "left_anti") for side in crowd]
-        few_edits = F.col("budget") <= _MOST_DELETIONS
-        shortened = _delete_characters(*(side.where(few_edits).drop("members") for side in crowd))
-        parts.append(thin_out(shortened, replace(blocking, recuts=0), tasks))
-        crowd = [side.where(~few_edits) for side in crowd]
-    parts.append(_salt(*crowd, blocking))
+        recut, templated = _refine(crowd, tasks)
+        parts += concurrently(
+            spark,
+            lambda: thin_out(recut, replace(blocking, recuts=blocking.recuts - 1), tasks),
+            lambda: thin_out(templated, replace(blocking, recuts=0), tasks),
+        )
+    else:
+        parts.append(_salt(*(side.repartition(tasks, "key") for side in crowd), blocking))
     return Buckets(*map(union_all, zip(*parts)))
 
 
+def _refine(crowd: Buckets, tasks: int) -> tuple[Buckets, Buckets]:
+    """The crowded buckets that are cheaper cut again, and the others filed under template signatures."""
+    sample = crowd.index.where(f"pmod(xxhash64(key, 'cuts'), members) < {_KEYS_TO_CHOOSE_CUTS}")
+    loads = crowd.probes.groupBy("bucket", "budget", "growth", F.col("members").alias("held")).agg(
+        F.count("*").alias("asking")
+    )
+
+    def choose_windows() -> DataFrame:
+        shared = materialize(templates.templates_of(sample), "templates")
+        return materialize(templates.choose_windows(loads, sample, shared), "windows")
+
+    cuts, windows = concurrently(
+        sample.sparkSession, lambda: materialize(_cut_where_keys_differ(sample), "cuts"), choose_windows
+    )
+    per_probe = f"1 + {templates.COMPARISON_COST} * held * chance"
+    cost_of_cuts = f"max(held * (budget + 1)) + sum(asking * {_PROBES_PER_KEY} * ({per_probe}))"
+    cheaper_cut = materialize(
+        windows.join(cuts.groupBy("bucket").agg(F.avg("chance").alias("chance")), "bucket")
+        .groupBy("bucket")
+        .agg(F.expr(f"{cost_of_cuts} < sum(cost) AS cheaper"))
+        .where("cheaper"),
+        "cheaper-cut",
+    )
+    cuts = cuts.join(cheaper_cut, "bucket", "left_semi").drop("chance")
+    windows = windows.join(cheaper_cut, "bucket", "left_anti").drop("budget")
+    index, probes = (side.drop("members").join(cuts, "bucket").repartition(tasks, "key") for side in crowd)
+    filed, seeking = crowd.index.join(windows, "bucket"), crowd.probes.join(windows, ["bucket", "growth"])
+    return Buckets(_take_pieces(index), _take_pieces(_shifted(probes))), Buckets(
+        templates.by_subsequences(filed, templates.INDEXED_SPARE, tasks).drop("growth"),
+        templates.by_subsequences(seeking, templates.PROBING_SPARE, tasks),
+    )
+
+
+def _partner_lengths(threshold: int) -> tuple[str, str]:
+    """The least and the greatest length of a key that can match one of the length ``own``."""
+    return (
+        f"int(ceil(own * {threshold} / {200 - threshold}))",
+        f"int(floor(own * {200 - threshold} / {threshold}))",
+    )
+
+
+def _probes(keys: DataFrame, sizes: str, threshold: int) -> DataFrame:
+    """A row for each key and each of the ``sizes`` that it seeks."""
+    budget = _budget("own + size", threshold)
+    sized = _masked(keys).selectExpr("*", f"explode({sizes}) AS size")
+    return sized.selectExpr("key", "mask", "size", f"{budget} AS budget", "own - size AS growth")
+
+
 def _int_array(values: Iterable[int]) -> str:
     return f"CAST(array({', '.join(map(str, sorted(values)))}) AS array<int>)"
 
@@ -204,78 +263,53 @@ def _cut_evenly(entries: DataFrame, rare_lengths: list[int]) -> DataFrame:
     )
 
 
-def _cut_where_keys_differ(index: DataFrame) -> DataFrame:
+def _cut_where_keys_differ(sample: DataFrame) -> DataFrame:
     """Pieces of equal information, for each bucket in which they should halve the comparisons.
 
-    A place's information is minus the log of the chance that two of the keys agree on it. Any cuts
-    find all matches, so a sample of each bucket is enough to choose them.
+    Any cuts find all matches, so a sample of each bucket is enough to choose them. Each comes with
+    the ``chance`` that two keys agree on it.
     """
-    places = (
-        index.where(f"pmod(xxhash64(key, 'cuts'), members) < {_KEYS_TO_CHOOSE_CUTS}")
-        .selectExpr("bucket", "budget", "posexplode(split(rest, '')) AS (place, letter)")
-        .groupBy("bucket", "budget", "place", "letter")
-        .agg(F.expr("double(count(*)) AS keys"))
-        .groupBy("bucket", "budget", "place")
-        .agg(F.expr("greatest(2 * ln(sum(keys)) - ln(sum(keys * keys)), 1e-6) AS information"))
-    )
     bucket = Window.partitionBy("bucket")
     return (
-        places.withColumns(
+        templates.place_information(sample, "rest")
+        .withColumns(
             {
                 "total": F.sum("information").over(bucket),
                 "running": F.sum("information").over(bucket.orderBy("place")),
                 "pieces": F.expr("budget + 1"),
-                "probes_per_key": F.expr("pow(budget / 2 + 1, 2)"),
             }
         )
-        .where("total / pieces > ln(2 * probes_per_key)")
+        .where(f"total / pieces > ln(2 * {_PROBES_PER_KEY})")
         .withColumn("piece", F.expr("int((running - information / 2) / total * pieces)"))
         .groupBy("bucket", "pieces", "piece")
         .agg(
             F.min("place").alias("start"),
             F.expr("int(count(*)) AS width"),
-            F.sum("information").alias("information"),
+            F.expr("exp(-sum(information)) AS chance"),
         )
-        .where(f"pieces > {_MOST_DELETIONS + 1} OR information > ln({_STRONG_PIECE})")
         .withColumn("filled", F.count("*").over(bucket))
         .where("filled = pieces")
-        .select("bucket", "piece", "start", "width")
+        .select("bucket", "piece", "start", "width", "chance")
     )
 
 
-def _take_pieces(index: DataFrame, probes: DataFrame) -> Buckets:
-    """Move each row's piece out of ``rest`` and into ``bucket``.
+def _shifted(probes: DataFrame) -> DataFrame:
+    """Each probe at every ``start`` to which the edits before and after its piece can have shifted it.
 
-    A probe does so at every ``start`` to which the edits before and after the piece can have shifted
-    it. Their number is known, so one more insertion also means one deletion less: a step of two.
+    Their number is known, so one more insertion also means one deletion less: a step of two.
     """
     first = "start + greatest(-piece, growth - (budget - piece))"
     last = "start + least(piece, growth + (budget - piece))"
-    shifted = probes.selectExpr("* EXCEPT (start)", f"explode(sequence({first}, {last}, 2)) AS start")
-    taken = (
+    return probes.selectExpr("* EXCEPT (start)", f"explode(sequence({first}, {last}, 2)) AS start")
+
+
+def _take_pieces(entries: DataFrame) -> DataFrame:
+    """Move each row's piece out of ``rest`` and into ``bucket``."""
+    return entries.selectExpr(
         "* EXCEPT (bucket, rest, piece, start, width)",
         "xxhash64(bucket, piece, substr(rest, start + 1, width)) AS bucket",
         "substr(rest, 1, start) || substr(rest, start + width + 1) AS rest",
     )
-    return Buckets(index.selectExpr(*taken), shifted.selectExpr(*taken))
-
-
-def _delete_characters(index: DataFrame, probes: DataFrame) -> Buckets:
-    """Move into ``bucket`` each subsequence of ``rest`` that is just long enough for a match."""
-    growths = probes.select("bucket", "growth").distinct()
-
-    def shortened(side: DataFrame, deletions: str) -> DataFrame:
-        one_less = "transform(sequence(1, greatest(length(text), 1)), at -> overlay(text, '', at, 1))"
-        subsequences = f"""aggregate(array_repeat(0, int({deletions})), array(rest),
-            (texts, _) -> array_distinct(flatten(transform(texts, text -> {one_less}))))"""
-        return side.selectExpr("* EXCEPT (rest)", f"explode({subsequences}) AS rest").selectExpr(
-            "* EXCEPT (bucket, rest)", "xxhash64(bucket, rest) AS bucket", "'' AS rest"
-        )
-
-    return Buckets(
-        shortened(attach(index, growths, ["bucket"], "inner"), "(budget - growth) div 2").drop("growth"),
-        shortened(probes, "(budget + growth) div 2"),
-    )
 
 
 def _salt(index: DataFrame, probes: DataFrame, blocking: Blocking) -> Buckets:

@@ -4,11 +4,6 @@
 of them inside the join, and the few that remain are scored exactly.
 """
 
-from bisect import bisect_right
-from dataclasses import replace
-from itertools import accumulate
-from math import sqrt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,27 +17,18 @@ from leadmill.operators.blocking import (
     first_buckets,
     looks_crowded,
     probe_bytes_at_most,
+    signed_buckets,
     thin_out,
 )
+from leadmill.operators.templates import INDEXED_SPARE, PROBING_SPARE
 from leadmill.parallel import concurrently, task_count
 from leadmill.scratch import materialize_only
 
-EXACT = Blocking()
-
-# A piece must mean the same in a sample as in the whole, however rare its keys' length is there.
-_ALWAYS_CUT = Blocking(rare_length=0)
-
 _PAIR = ("left_key", "right_key")
 
-# Sampling this many times sqrt(n) of n keys yields about the same number of pairs for any n.
-_SAMPLE_FACTOR = 60
-
-# Kinds of probe that a sample never shows stand for fewer sampled pairs than this, 999 times in 1,000.
-_UNSEEN_PAIRS = 7
-
 
 def similar_pairs(
-    keys: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = EXACT
+    keys: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = Blocking()
 ) -> DataFrame:
     """The matching pairs of different keys, as ``key_a`` < ``key_b`` and ``score``.
 
@@ -54,73 +40,84 @@ def similar_pairs(
 
 
 def similarity_join(
-    left: DataFrame, right: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = EXACT
+    left: DataFrame, right: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = Blocking()
 ) -> DataFrame:
     """Each ``left_key`` and different ``right_key`` that match, with their ``score``.
 
     Each side is one column of distinct values and is read more than once. A right key costs a
     fifth of a left one, so the larger table belongs on the right.
     """
-    return _matches(left, right, threshold, blocking, one_way=False).drop("first_piece")
+    return _matches(left, right, threshold, blocking, one_way=False)
 
 
-def most_similar_pairs(
-    keys: DataFrame, threshold: int = MATCH_THRESHOLD, recall: float = 0.9
+def join_signed(
+    left: DataFrame, signed: DataFrame, threshold: int = MATCH_THRESHOLD, blocking: Blocking = Blocking()
 ) -> DataFrame:
-    """At least the share ``recall`` of the ``similar_pairs``, with high probability, for less work.
+    """``similarity_join`` with a right side that ``sign_keys`` has prepared at this threshold or a looser.
 
-    The exact join probes for every way in which edits could be scattered, but real variants differ
-    in few ways. So only the kinds of probe that pay off on a sample of these keys are sent.
+    Only the left keys are cut. If they are few, ``signed`` is merely scanned, and never shuffled.
     """
-    kinds = productive_probes(keys, threshold, recall)
-    return similar_pairs(keys, threshold, replace(_ALWAYS_CUT, probe_kinds=kinds))
-
-
-def productive_probes(keys: DataFrame, threshold: int, recall: float) -> tuple[tuple[int, int], ...]:
-    """The kinds of probe that miss, on a sample, only a third of what ``recall`` allows.
-
-    Part of that allowance is set aside for the pairs outside the sample. If it doesn't even cover
-    those, nothing can be left out, and the empty result stands for all kinds.
-    """
-    rate = min(1.0, _SAMPLE_FACTOR / sqrt(keys.count() or 1))
-    sample = keys.toDF("key").where(f"pmod(xxhash64(key, 'recall'), 1000000) < {rate} * 1000000")
-    pairs = _matches(sample, sample, threshold, _ALWAYS_CUT, one_way=True)
-    by_kind = pairs.groupBy(F.expr("length(left_key) - length(right_key)"), "first_piece").count()
-    yields = sorted((found, growth, piece) for growth, piece, found in by_kind.collect())
-    missed = list(accumulate(found for found, *_ in yields))
-    allowance = sum(missed[-1:]) * (1 - recall) / 3 - _UNSEEN_PAIRS * (1 - rate**2)
-    kept = yields[bisect_right(missed, allowance) :] if allowance >= 0 else []
-    return tuple((growth, piece) for _, growth, piece in kept)
+    _check(threshold)
+    probing, outsize = _measure(left, signed.where("signatures IS NULL").select("key"))
+    asking = sum(probing.lengths.values())
+    crowded = asking > blocking.crowded_bucket and looks_crowded(signed, threshold, blocking)
+    tasks = _tasks(left, asking + (signed.count() if crowded else 0))
+    buckets = signed_buckets(signed, probing.rows.repartition(tasks, F.xxhash64("key")), threshold)
+    matches = _scored(buckets, probing, threshold, blocking, tasks, crowded, one_way=False)
+    longest = max(probing.lengths, default=0) * (200 - threshold) // threshold
+    if any(length <= longest for length in outsize.lengths):
+        matches = matches.union(similarity_join(left, outsize.rows, threshold, blocking))
+    return matches
 
 
 def _matches(
     left: DataFrame, right: DataFrame, threshold: int, blocking: Blocking, one_way: bool
 ) -> DataFrame:
     """Let ``left`` probe ``right``. If ``one_way``, a pair is only sought from its shorter key."""
-    if not 0 < threshold <= 100:
-        raise ValueError(f"threshold must be 1 to 100, got {threshold}")
-    spark = left.sparkSession
+    _check(threshold)
     sides, crowded = concurrently(
-        spark, lambda: _measure(left, right), lambda: looks_crowded(right.toDF("key"), threshold, blocking)
+        left.sparkSession,
+        lambda: _measure(left, right),
+        lambda: looks_crowded(right.toDF("key"), threshold, blocking),
     )
-    total = sum(sum(side.lengths.values()) for side in sides)
-    tasks = task_count(spark, total, least_per_task=2_000, most_per_task=200_000)
+    tasks = _tasks(left, sum(sum(side.lengths.values()) for side in sides))
     probing, indexed = (
         Keys(side.rows.repartition(tasks, F.xxhash64("key")), side.lengths) for side in sides
     )
     buckets = first_buckets(indexed, probing, threshold, blocking, one_way)
+    return _scored(buckets, probing, threshold, blocking, tasks, crowded, one_way)
+
+
+def _check(threshold: int) -> None:
+    if not 0 < threshold <= 100:
+        raise ValueError(f"threshold must be 1 to 100, got {threshold}")
 
-    def scored(chosen: Buckets, strategy: str) -> DataFrame:
+
+def _tasks(like: DataFrame, keys: int) -> int:
+    return task_count(like.sparkSession, keys, least_per_task=2_000, most_per_task=200_000)
+
+
+def _scored(
+    buckets: Buckets,
+    probing: Keys,
+    threshold: int,
+    blocking: Blocking,
+    tasks: int,
+    crowded: bool,
+    one_way: bool,
+) -> DataFrame:
+    def verified(chosen: Buckets, strategy: str) -> DataFrame:
         return _verify(_candidates(chosen, one_way, strategy), threshold, tasks)
 
     # A few probing keys make only a linear number of comparisons, even in a crowded bucket.
     if crowded and sum(probing.lengths.values()) > blocking.crowded_bucket:
+        spark = probing.rows.sparkSession
         return materialize_only(
-            spark, lambda: scored(thin_out(buckets, blocking, tasks), "merge"), "matches"
+            spark, lambda: verified(thin_out(buckets, blocking, tasks), "merge"), "matches"
         )
     # Spark's size estimates ignore the fan-out into pieces, so the strategy is not left to it.
     small = probe_bytes_at_most(probing.lengths, threshold) <= blocking.broadcast_bytes
-    return scored(buckets, "broadcast" if small else "merge")
+    return verified(buckets, "broadcast" if small else "merge")
 
 
 def _measure(left: DataFrame, right: DataFrame) -> list[Keys]:
@@ -140,11 +137,10 @@ def _candidates(buckets: Buckets, one_way: bool, strategy: str) -> DataFrame:
     """
     probes = buckets.probes.selectExpr(
         "bucket",
-        "first_piece",
         "key AS left_key",
         "mask AS left_mask",
-        "shiftright(budget + growth, 1) AS left_spare",
-        "shiftright(budget - growth, 1) AS right_spare",
+        f"{PROBING_SPARE} AS left_spare",
+        f"{INDEXED_SPARE} AS right_spare",
     )
     index = buckets.index.selectExpr("bucket", "key AS right_key", "mask AS right_mask")
     once_only = "left_spare < right_spare OR left_key < right_key"
@@ -157,7 +153,7 @@ def _candidates(buckets: Buckets, one_way: bool, strategy: str) -> DataFrame:
             AND ({once_only if one_way else "left_key <> right_key"})
             AND levenshtein(left_key, right_key, left_spare + right_spare) >= 0"""
         )
-        .select(*_PAIR, "first_piece")
+        .select(*_PAIR)
     )
 
 
@@ -165,8 +161,7 @@ def _verify(candidates: DataFrame, threshold: int, tasks: int) -> DataFrame:
     score = once(match_score(common_length(*_PAIR), *_PAIR))
     return (
         candidates.repartition(tasks, *_PAIR)
-        .groupBy(*_PAIR)
-        .agg(F.min("first_piece").alias("first_piece"))
-        .select(*_PAIR, score.alias("score"), "first_piece")
+        .distinct()
+        .select(*_PAIR, score.alias("score"))
         .where(f"score >= {threshold}")
     )

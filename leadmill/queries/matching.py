@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.operators import dedupe, history, identity, matching, postings
-from leadmill.operators.similarity_join import most_similar_pairs, similar_pairs
+from leadmill.operators.similarity_join import similar_pairs
 from leadmill.parallel import spread_if_small
 from leadmill.reports import tuning
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS
@@ -24,10 +24,10 @@ def name_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_name_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most near-identical pairs among posted and registry keys, found with fewer comparisons."""
+    """The near-identical pairs among posted and registry keys. None is left out, as that saves no time."""
     inputs = Inputs(spark, data_dir)
     keys = identity.spellings(inputs.read(POSTINGS), inputs.read(COMPANIES)).select("name_key")
-    return most_similar_pairs(keys)
+    return similar_pairs(keys)
 
 
 def registry_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

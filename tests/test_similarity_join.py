@@ -1,18 +1,17 @@
+import re
 from collections import Counter
 from dataclasses import replace
 from functools import cache
+from itertools import combinations
 from random import Random
-from string import ascii_lowercase
+from string import ascii_lowercase, digits
 
 import pytest
 
 from leadmill.operators import similarity_join as joins
-from leadmill.operators.blocking import Blocking, probe_bytes_at_most
-from leadmill.operators.identity import spellings
-from leadmill.operators.similarity_join import most_similar_pairs, similar_pairs, similarity_join
-from leadmill.queries.matching import approx_name_similarity_join
-from leadmill.schemas import COMPANIES, POSTINGS
-from leadmill.sources.inputs import Inputs
+from leadmill.operators.blocking import Blocking, probe_bytes_at_most, sign_keys
+from leadmill.operators.similarity_join import join_signed, similar_pairs, similarity_join
+from leadmill.scratch import materialize
 from tests import brute_force
 from tests.support import columns, plan_of
 
@@ -102,19 +101,59 @@ def test_numbered_keys_equal_comparing_all_pairs(spark):
     assert scores(found) == brute_force.matching_pairs(keys)
 
 
-@pytest.mark.parametrize("count", [2000, 8000, 32_000])
-def test_candidates_for_numbered_keys_follow_the_true_pairs(spark, monkeypatch, count):
-    compared, candidates = [], joins._candidates
+@pytest.fixture
+def compared(monkeypatch):
+    """For every join that the test makes, how many rows meet in its buckets, a key with itself too."""
+    counts, candidates = [], joins._candidates
 
     def counting(buckets, *args):
-        compared.append(buckets.index.join(buckets.probes, "bucket").count())
+        counts.append(buckets.index.join(buckets.probes, "bucket").count())
         return candidates(buckets, *args)
 
     monkeypatch.setattr(joins, "_candidates", counting)
+    return counts
+
+
+@pytest.mark.parametrize("count", [2000, 8000, 32_000])
+def test_candidates_for_numbered_keys_follow_the_true_pairs(spark, compared, count):
     pairs = similar_pairs(columns(spark, key=numbered(count))).count()
     assert compared[0] <= 12 * pairs < count * 1000
 
 
+def filled_in(template, count):
+    """Keys with a random digit for each # of the template."""
+    random = Random(count)
+    return sorted({re.sub("#", lambda _: random.choice(digits), template) for _ in range(count)})
+
+
+@pytest.mark.parametrize(
+    "template, count",
+    [
+        ("customer no ######", 8000),
+        ("customer account ########", 2000),
+        ("customer account ########", 8000),
+        ("regional customer accounts no ##########", 2000),
+    ],
+)
+def test_candidates_for_templated_keys_follow_the_true_pairs(spark, compared, template, count):
+    keys, varying = filled_in(template, count), template.count("#")
+    sharing = {}
+    for key in keys:
+        for kept in combinations(key[-varying:], varying - len(template) // 10):
+            sharing.setdefault(kept, set()).add(key)
+    pairs = {pair for alike in sharing.values() for pair in combinations(sorted(alike), 2)}
+    assert scores(similar_pairs(columns(spark, key=keys))).keys() == pairs
+    assert compared[0] <= 60 * len(pairs)
+
+
+def test_keys_that_break_or_mix_templates_equal_comparing_all_pairs(spark):
+    templates = ["customer account ###0####", "supplier account ###0####", "store #### of the west zone ####"]
+    keys, random = [key for template in templates for key in filled_in(template, 90)], Random(5)
+    keys += [brute_force.misspell(random, key, random.randint(1, 5), "ac 01") for key in keys[::5]]
+    found = similar_pairs(columns(spark, key=sorted(set(keys))), blocking=replace(CROWDED, crowded_bucket=40))
+    assert scores(found) == brute_force.matching_pairs(keys)
+
+
 def test_the_bound_that_allows_a_broadcast_holds(spark, joined_buckets):
     keys = columns(spark, key=["𠮷" * length for length in range(1, 60)])
     similarity_join(keys, keys, 85, ALWAYS_CUT)
@@ -140,24 +179,23 @@ def test_an_impossible_threshold_is_refused(spark):
         similar_pairs(columns(spark, key=["acme"]), threshold=0)
 
 
-@pytest.mark.parametrize("edits, kinds", [(1, range(1, 3)), (4, range(6, 16))], ids=["typos", "at the limit"])
-def test_the_approximate_join_works_as_hard_as_the_keys_require(spark, edits, kinds):
-    random = Random(edits)
+def test_variants_at_the_limit_of_the_budget_are_all_found(spark):
+    random = Random(4)
     names = ["".join(random.choices(ascii_lowercase, k=22)) for _ in range(8000)]
-    twins = [(name, brute_force.misspell(random, name, edits, ascii_lowercase)) for name in names]
+    twins = [(name, brute_force.misspell(random, name, 4, ascii_lowercase)) for name in names]
     exact = {pair: score for both in twins for pair, score in brute_force.matching_pairs(both).items()}
     keys = columns(spark, key=sorted({key for both in twins for key in both}))
-    assert len(joins.productive_probes(keys, 90, recall=0.9)) in kinds
-    found = scores(most_similar_pairs(keys))
-    assert found.items() <= exact.items()
-    assert len(found) >= 0.9 * len(exact)
-
-
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_the_approximate_join_finds_most_real_pairs(spark, data_root, size):
-    folder = str(data_root / size)
-    inputs = Inputs(spark, folder)
-    keys = spellings(inputs.read(POSTINGS), inputs.read(COMPANIES)).select("name_key")
-    found, exact = scores(approx_name_similarity_join(spark, folder)), scores(similar_pairs(keys))
-    assert found.items() <= exact.items()
-    assert 0.9 * len(exact) <= len(found) < len(exact)
+    assert scores(similar_pairs(keys)) == exact
+
+
+@pytest.mark.parametrize(
+    "signed_at, threshold, blocking", [(90, 90, Blocking()), (70, 85, SHUFFLED), (90, 90, CROWDED)]
+)
+def test_a_join_with_signed_keys_equals_comparing_all_pairs(spark, signed_at, threshold, blocking):
+    keys = agencies() if blocking is CROWDED else families()
+    left, right = keys[::2], keys[::3] + keys[1::3]
+    signed = materialize(sign_keys(columns(spark, key=[*right, None]), signed_at), "signed")
+    assert signed.where("signatures IS NULL").isEmpty() == (signed_at == 90)
+    found = join_signed(columns(spark, key=left), signed, threshold, blocking)
+    pairs = [(a, b) for a in left for b in right if a != b and brute_force.matches(a, b, threshold)]
+    assert scores(found) == {pair: brute_force.score(*pair) for pair in pairs}
