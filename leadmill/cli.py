@@ -14,9 +14,11 @@ from leadmill import schemas
 from leadmill.config import Settings
 from leadmill.operators.integrity import integrity_violations
 from leadmill.operators.postings import cap_results
-from leadmill.plans import audit, backfill, company_jobs, contact_jobs, ingest, maintenance
+from leadmill.plans import audit, backfill, company_jobs, contact_jobs, exports, ingest, maintenance
+from leadmill.plans.deletion import delete_companies
 from leadmill.plans.install import create_state
 from leadmill.plans.lead_run import run_leads, run_new_postings
+from leadmill.plans.signatures import sign_registry
 from leadmill.plans.steps import wanted_postings
 from leadmill.queries import catalogue
 from leadmill.session import get_session
@@ -25,6 +27,7 @@ from leadmill.sources.landed import CsvSet
 from leadmill.sources.store import Store
 from leadmill.streaming import postings as posting_streams
 from leadmill.streaming import replies as reply_streams
+from leadmill.streaming.scrapes import open_scrapes, run_completed_scrapes
 from leadmill.streaming.sink import run_stream
 
 # The options that each kind of work heeds. Any other is refused rather than ignored.
@@ -55,11 +58,13 @@ _STEPS = {
     "refresh-contacts": _Job(contact_jobs.refresh_contact_statuses),
     "apply-acks": _Job(contact_jobs.apply_acks, _TIME),
     "merge-companies": _Job(maintenance.merge_duplicate_companies, _MATCH),
+    "sign-registry": _Job(sign_registry, _MATCH),
     "compact-history": _Job(maintenance.compact_job_history),
 }
 
 _STREAMS = {
     "runs": _Job(posting_streams.daily_lead_runs, _SEARCH + _WHOLE_RUN),
+    "scrapes": _Job(run_completed_scrapes, _SEARCH + _WHOLE_RUN),
     "adverts": _Job(posting_streams.track_adverts),
     "counts": _Job(posting_streams.count_postings),
     "alerts": _Job(posting_streams.raise_hiring_alerts, _MATCH),
@@ -70,6 +75,7 @@ _STREAMS = {
 
 _STREAMED_TABLES = (
     schemas.POSTINGS,
+    schemas.SCRAPE_ENDS,
     schemas.ENRICHMENT_RESPONSES,
     schemas.FINDER_RESPONSES,
     schemas.VERIFICATIONS,
@@ -86,7 +92,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     vars(args).setdefault("run_time", datetime.now(UTC))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leadmill").setLevel(logging.INFO)
-    return args.command(get_session(), args) or 0
+    try:
+        return args.command(get_session(), args) or 0
+    except exports.ExportError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,7 +127,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.all_postings:
         run_id = run_leads(store, inputs, choose(postings), args.run_time, settings)
     else:
-        run_id = run_new_postings(store, inputs, postings, args.run_time, settings, choose)
+        run_id = run_new_postings(store, inputs, postings, args.run_time, settings, choose, whole_files=True)
     store.read(schemas.RUNS, audit.run_part(run_id)).show(vertical=True)
 
 
@@ -147,16 +156,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the unsent leads under a run id. A run never has two documents for one batch."""
-    try:
-        if contact_jobs.export_leads(*_open(spark, args), args.run_id, _settings(args)) is None:
-            print(f"Run {args.run_id} has been answered, so its export stays as it is.")
-    except contact_jobs.AlreadyExportedError as error:
-        raise SystemExit(str(error)) from error
+    if exports.export_leads(*_open(spark, args), args.run_id, _settings(args)) is None:
+        print(f"Run {args.run_id} has been answered, so its export stays as it is.")
+
+
+def _claim(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a run's export over for sending, so that it is never replaced, and print its folder."""
+    print(exports.claim_export(_existing(spark, args.state), args.run_id, args.sender))
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete companies together with their jobs and contacts."""
-    maintenance.delete_companies(_existing(spark, args.state), args.where)
+    """Delete companies together with their jobs, contacts, open lookups and requests."""
+    changed = delete_companies(_existing(spark, args.state, args.output), args.where)
+    print(f"Deleted rows of: {', '.join(changed) or 'no table'}")
 
 
 def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,9 +188,12 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the state's version and the folders that it reads. All others are superseded."""
+    """Print the state's version, the folders that it reads, and the scrapes that it holds back."""
     state = _existing(spark, args.state).snapshot()
     print(f"version {state.version}", *state.live_folders(), sep="\n")
+    for day, scrape in open_scrapes(state).items():
+        announced = "no end marker" if scrape.announced is None else f"{scrape.announced} announced"
+        print(f"holding {day}: {scrape.arrived} postings, {announced}")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -308,7 +323,12 @@ def _parser() -> argparse.ArgumentParser:
     streamer.add_argument("--every", help="keep running, and poll at this interval: '5 minutes'")
     streamer.add_argument("--files-per-batch", type=int)
     add(_export, job, _options(*_EXPORT)).add_argument("--run-id", type=int, required=True)
-    add(_delete, state).add_argument("--where", required=True, help="SQL condition on companies")
+    claimer = add(_claim, state)
+    claimer.add_argument("--run-id", type=int, required=True)
+    claimer.add_argument("--sender", required=True, help="name of the client that will send it")
+    eraser = add(_delete, state)
+    eraser.add_argument("--where", required=True, help="SQL condition on companies")
+    eraser.add_argument("--output", help="folder for the remaining requests (default: the state's)")
     feed = add(_changes, state)
     feed.add_argument("--since", type=int, required=True, help="version of the state")
     feed.add_argument("--output", help="folder for the change table (default: the state's)")

@@ -24,16 +24,18 @@ def mark_repeats(people: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def plan_inserts(
-    contacts: DataFrame, people: DataFrame, order: Sequence[str], wanted: str
+    contacts: DataFrame, people: DataFrame, order: Sequence[str], wanted: str, last_id: int | None = None
 ) -> DataFrame:
     """Store ``people`` with a new ``contact_id`` for each that is ``wanted`` and not ``stored``.
 
     A person is stored if their company has exactly that address; null addresses never conflict.
-    The condition ``wanted`` must not hold for two rows of one company and address.
+    The condition ``wanted`` must not hold for two rows of one company and address. New ids follow
+    ``last_id``, which must be given if contacts have ever been deleted.
     """
+    last_id = highest_id(contacts) if last_id is None else last_id
     addresses = contacts.selectExpr(*CONTACTS.unique, "true AS stored").distinct()
     checked = attach(people, addresses, CONTACTS.unique).fillna({"stored": False})
-    return assign_ids(checked, order, highest_id(contacts), "contact_id", f"({wanted}) AND NOT stored")
+    return assign_ids(checked, order, last_id, "contact_id", f"({wanted}) AND NOT stored")
 
 
 def new_contact_rows(planned: DataFrame, run_time: datetime) -> DataFrame:

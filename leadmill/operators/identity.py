@@ -119,6 +119,12 @@ def move_contacts(contacts: DataFrame, merges: DataFrame) -> DataFrame:
     return first_per(moved, ["company_id", "email", "alone"], preference).drop("alone")
 
 
+def move_lookups(lookups: DataFrame, merges: DataFrame) -> DataFrame:
+    """One open lookup per kept company: its own, or else that of the earliest merged into it."""
+    moved = _moved(lookups.withColumn("asked_for", F.col("company_id")), merges)
+    return first_per(moved, ["company_id"], ["asked_for"]).select(*lookups.columns)
+
+
 def _moved(rows: DataFrame, merges: DataFrame) -> DataFrame:
     joined = rows.join(merges, "company_id", "left")
     return joined.withColumn("company_id", F.coalesce("kept_id", "company_id"))

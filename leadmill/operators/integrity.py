@@ -1,4 +1,4 @@
-"""The rules that a database would enforce, checked and applied in bulk.
+"""The rules that a database would enforce, checked in bulk.
 
 Each rule is restated as *claims* that rows make on a subject. A row owns its id and its unique
 value, and relies on an owner of its company's id. A subject in dispute has several owners, or
@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.operators.relational import attach, union_all
+from leadmill.operators.relational import union_all
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, Table
 from leadmill.scratch import materialize
 
@@ -91,16 +91,3 @@ def _claims_of_a_row(table: Table) -> Iterator[str]:
     yield claim("not_null", unfilled, False, f"null in {table.name}", "id")
     if table is COMPANIES:
         yield claim("check", "passed_lookup NOT IN ('yes', 'no')", False, "unknown verdict", "id")
-
-
-def cascade_delete(state: Mapping[Table, DataFrame], ids: DataFrame) -> dict[Table, DataFrame]:
-    """The registry without the companies whose ``id`` is in ``ids``, nor their jobs and contacts."""
-    companies = state[COMPANIES]
-    deleted = companies.join(ids, "id", "left_semi").selectExpr("id AS company_id")
-    return {
-        COMPANIES: companies.join(ids, "id", "left_anti"),
-        **{
-            table: attach(state[table], deleted, ["company_id"], "left_anti")
-            for table in OWNED_BY_COMPANIES
-        },
-    }

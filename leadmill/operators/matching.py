@@ -1,6 +1,6 @@
 """Matching posted names to the company registry."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,7 @@ from leadmill.operators.floods import is_flooded
 from leadmill.operators.numbering import assign_ids, highest_id
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import first_per, union_all
-from leadmill.operators.similarity_join import similar_pairs, similarity_join
+from leadmill.operators.similarity_join import join_signed, similar_pairs, similarity_join
 from leadmill.parallel import concurrently, leaves_cores_idle
 from leadmill.scratch import materialize
 
@@ -67,6 +67,7 @@ def best_matches(
     companies: DataFrame,
     threshold: int = MATCH_THRESHOLD,
     carry: Sequence[str] = (),
+    signed: DataFrame | None = None,
 ) -> DataFrame:
     """The best ``company_id``, lowest on ties, and its ``score`` for each ``name_key`` with one.
 
@@ -74,15 +75,18 @@ def best_matches(
     key cannot be beaten, so only the keys that the registry lacks enter the similarity join. A
     flood of spellings is searched with a rising edit budget: a key retires at the first threshold
     that gives it a match, since every better or tied one has then been found too.
+
+    Given the registry's keys as ``signed`` by ``sign_keys``, this does not cut them into pieces again.
     """
     stored = companies.selectExpr("normalized_key AS name_key").distinct()
+    join, registry = (similarity_join, stored) if signed is None else (join_signed, signed)
     seeking, near = keys.join(stored, "name_key", "left_anti"), []
     if is_flooded(keys, threshold):
         for stricter in range(100 - _THRESHOLD_STEP, threshold, -_THRESHOLD_STEP):
-            near.append(materialize(similarity_join(seeking, stored, stricter), "near-keys"))
+            near.append(materialize(join(seeking, registry, stricter), "near-keys"))
             retired = near[-1].selectExpr("left_key AS name_key")
             seeking = materialize(seeking.join(retired, "name_key", "left_anti"), "keys")
-    near.append(similarity_join(seeking, stored, threshold))
+    near.append(join(seeking, registry, threshold))
     return _best_of(_matching_companies(keys, union_all(near), companies, carry))
 
 
@@ -91,11 +95,12 @@ def link_to_registry(
     companies: DataFrame,
     threshold: int = MATCH_THRESHOLD,
     carry: Sequence[str] = (),
+    signed: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``best_matches`` and a ``match_type`` to rows whose keys may repeat."""
     rows = materialize(rows, "keyed", companies.sparkSession)
     keys = materialize(rows.select("name_key").distinct(), "keys")
-    best = materialize(best_matches(keys, companies, threshold, carry), "best-matches")
+    best = materialize(best_matches(keys, companies, threshold, carry, signed), "best-matches")
     return rows.join(best, "name_key", "left").selectExpr(
         "*",
         "CASE WHEN score = 100 THEN 'exact' WHEN score < 100 THEN 'fuzzy' ELSE 'none' END"
@@ -133,10 +138,12 @@ def find_employers(
     companies: DataFrame,
     threshold: int = MATCH_THRESHOLD,
     within: Sequence[str] = (),
+    signatures: Callable[[], DataFrame] | None = None,
 ) -> Employers:
     """Deduplicate ``postings``. Only survivors without an equal key then probe the registry.
 
     While cores would be idle, the probing does not wait to learn who survives. The result is the same.
+    ``signatures`` fetches the registry's keys as signed by ``sign_keys``, if they are stored.
     """
     sightings = first_sightings(named_postings(postings).drop("company"), within=within)
     firsts = drain_floods(sightings, threshold, within=within)
@@ -147,8 +154,13 @@ def find_employers(
 
     def probe(rows: DataFrame) -> DataFrame:
         seeking = materialize(distinct_keys(rows, within).join(stored, "name_key", "left_anti"), "keys")
-        sought = stored.union(seeking) if within else stored
-        return materialize(similarity_join(seeking, sought, threshold), "near-keys")
+        if signatures is None:
+            near = similarity_join(seeking, stored, threshold)
+        else:
+            near = join_signed(seeking, signatures(), threshold)
+        if within:
+            near = near.union(similarity_join(seeking, seeking, threshold))
+        return materialize(near, "near-keys")
 
     if leaves_cores_idle(firsts):
         return Employers(*concurrently(postings.sparkSession, dedupe, lambda: probe(firsts)))
@@ -163,14 +175,15 @@ def classify(employers: Employers, companies: DataFrame) -> DataFrame:
     return route_by_cache_status(employers.survivors.join(best, "name_key", "left"))
 
 
-def resolve(employers: Employers, companies: DataFrame) -> DataFrame:
+def resolve(employers: Employers, companies: DataFrame, last_id: int | None = None) -> DataFrame:
     """``classify``, stored, with the next free company ids given to the new employers.
 
     Survivors never match each other, so a company added for one cannot be the match of another.
     One join against the registry as it stood is therefore as good as adding them one by one.
+    New ids follow ``last_id``, which must be given if companies have ever been deleted.
     """
-    classified, last_id = classify(employers, companies), highest_id(companies)
-    numbered = assign_ids(classified, ["seq"], last_id, "new_id", where="status = 'new'")
+    last_id = highest_id(companies) if last_id is None else last_id
+    numbered = assign_ids(classify(employers, companies), ["seq"], last_id, "new_id", where="status = 'new'")
     return numbered.selectExpr(
         "* EXCEPT (company_id, new_id)", "coalesce(company_id, new_id) AS company_id"
     )

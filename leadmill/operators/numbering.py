@@ -34,9 +34,9 @@ def number_rows(
     return stored.selectExpr("* EXCEPT (_slot)", f"{first} + {place} AS `{name}`")
 
 
-def highest_id(table: DataFrame) -> int:
-    """The greatest ``id`` in ``table``, or 0 if it is empty."""
-    return table.selectExpr("coalesce(max(id), 0)").first()[0]
+def highest_id(table: DataFrame, default: int = 0) -> int:
+    """The greatest ``id`` in ``table``, or ``default`` if it is empty."""
+    return table.select(F.coalesce(F.max("id"), F.lit(default))).first()[0]
 
 
 def assign_ids(

@@ -54,12 +54,16 @@ def mark_discovered(companies: DataFrame, searched: DataFrame, run_time: datetim
     )
 
 
-def upsert_companies(companies: DataFrame, incoming: DataFrame, run_time: datetime) -> DataFrame:
+def upsert_companies(
+    companies: DataFrame, incoming: DataFrame, run_time: datetime, last_id: int | None = None
+) -> DataFrame:
     """Upsert rows of ``seq``, ``name_key``, ``name`` and ``domain`` by exact key.
 
     The outcome is that of applying them one by one: the last name wins, and so does the first
-    domain, which is the stored one if there is one. Adds ``upsert_action``.
+    domain, which is the stored one if there is one. Adds ``upsert_action``. New ids follow
+    ``last_id``, which must be given if companies have ever been deleted.
     """
+    last_id = highest_id(companies) if last_id is None else last_id
     per_key = materialize(
         incoming.groupBy(F.col("name_key").alias("normalized_key")).agg(
             F.expr("min(seq) AS first_seq"),
@@ -72,7 +76,7 @@ def upsert_companies(companies: DataFrame, incoming: DataFrame, run_time: dateti
         "*", "if(first_seq IS NULL, 'untouched', 'updated') AS upsert_action"
     )
     unknown = per_key.join(companies, "normalized_key", "left_anti")
-    inserted = assign_ids(unknown, ["first_seq"], highest_id(companies)).withColumns(
+    inserted = assign_ids(unknown, ["first_seq"], last_id).withColumns(
         {"first_seen_at": instant(run_time), "upsert_action": F.lit("inserted")}
     )
     return (

@@ -18,7 +18,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended by the time this returns or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -13,17 +13,11 @@ from leadmill.functions.times import utc_day
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.matching import Employers, find_employers
 from leadmill.plans.audit import run_part
+from leadmill.plans.intake import untaken
 from leadmill.plans.lead_run import run_leads
+from leadmill.plans.signatures import current_signatures
 from leadmill.plans.steps import wanted_postings
-from leadmill.schemas import (
-    COMPANIES,
-    EXPORT_MANIFEST,
-    LATE_POSTINGS,
-    RUN_COUNTERS,
-    RUNS,
-    TAKEN_POSTINGS,
-    Table,
-)
+from leadmill.schemas import COMPANIES, EXPORT_MANIFEST, LATE_POSTINGS, RUN_COUNTERS, RUNS, Table
 from leadmill.scratch import materialize, scratch_scope
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Snapshot, Store, Transaction
@@ -58,7 +52,8 @@ def backfill(
     start, due = store.snapshot(), dated.where(F.col("scrape_day").isin(list(run_times)))
     # A company that another job added meanwhile would be missing from the prepared matches.
     with scratch_scope(store.spark), store.exclusive(start.version):
-        scrapes, employers = _prepare_days(start, due, settings)
+        with store.transaction() as state:
+            scrapes, employers = _prepare_days(state, due, settings)
         for day, run_time in run_times.items():
             of_day = F.col("scrape_day") == day
             run_leads(
@@ -88,7 +83,7 @@ def _last_search_times(postings: DataFrame) -> list[tuple[date, datetime]]:
 
 
 def _prepare_days(
-    state: Snapshot, postings: DataFrame, settings: Settings
+    state: Transaction, postings: DataFrame, settings: Settings
 ) -> tuple[DataFrame, Employers]:
     """The postings and each day's employers, both stored by ``scrape_day``.
 
@@ -98,7 +93,8 @@ def _prepare_days(
     day = ["scrape_day"]
     scrapes = materialize(postings, "scrapes", state.spark, partition_by=day)
     adverts = wanted_postings(scrapes, settings).select(*day, "seq", "company", *HISTORY_COLUMNS)
-    employers = find_employers(adverts, state.read(COMPANIES), settings.match_threshold, within=day)
+    signatures = partial(current_signatures, state, settings.match_threshold)
+    employers = find_employers(adverts, state.read(COMPANIES), settings.match_threshold, day, signatures)
     survivors = materialize(employers.survivors, "survivors", partition_by=day)
     return scrapes, replace(employers, survivors=survivors)
 
@@ -106,8 +102,8 @@ def _prepare_days(
 def _quarantine_unseen(store: Store, postings: DataFrame) -> None:
     """Keep the postings that no run has taken and that are not kept yet. A replay adds nothing."""
     with store.transaction() as state:
-        seen = state.read(TAKEN_POSTINGS).select("seq").union(state.read(LATE_POSTINGS).select("seq"))
-        unseen = postings.join(seen, "seq", "left_anti").dropDuplicates(["seq"])
+        late = untaken(state, postings)
+        unseen = late.join(state.read(LATE_POSTINGS), "seq", "left_anti").dropDuplicates(["seq"])
         if not unseen.isEmpty():
             count = state.append(LATE_POSTINGS, unseen).count()
             _log.warning("%d postings came after their day's run; see %s", count, LATE_POSTINGS.name)

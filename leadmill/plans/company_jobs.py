@@ -16,16 +16,29 @@ from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import attach, first_per
 from leadmill.parallel import concurrently
 from leadmill.plans import steps
+from leadmill.plans.ids import last_issued
 from leadmill.plans.replies import current_verdicts
-from leadmill.schemas import COMPANIES, ENRICHMENT_REQUESTS, OPEN_LOOKUPS, OUTSTANDING_REQUESTS, POSTINGS
+from leadmill.plans.signatures import current_signatures
+from leadmill.schemas import (
+    COMPANIES,
+    ENRICHMENT_REQUESTS,
+    OPEN_LOOKUPS,
+    OUTSTANDING_REQUESTS,
+    POSTINGS,
+    REGISTRY_SIGNATURES,
+)
 from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store, Transaction
 
 
-def _resolve(inputs: Inputs, companies: DataFrame, settings: Settings, *columns: str) -> DataFrame:
-    postings = inputs.read(POSTINGS).select("seq", "company", *columns)
-    return matching.resolve_postings(postings, companies, settings.match_threshold)
+def _resolve(state: Transaction, inputs: Inputs, settings: Settings, *columns: str) -> DataFrame:
+    """The resolved postings. A single stage uses the stored signatures, but leaves making them to a run."""
+    postings, threshold = inputs.read(POSTINGS).select("seq", "company", *columns), settings.match_threshold
+    signatures = partial(current_signatures, state, threshold) if state.has(REGISTRY_SIGNATURES) else None
+    companies = state.read(COMPANIES)
+    employers = matching.find_employers(postings, companies, threshold, signatures=signatures)
+    return matching.resolve(employers, companies, last_issued(state, COMPANIES))
 
 
 def resolve_companies(
@@ -33,7 +46,7 @@ def resolve_companies(
 ) -> DataFrame:
     """Add the postings' unknown employers to the registry, and return the resolved postings."""
     with store.transaction() as state:
-        resolved = _resolve(inputs, state.read(COMPANIES), settings)
+        resolved = _resolve(state, inputs, settings)
         state.append(COMPANIES, registry.new_companies(resolved, run_time))
     return resolved
 
@@ -43,7 +56,7 @@ def request_lookups(
 ) -> DataFrame:
     """Resolve the postings, and publish and return the queue of companies to look up."""
     with store.transaction() as state:
-        resolved = _resolve(inputs, state.read(COMPANIES), settings)
+        resolved = _resolve(state, inputs, settings)
         concurrently(
             store.spark,
             lambda: state.append(COMPANIES, registry.new_companies(resolved, run_time)),
@@ -53,10 +66,8 @@ def request_lookups(
 
 
 def _enrich(state: Transaction, inputs: Inputs, run_time: datetime, settings: Settings) -> DataFrame:
-    companies = state.read(COMPANIES)
-    active = steps.active_companies(
-        companies, _resolve(inputs, companies, settings), inputs, run_time, settings
-    )
+    resolved = _resolve(state, inputs, settings)
+    active = steps.active_companies(state.read(COMPANIES), resolved, inputs, run_time, settings)
     concurrently(
         state.spark,
         lambda: state.upsert(COMPANIES, active.where("changed")),
@@ -98,7 +109,7 @@ def advance_registry(
     """
     with store.transaction() as state:
         companies = state.read(COMPANIES)
-        resolved = _resolve(inputs, companies, settings)
+        resolved = _resolve(state, inputs, settings)
         if resolved.isEmpty():
             return
         active = steps.active_companies(companies, resolved, inputs, run_time, settings)
@@ -196,7 +207,7 @@ def append_job_history(
         appended = state.marks.setdefault("appended_history", [])
         if part in appended:
             return
-        resolved = _resolve(inputs, state.read(COMPANIES), settings, *HISTORY_COLUMNS)
+        resolved = _resolve(state, inputs, settings, *HISTORY_COLUMNS)
         concurrently(
             store.spark,
             lambda: steps.append_history(state, part, resolved, run_time),
@@ -209,6 +220,7 @@ def upsert_posted_companies(store: Store, inputs: Inputs, run_time: datetime) ->
     """Upsert every posting's name and site by exact key; return the rows with ``upsert_action``."""
     incoming = clean_domains(named_postings(inputs.read(POSTINGS)), "company_site", inputs.blocklist)
     with store.transaction() as state:
-        merged = registry.upsert_companies(state.read(COMPANIES), incoming, run_time)
+        last_id = last_issued(state, COMPANIES)
+        merged = registry.upsert_companies(state.read(COMPANIES), incoming, run_time, last_id)
         state.upsert(COMPANIES, merged.where("upsert_action <> 'untouched'"))
     return merged

@@ -1,4 +1,4 @@
-"""Jobs on the contacts and the export that can run outside a whole run."""
+"""Jobs on the contacts that can run outside a whole run."""
 
 from datetime import datetime
 
@@ -6,31 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.config import Settings
-from leadmill.operators import acks, contacts, discovery, export
+from leadmill.operators import acks, contacts, discovery
 from leadmill.operators.numbering import number_rows
-from leadmill.operators.relational import attach, union_all
+from leadmill.operators.relational import attach
 from leadmill.parallel import concurrently
 from leadmill.plans import steps
-from leadmill.plans.audit import run_part
+from leadmill.plans.ids import last_issued
 from leadmill.schemas import (
-    APPLIED_ACKS,
     COMPANIES,
     CONTACTS,
     EXPORT_ACKS,
     EXPORT_MANIFEST,
-    EXPORT_PAYLOADS,
     FINDER_REQUESTS,
     FINDER_RESPONSES,
     VERIFICATIONS,
 )
 from leadmill.scratch import materialize
-from leadmill.sources.files import Files
 from leadmill.sources.inputs import Inputs
-from leadmill.sources.store import OWN_OUTPUT, Store
-
-
-class AlreadyExportedError(RuntimeError):
-    """A second export of a run would stand beside documents that this process may not remove."""
+from leadmill.sources.store import Store
 
 
 def request_contacts(store: Store, inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
@@ -51,7 +44,7 @@ def discover_contacts(
     with store.transaction() as state:
         queued = state.read(COMPANIES).where(discovery.AWAITS_CONTACTS).withColumn("changed", F.lit(False))
         outcomes = steps.search_outcomes(queued, inputs, settings)
-        outcomes = steps.plan_discoveries(outcomes, state.read(CONTACTS))
+        outcomes = steps.plan_discoveries(state, outcomes, state.read(CONTACTS))
         concurrently(
             store.spark,
             lambda: state.append(CONTACTS, contacts.new_contact_rows(outcomes, run_time)),
@@ -71,9 +64,8 @@ def insert_all_verified(store: Store, inputs: Inputs, run_time: datetime) -> Dat
     with store.transaction() as state:
         requests = steps.queued_requests(state.read(COMPANIES), inputs)
         found = materialize(attach(requests, accepted, discovery.REQUEST, "inner"), "found")
-        planned = contacts.plan_inserts(
-            state.read(CONTACTS), contacts.mark_repeats(found, order), order, wanted="NOT repeated"
-        )
+        marked, last_id = contacts.mark_repeats(found, order), last_issued(state, CONTACTS)
+        planned = contacts.plan_inserts(state.read(CONTACTS), marked, order, "NOT repeated", last_id)
         state.append(CONTACTS, contacts.new_contact_rows(planned, run_time))
     return planned.selectExpr(
         "*",
@@ -90,39 +82,18 @@ def refresh_contact_statuses(store: Store, inputs: Inputs) -> DataFrame:
     return refreshed
 
 
-def apply_acks(store: Store, inputs: Inputs, run_time: datetime) -> DataFrame:
-    """Stamp the contacts that the campaign service created. Return all, with ``stamped``."""
+def apply_acks(store: Store, inputs: Inputs, run_time: datetime, sent_by: int | None = None) -> DataFrame:
+    """Stamp the contacts that the campaign service created. Return all, with ``stamped``.
+
+    With ``sent_by``, a version of the state, only the exports and contacts that it held are considered.
+    """
     with store.transaction() as state:
-        entries = acks.reconcile(state.read(EXPORT_MANIFEST), inputs.read(EXPORT_ACKS))
+        manifest = state.read(EXPORT_MANIFEST)
+        if sent_by is not None:
+            then = store.snapshot(sent_by)
+            known = then.read(CONTACTS).selectExpr("id AS contact_id")
+            manifest = then.read(EXPORT_MANIFEST).join(known, "contact_id", "left_semi")
+        entries = acks.reconcile(manifest, inputs.read(EXPORT_ACKS))
         stamped = steps.stamp_acknowledged(state, acks.for_unsynced(entries, state.read(CONTACTS)), run_time)
         flags = stamped.selectExpr("id", "true AS stamped")
         return state.read(CONTACTS).join(flags, "id", "left").fillna({"stamped": False})
-
-
-def export_leads(
-    store: Store, inputs: Inputs, run_id: int, settings: Settings = Settings()
-) -> DataFrame | None:
-    """Export the unsent leads as run ``run_id``, and return them. One document per batch remains.
-
-    Acknowledgements name leads by their place, so once the service has answered any batch of the
-    run, its export stands for good and this returns None. Until then, a new export replaces one
-    that this process wrote. The files of another process are never removed: they may be on their
-    way to the service, so ``AlreadyExportedError`` is raised for as long as they exist.
-    """
-    part, of_run = run_part(run_id), F.col("run_id") == run_id
-    with store.transaction() as state:
-        payloads = state.folders(EXPORT_PAYLOADS, part)
-        earlier = payloads + state.folders(EXPORT_MANIFEST, part)
-        if not state.read(EXPORT_MANIFEST).where(of_run).isEmpty():
-            if not union_all([inputs.read(EXPORT_ACKS), state.read(APPLIED_ACKS)]).where(of_run).isEmpty():
-                return None
-            if not payloads:
-                raise AlreadyExportedError(f"Run {run_id} was exported before this state was created.")
-            for folder in payloads:
-                if folder not in OWN_OUTPUT and Files(store.spark, folder).exists(folder):
-                    raise AlreadyExportedError(f"Run {run_id} is exported. If unsent, remove {folder} first.")
-        leads = export.unsynced_leads(state.read(CONTACTS), state.read(COMPANIES))
-        batched = steps.write_export(state, leads, inputs, run_id, settings)
-    for folder in OWN_OUTPUT.keys() & earlier:
-        OWN_OUTPUT.pop(folder).discard()
-    return batched

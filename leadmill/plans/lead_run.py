@@ -12,6 +12,7 @@ import traceback
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +24,12 @@ from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.integrity import added_violations
 from leadmill.operators.postings import names_an_employer
 from leadmill.parallel import concurrently, leaves_cores_idle
-from leadmill.plans import audit, steps
+from leadmill.plans import audit, intake, steps
+from leadmill.plans.ids import last_issued
 from leadmill.plans.install import create_state
 from leadmill.plans.replies import current_people
-from leadmill.schemas import (
-    APPLIED_ACKS,
-    COMPANIES,
-    CONTACTS,
-    EXPORT_ACKS,
-    EXPORT_MANIFEST,
-    JOBS,
-    TAKEN_POSTINGS,
-    Table,
-)
+from leadmill.plans.signatures import current_signatures
+from leadmill.schemas import APPLIED_ACKS, COMPANIES, CONTACTS, EXPORT_ACKS, EXPORT_MANIFEST, JOBS, Table
 from leadmill.scratch import materialize, scratch_scope
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Snapshot, Store, Transaction
@@ -94,16 +88,21 @@ def run_new_postings(
     run_time: datetime,
     settings: Settings = Settings(),
     choose: Callable[[DataFrame], DataFrame] = lambda new: new,
+    whole_files: bool = False,
 ) -> int:
     """One run over the ``postings`` scraped by ``run_time`` that no earlier run has taken.
 
     They are marked as taken in the run's own transaction, so a failed run leaves them to the next.
-    That includes any which ``choose`` leaves out of the run.
+    That includes any which ``choose`` leaves out of the run. Finished days are not shuffled, yet
+    their late postings are taken. Set ``whole_files`` if ``postings`` is an unfiltered scan of
+    files, and those that were taken whole are not even opened again.
     """
-    due = postings.where(F.col("scraped_at") <= instant(run_time))
-    with scratch_scope(store.spark):
-        new = materialize(due.join(store.read(TAKEN_POSTINGS), "seq", "left_anti"), "new-postings")
-        return run_leads(store, inputs, choose(new), run_time, settings, taken=new)
+    before, due = store.snapshot(), F.col("scraped_at") <= instant(run_time)
+    unread = intake.outside_finished_files(before, postings) if whole_files else postings
+    finish = [lambda state, _run_id: intake.finish_files(state, unread, due)] if whole_files else []
+    with scratch_scope(store.spark), store.exclusive(before.version):
+        new = materialize(intake.untaken(before, unread.where(due)), "new-postings")
+        return run_leads(store, inputs, choose(new), run_time, settings, before_publish=finish, taken=new)
 
 
 def exported_leads(state: Snapshot, run_id: int) -> DataFrame:
@@ -157,7 +156,7 @@ class _Run:
             state.spark,
             lambda: self._export(backlog.unionByName(export.unsynced_leads(found, active))),
             lambda: self._validate(CONTACTS, before[CONTACTS], found, named),
-            lambda: state.upsert(COMPANIES, steps.changed_companies(active, outcomes, self.run_time)),
+            lambda: self._store_companies(steps.changed_companies(active, outcomes, self.run_time)),
             lambda: state.append(CONTACTS, found),
             lambda: steps.log_searches(state, outcomes, self.run_time),
             lambda: self._close(audit.run_totals(postings, resolved, outcomes, synced).first().asDict()),
@@ -168,8 +167,14 @@ class _Run:
     ) -> DataFrame:
         if employers is None:
             adverts = postings.select("seq", "company", *HISTORY_COLUMNS)
-            employers = matching.find_employers(adverts, companies, self.settings.match_threshold)
-        return matching.resolve(employers, companies)
+            threshold = self.settings.match_threshold
+            signatures = partial(current_signatures, self.state, threshold)
+            employers = matching.find_employers(adverts, companies, threshold, signatures=signatures)
+        return matching.resolve(employers, companies, last_issued(self.state, COMPANIES))
+
+    def _store_companies(self, changed: DataFrame) -> None:
+        self.state.upsert(COMPANIES, changed)
+        current_signatures(self.state, self.settings.match_threshold)
 
     def _apply_new_acks(self) -> DataFrame:
         """Stamp acknowledged contacts and return the entries. No later run applies these replies."""
@@ -198,7 +203,7 @@ class _Run:
         searches = steps.search_outcomes(active, inputs, settings, people)
         outcomes, *_ = concurrently(
             self.state.spark,
-            lambda: steps.plan_discoveries(searches, before[CONTACTS]),
+            lambda: steps.plan_discoveries(self.state, searches, before[CONTACTS]),
             lambda: steps.write_enrichment_requests(self.state, steps.lookups_of(active)),
             lambda: self._validate(COMPANIES, before[COMPANIES], COMPANIES.conform(active.where("changed"))),
         )
@@ -212,12 +217,8 @@ class _Run:
         steps.write_export(self.state, leads, self.inputs, self.run_id, self.settings)
 
     def _record_taken(self, taken: DataFrame | None, history: DataFrame | None = None) -> None:
-        if taken is None:
-            return
-        rows = taken.select("seq", F.lit(self.run_id).alias("run_id"))
-        if history is not None:
-            rows = rows.join(history.selectExpr("seq", "company_id", "status", "id AS job_id"), "seq", "left")
-        self.state.put(TAKEN_POSTINGS, self.part, rows)
+        if taken is not None:
+            intake.record_taken(self.state, self.run_id, taken, history)
 
     def _close(self, counters: dict[str, int]) -> None:
         audit.close_run(self.state, self.run_id, self.run_time, counters)

@@ -1,31 +1,18 @@
 """Housekeeping on the stored state."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from leadmill.config import Settings
 from leadmill.operators import identity
 from leadmill.operators.history import compact_history
-from leadmill.operators.integrity import cascade_delete
 from leadmill.operators.registry import registry_changes
-from leadmill.schemas import COMPANIES, CONTACTS, JOBS, Table
+from leadmill.plans.deletion import cascade, pending_work
+from leadmill.plans.ids import retire_ids
+from leadmill.schemas import ADVERT_HISTORY, COMPANIES, CONTACTS, JOBS, OPEN_LOOKUPS, Table
 from leadmill.sources.store import Store
 
 COMPANY_MERGES = Table("company_merges", {"company_id": "bigint", "kept_id": "bigint"})
 
-ADVERT_HISTORY = Table(
-    "advert_history",
-    {
-        "id": "bigint",
-        "company_id": "bigint",
-        "url": "string",
-        "title": "string",
-        "location": "string",
-        "first_seen_at": "timestamp",
-        "last_seen_at": "timestamp",
-        "sightings": "bigint",
-    },
-)
-
 REGISTRY_CHANGES = Table(
     "registry_changes",
     {
@@ -39,29 +26,26 @@ REGISTRY_CHANGES = Table(
 )
 
 
-def delete_companies(store: Store, condition: Column | str) -> None:
-    """Delete the companies that meet ``condition`` together with their jobs and contacts."""
-    with store.transaction() as state:
-        tables = {table: state.read(table) for table in (COMPANIES, JOBS, CONTACTS)}
-        state.replace_all(cascade_delete(tables, tables[COMPANIES].where(condition).select("id")))
-
-
 def merge_duplicate_companies(store: Store, settings: Settings = Settings()) -> DataFrame:
     """Merge companies with matching keys into the earliest, moving their jobs and contacts.
 
+    A kept company without an open lookup inherits one, so that a reply that is paid for still counts.
     Returns this merge's map from old to kept ids, which is also added to ``COMPANY_MERGES``.
     """
     with store.transaction() as state:
-        companies = state.read(COMPANIES)
+        retire_ids(state)
+        companies, contacts, lookups = map(state.read, (COMPANIES, CONTACTS, OPEN_LOOKUPS))
         merges = state.append(COMPANY_MERGES, identity.merge_map(companies, settings.match_threshold))
         merged_away = merges.where("company_id <> kept_id").selectExpr("company_id AS id")
-        state.replace_all(
-            {
-                COMPANIES: companies.join(merged_away, "id", "left_anti"),
-                JOBS: identity.move_jobs(state.read(JOBS), merges),
-                CONTACTS: identity.move_contacts(state.read(CONTACTS), merges),
-            }
-        )
+        moved = {
+            COMPANIES: companies.join(merged_away, "id", "left_anti"),
+            JOBS: identity.move_jobs(state.read(JOBS), merges),
+            CONTACTS: identity.move_contacts(contacts, merges),
+            OPEN_LOOKUPS: identity.move_lookups(lookups, merges),
+        }
+        state.replace_all({table: rows for table, rows in moved.items() if state.has(table)})
+        dropped = contacts.select("id").join(state.read(CONTACTS), "id", "left_anti")
+        cascade(state, pending_work(merged_away, dropped))
     return merges
 
 

@@ -10,10 +10,10 @@ from leadmill.functions.times import instant
 from leadmill.operators import acks, contacts, discovery, enrichment, export, registry
 from leadmill.operators.history import new_job_rows
 from leadmill.operators.matching import NEEDS_LOOKUP
-from leadmill.operators.numbering import highest_id
 from leadmill.operators.postings import filter_searches
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
+from leadmill.plans.ids import ID_MARKS, last_issued
 from leadmill.plans.replies import current_people, current_verdicts
 from leadmill.schemas import (
     COMPANIES,
@@ -96,9 +96,9 @@ def append_history(state: Transaction, part: str, resolved: DataFrame, run_time:
 
     The last id is noted in the state, which spares later runs a scan of the whole history.
     """
-    last_id = state.marks.get("last_job_id") or highest_id(state.read(JOBS))
+    last_id = state.marks.get(ID_MARKS[JOBS]) or last_issued(state, JOBS)
     rows = new_job_rows(resolved, last_id, run_time)
-    state.marks["last_job_id"] = last_id + state.put(JOBS, part, rows).count()
+    state.marks[ID_MARKS[JOBS]] = last_id + state.put(JOBS, part, rows).count()
     return rows
 
 
@@ -115,9 +115,10 @@ def write_enrichment_requests(state: Transaction, lookups: DataFrame) -> None:
     )
 
 
-def plan_discoveries(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
+def plan_discoveries(state: Transaction, outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     """``search_outcomes``, stored, with an id for each verified person whom the ``stored`` contacts lack."""
-    return contacts.plan_inserts(stored, outcomes, discovery.QUEUE_ORDER, wanted="outcome = 'verified'")
+    last_id = last_issued(state, CONTACTS)
+    return contacts.plan_inserts(stored, outcomes, discovery.QUEUE_ORDER, "outcome = 'verified'", last_id)
 
 
 def changed_companies(active: DataFrame, outcomes: DataFrame, run_time: datetime) -> DataFrame:

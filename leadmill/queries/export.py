@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.config import CAMPAIGN_ID, Settings
 from leadmill.operators import acks, export
-from leadmill.plans import audit, contact_jobs
+from leadmill.plans import audit, contact_jobs, exports
 from leadmill.queries.trial import TRIAL_TIME, trial
 from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_ACKS, EXPORT_MANIFEST, KNOWN_EMAILS
 from leadmill.sources.inputs import Inputs
@@ -44,7 +44,7 @@ def lead_export(spark: SparkSession, data_dir: str, campaign_id: str = CAMPAIGN_
     """The batches of an export, which is published as JSON documents and a manifest."""
     store, inputs = trial(spark, data_dir)
     run_id = audit.next_run_id(store.snapshot())
-    batched = contact_jobs.export_leads(store, inputs, run_id, Settings(campaign_id=campaign_id))
+    batched = exports.export_leads(store, inputs, run_id, Settings(campaign_id=campaign_id))
     return export.lead_payloads(batched, campaign_id)
 
 

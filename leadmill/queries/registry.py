@@ -1,18 +1,31 @@
 """Queries that read, change or check the company registry."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadmill.functions.times import instant
 from leadmill.operators import integrity
 from leadmill.operators.enrichment import VERDICT_COLUMNS
 from leadmill.operators.relational import union_all
-from leadmill.plans import company_jobs, maintenance
+from leadmill.plans import company_jobs, contact_jobs, maintenance
+from leadmill.plans.deletion import delete_companies
+from leadmill.plans.ids import ID_MARKS
+from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import TRIAL_TIME, trial
 from leadmill.reports.hiring import with_row_counts
-from leadmill.schemas import COMPANIES, CONTACTS, JOBS, STATE_TABLES
+from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_ACKS, JOBS, POSTINGS, STATE_TABLES
 from leadmill.sources.inputs import Inputs
 
+# The default start of a trial purge: the last weeks, whose leads still await their acknowledgements.
+PURGE_START = datetime(2025, 5, 12, tzinfo=UTC)
+
+# By table, the columns that tell whose a row is, when it was stored, and what it stands for.
+_OWNER = {COMPANIES: "id", JOBS: "company_id", CONTACTS: "company_id"}
+_STORED_AT = {COMPANIES: "first_seen_at", JOBS: "run_timestamp", CONTACTS: "created_at"}
+_VALUE = {COMPANIES: "normalized_key", JOBS: "url", CONTACTS: "email"}
+
 
 def registry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict cache: every company's name, key and lookup result, as the store serves it."""
@@ -42,12 +55,38 @@ def company_cascade_delete(
 ) -> DataFrame:
     """The rows that remain after deleting some companies, by default the middlemen."""
     store, _ = trial(spark, data_dir)
-    maintenance.delete_companies(store, condition)
+    delete_companies(store, condition)
     return union_all(
         store.read(table).selectExpr(
             f"'{table.name}' AS table_name", "id AS row_id", f"{owner} AS company_id"
         )
-        for table, owner in ((COMPANIES, "id"), (JOBS, "company_id"), (CONTACTS, "company_id"))
+        for table, owner in _OWNER.items()
+    )
+
+
+def company_purge_and_resume(
+    spark: SparkSession, data_dir: str, since: datetime = PURGE_START, run_time: datetime = TRIAL_TIME
+) -> DataFrame:
+    """Every row after recently active companies are deleted, a run follows, and old replies land."""
+    store, inputs = trial(spark, data_dir)
+    active = union_all(
+        store.read(table).where(F.col(_STORED_AT[table]) >= instant(since)).selectExpr(f"{owner} AS id")
+        for table, owner in _OWNER.items()
+    )
+    delete_companies(store, active.distinct())
+    purged = store.snapshot()
+    run_leads(store, inputs.replacing(EXPORT_ACKS, EXPORT_ACKS.empty(spark)), inputs.read(POSTINGS), run_time)
+    contact_jobs.apply_acks(store, inputs, run_time, sent_by=purged.version)
+    return union_all(
+        store.read(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            "id AS row_id",
+            f"{owner} AS company_id",
+            f"{_VALUE[table]} AS row_value",
+            f"id > {purged.marks[ID_MARKS[table]]} AS is_new",
+            *(["external_lead_id"] if table is CONTACTS else []),
+        )
+        for table, owner in _OWNER.items()
     )
 
 

@@ -110,5 +110,5 @@ def lead_run_incremental(
     store, inputs = trial(spark, data_dir)
     postings = inputs.read(POSTINGS)
     for run_time in schedule:
-        run_new_postings(store, inputs, postings, run_time)
+        run_new_postings(store, inputs, postings, run_time, whole_files=True)
     return postings.select("seq").join(store.read(TAKEN_POSTINGS), "seq", "left")

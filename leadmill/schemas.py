@@ -201,6 +201,9 @@ EXPORT_ACKS = Table(
     },
 )
 
+# The scraper's word that a day's scrape has ended, and how many postings it wrote.
+SCRAPE_ENDS = Table("scrape_ends", {"scrape_day": "date", "posting_count": "bigint"})
+
 KNOWN_EMAILS = Table("known_emails", {"email": "string"})
 
 NAME_REVIEWS = Table(
@@ -271,6 +274,24 @@ TAKEN_POSTINGS = Table(
     {"seq": "bigint", "run_id": "bigint", "company_id": "bigint", "status": "string", "job_id": "bigint"},
 )
 
+TAKEN_DAYS = Table(
+    "taken_days",
+    {"scrape_day": "date", **dict.fromkeys(("run_id", "postings", "last_seq", "digest"), "bigint")},
+)
+
+FINISHED_FILES = Table("finished_files", {"file_id": "bigint"}, key=("file_id",))
+
+REGISTRY_SIGNATURES = Table(
+    "registry_signatures",
+    {
+        "company_id": "bigint",
+        "key": "string",
+        "size": "int",
+        "mask": "bigint",
+        "signatures": "array<struct<budget:int,bucket:bigint>>",
+    },
+)
+
 STAGED_POSTINGS = Table("staged_postings", POSTINGS.types)
 
 LATE_POSTINGS = Table("late_postings", POSTINGS.types)
@@ -286,3 +307,60 @@ CONTACT_SEARCHES = Table(
         "contact_id": "bigint",
     },
 )
+
+# Which reply decided each company or contact that a stream has changed. With these a later reply
+# can still win, while rows that were settled by anything else are left alone.
+STREAMED_VERDICTS = Table(
+    "streamed_verdicts",
+    {
+        "company_id": "bigint",
+        "received_at": "timestamp",
+        "response_id": "bigint",
+        "passed_lookup": "string",
+        "rejection_reason": "string",
+        "employee_count": "int",
+        "industry": "string",
+        "last_domain": "struct<received_at:timestamp,response_id:bigint,domain:string>",
+    },
+    key=("company_id",),
+)
+
+STREAMED_RECEIPTS = Table(
+    "streamed_receipts",
+    {
+        "contact_id": "bigint",
+        "run_id": "bigint",
+        "batch_no": "bigint",
+        "entry_pos": "int",
+        "lead_id": "string",
+        "received_at": "timestamp",
+    },
+    key=("contact_id",),
+)
+
+HIRING_ALERTS = Table(
+    "hiring_alerts",
+    {
+        "seq": "bigint",
+        "company_id": "bigint",
+        "company_name": "string",
+        "score": "double",
+        "title": "string",
+        "job_url": "string",
+        "search_role": "string",
+    },
+)
+
+ADVERT_HISTORY = Table(
+    "advert_history",
+    {
+        "id": "bigint",
+        "company_id": "bigint",
+        "url": "string",
+        "title": "string",
+        "location": "string",
+        "first_seen_at": "timestamp",
+        "last_seen_at": "timestamp",
+        "sightings": "bigint",
+    },
+)

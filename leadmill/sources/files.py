@@ -25,6 +25,14 @@ class Files:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give ``source`` another place. Raise ``FileExistsError`` rather than replace anything there."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot move {source} to {target}")
+
     def publish(self, path: str, content: bytes) -> None:
         """Create ``path`` whole or not at all. Raise ``FileExistsError`` if it is taken.
 

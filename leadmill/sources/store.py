@@ -24,9 +24,6 @@ MAX_UPSERTS = 16
 
 _WHOLE = "whole"
 
-# The outbound folders that this process has written, by path. It may withdraw no others.
-OWN_OUTPUT: dict[str, NewFolder] = {}
-
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published first. Nothing of this job was kept, so it can simply be run again."""
@@ -119,6 +116,27 @@ class Transaction(Snapshot):
             self.replace(table, self.read(table))
         return self._scan(table, [folder])
 
+    def delete(self, table: Table, reference: str, values: DataFrame) -> bool:
+        """Delete the rows whose expression ``reference`` is among ``values``. Tell whether there were any.
+
+        Unless the table has upserts to fold in, only the parts that hold such rows are written anew.
+        """
+
+        def those(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(values.toDF("deleted_value"), F.expr(f"{reference} = deleted_value"), how)
+
+        entry = self.create(table)
+        parts = [None] if entry["upserts"] or not entry["parts"] else list(entry["parts"])
+        labelled = union_all(self.read(table, part).withColumn("part", F.lit(part)) for part in parts)
+        affected = those(labelled, "left_semi").select("part").distinct().collect()
+        for (part,) in affected:
+            remaining = those(self.read(table, part), "left_anti")
+            if part is None:
+                self.replace(table, remaining)
+            else:
+                self.put(table, part, remaining)
+        return bool(affected)
+
     def register(self, table: Table, part: str, folder: str) -> None:
         """Make an existing folder or file a part of the table, without copying it."""
         self.create(table)["parts"][part] = folder
@@ -132,8 +150,6 @@ class Transaction(Snapshot):
         root = self._store.output_root if table.outbound else self._store.root
         folder = NewFolder(self.spark, f"{root}/{table.name}", label)
         self._written.append(folder)
-        if table.outbound:
-            OWN_OUTPUT[folder.path] = folder
         return folder.path
 
     def discard(self) -> None:

@@ -13,7 +13,8 @@ from leadmill.operators.matching import link_to_registry
 from leadmill.operators.postings import named_postings, within_lookback
 from leadmill.operators.relational import first_per, union_all
 from leadmill.plans.backfill import backfill
-from leadmill.schemas import COMPANIES, STAGED_POSTINGS, Table
+from leadmill.plans.signatures import current_signatures
+from leadmill.schemas import COMPANIES, HIRING_ALERTS, STAGED_POSTINGS, Table
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store, Transaction
 from leadmill.streaming.sink import HoldingWriter, into_store
@@ -47,19 +48,6 @@ POSTING_COUNTS = Table(
     key=("window_start", "search_role"),
 )
 
-HIRING_ALERTS = Table(
-    "hiring_alerts",
-    {
-        "seq": "bigint",
-        "company_id": "bigint",
-        "company_name": "string",
-        "score": "double",
-        "title": "string",
-        "job_url": "string",
-        "search_role": "string",
-    },
-)
-
 
 def daily_lead_runs(
     store: Store, inputs: Inputs, postings: DataFrame, settings: Settings = Settings()
@@ -70,6 +58,8 @@ def daily_lead_runs(
     polling, once the landed input ends. A replayed day adds nothing, and unseen postings of a
     finished day go to ``LATE_POSTINGS``. Fuzzy matches cross keys and verdicts never expire, so the
     state is the stored tables rather than Spark's keyed state.
+
+    If the scraper marks the end of each scrape, ``run_completed_scrapes`` need not wait for the next.
     """
     day = utc_day("scraped_at")
 
@@ -159,6 +149,7 @@ def raise_hiring_alerts(
             state.read(COMPANIES),
             settings.match_threshold,
             carry=["name", "passed_lookup"],
+            signed=current_signatures(state, settings.match_threshold),
         )
         alerts = linked.where("lower(passed_lookup) = 'yes'")
         state.put(HIRING_ALERTS, f"batch-{batch_no}", alerts.withColumnRenamed("name", "company_name"))

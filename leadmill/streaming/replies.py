@@ -9,41 +9,11 @@ from leadmill.functions.times import DAY_MICROS, HOUR_MICROS, micros_between
 from leadmill.operators import acks, contacts, discovery, enrichment, registry
 from leadmill.operators.domains import Blocklist
 from leadmill.operators.relational import last_per, union_all
-from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, Table
+from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, STREAMED_RECEIPTS, STREAMED_VERDICTS, Table
 from leadmill.scratch import materialize
 from leadmill.sources.store import Store, Transaction
 from leadmill.streaming.sink import into_store
 
-# Which reply decided each company or contact that a stream has changed. With these a later reply
-# can still win, while rows that were settled by anything else are left alone.
-STREAMED_VERDICTS = Table(
-    "streamed_verdicts",
-    {
-        "company_id": "bigint",
-        "received_at": "timestamp",
-        "response_id": "bigint",
-        "passed_lookup": "string",
-        "rejection_reason": "string",
-        "employee_count": "int",
-        "industry": "string",
-        "last_domain": "struct<received_at:timestamp,response_id:bigint,domain:string>",
-    },
-    key=("company_id",),
-)
-
-STREAMED_RECEIPTS = Table(
-    "streamed_receipts",
-    {
-        "contact_id": "bigint",
-        "run_id": "bigint",
-        "batch_no": "bigint",
-        "entry_pos": "int",
-        "lead_id": "string",
-        "received_at": "timestamp",
-    },
-    key=("contact_id",),
-)
-
 CONFIRMED_CANDIDATES = Table(
     "confirmed_candidates",
     {

@@ -69,10 +69,12 @@ class Expected:
         self._log_run(*counts, found, found, synced)
         return self.query("export_batching").num_rows
 
-    def run_each_day(self):
+    def run_each_day(self, order="day"):
         """Apply one run per scrape day, and return the leads sent by day."""
         self.compute("posting_search_filter")
-        days = self.table("SELECT scraped_at::DATE, max(scraped_at) FROM postings GROUP BY 1 ORDER BY 1")
+        days = self.table(
+            f"SELECT scraped_at::DATE AS day, max(scraped_at) FROM postings GROUP BY day ORDER BY {order}"
+        )
         self.replace(wanted="FROM posting_search_filter")
         sent = {}
         for day, run_time in zip(*days.to_pydict().values()):

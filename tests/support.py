@@ -30,7 +30,9 @@ FOLDER_TABLES = (
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<struct<type:string,text:string>>": pa.list_(
         pa.struct({"type": pa.string(), "text": pa.string()})
@@ -61,10 +63,12 @@ def columns(spark, **values):
 
 
 def land(folder, table, rows):
-    """Add one more file to a table in an input folder."""
+    """Add one more file to a table in an input folder, so that a running stream never sees half of it."""
     target = Path(folder) / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir())):05d}.parquet")
+    name = f"{len(list(target.iterdir())):05d}.parquet"
+    pq.write_table(arrow_table(table, rows), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_folder(folder, rows_by_table):

@@ -150,6 +150,43 @@ def test_scheduled_runs_take_each_posting_once(spark, data_root):
     assert_same_rows(runs.lead_run_incremental(spark, folder), traced)
 
 
+@pytest.mark.parametrize("tables", ["usual", "awkward"])
+def test_a_run_after_a_purge_numbers_on_and_old_replies_reach_only_old_rows(
+    spark, data_root, awkward_dir, tables
+):
+    folder = str(data_root / "sf0.001") if tables == "usual" else awkward_dir
+    expected, since = Expected(folder), f"TIMESTAMPTZ '{registry.PURGE_START}'"
+    expected.replace(
+        purged=f"""SELECT id FROM companies WHERE first_seen_at >= {since}
+            OR id IN (SELECT company_id FROM jobs WHERE run_timestamp >= {since})
+            OR id IN (SELECT company_id FROM contacts WHERE created_at >= {since})""",
+        late_acks="FROM export_acks",
+        export_acks="FROM export_acks LIMIT 0",
+    )
+    shapes = [("companies", "id", "normalized_key"), ("jobs", "company_id", "url")]
+    shapes.append(("contacts", "company_id", "email"))
+    # An inert row, one above the greatest id, has the SQL number from one too high, whatever is deleted.
+    for name, owner, _ in shapes:
+        remaining = f"FROM {name} WHERE {owner} NOT IN (FROM purged) UNION ALL BY NAME FROM inert_{name}"
+        expected.replace(**{f"inert_{name}": f"SELECT max(id) + 1 AS id FROM {name}", name: remaining})
+    expected.run()
+    expected.replace(export_acks="FROM late_acks")
+    expected.compute("contact_mark_synced")
+
+    def is_new(column, name):
+        return f"(t.{column} > (FROM inert_{name}))"
+
+    final = " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, id - {is_new("id", name)}::INT AS row_id,
+            t.{owner} - ({is_new("id", name)} AND {is_new(owner, "companies")})::INT AS company_id,
+            {value} AS row_value, {is_new("id", name)} AS is_new,
+            if({name == "contacts"} AND NOT {is_new("id", name)}, m.external_lead_id, NULL) external_lead_id
+        FROM {name} t ANTI JOIN inert_{name} USING (id) LEFT JOIN contact_mark_synced m USING (id)"""
+        for name, owner, value in shapes
+    )
+    assert_same_rows(registry.company_purge_and_resume(spark, folder), expected.table(final))
+
+
 def test_outstanding_requests_are_those_that_a_run_leaves_open(spark, usual_dir):
     expected = Expected(usual_dir)
     expected.compute("company_enrichment")
