@@ -1,13 +1,19 @@
-"""Finding benchmark items inside documents, by weighted Jaccard similarity of item-sized windows.
-
-1. An item's anchors are its heaviest shingles, together more weight than a similar window can lack
-   (the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). Each such window holds the excess.
-2. Every shingle of every document is looked up among the anchors.
-3. All windows of the item's length that hold that much anchor weight are compared with the item.
-
-Documents are never shuffled. The benchmark is broadcast in blocks of bounded size, a scan for each.
+"""Finding benchmark items inside documents, by SimHash over item-sized windows.
+
+1. One scan of the documents sets aside the *passages* that have enough benchmark shingles to hold a
+   similar window. A bitmap of bounded size tells them, and no such window lies anywhere else.
+2. Items are put into size classes a fifth apart, by how much of each a copy must keep. Every window
+   of that size in an item is fingerprinted, so a copy that only lacks an end has one at distance 0.
+3. Windows of those sizes slide over the passages, a word at a time, and a multi-index finds all item
+   fingerprints within the Hamming radius.
+4. All windows of the item's own length around a candidate are compared with it, by the exact weighted
+   Jaccard similarity of their shingles.
+
+Fingerprints are made of word pairs, which an edit disturbs less than it does the shingles. Only the
+passages are shuffled. They stream past the items, of which a task holds one block of bounded size.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
@@ -18,26 +24,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.arrays import Ragged
-from leadmill.llm.hashing import AT_PUNCTUATION, HashTable, rolling, shingles, word_hashes
-from leadmill.llm.tasks import Batches, fingerprints, map_texts
-from leadmill.operators.relational import union_all
+from leadmill.llm.arrays import Ragged, cut, small_slices
+from leadmill.llm.counting import CellSet
+from leadmill.llm.hashing import AT_PUNCTUATION, rolling, shingles, word_hashes, word_spans
+from leadmill.llm.simhash import HammingIndex, window_simhashes
+from leadmill.llm.tasks import Batches, fingerprints, gathered, map_groups, map_texts, stored_result
+from leadmill.operators.relational import first_per, union_all
 from leadmill.scratch import materialize
 
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**19
+
+_CELLS_PER_SHINGLE, _MOST_CELLS = 256, 2**28
+_PASSAGE_BYTES_PER_TASK = 2**22
+_ITEM, _WEIGHT, _PASSAGE = range(3)
 
 # Sums of weights that are this close may differ only by rounding.
 _ROUNDING = 1e-9
 _LEAK = pa.struct(
-    {"row": "int64", "item": "int64", "first_word": "int64", "n_words": "int64", "similarity": "double"}
+    {"passage": "int64", "item": "int64", "first_word": "int64", "n_words": "int64", "similarity": "double"}
 )
 
+_log = logging.getLogger(__name__)
+
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
+    radius: int = 11,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """A row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) found in it.
@@ -45,26 +60,43 @@ def find_leaks(
     The columns are ``doc_id``, ``item_id`` and, of the most similar window (the first on ties),
     ``first_word``, ``n_words`` and ``similarity``. Case (by Unicode) and ASCII punctuation are
     ignored. A shingle weighs ``1 / (1 + ln k)`` if k different item texts have it, so instructions
-    that all items share count for little. Every pair is found in which a window of the item's
-    length, or the whole of a shorter text, reaches ``min_similarity``.
-
-    Null and empty texts match nothing, and neither do items shorter than one shingle. Repeated
-    items count once. Each row of ``docs`` has its own results, also if its id is null or repeated.
-    Other columns are ignored. If either table is empty, there are no rows.
+    that all items share count for little. A pair is found if a window of the item's length, or the
+    whole of a shorter text, reaches ``min_similarity``, and a fingerprint there is within ``radius``
+    of 64 bits of one of the item's. That is certain for a verbatim copy, and likely for an edited one.
+
+    Null and empty texts match nothing, and neither do the ``unsearched_items``, of which a warning
+    is logged. Repeated items count once. Each row of ``docs`` has its own results, also if its id is
+    null or repeated. Other columns are ignored. If either table is empty, there are no rows. A very
+    long text is searched whole, in some tens of times its size in memory.
     """
     if shingle_words < 2:
         raise ValueError("A shingle needs at least two words.")
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text <> ''").distinct()
-    blocks = max(1, ceil((items.selectExpr("sum(octet_length(text))").first()[0] or 0) / block_bytes))
-    items = materialize(
-        items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), "items"
-    )
-    shared = materialize(_shared_shingles(items, shingle_words), "shared")
-    texts, scans = docs.select("doc_id", "text"), []
-    for block in range(blocks):
-        own_items, own_weights = (rows.where(F.col("block") == block).toArrow() for rows in (items, shared))
-        scans.append(_scan(texts, _Matcher(own_items, own_weights, shingle_words, min_similarity)))
-    return union_all(scans)
+
+    def build() -> DataFrame:
+        items, searched = materialize(_items(benchmark, shingle_words), "items"), f"size >= {shingle_words}"
+        skipped, words, shortest = items.selectExpr(
+            f"count_if(NOT {searched})", "coalesce(sum(size), 0)", f"min(size) FILTER (WHERE {searched})"
+        ).first()
+        if skipped:
+            _log.warning("%d benchmark items are too short to be searched; see unsearched_items", skipped)
+        blocks = 8 * words // block_bytes + 1
+        items = items.where(searched).withColumn("block", F.pmod("item", F.lit(blocks)))
+        size = min(2 ** (_CELLS_PER_SHINGLE * (words + 1)).bit_length(), _MOST_CELLS)
+        cells = items.selectExpr("explode(shingles) AS shingle").selectExpr(f"shingle & {size - 1} AS cell")
+        least_words = _size_class((shortest or 0) - 1, min_similarity) + 1
+        passages = _passages(docs, CellSet.gather(cells, size), shingle_words, min_similarity, least_words)
+        passages = materialize(passages, "passages")
+        found = _search(passages, items, blocks, shingle_words, min_similarity, radius)
+        best = first_per(found, ["row", "item"], [-F.round("similarity", 9), "first_word"])
+        return best.select("doc_id", "item_id", "first_word", "n_words", "similarity")
+
+    return stored_result(docs.sparkSession, build, "leaks")
+
+
+def unsearched_items(benchmark: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items shorter than a shingle, which any text may hold."""
+    short = _items(benchmark, shingle_words).where(f"size < {shingle_words}")
+    return short.selectExpr("item_id", "size AS n_words")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -74,19 +106,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return by_content.join(leaked, "doc_id", "left_anti").select("row.*")
 
 
-def _shared_shingles(items: DataFrame, width: int) -> DataFrame:
-    """Per block, the ``weight`` of each ``shingle`` that several texts of the whole benchmark have."""
+def _items(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each distinct ``item`` with a hash of its ``wording``, its ``size``, ``words`` and ``shingles``."""
 
-    def list_shingles(batches: Batches) -> Batches:
+    def split(batches: Batches) -> Batches:
         for batch in batches:
-            found = shingles(_words(batch["text"]), width)
+            words = _words(batch["text"])
+            found = shingles(words, width)
             lists = found.holding(found.values.view(np.int64)).to_lists()
-            yield batch.drop_columns("text").append_column("shingles", lists)
+            names = ["item_id", "item", "wording", "size", "words", "shingles"]
+            yield pa.record_batch([*batch.columns[:3], words.lengths, words.to_binary(), lists], names)
 
-    texts = items.select("block", F.xxhash64("text").alias("wording"), "text")
-    held = map_texts(texts, list_shingles, "block bigint, wording bigint, shingles array<bigint>")
+    distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "text").distinct()
+    hashes = "xxhash64(item_id, text) AS item", "xxhash64(text) AS wording"
+    texts = distinct.selectExpr("item_id", *hashes, "text")
+    numbers = "item_id bigint, item bigint, wording bigint, size bigint"
+    return map_texts(texts, split, f"{numbers}, words binary, shingles array<bigint>")
+
+
+def _shared_shingles(items: DataFrame) -> DataFrame:
+    """Per block, the ``weight`` of each ``shingle`` that several texts of the whole benchmark have."""
     return (
-        held.select("block", "wording", F.explode("shingles").alias("shingle"))
+        items.select("block", "wording", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count_distinct("wording").alias("texts"), F.collect_set("block").alias("blocks"))
         .where("texts > 1")
@@ -94,23 +135,89 @@ def _shared_shingles(items: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(matcher)
+def _passages(docs: DataFrame, known: CellSet, width: int, share: float, least_words: int) -> DataFrame:
+    """The ``words`` covered by stretches in which ``share`` or more of the shingles may be ``known``.
 
-    def search(batches: Batches) -> Batches:
+    No shingle weighs more than one that the benchmark lacks, so that share bounds a window's
+    similarity. A passage has its text's ``row``, its ``start``, and whether it is the ``whole`` text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def cut_out(batches: Batches) -> Batches:
         for batch in batches:
-            leaks = pa.RecordBatch.from_struct_array(
-                pa.array(shared.value.leaks(_words(batch["text"])), _LEAK)
+            words, bitmap = _words(batch["text"]), shared.value
+            held = shingles(words, width)
+            gains = bitmap.holds(held.values.view(np.int64) & 8 * len(bitmap.bits) - 1) - share + 1e-6
+            # A steep fall from each text to the next keeps a stretch from crossing.
+            after = np.cumsum(gains) - held.owners() * 2.0 * len(gains)
+            covered = np.maximum.accumulate(after[::-1])[::-1] >= np.minimum.accumulate(after - gains)
+            firsts, lengths = word_spans(held, covered)
+            rows = held.owner_of(firsts)
+            starts, lengths = firsts - held.starts[rows], lengths + width - 1
+            usable = (lengths >= least_words) & (lengths <= words.lengths[rows])
+            rows, starts, lengths = rows[usable], starts[usable], lengths[usable]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "row": batch["row"].take(rows),
+                    "start": starts,
+                    "whole": lengths == words.lengths[rows],
+                    "words": cut(words.values, words.starts[rows] + starts, lengths).to_binary(),
+                }
             )
-            leaks = leaks.set_column(0, "doc_id", batch["doc_id"].take(leaks["row"]))
-            yield leaks.set_column(1, "item_id", shared.value.item_ids.take(leaks["item"]))
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_texts(
-        docs,
-        search,
-        f"doc_id {id_type}, item_id bigint, first_word bigint, n_words bigint, similarity double",
+
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    schema = f"{_id_column(docs)}, row bigint, start bigint, whole boolean, words binary"
+    return map_texts(texts, cut_out, schema)
+
+
+def _search(
+    passages: DataFrame, items: DataFrame, blocks: int, width: int, min_similarity: float, radius: int
+) -> DataFrame:
+    """The best window of each passage and item. Every block of items meets every share of the passages."""
+
+    def search(batches: Batches) -> Batches:
+        setup, matcher = [], None
+        for batch in batches:
+            if before := int(np.searchsorted(batch["role"].to_numpy(), _PASSAGE)):
+                setup.append(batch[:before])
+            for part in small_slices(batch["words"][before:]) if setup else ():
+                matcher = matcher or _Matcher(gathered(setup), width, min_similarity, radius)
+                yield matcher.leaks_in(batch[before:][part])
+
+    size = passages.selectExpr("coalesce(sum(length(words)), 1)").first()[0]
+    shares = ceil(size / _PASSAGE_BYTES_PER_TASK)
+    held = union_all(
+        [
+            items.selectExpr("block", "item_id", "item", "words", f"{_ITEM} AS role"),
+            _shared_shingles(items).withColumn("role", F.lit(_WEIGHT)),
+        ]
     )
+    dealt = union_all(
+        [
+            held.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share"),
+            passages.selectExpr(
+                "*",
+                f"{_PASSAGE} AS role",
+                f"pmod(xxhash64(row, start), {shares}) AS share",
+                f"explode(sequence(0, {blocks - 1})) AS block",
+            ),
+        ]
+    ).selectExpr("* EXCEPT (block, share)", f"share * {blocks} + block AS meeting")
+    leak = "row bigint, item_id bigint, item bigint, first_word bigint, n_words bigint, similarity double"
+    return map_groups(dealt, "meeting", search, f"{_id_column(passages)}, {leak}", ["role"], blocks * shares)
+
+
+def _id_column(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
+
+
+def _size_class(word_pairs: int, min_similarity: float) -> int:
+    """The largest window that fits what a copy keeps of an item. Sizes are odd, so no bit is a tie."""
+    size = 1
+    while (larger := max(size + 2, int(size * 1.2) | 1)) <= min_similarity * word_pairs:
+        size = larger
+    return size
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -123,81 +230,76 @@ def _words(texts: pa.Array) -> Ragged:
 
 
 class _Matcher:
-    """One block of items. Its index is built by each worker, so only the words are broadcast."""
+    """One block of items, with the weights of their shingles and the indexes of their fingerprints."""
 
-    def __init__(self, items: pa.Table, weights: pa.Table, width: int, min_similarity: float) -> None:
-        self.item_ids = items["item_id"].combine_chunks()
-        self._items = _words(items["text"].combine_chunks())
+    def __init__(self, block: pa.RecordBatch, width: int, min_similarity: float, radius: int) -> None:
+        self._names, weights = (block.filter(block["role"].to_numpy() == role) for role in (_ITEM, _WEIGHT))
+        self._items = Ragged.from_binary(self._names["words"], np.uint64)
         self._weights = dict(zip(fingerprints(weights["shingle"]).tolist(), weights["weight"].to_pylist()))
-        self._width, self._min_similarity = width, min_similarity
+        self._width, self._min_similarity, self._radius = width, min_similarity, radius
 
-    def leaks(self, words: Ragged) -> list[tuple[int, int, int, int, float]]:
-        """Row, item, first word, length and similarity of the best window of each pair that passes."""
-        best: dict[tuple[int, int], tuple] = {}
-        for row, item, first, last in sorted(set(self._windows(words))):
-            similarity = self._similarity(self._wording(item), words.values[first:last])
-            if similarity >= self._min_similarity and similarity > best.get((row, item), [-1])[-1]:
-                best[row, item] = (row, item, first - words.starts[row], last - first, similarity)
-        return list(best.values())
+    def leaks_in(self, passages: pa.RecordBatch) -> pa.RecordBatch:
+        """The best window of each passage and item, where that is similar enough."""
+        words, whole = Ragged.from_binary(passages["words"], np.uint64), passages["whole"].to_pylist()
+        found = []
+        for passage, item, begin, end in self._stretches(words):
+            wording = self._wording(item)
+            if end - begin >= len(wording) or whole[passage]:
+                similarities = self._sliding_similarities(wording, words.values[begin:end])
+                first = begin + int(np.argmax(similarities >= similarities.max() - _ROUNDING))
+                window = words.values[first : min(first + len(wording), end)]
+                if (similarity := self._similarity(wording, window)) >= self._min_similarity:
+                    found.append((passage, item, first - words.starts[passage], len(window), similarity))
+        leaks = pa.RecordBatch.from_struct_array(pa.array(found, _LEAK))
+        where, what = passages.take(leaks["passage"]), self._names.take(leaks["item"])
+        return pa.record_batch(
+            {
+                **{name: where[name] for name in ("doc_id", "row")},
+                **{name: what[name] for name in ("item_id", "item")},
+                "first_word": where["start"].to_numpy() + leaks["first_word"].to_numpy(),
+                **{name: leaks[name] for name in ("n_words", "similarity")},
+            }
+        )
 
     def _wording(self, item: int) -> np.ndarray:
         return self._items.values[self._items.starts[item] : self._items.ends[item]]
 
     @cached_property
-    def _anchors(self) -> tuple[HashTable, Ragged, np.ndarray, np.ndarray]:
-        """Each anchor's number, items and weight, and per item the anchor weight that a window needs."""
-        holders: dict[int, list[int]] = {}
-        needed = np.zeros(len(self._items))
-        for item in np.flatnonzero(self._items.lengths >= self._width).tolist():
-            own = np.sort(rolling(self._wording(item), self._width))
-            own = own[np.argsort(self._weights_of(own), kind="stable")]
-            running = np.append(0, np.cumsum(self._weights_of(own)))
-            common = self._min_similarity * running[-1]
-            left_out = np.count_nonzero(running[1:] < common / 2)
-            needed[item] = common - running[left_out]
-            for anchor in set(own[left_out:].tolist()):
-                holders.setdefault(anchor, []).append(item)
-        anchors = np.array([*holders], np.uint64)
-        items = np.array([item for own in holders.values() for item in own], np.int64)
-        lists = Ragged.of(items, [*map(len, holders.values())])
-        return HashTable.of(anchors, np.arange(len(anchors))), lists, self._weights_of(anchors), needed
+    def _classes(self) -> dict[int, tuple[HammingIndex, np.ndarray]]:
+        """Per window size the index, and the item of each of its fingerprints."""
+        windows: dict[int, list] = {}
+        for item in range(len(self._items)):
+            pairs = rolling(self._wording(item), 2)
+            for size, _, prints in window_simhashes(pairs, [_size_class(len(pairs), self._min_similarity)]):
+                prints = np.unique(prints)
+                windows.setdefault(size, []).append((prints, np.full(len(prints), item)))
+        columns = {size: map(np.concatenate, zip(*entries)) for size, entries in windows.items()}
+        return {size: (HammingIndex(prints, self._radius), own) for size, (prints, own) in columns.items()}
 
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Row, item and position in ``words`` of each anchor that may be a similar window's first."""
-        anchors, holders, weights, needed = self._anchors
-        numbers, found = anchors.get(rolling(words.values, self._width))
-        hits = np.flatnonzero(found)
-        hits = hits[hits + self._width <= words.ends[words.owner_of(hits)]]
-        held = holders.take(numbers[hits])
-        keys = np.sort(held.values << 32 | np.repeat(hits, held.lengths))
-        items, at = np.divmod(keys, 2**32)
-        running = np.append(0, np.cumsum(weights[numbers[at]]))
-        beyond = np.searchsorted(keys, keys + self._items.lengths[items] - self._width, side="right")
-        enough = running[beyond] - running[:-1] >= needed[items] - _ROUNDING * running[-1]
-        return zip(words.owner_of(at[enough]).tolist(), items[enough].tolist(), at[enough].tolist())
-
-    def _stretches(self, words: Ragged) -> dict[tuple[int, int], list[list[int]]]:
-        """Per row and item, both ends of the stretches that the windows around its candidates cover."""
-        stretches: dict[tuple[int, int], list[list[int]]] = {}
-        for row, item, at in self._candidates(words):
-            begin, end, size = int(words.starts[row]), int(words.ends[row]), len(self._wording(item))
-            first, last = max(begin, at + self._width - size), min(end, at + size)
-            own = stretches.setdefault((row, item), [])
-            if own and first <= own[-1][1]:
-                own[-1][1] = last
+        """Passage, item and position in ``words`` of each window within the radius, by item and position."""
+        found = [np.zeros(0, np.int64)]
+        for size, first, prints in window_simhashes(rolling(words.values, 2), self._classes):
+            at = first + np.arange(len(prints))
+            inside = at + size < words.ends[words.owner_of(at)]
+            index, items = self._classes[size]
+            probes, entries = index.within_radius(prints[inside])
+            found.append(np.unique(items[entries] << 32 | at[inside][probes]))
+        items, at = np.divmod(np.sort(np.concatenate(found)), 2**32)
+        return zip(words.owner_of(at).tolist(), items.tolist(), at.tolist())
+
+    def _stretches(self, words: Ragged) -> list[list[int]]:
+        """Passage, item and both ends of each stretch that the windows around its candidates cover."""
+        stretches: list[list[int]] = []
+        for passage, item, at in self._candidates(words):
+            size = len(self._wording(item))
+            begin, end = max(words.starts[passage], at - size), min(words.ends[passage], at + 2 * size)
+            if stretches and stretches[-1][:2] == [passage, item] and begin <= stretches[-1][3]:
+                stretches[-1][3] = end
             else:
-                own.append([first, last])
+                stretches.append([passage, item, begin, end])
         return stretches
 
-    def _windows(self, words: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """Row, item and both ends of each stretch's best window. A short text is one window."""
-        for (row, item), stretches in self._stretches(words).items():
-            wording = self._wording(item)
-            for begin, end in stretches:
-                similarities = self._sliding_similarities(wording, words.values[begin:end])
-                first = begin + int(np.argmax(similarities >= similarities.max() - _ROUNDING))
-                yield row, item, first, min(first + len(wording), end)
-
     def _sliding_similarities(self, wording: np.ndarray, stretch: np.ndarray) -> np.ndarray:
         """The similarity of every window of ``stretch``, up to the rounding of running sums."""
         ours, theirs = np.sort(rolling(wording, self._width)), rolling(stretch, self._width)

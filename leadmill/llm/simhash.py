@@ -8,8 +8,8 @@ import numpy as np
 from leadmill.llm.arrays import cut, opens_run
 from leadmill.llm.counting import CellSet
 
-_BLOCKS = 3
-_BLOCK_BITS = 21
+_BLOCKS = 4
+_BLOCK_BITS = 16
 _STRETCH = 2**14
 
 
@@ -36,9 +36,9 @@ def window_simhashes(features: np.ndarray, sizes: Iterable[int]) -> Iterator[tup
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012).
 
-    Fingerprints within ``radius`` bits of each other differ by at most a third of that in one of
-    three blocks. Each block's table lists the stored fingerprints under all values that near, so
-    three lookups are sure to find them all. A table stores no values, only a bitmap of those in use,
+    Fingerprints within ``radius`` bits of each other differ by at most a quarter of that in one of
+    four blocks. Each block's table lists the stored fingerprints under all values that near, so
+    four lookups are sure to find them all. A table stores no values, only a bitmap of those in use,
     in which a value's rank is the number of its list.
     """
 
@@ -60,7 +60,7 @@ class HammingIndex:
             self._tables.append((CellSet.of(near, 2**_BLOCK_BITS), offsets, listed))
 
     def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``probes`` and in ``stored`` of all near pairs, each up to three times."""
+        """Positions in ``probes`` and in ``stored`` of all near pairs, each up to four times."""
         found = []
         for block, (occupied, offsets, listed) in zip(_blocks(probes), self._tables):
             hits = np.flatnonzero(occupied.holds(block))

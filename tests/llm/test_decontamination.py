@@ -4,7 +4,8 @@ from math import log
 import numpy as np
 import pytest
 
-from leadmill.llm.decontamination import drop_contaminated, find_leaks
+from leadmill.llm import decontamination
+from leadmill.llm.decontamination import drop_contaminated, find_leaks, unsearched_items
 from leadmill.llm.simhash import HammingIndex, window_simhashes
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, table, tuples, with_clashing_columns
 
@@ -116,6 +117,35 @@ def test_leaks_equal_a_comparison_of_all_windows(spark, min_similarity):
     assert expected and tuples(found) == expected
 
 
+def test_edited_copies_that_reach_the_similarity_are_found_ninety_nine_times_in_a_hundred(spark):
+    prose = Prose(6)
+    items = [prose.text(prose.random.randint(15, 150)) for _ in range(600)]
+    copies = [prose.edited(item, item.count(" ") // 50 or 1) for item in items]
+    texts = [f"{prose.text(4)} {copy} {prose.text(4)}" for copy in copies]
+
+    def best_window(item, text):
+        ours, all_theirs = ([*zip(*(each.split()[at:] for at in range(5)))] for each in (item, text))
+        windows = (Counter(all_theirs[at : at + len(ours)]) for at in range(len(all_theirs) - len(ours) + 1))
+        return max((Counter(ours) & theirs).total() / (Counter(ours) | theirs).total() for theirs in windows)
+
+    expected = {(at, at) for at, both in enumerate(zip(items, texts)) if best_window(*both) >= 0.8}
+    found = find_leaks(documents(spark, texts), table(spark, enumerate(items), ITEMS))
+    pairs = set(tuples(found, "doc_id", "item_id"))
+    assert pairs <= expected and len(pairs) >= 0.99 * len(expected) > 400
+
+
+def test_many_blocks_need_one_scan_and_short_items_are_reported(spark, monkeypatch, caplog):
+    prose, scans, map_texts = Prose(7), [], decontamination.map_texts
+    monkeypatch.setattr(decontamination, "map_texts", lambda *args: scans.append(args[0]) or map_texts(*args))
+    monkeypatch.setattr(decontamination, "_PASSAGE_BYTES_PER_TASK", 3000)
+    items = [prose.text(30) for _ in range(40)]
+    benchmark = table(spark, enumerate([*items, "yes or no", None]), ITEMS)
+    found = find_leaks(documents(spark, [*items, "yes or no"]), benchmark, block_bytes=1000)
+    assert tuples(found, "doc_id", "item_id") == [(number, number) for number in range(40)]
+    assert sum("doc_id" in scanned.columns for scanned in scans) == 1
+    assert tuples(unsearched_items(benchmark)) == [(40, 3), (41, 0)] and "2 benchmark items" in caplog.text
+
+
 def test_instructions_that_all_items_share_weigh_little(spark):
     prose = Prose(2)
     instructions = prose.text(104)
