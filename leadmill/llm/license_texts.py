@@ -1,4 +1,9 @@
-"""Built-in licence templates: the usual notices, and the whole text of the short licences."""
+"""Built-in licence templates: the usual notices, and the whole text of each licence.
+
+The long texts are the files in ``full_texts``, each named by its SPDX identifier.
+"""
+
+from importlib.resources import files
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {name} as published by the Free Software Foundation, either version {version} of
@@ -72,6 +77,10 @@ NAMES = {
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
     "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
+    "CC-BY-NC-ND-4.0": (
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
+    "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",),
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
@@ -94,3 +103,21 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     (PROPRIETARY, "All rights reserved"),
 )
+
+# The clause by which the Affero licence differs from version 3 of the General Public License.
+_NETWORK_CLAUSE = """Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version
+must prominently offer all users interacting with it remotely through a computer network (if your
+version supports such interaction) an opportunity to receive the Corresponding Source of your version
+by providing access to the Corresponding Source from a network server at no charge, through some
+standard or customary means of facilitating copying of software. This Corresponding Source shall
+include the Corresponding Source for any work covered by version 3 of the GNU General Public License
+that is incorporated pursuant to the following paragraph."""
+
+
+def full_texts() -> dict[str, str]:
+    """The long licences. The Affero one stands as the terms that it shares, and its own clause."""
+    stored = files(__package__).joinpath("full_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in stored}
+    terms = texts["GPL-3.0"].split("TERMS AND CONDITIONS")[1]
+    return {**texts, "AGPL-3.0": terms.replace("GNU General", "GNU Affero General") + _NETWORK_CLAUSE}

@@ -4,7 +4,7 @@
    the full text of licence files. The texts themselves are not shuffled.
 2. Each distinct notice becomes a sparse vector of words and word pairs. Joining it to the templates
    on the term gives its cosine to every template with which it has one in common.
-3. A file without a recognised notice inherits from the licence file in the nearest directory above
+3. A file that states no licence of its own inherits from the licence file in the nearest directory above
    it, found by joining each distinct directory's ancestors to the directories that have one.
 
 Everything is a Spark SQL expression.
@@ -13,7 +13,7 @@ Everything is a Spark SQL expression.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill.llm.license_texts import PROPRIETARY, TEMPLATES
+from leadmill.llm.license_texts import PROPRIETARY, TEMPLATES, full_texts
 from leadmill.operators.relational import attach, first_per, last_per
 from leadmill.parallel import spread_if_small
 from leadmill.scratch import materialize
@@ -29,11 +29,18 @@ _REST_OF_SENTENCE = r"[^\n]*?(?=(?<!\bv)[.!?]\s|\n|$)"
 _SENTENCE = _UP_TO_CUE + _REST_OF_SENTENCE
 _BLOCK = rf"{_UP_TO_CUE}(?:(?s:.{{0,400}}?){_CUE}){{1,60}}{_REST_OF_SENTENCE}"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+_STATES_A_LICENSE = r"spdx-license-identifier|licen[cs]ed under|(released|distributed) under .*licen[cs]e"
+
+# Notices and templates of more characters than this are whole legal texts. They are weighed and
+# compared only among themselves, and need a higher cosine, as any two have most words in common.
+_LONG_TEXT, _LONG_TEXT_COSINE = 4000, 0.88
+_TERM = ["is_long", "term"]
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates, as ``license`` and ``text``."""
-    rows = (F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in TEMPLATES)
+    wordings = (*TEMPLATES, *full_texts().items())
+    rows = (F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in wordings)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
@@ -44,14 +51,17 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     that states the licence) and ``origin``: ``header``, ``license_file``, ``inherited``, or null
     like the other three where nothing applies. Of a file's notices with at least ``min_cosine``,
     the one with the most terms in common with its template wins; ties go to the first name, and
-    any licence beats a bare "all rights reserved". A licence file that matches nothing gives
-    ``NOASSERTION``, which hides the licences above it.
+    any licence beats a bare "all rights reserved". A long licence file is judged only by notices
+    that are much or all of it, so a licence that it merely mentions does not count. A licence file
+    that matches nothing, or a header that states an unknown licence, gives ``NOASSERTION``, which
+    hides the licences above it.
 
     ``templates`` has ``license`` and ``text``, any number of wordings per licence. Term weights come
     from the templates alone, so a file's result does not change as the corpus grows.
 
     A null or empty text has no notice. A null path inherits nothing. Every row has a result, also
-    if it or its id is repeated or null. Other columns are ignored. An empty table gives no rows.
+    if it or its id is repeated or null. Other columns are ignored. An empty table gives no rows. A
+    very long text is searched whole, and only its notices are kept.
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
@@ -60,7 +70,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     matches = _best_templates(notices.select("notice", "text").distinct(), templates, min_cosine)
     most_evidence = [F.col("license") == PROPRIETARY, -F.col("shared_terms"), -F.col("cosine"), "license"]
     stated = first_per(attach(notices.drop("text"), matches, ["notice"], "inner"), ["file"], most_evidence)
-    own = materialize(scanned.drop("notices").join(stated, "file", "left"), "stated")
+    declares = F.exists("notices", lambda notice: notice.rlike(_STATES_A_LICENSE))
+    own = scanned.withColumn("declares", declares).drop("notices").join(stated, "file", "left")
+    unknown = F.col("declares") & (F.coalesce("license", F.lit(PROPRIETARY)) == PROPRIETARY)
+    license = F.when(unknown, UNRECOGNISED).otherwise(F.col("license"))
+    own = own.withColumns({"license": license, "cosine": F.when(~unknown, F.col("cosine"))})
+    own = materialize(own, "stated")
 
     license_files = own.where("is_license_file").select(
         "directory", F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "cosine", "path"
@@ -90,6 +105,8 @@ def _with_notices(files: DataFrame) -> DataFrame:
     has_cue = F.expr(" OR ".join(f"contains(text, '{cue}')" for cue in _CUES))
     extracts = (F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (_SENTENCE, _BLOCK))
     found = F.when(has_cue, F.concat(*extracts)).otherwise(F.array())
+    least_length = F.when(F.col("is_license_file"), F.octet_length("text") / 4 - 250).otherwise(0)
+    found = F.filter(found, lambda notice: F.octet_length(notice) >= least_length)
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)+", "/")
     return lowered.select(
@@ -105,11 +122,13 @@ def _with_notices(files: DataFrame) -> DataFrame:
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """Per key and ``term``, a word or two adjacent ones, the damped frequency ``tf``."""
     words = texts.select(
-        *keys, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
+        *keys,
+        (F.length("text") > _LONG_TEXT).alias("is_long"),
+        F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
     )
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat(word, ' ', next))"
-    terms = words.select(*keys, F.explode(F.expr(f"concat(words, array_compact({pairs}))")).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = words.selectExpr(*keys, "is_long", f"explode(concat(words, array_compact({pairs}))) AS term")
+    return terms.groupBy(*keys, *_TERM).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _unit(weight: Column, vector: str) -> Column:
@@ -123,24 +142,25 @@ def _template_vectors(templates: DataFrame) -> DataFrame:
     terms = _term_frequencies(
         usable.withColumn("template", F.xxhash64("license", "text")), "template", "license"
     )
-    rarity = terms.groupBy("term").agg((1 + F.log(licenses / F.count_distinct("license"))).alias("idf"))
-    vectors = terms.join(rarity, "term").withColumn("weight", _unit(F.col("tf") * F.col("idf"), "template"))
+    rarity = terms.groupBy(_TERM).agg((1 + F.log(licenses / F.count_distinct("license"))).alias("idf"))
+    vectors = terms.join(rarity, _TERM).withColumn("weight", _unit(F.col("tf") * F.col("idf"), "template"))
     return materialize(vectors.drop("tf").hint("rebalance"), "templates")
 
 
 def _best_templates(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """Per notice the nearest template, if near enough. Terms of no template, such as names, weigh 1."""
     known = _template_vectors(templates)
-    terms = attach(_term_frequencies(notices, "notice"), known.select("term", "idf").distinct(), ["term"])
+    terms = attach(_term_frequencies(notices, "notice"), known.select(*_TERM, "idf").distinct(), _TERM)
     share = _unit(F.col("tf") * F.coalesce("idf", F.lit(1.0)), "notice")
     cosines = (
-        terms.select("notice", "term", share.alias("share"))
-        .join(known, "term")
-        .groupBy("notice", "template", "license")
+        terms.select("notice", *_TERM, share.alias("share"))
+        .join(known, _TERM)
+        .groupBy("notice", "is_long", "template", "license")
         .agg(F.expr("round(sum(share * weight), 9) AS cosine"), F.count("*").alias("shared_terms"))
-        .where(F.col("cosine") >= min_cosine)
+        .where(f"cosine >= {min_cosine} AND (NOT is_long OR cosine >= {_LONG_TEXT_COSINE})")
+        .drop("is_long", "template")
     )
-    return first_per(cosines.drop("template"), ["notice"], [-F.col("cosine"), "license", "shared_terms"])
+    return first_per(cosines, ["notice"], [-F.col("cosine"), "license", "shared_terms"])
 
 
 def _inherited(directories: DataFrame, governing: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
+from textwrap import fill
 
 import pytest
 
@@ -81,6 +83,44 @@ def test_the_nearest_licence_file_is_inherited(found):
     ]
 
 
+# The licence files that Debian and its derivatives install, and what each is.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "BSD": "BSD-3-Clause",
+    **dict.fromkeys(("Artistic", "GFDL-1.3", "GPL-1", "MPL-1.1"), UNRECOGNISED),
+}
+
+
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="needs the system's licence files")
+def test_real_licence_files_are_named_by_their_whole_text(spark):
+    def as_projects_keep_it(text):
+        without_appendix = re.split("APPENDIX|How to Apply These Terms", text)[0]
+        return text, "Copyright 2024 Example Works\n\n" + fill(without_appendix, 60)
+
+    originals = [(SYSTEM_FOLDER / name).read_text() for name in SYSTEM_FILES]
+    texts = [text for original in originals for text in as_projects_keep_it(original)]
+    files = table(spark, [(number, f"{number}/LICENSE", text) for number, text in enumerate(texts)], FILES)
+    found = [license for _, license in tuples(scan_licenses(files), "doc_id", "license")]
+    assert found[::2] == found[1::2] == list(SYSTEM_FILES.values())
+
+
+def test_a_stated_licence_is_never_replaced_by_an_inherited_one(spark):
+    headers = {
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "// SPDX-License-Identifier: BUSL-1.1": UNRECOGNISED,
+        "// SPDX-License-Identifier: SSPL-1.0": UNRECOGNISED,
+        "// SPDX-License-Identifier: EPL-2.0": UNRECOGNISED,
+        "All rights reserved.\nLicensed under the Example Works Evaluation Terms.": UNRECOGNISED,
+        "The driving licence was renewed.": "MIT",
+    }
+    rows = [(number, f"src/{number}.c", f"{header}\n{BODY}") for number, header in enumerate(headers)]
+    found = scan_licenses(table(spark, [*rows, (None, "LICENSE", STANDARD_TEXTS["MIT"])], FILES))
+    assert [license for _, license in tuples(found, "doc_id", "license")] == [*headers.values(), "MIT"]
+
+
 def test_the_cosine_equals_a_dense_computation(spark):
     templates = {"A": "use it as you like, as you like", "B": "use it at home only", "C": None}
     text = "Use it as you really like."
