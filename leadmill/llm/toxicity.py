@@ -40,7 +40,10 @@ _PRIOR_WEIGHT = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash ``buckets`` in use, a weight for each (its ratio included), and the intercept."""
+    """The hash ``buckets`` in use, a weight for each (its ratio included), and the intercept.
+
+    There are 2**22 buckets, so a model never exceeds 64 MB.
+    """
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -75,31 +78,31 @@ class ToxicityModel:
 
 def train_toxicity(
     labelled: DataFrame,
-    max_features: int = 4096,
     max_fit_rows: int = 10_000,
+    max_fit_entries: int = 2**22,
     min_evidence: float = 10.0,
     penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from the columns ``text`` and ``label`` (1 for toxic, 0 for clean).
 
-    The counts and ratios cover every labelled row. An n-gram needs a G statistic of
-    ``min_evidence``, and the ``max_features`` highest are used. Only the regression is fitted on
-    a sample, of at most ``max_fit_rows`` rows chosen by a hash of the text.
+    The counts and ratios cover every labelled row, and every n-gram with a G statistic of
+    ``min_evidence`` is used. Only the regression is fitted on a sample, chosen by a hash of the text:
+    at most ``max_fit_rows`` whole rows, and no more than hold ``max_fit_entries`` features together.
 
     Rows with any other label, null included, are ignored. A null text is empty. Copies of a text
     with the same label count once. Without labelled rows every text scores 0.5.
     """
     spark = labelled.sparkSession
-    usable = labelled.selectExpr("coalesce(text, '') AS text", "int(label) AS label").where("label IN (0, 1)")
+    usable = labelled.selectExpr("make_valid_utf8(coalesce(text, '')) AS text", "int(label) AS label")
+    usable = usable.where("label IN (0, 1)")
     with scratch_scope(spark), frugal(spark):
         examples = materialize(usable.distinct().withColumn("draw", F.xxhash64("text", "label")), "examples")
         total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        counts = _telling_buckets(examples, toxic, total - toxic, min_evidence).limit(max_features).toArrow()
-        counts = counts.sort_by("bucket")
+        counts = _telling_buckets(examples, toxic, total - toxic, min_evidence).toArrow().sort_by("bucket")
         in_toxic = (counts["toxic"].to_numpy() + 1) / (toxic + 2)
         in_clean = (counts["clean"].to_numpy() + 1) / (total - toxic + 2)
         naive_bayes = ToxicityModel(counts["bucket"].to_numpy(), np.log(in_toxic / in_clean))
-        sample = _scaled_features(lowest_draws(examples, max_fit_rows), naive_bayes)
+        sample = _scaled_features(lowest_draws(examples, max_fit_rows), naive_bayes, max_fit_entries)
     weights = _fit_logistic(sample, len(naive_bayes.buckets), penalty)
     return ToxicityModel(naive_bayes.buckets, naive_bayes.weights * weights[:-1], float(weights[-1]))
 
@@ -108,10 +111,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
     """Add the column ``name``: how likely the whole ``text`` is to be toxic, from 0 to 1.
 
     Every row is kept, repeated ones too, and a column already called ``name`` is replaced. A null
-    text scores as an empty one does, by the intercept alone. An empty table gives no rows.
+    text scores as an empty one does, by the intercept alone. An empty table gives no rows. Bytes that
+    are not UTF-8 read as U+FFFD. A very long text is scored whole, in some 100 times its size in memory.
     """
-    score = text_function(docs.sparkSession, lambda texts: pa.array(model.scores(texts)), "double")
-    return spread_if_small(docs).withColumn(name, score(F.col("text")))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    score = text_function(docs.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "double")
+    return spread_if_small(docs).withColumn(name, score(F.make_valid_utf8("text")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -144,7 +149,7 @@ def _gram_buckets(characters: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _telling_buckets(examples: DataFrame, toxic: int, clean: int, min_evidence: float) -> DataFrame:
-    """The buckets that tell the classes apart, best first, with their numbers of texts of each."""
+    """The buckets that tell the classes apart, with their numbers of texts of each."""
 
     def cells_of(batch: pa.RecordBatch) -> np.ndarray:
         characters = _characters(batch["text"])
@@ -158,13 +163,11 @@ def _telling_buckets(examples: DataFrame, toxic: int, clean: int, min_evidence:
         in_clean, in_toxic = counts[0::2][seen], counts[1::2][seen]
         apart = _log_likelihood(in_toxic, toxic) + _log_likelihood(in_clean, clean)
         evidence = 2 * (apart - _log_likelihood(in_toxic + in_clean, toxic + clean))
-        columns = {"bucket": first // 2 + seen, "toxic": in_toxic, "clean": in_clean, "evidence": evidence}
+        columns = {"bucket": first // 2 + seen, "toxic": in_toxic, "clean": in_clean}
         return pa.record_batch(columns).filter(evidence >= min_evidence)
 
-    schema = "bucket bigint, toxic bigint, clean bigint, evidence double"
-    return histogram(examples, cells_of, 2 ** (_BUCKET_BITS + 1), report, schema).orderBy(
-        F.desc("evidence"), "bucket"
-    )
+    schema = "bucket bigint, toxic bigint, clean bigint"
+    return histogram(examples, cells_of, 2 ** (_BUCKET_BITS + 1), report, schema)
 
 
 def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
@@ -172,7 +175,9 @@ def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
     return sum(part * np.log(np.maximum(part, 1) / max(trials, 1)) for part in (hits, trials - hits))
 
 
-def _scaled_features(sample: DataFrame, naive_bayes: ToxicityModel) -> pa.Table:
+def _scaled_features(sample: DataFrame, naive_bayes: ToxicityModel, most_entries: int) -> pa.Table:
+    """The rows of ``sample`` with the lowest draws that have at most ``most_entries`` features together."""
+
     def describe(batches: Batches) -> Batches:
         for batch in batches:
             features, values = naive_bayes.terms(batch["text"])
@@ -186,7 +191,10 @@ def _scaled_features(sample: DataFrame, naive_bayes: ToxicityModel) -> pa.Table:
             )
 
     schema = "draw bigint, label int, features array<int>, scaled array<float>"
-    return map_texts(sample, describe, schema).toArrow().sort_by("draw")
+    described = materialize(map_texts(sample, describe, schema), "features")
+    sizes = described.selectExpr("draw", "size(features) AS entries").toArrow().sort_by("draw")
+    fitting = sizes["draw"].filter(np.cumsum(sizes["entries"].to_numpy()) <= most_entries).to_pylist()
+    return described.where(F.col("draw") <= F.lit(max(fitting, default=None))).toArrow().sort_by("draw")
 
 
 def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> np.ndarray:

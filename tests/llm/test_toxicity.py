@@ -1,3 +1,8 @@
+from collections import Counter
+from math import exp, log, sqrt
+from random import Random
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,6 +61,27 @@ def test_the_counts_cover_rows_beyond_the_sample(spark):
     assert np.array_equal(few.buckets, many.buckets) and not np.allclose(few.weights, many.weights)
 
 
+def test_every_telling_n_gram_is_used_with_its_log_count_ratio(spark):
+    random = Random(1)
+    tirade, praise = ("".join(random.choices(ascii_lowercase, k=500)) for _ in range(2))
+    rows = [(f"{text}{number}", label) for label, text in enumerate([praise, tirade]) for number in range(8)]
+
+    def grams(text):
+        return Counter(f" {text} "[at : at + n] for n in range(3, 9) for at in range(len(text) + 3 - n))
+
+    clean, toxic = Counter(), Counter()
+    for text, label in rows:
+        (toxic if label else clean).update(grams(text).keys())
+    telling = (gram for gram in clean + toxic if abs(toxic[gram] - clean[gram]) >= 7)
+    ratios = {gram: log((toxic[gram] + 1) / (clean[gram] + 1)) for gram in telling}
+    # With no rows to fit on, every feature keeps its prior weight.
+    model = train_toxicity(table(spark, rows, LABELLED), max_fit_entries=0)
+    assert len(model.buckets) == pytest.approx(len(ratios), abs=15) and len(ratios) > 5000
+    text = tirade[:12] * 2 + praise[40:50]
+    margin = sum(0.05 * ratios.get(gram, 0) * sqrt(count) for gram, count in grams(text).items())
+    assert model.scores(pa.array([text]))[0] == pytest.approx(1 / (1 + exp(-margin)))
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     model = train_toxicity(table(spark, [], LABELLED))
     assert tuples(score_toxicity(documents(spark, [None, "ka"]), model), "toxicity") == [(0.5,), (0.5,)]
