@@ -3,10 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 side tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 A null or empty text passes the deduplication and decontamination stages, and is packed as one end
-token. An empty table gives an empty table. The operators' own docstrings cover the other odd rows.
+token. An empty table gives an empty table. Bytes that are not UTF-8 stay in their text, and are scored
+and packed as U+FFFD. Every stage reads a very long text whole, and needs up to some 100 times its size
+in memory for that. The operators' own docstrings cover the other odd rows.
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +17,8 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.decontamination import drop_contaminated
 from leadmill.llm.jaccard_join import drop_near_duplicates
-from leadmill.llm.queries import packed_pieces, read_table, toxicity_model
+from leadmill.llm.packing import pack_pieces, sequences
+from leadmill.llm.queries import SEQUENCE_TOKENS, packed_pieces, read_table, toxicity_model, training_pieces
 from leadmill.llm.substring_dedup import cut_repeats
 from leadmill.llm.tasks import stored_result
 from leadmill.llm.toxicity import drop_toxic
@@ -60,18 +64,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as Parquet in the shared folder."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the cleaned documents, and the sequences with their token ids that a trainer reads."""
     parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("--input", required=True, help="folder with documents, labels and benchmark")
-    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
-    args = parser.parse_args()
-    run(get_session(), args.input).write.parquet(args.output)
+    parser.add_argument("--output", required=True, help="new folder for documents and sequences")
+    args = parser.parse_args(argv)
+    cleaned = _through(STAGES[:-1], get_session(), args.input)
+    cleaned.write.parquet(f"{args.output}/documents.parquet")
+    packed = pack_pieces(training_pieces(cleaned), SEQUENCE_TOKENS)
+    sequences(packed).write.parquet(f"{args.output}/sequences.parquet")
 
 
 if __name__ == "__main__":

@@ -7,6 +7,7 @@ level, which has fewer groups, until one group holds them all or a level saves n
 """
 
 from bisect import bisect_left, insort
+from functools import partial
 from itertools import count
 from math import ceil
 
@@ -24,9 +25,6 @@ from leadmill.scratch import materialize
 
 ITEMS_PER_GROUP = 2**14
 
-# A level that saves a smaller share of its bins than this is the last.
-_LEAST_SAVING = 0.001
-
 
 def token_pieces(
     docs: DataFrame, encoder: Broadcast[TwoTierEncoder], capacity: int, end_id: int
@@ -35,7 +33,9 @@ def token_pieces(
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text gives the
-    end id alone. Every row gives its own pieces, also if its id is null or repeated.
+    end id alone. Every row gives its own pieces, also if its id is null or repeated. Other columns
+    are ignored, and an empty table gives no rows. Bytes that are not UTF-8 read as U+FFFD. A very
+    long text is encoded whole, in some tens of times its size in memory.
     """
 
     def cut_up(batches: Batches) -> Batches:
@@ -56,11 +56,16 @@ def token_pieces(
             )
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), cut_up, schema)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    return map_texts(texts, cut_up, schema)
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, nearly_full: float = 0.99, items_per_group: int = ITEMS_PER_GROUP
+    pieces: DataFrame,
+    capacity: int,
+    nearly_full: float = 0.99,
+    items_per_group: int = ITEMS_PER_GROUP,
+    least_saving: float = 0.001,
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
@@ -68,6 +73,9 @@ def pack_pieces(
     raises an error. Further columns are carried along, except those two, which are replaced. Only
     lengths travel through the levels. Repeated rows are each placed, and the layout depends on the
     rows alone, not on their order or partitions. An empty table gives no rows.
+
+    A merge level that saves no more than the share ``least_saving`` of its bins is the last. With
+    0, merging goes on for as long as it saves a single sequence.
     """
     numbered = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")
@@ -75,9 +83,8 @@ def pack_pieces(
     with frugal(pieces.sparkSession):
         stored = materialize(numbered.selectExpr("*", "xxhash64(string(row)) AS draw"), "pieces")
     items = stored.selectExpr("item", "draw", "bigint(row.length) AS length")
-    places = stored_result(
-        pieces.sparkSession, lambda: _places(items, capacity, nearly_full, items_per_group), "places"
-    )
+    place = partial(_places, items, capacity, nearly_full, items_per_group, least_saving)
+    places = stored_result(pieces.sparkSession, place, "places")
     return stored.join(places, "item").selectExpr("row.*", "bin AS sequence_id", "offset")
 
 
@@ -116,7 +123,9 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], l
     return bins, offsets, fills
 
 
-def _places(items: DataFrame, capacity: int, nearly_full: float, items_per_group: int) -> DataFrame:
+def _places(
+    items: DataFrame, capacity: int, nearly_full: float, items_per_group: int, least_saving: float
+) -> DataFrame:
     """The final ``bin`` and ``offset`` of each ``item``."""
     levels, waiting = [], items.count()
     for level in count():
@@ -127,7 +136,7 @@ def _places(items: DataFrame, capacity: int, nearly_full: float, items_per_group
             break
         bins, underfull = packed.where("offset = 0"), F.col("fill") < nearly_full * capacity
         made, left = bins.select(F.count("*"), F.count_if(underfull)).first()
-        if left < 2 or (level > 0 and made >= (1 - _LEAST_SAVING) * waiting):
+        if left < 2 or (level > 0 and made >= (1 - least_saving) * waiting):
             break
         items = bins.where(underfull).selectExpr("bin AS item", "xxhash64(bin) AS draw", "fill AS length")
         waiting = left

@@ -31,11 +31,16 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train_toxicity(docs.where(taught).select("doc_id", "text").join(marks, "doc_id"))
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Every document's token ids and the end id, in pieces that fit a training sequence."""
+    encoder = broadcast_encoder(docs, tokenizer_path("word_bpe_49k.json"))
+    return token_pieces(docs, encoder, SEQUENCE_TOKENS, end_id=0)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum of its ids."""
-    encoder = broadcast_encoder(docs, tokenizer_path("word_bpe_49k.json"))
-    pieces = token_pieces(docs, encoder, SEQUENCE_TOKENS, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

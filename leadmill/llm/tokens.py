@@ -108,7 +108,7 @@ def broadcast_encoder(
     result.
     """
     vocabulary = Vocabulary(tokenizer_file)
-    texts = docs.select(F.substring("text", 1, _SAMPLED_CHARACTERS).alias("text"))
+    texts = docs.select(F.substring(F.make_valid_utf8("text"), 1, _SAMPLED_CHARACTERS).alias("text"))
     sample = texts.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).limit(sample_rows)
     sampled = Ragged.from_binary(sample.toArrow()["text"].combine_chunks())
     starts, lengths = vocabulary.pre_tokens(sampled)
@@ -124,10 +124,12 @@ def count_tokens(docs: DataFrame, encoder: Broadcast[TwoTierEncoder], name: str
 
     Every row is kept, repeated ones too, and a column already called ``name`` is replaced. A null
     or empty text has no tokens. Special strings in a text count as the library's default has it.
-    An empty table gives no rows.
+    An empty table gives no rows. Bytes that are not UTF-8 read as U+FFFD. A very long text is
+    counted whole, in some tens of times its size in memory.
     """
 
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(encoder.value.counts(Ragged.from_binary(texts)))
 
-    return spread_if_small(docs).withColumn(name, text_function(docs.sparkSession, count, "bigint")("text"))
+    tokens = text_function(docs.sparkSession, count, "bigint")
+    return spread_if_small(docs).withColumn(name, tokens(F.make_valid_utf8("text")))

@@ -3,12 +3,15 @@
 import hashlib
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from leadmill.llm import queries
+from leadmill.llm.vocabulary import tokenizer_path
 from leadmill.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, Prose, tuples, with_clashing_columns
 from tests.llm.test_substring_dedup import brute_force
@@ -84,6 +87,68 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
 
 
+def test_the_command_line_writes_token_ids_even_for_a_malformed_text(spark, folder, tmp_path):
+    # Deliberately corrupted text, made up for this test.
+    malformed = spark.sql("SELECT 9000L AS doc_id, 'ka lo ' || string(x'ffc3') || ' mi' AS text")
+    for name in SCHEMAS:
+        rows = queries.read_table(spark, folder, name)
+        if name == "documents":
+            rows = rows.where("doc_id < 100").unionByName(malformed, allowMissingColumns=True)
+        rows.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    corpus_pipeline.main(["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"])
+
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    cleaned = queries.read_table(spark, f"{tmp_path}/out", "documents").selectExpr("doc_id", "binary(text)")
+    texts, packed = dict(tuples(cleaned)), {}
+    for sequence in queries.read_table(spark, f"{tmp_path}/out", "sequences").collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+        packed.update(zip(sequence.doc_ids, map(list, pieces)))
+    assert texts[9000] == b"ka lo \xff\xc3 mi"
+    assert packed == {
+        doc_id: [*tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, 0]
+        for doc_id, text in texts.items()
+    }
+    assert queries.token_counts(spark, f"{tmp_path}/in").where("doc_id = 9000").first().n_tokens > 3
+
+
+@pytest.mark.parametrize(
+    "query, columns",
+    [
+        (queries.token_counts, "n_bytes bigint, n_tokens bigint, over_limit boolean"),
+        (queries.jaccard_components, "n_shingles bigint, component_id bigint, n_links bigint"),
+        (
+            queries.language_model_scores,
+            "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
+            " base_score double, score double",
+        ),
+        (
+            queries.personal_data,
+            "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string",
+        ),
+        (
+            queries.packed_sequences,
+            "piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_query_has_its_columns_and_every_document_however_odd(spark, folder, query, columns):
+    result = query(spark, folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == f"doc_id bigint, {columns}"
+    rows = tuples(result)
+    assert {row[0] for row in rows} == set(range(len(TEXTS))) and not any(None in row for row in rows)
+
+
+def test_the_personal_data_digest_covers_only_the_unmistakable_kinds(spark, tmp_path):
+    # The addresses and the account number are made up for this test.
+    texts = [None, "bo@10.0.0.1 IBAN NO9386011117947"]
+    base = "email:0:11,ip:3:11"
+    assert tuples(queries.personal_data(spark, write_tables(tmp_path, documents=enumerate(texts)))) == [
+        (0, 0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+        (1, 1, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"{base},iban:17:32"),
+    ]
+
+
 def test_held_out_labels_are_never_learned_from(spark, folder, tmp_path):
     held_out = [zlib.crc32(str(number).encode()) % 3 == 1 for number in range(len(TEXTS))]
     flipped = [(number, label ^ held_out[number]) for number, (_, label) in enumerate(LABELLED)]
