@@ -35,7 +35,8 @@ _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Texts shorter than this many characters are scaled as if they had as many.
 _SHORT_TEXT = 1000
-_PRIOR_WEIGHT = 0.05
+# The prior on a weight, and on all together. N-grams overlap, so more of them must not say more.
+_PRIOR_WEIGHT, _PRIOR_TOTAL = 0.05, 200
 
 
 @dataclass(frozen=True)
@@ -203,7 +204,8 @@ def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> np.ndarray:
     rows = np.concatenate([pc.list_parent_indices(sample["features"]).to_numpy(), np.arange(count)])
     columns = np.concatenate([pc.list_flatten(sample["features"]).to_numpy(), np.full(count, width)])
     values = np.concatenate([pc.list_flatten(sample["scaled"]).to_numpy(), np.ones(count)])
-    ridge, prior = np.append(np.full(width, penalty), 0.01), np.append(np.full(width, _PRIOR_WEIGHT), 0)
+    ridge = np.append(np.full(width, penalty), 0.01)
+    prior = np.append(np.full(width, min(_PRIOR_WEIGHT, _PRIOR_TOTAL / max(width, 1))), 0)
     class_sizes = np.bincount(labels, minlength=2)
     shares = class_sizes.max() / class_sizes[labels]
 

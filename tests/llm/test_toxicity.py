@@ -78,7 +78,8 @@ def test_every_telling_n_gram_is_used_with_its_log_count_ratio(spark):
     model = train_toxicity(table(spark, rows, LABELLED), max_fit_entries=0)
     assert len(model.buckets) == pytest.approx(len(ratios), abs=15) and len(ratios) > 5000
     text = tirade[:12] * 2 + praise[40:50]
-    margin = sum(0.05 * ratios.get(gram, 0) * sqrt(count) for gram, count in grams(text).items())
+    prior = 200 / len(model.buckets)
+    margin = sum(prior * ratios.get(gram, 0) * sqrt(count) for gram, count in grams(text).items())
     assert model.scores(pa.array([text]))[0] == pytest.approx(1 / (1 + exp(-margin)))
 
 
