@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.arrays import tally
+from leadmill.llm.arrays import Ragged, tally
 from leadmill.llm.tasks import Batches, fingerprints, map_groups, map_texts
 from leadmill.scratch import materialize
 
@@ -32,6 +32,22 @@ def buffered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
+def parcels(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Deal entries into ``ranges`` by their fingerprints ``keys``: a row per ``range``, its columns as bytes.
+
+    Spark then shuffles a few long rows, without the cost that it has for each row.
+    """
+    owners = ((keys >> 32) * ranges >> 32).astype(np.min_scalar_type(ranges))
+    order, (present, sizes) = np.argsort(owners, kind="stable"), tally(owners)
+    packed = {name: Ragged.of(values[order], sizes).to_binary() for name, values in columns.items()}
+    return pa.record_batch({"range": present.astype(np.int64), **packed})
+
+
+def unpacked(batch: pa.RecordBatch, **types: type) -> list[np.ndarray]:
+    """The named columns of a batch of ``parcels``, each as one array of the given type."""
+    return [Ragged.from_binary(batch[name], dtype).values for name, dtype in types.items()]
+
+
 def histogram(
     docs: DataFrame,
     cells_of: Callable[[pa.RecordBatch], np.ndarray],

@@ -8,8 +8,9 @@ proportions. A token is scored in the state of the longest retained suffix of th
 
 The tree is kept as a table of n-grams. Each holds the change in log probability that it makes to
 the shorter state, so the changes add up to the longest state's probability, and a text's score is
-a plain sum over its n-grams. The frequent n-grams are broadcast and the others are joined, which
-puts no limit on the vocabulary or the tree.
+a plain sum over its n-grams. The frequent n-grams are broadcast. The others are looked up, as all
+were counted, in ranges of fingerprints of bounded size, which puts no limit on the vocabulary or the
+tree. Counting takes one length at a time, and so needs at most 20 bytes of disk for each token.
 """
 
 from collections.abc import Iterator
@@ -21,10 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.arrays import Ragged, tally
-from leadmill.llm.counting import CellSet, buffered, histogram
+from leadmill.llm.arrays import Ragged, opens_run, tally
+from leadmill.llm.counting import CellSet, buffered, parcels, unpacked
 from leadmill.llm.hashing import GOLDEN, HashTable, mix, word_hashes
-from leadmill.llm.tasks import Batches, fingerprints, map_texts, stored_result
+from leadmill.llm.tasks import (
+    Batches,
+    fingerprints,
+    gathered,
+    map_groups,
+    map_partitions,
+    map_texts,
+    stored_result,
+)
 from leadmill.operators.relational import attach, union_all
 from leadmill.scratch import materialize
 
@@ -32,10 +41,12 @@ BROADCAST_ENTRIES = 2**20
 
 _START, _END = mix(np.arange(2, dtype=np.uint64))
 _IS_TOKEN = f"words = 1 AND gram <> {_START.view(np.int64)}L"
+_ENTRY = ("gram", f"IF({_IS_TOKEN}, log10(count + 1), 0) AS log_count", "change")
 # Bounds on the bits of a broadcast filter. A crowded one lets more n-grams through and loses none.
 _FEWEST_CELLS, _MOST_CELLS = 2**16, 2**29
-_CELLS_PER_ENTRY = 64
-_BUFFERED_TOKENS = 2**20
+_CELLS_PER_ENTRY = 32
+# The n-grams that a task holds at a time, be it before a shuffle or as one range after it.
+_HELD_GRAMS = 2**19
 
 
 @dataclass(frozen=True)
@@ -73,16 +84,19 @@ def train_suffix_tree(
 
     def grow() -> DataFrame:
         texts = docs.select("text")
-        counts = _gram_counts(texts, depth, _promising_cells(texts, depth, min_count))
-        counts = materialize(counts.where(f"words = 1 OR count >= {min_count}"), "counts")
+        counts = materialize(_token_counts(texts), "counts")
         tokens, vocabulary = _totals(counts)
-        frequent = counts.where(F.col("count") >= max(min_count, min_share * tokens))
-        level = frequent.where("words = 1").withColumn(
+        least, ranges = max(min_count, min_share * tokens), tokens // _HELD_GRAMS + 1
+        frequent = {
+            words: materialize(_frequent_grams(texts, words, least, ranges), "counts")
+            for words in range(depth + 1, 1, -1)
+        }
+        level = counts.where(F.col("count") >= least).withColumn(
             "rate", (F.col("count") + 1) / (tokens + vocabulary + 1)
         )
         changes = []
         for words in range(2, depth + 2):
-            level = _next_level(frequent.where(F.col("words") == words), level, min_divergence, smoothing)
+            level = _next_level(frequent[words], level, min_divergence, smoothing)
             listed = level.where("diverges")
             changes += [
                 listed.selectExpr("gram", "words", "count", "log10(rate / (rest * parent_rate)) AS change"),
@@ -90,7 +104,7 @@ def train_suffix_tree(
                 .agg(F.max("seen").alias("count"), F.log10(F.max("rest")).alias("change"))
                 .withColumn("words", F.lit(words - 1)),
             ]
-        root = counts.where("words = 1").selectExpr("gram", "words", "count", "0D AS change")
+        root = counts.selectExpr("gram", "words", "count", "0D AS change")
         by_gram = union_all([root, *changes]).groupBy("gram", "words", "count")
         return by_gram.agg(F.sum("change").alias("change"))
 
@@ -104,8 +118,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_entries: int = BROA
     ``base_score`` is the root's alone and ``score`` the tree's. A null or empty text is one end
     token. Every row has a result, also if it or its id is repeated or null. Other columns are
     ignored. At most ``broadcast_entries`` n-grams are broadcast, which changes no result. An empty
-    table gives no rows.
+    table gives no rows. A very long text is scored whole, in about 100 bytes of memory a word, and
+    bytes that are not UTF-8 are letters like any other.
     """
+    return stored_result(docs.sparkSession, lambda: _scores(docs, tree, broadcast_entries), "scores")
+
+
+def _scores(docs: DataFrame, tree: SuffixTree, broadcast_entries: int) -> DataFrame:
     head = docs.sparkSession.sparkContext.broadcast(_Head(tree, broadcast_entries))
 
     def score(batches: Batches) -> Batches:
@@ -113,19 +132,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_entries: int = BROA
             yield pa.record_batch({"doc_id": batch["doc_id"], **head.value.sums(_tokens(batch["text"]))})
 
     sums = "n_tokens bigint, known bigint, log_counts double, change double"
-    schema = f"doc_id bigint, {sums}, others array<bigint>"
+    schema = f"doc_id bigint, {sums}, others binary"
     in_part = map_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), score, schema)
     in_part = materialize(in_part.withColumn("row", F.monotonically_increasing_id()), "scores")
-    others = (
-        in_part.select("row", F.explode("others").alias("gram"))
-        .join(tree.grams.where(F.col("count") < head.value.least_count), "gram")
-        .groupBy("row")
-        .agg(
-            F.expr(f"count_if({_IS_TOKEN}) AS more_known"),
-            F.expr(f"sum(log10(count + 1)) FILTER (WHERE {_IS_TOKEN}) AS more_log_counts"),
-            F.expr("sum(change) AS more_change"),
-        )
-    )
+    tail = tree.grams.where(F.col("count") < head.value.least_count)
+    others = _look_up(in_part.select("row", "others"), tail, head.value.left_out // _HELD_GRAMS + 1)
     per_token = log10(tree.train_tokens + tree.vocabulary + 1)
     base = F.expr("log_counts + coalesce(more_log_counts, 0)") - F.col("n_tokens") * per_token
     return in_part.join(others, "row", "left").select(
@@ -146,11 +157,16 @@ def _tokens(texts: pa.Array) -> Ragged:
     return tokens
 
 
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The fingerprint of an n-gram from those of all its words but the last, and all but the first."""
+    return mix(contexts * GOLDEN + suffixes)
+
+
 def _longer_grams(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 2 to ``depth + 1`` words, the n-gram that ends at each token, and whether it is in one text."""
     grams, whole, inner = tokens, np.ones(len(tokens), bool), tokens != _START
     for _ in range(depth):
-        grams, whole = mix(np.roll(grams, 1) * GOLDEN + tokens), np.roll(whole, 1) & inner
+        grams, whole = _joined(np.roll(grams, 1), grams), np.roll(whole, 1) & inner
         yield grams, whole
 
 
@@ -167,54 +183,103 @@ def _may_hold(cells: CellSet, grams: np.ndarray) -> np.ndarray:
     return cells.holds(_cells(grams, 8 * len(cells.bits)))
 
 
-def _token_count(texts: DataFrame) -> int:
+def _token_buffers(batches: Batches) -> Iterator[np.ndarray]:
+    return buffered((_tokens(batch["text"]).values for batch in batches), _HELD_GRAMS)
+
+
+def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        yield pa.record_batch({"tokens": [sum(len(_tokens(batch["text"]).values) for batch in batches)]})
+        for distinct, counts in map(tally, _token_buffers(batches)):
+            yield pa.record_batch({"gram": distinct.view(np.int64), "count": counts})
 
-    return map_texts(texts, count, "tokens bigint").agg(F.sum("tokens")).first()[0] or 0
+    by_task = map_texts(texts, count, "gram bigint, count bigint")
+    return by_task.groupBy("gram").agg(F.lit(1).alias("words"), F.sum("count").alias("count"))
 
 
-def _promising_cells(texts: DataFrame, depth: int, min_count: int) -> CellSet:
-    """The hash cells that are hit often enough to hold a frequent n-gram.
+def _frequent_grams(texts: DataFrame, words: int, least: float, ranges: int) -> DataFrame:
+    """The n-grams of so many ``words`` that occur ``least`` times, with their ``context`` and ``suffix``."""
 
-    Most n-grams occur once, and this spares shuffling them (Park, Chen and Yu, SIGMOD 1995).
-    With a cell for each occurrence, few cells reach ``min_count`` by chance.
-    """
-    size = _filter_size(depth * _token_count(texts))
+    def distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(grams)
+        firsts = np.flatnonzero(opens_run(grams[order]))
+        return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
-    def cells_of(batch: pa.RecordBatch) -> np.ndarray:
-        levels = _longer_grams(_tokens(batch["text"]).values, depth)
-        return np.concatenate([_cells(grams[whole], size) for grams, whole in levels])
+    def send(batches: Batches) -> Batches:
+        for tokens in _token_buffers(batches):
+            *_, (shorter, _), (grams, whole) = (tokens, None), *_longer_grams(tokens, words - 1)
+            at = np.flatnonzero(whole)
+            chosen, counts = distinct(grams[at], np.ones(len(at), np.uint8))
+            at, counts = at[chosen], counts.astype(np.uint32)
+            yield parcels(grams[at], ranges, context=shorter[at - 1], suffix=shorter[at], count=counts)
 
-    def report(first: int, counts: np.ndarray, total: int) -> pa.RecordBatch:
-        return pa.record_batch({"cell": first + np.flatnonzero(counts >= min_count)})
+    def add_up(batches: Batches) -> Batches:
+        types = {"context": np.uint64, "suffix": np.uint64, "count": np.uint32}
+        contexts, suffixes, counts = unpacked(gathered(batches), **types)
+        grams = _joined(contexts, suffixes)
+        at, counts = distinct(grams, counts)
+        at, counts = at[counts >= least], counts[counts >= least]
+        named = {"gram": grams[at], "context": contexts[at], "suffix": suffixes[at]}
+        yield pa.record_batch({name: keys.view(np.int64) for name, keys in named.items()} | {"count": counts})
 
-    return CellSet.gather(histogram(texts, cells_of, size, report, "cell bigint"), size)
+    sent = map_texts(texts, send, "range bigint, context binary, suffix binary, count binary")
+    counted = map_groups(sent, "range", add_up, "gram bigint, context bigint, suffix bigint, count bigint")
+    return counted.withColumn("words", F.lit(words))
 
 
-def _gram_counts(texts: DataFrame, depth: int, promising: CellSet) -> DataFrame:
-    """Exact counts of all tokens and all frequent n-grams, with their ``context`` and ``suffix``."""
-    shared = texts.sparkSession.sparkContext.broadcast(promising)
+def _look_up(sought: DataFrame, grams: DataFrame, ranges: int) -> DataFrame:
+    """For each ``row``, the sums over those of its ``others`` that are among the tree's ``grams``.
 
-    def rows(words: int, counts: np.ndarray, *grams: np.ndarray) -> pa.RecordBatch:
-        columns = [np.full(len(counts), words, np.int32), counts, *(each.view(np.int64) for each in grams)]
-        return pa.record_batch(columns, ["words", "count", "gram", "context", "suffix"])
+    A task holds one range of ``grams`` at a time, and what is sought in that range streams past it.
+    The answers travel on in ranges of rows.
+    """
+    terms = {"known": np.int64, "log_counts": float, "change": float}
+    row_ranges = sought.selectExpr("coalesce(sum(length(others)), 0) div 8").first()[0] // _HELD_GRAMS + 1
 
-    def count(batches: Batches) -> Batches:
-        for tokens in buffered((_tokens(batch["text"]).values for batch in batches), _BUFFERED_TOKENS):
-            distinct, counts = tally(tokens)
-            yield rows(1, counts, distinct, np.zeros_like(distinct), np.zeros_like(distinct))
-            shorter, kept = tokens, np.ones(len(tokens), bool)
-            for words, (grams, whole) in enumerate(_longer_grams(tokens, depth), 2):
-                kept = kept & np.roll(kept, 1) & whole
-                kept[kept] = _may_hold(shared.value, grams[kept])
-                at = np.flatnonzero(kept)
-                distinct, firsts, counts = np.unique(grams[at], return_index=True, return_counts=True)
-                yield rows(words, counts, distinct, shorter[at[firsts] - 1], shorter[at[firsts]])
-                shorter = grams
-
-    by_task = map_texts(texts, count, "words int, count bigint, gram bigint, context bigint, suffix bigint")
-    return by_task.groupBy("gram", "words", "context", "suffix").agg(F.sum("count").alias("count"))
+    def offer(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy() for name in batch.column_names}
+            yield parcels(fingerprints(batch["gram"]), ranges, **columns)
+
+    def ask(batches: Batches) -> Batches:
+        for batch in batches:
+            others = Ragged.from_binary(batch["others"], np.uint64)
+            rows = np.repeat(batch["row"].to_numpy(), others.lengths)
+            yield parcels(others.values, ranges, gram=others.values, row=rows)
+
+    def answer(batches: Batches) -> Batches:
+        offered, table = [], None
+        for batch in batches:
+            if offers := batch["row"].null_count:
+                offered.append(batch[:offers])
+            if offers == len(batch) or not offered:
+                continue
+            if table is None:
+                keys, *values = unpacked(gathered(offered), gram=np.uint64, log_count=float, change=float)
+                table = HashTable.of(mix(keys), np.arange(len(keys), dtype=np.int32))
+            keys, rows = unpacked(batch[offers:], gram=np.uint64, row=np.int64)
+            entries, found = table.get(mix(keys))
+            log_counts, changes = (column[entries[found]] for column in values)
+            rows, sums = summed(rows[found], log_counts > 0, log_counts, changes)
+            yield parcels(mix(rows.view(np.uint64)), row_ranges, row=rows, **sums)
+
+    def summed(rows: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        order = np.argsort(rows, kind="stable")
+        firsts = np.flatnonzero(opens_run(rows[order]))
+        sums = (np.add.reduceat(column[order], firsts) for column in columns)
+        return rows[order[firsts]], dict(zip(terms, sums))
+
+    def add_up(batches: Batches) -> Batches:
+        rows, sums = summed(*unpacked(gathered(batches), row=np.int64, **terms))
+        yield pa.record_batch({"row": rows} | {f"more_{name}": total for name, total in sums.items()})
+
+    def schema(*columns: str) -> str:
+        return ", ".join(["range bigint", *(f"{column} binary" for column in columns)])
+
+    offers = map_partitions(grams.selectExpr(*_ENTRY), offer, schema("gram", "log_count", "change"))
+    sent = union_all([offers, map_partitions(sought, ask, schema("gram", "row"))])
+    answers = map_groups(sent, "range", answer, schema("row", *terms), order=[F.isnotnull("row")])
+    totals = "row bigint, more_known bigint, more_log_counts double, more_change double"
+    return map_groups(answers, "range", add_up, totals)
 
 
 def _totals(grams: DataFrame) -> tuple[int, int]:
@@ -249,10 +314,8 @@ class _Head:
         sizes = dict(tree.grams.groupBy(F.length(F.bin("count"))).count().collect())
         above = (sum(size for digits, size in sizes.items() if digits > power) for power in range(64))
         self.least_count = next(2**power for power, size in enumerate(above) if size <= most_entries)
-        entries = tree.grams.where(F.col("count") >= self.least_count)
-        entries = entries.selectExpr(
-            "gram", f"IF({_IS_TOKEN}, log10(count + 1), 0) AS log_count", "change"
-        ).toArrow()
+        entries = tree.grams.where(F.col("count") >= self.least_count).selectExpr(*_ENTRY).toArrow()
+        self.left_out = sum(sizes.values()) - len(entries)
         self._entries = HashTable.of(
             fingerprints(entries["gram"]), np.arange(1, len(entries) + 1, dtype=np.int32)
         )
@@ -273,11 +336,11 @@ class _Head:
             missed.append((at[~found], grams[at[~found]]))
         at, others = map(np.concatenate, zip(*missed))
         order = np.argsort(at, kind="stable")
-        by_text = Ragged(others[order].view(np.int64), np.searchsorted(at[order], tokens.offsets))
+        by_text = Ragged(others[order], np.searchsorted(at[order], tokens.offsets))
         return {
             "n_tokens": tokens.lengths - 1,
             "known": tokens.holding(log_counts > 0).sums(),
             "log_counts": tokens.holding(log_counts).sums(),
             "change": tokens.holding(changes).sums(),
-            "others": by_text.to_lists(),
+            "others": by_text.to_binary(),
         }

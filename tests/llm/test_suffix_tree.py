@@ -83,7 +83,8 @@ def test_a_phrase_seen_four_times_is_learned_in_a_large_corpus(spark):
     assert gains[0] - gains[1] == pytest.approx(log10(own_rate / parent_rate * 8 / (4 + 8)))
 
 
-def test_a_crowded_filter_changes_no_score(spark, monkeypatch):
+def test_a_crowded_filter_and_many_small_ranges_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("leadmill.llm.suffix_tree._HELD_GRAMS", 50)
     monkeypatch.setattr("leadmill.llm.suffix_tree._MOST_CELLS", 2**10)
     docs, plain = documents(spark, texts()), PlainTree(texts())
     found = tuples(score_texts(docs, train_suffix_tree(docs), broadcast_entries=40))
