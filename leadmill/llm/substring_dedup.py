@@ -46,7 +46,8 @@ def mark_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_BY
 
     A null text is empty. Null ids come last, and different texts with one id are ordered by their
     hash. Rows equal in id and text are one document, and each gets its result. Columns already
-    called ``removed`` or ``kept`` are replaced. An empty table gives no rows.
+    called ``removed`` or ``kept`` are replaced. An empty table gives no rows. A very long text is
+    searched whole, in up to some 100 times its size in memory.
     """
     marked = _with_removed(docs.drop("removed", "kept"), length, shard_bytes)
     return marked.selectExpr("row.*", "removed", f"binary({_remainder('{}')}) AS kept")

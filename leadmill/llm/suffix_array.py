@@ -14,7 +14,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
     Only the suffixes that are smaller than their successors are sorted directly. They fill the end
     of their first byte's bucket. Every other suffix follows its successor in the order, so one
-    scan of the buckets meets the successor in time to put the suffix at the front of its own.
+    scan of the buckets meets the successor in time to put the suffix at the front of its own. A run
+    of one byte would induce itself a byte at a time, so all of it is placed when its end is.
     """
     if not len(text):
         return np.zeros(0, np.int64)
@@ -24,7 +25,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     suffixes, fronts = np.empty(len(text), np.int64), ends - sizes
     bucket_ends = Ragged.ranges(ends - sorted_sizes, sorted_sizes).values
     suffixes[bucket_ends] = _sort(text, np.flatnonzero(smaller), depth)
-    follows_larger = np.append(False, ~smaller)
+    into_run = Ragged(text, np.append(np.flatnonzero(opens_run(text)), len(text))).places()
+    follows_larger = np.concatenate([[False], text[:-1] > text[1:], [True]])
 
     def induce(successors: np.ndarray) -> None:
         starts = successors[follows_larger[successors]] - 1
@@ -34,11 +36,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
     induce(np.array([len(text)]))
     for byte in np.flatnonzero(sizes):
-        scanned = ends[byte] - sizes[byte]
-        while scanned < fronts[byte]:
-            placed, scanned = suffixes[scanned : fronts[byte]], fronts[byte]
-            induce(placed)
-        induce(suffixes[scanned : ends[byte]])
+        first, front = ends[byte] - sizes[byte], fronts[byte]
+        run_ends = suffixes[first:front][into_run[suffixes[first:front]] > 0]
+        steps = Ragged.ranges(1, into_run[run_ends])
+        inner = run_ends[steps.owners()] - steps.values
+        suffixes[front : front + len(inner)] = inner[np.argsort(steps.values, kind="stable")]
+        induce(suffixes[first : ends[byte]])
     return suffixes
 
 

@@ -83,3 +83,14 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_pieces(table(spark, [], PIECES), 10).collect() == []
+
+
+def test_best_fit_equals_trying_every_bin():
+    lengths, fills, bins, offsets = np.random.default_rng(0).integers(1, 65, 500).tolist(), [], [], []
+    for length in lengths:
+        fitting = (number for number, fill in enumerate(fills) if fill + length <= 64)
+        bins.append(max(fitting, key=fills.__getitem__, default=len(fills)))
+        fills += [0] * (bins[-1] == len(fills))
+        offsets.append(fills[bins[-1]])
+        fills[bins[-1]] += length
+    assert best_fit(lengths, 64) == (bins, offsets, fills)

@@ -95,3 +95,10 @@ def test_cut_texts_stay_valid_and_emptied_ones_go(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_repeats(documents(spark, [])).collect() == []
+
+
+def test_long_runs_of_one_byte_are_sorted_whole():
+    text = np.frombuffer(b"b" * 2**20 + b"a" + b"b" * 3, np.uint8)
+    starts = suffix_array(text, 8)
+    prefixes = [text[start : start + 8].tobytes() for start in starts[:40]]
+    assert prefixes == sorted(prefixes) and np.array_equal(np.sort(starts), np.arange(len(text)))
