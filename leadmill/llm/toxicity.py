@@ -177,7 +177,7 @@ def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
 
 
 def _scaled_features(sample: DataFrame, naive_bayes: ToxicityModel, most_entries: int) -> pa.Table:
-    """The rows of ``sample`` with the lowest draws that have at most ``most_entries`` features together."""
+    """The rows with the lowest draws, of either class in turn, up to ``most_entries`` features together."""
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
@@ -193,9 +193,13 @@ def _scaled_features(sample: DataFrame, naive_bayes: ToxicityModel, most_entries
 
     schema = "draw bigint, label int, features array<int>, scaled array<float>"
     described = materialize(map_texts(sample, describe, schema), "features")
-    sizes = described.selectExpr("draw", "size(features) AS entries").toArrow().sort_by("draw")
-    fitting = sizes["draw"].filter(np.cumsum(sizes["entries"].to_numpy()) <= most_entries).to_pylist()
-    return described.where(F.col("draw") <= F.lit(max(fitting, default=None))).toArrow().sort_by("draw")
+    sizes = described.selectExpr("draw", "label", "size(features)").toArrow().sort_by("draw")
+    draws, labels, entries = (column.to_numpy() for column in sizes.columns)
+    in_turn = np.argsort(np.where(labels, np.cumsum(labels), np.cumsum(1 - labels)), kind="stable")
+    fitting = in_turn[np.cumsum(entries[in_turn]) <= most_entries]
+    last = dict(zip(labels[fitting].tolist(), draws[fitting].tolist()))
+    last_draw = F.when(F.col("label") == 1, F.lit(last.get(1))).otherwise(F.lit(last.get(0)))
+    return described.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
 
 
 def _fit_logistic(sample: pa.Table, width: int, penalty: float) -> np.ndarray:
