@@ -25,6 +25,7 @@ class DimensionScan:
     """A rotation of ``dimensions`` coordinates, and the tests at the level ``significance``."""
 
     def __init__(self, dimensions: int, significance: float, random: np.random.Generator) -> None:
+        self.dimensions = dimensions
         self._width = max(_LEAST_BLOCK_WIDTH, -(-dimensions // _MOST_BLOCKS))
         self._blocks = -(-dimensions // self._width)
         padded = self._blocks * self._width

@@ -1,14 +1,13 @@
 """Approximate search for the largest inner products: inverted lists with an adaptive dimension scan.
 
-Every vector is stored in the list of its nearest centroid. Lists are cut into chunks of bounded
-size, so a crowded one spreads over many tasks, and consecutive chunks form a shard. A query is sent
-to the shards of the lists that it probes; neither side is broadcast. Its best list is searched
-first, which gives the scan of the others a floor against which to abandon candidates.
+Every vector is stored in one list, a leaf of a tree of centroids that deepens as the table grows.
+Lists are cut into chunks of bounded size, so a crowded one spreads over many tasks, and consecutive
+chunks form a shard. A query is sent to the shards of the lists that it probes; neither side is
+broadcast. Its best list is searched first, which gives the scan of the others a floor against which
+to abandon candidates.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.arrays import Ragged, opens_run
 from leadmill.llm.dimension_scan import DimensionScan, pairwise_sums
-from leadmill.llm.tasks import Batches, frugal, gathered, lowest_draws, map_groups, map_partitions
+from leadmill.llm.list_tree import Children, ListTree, as_matrix, few_at_once, grow_tree
+from leadmill.llm.tasks import Batches, frugal, gathered, map_groups
 from leadmill.operators.relational import union_all
 from leadmill.scratch import materialize, scratch_path, scratch_scope
 
@@ -27,31 +27,36 @@ SAMPLE_VALUES = 2**21
 CHUNK_ROWS = 256
 
 _CHUNKS_PER_SHARD = 32
-_QUERIES_AT_ONCE = 256
-_TRIAL_QUERIES = 200
-_TRIAL_NEIGHBOURS = 20
 _CHUNK = "chunk bigint, list bigint, ids binary, originals binary, blocks binary"
 
 
 @dataclass(frozen=True)
-class Quantizer:
-    """What is fitted on the sample: the lists' ``centroids``, how many to probe, and the ``scan``."""
+class ChunkLayout:
+    """How the lists of ``total`` vectors are cut into chunks of about ``chunk_rows``."""
 
-    centroids: np.ndarray
-    probes: int
-    scan: DimensionScan
+    total: int
+    chunk_rows: int
 
-    def matrix(self, vectors: pa.Array) -> np.ndarray:
-        return _matrix(vectors, self.centroids.shape[1])
+    def firsts(self, parent: int, lists: Children) -> np.ndarray:
+        """The chunks of the parent's list i have the numbers from ``firsts[i]`` up to ``firsts[i + 1]``."""
+        first = parent * self.most_shards * _CHUNKS_PER_SHARD
+        return np.cumsum([first, *-(-lists.sizes // self.chunk_rows)])
+
+    @property
+    def most_shards(self) -> int:
+        """A bound on the shards below one parent: each list ends in one chunk that is not full."""
+        most_lists = max(self.total // self.chunk_rows, self.chunk_rows) + 2
+        return (self.total // self.chunk_rows + most_lists) // _CHUNKS_PER_SHARD + 1
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``chunks``. Those of list i have the numbers ``firsts[i]`` up to ``firsts[i + 1]``."""
+    """The stored ``chunks`` of the ``tree``'s lists, and the ``scan`` whose rotation they are stored in."""
 
     chunks: DataFrame
-    quantizer: Broadcast[Quantizer]
-    firsts: np.ndarray
+    tree: ListTree
+    layout: ChunkLayout
+    scan: Broadcast[DimensionScan]
 
 
 def build_index(
@@ -64,9 +69,11 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable row of ``vectors``, which has ``vec_id`` and ``embedding``.
 
-    The centroids are fitted on a sample of at most ``sample_values`` numbers. The other half of it
-    tells how many lists must be probed to see ``target_recall`` of the true neighbours. Each test
-    of the scan abandons a true neighbour with a probability of ``significance`` at most.
+    Lists hold about ``chunk_rows`` vectors however large the table is. The children of each node of
+    the tree are fitted on a sample of at most ``sample_values`` numbers, or 32 vectors if that is
+    more. The true neighbours of 200 rows, found among all rows, tell how many children must be probed
+    to see ``target_recall`` of them. On vectors without clusters that is most. Each test of the scan
+    abandons a true neighbour with a probability of ``significance`` at most.
 
     Rows with a null id take no part, nor do vectors that are null, zero, or hold a null or
     non-finite component. Of rows with one id, the least vector counts. Shorter vectors are filled
@@ -76,15 +83,11 @@ def build_index(
     path = scratch_path(spark, "index")
     with scratch_scope(spark), frugal(spark):
         usable = materialize(_usable(vectors), "vectors")
-        quantizer = spark.sparkContext.broadcast(
-            _fit(usable, target_recall, significance, sample_values, seed)
-        )
-        listed = materialize(_with_lists(usable, quantizer), "listed")
-        sizes = dict(listed.groupBy("list").count().collect())
-        lists = range(len(quantizer.value.centroids))
-        firsts = np.cumsum([0, *(ceil(sizes.get(number, 0) / chunk_rows) for number in lists)])
-        _chunks(listed, quantizer, firsts).write.parquet(path)
-    return VectorIndex(spark.read.schema(_CHUNK).parquet(path), quantizer, firsts)
+        tree, listed = grow_tree(usable, path, chunk_rows, sample_values, target_recall, seed)
+        scan = DimensionScan(tree.lists.dimensions, significance, np.random.default_rng(seed))
+        layout, scan = ChunkLayout(tree.total, chunk_rows), spark.sparkContext.broadcast(scan)
+        _chunks(listed, tree, layout, scan).write.parquet(f"{path}/chunks")
+    return VectorIndex(spark.read.schema(_CHUNK).parquet(f"{path}/chunks"), tree, layout, scan)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
@@ -97,14 +100,22 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, skip_own_
     if k < 1:
         raise ValueError("k must be positive.")
     asked = materialize(_usable(queries), "queries")
-    first = _search(index, asked.withColumn("floor", F.lit(-np.inf)), slice(1), k, skip_own_id)
-    first = materialize(_best(first, k), "first")
+    to_best = _addressed(index, asked.withColumn("floor", F.lit(-np.inf)), k, best_list=True)
+    first = materialize(_best(_search(index, to_best, k, skip_own_id), k), "first")
     floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
     floored = asked.join(floors, "id", "left").fillna({"floor": -np.inf})
-    others = _search(index, floored, slice(1, max(index.quantizer.value.probes, k + 1)), k, skip_own_id)
+    others = _search(index, _addressed(index, floored, k, best_list=False), k, skip_own_id)
     return _best(first.drop("rank").unionByName(others), k)
 
 
+def search_costs(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """How many ``lists`` and ``vectors`` a search would scan for each ``query_id``. This scans none."""
+    copies = union_all(_addressed(index, _usable(queries), k, best_list) for best_list in (True, False))
+    probed = copies.selectExpr("id AS query_id", "explode(lists) AS node").distinct()
+    sized = probed.join(index.tree.lists.nodes, "node")
+    return sized.groupBy("query_id").agg(F.count("*").alias("lists"), F.sum("size").alias("vectors"))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
     rows = vectors.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS array<{kind}>) AS vector")
@@ -112,147 +123,94 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"id IS NOT NULL AND {sound}").groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _fit(
-    usable: DataFrame, target_recall: float, significance: float, sample_values: int, seed: int
-) -> Quantizer:
-    total, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    drawn = usable.select(F.xxhash64("id", F.lit(seed)).alias("draw"), "vector")
-    sample = lowest_draws(drawn, max(sample_values // dimensions, 2)).toArrow().sort_by("draw")
-    matrix = _matrix(sample["vector"].combine_chunks(), dimensions)
-    centroids = _k_means(matrix[0::2], max(1, min(isqrt(total), len(matrix) // 16)))
-    scan = DimensionScan(dimensions, significance, np.random.default_rng(seed))
-    return Quantizer(centroids, _probes_needed(matrix[1::2], centroids, target_recall), scan)
-
-
-def _with_lists(usable: DataFrame, quantizer: Broadcast[Quantizer]) -> DataFrame:
-    def assign(batches: Batches) -> Batches:
-        for batch in batches:
-            lists = _nearest_centroids(quantizer.value.matrix(batch["vector"]), quantizer.value.centroids)
-            yield batch.append_column("list", pa.array(lists))
-
-    return map_partitions(usable, assign, f"{usable.schema.toDDL()}, list bigint")
-
-
-def _chunks(listed: DataFrame, quantizer: Broadcast[Quantizer], firsts: np.ndarray) -> DataFrame:
+def _chunks(
+    listed: DataFrame, tree: ListTree, layout: ChunkLayout, scan: Broadcast[DimensionScan]
+) -> DataFrame:
     """A row per chunk: its ids, its original vectors and their column blocks."""
 
+    def number(lists: Children, batch: pa.RecordBatch) -> pa.RecordBatch:
+        firsts = layout.firsts(batch["node"][0].as_py(), lists)
+        places = np.searchsorted(lists.nodes, batch["list"].to_numpy())
+        chunks = firsts[places] + batch["draw"].to_numpy() % np.diff(firsts)[places]
+        return batch.select(["id", "vector", "list"]).append_column("chunk", pa.array(chunks))
+
     def lay_out(batches: Batches) -> Batches:
         chunk = gathered(batches)
-        matrix = quantizer.value.matrix(chunk["vector"])
+        matrix = as_matrix(chunk["vector"], scan.value.dimensions)
         yield pa.record_batch(
             {
                 "chunk": chunk["chunk"][:1],
                 "list": chunk["list"][:1],
                 "ids": [chunk["id"].to_numpy().tobytes()],
                 "originals": [matrix.astype(chunk["vector"].type.value_type.to_pandas_dtype()).tobytes()],
-                "blocks": [quantizer.value.scan.to_bytes(matrix)],
+                "blocks": [scan.value.to_bytes(matrix)],
             }
         )
 
-    first, count = (F.lit(values)[F.col("list")] for values in (firsts, np.diff(firsts)))
-    numbered = listed.withColumn("chunk", first + F.pmod(F.xxhash64("id"), count))
+    schema = f"{listed.select('id', 'vector', 'list').schema.toDDL()}, chunk bigint"
+    numbered = tree.lists.visit(listed.withColumn("draw", F.xxhash64("id")), number, schema)
     return map_groups(numbered, "chunk", lay_out, _CHUNK, ["id"])
 
 
-def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Components beyond ``dimensions`` only ever meet zeros, and are left out."""
-    rows = Ragged.of(vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy())
-    if (rows.lengths == dimensions).all():
-        return rows.values.reshape(-1, dimensions).astype(np.float64)
-    matrix = np.zeros((len(rows), dimensions))
-    matrix[np.arange(dimensions) < rows.lengths[:, None]] = rows.values[rows.places() < dimensions]
-    return matrix
-
-
-def _nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    half_norms = (centroids**2).sum(axis=1) / 2
-    parts = np.array_split(vectors, len(vectors) // 1024 + 1)
-    return np.concatenate([(part @ centroids.T - half_norms).argmax(axis=1) for part in parts])
-
-
-def _k_means(sample: np.ndarray, lists: int, steps: int = 8) -> np.ndarray:
-    if not len(sample):
-        return np.zeros((1, sample.shape[1]))
-    centroids = np.unique(sample[:lists], axis=0)
-    for _ in range(steps):
-        nearest, sums = _nearest_centroids(sample, centroids), np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
-        sizes = np.bincount(nearest, minlength=len(centroids))
-        centroids = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centroids
-
-
-def _probes_needed(sample: np.ndarray, centroids: np.ndarray, target_recall: float) -> int:
-    """Measured by brute force within the sample, where neighbours are farther than in the whole."""
-    if len(sample) <= 2 * _TRIAL_NEIGHBOURS:
-        return len(centroids)
-    queries = sample[:_TRIAL_QUERIES]
-    scores = queries @ sample.T
-    np.fill_diagonal(scores, -np.inf)
-    neighbours = np.argpartition(-scores, _TRIAL_NEIGHBOURS, axis=1)[:, :_TRIAL_NEIGHBOURS]
-    turns = np.argsort(np.argsort(-queries @ centroids.T, axis=1), axis=1)
-    needed = np.take_along_axis(turns, _nearest_centroids(sample, centroids)[neighbours], axis=1)
-    return int(np.quantile(needed, target_recall, method="higher")) + 1
-
-
-def _search(index: VectorIndex, queries: DataFrame, turns: slice, k: int, skip_own_id: bool) -> DataFrame:
-    """Each shard's best candidates from the lists that a query probes at the given ``turns``."""
-    quantizer, firsts = index.quantizer, index.firsts
-
-    def address(batches: Batches) -> Batches:
-        filled = np.flatnonzero(np.diff(firsts))
-        for batch in _few_at_once(batches):
-            promise = quantizer.value.matrix(batch["vector"]) @ quantizer.value.centroids[filled].T
-            yield _by_shard(batch, filled[np.argsort(-promise, axis=1, kind="stable")[:, turns]], firsts)
+def _addressed(index: VectorIndex, queries: DataFrame, k: int, best_list: bool) -> DataFrame:
+    """Copies of each query for the shards of its ``best_list``, or else of all others that it probes."""
+    tree, least_rows = (index.tree.narrowed(), 0) if best_list else (index.tree, k + 1)
+    layout, probes, columns = index.layout, tree.lists.probes, queries.columns
+
+    def address(lists: Children, batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, places, best = lists.probed(batch, probes, least_rows)
+        rows, places = rows[best == best_list], places[best == best_list]
+        firsts = layout.firsts(batch["node"][0].as_py(), lists)
+        lowest, highest = firsts[places] // _CHUNKS_PER_SHARD, (firsts[places + 1] - 1) // _CHUNKS_PER_SHARD
+        shards = Ragged.ranges(lowest, highest - lowest + 1)
+        pairs = shards.owners()
+        return _by_shard(batch.select(columns), rows[pairs], shards.values, lists.nodes[places[pairs]])
+
+    schema = f"{queries.schema.toDDL()}, shard bigint, lists array<bigint>"
+    return tree.lists.visit(tree.descend(queries, least_rows), address, schema)
+
+
+def _by_shard(
+    queries: pa.RecordBatch, rows: np.ndarray, shards: np.ndarray, lists: np.ndarray
+) -> pa.RecordBatch:
+    """One copy of a query for each of its ``shards``, naming the ``lists`` that it probes there."""
+    order = np.lexsort((shards, rows))
+    opens = np.flatnonzero(opens_run(rows[order], shards[order]))
+    copies = queries.take(rows[order[opens]]).append_column("shard", pa.array(shards[order[opens]]))
+    return copies.append_column("lists", Ragged(lists[order], np.append(opens, len(order))).to_lists())
+
+
+def _search(index: VectorIndex, addressed: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """Each shard's best candidates for the queries that are ``addressed`` to it."""
+    scan = index.scan
 
     def search(batches: Batches) -> Batches:
         chunks = []
         for batch in batches:
             stored = batch["id"].null_count
             chunks += batch[:stored].select(["list", "ids", "originals", "blocks"]).to_pylist()
-            for asked in _few_at_once([batch[stored:]]):
-                yield _scan_shard(quantizer.value, chunks, asked, k, skip_own_id)
+            for asked in few_at_once([batch[stored:]]):
+                yield _scan_shard(scan.value, chunks, asked, k, skip_own_id)
 
-    queries = queries.select("id", "vector", "floor")
-    addressed = map_partitions(
-        queries, address, f"{queries.schema.toDDL()}, shard bigint, lists array<bigint>"
-    )
     both = union_all([index.chunks.withColumn("shard", F.expr(f"chunk div {_CHUNKS_PER_SHARD}")), addressed])
-    shards = int(firsts[-1]) // _CHUNKS_PER_SHARD + 1
-    return map_groups(
-        both, "shard", search, "query_id bigint, vec_id bigint, score double", ["id", "chunk"], shards
-    )
-
-
-def _few_at_once(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _QUERIES_AT_ONCE):
-            yield batch.slice(start, _QUERIES_AT_ONCE)
-
-
-def _by_shard(queries: pa.RecordBatch, probed: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
-    """A copy of each query for every shard that holds any of its ``probed`` lists, naming those."""
-    lowest, highest = firsts[probed] // _CHUNKS_PER_SHARD, (firsts[probed + 1] - 1) // _CHUNKS_PER_SHARD
-    shards = Ragged.ranges(lowest.ravel(), (highest - lowest + 1).ravel())
-    rows, lists = shards.owners() // max(probed.shape[1], 1), probed.ravel()[shards.owners()]
-    order = np.lexsort((shards.values, rows))
-    opens = np.flatnonzero(opens_run(rows[order], shards.values[order]))
-    copies = queries.take(rows[order[opens]]).append_column("shard", pa.array(shards.values[order[opens]]))
-    return copies.append_column("lists", Ragged(lists[order], np.append(opens, len(order))).to_lists())
+    schema = "query_id bigint, vec_id bigint, score double"
+    return map_groups(both, "shard", search, schema, ["id", "chunk"], index.layout.most_shards)
 
 
 def _scan_shard(
-    quantizer: Quantizer, chunks: list[dict], queries: pa.RecordBatch, k: int, skip_own_id: bool
+    scan: DimensionScan, chunks: list[dict], queries: pa.RecordBatch, k: int, skip_own_id: bool
 ) -> pa.RecordBatch:
     query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy().copy()
-    matrix = quantizer.matrix(queries["vector"])
-    blocks = quantizer.scan.column_blocks(matrix)
+    matrix = as_matrix(queries["vector"], scan.dimensions)
+    blocks = scan.column_blocks(matrix)
     askers, lists = pc.list_parent_indices(queries["lists"]).to_numpy(), queries["lists"].flatten().to_numpy()
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     for chunk in chunks:
         asking, ids = askers[lists == chunk["list"]], np.frombuffer(chunk["ids"], np.int64)
-        stored = quantizer.scan.from_bytes(chunk["blocks"])
-        rows, columns = quantizer.scan.survivors(blocks[:, asking], stored, floors[asking])
+        if not len(asking):
+            continue
+        stored = scan.from_bytes(chunk["blocks"])
+        rows, columns = scan.survivors(blocks[:, asking], stored, floors[asking])
         rows = asking[rows]
         if skip_own_id:
             others = query_ids[rows] != ids[columns]

@@ -1,8 +1,11 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
+from leadmill.llm import list_tree, queries
 from leadmill.llm.dimension_scan import DimensionScan
-from leadmill.llm.neighbours import build_index, nearest_neighbours
+from leadmill.llm.neighbours import build_index, nearest_neighbours, search_costs
 from tests.llm.corpus import table, tuples, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -33,10 +36,54 @@ def test_recall_is_at_least_nine_tenths_and_scores_are_exact(spark, clusters, ki
     assert [row[3] for row in found] == pytest.approx(
         [vectors[row[0]] @ vectors[row[2]] for row in found], rel=1e-12
     )
-    assert index.quantizer.value.probes < len(index.quantizer.value.centroids)
+    assert index.tree.lists.probes < index.tree.lists.nodes.count()
     assert index.chunks.selectExpr("sum(length(ids)) / 8").first()[0] == 3000
 
 
+def recall(found, vectors: np.ndarray, step: int, k: int) -> float:
+    asked = range(0, len(vectors), step)
+    expected = {(query, other) for query in asked for other in brute_force(vectors, query, k)}
+    return len(expected & set(tuples(found, "query_id", "vec_id"))) / len(expected)
+
+
+def test_a_larger_table_gets_a_deeper_tree_of_which_a_query_scans_less(spark):
+    random, depths, shares = np.random.default_rng(3), [], []
+    for size in (500, 4000, 32000):
+        vectors = np.repeat(random.standard_normal((size // 25, 8)), 25, axis=0)
+        vectors += 0.1 * random.standard_normal(vectors.shape)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+        index = build_index(rows, sample_values=8 * 400, chunk_rows=32)
+        asked = rows.where(f"vec_id % {size // 100} = 0")
+        assert recall(nearest_neighbours(index, asked, k=20), vectors, size // 100, 20) >= 0.9
+        assert index.chunks.selectExpr("sum(length(ids)) / 8").first()[0] == size
+        depths.append(len(index.tree.levels))
+        shares.append(search_costs(index, asked, k=20).selectExpr("avg(vectors)").first()[0] / size)
+    assert depths == [1, 2, 3]
+    assert shares[0] > shares[1] > shares[2] and shares[2] < 0.05
+
+
+def test_a_deep_tree_deals_a_crowded_node_into_lanes_and_still_fills_every_result(spark, monkeypatch):
+    monkeypatch.setattr(list_tree, "ROWS_PER_LANE", 8)
+    vectors = np.random.default_rng(4).integers(1, 9, (60, 4)).astype(float)
+    vectors[::3] = vectors[0]
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    index = build_index(rows, sample_values=4 * 48, chunk_rows=3, significance=0)
+    assert len(index.tree.levels) == 3
+    found = tuples(nearest_neighbours(index, rows.where("vec_id < 2"), k=59))
+    assert [row[2] for row in found] == brute_force(vectors, 0, 59) + brute_force(vectors, 1, 59)
+
+
+def test_the_query_searches_for_every_twentieth_embedding(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    ids, vectors = zip(*tuples(queries.read_table(spark, folder, "embeddings"), "vec_id", "embedding"))
+    found = queries.embedding_neighbours(spark, folder)
+    assert ids == tuple(range(len(ids)))
+    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert tuples(found, "query_id", "rank") == list(product(ids[::20], range(1, 21)))
+    assert recall(found, np.array(vectors), 20, 20) >= 0.9
+
+
 def test_copies_of_one_vector_are_spread_over_chunks_and_tie_to_the_smaller_id(spark):
     vectors = np.random.default_rng(1).standard_normal((900, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
