@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,7 +151,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     store, inputs = _open(spark, args)
     streams = {table.name: inputs.stream(table, args.files_per_batch) for table in _STREAMED_TABLES}
     context = {"inputs": inputs, "blocklist": inputs.blocklist, "settings": _settings(args)}
-    run_stream(_call(_STREAMS[args.name].function, store=store, **context, **streams), args.every)
+    quiet = None if args.quiet_minutes is None else timedelta(minutes=args.quiet_minutes)
+    run_stream(_call(_STREAMS[args.name].function, store=store, **context, **streams), args.every, quiet)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -229,6 +230,9 @@ def _settings(args: argparse.Namespace) -> Settings:
 def _idle_options(args: argparse.Namespace) -> list[str]:
     """The options that were given although the chosen job does not use them."""
     given = vars(args).keys() & _OPTIONS.keys()
+    if args.command is _stream and args.quiet_minutes is not None:
+        if args.name != "runs" or not args.every:
+            given.add("quiet_minutes")
     if args.command in (_step, _stream):
         return sorted(given - set((_STEPS if args.command is _step else _STREAMS)[args.name].options))
     if args.command is _run and not args.wanted_only:
@@ -321,6 +325,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_step, job, _options(*_TIME, *_MATCH, *_JUDGE, *_FIND), menu=_STEPS)
     streamer = add(_stream, job, _options(*_SEARCH, *_WHOLE_RUN), menu=_STREAMS)
     streamer.add_argument("--every", help="keep running, and poll at this interval: '5 minutes'")
+    streamer.add_argument("--quiet-minutes", type=float, help="take a scrape as ended after such a pause")
     streamer.add_argument("--files-per-batch", type=int)
     add(_export, job, _options(*_EXPORT)).add_argument("--run-id", type=int, required=True)
     claimer = add(_claim, state)

@@ -17,7 +17,7 @@ from leadmill.plans.signatures import current_signatures
 from leadmill.schemas import COMPANIES, HIRING_ALERTS, STAGED_POSTINGS, Table
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store, Transaction
-from leadmill.streaming.sink import HoldingWriter, into_store
+from leadmill.streaming.sink import Deliveries, HoldingWriter, into_store
 
 # The mark that lists the staged parts, each with the last day that it holds.
 _STAGED = "staged_postings"
@@ -54,12 +54,12 @@ def daily_lead_runs(
 ) -> HoldingWriter:
     """Do a whole run for each scrape day, however many files and micro-batches bring it.
 
-    Batches are staged in the store. A day runs once a later day appears or, unless the stream keeps
-    polling, once the landed input ends. A replayed day adds nothing, and unseen postings of a
-    finished day go to ``LATE_POSTINGS``. Fuzzy matches cross keys and verdicts never expire, so the
-    state is the stored tables rather than Spark's keyed state.
+    Batches are staged in the store. A day runs once a later day appears, once the landed input ends,
+    or, if the stream keeps polling, after the quiet period given to ``run_stream``. A replayed day
+    adds nothing, and unseen postings of a finished day go to ``LATE_POSTINGS``. Fuzzy matches cross
+    keys and verdicts never expire, so the state is the stored tables rather than Spark's keyed state.
 
-    If the scraper marks the end of each scrape, ``run_completed_scrapes`` need not wait for the next.
+    If the scraper marks the end of each scrape, ``run_completed_scrapes`` need not wait at all.
     """
     day = utc_day("scraped_at")
 
@@ -80,8 +80,9 @@ def daily_lead_runs(
     def run_earlier_days() -> None:
         run_days_before(max(store.snapshot().marks[_STAGED].values(), default=str(date.min)))
 
-    writer = into_store(postings, store, "lead_runs", stage, afterwards=run_earlier_days)
-    return HoldingWriter(writer, lambda: run_days_before(str(date.max)))
+    deliveries = Deliveries()
+    writer = into_store(postings, store, "lead_runs", stage, "append", run_earlier_days, deliveries)
+    return HoldingWriter(writer, lambda: run_days_before(str(date.max)), deliveries)
 
 
 def track_adverts(store: Store, postings: DataFrame) -> DataStreamWriter:

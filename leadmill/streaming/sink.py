@@ -1,10 +1,14 @@
 """Applying each micro-batch of a stream to the stored state exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from datetime import timedelta
+from threading import Lock
+from time import monotonic
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadmill.scratch import scratch_scope
 from leadmill.sources.store import Store, Transaction
@@ -12,11 +16,28 @@ from leadmill.sources.store import Store, Transaction
 BatchStep = Callable[[Transaction, DataFrame, int], None]
 
 
+class Deliveries:
+    """When a stream ``last`` finished a micro-batch, or else began, and a ``lock`` that each batch holds."""
+
+    def __init__(self) -> None:
+        self.last = monotonic()
+        self.lock = Lock()
+
+    @contextmanager
+    def delivering(self) -> Iterator[None]:
+        with self.lock:
+            try:
+                yield
+            finally:
+                self.last = monotonic()
+
+
 class HoldingWriter(NamedTuple):
     """A writer that holds some input back, and how to ``release`` that once no more is to come."""
 
     writer: DataStreamWriter
     release: Callable[[], None]
+    deliveries: Deliveries
 
 
 def into_store(
@@ -26,6 +47,7 @@ def into_store(
     step: BatchStep,
     output_mode: str = "append",
     afterwards: Callable[[], None] = lambda: None,
+    deliveries: Deliveries | None = None,
 ) -> DataStreamWriter:
     """A writer that calls ``step`` with a transaction, a micro-batch and its number.
 
@@ -43,22 +65,51 @@ def into_store(
             else:
                 step(state, batch, batch_no)
                 state.marks[mark] = batch_no
-        afterwards()
+
+    def deliver(batch: DataFrame, batch_no: int) -> None:
+        with deliveries.delivering() if deliveries else nullcontext():
+            publish(batch, batch_no)
+            afterwards()
 
     writer = rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
-    return writer.outputMode(output_mode).foreachBatch(publish)
+    return writer.outputMode(output_mode).foreachBatch(deliver)
+
 
+def run_stream(
+    writer: DataStreamWriter | HoldingWriter, every: str | None = None, quiet: timedelta | None = None
+) -> None:
+    """Process all input that has landed and stop, or keep polling ``every`` such as '5 minutes'.
 
-def run_stream(writer: DataStreamWriter | HoldingWriter, every: str | None = None) -> None:
-    """Process all input that has landed and stop, or keep polling ``every`` such as '5 minutes'."""
-    if isinstance(writer, HoldingWriter):
-        run_stream(writer.writer, every)
-        if not every:
-            writer.release()
-        return
+    What a writer holds back is released when the input ends or, while polling, whenever nothing has
+    landed for the ``quiet`` period. Choose that longer than any pause within one delivery of files.
+    """
+    holding = writer if isinstance(writer, HoldingWriter) else None
+    if quiet is not None and not (holding and every and quiet > timedelta(0)):
+        raise ValueError("A quiet period must be positive, and needs a polling stream that holds input back.")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    query = (holding.writer if holding else writer).trigger(**trigger).start()
     try:
+        if quiet:
+            _release_when_quiet(query, holding, quiet)
         query.awaitTermination()
     finally:
         query.stop()
+    if holding and not every:
+        holding.release()
+
+
+def _release_when_quiet(query: StreamingQuery, holding: HoldingWriter, quiet: timedelta) -> None:
+    """Until the ``query`` ends, release once after each quiet period.
+
+    Only a poll that is made after the period, and finds nothing, shows that it was quiet. So files
+    that await a rare poll count as well, and after a restart the whole period is waited for again.
+    """
+    deliveries, released = holding.deliveries, None
+    while not query.awaitTermination(1):
+        last = deliveries.last
+        if last != released and monotonic() - last >= quiet.total_seconds():
+            query.processAllAvailable()
+            with deliveries.lock:
+                if query.isActive and deliveries.last == last:
+                    holding.release()
+                    released = last
