@@ -34,8 +34,8 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     settles every star and clique. It splits the nodes that are left into consecutive ranges, and
     each range restates its nodes as rules about the few nodes of earlier ranges on which they depend.
     Composing the rules of those boundary nodes decides a chain through any number of ranges in that
-    same pass. Only nodes that depend on many undecided ones wait for another, and the first range
-    is always finished.
+    same pass. Only nodes that depend on many undecided ones wait for another, whose joins always
+    decide the first of them.
     """
     displaced = []
     while True:
@@ -45,7 +45,7 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
         ranges = ceil(live.count() / edges_per_task)
         if not ranges:
             return union_all(displaced)
-        rules = materialize(_sweep(_in_ranges(live, ranges)), "rules")
+        rules = materialize(_rules(live, ranges, edges_per_task), "rules")
         if ranges > 1:
             rules = materialize(_substituted(rules, _boundary_rules(rules)), "rules")
         displaced.append(rules.where("outcomes = '0'").select("node"))
@@ -59,19 +59,26 @@ def displaced_nodes(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
 
 def _settle_roots(edges: DataFrame) -> DataFrame:
     """The ``later`` neighbours of the roots, with a null ``earlier``, and the edges that touch none."""
-    of_roots = edges.join(edges.selectExpr("later AS earlier"), "earlier", "left_anti")
+    of_roots = edges.join(edges.selectExpr("later AS earlier").distinct(), "earlier", "left_anti")
     beaten = of_roots.select("later").distinct()
     leftover = edges.join(beaten, "later", "left_anti").join(beaten.toDF("earlier"), "earlier", "left_anti")
     return union_all([leftover, beaten])
 
 
-def _in_ranges(edges: DataFrame, ranges: int) -> DataFrame:
-    """Edges in ranges of ``later``, flagged where another range may have a say on ``earlier``."""
-    if ranges <= 1:
-        return edges.withColumn("contested", F.lit(False)).coalesce(1)
-    contested = edges.selectExpr("later AS earlier", "true AS contested").distinct()
-    flagged = edges.join(materialize(contested, "contested"), "earlier", "left")
-    return flagged.fillna({"contested": False}).repartitionByRange(ranges, "later")
+def _rules(edges: DataFrame, ranges: int, edges_per_task: int) -> DataFrame:
+    """Sweep the edges in ranges of ``later``, flagged where another range may have a say on ``earlier``.
+
+    A hub, with more edges into it than a task may take, enters no range. It is its own only input, and
+    so is left to the joins of a later pass. There are fewer hubs than ranges, which bounds their broadcast.
+    """
+    if ranges == 1:
+        return _sweep(edges.withColumn("contested", F.lit(False)).coalesce(1))
+    degrees = materialize(edges.groupBy("later").count(), "degrees")
+    hubs = degrees.where(F.col("count") > edges_per_task)
+    contested = degrees.selectExpr("later AS earlier", "true AS contested")
+    flagged = edges.join(F.broadcast(hubs), "later", "left_anti").join(contested, "earlier", "left")
+    swept = _sweep(flagged.fillna({"contested": False}).repartitionByRange(ranges, "later"))
+    return swept.unionByName(hubs.selectExpr("later AS node", "array(later) AS inputs", "'01' AS outcomes"))
 
 
 def _sweep(ranged_edges: DataFrame) -> DataFrame:

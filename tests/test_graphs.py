@@ -74,6 +74,19 @@ def test_nodes_that_depend_on_too_many_others_wait_for_a_later_pass(spark, monke
     assert sorted(row.node for row in found.collect()) == sorted(set(range(94)) - set(kept))
 
 
+def test_the_edges_into_a_hub_reach_no_single_task(spark, monkeypatch):
+    swept, sweep = [], graphs._sweep
+    monkeypatch.setattr(graphs, "_sweep", lambda ranged: swept.append(ranged) or sweep(ranged))
+    into_hubs = {(node, hub) for node in range(1, 300, 2) for hub in (400, 500)} | {(298, 500)}
+    edges = CHAIN | into_hubs | set(pairwise(range(400, 405))) | set(pairwise(range(500, 505)))
+    nodes = sorted({node for edge in edges for node in edge})
+    kept = brute_force.kept_in_order(nodes, lambda a, b: (a, b) in edges)
+    found = displaced_nodes(edge_frame(spark, edges), edges_per_task=140)
+    assert 400 in kept and 500 not in kept
+    assert sorted(row.node for row in found.collect()) == sorted(set(nodes) - set(kept))
+    assert len(swept) <= 2 and all(ranged.where("later IN (400, 500)").isEmpty() for ranged in swept)
+
+
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])
 @pytest.mark.parametrize("edges", [CHAIN, HUB_AND_NOISE], ids=["chain", "hub"])
 def test_components_are_the_groups_that_edges_connect(spark, edges, edges_per_task):
