@@ -139,6 +139,12 @@ def test_a_query_has_its_columns_and_every_document_however_odd(spark, folder, q
     assert {row[0] for row in rows} == set(range(len(TEXTS))) and not any(None in row for row in rows)
 
 
+def test_the_leak_is_reported_with_its_item_and_place(spark, folder):
+    leaks = queries.benchmark_leaks(spark, folder)
+    assert leaks.columns == ["doc_id", "item_id", "first_word", "n_words", "similarity"]
+    assert tuples(leaks) == [(IDS["leak"], 0, 50, 30, pytest.approx(1))]
+
+
 def test_the_personal_data_digest_covers_only_the_unmistakable_kinds(spark, tmp_path):
     # The addresses and the account number are made up for this test.
     texts = [None, "bo@10.0.0.1 IBAN NO9386011117947"]

@@ -40,6 +40,20 @@ def test_sizes_are_exact_and_slots_gapless(spark, rows, shards):
     assert sorted(row[1:] for row in found) == all_places(rows, shards)
 
 
+def test_the_shuffle_equals_cutting_and_dealing_plain_lists(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_MOST_PARTITIONS", 5)
+    monkeypatch.setattr(sharding, "_LEAST_SEGMENTS", 6)
+    draws = [f"xxhash64(7, '{use}', xxhash64(doc_id), 0L) {use}" for use in ("source", "sending", "arriving")]
+    rows = sorted(ids(spark, 400).selectExpr("doc_id", *draws).collect(), key=lambda row: row.sending)
+    sources = [[row for row in rows if row.source % 5 == source] for source in range(5)]
+    matrix, expected = communication_matrix([*map(len, sources)], shard_sizes(400, 3), seed=7), []
+    for shard, counts in enumerate(matrix.T):
+        arrived = [source.pop(0) for source, count in zip(sources, counts) for _ in range(count)]
+        arrived.sort(key=lambda row: (row.arriving % 2, row.arriving))
+        expected += [(row.doc_id, shard, slot) for slot, row in enumerate(arrived)]
+    assert tuples(shuffle_into_shards(ids(spark, 400), 3, seed=7)) == sorted(expected)
+
+
 def test_the_order_is_random_but_follows_from_the_seed_alone(spark):
     found = np.array(tuples(shuffle_into_shards(ids(spark, 16_000), 4)))
     assert np.abs(np.corrcoef(found.T) - np.eye(3)).max() < 0.03

@@ -102,3 +102,8 @@ def test_long_runs_of_one_byte_are_sorted_whole():
     starts = suffix_array(text, 8)
     prefixes = [text[start : start + 8].tobytes() for start in starts[:40]]
     assert prefixes == sorted(prefixes) and np.array_equal(np.sort(starts), np.arange(len(text)))
+
+
+def test_a_megabyte_of_one_byte_is_cut_to_its_first(spark):
+    found = mark_repeats(documents(spark, ["<" + "b" * 2**20 + ">", "b" * 150]))
+    assert tuples(found, "doc_id", "removed", "kept") == [(0, [(2, 2**20 + 1)], b"<b>"), (1, [(0, 150)], b"")]

@@ -68,6 +68,13 @@ def test_every_row_is_counted_whole_without_a_shuffle(spark):
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_rows_and_null_ids_are_each_counted(spark):
+    rows = [(1, "said twice"), (1, "said twice"), (None, "nameless"), (None, None)]
+    docs = table(spark, rows)
+    counted = count_tokens(docs, broadcast_encoder(docs, tokenizer_path(FILES[0])))
+    assert tuples(counted) == [(doc_id, text, len(library(FILES[0])(text or ""))) for doc_id, text in rows]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = table(spark, [])
     assert count_tokens(docs, broadcast_encoder(docs, tokenizer_path(FILES[0]))).collect() == []
