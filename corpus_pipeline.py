@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.llm.decontamination import drop_contaminated
+from leadmill.llm.decontamination import EXCERPT_WORDS, drop_contaminated
 from leadmill.llm.jaccard_join import drop_near_duplicates
 from leadmill.llm.packing import pack_pieces, sequences
 from leadmill.llm.queries import SEQUENCE_TOKENS, packed_pieces, read_table, toxicity_model, training_pieces
@@ -44,8 +44,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop every document that holds a benchmark item, or an excerpt that the cutting has left of one."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), excerpt_words=EXCERPT_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ from leadmill.scratch import materialize
 
 BLOCK_BYTES = 2**19
 
+# The overlap that is usually taken for contamination (Brown et al., NeurIPS 2020).
+EXCERPT_WORDS = 13
+
 _CELLS_PER_SHINGLE, _MOST_CELLS = 256, 2**28
 _PASSAGE_BYTES_PER_TASK = 2**22
 _ITEM, _WEIGHT, _PASSAGE = range(3)
@@ -54,6 +57,7 @@ def find_leaks(
     min_similarity: float = 0.8,
     radius: int = 11,
     block_bytes: int = BLOCK_BYTES,
+    excerpt_words: int | None = None,
 ) -> DataFrame:
     """A row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) found in it.
 
@@ -64,6 +68,10 @@ def find_leaks(
     whole of a shorter text, reaches ``min_similarity``, and a fingerprint there is within ``radius``
     of 64 bits of one of the item's. That is certain for a verbatim copy, and likely for an edited one.
 
+    With ``excerpt_words``, an item is also found by its excerpts of that length, as in texts that
+    have had passages cut out. A verbatim stretch that is a third longer is certain to be found, unless
+    other item texts hold it too: a shared instruction alone is no leak. The longest window wins ties.
+
     Null and empty texts match nothing, and neither do the ``unsearched_items``, of which a warning
     is logged. Repeated items count once. Each row of ``docs`` has its own results, also if its id is
     null or repeated. Other columns are ignored. If either table is empty, there are no rows. A very
@@ -71,9 +79,13 @@ def find_leaks(
     """
     if shingle_words < 2:
         raise ValueError("A shingle needs at least two words.")
+    if excerpt_words is not None and excerpt_words < shingle_words:
+        raise ValueError("An excerpt needs at least one shingle.")
 
     def build() -> DataFrame:
         items, searched = materialize(_items(benchmark, shingle_words), "items"), f"size >= {shingle_words}"
+        if excerpt_words:
+            items = materialize(items.unionByName(_excerpts(items, excerpt_words, shingle_words)), "items")
         skipped, words, shortest = items.selectExpr(
             f"count_if(NOT {searched})", "coalesce(sum(size), 0)", f"min(size) FILTER (WHERE {searched})"
         ).first()
@@ -87,7 +99,7 @@ def find_leaks(
         passages = _passages(docs, CellSet.gather(cells, size), shingle_words, min_similarity, least_words)
         passages = materialize(passages, "passages")
         found = _search(passages, items, blocks, shingle_words, min_similarity, radius)
-        best = first_per(found, ["row", "item"], [-F.round("similarity", 9), "first_word"])
+        best = first_per(found, ["row", "item"], [-F.round("similarity", 9), -F.col("n_words"), "first_word"])
         return best.select("doc_id", "item_id", "first_word", "n_words", "similarity")
 
     return stored_result(docs.sparkSession, build, "leaks")
@@ -124,6 +136,21 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     return map_texts(texts, split, f"{numbers}, words binary, shingles array<bigint>")
 
 
+def _excerpts(items: DataFrame, length: int, width: int) -> DataFrame:
+    """More ``items``: their windows of ``length`` words, a third apart, that no other text has."""
+    starts = f"explode(sequence(0, int(size) - {length})) AS start"
+    windows = items.where(f"size > {length}").selectExpr("*", starts).withColumns(
+        {
+            "sought": F.expr(f"start % {max(length // 3, 1)} = 0 OR start + {length} = size"),
+            "size": F.lit(length).cast("bigint"),
+            "words": F.expr(f"substring(words, 8 * start + 1, {8 * length})"),
+            "shingles": F.expr(f"slice(shingles, start + 1, {length - width + 1})"),
+        }
+    )
+    shared = windows.groupBy("words").agg(F.expr("min(wording) < max(wording) AS shared")).where("shared")
+    return windows.where("sought").join(shared, "words", "left_anti").select(*items.columns)
+
+
 def _shared_shingles(items: DataFrame) -> DataFrame:
     """Per block, the ``weight`` of each ``shingle`` that several texts of the whole benchmark have."""
     return (

@@ -66,6 +66,22 @@ def test_most_copies_with_a_changed_word_are_found_and_scored_exactly(spark):
     assert found == [(row[0], row[0], 20, 60, pytest.approx(51 / 61)) for row in found]
 
 
+def test_every_long_excerpt_is_found_but_no_short_one_and_no_shared_instruction(spark):
+    prose = Prose(2)
+    words, instruction = prose.text(50).split(), prose.text(30)
+    items = [" ".join(words), f"{instruction} {prose.text(20)}", f"Task: {instruction} {prose.text(25)}"]
+    starts = range(len(words) - 15)
+    # Twelve words would have 8 of 10 shingles in common with an excerpt, which is similar enough.
+    quotes = [" ".join(words[start : start + size]) for size in (16, 11) for start in starts]
+    texts = [f"it says {quote} and more" for quote in (*quotes, instruction, items[1])]
+    benchmark = table(spark, enumerate([*items, *ODD_TEXTS]), ITEMS)
+    found = find_leaks(documents(spark, [*texts, *ODD_TEXTS]), benchmark, excerpt_words=13)
+    assert tuples(found, "doc_id", "item_id", "n_words") == [
+        *((start, 0, 13) for start in starts),
+        (len(texts) - 1, 1, 50),
+    ]
+
+
 def test_case_is_ignored_in_every_script(spark):
     items = ["où est né le célèbre élève", "wie groß ist die straße dort", "ποιος είναι ο δρόμος προς εμάς"]
     docs = documents(spark, [f"İlk ﬁnal {item.upper()} end" for item in items])

@@ -83,6 +83,19 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, folder
     assert [row[0] for row in tuples(pieces.where("piece = 0"), "doc_id")] == sorted(texts)
 
 
+def test_cutting_a_quoted_part_out_of_an_item_does_not_hide_the_rest(spark, tmp_path):
+    prose = Prose(3)
+    items = [prose.text(60) for _ in range(3)]
+    quotes = [" ".join(item.split()[start : start + 20]) for item, start in zip(items, (0, 20, 40))]
+    texts = [f"{prose.text(30)} {part} {prose.text(30)}" for part in (*quotes, *items, "nothing")]
+    folder = write_tables(tmp_path, documents=enumerate(texts), benchmark=enumerate(items))
+    docs = corpus_pipeline.remove_repeated_passages(
+        spark, queries.read_table(spark, folder, "documents"), folder
+    )
+    assert not any(item in text for item in items for (text,) in tuples(docs, "text"))
+    assert tuples(corpus_pipeline.remove_contaminated(spark, docs, folder), "text") == [(texts[-1],)]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
 
