@@ -145,19 +145,21 @@ def find_employers(
     While cores would be idle, the probing does not wait to learn who survives. The result is the same.
     ``signatures`` fetches the registry's keys as signed by ``sign_keys``, if they are stored.
     """
-    sightings = first_sightings(named_postings(postings).drop("company"), within=within)
-    firsts = drain_floods(sightings, threshold, within=within)
+
+    def sight() -> DataFrame:
+        sightings = first_sightings(named_postings(postings).drop("company"), within=within)
+        return drain_floods(sightings, threshold, within=within)
+
+    firsts, signed = concurrently(postings.sparkSession, sight, signatures or (lambda: None))
     stored = companies.selectExpr("normalized_key AS name_key").distinct()
+    join, registry = (similarity_join, stored) if signed is None else (join_signed, signed)
 
     def dedupe() -> DataFrame:
         return survivors_among(firsts, similar_pairs(distinct_keys(firsts, within), threshold), within=within)
 
     def probe(rows: DataFrame) -> DataFrame:
         seeking = materialize(distinct_keys(rows, within).join(stored, "name_key", "left_anti"), "keys")
-        if signatures is None:
-            near = similarity_join(seeking, stored, threshold)
-        else:
-            near = join_signed(seeking, signatures(), threshold)
+        near = join(seeking, registry, threshold)
         if within:
             near = near.union(similarity_join(seeking, seeking, threshold))
         return materialize(near, "near-keys")

@@ -144,19 +144,21 @@ class _Run:
             self._apply_new_acks,
             self._people_in_advance,
         )
-        named = before[COMPANIES].unionByName(registry.new_companies(resolved, self.run_time))
-        (active, outcomes), backlog, _ = concurrently(
+        arriving = registry.new_companies(resolved, self.run_time)
+        named = before[COMPANIES].unionByName(arriving)
+        (active, outcomes), backlog, *_ = concurrently(
             state.spark,
             lambda: self._qualify_and_discover(resolved, before, people),
             lambda: materialize(export.unsynced_leads(state.read(CONTACTS), named), "backlog"),
             lambda: self._append_history(resolved, named, taken),
+            lambda: current_signatures(state, self.settings.match_threshold, arriving),
         )
         found = contacts.new_contact_rows(outcomes, self.run_time)
         concurrently(
             state.spark,
             lambda: self._export(backlog.unionByName(export.unsynced_leads(found, active))),
             lambda: self._validate(CONTACTS, before[CONTACTS], found, named),
-            lambda: self._store_companies(steps.changed_companies(active, outcomes, self.run_time)),
+            lambda: state.upsert(COMPANIES, steps.changed_companies(active, outcomes, self.run_time)),
             lambda: state.append(CONTACTS, found),
             lambda: steps.log_searches(state, outcomes, self.run_time),
             lambda: self._close(audit.run_totals(postings, resolved, outcomes, synced).first().asDict()),
@@ -172,10 +174,6 @@ class _Run:
             employers = matching.find_employers(adverts, companies, threshold, signatures=signatures)
         return matching.resolve(employers, companies, last_issued(self.state, COMPANIES))
 
-    def _store_companies(self, changed: DataFrame) -> None:
-        self.state.upsert(COMPANIES, changed)
-        current_signatures(self.state, self.settings.match_threshold)
-
     def _apply_new_acks(self) -> DataFrame:
         """Stamp acknowledged contacts and return the entries. No later run applies these replies."""
         state, landed = self.state, self.inputs.read(EXPORT_ACKS)

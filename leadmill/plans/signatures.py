@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmill.config import Settings
 from leadmill.operators.blocking import sign_keys
+from leadmill.operators.numbering import highest_id
 from leadmill.parallel import spread_if_small
 from leadmill.plans.ids import last_issued
 from leadmill.schemas import COMPANIES, REGISTRY_SIGNATURES
@@ -26,13 +27,16 @@ def sign_registry(store: Store, settings: Settings = Settings()) -> None:
         current_signatures(state, settings.match_threshold)
 
 
-def current_signatures(state: Transaction, threshold: int) -> DataFrame:
+def current_signatures(state: Transaction, threshold: int, arriving: DataFrame | None = None) -> DataFrame:
     """Sign the companies that were added since the last call, and return the whole table.
 
     Signatures also serve every stricter threshold. Only a looser one has all keys signed again.
+    Companies that this transaction is about to add can be signed in advance, as ``arriving``.
     """
-    signed, last_id = state.marks.get(_MARK), last_issued(state, COMPANIES)
-    keys = state.read(COMPANIES).selectExpr("id AS company_id", "normalized_key AS key")
+    signed, last_id, companies = state.marks.get(_MARK), last_issued(state, COMPANIES), state.read(COMPANIES)
+    if arriving is not None:
+        last_id, companies = max(last_id, highest_id(arriving, last_id)), companies.unionByName(arriving)
+    keys = companies.selectExpr("id AS company_id", "normalized_key AS key")
     if signed is None or threshold < signed["threshold"]:
         signed = {"threshold": threshold}
         state.replace(REGISTRY_SIGNATURES, sign_keys(spread_if_small(keys), threshold))
