@@ -49,6 +49,21 @@ def as_sent(leads: DataFrame) -> DataFrame:
     return leads.withColumns({field: or_empty(column) for field, column in LEAD_FIELDS.items()})
 
 
+def manifest_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each contact's place in two revisions of a run's manifest, and the ``change`` between them."""
+    before = old.selectExpr("contact_id", "batch_no AS old_batch_no", "int(idx) AS old_idx")
+    after = new.selectExpr("contact_id", "batch_no", "int(idx) AS idx")
+    return before.join(after, "contact_id", "full").selectExpr(
+        "*",
+        """CASE
+            WHEN idx IS NULL THEN 'withdrawn'
+            WHEN old_idx IS NULL THEN 'added'
+            WHEN batch_no = old_batch_no AND idx = old_idx THEN 'unchanged'
+            ELSE 'moved'
+        END AS change""",
+    )
+
+
 def lead_payloads(batched: DataFrame, campaign_id: str = CAMPAIGN_ID) -> DataFrame:
     """One row per batch, with its JSON ``payload``. The batch size bounds each group."""
     entry = f"struct(idx, contact_id, struct({', '.join(LEAD_FIELDS)}) AS lead)"

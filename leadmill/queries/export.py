@@ -3,13 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadmill.config import CAMPAIGN_ID, Settings
 from leadmill.operators import acks, export
 from leadmill.plans import audit, contact_jobs, exports
 from leadmill.queries.trial import TRIAL_TIME, trial
 from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_ACKS, EXPORT_MANIFEST, KNOWN_EMAILS
+from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
+from leadmill.sources.store import Store
 
 _LEAD = ("email", "first_name", "last_name", "title", "company_name", "company_domain")
 
@@ -48,6 +51,17 @@ def lead_export(spark: SparkSession, data_dir: str, campaign_id: str = CAMPAIGN_
     return export.lead_payloads(batched, campaign_id)
 
 
+def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each lead when another job replaces an export by one without the known addresses."""
+    store, inputs = trial(spark, data_dir)
+    run_id = audit.next_run_id(store.snapshot())
+    exports.export_leads(store, inputs, run_id)
+    replaced = materialize(store.read(EXPORT_MANIFEST, audit.run_part(run_id)), "manifest")
+    exports.export_leads(Store(spark, store.root), inputs, run_id, Settings(skip_known_emails=True))
+    changes = export.manifest_changes(replaced, store.read(EXPORT_MANIFEST, audit.run_part(run_id)))
+    return changes.withColumn("revision", F.lit(exports.export_record(store.snapshot(), run_id).revision))
+
+
 def ack_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact behind each lead that the campaign service created."""
     inputs = Inputs(spark, data_dir)

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from leadmill.operators import dedupe, history, identity, matching, postings
 from leadmill.operators.similarity_join import similar_pairs
 from leadmill.parallel import spread_if_small
+from leadmill.plans.signatures import sign_registry
+from leadmill.queries.trial import trial
 from leadmill.reports import tuning
-from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS
+from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS, REGISTRY_SIGNATURES
 from leadmill.sources.inputs import Inputs
 
 
@@ -39,9 +41,19 @@ def registry_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with its single best registry company, if it has one."""
-    inputs = Inputs(spark, data_dir)
+    return _linked_postings(Inputs(spark, data_dir))
+
+
+def registry_signed_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``registry_best_match`` through the registry's stored signatures, as scheduled runs find it."""
+    store, inputs = trial(spark, data_dir)
+    sign_registry(store)
+    return _linked_postings(inputs, store.read(REGISTRY_SIGNATURES))
+
+
+def _linked_postings(inputs: Inputs, signed: DataFrame | None = None) -> DataFrame:
     keyed = postings.normalize_company_names(spread_if_small(inputs.read(POSTINGS)))
-    linked = matching.link_to_registry(keyed.select("seq", "name_key"), inputs.read(COMPANIES))
+    linked = matching.link_to_registry(keyed.select("seq", "name_key"), inputs.read(COMPANIES), signed=signed)
     return linked.select("seq", "name_key", "company_id", "score", "match_type")
 
 

@@ -8,6 +8,7 @@ import pytest
 from leadmill import schemas
 from leadmill.cli import main
 from leadmill.config import Settings
+from leadmill.operators.export import manifest_changes
 from leadmill.plans import contact_jobs, exports, steps
 from leadmill.plans.exports import ExportError, ExportRecord, claim_export, export_leads, export_record
 from leadmill.queries.trial import trial
@@ -15,7 +16,7 @@ from leadmill.schemas import COMPANIES, CONTACTS, EXPORT_MANIFEST, EXPORT_PAYLOA
 from leadmill.sources.files import Files
 from leadmill.sources.store import ConcurrentUpdateError, Store
 from tests import scenario
-from tests.support import RUN_TIME, land, tuples, write_folder
+from tests.support import RUN_TIME, frame, land, tuples, write_folder
 
 TWO_LEADS = {
     COMPANIES: [scenario.company(1, "Acme")],
@@ -52,6 +53,18 @@ def test_exporting_a_run_again_replaces_its_batches(spark, tmp_path):
     assert export(skip_known_emails=True) == []
 
 
+def test_two_revisions_are_compared_lead_by_lead(spark):
+    def manifest(*batches):
+        places = [(number, *place) for number, batch in enumerate(batches) for place in enumerate(batch)]
+        rows = [dict(zip(("batch_no", "idx", "contact_id"), place), run_id=7) for place in places]
+        return frame(spark, EXPORT_MANIFEST, rows)
+
+    changes = manifest_changes(manifest([1, 2, 3, 4]), manifest([1, 3], [5, 2]))
+    assert tuples(changes, "contact_id", "change") == list(
+        enumerate(["unchanged", "moved", "moved", "withdrawn", "added"], 1)
+    )
+
+
 def test_an_answered_export_never_changes(spark, tmp_path):
     store, inputs = trial(spark, write_folder(tmp_path, TWO_LEADS))
     export_leads(store, inputs, 7)

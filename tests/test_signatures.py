@@ -50,6 +50,19 @@ def test_a_small_run_cuts_only_its_own_keys_and_finds_the_same(spark, data_root,
     assert signed_keys[1:] == [{"quorvex dynamics", "zylbrant foods"}]
 
 
+@pytest.mark.parametrize("signed_before", [False, True])
+def test_companies_signed_in_advance_are_signed_once(spark, signed_before):
+    store, arriving = empty_store(spark), frame(spark, COMPANIES, [company(2, "b")])
+    with store.transaction() as state:
+        state.append(COMPANIES, frame(spark, COMPANIES, [company(1, "a")]))
+        if signed_before:
+            current_signatures(state, 90)
+        current_signatures(state, 90, arriving)
+        state.upsert(COMPANIES, arriving)
+    sign_registry(store)
+    assert tuples(store.read(REGISTRY_SIGNATURES), "company_id", "key") == [(1, "a"), (2, "b")]
+
+
 def test_signatures_catch_up_with_any_writer_and_are_redone_only_for_a_looser_threshold(
     spark, signed_keys, monkeypatch
 ):
