@@ -57,14 +57,18 @@ class ToxicityModel:
         text counts for less than the same word in a short one.
         """
         characters, found = _characters(texts), []
+        # Keys of 32 bits, where they suffice, sort twice as fast.
+        key_type = np.min_scalar_type((max(len(texts), 1) << _BUCKET_BITS) - 1)
+        first_keys = np.arange(len(texts), dtype=key_type) << _BUCKET_BITS
+        rows = np.repeat(first_keys, characters.lengths)
         for buckets, whole in _gram_buckets(characters):
-            at = np.flatnonzero(self._in_use[buckets] & whole)
-            found.append(characters.owner_of(at) << _BUCKET_BITS | buckets[at])
+            at = np.flatnonzero(self._in_use.take(buckets) & whole)
+            found.append(rows.take(at) | buckets.take(at))
         keys, counts = tally(np.concatenate(found))
-        rows, features = keys >> _BUCKET_BITS, np.searchsorted(self.buckets, keys % 2**_BUCKET_BITS)
-        frequencies = counts / np.maximum(characters.lengths / _SHORT_TEXT, 1)[rows]
-        by_text = Ragged.of(features, np.bincount(rows, minlength=len(texts)))
-        return by_text, np.sqrt(frequencies) * self.weights[features]
+        features = self._feature_numbers.take(keys & 2**_BUCKET_BITS - 1)
+        by_text = Ragged(features, np.append(np.searchsorted(keys, first_keys), len(keys)))
+        frequencies = counts / np.repeat(np.maximum(characters.lengths / _SHORT_TEXT, 1), by_text.lengths)
+        return by_text, np.sqrt(frequencies) * self.weights.take(features)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         features, values = self.terms(texts)
@@ -76,6 +80,12 @@ class ToxicityModel:
         in_use[self.buckets] = True
         return in_use
 
+    @cached_property
+    def _feature_numbers(self) -> np.ndarray:
+        numbers = np.zeros(2**_BUCKET_BITS, np.int32)
+        numbers[self.buckets] = np.arange(len(self.buckets))
+        return numbers
+
 
 def train_toxicity(
     labelled: DataFrame,
