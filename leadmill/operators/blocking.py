@@ -57,6 +57,9 @@ class Blocking:
         crowded_bucket: A bucket with more indexed keys than this is thinned out.
         sample_step: Bucket sizes are estimated from one in this many keys.
         recuts: How often a crowded bucket may be cut again before it is salted.
+        shuffle_bytes: If the pieces of either side could be larger, only whole keys are shuffled, and
+            are cut within ``tiles``.
+        tile_keys: A tile holds about this many keys of each side at most, and fewer of long ones.
     """
 
     rare_length: int = 8
@@ -64,6 +67,8 @@ class Blocking:
     crowded_bucket: int = 1024
     sample_step: int = 32
     recuts: int = 3
+    shuffle_bytes: int = 2**30
+    tile_keys: int = 1_000_000
 
 
 class Keys(NamedTuple):
@@ -82,7 +87,7 @@ def first_buckets(
     indexed: Keys, probing: Keys, threshold: int, blocking: Blocking, one_way: bool
 ) -> Buckets:
     """Cut all keys evenly. If ``one_way``, a key only probes those that are at least as long."""
-    shortest, longest = _partner_lengths(threshold)
+    shortest, longest = partner_lengths(threshold)
     probing_lengths = _present(probing.lengths, shortest, "own" if one_way else longest)
     indexed_lengths = _present(indexed.lengths, "own" if one_way else shortest, longest)
 
@@ -116,7 +121,7 @@ def sign_keys(keys: DataFrame, threshold: int) -> DataFrame:
 def signed_buckets(signed: DataFrame, probing: DataFrame, threshold: int) -> Buckets:
     """The buckets that ``sign_keys`` stored, and the probes for partners of every possible length."""
     index = signed.selectExpr("key", "mask", "size", "key AS rest", "inline(signatures)")
-    probes = _probes(probing, f"sequence({', '.join(_partner_lengths(threshold))})", threshold)
+    probes = _probes(probing, f"sequence({', '.join(partner_lengths(threshold))})", threshold)
     return Buckets(index, _take_pieces(_shifted(_cut_evenly(probes, []))).withColumn("rest", F.col("key")))
 
 
@@ -124,10 +129,10 @@ def probe_bytes_at_most(lengths: dict[int, int], threshold: int) -> float:
     """An upper bound on the size of the probes that keys of these ``lengths`` give."""
 
     def per_key(length: int) -> float:
-        partner_lengths = length * ((200 - threshold) / threshold - threshold / (200 - threshold)) + 1
+        sizes = length * ((200 - threshold) / threshold - threshold / (200 - threshold)) + 1
         budget = 2 * length * (100 - threshold) // threshold
         places = (budget / 2 + 1) ** 2
-        return partner_lengths * places * (64 + 4 * length)
+        return sizes * places * (64 + 4 * length)
 
     return sum(keys * per_key(length) for length, keys in lengths.items())
 
@@ -210,7 +215,7 @@ def _refine(crowd: Buckets, tasks: int) -> tuple[Buckets, Buckets]:
     )
 
 
-def _partner_lengths(threshold: int) -> tuple[str, str]:
+def partner_lengths(threshold: int) -> tuple[str, str]:
     """The least and the greatest length of a key that can match one of the length ``own``."""
     return (
         f"int(ceil(own * {threshold} / {200 - threshold}))",

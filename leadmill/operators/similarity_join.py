@@ -1,7 +1,8 @@
 """Joining keys on their match score without comparing all pairs.
 
 ``blocking`` proposes the candidates. Two cheap lower bounds on their distance discard nearly all
-of them inside the join, and the few that remain are scored exactly.
+of them inside the join, and the few that remain are scored exactly. Keys whose pieces would be too
+many to shuffle go through the same steps within ``tiles``.
 """
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,9 @@ from leadmill.operators.blocking import (
     thin_out,
 )
 from leadmill.operators.templates import INDEXED_SPARE, PROBING_SPARE
+from leadmill.operators.tiles import tiled_matches
 from leadmill.parallel import concurrently, task_count
-from leadmill.scratch import materialize_only
+from leadmill.scratch import materialize, materialize_only
 
 _PAIR = ("left_key", "right_key")
 
@@ -80,6 +82,10 @@ def _matches(
         lambda: _measure(left, right),
         lambda: looks_crowded(right.toDF("key"), threshold, blocking),
     )
+    shuffled = crowded and sum(sides[0].lengths.values()) > blocking.crowded_bucket
+    shuffled = shuffled or not _fits_broadcast(sides[0], threshold, blocking)
+    if shuffled and _too_many_pieces(sides, threshold, blocking):
+        return materialize(tiled_matches(*sides, threshold, blocking, one_way), "matches")
     tasks = _tasks(left, sum(sum(side.lengths.values()) for side in sides))
     probing, indexed = (
         Keys(side.rows.repartition(tasks, F.xxhash64("key")), side.lengths) for side in sides
@@ -93,6 +99,14 @@ def _check(threshold: int) -> None:
         raise ValueError(f"threshold must be 1 to 100, got {threshold}")
 
 
+def _fits_broadcast(probing: Keys, threshold: int, blocking: Blocking) -> bool:
+    return probe_bytes_at_most(probing.lengths, threshold) <= blocking.broadcast_bytes
+
+
+def _too_many_pieces(sides: list[Keys], threshold: int, blocking: Blocking) -> bool:
+    return any(probe_bytes_at_most(side.lengths, threshold) > blocking.shuffle_bytes for side in sides)
+
+
 def _tasks(like: DataFrame, keys: int) -> int:
     return task_count(like.sparkSession, keys, least_per_task=2_000, most_per_task=200_000)
 
@@ -116,8 +130,7 @@ def _scored(
             spark, lambda: verified(thin_out(buckets, blocking, tasks), "merge"), "matches"
         )
     # Spark's size estimates ignore the fan-out into pieces, so the strategy is not left to it.
-    small = probe_bytes_at_most(probing.lengths, threshold) <= blocking.broadcast_bytes
-    return verified(buckets, "broadcast" if small else "merge")
+    return verified(buckets, "broadcast" if _fits_broadcast(probing, threshold, blocking) else "merge")
 
 
 def _measure(left: DataFrame, right: DataFrame) -> list[Keys]:
