@@ -57,12 +57,17 @@ def join_signed(
 ) -> DataFrame:
     """``similarity_join`` with a right side that ``sign_keys`` has prepared at this threshold or a looser.
 
-    Only the left keys are cut. If they are few, ``signed`` is merely scanned, and never shuffled.
+    If the left keys are few, only they are cut, and ``signed`` is merely scanned and never shuffled.
+    Where a large one has to be shuffled, its keys travel without their signatures and are cut again.
     """
     _check(threshold)
     probing, outsize = _measure(left, signed.where("signatures IS NULL").select("key"))
     asking = sum(probing.lengths.values())
     crowded = asking > blocking.crowded_bucket and looks_crowded(signed, threshold, blocking)
+    if crowded or not _fits_broadcast(probing, threshold, blocking):
+        sides = _measure(left, signed.select("key"))
+        if _too_many_pieces(sides, threshold, blocking):
+            return materialize(tiled_matches(*sides, threshold, blocking, one_way=False), "matches")
     tasks = _tasks(left, asking + (signed.count() if crowded else 0))
     buckets = signed_buckets(signed, probing.rows.repartition(tasks, F.xxhash64("key")), threshold)
     matches = _scored(buckets, probing, threshold, blocking, tasks, crowded, one_way=False)

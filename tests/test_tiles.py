@@ -9,8 +9,9 @@ import pytest
 
 from leadmill.operators import similarity_join as joins
 from leadmill.operators import tiles
-from leadmill.operators.blocking import Blocking
+from leadmill.operators.blocking import Blocking, sign_keys
 from leadmill.reports.tuning import match_threshold_sweep
+from leadmill.scratch import materialize
 from tests import brute_force
 from tests.support import columns, tuples
 from tests.test_similarity_join import agencies, families, scores
@@ -91,3 +92,10 @@ def test_the_threshold_sweep_shuffles_no_pieces_where_they_would_be_many(spark,
     sweep = match_threshold_sweep(postings, companies, (85, 95))
     found = tuples(sweep, "threshold", "pairs", "survivors", "known_survivors")
     assert found == [(85, 50, 600, 20), (95, 0, 650, 0)]
+
+
+def test_a_large_join_with_signed_keys_shuffles_no_pieces(spark, no_shuffled_pieces):
+    names = long_names(1200)
+    signed = materialize(sign_keys(columns(spark, key=[*names, names[0], "a" * 200, None]), 90), "signed")
+    twins = {(name[:90] + "0" * 10, name): 90 for name in names[:100]} | {("a" * 175, "a" * 200): 280 / 3}
+    assert scores(joins.join_signed(columns(spark, key=[twin for twin, _ in twins]), signed)) == twins
