@@ -71,7 +71,7 @@ def learned_matches(
 
 def with_word_counts(keys: DataFrame) -> DataFrame:
     """Each distinct ``name_key``, stored with its ``words``, rarest first, and the ``names`` using each."""
-    uses = keys.selectExpr("name_key", "explode(array_distinct(split(trim(name_key), ' +'))) AS word")
+    uses = keys.selectExpr("name_key", f"explode(array_distinct({_words('name_key')})) AS word")
     usage = uses.groupBy("word").agg(F.count("*").alias("names"))
     words = F.expr("sort_array(collect_list(struct(names, word))) AS words")
     return materialize(attach(uses, usage, ["word"]).groupBy("name_key").agg(words), "names")
@@ -81,16 +81,21 @@ def contained_pairs(names: DataFrame) -> DataFrame:
     """The pairs of ``with_word_counts`` in which one has all the other's words; twice if both have."""
     return (
         _meetings(names)
-        .where("seeker <> holder AND size(array_except(sought, held)) = 0")
+        .where(f"seeker <> holder AND size(array_except({_words('seeker')}, {_words('holder')})) = 0")
         .selectExpr("least(seeker, holder) AS key_a", "greatest(seeker, holder) AS key_b")
     )
 
 
+def _words(key: str) -> str:
+    return f"split(trim({key}), ' +')"
+
+
 def _meetings(names: DataFrame) -> DataFrame:
     """Each ``seeker`` with every ``holder`` of its rarest words.
 
     Those are joined on together, so that even names made of common words meet few others. The odd
-    holder with very many words is found by the rarest word alone.
+    holder with very many words is found by the rarest word alone. A name is shuffled once for each of
+    its anchors, and so travels without its list of words.
     """
     subsets = (
         f"CASE WHEN size(held) > {places[-1]} THEN xxhash64({', '.join(f'held[{at}]' for at in places)}) END"
@@ -103,8 +108,8 @@ def _meetings(names: DataFrame) -> DataFrame:
     seekers = names.selectExpr("name_key AS seeker", "words.word AS sought")
     rarest = f"array(xxhash64(slice(sought, 1, {_ANCHOR_WORDS})), xxhash64(sought[0], 0))"
     # Spark's size estimates ignore the fan-out into anchors, so the strategy is not left to it.
-    return seekers.withColumn("anchor", F.explode(F.expr(rarest))).join(
-        holders.withColumn("anchor", F.explode(F.expr(anchors))).hint("merge"), "anchor"
+    return seekers.selectExpr("seeker", f"explode({rarest}) AS anchor").join(
+        holders.selectExpr("holder", f"explode({anchors}) AS anchor").hint("merge"), "anchor"
     )
 
 

@@ -126,6 +126,12 @@ def test_names_of_common_words_meet_few_others_and_lose_no_container(spark):
     assert name_matcher._meetings(described).count() < 2 * (len(names) + len(pairs))
 
 
+def test_names_meet_without_shuffling_their_lists_of_words(spark):
+    names = name_matcher.with_word_counts(columns(spark, name_key=["acme", " labs  acme acme", "bolt labs"]))
+    assert sorted(name_matcher._meetings(names).columns) == ["anchor", "holder", "seeker"]
+    assert tuples(name_matcher.contained_pairs(names), "key_a", "key_b") == [(" labs  acme acme", "acme")]
+
+
 def test_segments_come_from_the_whole_phrase(spark):
     phrases = {
         "Provider of payroll software": "payroll software",
