@@ -57,6 +57,11 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return sum(_scan_sizes(rows)) < rows.sparkSession.sparkContext.defaultParallelism * _BUSY_CORE_BYTES
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether there is more to read than Spark would broadcast, so that a shuffle is worth avoiding."""
+    return sum(_scan_sizes(rows)) > max(0, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
 def _scan_sizes(rows: DataFrame) -> list[int]:
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return [int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size())]

@@ -12,9 +12,11 @@ from leadmill.functions.times import utc_day
 from leadmill.operators.matching import link_to_registry
 from leadmill.operators.postings import named_postings, within_lookback
 from leadmill.operators.relational import first_per, union_all
+from leadmill.operators.sieve import without_repeats
 from leadmill.plans.backfill import backfill
 from leadmill.plans.signatures import current_signatures
 from leadmill.schemas import COMPANIES, HIRING_ALERTS, STAGED_POSTINGS, Table
+from leadmill.scratch import scratch_scope
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Store, Transaction
 from leadmill.streaming.sink import Deliveries, HoldingWriter, into_store
@@ -70,7 +72,8 @@ def daily_lead_runs(
 
     def run_days_before(limit: str) -> None:
         whole_days = store.read(STAGED_POSTINGS).where(day < F.lit(limit).cast("date"))
-        backfill(store, inputs, whole_days.dropDuplicates(["seq"]), settings)
+        with scratch_scope(store.spark):
+            backfill(store, inputs, without_repeats(whole_days, "seq"), settings)
         with store.transaction() as state:
             for part, last_day in list(state.marks.get(_STAGED, {}).items()):
                 if last_day < limit:

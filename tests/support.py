@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,9 @@ from leadmill import schemas
 
 RUN_TIME = datetime(2025, 6, 9, tzinfo=UTC)
 
+# With this, the smallest table is joined as a large one would be.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 FOLDER_TABLES = (
     schemas.POSTINGS,
     *schemas.STATE_TABLES,
@@ -125,6 +129,24 @@ def configured(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffling_at_most(spark, limit):
+    """Fail if the block, with all tables taken for large ones, writes more bytes to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, group)
+    try:
+        with configured(spark, NO_BROADCAST):
+            yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    written = sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    assert 0 < written <= limit, f"{written} bytes were shuffled, and {limit} are allowed"
+
+
 def plan_of(result):
     """The physical plan as text; after an action on ``result``, the plan that actually ran."""
     return result._jdf.queryExecution().executedPlan().toString()
