@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from leadmill.config import Settings
 from leadmill.functions.times import utc_day
 from leadmill.operators.relational import union_all
+from leadmill.operators.sieve import repeated, sifted
 from leadmill.plans.backfill import SCRAPE_DAYS, backfill
 from leadmill.schemas import POSTINGS, Table
 from leadmill.sources.inputs import Inputs
@@ -80,7 +81,7 @@ def _hold(state: Transaction, arrivals: DataFrame, batch_no: int) -> None:
             scrape.announced = max(announced, scrape.announced or 0)
     if with_postings := [name for name, _, postings in days if postings]:
         held = state.read(HELD_POSTINGS).where(_on(with_postings))
-        new = arrivals.where("seq IS NOT NULL").dropDuplicates(["seq"]).join(held, "seq", "left_anti")
+        new = _not_held(arrivals.where("seq IS NOT NULL"), held.select("seq"))
         counts = state.put(HELD_POSTINGS, part, new).groupBy(day).count().collect()
         for name, count in counts:
             scrapes[name].arrived += count
@@ -90,6 +91,15 @@ def _hold(state: Transaction, arrivals: DataFrame, batch_no: int) -> None:
     _save(state, scrapes)
 
 
+def _not_held(postings: DataFrame, held: DataFrame) -> DataFrame:
+    """One posting for each ``seq`` that is not ``held``. Only those that came twice are shuffled whole."""
+
+    def unseen(some: DataFrame) -> DataFrame:
+        return some.dropDuplicates(["seq"]).join(held, "seq", "left_anti")
+
+    return sifted(postings, repeated(postings.select("seq").union(held)), "seq", unseen)
+
+
 def _release(state: Transaction, days: Sequence[str]) -> None:
     """Forget the ``days``, and the parts in which no other day has postings."""
     scrapes = open_scrapes(state)

@@ -5,6 +5,7 @@ from hashlib import sha512
 from leadmill import schemas
 from leadmill.queries.trial import trial
 from leadmill.schemas import POSTINGS
+from leadmill.streaming import scrapes
 from leadmill.streaming.postings import daily_lead_runs
 from tests.scenario import posting
 from tests.support import shuffling_at_most, tuples, write_folder
@@ -28,3 +29,14 @@ def test_a_stream_drops_replayed_postings_without_shuffling_the_others(spark, tm
     with shuffling_at_most(spark, FEW_TEXTS):
         daily_lead_runs(store, inputs, inputs.stream(POSTINGS)).release()
     assert taken == list(BYSTANDERS.items())
+
+
+def test_holding_a_scrape_shuffles_only_the_postings_that_came_twice(spark, tmp_path):
+    scraped = [posting(seq, text) for seq, text in BYSTANDERS.items()]
+    store, inputs = trial(spark, write_folder(tmp_path, {POSTINGS: scraped + scraped[-3:]}))
+    arrivals = inputs.read(POSTINGS).selectExpr("*", "DATE '2025-06-02' AS scrape_day", "1L AS posting_count")
+    with shuffling_at_most(spark, FEW_TEXTS), store.transaction() as state:
+        scrapes._hold(state, arrivals.where("seq < 1005"), 0)
+        scrapes._hold(state, arrivals, 1)
+    assert tuples(store.read(scrapes.HELD_POSTINGS), "seq", "company") == list(BYSTANDERS.items())
+    assert scrapes.open_scrapes(store.snapshot())["2025-06-02"].arrived == len(BYSTANDERS)
