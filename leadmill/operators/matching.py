@@ -161,7 +161,8 @@ def find_employers(
         seeking = materialize(distinct_keys(rows, within).join(stored, "name_key", "left_anti"), "keys")
         near = join(seeking, registry, threshold)
         if within:
-            near = near.union(similarity_join(seeking, seeking, threshold))
+            both_ways = "stack(2, key_a, key_b, score, key_b, key_a, score)"
+            near = near.union(similar_pairs(seeking, threshold).selectExpr(both_ways))
         return materialize(near, "near-keys")
 
     if leaves_cores_idle(firsts):

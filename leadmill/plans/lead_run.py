@@ -132,12 +132,12 @@ class _Run:
         self, postings: DataFrame, employers: matching.Employers | None, taken: DataFrame | None
     ) -> None:
         state = self.state
-        before = {table: state.read(table) for table in (COMPANIES, CONTACTS)}
         if not names_an_employer(postings):
             self._record_taken(taken)
             self._close(audit.NO_SURVIVORS)
             return
 
+        before = {table: state.read(table, often=True) for table in (COMPANIES, CONTACTS)}
         resolved, synced, people = concurrently(
             state.spark,
             lambda: self._resolve(postings, before[COMPANIES], employers),

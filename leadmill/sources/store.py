@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.relational import last_per, union_all
-from leadmill.parallel import concurrently
+from leadmill.operators.sieve import repeated, sifted
+from leadmill.parallel import concurrently, is_large
 from leadmill.schemas import Table
+from leadmill.scratch import materialize
 from leadmill.sources.files import Files, NewFolder
 
 # Upserts are kept beside a table, and folded into it once there would be more than this many.
@@ -46,8 +48,12 @@ class Snapshot:
         parts = self._tables.get(table.name, {}).get("parts", {})
         return [folder for name, folder in parts.items() if part in (None, name)]
 
-    def read(self, table: Table, part: str | None = None) -> DataFrame:
-        """The current rows of the table, or one ``part`` as it was written."""
+    def read(self, table: Table, part: str | None = None, often: bool = False) -> DataFrame:
+        """The current rows of the table, or one ``part`` as it was written.
+
+        Of a large table, only the rows that upserts may have changed are shuffled. If it is to be
+        read ``often``, those are settled at once, and kept until the scratch scope ends.
+        """
         rows = self._scan(table, self.folders(table, part))
         upserts = self._tables.get(table.name, {}).get("upserts")
         if part is not None or not upserts:
@@ -56,13 +62,19 @@ class Snapshot:
             self._scan(table, [folder]).withColumn("upsert_no", F.lit(number))
             for number, folder in enumerate(upserts)
         )
-        if len(upserts) > 1:
-            latest = last_per(latest, table.key, ["upsert_no"])
         # As a struct, a key with a null in it still equals itself.
-        whole_key = f"struct({', '.join(table.key)}) AS whole_key"
-        changed = self._scan(table, upserts).selectExpr(whole_key)
-        unchanged = rows.selectExpr("*", whole_key).join(changed, "whole_key", "left_anti")
-        return union_all([unchanged, latest]).select(*table.columns)
+        key = f"struct({', '.join(table.key)})"
+        changed = self._scan(table, upserts).selectExpr(f"{key} AS whole_key")
+        if len(upserts) > 1:
+            last = partial(last_per, group=table.key, order=["upsert_no"])
+            latest = sifted(latest, repeated(changed), key, last)
+
+        def updated(some: DataFrame) -> DataFrame:
+            unchanged = some.selectExpr("*", f"{key} AS whole_key").join(changed, "whole_key", "left_anti")
+            current = union_all([unchanged, latest]).select(*table.columns)
+            return materialize(current, "updated") if often and is_large(current) else current
+
+        return sifted(rows, changed, key, updated, stored=often)
 
     def live_folders(self) -> list[str]:
         """Every folder that this version reads."""

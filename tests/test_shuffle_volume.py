@@ -2,13 +2,15 @@
 
 from hashlib import sha512
 
+import pytest
+
 from leadmill import schemas
 from leadmill.queries.trial import trial
-from leadmill.schemas import POSTINGS
+from leadmill.schemas import COMPANIES, POSTINGS
 from leadmill.streaming import scrapes
 from leadmill.streaming.postings import daily_lead_runs
-from tests.scenario import posting
-from tests.support import shuffling_at_most, tuples, write_folder
+from tests.scenario import company, posting
+from tests.support import frame, shuffling_at_most, tuples, write_folder
 
 # The ids of rows that a step doesn't concern, each with a text that a shuffle cannot compress.
 BYSTANDERS = {number: sha512(b"%d" % number).hexdigest() for number in range(1000, 11_000)}
@@ -16,6 +18,10 @@ ALL_TEXTS = sum(map(len, BYSTANDERS.values()))
 FEW_TEXTS = ALL_TEXTS // 4
 
 
+def registry_of(*companies):
+    return [*companies, *(company(number, text, "no") for number, text in BYSTANDERS.items())]
+
+
 def test_a_stream_drops_replayed_postings_without_shuffling_the_others(spark, tmp_path, monkeypatch):
     scraped, taken = [posting(seq, text) for seq, text in BYSTANDERS.items()], []
     store, inputs = trial(spark, write_folder(tmp_path, {POSTINGS: scraped + scraped[:3]}))
@@ -40,3 +46,17 @@ def test_holding_a_scrape_shuffles_only_the_postings_that_came_twice(spark, tmp_
         scrapes._hold(state, arrivals, 1)
     assert tuples(store.read(scrapes.HELD_POSTINGS), "seq", "company") == list(BYSTANDERS.items())
     assert scrapes.open_scrapes(store.snapshot())["2025-06-02"].arrived == len(BYSTANDERS)
+
+
+@pytest.mark.parametrize("often", [False, True])
+def test_reading_a_table_shuffles_only_what_upserts_changed(spark, tmp_path, often):
+    stored = registry_of(company(1, "Acme"), company(2, "Globex"), company(3, "Keyless", id=None))
+    store, _ = trial(spark, write_folder(tmp_path, {COMPANIES: stored}))
+    with store.transaction() as state:
+        for names in ({1: "Acme Two", 4: "Initech"}, {1: "Acme Three", None: "Still Keyless"}):
+            rows = [{"id": number, "name": name} for number, name in names.items()]
+            state.upsert(COMPANIES, frame(spark, COMPANIES, rows))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        current = tuples(store.snapshot().read(COMPANIES, often=often).fillna(0), "id", "name")
+    assert current[:4] == [(0, "Still Keyless"), (1, "Acme Three"), (2, "Globex"), (4, "Initech")]
+    assert current[4:] == list(BYSTANDERS.items())
