@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.operators.relational import union_all
+from leadmill.operators.sieve import roughly_among
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, Table
 from leadmill.scratch import materialize
 
@@ -39,8 +40,8 @@ def added_violations(
 ) -> DataFrame:
     """The ids and unique values that more rows are in dispute about ``after`` than ``before``.
 
-    If nothing was deleted, pass the rows that were ``written``. Only claims on their subjects are
-    then shuffled.
+    If nothing was deleted, pass the rows that were ``written``. Claims on other subjects cannot
+    have grown worse, and hardly any of them are then shuffled.
     """
 
     def offenders(version: str) -> str:
@@ -55,7 +56,7 @@ def added_violations(
     claims = _claims({table: both_versions(table) for table in after}, "version")
     if written is not None:
         subject = F.xxhash64(*_SUBJECT).alias("subject")
-        claims = claims.select("*", subject).join(_claims(written).select(subject), "subject", "left_semi")
+        claims = roughly_among(claims.select("*", subject), _claims(written).select(subject))
     totals = (F.expr(offenders(name)) for name in ("before", "after"))
     return claims.groupBy(_SUBJECT).agg(*totals).where("after > before")
 

@@ -66,6 +66,13 @@ def sifted(
     return step(sieve.passing(rows, on)).unionByName(sieve.others(rows, on))
 
 
+def roughly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the ``keys`` in the columns of those names and, if large, a few others."""
+    if _can_gain(rows, keys, *keys.columns):
+        return Sieve(keys).passing(rows, *keys.columns)
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def repeated(keys: DataFrame) -> DataFrame:
     """The ``keys`` that occur more than once."""
     return keys.groupBy(*keys.columns).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")

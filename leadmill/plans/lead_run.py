@@ -23,6 +23,7 @@ from leadmill.operators import acks, contacts, export, matching, registry
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.integrity import added_violations
 from leadmill.operators.postings import names_an_employer
+from leadmill.operators.sieve import sifted
 from leadmill.parallel import concurrently, leaves_cores_idle
 from leadmill.plans import audit, intake, steps
 from leadmill.plans.ids import last_issued
@@ -226,7 +227,9 @@ class _Run:
     ) -> None:
         """Fail if the ``written`` rows break a rule. Only companies take the place of ``stored`` rows."""
         owners = {} if companies is None else {COMPANIES: companies}
-        kept = stored.join(written, "id", "left_anti") if table is COMPANIES else stored
+        kept, ids = stored, written.select("id")
+        if table is COMPANIES:
+            kept = sifted(stored, ids, "id", lambda some: some.join(ids, "id", "left_anti"))
         before, after = {**owners, table: stored}, {**owners, table: kept.unionByName(written)}
         examples = added_violations(before, after, {table: written}).orderBy("kind").take(10)
         if examples:

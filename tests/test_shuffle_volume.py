@@ -5,6 +5,7 @@ from hashlib import sha512
 import pytest
 
 from leadmill import schemas
+from leadmill.operators import integrity
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, POSTINGS
 from leadmill.streaming import scrapes
@@ -60,3 +61,12 @@ def test_reading_a_table_shuffles_only_what_upserts_changed(spark, tmp_path, oft
         current = tuples(store.snapshot().read(COMPANIES, often=often).fillna(0), "id", "name")
     assert current[:4] == [(0, "Still Keyless"), (1, "Acme Three"), (2, "Globex"), (4, "Initech")]
     assert current[4:] == list(BYSTANDERS.items())
+
+
+def test_validation_finds_a_clash_without_shuffling_the_registry(spark):
+    stored = frame(spark, COMPANIES, registry_of(company(1, "Acme")))
+    written = frame(spark, COMPANIES, [company(2, "Acme"), company(3, "Globex")])
+    versions = ({COMPANIES: rows} for rows in (stored, stored.union(written), written))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        found = tuples(integrity.added_violations(*versions), "kind", "text", "before", "after")
+    assert found == [("companies.normalized_key", "acme", 0, 2)]

@@ -3,7 +3,12 @@
 import pytest
 
 from leadmill.operators import sieve
+from leadmill.plans.backfill import backfill
+from leadmill.queries.trial import trial
+from leadmill.schemas import POSTINGS
+from tests.expected import Expected
 from tests.support import NO_BROADCAST, assert_same_rows, columns, configured
+from tests.test_whole_runs import assert_same_state
 
 
 @pytest.fixture(autouse=True)
@@ -32,3 +37,12 @@ def test_keys_of_another_type_still_meet_their_rows(spark):
     keys = spark.range(90).selectExpr("int(id) AS id")
     kept = sieve.sifted(spark.range(100), keys, "id", lambda some: some.join(keys, "id", "left_anti"))
     assert_same_rows(kept, spark.range(90, 100))
+
+
+def test_runs_through_overfull_sieves_leave_the_expected_state(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 4)
+    expected = Expected(awkward_dir)
+    expected.run_each_day()
+    store, inputs = trial(spark, awkward_dir)
+    backfill(store, inputs, inputs.read(POSTINGS))
+    assert_same_state(store, expected)
