@@ -66,6 +66,11 @@ def sifted(
     return step(sieve.passing(rows, on)).unionByName(sieve.others(rows, on))
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """``rows`` ahead of a join: if they are large, less most of those whose ``on`` is not among ``keys``."""
+    return Sieve(keys).passing(rows, on) if _can_gain(rows, keys, on) else rows
+
+
 def roughly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the ``keys`` in the columns of those names and, if large, a few others."""
     if _can_gain(rows, keys, *keys.columns):

@@ -11,6 +11,7 @@ from leadmill.operators import acks, contacts, discovery, enrichment, export, re
 from leadmill.operators.history import new_job_rows
 from leadmill.operators.matching import NEEDS_LOOKUP
 from leadmill.operators.postings import filter_searches
+from leadmill.operators.sieve import narrowed
 from leadmill.parallel import concurrently
 from leadmill.plans.audit import run_part
 from leadmill.plans.ids import ID_MARKS, last_issued
@@ -146,7 +147,8 @@ def log_searches(state: Transaction, outcomes: DataFrame, run_time: datetime) ->
 def stamp_acknowledged(state: Transaction, entries: DataFrame, run_time: datetime) -> DataFrame:
     """Write, and return, only the contacts that the reconciled ``entries`` show to be synced."""
     receipts = acks.last_entries(entries).withColumn("synced_at", instant(run_time))
-    return state.upsert(CONTACTS, contacts.mark_synced(state.read(CONTACTS), receipts).where("stamped"))
+    named = narrowed(state.read(CONTACTS), entries.select("contact_id"), "id")
+    return state.upsert(CONTACTS, contacts.mark_synced(named, receipts).where("stamped"))
 
 
 def write_export(

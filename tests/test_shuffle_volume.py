@@ -6,12 +6,13 @@ import pytest
 
 from leadmill import schemas
 from leadmill.operators import integrity
+from leadmill.plans import contact_jobs
 from leadmill.queries.trial import trial
-from leadmill.schemas import COMPANIES, POSTINGS
+from leadmill.schemas import COMPANIES, CONTACTS, POSTINGS
 from leadmill.streaming import scrapes
 from leadmill.streaming.postings import daily_lead_runs
-from tests.scenario import company, posting
-from tests.support import frame, shuffling_at_most, tuples, write_folder
+from tests.scenario import ack, company, contact, posting
+from tests.support import RUN_TIME, frame, shuffling_at_most, tuples, write_folder
 
 # The ids of rows that a step doesn't concern, each with a text that a shuffle cannot compress.
 BYSTANDERS = {number: sha512(b"%d" % number).hexdigest() for number in range(1000, 11_000)}
@@ -23,6 +24,10 @@ def registry_of(*companies):
     return [*companies, *(company(number, text, "no") for number, text in BYSTANDERS.items())]
 
 
+def contacts_of(*contacts):
+    return [*contacts, *(contact(key, key, text, synced_at=RUN_TIME) for key, text in BYSTANDERS.items())]
+
+
 def test_a_stream_drops_replayed_postings_without_shuffling_the_others(spark, tmp_path, monkeypatch):
     scraped, taken = [posting(seq, text) for seq, text in BYSTANDERS.items()], []
     store, inputs = trial(spark, write_folder(tmp_path, {POSTINGS: scraped + scraped[:3]}))
@@ -70,3 +75,15 @@ def test_validation_finds_a_clash_without_shuffling_the_registry(spark):
     with shuffling_at_most(spark, FEW_TEXTS):
         found = tuples(integrity.added_violations(*versions), "kind", "text", "before", "after")
     assert found == [("companies.normalized_key", "acme", 0, 2)]
+
+
+def test_acknowledgements_shuffle_only_the_contacts_that_they_name(spark, tmp_path):
+    tables = {
+        CONTACTS: contacts_of(contact(1, 1, "ada@acme.example"), contact(2, 1, "bo@acme.example")),
+        schemas.EXPORT_MANIFEST: [{"run_id": 1, "batch_no": 0, "idx": 0, "contact_id": 2}],
+        schemas.EXPORT_ACKS: [ack(1, 0, (0, "L1"))],
+    }
+    store, inputs = trial(spark, write_folder(tmp_path, tables))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        contact_jobs.apply_acks(store, inputs, RUN_TIME)
+    assert tuples(store.read(CONTACTS).where("id < 3"), "id", "external_lead_id") == [(1, None), (2, "L1")]
