@@ -27,16 +27,21 @@ def spellings(postings: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def name_clusters(keys: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
-    """Group ``spellings`` that are linked by chains of matches, and total each cluster."""
-    return _with_group_totals(
-        keys,
-        "name_key",
-        connecting_pairs(keys.select("name_key"), threshold),
+    """Group ``spellings`` that are linked by chains of matches, and total each cluster.
+
+    A key without a match is its own total, and is shuffled no further.
+    """
+    labels = connected_components(connecting_pairs(keys.select("name_key"), threshold))
+    labelled = materialize(keys.join(labels.toDF("name_key", "component"), "name_key", "left"), "labelled")
+    linked, alone = labelled.where("component IS NOT NULL"), labelled.where("component IS NULL")
+    totals = linked.groupBy("component").agg(
         F.min("name_key").alias("cluster_key"),
         F.count("*").alias("cluster_keys"),
         F.sum("postings").alias("cluster_postings"),
         F.sum("companies").alias("cluster_companies"),
     )
+    clustered = attach(linked.select("name_key", "component"), totals, ["component"]).drop("component")
+    return clustered.union(alone.selectExpr("name_key", "name_key AS own", "1L", "postings", "companies"))
 
 
 def identity_groups(

@@ -5,14 +5,14 @@ from hashlib import sha512
 import pytest
 
 from leadmill import schemas
-from leadmill.operators import integrity
+from leadmill.operators import identity, integrity
 from leadmill.plans import contact_jobs
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, POSTINGS
 from leadmill.streaming import scrapes
 from leadmill.streaming.postings import daily_lead_runs
 from tests.scenario import ack, company, contact, posting
-from tests.support import RUN_TIME, frame, shuffling_at_most, tuples, write_folder
+from tests.support import RUN_TIME, columns, frame, shuffling_at_most, tuples, write_folder
 
 # The ids of rows that a step doesn't concern, each with a text that a shuffle cannot compress.
 BYSTANDERS = {number: sha512(b"%d" % number).hexdigest() for number in range(1000, 11_000)}
@@ -87,3 +87,14 @@ def test_acknowledgements_shuffle_only_the_contacts_that_they_name(spark, tmp_pa
     with shuffling_at_most(spark, FEW_TEXTS):
         contact_jobs.apply_acks(store, inputs, RUN_TIME)
     assert tuples(store.read(CONTACTS).where("id < 3"), "id", "external_lead_id") == [(1, None), (2, "L1")]
+
+
+def test_a_name_without_a_match_is_shuffled_once_for_its_cluster(spark, monkeypatch):
+    names = ["globex", "globexs", *BYSTANDERS.values()]
+    keys = columns(spark, name_key=names, postings=[2] * len(names), companies=[3] * len(names))
+    monkeypatch.setattr(identity, "connecting_pairs", lambda *_: columns(spark, a=names[:1], b=names[1:2]))
+    with shuffling_at_most(spark, ALL_TEXTS + FEW_TEXTS):
+        clusters = identity.name_clusters(keys)
+        found = tuples(clusters, *clusters.columns)
+    linked = [(name, "globex", 2, 4, 6) for name in names[:2]]
+    assert found == sorted(linked + [(name, name, 1, 2, 3) for name in names[2:]])
