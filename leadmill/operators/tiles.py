@@ -6,11 +6,12 @@ input. Here Spark shuffles only the keys. It deals the keys of each length into
 size, and forms a *tile* of every left and right share whose lengths allow a match. Each pair of keys
 lies in one tile, which applies the same pieces, masks and exact comparison to arrays.
 
-A key is shuffled once for each share that it could match, however crowded its pieces are.
+A key is shuffled once for each share that it could match, however crowded its pieces are. It travels
+in a sorted and compressed *block* of its share, which takes a fraction of the room that rows would.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from math import ceil, sqrt
 from operator import itemgetter
@@ -18,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ from leadmill.operators.blocking import Blocking, Keys, partner_lengths
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TILE = ("left_size", "left_share", "right_size", "right_share")
+_SHARE = ("own", "share")
+
+# A task sorts about so many bytes of keys at once, and cuts them into blocks of at most so many keys.
+_SORTED_BYTES, _BLOCK_KEYS = 2**24, 2**13
 
 # A longer key counts as several towards the bound on a tile.
 _USUAL_LENGTH = 32
@@ -71,17 +77,19 @@ def tiled_matches(left: Keys, right: Keys, threshold: int, blocking: Blocking, o
         partners = f"explode(sequence({', '.join(partner_lengths(threshold))})) AS {other}_size"
         return (
             sides[side]
-            .rows.withColumn("own", F.length("key"))
-            .selectExpr("key", f"own AS {side}_size", partners)
+            .rows.withColumn(f"{side}_size", F.length("key"))
+            .withColumn("share", F.pmod(F.xxhash64("key", F.lit("share")), shares(side)).cast("int"))
+            .selectExpr(f"{side}_size AS own", "share", "binary(key) AS key")
+            .mapInArrow(_packed, "own int, share int, block binary")
+            .selectExpr("block", f"own AS {side}_size", f"share AS {side}_share", partners)
             .where(F.col(f"{other}_size").isin(list(sides[other].lengths)))
-            .withColumn(f"{side}_share", F.pmod(F.xxhash64("key", F.lit("share")), shares(side)).cast("int"))
             .withColumn(f"{other}_share", F.explode(F.sequence(F.lit(0), shares(other) - 1)))
-            .selectExpr(*_TILE, f"{side == 'left'} AS is_left", "binary(key) AS key")
+            .selectExpr(*_TILE, f"{side == 'left'} AS is_left", "block")
         )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, runs in groupby(_runs(batches), itemgetter(0)):
-            rows = pa.Table.from_batches(map(itemgetter(1), runs))
+        for tile, runs in groupby(_runs(batches, _TILE), itemgetter(0)):
+            rows = _unpacked(pa.Table.from_batches(map(itemgetter(1), runs)))
             yield from _tile_matches(tile, rows, threshold, direct_pairs, one_way)
 
     direct_pairs = 2 * blocking.crowded_bucket**2
@@ -100,13 +108,52 @@ def tiled_matches(left: Keys, right: Keys, threshold: int, blocking: Blocking, o
     )
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-    """Sorted batches split where the tile changes, each part with its tile."""
+def _runs(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Batches that are sorted ``by`` some columns, split where those change, each part with their values."""
     for batch in filter(len, batches):
-        tiles = np.stack([batch[name].to_numpy() for name in _TILE], axis=1)
-        changes = np.flatnonzero(np.diff(tiles, axis=0).any(axis=1)) + 1
+        values = np.stack([batch[name].to_numpy() for name in by], axis=1)
+        changes = np.flatnonzero(np.diff(values, axis=0).any(axis=1)) + 1
         for start, end in pairwise([0, *changes, len(batch)]):
-            yield tiles[start].tolist(), batch[start:end]
+            yield values[start].tolist(), batch[start:end]
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each length and share, as blocks."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _SORTED_BYTES:
+            yield from _blocks(held)
+            held, size = [], 0
+    if held:
+        yield from _blocks(held)
+
+
+def _blocks(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block is a small Parquet file, which leaves out the prefix that a key shares with the last."""
+    rows = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in (*_SHARE, "key")])
+    for _, run in _runs(rows.combine_chunks().to_batches(_BLOCK_KEYS), _SHARE):
+        block = pa.BufferOutputStream()
+        pq.write_table(
+            pa.table({"key": run["key"]}),
+            block,
+            compression="zstd",
+            use_dictionary=False,
+            column_encoding="DELTA_BYTE_ARRAY",
+            write_statistics=False,
+            store_schema=False,
+        )
+        packed = pa.array([block.getvalue().to_pybytes()], run["key"].type)
+        yield pa.record_batch({**{name: run[name][:1] for name in _SHARE}, "block": packed})
+
+
+def _unpacked(blocks: pa.Table) -> pa.Table:
+    """Each ``key`` of the blocks, and whether it ``is_left``."""
+    files = (pq.ParquetFile(pa.BufferReader(block.as_buffer())) for block in blocks["block"])
+    keys = [file.read(use_threads=False) for file in files]
+    is_left = blocks["is_left"].to_numpy().repeat(list(map(len, keys)))
+    return pa.concat_tables(keys).append_column("is_left", pa.array(is_left))
 
 
 def _tile_matches(

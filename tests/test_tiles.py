@@ -13,7 +13,7 @@ from leadmill.operators.blocking import Blocking, sign_keys
 from leadmill.reports.tuning import match_threshold_sweep
 from leadmill.scratch import materialize
 from tests import brute_force
-from tests.support import columns, tuples
+from tests.support import columns, shuffling_at_most, tuples
 from tests.test_similarity_join import agencies, families, scores
 
 TILED = Blocking(broadcast_bytes=0, shuffle_bytes=0, crowded_bucket=2)
@@ -99,3 +99,26 @@ def test_a_large_join_with_signed_keys_shuffles_no_pieces(spark, no_shuffled_pie
     signed = materialize(sign_keys(columns(spark, key=[*names, names[0], "a" * 200, None]), 90), "signed")
     twins = {(name[:90] + "0" * 10, name): 90 for name in names[:100]} | {("a" * 175, "a" * 200): 280 / 3}
     assert scores(joins.join_signed(columns(spark, key=[twin for twin, _ in twins]), signed)) == twins
+
+
+def test_keys_reach_their_tiles_in_less_room_than_their_letters_take(spark, no_shuffled_pieces):
+    random = Random(3)
+    names = ["".join(random.choices(ascii_lowercase, k=20)) for _ in range(20_000)]
+    twins = {(name[:-1] + "0", name): 95 for name in names[::400]}
+    left, right = columns(spark, key=[twin for twin, _ in twins]), columns(spark, key=names)
+    with shuffling_at_most(spark, sum(map(len, names))):
+        found = joins.similarity_join(left, right, 90, Blocking(broadcast_bytes=0, shuffle_bytes=0))
+    assert scores(found) == twins
+
+
+def test_packing_in_many_small_blocks_keeps_every_key_in_its_share(monkeypatch):
+    monkeypatch.setattr(tiles, "_SORTED_BYTES", 500)
+    monkeypatch.setattr(tiles, "_BLOCK_KEYS", 7)
+    keys = [b"\0\xff%d" % number for number in range(200)]
+    rows = pa.table({"own": list(map(len, keys)), "share": [key[-1] % 3 for key in keys], "key": keys})
+    found = [
+        (block["own"][0].as_py(), block["share"][0].as_py(), key)
+        for block in tiles._packed(iter(rows.to_batches(11)))
+        for key in tiles._unpacked(pa.table({"block": block["block"], "is_left": [True]}))["key"].to_pylist()
+    ]
+    assert sorted(found) == sorted(zip(*rows.to_pydict().values()))
