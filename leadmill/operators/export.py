@@ -7,6 +7,7 @@ from leadmill.config import CAMPAIGN_ID, EXPORT_BATCH_SIZE
 from leadmill.functions.text import fold, or_empty
 from leadmill.operators.numbering import number_rows
 from leadmill.operators.relational import attach
+from leadmill.operators.sieve import narrowed
 
 # The members of a lead in the campaign service's format, and the columns that fill them.
 LEAD_FIELDS = {
@@ -24,7 +25,7 @@ def unsynced_leads(contacts: DataFrame, companies: DataFrame) -> DataFrame:
     people = waiting.selectExpr(
         "id AS contact_id", "company_id", "email", "first_name", "last_name", "title", "created_at"
     )
-    employers = companies.selectExpr(
+    employers = narrowed(companies, people.select("company_id"), "id").selectExpr(
         "id AS company_id", "name AS company_name", "domain AS company_domain"
     )
     return people.join(employers, "company_id")

@@ -150,7 +150,7 @@ class _Run:
         (active, outcomes), backlog, *_ = concurrently(
             state.spark,
             lambda: self._qualify_and_discover(resolved, before, people),
-            lambda: materialize(export.unsynced_leads(state.read(CONTACTS), named), "backlog"),
+            lambda: self._backlog(named),
             lambda: self._append_history(resolved, named, taken),
             lambda: current_signatures(state, self.settings.match_threshold, arriving),
         )
@@ -212,8 +212,14 @@ class _Run:
         self._record_taken(taken, steps.append_history(self.state, self.part, resolved, self.run_time))
         self._validate(JOBS, JOBS.empty(self.state.spark), self.state.read(JOBS, self.part), companies)
 
+    def _backlog(self, companies: DataFrame) -> DataFrame:
+        """The leads that earlier runs left. They are stored in advance only if that uses idle cores."""
+        leads = export.unsynced_leads(self.state.read(CONTACTS), companies)
+        return materialize(leads, "backlog") if leaves_cores_idle(leads) else leads
+
     def _export(self, leads: DataFrame) -> None:
-        steps.write_export(self.state, leads, self.inputs, self.run_id, self.settings)
+        sent = leads.select("contact_id", *export.LEAD_FIELDS.values())
+        steps.write_export(self.state, sent, self.inputs, self.run_id, self.settings)
 
     def _record_taken(self, taken: DataFrame | None, history: DataFrame | None = None) -> None:
         if taken is not None:

@@ -5,7 +5,7 @@ from hashlib import sha512
 import pytest
 
 from leadmill import schemas
-from leadmill.operators import identity, integrity
+from leadmill.operators import export, identity, integrity
 from leadmill.plans import contact_jobs
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, POSTINGS
@@ -98,3 +98,11 @@ def test_a_name_without_a_match_is_shuffled_once_for_its_cluster(spark, monkeypa
         found = tuples(clusters, *clusters.columns)
     linked = [(name, "globex", 2, 4, 6) for name in names[:2]]
     assert found == sorted(linked + [(name, name, 1, 2, 3) for name in names[2:]])
+
+
+def test_an_export_shuffles_only_the_companies_that_have_leads(spark):
+    companies = frame(spark, COMPANIES, registry_of(company(1, "Acme")))
+    contacts = frame(spark, CONTACTS, contacts_of(contact(7, 1, "ada@acme.example")))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        leads = tuples(export.unsynced_leads(contacts, companies), "contact_id", "company_name")
+    assert leads == [(7, "Acme")]
