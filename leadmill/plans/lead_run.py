@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from leadmill.config import Settings
 from leadmill.functions.times import instant
 from leadmill.operators import acks, contacts, export, matching, registry
+from leadmill.operators.discovery import AWAITS_CONTACTS
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.integrity import added_violations
 from leadmill.operators.postings import names_an_employer
-from leadmill.operators.sieve import sifted
+from leadmill.operators.sieve import narrowed, sifted
 from leadmill.parallel import concurrently, leaves_cores_idle
 from leadmill.plans import audit, intake, steps
 from leadmill.plans.ids import last_issued
@@ -200,9 +201,10 @@ class _Run:
         inputs, settings = self.inputs, self.settings
         active = steps.active_companies(before[COMPANIES], resolved, inputs, self.run_time, settings)
         searches = steps.search_outcomes(active, inputs, settings, people)
+        known = narrowed(before[CONTACTS], active.where(AWAITS_CONTACTS).select("id"), "company_id")
         outcomes, *_ = concurrently(
             self.state.spark,
-            lambda: steps.plan_discoveries(self.state, searches, before[CONTACTS]),
+            lambda: steps.plan_discoveries(self.state, searches, known),
             lambda: steps.write_enrichment_requests(self.state, steps.lookups_of(active)),
             lambda: self._validate(COMPANIES, before[COMPANIES], COMPANIES.conform(active.where("changed"))),
         )

@@ -7,11 +7,12 @@ import pytest
 from leadmill import schemas
 from leadmill.operators import export, identity, integrity
 from leadmill.plans import contact_jobs
+from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, POSTINGS
 from leadmill.streaming import scrapes
 from leadmill.streaming.postings import daily_lead_runs
-from tests.scenario import ack, company, contact, posting
+from tests.scenario import TABLES, ack, company, contact, posting
 from tests.support import RUN_TIME, columns, frame, shuffling_at_most, tuples, write_folder
 
 # The ids of rows that a step doesn't concern, each with a text that a shuffle cannot compress.
@@ -106,3 +107,12 @@ def test_an_export_shuffles_only_the_companies_that_have_leads(spark):
     with shuffling_at_most(spark, FEW_TEXTS):
         leads = tuples(export.unsynced_leads(contacts, companies), "contact_id", "company_name")
     assert leads == [(7, "Acme")]
+
+
+def test_a_run_recognizes_a_stored_address_without_shuffling_all_contacts(spark, tmp_path):
+    tables = {**TABLES, CONTACTS: contacts_of(contact(1, 2, "bo@globex.example"))}
+    store, inputs = trial(spark, write_folder(tmp_path, tables))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        run_leads(store, inputs, inputs.read(POSTINGS), RUN_TIME)
+    waiting = tuples(store.read(CONTACTS).where("synced_at IS NULL"), "id", "email")
+    assert waiting == [(1, "bo@globex.example"), (max(BYSTANDERS) + 1, "ada@northwind.example")]
