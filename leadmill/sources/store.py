@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.relational import last_per, union_all
-from leadmill.operators.sieve import repeated, sifted
+from leadmill.operators.sieve import narrowed, repeated, sifted
 from leadmill.parallel import concurrently, is_large
 from leadmill.schemas import Table
 from leadmill.scratch import materialize
@@ -140,9 +140,10 @@ class Transaction(Snapshot):
         entry = self.create(table)
         parts = [None] if entry["upserts"] or not entry["parts"] else list(entry["parts"])
         labelled = union_all(self.read(table, part).withColumn("part", F.lit(part)) for part in parts)
-        affected = those(labelled, "left_semi").select("part").distinct().collect()
+        doomed = those(narrowed(labelled, values, reference), "left_semi")
+        affected = doomed.select("part").distinct().collect()
         for (part,) in affected:
-            remaining = those(self.read(table, part), "left_anti")
+            remaining = sifted(self.read(table, part), values, reference, partial(those, how="left_anti"))
             if part is None:
                 self.replace(table, remaining)
             else:

@@ -7,6 +7,7 @@ import pytest
 from leadmill import schemas
 from leadmill.operators import export, identity, integrity
 from leadmill.plans import contact_jobs
+from leadmill.plans.deletion import delete_companies
 from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, POSTINGS
@@ -116,3 +117,12 @@ def test_a_run_recognizes_a_stored_address_without_shuffling_all_contacts(spark,
         run_leads(store, inputs, inputs.read(POSTINGS), RUN_TIME)
     waiting = tuples(store.read(CONTACTS).where("synced_at IS NULL"), "id", "email")
     assert waiting == [(1, "bo@globex.example"), (max(BYSTANDERS) + 1, "ada@northwind.example")]
+
+
+def test_a_deletion_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    tables = {COMPANIES: registry_of(company(1, "Acme")), CONTACTS: contacts_of(contact(1, 1, None))}
+    store, _ = trial(spark, write_folder(tmp_path, tables))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        assert delete_companies(store, "id = 1") == ["companies", "contacts"]
+    assert tuples(store.read(COMPANIES), "id", "name") == list(BYSTANDERS.items())
+    assert tuples(store.read(CONTACTS), "id", "email") == list(BYSTANDERS.items())
