@@ -6,6 +6,8 @@ from leadmill.config import Settings
 from leadmill.operators import identity
 from leadmill.operators.history import compact_history
 from leadmill.operators.registry import registry_changes
+from leadmill.operators.sieve import Sieve, repeated
+from leadmill.parallel import is_large
 from leadmill.plans.deletion import cascade, pending_work
 from leadmill.plans.ids import retire_ids
 from leadmill.schemas import ADVERT_HISTORY, COMPANIES, CONTACTS, JOBS, OPEN_LOOKUPS, Table
@@ -57,7 +59,14 @@ def compact_job_history(store: Store) -> None:
 
 def publish_registry_changes(store: Store, since_version: int) -> DataFrame:
     """Publish and return how the registry has changed since an earlier version of the state."""
-    before = store.snapshot(since_version).read(COMPANIES)
+    earlier = store.snapshot(since_version)
     part = f"since-{since_version}"
     with store.transaction() as state:
-        return state.put(REGISTRY_CHANGES, part, registry_changes(before, state.read(COMPANIES)))
+        before, after = earlier.read(COMPANIES), state.read(COMPANIES)
+        if is_large(before):
+            # Rows without an id of their own don't pair up with themselves, even if nothing wrote them.
+            ids = before.select("id")
+            unpaired = repeated(ids).union(ids.where("id IS NULL"))
+            sieve = Sieve(state.keys_written(COMPANIES, earlier).union(unpaired))
+            before, after = sieve.passing(before, "id"), sieve.passing(after, "id")
+        return state.put(REGISTRY_CHANGES, part, registry_changes(before, after))

@@ -76,6 +76,14 @@ class Snapshot:
 
         return sifted(rows, changed, key, updated, stored=often)
 
+    def keys_written(self, table: Table, other: "Snapshot") -> DataFrame:
+        """The keys in the folders that only one of two versions reads. No other key's rows can differ."""
+        own, others = (
+            {*state.folders(table), *state._tables.get(table.name, {}).get("upserts", ())}
+            for state in (self, other)
+        )
+        return self._scan(table, sorted(own ^ others)).select(*table.key)
+
     def live_folders(self) -> list[str]:
         """Every folder that this version reads."""
         return [

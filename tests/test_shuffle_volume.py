@@ -6,7 +6,7 @@ import pytest
 
 from leadmill import schemas
 from leadmill.operators import export, identity, integrity
-from leadmill.plans import contact_jobs
+from leadmill.plans import contact_jobs, maintenance
 from leadmill.plans.deletion import delete_companies
 from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import trial
@@ -126,3 +126,18 @@ def test_a_deletion_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
         assert delete_companies(store, "id = 1") == ["companies", "contacts"]
     assert tuples(store.read(COMPANIES), "id", "name") == list(BYSTANDERS.items())
     assert tuples(store.read(CONTACTS), "id", "email") == list(BYSTANDERS.items())
+
+
+def test_the_change_feed_compares_only_companies_that_were_written(spark, tmp_path):
+    stored = registry_of(company(1, "Acme"), company(2, "Globex"))
+    store, _ = trial(spark, write_folder(tmp_path, {COMPANIES: stored}))
+    with store.transaction() as state:
+        state.put(COMPANIES, "passing", frame(spark, COMPANIES, [company(3, "Initech")]))
+    since = store.snapshot().version
+    with store.transaction() as state:
+        state.remove_part(COMPANIES, "passing")
+        state.append(COMPANIES, frame(spark, COMPANIES, [company(4, "Northwind")]))
+        state.upsert(COMPANIES, frame(spark, COMPANIES, [company(1, "Acme", "yes"), company(2, "Globex")]))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        changes = maintenance.publish_registry_changes(store, since)
+    assert tuples(changes, "company_id", "change_type") == [(1, "update"), (3, "delete"), (4, "insert")]
