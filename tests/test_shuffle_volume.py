@@ -6,7 +6,7 @@ import pytest
 
 from leadmill import schemas
 from leadmill.operators import export, identity, integrity
-from leadmill.plans import contact_jobs, maintenance
+from leadmill.plans import company_jobs, contact_jobs, maintenance
 from leadmill.plans.deletion import delete_companies
 from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import trial
@@ -141,3 +141,11 @@ def test_the_change_feed_compares_only_companies_that_were_written(spark, tmp_pa
     with shuffling_at_most(spark, FEW_TEXTS):
         changes = maintenance.publish_registry_changes(store, since)
     assert tuples(changes, "company_id", "change_type") == [(1, "update"), (3, "delete"), (4, "insert")]
+
+
+def test_settling_a_late_reply_shuffles_only_its_company(spark, tmp_path):
+    tables = {**TABLES, COMPANIES: registry_of(company(1, "Acme"), company(2, "Acmes"))}
+    store, inputs = trial(spark, write_folder(tmp_path, tables))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        company_jobs.settle_late_replies(store, inputs, RUN_TIME)
+    assert tuples(store.read(COMPANIES).where("id < 3"), "id", "passed_lookup") == [(1, "yes"), (2, None)]
