@@ -51,7 +51,7 @@ def backfill(
 
     start, due = store.snapshot(), dated.where(F.col("scrape_day").isin(list(run_times)))
     # A company that another job added meanwhile would be missing from the prepared matches.
-    with scratch_scope(store.spark), store.exclusive(start.version):
+    with scratch_scope(store.spark, compact=True), store.exclusive(start.version):
         with store.transaction() as state:
             scrapes, employers = _prepare_days(state, due, settings)
         for day, run_time in run_times.items():

@@ -71,7 +71,7 @@ def run_leads(
         return completed["id"]
     run_id = audit.open_run(store, run_time)
     try:
-        with scratch_scope(store.spark), store.transaction() as state:
+        with scratch_scope(store.spark, compact=True), store.transaction() as state:
             _Run(state, inputs, run_id, run_time, settings).process(postings, employers, taken)
             for step in before_publish:
                 step(state, run_id)
@@ -102,7 +102,7 @@ def run_new_postings(
     before, due = store.snapshot(), F.col("scraped_at") <= instant(run_time)
     unread = intake.outside_finished_files(before, postings) if whole_files else postings
     finish = [lambda state, _run_id: intake.finish_files(state, unread, due)] if whole_files else []
-    with scratch_scope(store.spark), store.exclusive(before.version):
+    with scratch_scope(store.spark, compact=True), store.exclusive(before.version):
         new = materialize(intake.untaken(before, unread.where(due)), "new-postings")
         return run_leads(store, inputs, choose(new), run_time, settings, before_publish=finish, taken=new)
 

@@ -16,8 +16,12 @@ from leadmill.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Names, addresses and URLs seldom repeat at length, which is all that Spark's default codec makes use of.
+COMPRESSION = "zstd"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_compression: ContextVar[str | None] = ContextVar("compression", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,13 +30,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free everything materialized in the block when it ends, so long jobs don't fill the disk."""
+def scratch_scope(spark: SparkSession, compact: bool = False) -> Iterator[None]:
+    """Free everything materialized in the block when it ends, so long jobs don't fill the disk.
+
+    In a ``compact`` scope, and in those within it, tables take less room and more time to write.
+    """
     folder = NewFolder(spark, application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
+    codec = _compression.set(COMPRESSION if compact else _compression.get())
     try:
         yield
     finally:
+        _compression.reset(codec)
         _scope_folder.reset(token)
         folder.discard()
 
@@ -43,7 +52,7 @@ def materialize(
     """Compute ``rows`` once and return a scan of the result, in the session ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=_compression.get())
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -52,7 +61,7 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label:
     path = scratch_path(spark, label)
     with scratch_scope(spark):
         rows = build()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=_compression.get())
     return spark.read.schema(rows.schema).parquet(path)
 
 

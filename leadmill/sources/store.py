@@ -18,7 +18,7 @@ from leadmill.operators.relational import last_per, union_all
 from leadmill.operators.sieve import narrowed, repeated, sifted
 from leadmill.parallel import concurrently, is_large
 from leadmill.schemas import Table
-from leadmill.scratch import materialize
+from leadmill.scratch import COMPRESSION, materialize
 from leadmill.sources.files import Files, NewFolder
 
 # Upserts are kept beside a table, and folded into it once there would be more than this many.
@@ -179,7 +179,9 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, label: str, rows: DataFrame) -> str:
         folder = self.new_folder(table, label)
-        table.conform(rows).write.save(folder, table.file_format)
+        # Outbound tables have other readers, and keep the session's codec.
+        options = {} if table.outbound else {"compression": COMPRESSION}
+        table.conform(rows).write.save(folder, table.file_format, **options)
         return folder
 
 

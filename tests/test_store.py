@@ -116,3 +116,17 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert scratch._shared_root(session("local[2]")) == Path(gettempdir()).as_uri()
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_path(session("yarn"), "anything")
+
+
+def test_the_state_and_compact_scopes_take_less_room_and_other_tables_keep_their_codec(spark, store):
+    def size(rows):
+        return sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS text")
+    with store.transaction() as state:
+        kept, sent = state.append(NOTES, rows), state.append(LETTERS, rows)
+    with scratch.scratch_scope(spark, compact=True):
+        passing = scratch.materialize(rows, "rows"), scratch.materialize_only(spark, lambda: rows, "rows")
+        assert max(map(size, (kept, *passing))) < 0.7 * size(sent)
+    others = sent.union(scratch.materialize(rows, "rows"))
+    assert all(file.endswith(".snappy.parquet") for file in others.inputFiles())
