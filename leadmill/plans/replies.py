@@ -1,13 +1,15 @@
 """What the landed replies of the lookup services amount to.
 
 Replies pile up for ever. A job names what it asked for, and the replies to anything else are
-dropped before they are shuffled or parsed.
+dropped before they are shuffled or parsed. Of a large table a few others get through, each request
+with all its replies, and the job's join with its requests drops those.
 """
 
 from pyspark.sql import DataFrame
 
 from leadmill.config import Settings
 from leadmill.operators import discovery, enrichment
+from leadmill.operators.sieve import roughly_among
 from leadmill.schemas import ENRICHMENT_RESPONSES, FINDER_RESPONSES, VERIFICATIONS
 from leadmill.sources.inputs import Inputs
 
@@ -28,6 +30,6 @@ def current_people(
     """Each answered finder request, or those ``asked``, with its decision maker and their status."""
     found, verified = inputs.read(FINDER_RESPONSES), inputs.read(VERIFICATIONS)
     if asked is not None:
-        found = found.join(asked.select(*discovery.REQUEST), list(discovery.REQUEST), "left_semi")
-        verified = verified.join(found.selectExpr("valid_email AS email"), "email", "left_semi")
+        found = roughly_among(found, asked.select(*discovery.REQUEST))
+        verified = roughly_among(verified, found.selectExpr("valid_email AS email"))
     return discovery.with_verifier_status(discovery.finder_answers(found, settings.categories), verified)

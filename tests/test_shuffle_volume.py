@@ -6,15 +6,15 @@ import pytest
 
 from leadmill import schemas
 from leadmill.operators import export, identity, integrity
-from leadmill.plans import company_jobs, contact_jobs, maintenance
+from leadmill.plans import company_jobs, contact_jobs, maintenance, steps
 from leadmill.plans.deletion import delete_companies
 from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, POSTINGS
 from leadmill.streaming import scrapes
 from leadmill.streaming.postings import daily_lead_runs
-from tests.scenario import TABLES, ack, company, contact, posting
-from tests.support import RUN_TIME, columns, frame, shuffling_at_most, tuples, write_folder
+from tests.scenario import TABLES, ack, company, contact, finder_reply, posting, verification
+from tests.support import RUN_TIME, columns, frame, land, shuffling_at_most, tuples, write_folder
 
 # The ids of rows that a step doesn't concern, each with a text that a shuffle cannot compress.
 BYSTANDERS = {number: sha512(b"%d" % number).hexdigest() for number in range(1000, 11_000)}
@@ -149,3 +149,13 @@ def test_settling_a_late_reply_shuffles_only_its_company(spark, tmp_path):
     with shuffling_at_most(spark, FEW_TEXTS):
         company_jobs.settle_late_replies(store, inputs, RUN_TIME)
     assert tuples(store.read(COMPANIES).where("id < 3"), "id", "passed_lookup") == [(1, "yes"), (2, None)]
+
+
+def test_a_search_shuffles_only_the_finder_and_verifier_replies_to_it(spark, tmp_path):
+    folder = write_folder(tmp_path, TABLES)
+    land(folder, schemas.FINDER_RESPONSES, [finder_reply(key, to, to) for key, to in BYSTANDERS.items()])
+    land(folder, schemas.VERIFICATIONS, [verification(*entry) for entry in BYSTANDERS.items()])
+    store, inputs = trial(spark, folder)
+    with shuffling_at_most(spark, FEW_TEXTS):
+        found = tuples(steps.search_outcomes(store.read(COMPANIES), inputs), "company_id", "email", "outcome")
+    assert found == [(2, "bo@globex.example", "verified")]
