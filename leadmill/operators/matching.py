@@ -13,6 +13,7 @@ from leadmill.operators.floods import is_flooded
 from leadmill.operators.numbering import assign_ids, highest_id
 from leadmill.operators.postings import named_postings
 from leadmill.operators.relational import first_per, union_all
+from leadmill.operators.sieve import narrowed
 from leadmill.operators.similarity_join import join_signed, similar_pairs, similarity_join
 from leadmill.parallel import concurrently, leaves_cores_idle
 from leadmill.scratch import materialize
@@ -174,7 +175,8 @@ def find_employers(
 def classify(employers: Employers, companies: DataFrame) -> DataFrame:
     """The survivors with their best ``company_id``, its ``score`` and their cache ``status``."""
     keys = employers.survivors.select("name_key")
-    best = _best_of(_matching_companies(keys, employers.near, companies, ["passed_lookup"]))
+    posted = narrowed(companies, keys.union(employers.near.select("right_key")), "normalized_key")
+    best = _best_of(_matching_companies(keys, employers.near, posted, ["passed_lookup"]))
     return route_by_cache_status(employers.survivors.join(best, "name_key", "left"))
 
 

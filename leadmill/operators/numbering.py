@@ -6,6 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.operators.relational import union_all
+from leadmill.parallel import is_large
 from leadmill.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
@@ -48,5 +50,10 @@ def assign_ids(
     """
     if where is None:
         return number_rows(rows, order, name, after + 1)
+    if is_large(rows):
+        # One more stage spares the rows without an id the sort.
+        stored = materialize(rows, "unnumbered")
+        numbered = number_rows(stored.where(where), order, name, after + 1)
+        return union_all([numbered, stored.where(f"({where}) IS NOT TRUE")])
     numbered = number_rows(rows, [F.expr(f"({where}) IS NOT TRUE"), *order], name, after + 1)
     return numbered.withColumn(name, F.expr(f"CASE WHEN {where} THEN `{name}` END"))

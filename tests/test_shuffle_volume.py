@@ -5,7 +5,7 @@ from hashlib import sha512
 import pytest
 
 from leadmill import schemas
-from leadmill.operators import export, identity, integrity
+from leadmill.operators import export, identity, integrity, matching, numbering
 from leadmill.plans import company_jobs, contact_jobs, maintenance, steps
 from leadmill.plans.deletion import delete_companies
 from leadmill.plans.lead_run import run_leads
@@ -159,3 +159,20 @@ def test_a_search_shuffles_only_the_finder_and_verifier_replies_to_it(spark, tmp
     with shuffling_at_most(spark, FEW_TEXTS):
         found = tuples(steps.search_outcomes(store.read(COMPANIES), inputs), "company_id", "email", "outcome")
     assert found == [(2, "bo@globex.example", "verified")]
+
+
+def test_classifying_shuffles_only_the_companies_that_were_posted(spark):
+    stored = registry_of(company(1, "Globex", "yes"), company(2, "NorthwindAI"))
+    survivors = columns(spark, name_key=["acme", "globex", "northwind"])
+    near = columns(spark, left_key=["northwind"], right_key=["northwindai"], score=[90.0])
+    with shuffling_at_most(spark, FEW_TEXTS):
+        classified = matching.classify(matching.Employers(survivors, near), frame(spark, COMPANIES, stored))
+        found = tuples(classified, "name_key", "company_id", "status")
+    assert found == [("acme", None, "new"), ("globex", 1, "cached_yes"), ("northwind", 2, "pending")]
+
+
+def test_rows_that_get_no_id_are_not_sorted(spark):
+    rows = columns(spark, seq=[3, 2, 1, *BYSTANDERS], status=["new", None, "new", *BYSTANDERS.values()])
+    with shuffling_at_most(spark, FEW_TEXTS):
+        numbered = numbering.assign_ids(rows, ["seq"], 7, where="status = 'new'")
+    assert dict(tuples(numbered, "seq", "id")) == {1: 8, 2: None, 3: 9, **dict.fromkeys(BYSTANDERS)}
