@@ -30,6 +30,12 @@ def contacts_of(*contacts):
     return [*contacts, *(contact(key, key, text, synced_at=RUN_TIME) for key, text in BYSTANDERS.items())]
 
 
+def resolved(spark):
+    """Two postings that need a lookup, one of them for a company that is still to be added."""
+    names = {"name": ["Northwind", "Acme"], "name_key": ["northwind", "acme"]}
+    return columns(spark, seq=[1, 2], company_id=[1, 4], status=["pending", "new"], **names)
+
+
 def test_a_stream_drops_replayed_postings_without_shuffling_the_others(spark, tmp_path, monkeypatch):
     scraped, taken = [posting(seq, text) for seq, text in BYSTANDERS.items()], []
     store, inputs = trial(spark, write_folder(tmp_path, {POSTINGS: scraped + scraped[:3]}))
@@ -176,3 +182,11 @@ def test_rows_that_get_no_id_are_not_sorted(spark):
     with shuffling_at_most(spark, FEW_TEXTS):
         numbered = numbering.assign_ids(rows, ["seq"], 7, where="status = 'new'")
     assert dict(tuples(numbered, "seq", "id")) == {1: 8, 2: None, 3: 9, **dict.fromkeys(BYSTANDERS)}
+
+
+def test_enrichment_shuffles_only_the_companies_that_it_works_on(spark, tmp_path):
+    tables = {**TABLES, COMPANIES: registry_of(*TABLES[COMPANIES])}
+    store, inputs = trial(spark, write_folder(tmp_path, tables))
+    with shuffling_at_most(spark, FEW_TEXTS):
+        active = steps.active_companies(store.read(COMPANIES), resolved(spark), inputs, RUN_TIME)
+    assert tuples(active, "id", "employee_count") == [(1, 50), (2, None), (4, 12)]
