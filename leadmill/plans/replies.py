@@ -20,7 +20,7 @@ def current_verdicts(
     """The judgement of the latest company lookup for each ``request_key``, or for those ``asked``."""
     responses = inputs.read(ENRICHMENT_RESPONSES)
     if asked is not None:
-        responses = responses.join(asked.select("request_key"), "request_key", "left_semi")
+        responses = roughly_among(responses, asked.select("request_key"))
     return enrichment.qualify(enrichment.latest_records(responses), inputs.blocklist, settings.max_employees)
 
 

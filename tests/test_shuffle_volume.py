@@ -13,7 +13,7 @@ from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, POSTINGS
 from leadmill.streaming import scrapes
 from leadmill.streaming.postings import daily_lead_runs
-from tests.scenario import TABLES, ack, company, contact, finder_reply, posting, verification
+from tests.scenario import TABLES, ack, company, contact, finder_reply, lookup_reply, posting, verification
 from tests.support import RUN_TIME, columns, frame, land, shuffling_at_most, tuples, write_folder
 
 # The ids of rows that a step doesn't concern, each with a text that a shuffle cannot compress.
@@ -190,3 +190,12 @@ def test_enrichment_shuffles_only_the_companies_that_it_works_on(spark, tmp_path
     with shuffling_at_most(spark, FEW_TEXTS):
         active = steps.active_companies(store.read(COMPANIES), resolved(spark), inputs, RUN_TIME)
     assert tuples(active, "id", "employee_count") == [(1, 50), (2, None), (4, 12)]
+
+
+def test_the_lookup_queue_shuffles_only_the_replies_to_it(spark, tmp_path):
+    folder = write_folder(tmp_path, TABLES)
+    land(folder, schemas.ENRICHMENT_RESPONSES, [lookup_reply(*entry, {}) for entry in BYSTANDERS.items()])
+    _, inputs = trial(spark, folder)
+    with shuffling_at_most(spark, FEW_TEXTS):
+        queue = tuples(steps.queued_lookups(resolved(spark), inputs), "company_id", "employee_count")
+    assert queue == [(1, 50), (4, 12)]
