@@ -25,10 +25,12 @@ def flood_witnesses(placed: DataFrame, threshold: int, matches_per_key: int) ->
     a pair per key, so the keys up to one of the first witnesses have a linear number of pairs.
     """
     lanes = 8 * placed.sparkSession.sparkContext.defaultParallelism
-    shuffled = f"PARTITION BY pmod(hash(name_key), {lanes}) ORDER BY xxhash64(name_key)"
+    # Dealt ahead of the window, the keys travel without their sort hash and without a copy for ``lag``.
+    dealt = placed.selectExpr("*", f"pmod(hash(name_key), {lanes}) AS lane").repartition("lane")
+    shuffled = "PARTITION BY lane ORDER BY xxhash64(name_key)"
     budget = f"int((length(name_key) + length(other.name_key)) * {100 - threshold} div 100)"
     witnesses = (
-        placed.selectExpr("*", f"lag(struct(name_key, place)) OVER ({shuffled}) AS other")
+        dealt.selectExpr("*", f"lag(struct(name_key, place)) OVER ({shuffled}) AS other")
         .where(f"levenshtein(name_key, other.name_key, {budget}) >= 0")
         .selectExpr("name_key", "greatest(place, other.place) AS place")
         .orderBy("place")

@@ -5,7 +5,7 @@ from hashlib import sha512
 import pytest
 
 from leadmill import schemas
-from leadmill.operators import export, identity, integrity, matching, numbering
+from leadmill.operators import export, floods, identity, integrity, matching, numbering
 from leadmill.plans import company_jobs, contact_jobs, maintenance, steps
 from leadmill.plans.deletion import delete_companies
 from leadmill.plans.lead_run import run_leads
@@ -199,3 +199,9 @@ def test_the_lookup_queue_shuffles_only_the_replies_to_it(spark, tmp_path):
     with shuffling_at_most(spark, FEW_TEXTS):
         queue = tuples(steps.queued_lookups(resolved(spark), inputs), "company_id", "employee_count")
     assert queue == [(1, 50), (4, 12)]
+
+
+def test_the_flood_check_shuffles_little_more_than_the_keys(spark):
+    names = [text[:20] for text in BYSTANDERS.values()]
+    with shuffling_at_most(spark, 2 * sum(map(len, names))):
+        assert floods.flood_witnesses(columns(spark, name_key=names, place=list(BYSTANDERS)), 90, 1) == []
