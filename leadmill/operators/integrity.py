Read the stored tables less often in lead_run_backfill

Symptom: Each day's run scanned the whole registry about 12 times, the contacts about 10 times and the finder replies 3 times.
Evidence: With 1 million postings, those scans made 28.2 of the 68.3 million rows read. The 15 validations alone read 16.6 million, because each scanned its tables for the state before and again for the state after.
Fix: A run validates its three tables together, with one scan of each stored table. It also reuses the contacts it has settled and the finder replies it asked for, finds due companies in one pass, and no longer merges upserts just to learn the last id or that every company is signed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5048 -> 3750 s, shuffle 6.47 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 9.53 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16618 -> 12119 s, shuffle 41.59 -> 39.44 GB, spill 0.28 -> 0.28 GB, read 83.47 -> 55.18 GB, longest task 50 -> 38 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 5196 -> 3636 s, shuffle 5.98 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 13.94 -> 9.21 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.operators.relational import union_all
+from leadmill.operators.relational import attach, union_all
 from leadmill.operators.sieve import roughly_among
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, Table
 from leadmill.scratch import materialize
@@ -35,38 +35,51 @@ def integrity_violations(state: Mapping[Table, DataFrame]) -> DataFrame:
 
 def added_violations(
     before: Mapping[Table, DataFrame],
-    after: Mapping[Table, DataFrame],
+    after: Mapping[Table, DataFrame] | None = None,
     written: Mapping[Table, DataFrame] | None = None,
 ) -> DataFrame:
     """The ids and unique values that more rows are in dispute about ``after`` than ``before``.
 
     If nothing was deleted, pass the rows that were ``written``. Claims on other subjects cannot
     have grown worse, and hardly any of them are then shuffled.
+
+    Without ``after``, the written companies take the place of those with their ids, and all other
+    written rows are added. One scan of each stored table then serves both versions.
     """
+    if after is None and written is None:
+        raise ValueError("Pass the tables after the change, the rows that were written, or both.")
 
     def offenders(version: str) -> str:
-        owners = f"count_if(version = '{version}' AND owns)"
-        everyone = f"count_if(version = '{version}')"
+        owners, everyone = f"count_if(made_{version} AND owns)", f"count_if(made_{version})"
         return f"CASE {owners} WHEN 0 THEN {everyone} WHEN 1 THEN 0 ELSE {owners} END AS {version}"
 
-    def both_versions(table: Table) -> DataFrame:
-        old = before[table].selectExpr("*", "'before' AS version")
-        return old.unionByName(after[table].selectExpr("*", "'after' AS version"))
-
-    claims = _claims({table: both_versions(table) for table in after}, "version")
-    if written is not None:
+    def at_stake(claims: DataFrame) -> DataFrame:
+        if written is None:
+            return claims
+        # Nothing refers to a job or a contact, so only its own table can dispute what it owns.
+        unread = [table.name for table in OWNED_BY_COMPANIES if table not in (after or before)]
+        sought = _claims(written).where(~(F.col("owns") & F.col("table_name").isin(unread)))
         subject = F.xxhash64(*_SUBJECT).alias("subject")
-        claims = roughly_among(claims.select("*", subject), _claims(written).select(subject))
+        return roughly_among(claims.select("*", subject), sought.select(subject))
+
+    def stored(table: Table) -> DataFrame:
+        claims = at_stake(_claims({table: before[table]})).withColumn("made_before", F.lit(True))
+        if after is None and table is COMPANIES and table in written:
+            replaced = written[table].selectExpr("id AS row_id", "false AS made_after").distinct()
+            return attach(claims, replaced, ["row_id"]).fillna({"made_after": True})
+        return claims.withColumn("made_after", F.lit(after is None))
+
+    new = _claims(written) if after is None else at_stake(_claims(after))
+    claims = union_all([*map(stored, before), new.withColumn("made_after", F.lit(True))])
     totals = (F.expr(offenders(name)) for name in ("before", "after"))
     return claims.groupBy(_SUBJECT).agg(*totals).where("after > before")
 
 
-def _claims(state: Mapping[Table, DataFrame], *carried: str) -> DataFrame:
+def _claims(state: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(
         rows.selectExpr(
             f"'{table.name}' AS table_name",
             "id AS row_id",
-            *carried,
             f"inline(array({', '.join(_claims_of_a_row(table))}))",
         ).where("made")
         for table, rows in state.items()

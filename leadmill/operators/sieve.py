@@ -33,6 +33,11 @@ class Sieve:
         """The rows whose expressions ``on``, which must have the keys' types, may be among the keys."""
         return self._join(rows, on, "left_semi")
 
+    def passing_or(self, rows: DataFrame, condition: str, *on: str) -> DataFrame:
+        """The rows that are ``passing`` or meet the ``condition``, found in one scan."""
+        tried = self._join(rows, on, "left")
+        return tried.where(f"_word IS NOT NULL OR ({condition})").drop("_word", "_bits")
+
     def others(self, rows: DataFrame, *on: str) -> DataFrame:
         """The rows that ``passing`` leaves out."""
         return self._join(rows, on, "left_anti")
@@ -66,9 +71,15 @@ def sifted(
     return step(sieve.passing(rows, on)).unionByName(sieve.others(rows, on))
 
 
-def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """``rows`` ahead of a join: if they are large, less most of those whose ``on`` is not among ``keys``."""
-    return Sieve(keys).passing(rows, on) if _can_gain(rows, keys, on) else rows
+def narrowed(rows: DataFrame, keys: DataFrame, on: str, keeping: str | None = None) -> DataFrame:
+    """``rows`` ahead of a join: if they are large, less most of those whose ``on`` is not among ``keys``.
+
+    Rows that meet the condition ``keeping`` stay whatever their key.
+    """
+    if not _can_gain(rows, keys, on):
+        return rows
+    sieve = Sieve(keys)
+    return sieve.passing(rows, on) if keeping is None else sieve.passing_or(rows, keeping, on)
 
 
 def roughly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def last_issued(state: Transaction, table: Table) -> int:
 
     Only ids above the old mark are read, and Parquet's statistics skip the files that have none.
     """
-    rows, mark = state.read(table), state.marks.get(ID_MARKS[table])
+    rows, mark = state.keys(table), state.marks.get(ID_MARKS[table])
     newer = rows if mark is None else rows.where(F.col("id") > mark)
     last = state.marks[ID_MARKS[table]] = highest_id(newer, mark or 0)
     return last

@@ -24,7 +24,7 @@ from leadmill.operators.discovery import AWAITS_CONTACTS
 from leadmill.operators.history import HISTORY_COLUMNS
 from leadmill.operators.integrity import added_violations
 from leadmill.operators.postings import names_an_employer
-from leadmill.operators.sieve import narrowed, sifted
+from leadmill.operators.sieve import narrowed
 from leadmill.parallel import concurrently, leaves_cores_idle
 from leadmill.plans import audit, intake, steps
 from leadmill.plans.ids import last_issued
@@ -140,26 +140,25 @@ class _Run:
             return
 
         before = {table: state.read(table, often=True) for table in (COMPANIES, CONTACTS)}
-        resolved, synced, people = concurrently(
+        resolved, (synced, stamped), people = concurrently(
             state.spark,
             lambda: self._resolve(postings, before[COMPANIES], employers),
-            self._apply_new_acks,
+            lambda: self._apply_new_acks(before[CONTACTS]),
             self._people_in_advance,
         )
         arriving = registry.new_companies(resolved, self.run_time)
-        named = before[COMPANIES].unionByName(arriving)
         (active, outcomes), backlog, *_ = concurrently(
             state.spark,
             lambda: self._qualify_and_discover(resolved, before, people),
-            lambda: self._backlog(named),
-            lambda: self._append_history(resolved, named, taken),
+            lambda: self._backlog(stamped, before[COMPANIES].unionByName(arriving)),
+            lambda: self._append_history(resolved, taken),
             lambda: current_signatures(state, self.settings.match_threshold, arriving),
         )
         found = contacts.new_contact_rows(outcomes, self.run_time)
         concurrently(
             state.spark,
             lambda: self._export(backlog.unionByName(export.unsynced_leads(found, active))),
-            lambda: self._validate(CONTACTS, before[CONTACTS], found, named),
+            lambda: self._validate(before, active, found),
             lambda: state.upsert(COMPANIES, steps.changed_companies(active, outcomes, self.run_time)),
             lambda: state.append(CONTACTS, found),
             lambda: steps.log_searches(state, outcomes, self.run_time),
@@ -176,18 +175,21 @@ class _Run:
             employers = matching.find_employers(adverts, companies, threshold, signatures=signatures)
         return matching.resolve(employers, companies, last_issued(self.state, COMPANIES))
 
-    def _apply_new_acks(self) -> DataFrame:
-        """Stamp acknowledged contacts and return the entries. No later run applies these replies."""
+    def _apply_new_acks(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stamp the ``stored`` contacts that are acknowledged. No later run applies these replies.
+
+        Returns their entries, and all contacts as they then stand.
+        """
         state, landed = self.state, self.inputs.read(EXPORT_ACKS)
         landed = landed.withColumn("digest", F.xxhash64(*EXPORT_ACKS.columns))
         new = landed.join(state.read(APPLIED_ACKS), APPLIED_ACKS.columns, "left_anti")
         if new.isEmpty():
-            return new.limit(0)
+            return new.limit(0), stored
         state.append(APPLIED_ACKS, new)
-        entries = acks.for_unsynced(acks.reconcile(state.read(EXPORT_MANIFEST), new), state.read(CONTACTS))
+        entries = acks.for_unsynced(acks.reconcile(state.read(EXPORT_MANIFEST), new), stored)
         entries = materialize(entries, "ack-entries")
         steps.stamp_acknowledged(state, entries, self.run_time)
-        return entries
+        return entries, state.read(CONTACTS)
 
     def _people_in_advance(self) -> DataFrame | None:
         """All finder replies digested, if they are so few that it costs less than waiting to choose."""
@@ -202,21 +204,19 @@ class _Run:
         active = steps.active_companies(before[COMPANIES], resolved, inputs, self.run_time, settings)
         searches = steps.search_outcomes(active, inputs, settings, people)
         known = narrowed(before[CONTACTS], active.where(AWAITS_CONTACTS).select("id"), "company_id")
-        outcomes, *_ = concurrently(
+        outcomes, _ = concurrently(
             self.state.spark,
             lambda: steps.plan_discoveries(self.state, searches, known),
             lambda: steps.write_enrichment_requests(self.state, steps.lookups_of(active)),
-            lambda: self._validate(COMPANIES, before[COMPANIES], COMPANIES.conform(active.where("changed"))),
         )
         return active, outcomes
 
-    def _append_history(self, resolved: DataFrame, companies: DataFrame, taken: DataFrame | None) -> None:
+    def _append_history(self, resolved: DataFrame, taken: DataFrame | None) -> None:
         self._record_taken(taken, steps.append_history(self.state, self.part, resolved, self.run_time))
-        self._validate(JOBS, JOBS.empty(self.state.spark), self.state.read(JOBS, self.part), companies)
 
-    def _backlog(self, companies: DataFrame) -> DataFrame:
+    def _backlog(self, stored: DataFrame, companies: DataFrame) -> DataFrame:
         """The leads that earlier runs left. They are stored in advance only if that uses idle cores."""
-        leads = export.unsynced_leads(self.state.read(CONTACTS), companies)
+        leads = export.unsynced_leads(stored, companies)
         return materialize(leads, "backlog") if leaves_cores_idle(leads) else leads
 
     def _export(self, leads: DataFrame) -> None:
@@ -230,15 +230,13 @@ class _Run:
     def _close(self, counters: dict[str, int]) -> None:
         audit.close_run(self.state, self.run_id, self.run_time, counters)
 
-    def _validate(
-        self, table: Table, stored: DataFrame, written: DataFrame, companies: DataFrame | None = None
-    ) -> None:
-        """Fail if the ``written`` rows break a rule. Only companies take the place of ``stored`` rows."""
-        owners = {} if companies is None else {COMPANIES: companies}
-        kept, ids = stored, written.select("id")
-        if table is COMPANIES:
-            kept = sifted(stored, ids, "id", lambda some: some.join(ids, "id", "left_anti"))
-        before, after = {**owners, table: stored}, {**owners, table: kept.unionByName(written)}
-        examples = added_violations(before, after, {table: written}).orderBy("kind").take(10)
+    def _validate(self, before: dict[Table, DataFrame], active: DataFrame, found: DataFrame) -> None:
+        """Fail if the rows that the run writes break a rule. One check covers all three tables."""
+        written = {
+            COMPANIES: COMPANIES.conform(active.where("changed")),
+            JOBS: self.state.read(JOBS, self.part),
+            CONTACTS: found,
+        }
+        examples = added_violations(before, written=written).orderBy("kind").take(10)
         if examples:
             raise IntegrityError(f"run {self.run_id} would add violations such as {examples}")

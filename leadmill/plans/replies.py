@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from leadmill.config import Settings
 from leadmill.operators import discovery, enrichment
 from leadmill.operators.sieve import roughly_among
+from leadmill.parallel import leaves_cores_idle
 from leadmill.schemas import ENRICHMENT_RESPONSES, FINDER_RESPONSES, VERIFICATIONS
+from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 
 
@@ -31,5 +33,8 @@ def current_people(
     found, verified = inputs.read(FINDER_RESPONSES), inputs.read(VERIFICATIONS)
     if asked is not None:
         found = roughly_among(found, asked.select(*discovery.REQUEST))
+        if not leaves_cores_idle(found):
+            # They are read for the requests that they answer, for their people and for their addresses.
+            found = materialize(found, "finder-replies")
         verified = roughly_among(verified, found.selectExpr("valid_email AS email"))
     return discovery.with_verifier_status(discovery.finder_answers(found, settings.categories), verified)

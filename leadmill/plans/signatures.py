@@ -34,10 +34,14 @@ def current_signatures(state: Transaction, threshold: int, arriving: DataFrame |
     Companies that this transaction is about to add can be signed in advance, as ``arriving``.
     """
     signed, last_id, companies = state.marks.get(_MARK), last_issued(state, COMPANIES), state.read(COMPANIES)
+    anew = signed is None or threshold < signed["threshold"]
+    if not anew and last_id <= signed["last_id"]:
+        # Every stored company is signed, so the registry need not be searched for others.
+        companies = companies.limit(0)
     if arriving is not None:
         last_id, companies = max(last_id, highest_id(arriving, last_id)), companies.unionByName(arriving)
     keys = companies.selectExpr("id AS company_id", "normalized_key AS key")
-    if signed is None or threshold < signed["threshold"]:
+    if anew:
         signed = {"threshold": threshold}
         state.replace(REGISTRY_SIGNATURES, sign_keys(spread_if_small(keys), threshold))
     elif last_id > signed["last_id"]:

@@ -66,8 +66,8 @@ def active_companies(
         F.expr("status = 'new' OR lookup_status = 'judged' AS changed"),
     )
     pending = resolved.where("status = 'pending'").select("company_id")
-    due = pending.union(discovery.pending_contact_queue(companies).select("company_id"))
-    grown = narrowed(companies, due, "id").unionByName(registry.new_companies(resolved, run_time))
+    due = narrowed(companies, pending, "id", keeping=discovery.AWAITS_CONTACTS)
+    grown = due.unionByName(registry.new_companies(resolved, run_time))
     active = grown.join(lookups, "id", "left").where(f"lookup IS NOT NULL OR {discovery.AWAITS_CONTACTS}")
     return materialize(registry.take_over(active, "lookup"), "active")
 

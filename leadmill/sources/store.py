@@ -76,6 +76,11 @@ class Snapshot:
 
         return sifted(rows, changed, key, updated, stored=often)
 
+    def keys(self, table: Table) -> DataFrame:
+        """The table's keys, some more than once. An upsert takes no key away, so none has to be merged."""
+        upserts = self._tables.get(table.name, {}).get("upserts", ())
+        return self._scan(table, [*self.folders(table), *upserts]).select(*table.key)
+
     def keys_written(self, table: Table, other: "Snapshot") -> DataFrame:
         """The keys in the folders that only one of two versions reads. No other key's rows can differ."""
         own, others = (
