Stop rereading held postings in stream_scrape_completion

Symptom: Held postings were read again for what was already known: to count a batch that had just been counted, and to seek late postings in a finished scrape whenever its marker came again.
Evidence: With 1 million postings, the held table was scanned 10 times for 6.5 million rows.
Fix: Only days that have postings waiting go to the backfill, and a batch without repeats keeps its first counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5722 -> 4763 s, shuffle 7.69 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 17.51 -> 12.54 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 20202 -> 14652 s, shuffle 44.47 -> 42.26 GB, spill 3.21 -> 2.39 GB, read 103.11 -> 73.72 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 5334 -> 4175 s, shuffle 7.15 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 16.99 -> 12.09 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -19,6 +19,7 @@ from leadmill.operators.relational import union_all
 from leadmill.operators.sieve import repeated, sifted
 from leadmill.plans.backfill import SCRAPE_DAYS, backfill
 from leadmill.schemas import POSTINGS, Table
+from leadmill.scratch import materialize
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.store import Snapshot, Store, Transaction
 from leadmill.streaming.sink import into_store
@@ -61,9 +62,12 @@ def run_completed_scrapes(
 
     def run_ready_days() -> None:
         state = store.snapshot()
-        held = open_scrapes(state).items()
-        if ready := [day for day, scrape in held if scrape.complete or state.has(SCRAPE_DAYS, day)]:
-            backfill(store, inputs, POSTINGS.conform(state.read(HELD_POSTINGS).where(_on(ready))), settings)
+        scrapes = open_scrapes(state)
+        ready = [day for day, scrape in scrapes.items() if scrape.complete or state.has(SCRAPE_DAYS, day)]
+        # A finished day's postings can linger in a part. Its marker alone is no reason to read them again.
+        if due := [day for day in ready if scrapes[day].arrived]:
+            backfill(store, inputs, POSTINGS.conform(state.read(HELD_POSTINGS).where(_on(due))), settings)
+        if ready:
             with store.transaction() as pending:
                 _release(pending, ready)
 
@@ -79,11 +83,16 @@ def _hold(state: Transaction, arrivals: DataFrame, batch_no: int) -> None:
         scrape = scrapes.setdefault(name, OpenScrape())
         if announced is not None:
             scrape.announced = max(announced, scrape.announced or 0)
-    if with_postings := [name for name, _, postings in days if postings]:
-        held = state.read(HELD_POSTINGS).where(_on(with_postings))
-        new = _not_held(arrivals.where("seq IS NOT NULL"), held.select("seq"))
-        counts = state.put(HELD_POSTINGS, part, new).groupBy(day).count().collect()
-        for name, count in counts:
+    if counts := {name: postings for name, _, postings in days if postings}:
+        landed = arrivals.where("seq IS NOT NULL")
+        held = state.read(HELD_POSTINGS).where(_on(list(counts))).select("seq")
+        twice = materialize(repeated(landed.select("seq").union(held)), "repeats")
+        if twice.isEmpty():
+            state.put(HELD_POSTINGS, part, landed)
+        else:
+            new = state.put(HELD_POSTINGS, part, _not_held(landed, held, twice))
+            counts = dict(new.groupBy(day).count().collect())
+        for name, count in counts.items():
             scrapes[name].arrived += count
             scrapes[name].parts.append(part)
         if not counts:
@@ -91,13 +100,13 @@ def _hold(state: Transaction, arrivals: DataFrame, batch_no: int) -> None:
     _save(state, scrapes)
 
 
-def _not_held(postings: DataFrame, held: DataFrame) -> DataFrame:
-    """One posting for each ``seq`` that is not ``held``. Only those that came twice are shuffled whole."""
+def _not_held(postings: DataFrame, held: DataFrame, twice: DataFrame) -> DataFrame:
+    """One posting for each ``seq`` that is not ``held``. Only those seen ``twice`` are shuffled whole."""
 
     def unseen(some: DataFrame) -> DataFrame:
         return some.dropDuplicates(["seq"]).join(held, "seq", "left_anti")
 
-    return sifted(postings, repeated(postings.select("seq").union(held)), "seq", unseen)
+    return sifted(postings, twice, "seq", unseen)
 
 
 def _release(state: Transaction, days: Sequence[str]) -> None:

@@ -14,7 +14,8 @@ from leadmill.plans.ids import last_issued
 from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS
-from tests.scenario import TABLES, ack, company, contact, finder_reply
+from leadmill.streaming import scrapes
+from tests.scenario import TABLES, ack, company, contact, finder_reply, posting
 from tests.support import (
     NO_BROADCAST,
     RUN_TIME,
@@ -132,3 +133,13 @@ def test_a_search_reads_the_finder_replies_once(spark, tmp_path):
     with passes_at_most(spark, 1):
         found = tuples(steps.search_outcomes(store.read(COMPANIES), inputs), "company_id", "email", "outcome")
     assert found == [(2, "bo@globex.example", "verified")]
+
+
+def test_a_batch_without_repeats_is_not_counted_again_once_it_is_held(spark, tmp_path):
+    scraped = [posting(seq, text) for seq, text in BYSTANDERS.items()]
+    store, inputs = trial(spark, write_folder(tmp_path, {POSTINGS: scraped + [posting(None, "Acme")] * 2}))
+    arrivals = inputs.read(POSTINGS).selectExpr("*", "DATE '2025-06-02' AS scrape_day", "1L AS posting_count")
+    with passes_at_most(spark, 3), store.transaction() as state:
+        scrapes._hold(state, arrivals, 0)
+    assert tuples(store.read(scrapes.HELD_POSTINGS), "seq", "company") == list(BYSTANDERS.items())
+    assert scrapes.open_scrapes(store.snapshot())["2025-06-02"].arrived == len(BYSTANDERS)

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 from datetime import date
 
 from leadmill.cli import main
-from leadmill.plans.backfill import daily_runs
+from leadmill.plans.backfill import backfill, daily_runs
 from leadmill.queries.trial import trial
 from leadmill.schemas import LATE_POSTINGS, POSTINGS, SCRAPE_ENDS
 from leadmill.streaming.scrapes import HELD_POSTINGS, open_scrapes, run_completed_scrapes
@@ -58,3 +58,23 @@ def test_scrapes_run_once_each_as_they_complete(spark, tmp_path, capsys):
     assert progress() == ([(1, FRIDAY, 3), (2, THURSDAY, 0)], {})
     assert tuples(store.read(LATE_POSTINGS), "seq") == [(9,)]
     assert not store.snapshot().folders(HELD_POSTINGS)
+
+
+def test_a_marker_that_comes_again_does_not_have_its_finished_scrape_read(spark, tmp_path, monkeypatch):
+    # The postings are made up for the test. Thursday's stay in the part that Friday's keep alive.
+    scraped = [posting(1, None, day=5), posting(2, None, day=6), posting(3, None, scraped_at=None)]
+    folder, handed = write_folder(tmp_path, {POSTINGS: scraped * 2}), []
+    store, inputs = trial(spark, folder)
+
+    def noting(*arguments):
+        handed.append([seq for (seq,) in tuples(arguments[2], "seq")])
+        return backfill(*arguments)
+
+    monkeypatch.setattr("leadmill.streaming.scrapes.backfill", noting)
+    with polling(store, inputs) as caught_up:
+        for days in ([THURSDAY], [THURSDAY], [THURSDAY, FRIDAY]):
+            land(folder, SCRAPE_ENDS, [end_of(day, 1) for day in days])
+            caught_up()
+    assert handed == [[1], [2]]
+    assert tuples(daily_runs(store.snapshot()), "run_id", "scrape_day") == [(1, THURSDAY), (2, FRIDAY)]
+    assert store.read(LATE_POSTINGS).isEmpty() and not open_scrapes(store.snapshot())
