Stop rereading finished days in lead_run_stream

Symptom: After every batch, and again at the end of the input, all staged postings were scanned, and days that had just run were searched for late postings.
Evidence: With 1 million postings, the staged table was scanned whole 9 times, for 9.0 million rows. Its filter on the day could not be pushed down to Parquet.
Fix: The stream notes the first day that has postings waiting and hands on only the days from there, or nothing if none is due. Staged postings carry their day, so that scans skip the files of other days; parts staged without it are still read whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4901 -> 4436 s, shuffle 7.42 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 16.11 -> 11.01 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16902 -> 14508 s, shuffle 47.13 -> 44.83 GB, spill 3.99 -> 4.04 GB, read 94.12 -> 63.84 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 5232 -> 4126 s, shuffle 6.83 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 15.68 -> 10.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -292,7 +292,8 @@ REGISTRY_SIGNATURES = Table(
     },
 )
 
-STAGED_POSTINGS = Table("staged_postings", POSTINGS.types)
+# Parquet's statistics of the day let a scan skip other days. A part without it is read whole.
+STAGED_POSTINGS = Table("staged_postings", {**POSTINGS.types, "scrape_day": "date"})
 
 LATE_POSTINGS = Table("late_postings", POSTINGS.types)
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,11 +18,13 @@ from leadmill.plans.signatures import current_signatures
 from leadmill.schemas import COMPANIES, HIRING_ALERTS, STAGED_POSTINGS, Table
 from leadmill.scratch import scratch_scope
 from leadmill.sources.inputs import Inputs
-from leadmill.sources.store import Store, Transaction
+from leadmill.sources.store import Snapshot, Store, Transaction
 from leadmill.streaming.sink import Deliveries, HoldingWriter, into_store
 
 # The mark that lists the staged parts, each with the last day that it holds.
 _STAGED = "staged_postings"
+# The mark with the first day that may have postings waiting. Those of earlier days have been dealt with.
+_WAITING = "first_waiting_day"
 
 ADVERTS = Table(
     "adverts",
@@ -67,14 +69,20 @@ def daily_lead_runs(
 
     def stage(state: Transaction, batch: DataFrame, batch_no: int) -> None:
         part = f"batch-{batch_no}"
-        last_day = state.put(STAGED_POSTINGS, part, batch).agg(F.max(day)).first()[0]
+        staged = state.put(STAGED_POSTINGS, part, batch.withColumn("scrape_day", day))
+        first_day, last_day = staged.agg(F.min("scrape_day"), F.max("scrape_day")).first()
         state.marks.setdefault(_STAGED, {})[part] = str(last_day or date.min)
+        state.marks[_WAITING] = min(_first_waiting_day(state), str(first_day or date.max))
 
     def run_days_before(limit: str) -> None:
-        whole_days = store.read(STAGED_POSTINGS).where(day < F.lit(limit).cast("date"))
-        with scratch_scope(store.spark):
-            backfill(store, inputs, without_repeats(whole_days, "seq"), settings)
+        first_day = _first_waiting_day(store.snapshot())
+        if first_day < limit:
+            whole_days = store.read(STAGED_POSTINGS).where(_staged_between(str(date.min), limit))
+            with scratch_scope(store.spark):
+                waiting = without_repeats(whole_days, "seq").where(_staged_between(first_day, limit))
+                backfill(store, inputs, waiting, settings)
         with store.transaction() as state:
+            state.marks[_WAITING] = max(first_day, limit)
             for part, last_day in list(state.marks.get(_STAGED, {}).items()):
                 if last_day < limit:
                     state.remove_part(STAGED_POSTINGS, part)
@@ -88,6 +96,21 @@ def daily_lead_runs(
     return HoldingWriter(writer, lambda: run_days_before(str(date.max)), deliveries)
 
 
+def _first_waiting_day(state: Snapshot) -> str:
+    return state.marks.get(_WAITING, str(date.min))
+
+
+def _staged_between(first_day: str, limit: str) -> Column:
+    """Whether a staged posting was scraped from ``first_day`` on and before the day ``limit``."""
+
+    def between(day: Column) -> Column:
+        return (day >= F.lit(first_day).cast("date")) & (day < F.lit(limit).cast("date"))
+
+    # Only the condition on the stored day can be pushed down to Parquet.
+    stored = F.col("scrape_day")
+    return (stored.isNull() | between(stored)) & between(utc_day("scraped_at"))
+
+
 def track_adverts(store: Store, postings: DataFrame) -> DataStreamWriter:
     """Keep one row per URL in ``ADVERTS``, with its first posting, however late that arrives.
 

@@ -15,6 +15,8 @@ from leadmill.plans.lead_run import run_leads
 from leadmill.queries.trial import trial
 from leadmill.schemas import COMPANIES, CONTACTS, JOBS, POSTINGS
 from leadmill.streaming import scrapes
+from leadmill.streaming.postings import daily_lead_runs
+from leadmill.streaming.sink import run_stream
 from tests.scenario import TABLES, ack, company, contact, finder_reply, posting
 from tests.support import (
     NO_BROADCAST,
@@ -143,3 +145,55 @@ def test_a_batch_without_repeats_is_not_counted_again_once_it_is_held(spark, tmp
         scrapes._hold(state, arrivals, 0)
     assert tuples(store.read(scrapes.HELD_POSTINGS), "seq", "company") == list(BYSTANDERS.items())
     assert scrapes.open_scrapes(store.snapshot())["2025-06-02"].arrived == len(BYSTANDERS)
+
+
+@pytest.fixture
+def handed(monkeypatch):
+    """The ``seq`` values of each backfill that a stream of postings starts, with 0 for null."""
+    calls = []
+
+    def note(_store, _inputs, postings, _settings):
+        calls.append([seq for (seq,) in tuples(postings.fillna(0), "seq")])
+
+    monkeypatch.setattr("leadmill.streaming.postings.backfill", note)
+    return calls
+
+
+def test_the_last_day_of_a_batch_is_run_without_the_files_of_its_finished_days(spark, tmp_path, handed):
+    folder = write_folder(tmp_path, {POSTINGS: [posting(seq, text) for seq, text in BYSTANDERS.items()]})
+    land(folder, POSTINGS, [posting(1, "Acme", day=3)])
+    store, inputs = trial(spark, folder)
+    holding = daily_lead_runs(store, inputs, inputs.stream(POSTINGS))
+    run_stream(holding.writer)
+    with passes_at_most(spark, 1):
+        holding.release()
+    assert handed == [list(BYSTANDERS), [1]]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_a_stream_hands_on_only_the_days_that_have_postings_waiting(spark, tmp_path, handed, settings):
+    odd = [posting(1, "Acme"), posting(None, None), posting(2, None, day=3), posting(3, "", scraped_at=None)]
+    folder = write_folder(tmp_path, {})
+    store, inputs = trial(spark, folder)
+
+    def deliver(rows):
+        handed.clear()
+        land(folder, POSTINGS, rows)
+        with configured(spark, settings):
+            run_stream(daily_lead_runs(store, inputs, inputs.stream(POSTINGS)).writer)
+        return handed
+
+    assert deliver(odd * 2) == [[0, 1]]
+    assert deliver([]) == []
+    assert deliver([posting(4, "Globex", day=3)]) == []
+    assert deliver([posting(5, "Initech", day=4)]) == [[2, 4]]
+    assert deliver([posting(6, "Latecomer")]) == [[6]]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_a_seq_that_a_batch_has_on_two_days_is_handed_on_once(spark, tmp_path, handed, settings):
+    scraped = [posting(1, "Acme"), posting(1, "Acme", day=3), posting(2, "Globex", day=3)]
+    store, inputs = trial(spark, write_folder(tmp_path, {POSTINGS: scraped}))
+    with configured(spark, settings):
+        run_stream(daily_lead_runs(store, inputs, inputs.stream(POSTINGS)))
+    assert handed == [[1], [2]] and not store.snapshot().folders(schemas.STAGED_POSTINGS)
